@@ -1,0 +1,78 @@
+"""Merging changes into a partitioned Parquet table, exactly once.
+
+Plain Parquet has no transactions, and a merge reads the very partitions it replaces. So their new
+content is first written aside, below the table's hidden `_log` folder, and only then swapped in.
+A merge that was stopped during the swap is finished from that copy by the next one. A table must
+have one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from obsgrid.operators.joins import join_on
+from obsgrid.sources.storage import exists, mark, matching_names
+from obsgrid.sources.tables import read_so_far, replace_partitions
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_READY = "_ready-"
+
+
+def is_applied(spark: SparkSession, path: str, change_id: str) -> bool:
+    """Whether the table has recorded that change as merged."""
+    return exists(spark, f"{path}/_log/applied/{change_id}")
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter for the partitions that the rows fall into, with which Spark skips all others."""
+    return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])
+
+
+def merge(
+    changes: DataFrame, path: str, partition: str, combine: Combine, change_id: str | None = None
+) -> None:
+    """Replace each partition that `changes` touch by `combine(stored rows, changes)`.
+
+    `changes` has the table's columns. `partition` is a column without nulls whose values are few,
+    such as a month. A merge under a `change_id` that the table has seen before does nothing.
+    """
+    spark = changes.sparkSession
+    change_id = change_id or uuid.uuid4().hex
+    finish_pending(spark, path, partition)
+    if is_applied(spark, path, change_id):
+        return
+    changes.persist()
+    try:
+        stored = read_so_far(spark, path, changes.schema).where(in_partitions_of(changes, partition))
+        combine(stored, changes).write.mode("overwrite").parquet(f"{path}/_log/pending")
+    finally:
+        changes.unpersist()
+    mark(spark, f"{path}/_log/pending/{_READY}{change_id}")
+    finish_pending(spark, path, partition)
+
+
+def upsert(
+    changes: DataFrame,
+    path: str,
+    partition: str,
+    keys: Sequence[str],
+    change_id: str | None = None,
+) -> None:
+    """Insert rows, replacing stored rows of the same key. The key must decide the partition."""
+
+    def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_on(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
+
+    merge(changes, path, partition, overlay, change_id)
+
+
+def finish_pending(spark: SparkSession, path: str, partition: str) -> None:
+    """Swap in the change that is written aside but not yet recorded, if there is one."""
+    for marker in matching_names(spark, f"{path}/_log/pending/{_READY}*"):
+        change_id = marker.removeprefix(_READY)
+        if not is_applied(spark, path, change_id):
+            replace_partitions(spark.read.parquet(f"{path}/_log/pending"), path, [partition])
+            mark(spark, f"{path}/_log/applied/{change_id}")
