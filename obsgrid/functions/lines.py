@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from obsgrid.schema import CELLS, HEADER, text_schema
 
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_CELL = f'(?:{_QUOTED}|[^",]*+)'
+# Most cells are empty, so that case is tried first.
+_CELL_AND_COMMA = f'(?:,|{_QUOTED},|[^",]++,)'
+
+# Left at its default, the last of these makes the parser drop NUL characters from quoted cells.
+CSV_OPTIONS = {"lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def text_lines(content: Column) -> Column:
@@ -35,15 +41,20 @@ def is_header_row(line: Column) -> Column:
 def is_well_formed(line: Column, cells: int | None = None) -> Column:
     """Whether a line consists of proper cells, and of exactly that many if `cells` is given."""
     repeats = "*" if cells is None else f"{{{cells - 1}}}"
-    return line.rlike(rf"^{_CELL}(?:,{_CELL}){repeats}+\z")
+    return line.rlike(rf"^{_CELL_AND_COMMA}{repeats}+{_CELL}\z")
 
 
 def parse_cells(line: Column, columns: Sequence[str] = CELLS) -> Column:
     """A well-formed standard line as a struct, parsed only as far as the last wanted column."""
     width = max(map(CELLS.index, columns)) + 1
     if width < len(CELLS):
-        line = F.regexp_extract(line, f"^{_CELL}(?:,{_CELL}){{{width - 1}}}+", 0)
-    return F.from_csv(line, text_schema(CELLS[:width]), {"escape": '"', "lineSep": "\n"})
+        line = F.regexp_extract(line, f"^{_CELL_AND_COMMA}{{{width - 1}}}+{_CELL}", 0)
+    return F.from_csv(line, text_schema(CELLS[:width]), CSV_OPTIONS)
+
+
+def written_cells(line: Column) -> Column:
+    """A well-formed line of any width as an array of its cells, quotes and all."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
 
 
 def split_cells(line: Column) -> Column:
@@ -53,8 +64,7 @@ def split_cells(line: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.transform(cells, unquote)
+    return F.transform(written_cells(line), unquote)
 
 
 def filled_cells() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric, is_blank
@@ -20,6 +20,7 @@ from obsgrid.sources import station_files
 from obsgrid.sources.archives import data_members, open_archives
 from obsgrid.sources.downloads import with_digest
 from obsgrid.sources.station_files import HEADER_ROW, MALFORMED_LINE, READING, REJECTED_FILE
+from obsgrid.sources.storage import make_folder
 from obsgrid.sources.tables import staged, write_parts, write_table
 
 # About a gigabyte of CSV, and far more than a station that reports every minute sends in a year.
@@ -128,22 +129,29 @@ def export_station_files(
     targeted = named.join(files, FILE_KEY).withColumn(
         "target", F.concat_ws(".", "stem", piece, F.lit("csv"))
     )
-    station_files.write_station_files(targeted, f"{output}/files")
+    spark, folder = rows.sparkSession, make_folder(rows.sparkSession, f"{output}/files")
+    earlier = station_files.read_files(spark, folder).join(files, _stem_of("url") == F.col("stem"))
+    earlier = earlier.select(F.substring_index("url", "/", -2).alias("target"))
+    station_files.write_station_files(targeted, folder, emptied=earlier)
 
-    written = station_files.scan_trusted_files(rows.sparkSession, f"{output}/files")
+    written = station_files.scan_trusted_files(spark, folder)
     counts = written.groupBy("path").agg(
         F.count("*").alias("readings"),
         F.sum(filled_cells()).alias("filled_cells"),
         F.sum(cell_chars()).alias("cell_chars"),
     )
-    found_stem = F.regexp_extract("path", r"([^/]+/[^/.]+)[^/]*\z", 1)
     return (
-        counts.join(files, found_stem == F.col("stem"))
+        counts.join(files, _stem_of("path") == F.col("stem"))
         .groupBy("data_year", "station")
         .agg(*(F.sum(count).alias(count) for count in counts.drop("path").columns))
     )
 
 
+def _stem_of(path: str) -> Column:
+    """The '<year>/<station>' in the path of an exported file."""
+    return F.substring_index(F.substring_index(path, "/", -2), ".", 1)
+
+
 def _store_lines(lines: DataFrame, output: str) -> DataFrame:
     rejected = rejection_reason().isNotNull()
     part = F.when(F.col("kind") == READING, "readings").when(rejected, "quarantine")

@@ -87,10 +87,10 @@ link AS MATERIALIZED (
     SELECT [a.lat, a.lon] AS spot, [b.lat, b.lon] AS other FROM place a, place b
     WHERE {km_sql("a", "b")} <= 10),
 reach AS (
-    SELECT * FROM link
-    UNION SELECT reach.spot, link.other FROM reach JOIN link ON reach.other = link.spot)
-SELECT spot[1] AS lat, spot[2] AS lon, min(other)[1] AS site_lat, min(other)[2] AS site_lon,
-       count(*) OVER (PARTITION BY min(other)) AS locations
+    (SELECT spot AS origin, spot FROM link GROUP BY spot HAVING spot = min(other))
+    UNION SELECT origin, other FROM reach JOIN link USING (spot))
+SELECT spot[1] AS lat, spot[2] AS lon, min(origin)[1] AS site_lat, min(origin)[2] AS site_lon,
+       count(*) OVER (PARTITION BY min(origin)) AS locations
 FROM reach GROUP BY spot"""
 
 

@@ -113,6 +113,9 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch], timeout: float) -> Iterato
 
 
 def _fetch(url: str, timeout: float) -> dict:
+    if url.startswith("file:") and url.endswith("/"):
+        # A mounted copy of a host keeps each listing where a web server would look for it.
+        url += "index.html"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             return {"status": OK, "content": response.read()}

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsgrid.functions.lines import (
+    CSV_OPTIONS,
     is_header_row,
     is_standard_header,
     is_well_formed,
     parse_cells,
     split_cells,
     text_lines,
+    written_cells,
 )
 from obsgrid.functions.urls import percent_decoded
 from obsgrid.schema import CELLS, HEADER, text_schema
@@ -61,12 +63,7 @@ def scan_files(files: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
     split = _split(files)
     lines = _explode_lines(split.withColumn("fault", _fault(is_standard_header(_first_line()))))
     line = F.col("line")
-    kind = _kind(is_well_formed(line, len(CELLS)), is_header_row(line))
-    classified = lines.withColumn("kind", kind).drop("fault")
-    cells = parse_cells(F.when(F.col("kind") == READING, line), columns)
-    return _with_evaluated(classified, "cells", cells).selectExpr(
-        *classified.columns, *(f"cells.{column}" for column in columns)
-    )
+    return _parsed(lines, line, is_well_formed(line, len(CELLS)), columns)
 
 
 def scan_files_by_header(files: DataFrame) -> DataFrame:
@@ -90,25 +87,27 @@ def scan_files_by_header(files: DataFrame) -> DataFrame:
             "missing_columns": F.when(sound, F.size(F.array_except(header, names))),
             "extra_columns": F.when(sound, F.size(F.array_except(names, header))),
             "width": F.size(names),
-            "places": F.transform(header, lambda name: F.array_position(names, name) - 1),
+            "places": F.transform(header, lambda name: F.array_position(names, name).cast("int")),
         }
     )
-    line = F.col("line")
-    lines = _explode_lines(described.drop("names"))
-    parsed = _with_evaluated(lines, "cells", F.when(is_well_formed(line), split_cells(line)))
-    cell = {name: f"get(cells, cast(places[{at}] as int))" for at, name in enumerate(CELLS)}
-    kind = _kind(
-        F.size("cells").eqNullSafe(F.col("width")), F.expr(cell["latitude"]) == "LATITUDE"
-    )
-    return parsed.withColumn("kind", kind).selectExpr(
-        *lines.drop("fault", "width", "places").columns,
-        "kind",
-        *(f"if(kind = '{READING}', {cell[name]}, null) as {name}" for name in CELLS),
-    )
+
+    # A drifted line is rewritten in the standard layout, and then read like any other.
+    line, is_drifted = F.col("line"), F.col("layout") == "drifted"
+    written = F.when(is_drifted & is_well_formed(line), written_cells(line))
+    rearranged = F.array_join(F.transform("places", lambda at: F.get("written", at - 1)), ",", "")
+    lines = _explode_lines(described.drop("names")).withColumn("written", written)
+    lines = lines.withColumn("standard_line", F.when(is_drifted, rearranged).otherwise(line))
+    fits = F.when(is_drifted, F.size("written").eqNullSafe(F.col("width")))
+    fits = fits.otherwise(is_well_formed(line, len(CELLS)))
+    parsed = _parsed(lines, F.col("standard_line"), fits, CELLS)
+    return parsed.drop("width", "places", "written", "standard_line")
 
 
-def write_station_files(rows: DataFrame, folder: str) -> None:
-    """Write each row's 125 cells, all quoted, to the CSV file that its `target` names."""
+def write_station_files(rows: DataFrame, folder: str, emptied: DataFrame) -> None:
+    """Write each row's 125 cells, all quoted, to the CSV file that its `target` names.
+
+    The targets in `emptied` are written even if they get no rows, and then hold only the header.
+    """
     header = ",".join(f'"{name}"' for name in HEADER).encode()
 
     def write(file: BinaryIO, lines: Iterator[tuple]) -> None:
@@ -118,7 +117,8 @@ def write_station_files(rows: DataFrame, folder: str) -> None:
 
     escaped = f"""transform(array({", ".join(CELLS)}), cell -> replace(cell, '"', '""'))"""
     line = F.concat(F.lit('"'), F.array_join(F.expr(escaped), '","', ""), F.lit('"\n'))
-    write_files(rows.select("target", line.cast("binary").alias("line")), folder, ["line"], write)
+    lines = rows.select("target", line.cast("binary").alias("line"))
+    write_files(lines.union(emptied.select("target", F.lit(b""))), folder, ["line"], write)
 
 
 def scan_trusted_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def scan_trusted_files(spark: SparkSession, folder: str) -> DataFrame:
     Lines are not checked, but a file of any size is split over many tasks. Each row has the `path`
     of its file.
     """
-    reader = spark.read.schema(text_schema(CELLS)).options(header=True, escape='"', lineSep="\n")
+    reader = spark.read.schema(text_schema(CELLS)).options(header=True, **CSV_OPTIONS)
     rows = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return rows.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
 
@@ -148,14 +148,19 @@ def _fault(header_is_usable: Column) -> Column:
     )
 
 
-def _kind(fits: Column, repeats_header: Column) -> Column:
-    return F.coalesce(
-        F.col("fault"),
+def _parsed(lines: DataFrame, line: Column, fits: Column, columns: Sequence[str]) -> DataFrame:
+    """Add `kind` and the cells, given each line in the standard layout and whether it fits."""
+    kind = (
         F.when(F.col("line_no") == 1, FIRST_LINE)
         .when(~fits, MALFORMED_LINE)
-        .when(repeats_header, HEADER_ROW)
-        .otherwise(READING),
+        .when(is_header_row(line), HEADER_ROW)
+        .otherwise(READING)
     )
+    classified = lines.withColumn("kind", F.coalesce("fault", kind)).drop("fault")
+    cells = parse_cells(F.when(F.col("kind") == READING, line), columns)
+    # Filters are not pushed through a generator, so none of them parses the line once more.
+    parsed = classified.withColumn("cells", F.explode(F.array(cells)))
+    return parsed.selectExpr(*classified.columns, *(f"cells.{column}" for column in columns))
 
 
 def _explode_lines(files: DataFrame) -> DataFrame:
@@ -177,8 +182,3 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     lines = blocked.select(*carried, "block", F.posexplode_outer("lines").alias("at", "line"))
     line_no = F.col("block").cast("long") * _BLOCK_LINES + F.col("at") + 1
     return lines.select(*carried, line_no.alias("line_no"), "line")
-
-
-def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters do not compute it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -42,5 +42,6 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     """Sort by the exact columns first, so that rounding errors cannot change the order."""
     frame = table.to_pandas()
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = frame.round(7).sort_values([field.name for field in fields]).index
+    rounded = frame.round({f.name: 7 for f in fields if pa.types.is_floating(f.type)})
+    order = rounded.sort_values([field.name for field in fields]).index
     return frame.loc[order].reset_index(drop=True)
