@@ -22,36 +22,28 @@ from obsgrid.schema import (
     Measure,
 )
 
-
-def physical_rules() -> dict[str, Column]:
-    """By rule, whether a raw row breaks it; null where a cell that it needs is no number."""
-    dew_point, dry_bulb, wet_bulb, humidity, direction, speed, gust = (
-        coerce_numeric(F.col(measure.cell))
-        for measure in (DEW_POINT, DRY_BULB, WET_BULB, HUMIDITY, WIND_DIRECTION, WIND_SPEED, WIND_GUST)
-    )
-    return {
-        "dew_point": dew_point > dry_bulb,
-        "wet_bulb": wet_bulb > dry_bulb,
-        "humidity": ~humidity.between(0, 100),
-        "wind_speed": speed < 0,
-        "wind_direction": ~direction.between(0, 360),
-        "gust": gust < speed,
-    }
+# The physical rules by name, each as the case that breaks it.
+PHYSICAL_RULES = {
+    "dew_point": "dew_point > dry_bulb",
+    "wet_bulb": "wet_bulb > dry_bulb",
+    "humidity": "humidity not between 0 and 100",
+    "wind_speed": "wind_speed < 0",
+    "wind_direction": "wind_direction not between 0 and 360",
+    "gust": "wind_gust < wind_speed",
+}
+_RULE_MEASURES = (DEW_POINT, DRY_BULB, WET_BULB, HUMIDITY, WIND_DIRECTION, WIND_SPEED, WIND_GUST)
 
 
 def check_rules(rows: DataFrame) -> DataFrame:
-    """The readings with the names of their `checked_rules` and `broken_rules` added."""
-    rules = physical_rules()
-
-    def names_where(test) -> Column:
-        return F.array_compact(F.array(*(F.when(test(rules[name]), name) for name in rules)))
+    """The raw readings with a verdict per rule, and the comma-separated `broken_rules`.
 
-    return drop_header_rows(rows).withColumns(
-        {
-            "checked_rules": names_where(F.isnotnull),
-            "broken_rules": names_where(lambda broken: broken),
-        }
-    )
+    A verdict, `breaks_<rule>`, is null where a cell that the rule needs is no number.
+    """
+    numbers = {measure.name: coerce_numeric(F.col(measure.cell)) for measure in _RULE_MEASURES}
+    verdicts = {f"breaks_{name}": F.expr(case) for name, case in PHYSICAL_RULES.items()}
+    broken = F.concat_ws(",", *(F.when(F.col(f"breaks_{name}"), name) for name in PHYSICAL_RULES))
+    checked = drop_header_rows(rows).withColumns(numbers).withColumns(verdicts)
+    return checked.drop(*numbers).withColumn("broken_rules", broken)
 
 
 def rule_counts(checked: DataFrame) -> DataFrame:
@@ -59,10 +51,10 @@ def rule_counts(checked: DataFrame) -> DataFrame:
     counts = [
         F.struct(
             F.lit(name).alias("rule_name"),
-            F.count_if(F.array_contains("checked_rules", name)).alias("checked"),
-            F.count_if(F.array_contains("broken_rules", name)).alias("failed"),
+            F.count(f"breaks_{name}").alias("checked"),
+            F.count_if(f"breaks_{name}").alias("failed"),
         )
-        for name in physical_rules()
+        for name in PHYSICAL_RULES
     ]
     per_station = checked.groupBy("station").agg(F.array(*counts).alias("rules"))
     return per_station.select("station", F.inline("rules"))

@@ -21,7 +21,7 @@ from obsgrid.sources.archives import data_members, open_archives
 from obsgrid.sources.downloads import with_digest
 from obsgrid.sources.station_files import HEADER_ROW, MALFORMED_LINE, READING, REJECTED_FILE
 from obsgrid.sources.storage import make_folder
-from obsgrid.sources.tables import staged, write_parts, write_table
+from obsgrid.sources.tables import gathered, staged, write_table
 
 # About a gigabyte of CSV, and far more than a station that reports every minute sends in a year.
 ROWS_PER_FILE = 2_000_000
@@ -66,7 +66,8 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
     members = open_archives(archives.select("archive_path", "content")).drop("entries")
     lines = station_files.file_lines(members)
     part = F.when(F.col("error").isNotNull(), "quarantine").when(F.col("line").isNotNull(), "text")
-    stored = write_parts(lines.withColumn("part", part).dropna(subset="part"), f"{output}/lines")
+    sorted_out = lines.withColumn("part", part).dropna(subset="part")
+    stored = write_table(sorted_out, f"{output}/lines", ["part"])
     return stored.where(F.col("part") == "text").drop("part", "error")
 
 
@@ -96,7 +97,7 @@ def load_typed_readings(
     typed = dated_readings(rows, measures, ["report_type"]).select(
         "station", "report_type", "ts", "month", *LOCATION, *(m.name for m in measures)
     )
-    return write_table(typed, f"{output}/readings", ["month"])
+    return write_table(gathered(typed, "month"), f"{output}/readings", ["month"])
 
 
 def validate_readings(rows: DataFrame, output: str) -> DataFrame:
@@ -105,8 +106,9 @@ def validate_readings(rows: DataFrame, output: str) -> DataFrame:
     Below `<output>/readings`, `part=checked` holds those that pass, and `part=quarantine` the
     others with their `broken_rules`.
     """
-    part = F.when(F.size("broken_rules") == 0, "checked").otherwise("quarantine")
-    return rule_counts(write_parts(check_rules(rows).withColumn("part", part), f"{output}/readings"))
+    part = F.when(F.col("broken_rules") == "", "checked").otherwise("quarantine")
+    sorted_out = check_rules(rows).withColumn("part", part)
+    return rule_counts(write_table(sorted_out, f"{output}/readings", ["part"]))
 
 
 def export_station_files(
@@ -162,4 +164,4 @@ def _store_lines(lines: DataFrame, output: str) -> DataFrame:
             "line": F.when(rejected, F.col("line")),
         }
     )
-    return write_parts(sorted_out, f"{output}/lines")
+    return write_table(sorted_out, f"{output}/lines", ["part"])

@@ -11,7 +11,7 @@ from obsgrid.operators.heatmaps import heatmap_points, heatmap_scale
 from obsgrid.operators.means import monthly_means, unpivot_fields
 from obsgrid.operators.readings import dated_readings, on_globe
 from obsgrid.schema import DEFAULT_REQUEST, DRY_BULB, LOCATION
-from obsgrid.sources.tables import write_table
+from obsgrid.sources.tables import gathered, write_table
 
 # Stations stand between the Dead Sea and the highest summits; other values mark a missing one.
 _ELEVATION_LIMITS_M = (-500, 9_000)
@@ -22,7 +22,7 @@ def store_monthly_frames(rows: DataFrame, output: str, request: str = DEFAULT_RE
     measures = select_measures(request)
     monthly = monthly_means(dated_readings(rows, measures), measures)
     frames = heatmap_scale(heatmap_points(unpivot_fields(monthly, [*LOCATION, "month"], measures)))
-    return write_table(frames, f"{output}/frames", ["field", "month"])
+    return write_table(gathered(frames, "field", "month"), f"{output}/frames", ["field", "month"])
 
 
 def store_anomaly_patterns(rows: DataFrame, output: str) -> DataFrame:

@@ -21,7 +21,7 @@ from obsgrid.schema import (
     require_columns,
 )
 from obsgrid.sources.merging import merge
-from obsgrid.sources.tables import read_so_far, replace_partitions, write_table
+from obsgrid.sources.tables import gathered, read_so_far, replace_partitions, write_table
 
 
 def publish_by_year(rows: DataFrame, table: str) -> None:
@@ -58,7 +58,7 @@ def merge_versions(versions: DataFrame, table: str, change_id: str | None = None
     """Merge versions of reports into a table of current ones, by month, and return that table."""
 
     def keep_current(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return revisions.current_versions(stored.unionByName(newer))
+        return gathered(revisions.current_versions(stored.unionByName(newer)), "month")
 
     merge(versions, table, "month", keep_current, change_id)
     return read_so_far(versions.sparkSession, table, versions.schema)
@@ -84,7 +84,8 @@ def merge_delivery(
     def add_up(stored: DataFrame, newer: DataFrame) -> DataFrame:
         added = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in additive]
         latest = F.max("last_delivery").alias("last_delivery")
-        return stored.unionByName(newer).groupBy(*keys).agg(*added, latest).withColumns(means)
+        merged = stored.unionByName(newer).groupBy(*keys).agg(*added, latest)
+        return gathered(merged.withColumns(means), "month")
 
     numbered = delivery.withColumn("last_delivery", F.lit(number))
     merge(numbered, table, "month", add_up, change_id=f"delivery-{number}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators.joins import join_on
 from obsgrid.sources.storage import exists, mark, matching_names
-from obsgrid.sources.tables import read_so_far, replace_partitions
+from obsgrid.sources.tables import gathered, read_so_far, replace_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -64,7 +64,8 @@ def upsert(
     """Insert rows, replacing stored rows of the same key. The key must decide the partition."""
 
     def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_on(stored, newer.select(*keys), keys, "left_anti").unionByName(newer)
+        kept = join_on(stored, newer.select(*keys), keys, "left_anti")
+        return gathered(kept.unionByName(newer), partition)
 
     merge(changes, path, partition, overlay, change_id)
 

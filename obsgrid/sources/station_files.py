@@ -115,8 +115,8 @@ def write_station_files(rows: DataFrame, folder: str, emptied: DataFrame) -> Non
         for (line,) in lines:
             file.write(line)
 
-    escaped = f"""transform(array({", ".join(CELLS)}), cell -> replace(cell, '"', '""'))"""
-    line = F.concat(F.lit('"'), F.array_join(F.expr(escaped), '","', ""), F.lit('"\n'))
+    escaped = ", ".join(f"""replace({cell}, '"', '""')""" for cell in CELLS)
+    line = F.concat(F.lit('"'), F.array_join(F.expr(f"array({escaped})"), '","', ""), F.lit('"\n'))
     lines = rows.select("target", line.cast("binary").alias("line"))
     write_files(lines.union(emptied.select("target", F.lit(b""))), folder, ["line"], write)
 

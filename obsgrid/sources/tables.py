@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from obsgrid.session import new_folder
@@ -50,28 +50,27 @@ def write_table(
 
     Returns the stored copy, so that later steps do not compute the rows again.
     """
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
-    writer.format(form).options(**_WRITE_OPTIONS[form]).save(path)
+    options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[form]}
+    rows.write.save(path, form, "overwrite", list(partition_by), **options)
     return read_table(rows.sparkSession, path, rows.schema, form)
 
 
-def write_parts(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows in one pass as several tables, `<path>/part=<name>`, as their `part` column says.
-
-    This sorts good rows from bad without reading the input twice or shuffling it.
-    """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("part").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
-
-
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows, and touch no others.
 
     Spark swaps the partitions in only once every task has succeeded, so a failed write leaves
     the earlier copy readable.
     """
-    _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by))
+
+
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Rows shuffled so that small partitions get one file each, and large ones many tasks.
+
+    That pays where every task holds rows of many partitions, as with months.
+    """
+    return rows.hint("rebalance", *partition_by)
 
 
 @contextmanager
@@ -84,10 +83,3 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         filesystem, location = hadoop_path(spark, scratch)
         filesystem.delete(location, True)
-
-
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    if partition_by:
-        # Gathers small partitions into few files and splits large ones over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").partitionBy(list(partition_by))
