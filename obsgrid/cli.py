@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from obsgrid.functions.fields import select_measures
 from obsgrid.operators.manifest import DEFAULT_FILE_COUNT, DEFAULT_YEAR
-from obsgrid.plans import acquisition, analysis
+from obsgrid.plans import acquisition, analysis, products
 from obsgrid.schema import DEFAULT_REQUEST
 from obsgrid.session import build_session
 from obsgrid.sources.downloads import OK, WEB_SCHEMES, Network
@@ -54,6 +54,14 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _draw(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    shapes = spark.read.parquet(arguments.land) if arguments.land else None
+    layers = spark.read.parquet(arguments.layers)
+    images = products.draw_maps(layers, arguments.output, shapes, arguments.zoom)
+    print(f"{arguments.output}: {images.count()} images")
+    return 0
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     archives = landing.watch_archives(spark, arguments.input)
     trigger = landing.UNTIL_DRAINED if arguments.once else landing.EVERY_MINUTE
@@ -91,6 +99,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, (_, purpose) in _ANALYSES.items():
         jobs.add_parser(name, parents=[shared], help=purpose).set_defaults(run=_analyse)
 
+    draw = jobs.add_parser("draw", help="the layers of 'analyse' or 'watch' to PNG images")
+    draw.add_argument("layers")
+    draw.add_argument("output")
+    draw.add_argument("--land", help="a Parquet table of outlines to draw under the markers")
+    draw.add_argument("--zoom", type=int, default=1, help="images along each side of the world")
+    draw.set_defaults(run=_draw)
+
     watch = jobs.add_parser("watch", parents=[shared], help="keep maps current as archives land")
     watch.add_argument("--once", action="store_true", help="stop when nothing is left to read")
     watch.set_defaults(run=_watch)

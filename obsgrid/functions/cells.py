@@ -31,6 +31,14 @@ def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a column that later filters use, rather than compute a second time.
+
+    Spark pushes a filter below a projection by copying its expressions, but not below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def is_blank(cell: Column) -> Column:
     """Whether a cell is null, empty or only spaces."""
     return F.coalesce(F.trim(cell) == "", F.lit(True))

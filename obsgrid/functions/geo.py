@@ -1,5 +1,7 @@
 """Positions on the globe, distances between them, and map cells."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def chord_km(surface_km: float) -> float:
+    """The straight line through the Earth between places that are so far apart on its surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(surface_km / EARTH_RADIUS_KM / 2)
+
+
 def position_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     """A place as x, y, z from the Earth's centre, where poles and date line are not special."""
     from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.functions.cells import coerce_numeric
+from obsgrid.functions.cells import coerce_numeric, evaluated_once
 from obsgrid.functions.geo import is_mapped
 from obsgrid.functions.times import month_key, parse_stamp
 from obsgrid.schema import DEFAULT_MEASURES, IDENTITY_CELLS, Measure
@@ -53,8 +53,8 @@ def dated_readings(
     rows: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES, keep: Kept = ()
 ) -> DataFrame:
     """The typed readings that have a time, with their `month` added."""
-    readings = typed_readings(rows, measures, keep).where(F.col("ts").isNotNull())
-    return readings.withColumn("month", month_key(F.col("ts")))
+    readings = typed_readings(rows, measures, keep).withColumn("ts", evaluated_once(F.col("ts")))
+    return readings.where(F.col("ts").isNotNull()).withColumn("month", month_key(F.col("ts")))
 
 
 def station_readings(

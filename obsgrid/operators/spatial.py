@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsgrid.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
+from obsgrid.functions.geo import chord_km, distance_km, position_km
 from obsgrid.operators.components import label_components
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint, task_count
@@ -26,7 +26,7 @@ _FINEST_LEVEL = 24
 # Covers rounding errors, and distances that tie when rounded to whole metres.
 _SLACK_KM = 0.0011
 
-_ROWS_PER_SALT = 512
+_ROWS_PER_SALT = 1_000
 
 
 def with_position(rows: DataFrame) -> DataFrame:
@@ -42,42 +42,46 @@ def with_cube(positioned: DataFrame, side_km: Column | float) -> DataFrame:
     )
 
 
+def with_cubes_in_reach(
+    positioned: DataFrame, reach_km: Column | float, side_km: Column | float
+) -> DataFrame:
+    """Repeat each row for every `CUBE` of that side that comes within its reach."""
+    for index, axis in zip(CUBE, AXES):
+        first, last = (F.floor((F.col(axis) + sign * reach_km) / side_km) for sign in (-1, 1))
+        positioned = positioned.withColumn(index, F.explode(F.sequence(first, last)))
+    return positioned
+
+
 def neighbours_within(
     rows: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()
 ) -> DataFrame:
     """Join each row to all `others` within `radius_km` that agree in the columns `on`.
 
-    The partner's columns get the prefix `neighbour_`, and `km` is the distance. `others` is read
-    more than once, so it should be checkpointed.
+    The partner's columns get the prefix `neighbour_`, and `km` is the distance. Pool `others` to
+    one row per small cube first, so that the radius bounds the number of a row's partners.
     """
-    reach = radius_km + _SLACK_KM
-    probes = _with_cubes_in_reach(with_position(rows), reach, 2 * reach).drop(*AXES)
-    targets = with_cube(with_position(others), 2 * reach).drop(*AXES)
-    pairs = _join_cubes(probes, targets, [*on, *CUBE]).drop(*CUBE)
+    keys, side = [*on, *CUBE], 2 * radius_km
+    probes = with_cubes_in_reach(with_position(rows), radius_km, side).drop(*AXES)
+    targets = _as_neighbours(with_cube(with_position(others), side).drop(*AXES), keys)
+    pairs = probes.join(targets, keys).drop(*CUBE)
     return pairs.withColumn("km", _km_to_neighbour()).where(F.col("km") <= radius_km)
 
 
-def neighbour_check(monthly: DataFrame, radius_km: float = 50.0) -> DataFrame:
-    """Compare each mapped monthly `dry_bulb` with the median of the other locations in reach."""
-    valued = monthly.where(F.col("dry_bulb").isNotNull()).select(*LOCATION, "month", "dry_bulb")
-    valued = checkpoint(valued)
-    pairs = neighbours_within(valued, valued, radius_km, on=["month"])
-    other = F.when(_is_other_location(), F.col("neighbour_dry_bulb"))
-    checked = pairs.groupBy(*LOCATION, "month", "dry_bulb").agg(
-        F.count(other).alias("neighbours"), F.median(other).alias("neighbour_median")
-    )
-    return checked.withColumn("deviation", F.col("dry_bulb") - F.col("neighbour_median"))
-
-
 def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     """The `count` nearest others of each distinct mapped location, exactly and however far.
 
     The smallest cube that holds a location and `count` others bounds how far these can be. The
     search then uses cubes of about that size, so it is narrow in a crowd and wide in the open.
     """
+    # All longitudes meet at a pole. Only the first few locations of one spot can win a tie.
+    on_spot = F.row_number().over(Window.partitionBy(*AXES).orderBy(*LOCATION))
+    positioned = checkpoint(with_position(locations))
+    contenders = positioned.withColumn("seq", on_spot).where(F.col("seq") <= count + 1).drop("seq")
+
     levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     side = _ROOT_SIDE_KM / F.pow(F.lit(2.0), "level")
-    placed = with_cube(checkpoint(with_position(locations)).withColumn("level", levels), side)
+    placed = with_cube(positioned.withColumn("level", levels), side)
+    targets = with_cube(contenders.withColumn("level", levels), side)
     full_cubes = (
         placed.groupBy("level", *CUBE)
         .agg(F.count("*").alias("held"), _bounding_box().alias("box"))
@@ -89,10 +93,10 @@ def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
         .agg((F.min(_km_to_far_corner("box")) + _SLACK_KM).alias("reach"))
     )
     level = F.greatest(F.floor(F.log2(_ROOT_SIDE_KM / F.col("reach"))), F.lit(0)).cast("int")
-    probes = _with_cubes_in_reach(bounded.withColumn("level", level), F.col("reach"), side)
+    probes = with_cubes_in_reach(bounded.withColumn("level", level), F.col("reach"), side)
     straight_km = _length([F.col(axis) - F.col(f"neighbour_{axis}") for axis in AXES])
     candidates = (
-        _join_cubes(probes, placed, ["level", *CUBE])
+        _salted_join(probes, targets, ["level", *CUBE])
         .where((straight_km <= F.col("reach")) & _is_other_location())
         .withColumn("distance_km", _km_to_neighbour())
         .withColumn("metres", F.floor(F.col("distance_km") * 1000 + 0.5))
@@ -110,8 +114,8 @@ def site_clusters(locations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     Cubes are so small that all locations in one are linked. The graph therefore has a node per
     cube, and a crowd of any size adds only a bounded number of edges.
     """
-    chord_km = 2 * EARTH_RADIUS_KM * math.sin(radius_km / EARTH_RADIUS_KM / 2)
-    placed = checkpoint(with_cube(with_position(locations), 0.999 * chord_km / math.sqrt(3)))
+    side = 0.999 * chord_km(radius_km) / math.sqrt(3)
+    placed = checkpoint(with_cube(with_position(locations), side))
     cubes = placed.groupBy(*CUBE).agg(
         F.min(F.struct(*LOCATION)).alias("node"), _bounding_box().alias("box")
     )
@@ -143,17 +147,13 @@ def site_clusters(locations: DataFrame, radius_km: float = 10.0) -> DataFrame:
     )
 
 
-def _with_cubes_in_reach(
-    positioned: DataFrame, reach_km: Column | float, side_km: Column | float
-) -> DataFrame:
-    for index, axis in zip(CUBE, AXES):
-        first, last = ((F.col(axis) + sign * reach_km) / side_km for sign in (-1, 1))
-        positioned = positioned.withColumn(index, F.explode(F.sequence(F.floor(first), F.floor(last))))
-    return positioned
+def _as_neighbours(targets: DataFrame, keys: list[str]) -> DataFrame:
+    others = targets.drop(*keys).columns
+    return targets.withColumnsRenamed({name: f"neighbour_{name}" for name in others})
 
 
-def _join_cubes(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on cubes. A crowded cube's targets are dealt to several tasks, which all get its probes."""
+def _salted_join(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on cubes, dealing a crowded cube's targets to several tasks that all get its probes."""
     crowds = (
         targets.groupBy(*keys)
         .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
@@ -161,15 +161,12 @@ def _join_cubes(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataF
     )
     salts = F.coalesce("salts", F.lit(1))
     dealt = targets.join(crowds, keys, "left").select(
-        *keys,
-        F.pmod(F.xxhash64(*LOCATION), salts).alias("salt"),
-        *(F.col(name).alias(f"neighbour_{name}") for name in targets.drop(*keys).columns),
+        *targets.columns, F.pmod(F.xxhash64(*LOCATION), salts).alias("salt")
     )
     repeated = probes.join(crowds, keys, "left").select(
         *probes.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
-    spread = repeated.repartition(task_count(probes.sparkSession), *keys, "salt")
-    return spread.join(dealt, [*keys, "salt"]).drop("salt")
+    return repeated.join(_as_neighbours(dealt, [*keys, "salt"]), [*keys, "salt"])
 
 
 def _km_to_neighbour() -> Column:

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric
-from obsgrid.functions.fields import select_measures
+from obsgrid.functions.fields import layer_title, select_measures
 from obsgrid.models.kriging import fit_kriging, kriged_grid
 from obsgrid.models.patterns import anomaly_patterns
 from obsgrid.operators.heatmaps import heatmap_points, heatmap_scale
 from obsgrid.operators.means import monthly_means, unpivot_fields
+from obsgrid.operators.raster import marker_pixels, outline_pixels
 from obsgrid.operators.readings import dated_readings, on_globe
 from obsgrid.schema import DEFAULT_REQUEST, DRY_BULB, LOCATION
+from obsgrid.session import checkpoint
+from obsgrid.sources.images import HEIGHT, WIDTH, write_images
 from obsgrid.sources.tables import gathered, write_table
 
 # Stations stand between the Dead Sea and the highest summits; other values mark a missing one.
@@ -25,6 +28,37 @@ def store_monthly_frames(rows: DataFrame, output: str, request: str = DEFAULT_RE
     return write_table(gathered(frames, "field", "month"), f"{output}/frames", ["field", "month"])
 
 
+def draw_maps(
+    layers: DataFrame, output: str, shapes: DataFrame | None = None, zoom: int = 1
+) -> DataFrame:
+    """Draw each scaled layer over the land `shapes`, and list the images that were written.
+
+    They are `images/<field>_heatmap_<row>_<column>.png`, in a folder per `data_year` if the layers
+    have one. At `zoom` 1 a layer is a single image of the world.
+    """
+    keys = [key for key in ("data_year", "field") if key in layers.columns]
+    scales = checkpoint(layers.groupBy(*keys).agg(F.min("value"), F.max("value")))
+    scales = scales.toDF(*keys, "vmin", "vmax")
+    places = F.explode(F.sequence(F.lit(0), F.lit(zoom - 1)))
+    tile = ["tile_row", "tile_col"]
+    title = F.format_string("%s (%.1f to %.1f)", layer_title(F.col("field")), "vmin", "vmax")
+    target = F.format_string("%s_heatmap_%d_%d.png", F.concat_ws("/", *keys), *tile)
+    images = scales.withColumn("tile_row", places).withColumn("tile_col", places)
+    images = images.withColumns({"title": title, "target": target})
+
+    tiled = {"tile_row": F.floor(F.col("py") / HEIGHT), "tile_col": F.floor(F.col("px") / WIDTH)}
+    markers = checkpoint(marker_pixels(layers, keys, zoom).withColumns(tiled))
+    pixels = markers.withColumn("target", target)
+    if shapes is not None:
+        outlines = outline_pixels(shapes, zoom).withColumns(tiled).join(images, tile)
+        pixels = pixels.unionByName(outlines.select(*pixels.columns))
+    write_images(pixels, images, f"{output}/images")
+
+    covered = markers.groupBy(*keys, *tile).agg(F.count("*").alias("marker_pixels"))
+    listed = images.join(covered, [*keys, *tile], "left").fillna({"marker_pixels": 0})
+    return listed.withColumnRenamed("target", "path")
+
+
 def store_anomaly_patterns(rows: DataFrame, output: str) -> DataFrame:
     """Write the leading anomaly patterns to `loadings`, and a map layer of each to `scores`."""
     patterns = anomaly_patterns(monthly_means(on_globe(dated_readings(rows, [DRY_BULB])), [DRY_BULB]))

@@ -20,6 +20,7 @@ from obsgrid.schema import (
     numbers_schema,
     require_columns,
 )
+from obsgrid.session import checkpoint
 from obsgrid.sources.merging import merge
 from obsgrid.sources.tables import gathered, read_so_far, replace_partitions, write_table
 
@@ -38,7 +39,7 @@ def apply_editions(reissues: DataFrame, table: str, quarantine: str) -> None:
     """Replace files in a published table by their newest editions, rewriting only their years."""
     write_table(drop_header_rows(reissues).where(F.col("station").isNull()), quarantine)
     editions = _published_columns(revisions.latest_editions(reissues))
-    merge(editions, table, "data_year", revisions.replace_files)
+    merge(reissues.sparkSession, editions, table, "data_year", revisions.replace_files)
 
 
 def upsert_readings(
@@ -60,7 +61,7 @@ def merge_versions(versions: DataFrame, table: str, change_id: str | None = None
     def keep_current(stored: DataFrame, newer: DataFrame) -> DataFrame:
         return gathered(revisions.current_versions(stored.unionByName(newer)), "month")
 
-    merge(versions, table, "month", keep_current, change_id)
+    merge(versions.sparkSession, versions, table, "month", keep_current, change_id)
     return read_so_far(versions.sparkSession, table, versions.schema)
 
 
@@ -87,17 +88,18 @@ def merge_delivery(
         merged = stored.unionByName(newer).groupBy(*keys).agg(*added, latest)
         return gathered(merged.withColumns(means), "month")
 
-    numbered = delivery.withColumn("last_delivery", F.lit(number))
-    merge(numbered, table, "month", add_up, change_id=f"delivery-{number}")
+    numbered = checkpoint(delivery.withColumn("last_delivery", F.lit(number)))
+    merge(rows.sparkSession, numbered, table, "month", add_up, change_id=f"delivery-{number}")
 
 
 def merge_yearly_deliveries(
     rows: DataFrame, table: str, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> None:
     """Merge raw rows as one delivery per calendar year of `landed_at`, oldest first."""
-    landed = F.year("landed_at")
-    for (year,) in sorted(rows.select(landed).distinct().collect()):
-        merge_delivery(rows.where(landed == year), year, table, measures)
+    for (year,) in sorted(rows.select(F.year("landed_at")).distinct().collect()):
+        # Stated as a range, so that the scan can skip the other years' row groups.
+        first, last = (f"timestamp_ntz'{year:04}-{end}'" for end in ("01-01", "12-31 23:59:59.999999"))
+        merge_delivery(rows.where(f"landed_at between {first} and {last}"), year, table, measures)
 
 
 def read_monthly_means(

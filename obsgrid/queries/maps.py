@@ -56,6 +56,12 @@ def heatmap_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 HEATMAP_SCALE_SQL = f"{WITH_MEANS} SELECT field, {_SCALE} FROM points WHERE {_HAS_COORDINATES}"
 
 
+def heatmap_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw each measure's world map as a PNG image, with markers over the outlines of the land."""
+    layers, shapes = heatmap_scale(spark, data_dir), load_table(spark, data_dir, "land_shapes")
+    return products.draw_maps(layers, new_folder(spark, "maps"), shapes)
+
+
 def monthly_heatmap_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """A layer per measure and month, on a scale that all months share."""
     rows = common.observations(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsgrid.operators import quality, spatial
+from obsgrid.operators import neighbour_medians, quality
 from obsgrid.operators.readings import on_globe
 from obsgrid.plans import loading
 from obsgrid.queries import common
@@ -98,7 +98,7 @@ FROM runs GROUP BY station, run, dry_bulb HAVING count(*) >= 8"""
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly temperature against those within 50 km, to expose bad calibration."""
-    return spatial.neighbour_check(on_globe(common.monthly(spark, data_dir)))
+    return neighbour_medians.neighbour_check(on_globe(common.monthly(spark, data_dir)))
 
 
 NEIGHBOUR_CHECK_SQL = f"""{WITH_MEANS},

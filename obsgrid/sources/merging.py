@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsgrid.operators.joins import join_on
+from obsgrid.session import checkpoint
 from obsgrid.sources.storage import exists, mark, matching_names
-from obsgrid.sources.tables import gathered, read_so_far, replace_partitions
+from obsgrid.sources.tables import empty_table, gathered, read_table, replace_partitions
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -32,34 +33,33 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
 
 
 def merge(
-    changes: DataFrame, path: str, partition: str, combine: Combine, change_id: str | None = None
+    spark: SparkSession,
+    changes: DataFrame,
+    path: str,
+    partition: str,
+    combine: Combine,
+    change_id: str | None = None,
 ) -> None:
     """Replace each partition that `changes` touch by `combine(stored rows, changes)`.
 
-    `changes` has the table's columns. `partition` is a column without nulls whose values are few,
-    such as a month. A merge under a `change_id` that the table has seen before does nothing.
+    `changes` has the table's columns and is read twice. `partition` is a column with few values
+    and no nulls, such as a month. Under a `change_id` that the table has seen, nothing is done.
     """
-    spark = changes.sparkSession
     change_id = change_id or uuid.uuid4().hex
     finish_pending(spark, path, partition)
     if is_applied(spark, path, change_id):
         return
-    changes.persist()
-    try:
-        stored = read_so_far(spark, path, changes.schema).where(in_partitions_of(changes, partition))
-        combine(stored, changes).write.mode("overwrite").parquet(f"{path}/_log/pending")
-    finally:
-        changes.unpersist()
+    if exists(spark, path):
+        stored = read_table(spark, path, changes.schema).where(in_partitions_of(changes, partition))
+    else:
+        stored = empty_table(spark, changes.schema)
+    combine(stored, changes).write.mode("overwrite").parquet(f"{path}/_log/pending")
     mark(spark, f"{path}/_log/pending/{_READY}{change_id}")
     finish_pending(spark, path, partition)
 
 
 def upsert(
-    changes: DataFrame,
-    path: str,
-    partition: str,
-    keys: Sequence[str],
-    change_id: str | None = None,
+    spark: SparkSession, changes: DataFrame, path: str, partition: str, keys: Sequence[str]
 ) -> None:
     """Insert rows, replacing stored rows of the same key. The key must decide the partition."""
 
@@ -67,7 +67,7 @@ def upsert(
         kept = join_on(stored, newer.select(*keys), keys, "left_anti")
         return gathered(kept.unionByName(newer), partition)
 
-    merge(changes, path, partition, overlay, change_id)
+    merge(spark, checkpoint(changes), path, partition, overlay)
 
 
 def finish_pending(spark: SparkSession, path: str, partition: str) -> None:

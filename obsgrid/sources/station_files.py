@@ -10,6 +10,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsgrid.functions.cells import evaluated_once
 from obsgrid.functions.lines import (
     CSV_OPTIONS,
     is_header_row,
@@ -38,7 +39,8 @@ REJECTED_FILE = (NO_CONTENT, EMPTY, BAD_HEADER)
 ESSENTIAL_HEADERS = ("DATE", "LATITUDE", "LONGITUDE")
 
 _BLOCK_LINES = 2_048
-_WAVES_THAT_HIDE_A_STRAGGLER = 4
+# A file is at most 2 GiB, which is this many of the usual input splits.
+_SPLITS_IN_LARGEST_FILE = 16
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -158,16 +160,15 @@ def _parsed(lines: DataFrame, line: Column, fits: Column, columns: Sequence[str]
     )
     classified = lines.withColumn("kind", F.coalesce("fault", kind)).drop("fault")
     cells = parse_cells(F.when(F.col("kind") == READING, line), columns)
-    # Filters are not pushed through a generator, so none of them parses the line once more.
-    parsed = classified.withColumn("cells", F.explode(F.array(cells)))
+    parsed = classified.withColumn("cells", evaluated_once(cells))
     return parsed.selectExpr(*classified.columns, *(f"cells.{column}" for column in columns))
 
 
 def _explode_lines(files: DataFrame) -> DataFrame:
     """One row per element of `lines`, and a single row for a file with a `fault`.
 
-    A file is at most 2 GiB, so it can dominate only a job of few input splits. There, blocks of
-    lines are dealt out to all cores before they are parsed; larger inputs are not shuffled.
+    Where one file could be more than a core's share of the input, blocks of lines are dealt out to
+    all cores before they are parsed. Larger inputs are not shuffled.
     """
     carried = files.drop("lines").columns
     wanted = F.greatest(F.when(F.col("fault").isNull(), F.size("lines")), F.lit(1))
@@ -177,7 +178,7 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     )
     blocked = files.select(*carried, F.posexplode(blocks).alias("block", "lines"))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.select(F.lit(1)).rdd.getNumPartitions() < _WAVES_THAT_HIDE_A_STRAGGLER * cores:
+    if files.select(F.lit(1)).rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores:
         blocked = blocked.repartition(cores, *carried, "block")
     lines = blocked.select(*carried, "block", F.posexplode_outer("lines").alias("at", "line"))
     line_no = F.col("block").cast("long") * _BLOCK_LINES + F.col("at") + 1
