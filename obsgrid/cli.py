@@ -25,7 +25,7 @@ _ANALYSES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(arguments.master)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
     return arguments.run(spark, arguments)
 
 
@@ -69,6 +69,11 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _field_request(text: str) -> str:
     try:
         select_measures(text)
@@ -80,6 +85,7 @@ def _field_request(text: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="obsgrid")
     parser.add_argument("--master", help="Spark master; by default that of the Spark configuration")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     jobs = parser.add_subparsers(dest="job", required=True)
 
     acquire = jobs.add_parser("acquire", help="draw files of a year and publish them as a zip")

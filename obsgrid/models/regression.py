@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models learn from the years before this one, and are judged on it and later ones.
+# Models learn from the years before this one, and are tested on it and later ones.
 FIRST_TEST_YEAR = 2003
 
 # Just enough shrinkage to give constant or collinear features a solution.

@@ -17,7 +17,7 @@ _IN_TIME = "WINDOW in_time AS (PARTITION BY station ORDER BY ts)"
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month a station's temperatures cover, to judge its monthly means by."""
+    """How much of each month a station's temperatures cover, which tells how far to trust its means."""
     return quality.monthly_coverage(common.stationed(spark, data_dir))
 
 

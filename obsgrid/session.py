@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on none of these, so the library also runs in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,7 +32,11 @@ def build_session(
     builder = SparkSession.builder.appName("obsgrid")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,5 +69,4 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in its input's size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
