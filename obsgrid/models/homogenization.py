@@ -6,28 +6,27 @@ This is pairwise comparison as in Menne and Williams, "Homogenization of Tempera
 Pairwise Comparisons" (2009), with a moving two-sample test to find the steps.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import is_mapped
-from obsgrid.functions.times import month_number
-from obsgrid.operators.means import weighted_mean
+from obsgrid.functions.times import day_of, month_key, month_number
 from obsgrid.operators.spatial import CUBE, neighbours_within, with_cube, with_position
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint
 
 # Shared months on either side of a step: as many as are compared, and the fewest that will do.
 _WINDOW_MONTHS = 12
-_FEWEST_MONTHS = 4
+_FEWEST_MONTHS = 3
 
-# Monthly means are never truer than this, in degrees, however steady a difference looks.
-_NOISE_FLOOR = 0.1
+# A day's difference is never truer than this, in degrees, however steady a few months look.
+_DAILY_NOISE = 0.5
 _FEWEST_WITNESSES = 2
-_SITE_KM = 20.0
+_SITES_PER_RADIUS = 5
 
 
 def homogenized_series(
-    readings: DataFrame, radius_km: float = 300.0, threshold: float = 4.0
+    readings: DataFrame, radius_km: float = 600.0, threshold: float = 4.0
 ) -> DataFrame:
     """Each station's monthly `dry_bulb` with its `adjusted` value, on the level of its latest years.
 
@@ -36,13 +35,12 @@ def homogenized_series(
     counts against a neighbour if it is `threshold` standard errors high.
     """
     stays = checkpoint(
-        readings.groupBy("station", "month", *LOCATION).agg(
-            F.avg("dry_bulb").alias("dry_bulb"), F.count("dry_bulb").alias("numbers")
+        readings.groupBy("station", day_of(F.col("ts")).alias("day"), *LOCATION).agg(
+            F.sum("dry_bulb").alias("total"), F.count("dry_bulb").alias("numbers")
         )
     ).where(F.col("numbers") > 0)
-    mean = weighted_mean(F.col("dry_bulb"), F.col("numbers"))
-    series = checkpoint(stays.groupBy("station", "month").agg(mean.alias("dry_bulb")))
-    evidence = _evidence(series, _witnesses(stays, radius_km), threshold)
+    series = checkpoint(_monthly_series(stays))
+    evidence = _evidence(_differences(series, _witnesses(stays, radius_km)), threshold)
 
     in_time = Window.partitionBy("station").orderBy(month_number(F.col("month")))
     claim = F.when(F.col("strength").isNotNull(), F.struct("strength", "month"))
@@ -55,7 +53,17 @@ def homogenized_series(
         .withColumn("adjustment", F.coalesce(later_steps, F.lit(0.0)))
         .withColumn("adjusted", F.col("dry_bulb") + F.col("adjustment"))
         .fillna({"witnesses": 0})
-        .drop("strength")
+        .drop("days", "strength")
+    )
+
+
+def _monthly_series(stays: DataFrame) -> DataFrame:
+    """Per station and month, the mean `dry_bulb`, and `days`, which maps each day to its mean."""
+    total, numbers = F.sum("total").alias("total"), F.sum("numbers").alias("numbers")
+    days = stays.groupBy("station", "day").agg(total, numbers)
+    day_mean = F.struct(F.day("day"), F.col("total") / F.col("numbers"))
+    return days.groupBy("station", month_key(F.col("day")).alias("month")).agg(
+        (total / numbers).alias("dry_bulb"), F.map_from_entries(F.collect_list(day_mean)).alias("days")
     )
 
 
@@ -63,50 +71,71 @@ def _witnesses(stays: DataFrame, radius_km: float) -> DataFrame:
     """Pair each `station` with a `witness` from every site in reach.
 
     Stations of one site tend to be changed together, so the site speaks with one voice, that of its
-    longest record. The radius thus bounds a station's witnesses, however crowded the sites are.
+    longest record. Sites are small near the station and larger further off. That bounds a station's
+    witnesses to about 200, however crowded the sites are.
     """
     homes = (
         stays.where(is_mapped(F.col("lat"), F.col("lon")))
         .groupBy("station")
-        .agg(F.count("*").alias("months"), F.max(F.struct("numbers", *LOCATION)).alias("home"))
+        .agg(F.count("*").alias("days"), F.max(F.struct("day", *LOCATION)).alias("home"))
     )
-    homes = checkpoint(homes.select("station", "months", "home.lat", "home.lon"))
-    sites = with_cube(with_position(homes), _SITE_KM).groupBy(*CUBE)
-    longest = sites.agg(F.max(F.struct("months", "station", *LOCATION)).alias("longest"))
-    pairs = neighbours_within(homes, checkpoint(longest.select("longest.*")), radius_km)
-    others = pairs.where(F.col("station") != F.col("neighbour_station"))
-    return others.select("station", F.col("neighbour_station").alias("witness"))
-
-
-def _evidence(series: DataFrame, witnesses: DataFrame, threshold: float) -> DataFrame:
-    """Per station and month: the median `shift` that begins there, and its `strength` if most agree."""
-    theirs = series.withColumnsRenamed({"station": "witness", "dry_bulb": "theirs"})
-    differences = (
+    homes = checkpoint(homes.select("station", "days", "home.lat", "home.lon"))
+
+    def from_sites_within(reach_km: float) -> DataFrame:
+        sites = with_cube(with_position(homes), reach_km / _SITES_PER_RADIUS).groupBy(*CUBE)
+        longest = sites.agg(F.max(F.struct("days", "station", *LOCATION)).alias("longest"))
+        pairs = neighbours_within(homes, longest.select("longest.*"), reach_km)
+        return pairs.select("station", F.col("neighbour_station").alias("witness"))
+
+    near, far = from_sites_within(radius_km / _SITES_PER_RADIUS), from_sites_within(radius_km)
+    return near.union(far).where(F.col("station") != F.col("witness")).distinct()
+
+
+def _differences(series: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Per pair and month, the mean `difference` over the `days` on which both reported.
+
+    Means of different days would differ by the weather as well.
+    """
+    theirs = series.select(F.col("station").alias("witness"), "month", F.col("days").alias("theirs"))
+    daily = F.map_zip_with("days", "theirs", lambda _day, own, other: own - other)
+    total = F.aggregate("daily", F.lit(0.0), lambda so_far, difference: so_far + difference)
+    return (
         series.join(witnesses, "station")
         .join(theirs, ["witness", "month"])
-        .withColumn("difference", F.col("dry_bulb") - F.col("theirs"))
+        .select("station", "witness", "month", F.array_compact(F.map_values(daily)).alias("daily"))
+        .withColumns({"days": F.size("daily"), "difference": F.try_divide(total, F.size("daily"))})
+        .where(F.col("days") > 0)
     )
+
+
+def _evidence(differences: DataFrame, threshold: float) -> DataFrame:
+    """Per station and month: the median `shift` that begins there, and its `strength` if most agree.
+
+    Each pair's months before are tested against its months after, weighted by their days.
+    """
     pair = Window.partitionBy("station", "witness").orderBy("month")
-    frames = {
-        "before": pair.rowsBetween(-_WINDOW_MONTHS, -1),
-        "after": pair.rowsBetween(0, _WINDOW_MONTHS - 1),
-    }
-    compared = differences.withColumns(
-        {
-            f"{name}_{side}": statistic("difference").over(frame)
-            for side, frame in frames.items()
-            for name, statistic in (("count", F.count), ("mean", F.avg), ("variance", F.var_pop))
-        }
-    )
-    before, after = F.col("count_before"), F.col("count_after")
-    squares = before * F.col("variance_before") + after * F.col("variance_after")
-    variance = F.greatest(squares / (before + after - 2), F.lit(_NOISE_FLOOR**2))
-    shift = F.col("mean_after") - F.col("mean_before")
-    score = shift / F.sqrt(variance * (1 / before + 1 / after))
+    days, difference = F.col("days"), F.col("difference")
+
+    def summary(first: int, last: int) -> Column:
+        frame = pair.rowsBetween(first, last)
+        weight, total = F.sum(days).over(frame), F.sum(days * difference).over(frame)
+        return F.struct(
+            F.count(days).over(frame).alias("months"),
+            weight.alias("days"),
+            (total / weight).alias("mean"),
+            (F.sum(days * difference**2).over(frame) - total**2 / weight).alias("squares"),
+        )
+
+    sides = {"before": summary(-_WINDOW_MONTHS, -1), "after": summary(0, _WINDOW_MONTHS - 1)}
+    before, after = F.col("before"), F.col("after")
+    variance = (before.squares + after.squares) / (before.months + after.months - 2)
+    shift = after.mean - before.mean
+    score = shift / F.sqrt(F.greatest(variance, F.lit(_DAILY_NOISE**2)) * (1 / before.days + 1 / after.days))
     agreeing = F.greatest(F.count_if(score >= threshold), F.count_if(score <= -threshold))
     convincing = (agreeing >= _FEWEST_WITNESSES) & (2 * agreeing > F.count("*"))
     return (
-        compared.where(F.least(before, after) >= _FEWEST_MONTHS)
+        differences.withColumns(sides)
+        .where(F.least(before.months, after.months) >= _FEWEST_MONTHS)
         .groupBy("station", "month")
         .agg(
             F.count("*").cast("int").alias("witnesses"),

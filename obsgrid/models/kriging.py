@@ -1,6 +1,6 @@
 """Regression kriging: a world grid of each measure, with an uncertainty for every cell.
 
-A measure is a trend, linear in elevation and in distance from the equator, plus a residual whose
+A measure is a trend, linear in elevation and in the cosine of latitude, plus a residual whose
 correlation fades exponentially with distance. Residuals are first pooled in cubes, the supports.
 Every location counts, yet the size of the globe bounds the pairs of the variogram and the linear
 system of a cell, however many locations there are.
@@ -30,7 +30,7 @@ _CANDIDATE_CORRELATED_SHARES = np.linspace(0, 0.99, 100)
 class KrigingModel(NamedTuple):
     """One row of `parameters` per field, and the `supports` with their mean residuals.
 
-    The parameters are the trend (`level`, `per_metre`, `per_degree`, `mean_elevation`) and the
+    The parameters are the trend (`level`, `per_metre`, `pole_to_equator`, `mean_elevation`) and the
     variogram (`nugget`, `sill`, `range_km`).
     """
 
@@ -43,13 +43,13 @@ def fit_kriging(points: DataFrame) -> KrigingModel:
     points = checkpoint(on_globe(points).where(F.col("value").isNotNull()))
     heights = points.groupBy("field").agg(F.avg("elevation").alias("mean_elevation")).fillna(0.0)
     points = _with_field_rows(points, heights).withColumns(
-        {"elevation": F.coalesce("elevation", "mean_elevation"), "degrees": F.abs("lat")}
+        {"elevation": F.coalesce("elevation", "mean_elevation"), "cosine": F.cos(F.radians("lat"))}
     )
     fits = points.groupBy("field", "mean_elevation").agg(
-        plane_fit("value", "elevation", "degrees").alias("fit")
+        plane_fit("value", "elevation", "cosine").alias("fit")
     )
     trends = fits.select("field", "mean_elevation", "fit.*")
-    trends = checkpoint(trends.withColumnsRenamed({"first": "per_metre", "second": "per_degree"}))
+    trends = checkpoint(trends.withColumnsRenamed({"first": "per_metre", "second": "pole_to_equator"}))
 
     residuals = _with_field_rows(points.drop("mean_elevation"), trends).withColumn(
         "residual", F.col("value") - _trend(F.col("lat"))
@@ -114,7 +114,8 @@ def _with_field_rows(rows: DataFrame, per_field: DataFrame) -> DataFrame:
 
 
 def _trend(lat: Column) -> Column:
-    return F.col("level") + F.col("per_metre") * F.col("elevation") + F.col("per_degree") * F.abs(lat)
+    by_latitude = F.col("pole_to_equator") * F.cos(F.radians(lat))
+    return F.col("level") + F.col("per_metre") * F.col("elevation") + by_latitude
 
 
 def _variograms(supports: DataFrame) -> DataFrame:

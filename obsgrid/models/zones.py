@@ -13,6 +13,7 @@ from obsgrid.session import checkpoint
 FEATURES = ("mean_temperature", "temperature_range", "mean_wind")
 
 _LOCATIONS_PER_TASK = 50_000
+_FEWEST_TASKS = 8
 
 
 def climate_features(monthly: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def climate_zones(monthly: DataFrame, model_path: str, zones: int = 8, seed: int
     if count == 0:
         return locations.withColumn("zone", F.lit(0))
     # The first centres are drawn by position, so the layout must depend on the data alone.
-    tasks = -(-count // _LOCATIONS_PER_TASK)
+    tasks = max(_FEWEST_TASKS, count // _LOCATIONS_PER_TASK)
     laid_out = locations.repartition(tasks, *LOCATION).sortWithinPartitions(*LOCATION)
     stages = [
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),

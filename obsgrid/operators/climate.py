@@ -19,6 +19,7 @@ from obsgrid.functions.times import (
     seconds_between,
 )
 from obsgrid.operators.means import aggregate_fields, count_and_means
+from obsgrid.operators.readings import where_parsed
 from obsgrid.operators.series import with_adjacent
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
 
@@ -96,7 +97,7 @@ def day_weighted_monthly_means(
 
 def diurnal_cycle(readings: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES) -> DataFrame:
     """The mean of each measure per location, calendar month and hour of the day, years pooled."""
-    measured = readings.dropna(how="all", subset=[measure.name for measure in measures])
+    measured = where_parsed(readings, F.coalesce(*(measure.name for measure in measures)).isNotNull())
     clock = [F.month("ts").alias("month_of_year"), F.hour("ts").alias("hour_of_day")]
     return count_and_means(measured, [*LOCATION, *clock], measures)
 

@@ -35,12 +35,8 @@ def neighbour_medians(
 
     `rows` has one row per mapped location and `on`.
     """
-    cube, side = [*on, *CUBE], 2 * radius_km
-    homed = with_cube(with_position(rows), side).withColumn("home", F.array(*CUBE))
-    copies = with_cubes_in_reach(checkpoint(homed), radius_km, side)
-    copies = copies.withColumn("home", F.col("home") == F.array(*CUBE))
-    blocks = checkpoint(nest(number_rows(copies, cube, ["value"]), cube, "members", block_rows))
-    limit = chord_km(radius_km) ** 2
+    cube, limit = [*on, *CUBE], chord_km(radius_km) ** 2
+    blocks = _repeated_blocks(rows, cube, radius_km, block_rows)
 
     own_blocks = Window.partitionBy(*cube, "centre.seq")
     total = F.sum("count").over(own_blocks)
@@ -58,8 +54,7 @@ def neighbour_medians(
         return (x * x + y * y + z * z <= limit) & (member.seq != F.col("centre.seq"))
 
     return (
-        located.repartition(task_count(rows.sparkSession), *cube, "centre.seq")
-        .join(blocks, [*cube, "part"])
+        _with_members(located, blocks, cube)
         .withColumn("values", F.filter("members", is_neighbour)["value"])
         .withColumn("place", F.explode_outer(F.col("places").cast("array<int>")))
         .groupBy("centre.lat", "centre.lon", *on, "centre.value", "neighbours")
@@ -67,6 +62,18 @@ def neighbour_medians(
     )
 
 
+def _repeated_blocks(rows: DataFrame, cube: list[str], radius_km: float, block_rows: int) -> DataFrame:
+    """The `members` of each `part` of a cube, once for every `home_part` that will look at them."""
+    side = 2 * radius_km
+    homed = with_cube(with_position(rows), side).withColumn("home", F.array(*CUBE))
+    copies = with_cubes_in_reach(checkpoint(homed), radius_km, side)
+    copies = copies.withColumn("home", F.col("home") == F.array(*CUBE))
+    blocks = checkpoint(nest(number_rows(copies, cube, ["value"]), cube, "members", block_rows))
+    last_parts = blocks.groupBy(*cube).agg(F.max("part").alias("last"))
+    home_parts = F.explode(F.sequence(F.lit(0), "last")).alias("home_part")
+    return blocks.join(last_parts, cube).select(*blocks.columns, home_parts)
+
+
 def _counts_by_block(blocks: DataFrame, cube: list[str], limit: float) -> DataFrame:
     """For each `centre` and each `part` of its home cube, the `count` of its neighbours there."""
 
@@ -81,22 +88,22 @@ def _counts_by_block(blocks: DataFrame, cube: list[str], limit: float) -> DataFr
     def positions(block: str) -> Column:
         return F.concat(*(f"{block}.{axis}" for axis in AXES))
 
-    last_parts = blocks.groupBy(*cube).agg(F.max("part").alias("last"))
-    partners = F.explode(F.sequence(F.lit(0), "last"))
-    repeated = blocks.join(last_parts, cube).select(*blocks.columns, partners.alias("home_part"))
-    at_home = repeated.select(
+    at_home = blocks.select(
         *cube,
         F.col("home_part").alias("part"),
         F.col("part").alias("home_part"),
         F.filter("members", lambda member: member.home).alias("centre"),
     )
-    pair = [*cube, "part", "home_part"]
     itself = (F.col("part") == F.col("home_part")).cast("int")
     return (
-        at_home.where(F.size("centre") > 0)
-        .repartition(task_count(blocks.sparkSession), *pair)
-        .join(repeated.hint("merge"), pair)
+        _with_members(at_home.where(F.size("centre") > 0), blocks, cube)
         .withColumn("count", count_each(positions("centre"), positions("members")))
-        .select(*pair, F.inline(F.arrays_zip("centre", "count")))
-        .select(*cube, "part", "centre", (F.col("count") - itself).alias("count"))
+        .select(*cube, "part", "home_part", F.inline(F.arrays_zip("centre", "count")))
+        .withColumn("count", F.col("count") - itself)
     )
+
+
+def _with_members(rows: DataFrame, blocks: DataFrame, cube: list[str]) -> DataFrame:
+    """Join on a pair of blocks, which spreads even a single cube evenly over the tasks."""
+    pair = [*cube, "part", "home_part"]
+    return rows.repartition(task_count(rows.sparkSession), *pair).join(blocks.hint("merge"), pair)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import coerce_numeric
 from obsgrid.functions.times import DAY, HOUR, day_of, month_key, month_start, seconds_between
 from obsgrid.operators.means import aggregate_fields
-from obsgrid.operators.readings import drop_header_rows, station_readings
+from obsgrid.operators.readings import drop_header_rows, station_readings, where_parsed
 from obsgrid.operators.series import runs, with_adjacent
 from obsgrid.schema import (
     DEFAULT_MEASURES,
@@ -114,7 +114,7 @@ def reporting_gaps(readings: DataFrame, measures: Sequence[Measure] = DEFAULT_ME
 
 def temperature_points(readings: DataFrame) -> DataFrame:
     """Each station's temperature series: the highest `dry_bulb` reported for each time."""
-    measured = readings.where(F.col("dry_bulb").isNotNull())
+    measured = where_parsed(readings, F.col("dry_bulb").isNotNull())
     return measured.groupBy("station", "ts").agg(F.max("dry_bulb").alias("dry_bulb"))
 
 

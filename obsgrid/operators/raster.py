@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import is_mapped
 from obsgrid.operators.land import outline_edges
+from obsgrid.session import task_count
 from obsgrid.sources.images import HEIGHT, OUTLINE, SHADES, WIDTH
 
 
@@ -25,7 +26,8 @@ def marker_pixels(layers: DataFrame, keys: list[str], zoom: int = 1, radius: int
     squared_distance = F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy")
     px, py = F.pmod(F.col("px") + F.col("dx"), F.lit(WIDTH * zoom)), F.col("py") + F.col("dy")
     return (
-        centres.withColumn("dx", offsets)
+        centres.repartition(task_count(layers.sparkSession), *keys, "py")
+        .withColumn("dx", offsets)
         .withColumn("dy", offsets)
         .where((squared_distance <= radius**2) & py.between(0, HEIGHT * zoom - 1))
         .groupBy(*keys, px.alias("px"), py.alias("py"))

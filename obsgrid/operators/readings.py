@@ -53,8 +53,8 @@ def dated_readings(
     rows: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES, keep: Kept = ()
 ) -> DataFrame:
     """The typed readings that have a time, with their `month` added."""
-    readings = typed_readings(rows, measures, keep).withColumn("ts", evaluated_once(F.col("ts")))
-    return readings.where(F.col("ts").isNotNull()).withColumn("month", month_key(F.col("ts")))
+    readings = where_parsed(typed_readings(rows, measures, keep), F.col("ts").isNotNull())
+    return readings.withColumn("month", month_key(F.col("ts")))
 
 
 def station_readings(
@@ -66,9 +66,14 @@ def station_readings(
 
 def on_globe(rows: DataFrame) -> DataFrame:
     """The rows whose `lat` and `lon` can be put on a map."""
-    return rows.where(is_mapped(F.col("lat"), F.col("lon")))
+    return where_parsed(rows, is_mapped(F.col("lat"), F.col("lon")))
 
 
 def with_coordinates(rows: DataFrame) -> DataFrame:
     """The rows that have both `lat` and `lon`, in whatever range."""
-    return rows.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return where_parsed(rows, F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on parsed values. Pushed down to the scan, such a filter would only parse them twice."""
+    return rows.withColumn("_holds", evaluated_once(condition)).where("_holds").drop("_holds")

@@ -28,7 +28,7 @@ def station_spellings(rows: DataFrame) -> DataFrame:
 
 def mapped_locations(rows: DataFrame) -> DataFrame:
     """The distinct locations on the globe at which there is any reading."""
-    return on_globe(checkpoint(station_spellings(rows))).select(*LOCATION).distinct()
+    return on_globe(station_spellings(rows)).select(*LOCATION).distinct()
 
 
 def station_catalog(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def station_location_history(readings: DataFrame) -> DataFrame:
 
 def location_key_conflicts(rows: DataFrame) -> DataFrame:
     """The locations that merge several stations or several spellings of their coordinates."""
-    locations = with_coordinates(checkpoint(station_spellings(rows))).groupBy(*LOCATION)
+    locations = with_coordinates(station_spellings(rows)).groupBy(*LOCATION)
     summary = locations.agg(
         F.count_distinct("station").alias("stations"),
         F.count_distinct("latitude", "longitude").alias("spellings"),
@@ -96,7 +96,7 @@ def station_lineage(rows: DataFrame) -> DataFrame:
 
     Each station is linked only to the least station of a location, not to all of them.
     """
-    visits = on_globe(checkpoint(station_spellings(rows.where(F.col("station").isNotNull()))))
+    visits = checkpoint(on_globe(station_spellings(rows.where(F.col("station").isNotNull()))))
     hosts = visits.groupBy(*LOCATION).agg(F.min("station").alias("host"))
     links = visits.join(hosts, list(LOCATION)).select("station", "host")
     labelled = label_components(visits.select(F.col("station").alias("node")).distinct(), links)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import is_blank
 from obsgrid.functions.times import hour_start, month_key
 from obsgrid.functions.weather import ceiling_feet, is_trace, weather_codes, wind_sector
-from obsgrid.operators.readings import dated_readings, station_readings
+from obsgrid.operators.readings import dated_readings, station_readings, where_parsed
 from obsgrid.schema import LOCATION, PRECIPITATION, PRESENT_WEATHER, SKY, WIND_DIRECTION, WIND_SPEED
 
 # Below this mean speed the winds cancel out, and the direction would be rounding noise.
@@ -20,7 +20,7 @@ def wind_vector_means(rows: DataFrame) -> DataFrame:
     """The mean wind per location and month: eastward `u`, northward `v`, its speed and origin."""
     speed, direction = F.col("wind_speed"), F.col("wind_direction")
     readings = dated_readings(rows, [WIND_DIRECTION, WIND_SPEED])
-    usable = readings.where((speed == 0) | ((speed > 0) & direction.between(0, 360)))
+    usable = where_parsed(readings, (speed == 0) | ((speed > 0) & direction.between(0, 360)))
     angle = F.radians(F.when(speed > 0, direction).otherwise(0.0))
     means = usable.groupBy(*LOCATION, "month").agg(
         F.count("*").alias("readings"),
@@ -36,7 +36,7 @@ def wind_vector_means(rows: DataFrame) -> DataFrame:
 def wind_rose(rows: DataFrame) -> DataFrame:
     """The share of each station's wind readings by compass sector and class of speed."""
     speed = F.col("wind_speed")
-    readings = station_readings(rows, [WIND_DIRECTION, WIND_SPEED]).where(speed >= 0)
+    readings = where_parsed(station_readings(rows, [WIND_DIRECTION, WIND_SPEED]), speed >= 0)
     speed_class = F.floor(F.least(speed, F.lit(_TOP_SPEED_CLASS_MPH)) / _SPEED_CLASS_MPH)
     petals = readings.groupBy(
         "station",

@@ -127,9 +127,11 @@ def export_station_files(
     stem = F.concat_ws("/", "data_year", file_stem(F.col("station")))
     pieces = F.ceil(F.count("*") / rows_per_file)
     files = checkpoint(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
-    piece = F.nullif(F.pmod(F.xxhash64("obs_date"), F.col("pieces")), F.lit(0))
-    targeted = named.join(files, FILE_KEY).withColumn(
-        "target", F.concat_ws(".", "stem", piece, F.lit("csv"))
+    piece = F.nullif(F.pmod("lot", "pieces"), F.lit(0))
+    targeted = (
+        named.withColumn("lot", F.xxhash64("obs_date", F.spark_partition_id()))
+        .join(files, FILE_KEY)
+        .withColumn("target", F.concat_ws(".", "stem", piece, F.lit("csv")))
     )
     spark, folder = rows.sparkSession, make_folder(rows.sparkSession, f"{output}/files")
     earlier = station_files.read_files(spark, folder).join(files, _stem_of("url") == F.col("stem"))

@@ -126,10 +126,9 @@ def write_station_files(rows: DataFrame, folder: str, emptied: DataFrame) -> Non
 def scan_trusted_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read files that are known to be good, such as our own exports, with Spark's CSV reader.
 
-    Lines are not checked, but a file of any size is split over many tasks. Each row has the `path`
-    of its file.
+    Nothing is checked, and quoted cells may span lines. Each row has the `path` of its file.
     """
-    reader = spark.read.schema(text_schema(CELLS)).options(header=True, **CSV_OPTIONS)
+    reader = spark.read.schema(text_schema(CELLS)).options(header=True, multiLine=True, **CSV_OPTIONS)
     rows = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return rows.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
 
