@@ -1,6 +1,7 @@
 """Estimating what a station does not measure from what it does.
 
-Both models learn from the years before `first_test_year`, are saved, and score with the saved copy.
+Both models learn from the years before `first_test_year`, are saved in the folder `models`, and
+score with the saved copy.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,11 +25,13 @@ from obsgrid.schema import (
 )
 from obsgrid.session import checkpoint
 
+_WET_BULB_MODEL = "wet_bulb.model"
+_PRECIPITATION_MODEL = "precipitation.model"
 _STANDARD_PRESSURE_INHG = 29.92
 
 
 def impute_wet_bulb(
-    rows: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YEAR
+    rows: DataFrame, models: str, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
     """Add a wet-bulb `estimate` to every reading that has a temperature and a dew point."""
     readings = (
@@ -42,20 +45,20 @@ def impute_wet_bulb(
         return readings.withColumn("estimate", F.lit(None).cast("double"))
     cooling = clamped(F.col("dry_bulb") - F.col("wet_bulb"), -150, 150)
     examples = known.select(_wet_bulb_features().alias("features"), cooling.alias("label"))
-    fit_linear(examples, trim=2.0).write().overwrite().save(model_path)
-    return estimate_wet_bulb(readings, model_path)
+    fit_linear(examples, trim=2.0).write().overwrite().save(f"{models}/{_WET_BULB_MODEL}")
+    return estimate_wet_bulb(readings, models)
 
 
-def estimate_wet_bulb(readings: DataFrame, model_path: str) -> DataFrame:
+def estimate_wet_bulb(readings: DataFrame, models: str) -> DataFrame:
     """Add the saved model's `estimate` to readings with `dry_bulb` and `dew_point`."""
-    model = LinearRegressionModel.load(model_path)
+    model = LinearRegressionModel.load(f"{models}/{_WET_BULB_MODEL}")
     scored = model.transform(readings.withColumn("features", _wet_bulb_features()))
     estimate = F.col("dry_bulb") - F.round("prediction", 3)
     return scored.select(*readings.columns, estimate.alias("estimate"))
 
 
 def classify_precipitation(
-    rows: DataFrame, model_path: str, first_test_year: int = FIRST_TEST_YEAR
+    rows: DataFrame, models: str, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
     """The `probability` of precipitation at each reading of the test years, beside `is_wet`."""
     measures = [DRY_BULB, DEW_POINT, HUMIDITY, SEA_LEVEL_PRESSURE, ALTIMETER, WIND_SPEED]
@@ -73,14 +76,14 @@ def classify_precipitation(
         label = F.col("is_wet").cast("double").alias("label")
         examples = known.select(_precipitation_features().alias("features"), label)
         regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
-        regression.fit(examples).write().overwrite().save(model_path)
-        scored = estimate_precipitation(readings.where(is_test), model_path)
+        regression.fit(examples).write().overwrite().save(f"{models}/{_PRECIPITATION_MODEL}")
+        scored = estimate_precipitation(readings.where(is_test), models)
     return scored.select("station", "ts", "is_wet", "probability")
 
 
-def estimate_precipitation(readings: DataFrame, model_path: str) -> DataFrame:
+def estimate_precipitation(readings: DataFrame, models: str) -> DataFrame:
     """Add the saved model's `probability` to typed readings."""
-    model = LogisticRegressionModel.load(model_path)
+    model = LogisticRegressionModel.load(f"{models}/{_PRECIPITATION_MODEL}")
     scored = model.transform(readings.withColumn("features", _precipitation_features()))
     chance = F.round(vector_to_array(F.col("probability"))[1], 4)
     return scored.select(*readings.columns, chance.alias("probability"))

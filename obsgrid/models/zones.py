@@ -12,6 +12,7 @@ from obsgrid.session import checkpoint
 
 FEATURES = ("mean_temperature", "temperature_range", "mean_wind")
 
+_MODEL = "zones.model"
 _LOCATIONS_PER_TASK = 50_000
 _FEWEST_TASKS = 8
 
@@ -24,8 +25,8 @@ def climate_features(monthly: DataFrame) -> DataFrame:
     return features.toDF(*LOCATION, *FEATURES).dropna(subset=FEATURES)
 
 
-def climate_zones(monthly: DataFrame, model_path: str, zones: int = 8, seed: int = 0) -> DataFrame:
-    """Learn the zones, save their scaling and centres, and give each location its `zone`."""
+def climate_zones(monthly: DataFrame, models: str, zones: int = 8, seed: int = 0) -> DataFrame:
+    """Learn the zones, save their scaling and centres in `models`, and give each location its `zone`."""
     locations = checkpoint(climate_features(monthly))
     count = locations.count()
     if count == 0:
@@ -37,13 +38,13 @@ def climate_zones(monthly: DataFrame, model_path: str, zones: int = 8, seed: int
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         KMeans(k=zones, seed=seed, tol=0.01, predictionCol="zone"),
     ]
-    Pipeline(stages=stages).fit(_with_vector(laid_out)).write().overwrite().save(model_path)
-    return assign_zones(locations, model_path)
+    Pipeline(stages=stages).fit(_with_vector(laid_out)).write().overwrite().save(f"{models}/{_MODEL}")
+    return assign_zones(locations, models)
 
 
-def assign_zones(locations: DataFrame, model_path: str) -> DataFrame:
+def assign_zones(locations: DataFrame, models: str) -> DataFrame:
     """Add the `zone` that a saved model gives to locations with `FEATURES`, new ones too."""
-    assigned = PipelineModel.load(model_path).transform(_with_vector(locations))
+    assigned = PipelineModel.load(f"{models}/{_MODEL}").transform(_with_vector(locations))
     return assigned.select(*locations.columns, "zone")
 
 

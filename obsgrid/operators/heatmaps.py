@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.fields import layer_title
 from obsgrid.functions.geo import EARTH_RADIUS_KM, distance_km, grid_cell
-from obsgrid.operators.joins import join_on
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.means import weighted_mean
 from obsgrid.operators.ordering import number_rows
 from obsgrid.operators.readings import on_globe, with_coordinates
@@ -44,8 +44,7 @@ def heatmap_scale(points: DataFrame, layer: Sequence[str] = ("field",)) -> DataF
     limits = points.groupBy(*layer).agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     above, span = F.col("value") - F.col("vmin"), F.col("vmax") - F.col("vmin")
     intensity = F.when(span > 0, above / span).when(above.isNotNull(), 0.0)
-    # A layer is one of 16 fields, at most per calendar year, so the limits stay tiny.
-    return join_on(points, F.broadcast(limits), layer).withColumn("intensity", intensity)
+    return join_on(points, broadcast_if_small(limits), layer).withColumn("intensity", intensity)
 
 
 def with_cells(rows: DataFrame, degrees: float = GRID_DEGREES) -> DataFrame:

@@ -9,7 +9,7 @@ from obsgrid.functions.cells import coerce_numeric
 from obsgrid.functions.geo import is_mapped
 from obsgrid.functions.times import parse_stamp
 from obsgrid.functions.urls import url_file_name
-from obsgrid.operators.joins import join_on
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.manifest import file_urls
 from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import IDENTITY_CELLS
@@ -71,7 +71,7 @@ def latest_members(members: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.count_distinct("byte_count", "content_md5").alias("versions"),
     )
-    return join_on(members, winners, ["data_year", "member", "archive_path"])
+    return join_on(members, broadcast_if_small(winners), ["data_year", "member", "archive_path"])
 
 
 def reconcile(pages: DataFrame, files: DataFrame, archives: DataFrame) -> DataFrame:

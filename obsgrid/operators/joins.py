@@ -1,13 +1,28 @@
-"""Joins on keys in which null is a value like any other."""
+"""Join helpers: keys in which null is a value, and broadcasts of a measured size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsgrid.session import checkpoint
+
+BROADCAST_BYTES = 64 << 20
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named columns, where null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast if it proves small; else it is shuffled.
+
+    Spark learns the size of an aggregate only after it has begun to shuffle the other side too.
+    Where that side is the readings, knowing beforehand saves moving them all.
+    """
+    computed = checkpoint(side)
+    (size,) = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(computed) if (size or 0) <= max_bytes else computed

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsgrid.operators.joins import join_on
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.session import checkpoint
 
 ITEMS_PER_RECORD = 100_000
@@ -23,7 +23,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         F.min("_place").alias("_first"), F.count("*").alias("_size")
     )
     shift = _total_in_earlier_ranges(keys) - F.col("_first") + 1
-    shifts = pieces.select("_range", *keys, shift.alias("_shift"))
+    shifts = broadcast_if_small(pieces.select("_range", *keys, shift.alias("_shift")))
     seq = F.col("_place") + F.col("_shift")
     return join_on(placed, shifts, ["_range", *keys]).select(*rows.columns, seq.alias("seq"))
 

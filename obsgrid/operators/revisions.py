@@ -5,9 +5,10 @@ Winners are chosen by aggregating, never by ranking, so copies collapse before t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.means import aggregate_fields
 from obsgrid.operators.readings import dated_readings, drop_header_rows, station_readings
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
@@ -43,14 +44,14 @@ def deduplicate_readings(
 def latest_editions(reissues: DataFrame) -> DataFrame:
     """The raw readings of the newest edition of each reissued file."""
     readings = drop_header_rows(reissues).where(F.col("station").isNotNull())
-    newest = readings.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at"))
+    newest = broadcast_if_small(readings.groupBy(*FILE_KEY).agg(F.max("landed_at").alias("landed_at")))
     return readings.join(newest, [*FILE_KEY, "landed_at"], "left_semi").selectExpr(*readings.columns)
 
 
 def replace_files(stored: DataFrame, editions: DataFrame) -> DataFrame:
     """Readings in which each edition has taken the place of its file, withdrawn rows and all."""
-    untouched = stored.join(editions.select(*FILE_KEY).distinct(), FILE_KEY, "left_anti")
-    return editions.unionByName(untouched)
+    replaced = broadcast_if_small(editions.select(*FILE_KEY).distinct())
+    return editions.unionByName(stored.join(replaced, FILE_KEY, "left_anti"))
 
 
 def reissue_monthly_changes(
@@ -61,7 +62,7 @@ def reissue_monthly_changes(
     Each reading is marked as counting before, after or both, so one pass gives both sides.
     """
     editions = latest_editions(reissues)
-    replaced = editions.select(*FILE_KEY).distinct().withColumn("replaced", F.lit(True))
+    replaced = broadcast_if_small(editions.select(*FILE_KEY, F.lit(True).alias("replaced")).distinct())
     old = dated_readings(observations, measures, ["data_year"]).join(replaced, FILE_KEY, "left")
     old = old.withColumns({"before": F.lit(True), "after": F.col("replaced").isNull()})
     new = dated_readings(editions, measures).withColumns(
@@ -85,10 +86,10 @@ def reissue_monthly_changes(
 
 
 def report_versions(
-    rows: DataFrame, is_reissue: Column, measures: Sequence[Measure] = DEFAULT_MEASURES
+    rows: DataFrame, is_reissue: bool, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> DataFrame:
     """Raw rows as versions of a report, in the shape that `current_versions` takes and gives."""
-    kept = ["report_type", "landed_at", is_reissue.alias("is_reissue")]
+    kept = ["report_type", "landed_at", F.lit(is_reissue).alias("is_reissue")]
     return station_readings(rows, measures, kept).select(
         *REPORT_KEY,
         "month",

@@ -13,6 +13,7 @@ from obsgrid.functions.urls import (
     url_file_name,
 )
 from obsgrid.operators.inventory import ARCHIVE_BYTES, assign_shards, last_of_each_name
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.manifest import (
     DEFAULT_ARCHIVE_FOLDER,
     DEFAULT_FILE_COUNT,
@@ -82,8 +83,7 @@ def acquire_requests(
     superseded = F.format_string("_records/superseded/%d.zip", "run_id")
     target = F.when(F.col("wins"), F.col("place")).otherwise(superseded)
     placed = checkpoint(placed.select("run_id", "published", target.alias("target")))
-    contents = members.join(placed, "run_id").join(files.select("url", "content"), "url")
-    _write_all(placed, contents, output)
+    _pack(members.join(placed, "run_id"), files, output, also=placed)
 
     archived = members.groupBy("run_id").agg(F.count("*").alias("files_archived"))
     report = runs.join(archived, "run_id", "left").join(placed, "run_id", "left")
@@ -158,7 +158,7 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     make_folder(spark, folder)
     earlier = with_shard(read_archives(spark, folder)).join(listed, "data_year", "left_semi")
     earlier = earlier.where(F.col("shard").isNotNull()).select(target)
-    _write_all(earlier, assigned.join(files.select("url", "content"), "url"), folder)
+    _pack(assigned, files, folder, also=earlier)
     return folder
 
 
@@ -190,7 +190,7 @@ def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: i
         files = download(listed, hosts, f"{output}/downloads/from_year={step[0]}")
         files = files.where(F.col("status") == OK)
         members = last_of_each_name(listed.join(files, "url"), ["target"])
-        _write_all(due, members.join(files.select("url", "content"), "url"), folder)
+        _pack(members, files, folder, also=due)
         for year in step:
             mark(spark, marker(year))
     return folder
@@ -242,7 +242,8 @@ def _with_last_flag(runs: DataFrame, key: str, flag: str) -> DataFrame:
     return runs.join(last, key).withColumn(flag, F.col("run_id") == F.col("last.run_id")).drop("last")
 
 
-def _write_all(targets: DataFrame, contents: DataFrame, folder: str) -> None:
-    """Write the archives of `contents`, and an empty one for every other `target`."""
-    members = contents.select("target", F.col("file_name").alias("member"), "content")
-    write_archives(members.unionByName(targets.select("target"), allowMissingColumns=True), folder)
+def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame) -> None:
+    """Zip the file of each member's `url` at its `target`. Targets `also` get a zip, if only empty."""
+    names = broadcast_if_small(members.select("url", "target", F.col("file_name").alias("member")))
+    contents = files.select("url", "content").join(names, "url")
+    write_archives(contents.unionByName(also.select("target"), allowMissingColumns=True), folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.fields import field_label, requested_headers, select_measures
 from obsgrid.operators import heatmaps, means
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.readings import dated_readings, needed_cells, with_coordinates
 from obsgrid.plans.acquisition import publish_years
 from obsgrid.plans.intake import admitted
@@ -50,7 +51,8 @@ def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> D
     asked = {field for (field,) in runs.select(F.explode("fields")).distinct().collect()}
     measures = [measure for measure in MEASURES if measure.field in asked] or DEFAULT_MEASURES
 
-    named = archives.select("archive_path", "content").join(runs, "archive_path", "left_semi")
+    paths = broadcast_if_small(runs.select("archive_path").distinct())
+    named = archives.select("archive_path", "content").join(paths, "archive_path", "left_semi")
     keys = ["archive_path", *LOCATION]
     with admitted(scan_archives(named, needed_cells(measures)), f"{output}/quarantine") as rows:
         readings = with_coordinates(dated_readings(rows, measures, ["archive_path"]))

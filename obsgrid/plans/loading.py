@@ -10,12 +10,12 @@ from obsgrid.functions.lines import cell_chars, filled_cells
 from obsgrid.functions.times import parse_stamp
 from obsgrid.functions.urls import file_stem
 from obsgrid.operators.inventory import latest_members
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.quality import check_rules, rule_counts
 from obsgrid.operators.readings import dated_readings, drop_header_rows, needed_cells
 from obsgrid.operators.revisions import FILE_KEY
 from obsgrid.plans.intake import rejection_reason
 from obsgrid.schema import CELLS, DEFAULT_MEASURES, LOCATION, Measure, require_columns
-from obsgrid.session import checkpoint
 from obsgrid.sources import station_files
 from obsgrid.sources.archives import data_members, open_archives
 from obsgrid.sources.downloads import with_digest
@@ -126,7 +126,7 @@ def export_station_files(
     named = readings.where(~nameless)
     stem = F.concat_ws("/", "data_year", file_stem(F.col("station")))
     pieces = F.ceil(F.count("*") / rows_per_file)
-    files = checkpoint(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
+    files = broadcast_if_small(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
     piece = F.nullif(F.pmod("lot", "pieces"), F.lit(0))
     targeted = (
         named.withColumn("lot", F.xxhash64("obs_date", F.spark_partition_id()))

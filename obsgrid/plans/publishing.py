@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.times import parse_stamp
 from obsgrid.operators import revisions
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.readings import dated_readings, drop_header_rows
+from obsgrid.operators.revisions import REPORT_KEY
 from obsgrid.schema import (
     CELLS,
     DEFAULT_MEASURES,
@@ -21,45 +23,56 @@ from obsgrid.schema import (
     require_columns,
 )
 from obsgrid.session import checkpoint
-from obsgrid.sources.merging import merge
+from obsgrid.sources.merging import finish_pending, is_applied, merge
 from obsgrid.sources.tables import gathered, read_so_far, replace_partitions, write_table
 
 
-def publish_by_year(rows: DataFrame, table: str) -> None:
-    """Publish raw readings: each year among them is replaced whole, and no other is touched."""
+def publish_by_year(rows: DataFrame, output: str) -> None:
+    """Publish raw readings to `<output>/readings`, replacing their years whole and no other."""
+    table = f"{output}/readings"
+    finish_pending(rows.sparkSession, table, "data_year")
     replace_partitions(_published_columns(drop_header_rows(rows)), table, ["data_year"])
 
 
-def read_published(spark: SparkSession, table: str) -> DataFrame:
+def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The table that `publish_by_year` writes."""
-    return read_so_far(spark, table, OBSERVATION_SCHEMA)
+    return read_so_far(spark, f"{output}/readings", OBSERVATION_SCHEMA)
 
 
-def apply_editions(reissues: DataFrame, table: str, quarantine: str) -> None:
-    """Replace files in a published table by their newest editions, rewriting only their years."""
-    write_table(drop_header_rows(reissues).where(F.col("station").isNull()), quarantine)
+def apply_editions(reissues: DataFrame, output: str) -> None:
+    """Replace published files by their newest editions, rewriting only their years.
+
+    Reissued readings without a station go to `<output>/quarantine`.
+    """
+    write_table(drop_header_rows(reissues).where(F.col("station").isNull()), f"{output}/quarantine")
     editions = _published_columns(revisions.latest_editions(reissues))
-    merge(reissues.sparkSession, editions, table, "data_year", revisions.replace_files)
+    merge(reissues.sparkSession, editions, f"{output}/readings", "data_year", revisions.replace_files)
 
 
 def upsert_readings(
-    rows: DataFrame,
-    table: str,
-    quarantine: str,
-    is_reissue: bool,
-    measures: Sequence[Measure] = DEFAULT_MEASURES,
+    rows: DataFrame, output: str, is_reissue: bool, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> DataFrame:
-    """Merge raw rows into a table of one version per report. Those without a key are set aside."""
+    """Merge raw rows into `<output>/reports`, which holds one version of each report.
+
+    Readings without station or time go to `<output>/quarantine`.
+    """
     keyless = F.col("station").isNull() | parse_stamp(F.col("obs_date")).isNull()
-    write_table(drop_header_rows(rows).where(keyless), quarantine)
-    return merge_versions(revisions.report_versions(rows, F.lit(is_reissue), measures), table)
+    origin = "reissues" if is_reissue else "observations"
+    write_table(drop_header_rows(rows).where(keyless), f"{output}/quarantine/origin={origin}")
+    return merge_versions(revisions.report_versions(rows, is_reissue, measures), f"{output}/reports")
 
 
 def merge_versions(versions: DataFrame, table: str, change_id: str | None = None) -> DataFrame:
     """Merge versions of reports into a table of current ones, by month, and return that table."""
 
     def keep_current(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return gathered(revisions.current_versions(stored.unionByName(newer)), "month")
+        if stored.isEmpty():
+            return gathered(revisions.current_versions(newer), "month")
+        # Stored reports that get no new version are copied without being shuffled.
+        keys = broadcast_if_small(newer.select(*REPORT_KEY).distinct())
+        contested, settled = (join_on(stored, keys, REPORT_KEY, how) for how in ("semi", "anti"))
+        winners = revisions.current_versions(contested.unionByName(newer))
+        return settled.unionByName(gathered(winners, "month"))
 
     merge(versions.sparkSession, versions, table, "month", keep_current, change_id)
     return read_so_far(versions.sparkSession, table, versions.schema)
@@ -72,6 +85,9 @@ def merge_delivery(
 
     The table keeps each mean's total and count, so no earlier delivery is read again.
     """
+    change_id = f"delivery-{number}"
+    if is_applied(rows.sparkSession, table, change_id):
+        return
     keys = [*LOCATION, "month"]
     sums = [F.count("*").alias("readings"), F.lit(1).alias("deliveries")]
     means: dict[str, Column] = {}
@@ -89,7 +105,7 @@ def merge_delivery(
         return gathered(merged.withColumns(means), "month")
 
     numbered = checkpoint(delivery.withColumn("last_delivery", F.lit(number)))
-    merge(rows.sparkSession, numbered, table, "month", add_up, change_id=f"delivery-{number}")
+    merge(rows.sparkSession, numbered, table, "month", add_up, change_id)
 
 
 def merge_yearly_deliveries(

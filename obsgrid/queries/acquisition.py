@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions import urls
 from obsgrid.operators import inventory, manifest
 from obsgrid.plans import acquisition
+from obsgrid.queries.common import index_pages, mirrored_hosts
 from obsgrid.session import new_folder
 from obsgrid.sources.archives import data_members, read_archives
 from obsgrid.sources.downloads import Mirror, download, with_digest
@@ -30,16 +31,6 @@ listed AS (SELECT *, page_url || href AS url FROM link WHERE contains(href, '.cs
 named AS (SELECT *, {FILE_NAME} AS file_name, {IS_SAFE} AS is_safe FROM listed)"""
 
 
-def index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hosts' listings, one per host and year."""
-    return load_table(spark, data_dir, "index_pages")
-
-
-def mirrored_hosts(spark: SparkSession, data_dir: str) -> Mirror:
-    """The files that the hosts serve."""
-    return Mirror(load_table(spark, data_dir, "station_files"))
-
-
 def year_index_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing that each acquisition request points to, and whether its year can exist."""
     requests = manifest.year_index_urls(load_table(spark, data_dir, "fetch_runs"))

@@ -6,7 +6,7 @@ from obsgrid.operators import inventory
 from obsgrid.operators.means import series_months
 from obsgrid.operators.ordering import unnest
 from obsgrid.plans import analysis, loading
-from obsgrid.queries.acquisition import index_pages, mirrored_hosts
+from obsgrid.queries.common import index_pages, mirrored_hosts
 from obsgrid.session import new_folder
 from obsgrid.sources.station_files import read_files
 from obsgrid.sources.tables import load_table, table_path

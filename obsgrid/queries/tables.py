@@ -38,11 +38,10 @@ SELECT station, report_type, ts, month, lat, lon, dry_bulb, wet_bulb, wind_speed
 
 def publish_by_year(spark: SparkSession, data_dir: str, republished_year: int = 2002) -> DataFrame:
     """Publish all years, then one year again from the reissues, and summarise the table."""
-    table = new_folder(spark, "published")
-    reissues = load_table(spark, data_dir, "reissues")
-    publishing.publish_by_year(common.observations(spark, data_dir), table)
-    publishing.publish_by_year(reissues.where(F.col("data_year") == republished_year), table)
-    stored = typed_readings(publishing.read_published(spark, table), keep=["data_year"])
+    output, reissues = new_folder(spark, "published"), load_table(spark, data_dir, "reissues")
+    publishing.publish_by_year(common.observations(spark, data_dir), output)
+    publishing.publish_by_year(reissues.where(F.col("data_year") == republished_year), output)
+    stored = typed_readings(publishing.read_published(spark, output), keep=["data_year"])
     return count_and_means(stored, ["data_year", "station"])
 
 
@@ -55,13 +54,12 @@ GROUP BY ALL"""
 
 def replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings, apply the reissued files, and tell what became of each file."""
-    output = new_folder(spark, "reissued")
-    table, reissues = f"{output}/readings", load_table(spark, data_dir, "reissues")
-    publishing.publish_by_year(common.observations(spark, data_dir), table)
-    before = checkpoint(publishing.read_published(spark, table).groupBy(*FILE_KEY).count())
-    publishing.apply_editions(reissues, table, f"{output}/quarantine")
+    output, reissues = new_folder(spark, "reissued"), load_table(spark, data_dir, "reissues")
+    publishing.publish_by_year(common.observations(spark, data_dir), output)
+    before = checkpoint(publishing.read_published(spark, output).groupBy(*FILE_KEY).count())
+    publishing.apply_editions(reissues, output)
 
-    stored = typed_readings(publishing.read_published(spark, table), keep=["data_year"])
+    stored = typed_readings(publishing.read_published(spark, output), keep=["data_year"])
     after = count_and_means(stored, FILE_KEY)
     reissued = drop_header_rows(reissues).select(*FILE_KEY, F.lit(True).alias("reissued")).distinct()
     outcome = F.when(F.col("count").isNull(), "added").when(F.col("reissued"), "replaced")
@@ -89,10 +87,9 @@ LEFT JOIN (SELECT DISTINCT station, data_year FROM edition) e
 
 def upsert_reissued_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one version of each report, merge the corrections in, and tell which version won."""
-    output = new_folder(spark, "reports")
-    for source, is_reissue in (("observations", False), ("reissues", True)):
-        rows, quarantine = load_table(spark, data_dir, source), f"{output}/quarantine/{source}"
-        current = publishing.upsert_readings(rows, f"{output}/reports", quarantine, is_reissue)
+    output, reissues = new_folder(spark, "reports"), load_table(spark, data_dir, "reissues")
+    publishing.upsert_readings(common.observations(spark, data_dir), output, is_reissue=False)
+    current = publishing.upsert_readings(reissues, output, is_reissue=True)
     outcome = F.when(~F.col("has_original"), "inserted").when(F.col("is_reissue"), "updated")
     return current.withColumn("outcome", outcome.otherwise("kept")).select(
         *REPORT_KEY, "landed_at", "dry_bulb", "wet_bulb", "wind_speed", "outcome"

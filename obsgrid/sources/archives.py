@@ -28,6 +28,7 @@ _MEMBER_SCHEMA = pa.schema(
     {"member": pa.string(), "content": pa.binary(), "entries": pa.int64(), "error": pa.string()}
 )
 _BATCH_BYTES = 16 << 20
+_LARGEST_VALUE_BYTES = (2 << 30) - 2 * _BATCH_BYTES
 
 # Everything that damaged, encrypted or exotic archives make the zip reader raise.
 _ZIP_ERRORS = (
@@ -133,6 +134,8 @@ def _members(content: bytes, suffix: str) -> Iterator[dict]:
         archive = zipfile.ZipFile(io.BytesIO(content))
         entries = archive.infolist()
         for entry in entries:
+            if entry.file_size > _LARGEST_VALUE_BYTES and entry.filename.endswith(suffix):
+                raise OverflowError(f"{entry.filename} is too large for a table of files")
             # Reading an entry to its end verifies its checksum.
             with archive.open(entry) as stream:
                 while stream.read(1 << 20):

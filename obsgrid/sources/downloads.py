@@ -6,13 +6,16 @@ import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import punctuation
 from typing import Protocol
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.urls import is_safe_name, url_file_name, url_scheme
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.session import checkpoint
 from obsgrid.sources.tables import write_table
 
@@ -63,7 +66,7 @@ class Mirror:
 
     def request(self, urls: DataFrame) -> DataFrame:
         # An outer join would move every mirrored byte, however few files are wanted.
-        held = self.files.select("url", "content").join(urls, "url", "left_semi")
+        held = self.files.select("url", "content").join(broadcast_if_small(urls), "url", "left_semi")
         held = held.withColumn("status", F.when(F.col("content").isNull(), REFUSED).otherwise(OK))
         absent = urls.join(self.files, "url", "left_anti").withColumn("status", F.lit(NOT_FOUND))
         error = F.when(F.col("status") == REFUSED, "the mirror has no content for this URL")
@@ -94,6 +97,21 @@ def download(urls: DataFrame, hosts: Hosts, path: str, safe_names_only: bool = T
     return first.where(~failed).unionByName(second)
 
 
+def fetch(url: str, timeout: float) -> dict:
+    """One request's `status`, with its `content` or its `error`."""
+    if url.startswith("file:") and url.endswith("/"):
+        # A mounted copy of a host keeps each listing where a web server would look for it.
+        url += "index.html"
+    try:
+        with urllib.request.urlopen(quote(url, safe=punctuation), timeout=timeout) as response:
+            return {"status": OK, "content": response.read()}
+    except urllib.error.HTTPError as error:
+        return {"status": NOT_FOUND if error.code in (404, 410) else REFUSED, "error": str(error)}
+    except (OSError, ValueError, http.client.HTTPException) as error:
+        missing = isinstance(getattr(error, "reason", None), FileNotFoundError)
+        return {"status": NOT_FOUND if missing else UNREACHABLE, "error": str(error)}
+
+
 def with_digest(files: DataFrame) -> DataFrame:
     """Add `byte_count` and `content_md5`, by which contents can be compared without moving them."""
     return files.withColumns(
@@ -108,19 +126,5 @@ def _described(outcomes: DataFrame) -> DataFrame:
 def _fetch_batches(batches: Iterator[pa.RecordBatch], timeout: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for url in batch["url"].to_pylist():
-            response = {"url": url, **_fetch(url, timeout)}
+            response = {"url": url, **fetch(url, timeout)}
             yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)
-
-
-def _fetch(url: str, timeout: float) -> dict:
-    if url.startswith("file:") and url.endswith("/"):
-        # A mounted copy of a host keeps each listing where a web server would look for it.
-        url += "index.html"
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            return {"status": OK, "content": response.read()}
-    except urllib.error.HTTPError as error:
-        return {"status": NOT_FOUND if error.code in (404, 410) else REFUSED, "error": str(error)}
-    except (OSError, ValueError, http.client.HTTPException) as error:
-        missing = isinstance(getattr(error, "reason", None), FileNotFoundError)
-        return {"status": NOT_FOUND if missing else UNREACHABLE, "error": str(error)}

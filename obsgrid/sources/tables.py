@@ -1,5 +1,6 @@
 """Parquet tables and nested records: reading, writing and replacing partitions."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 from obsgrid.session import new_folder
 from obsgrid.sources.storage import exists, hadoop_path
 
+# What an unfinished write leaves in a table's folder: shards, partitions and Spark's own files.
+_TABLE_ENTRY = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging-")
+
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
@@ -48,8 +52,11 @@ def write_table(
 ) -> DataFrame:
     """Store rows as sharded Parquet or JSON lines in place of the earlier result.
 
-    Returns the stored copy, so that later steps do not compute the rows again.
+    Returns the stored copy, so that later steps do not compute the rows again. Refuses a path that
+    holds anything but an earlier table.
     """
+    if not _is_vacant_or_table(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds other files than a table's, and is left as it is")
     options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[form]}
     rows.write.save(path, form, "overwrite", list(partition_by), **options)
     return read_table(rows.sparkSession, path, rows.schema, form)
@@ -83,3 +90,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     finally:
         filesystem, location = hadoop_path(spark, scratch)
         filesystem.delete(location, True)
+
+
+def _is_vacant_or_table(spark: SparkSession, path: str) -> bool:
+    if not exists(spark, path) or exists(spark, f"{path}/_SUCCESS"):
+        return True
+    filesystem, location = hadoop_path(spark, path)
+    return all(_TABLE_ENTRY.match(entry.getPath().getName()) for entry in filesystem.listStatus(location))

@@ -3,13 +3,15 @@
 import random
 from collections import Counter
 from datetime import datetime
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
 from obsgrid.operators import manifest
 from obsgrid.plans import acquisition
-from obsgrid.sources.downloads import WEB_SCHEMES, Mirror, Network, download
+from obsgrid.sources.downloads import WEB_SCHEMES, Mirror, Network, download, fetch
 from obsgrid.sources.storage import write_files
 from tests.builders import table, unzip
 from tests.compare import assert_rows
@@ -60,6 +62,21 @@ def test_network_downloads_report_each_failure(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("failure", "status"),
+    [
+        (HTTPError(HOST, 404, "Not Found", {}, None), "not_found"),
+        (HTTPError(HOST, 403, "Forbidden", {}, None), "refused"),
+        (TimeoutError("timed out"), "unreachable"),
+    ],
+)
+def test_http_failures_become_statuses(monkeypatch, failure, status):
+    urlopen = Mock(side_effect=failure)
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    assert fetch(f"{HOST}/a b%2B.csv", timeout=5) == {"status": status, "error": str(failure)}
+    urlopen.assert_called_once_with(f"{HOST}/a%20b%2B.csv", timeout=5)
+
+
 def test_local_files_are_not_fetched_unless_allowed(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"private")
     stored = download(url_table(spark, [(tmp_path / "a.csv").as_uri()]), Network(), f"{tmp_path}/out")

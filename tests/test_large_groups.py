@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators import distributions, ordering, series
 from obsgrid.operators.components import label_components
+from obsgrid.operators.joins import broadcast_if_small
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
@@ -41,6 +42,12 @@ def groups(pairs) -> dict:
     return {k: sorted(v for _, v in rows) for k, rows in brute.group(pairs, lambda p: p[0]).items()}
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(100, False), (100_000, True)])
+def test_a_side_is_broadcast_only_within_the_limit(values, capsys, max_bytes, is_broadcast):
+    broadcast_if_small(values, max_bytes).explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_rows_are_numbered_across_ranges(values, skewed):
     expected = [(k, v, seq) for k, vs in groups(skewed).items() for seq, v in enumerate(vs, start=1)]
     assert_rows(ordering.number_rows(values, ["key"], ["value"]), expected)

@@ -16,7 +16,9 @@ LATER = datetime(2004, 1, 1)
 
 
 def data_files(folder, partition):
-    return set(folder.glob(f"{partition}/*.parquet"))
+    files = set(folder.glob(f"{partition}/*.parquet"))
+    assert files
+    return files
 
 
 def published(spark, folder):
@@ -27,16 +29,16 @@ def published(spark, folder):
 @pytest.fixture
 def two_years(raw, tmp_path):
     rows = [row("A", dry_bulb=1), row("A", dry_bulb=2), row("B"), row("A", data_year=2003)]
-    publishing.publish_by_year(raw(rows), str(tmp_path / "table"))
-    return tmp_path / "table"
+    publishing.publish_by_year(raw(rows), str(tmp_path))
+    return tmp_path
 
 
 def test_publishing_a_year_again_touches_no_other(spark, raw, two_years):
-    untouched = data_files(two_years, "data_year=2003")
+    untouched = data_files(two_years, "readings/data_year=2003")
     for rows in ([row("C")], [row("C")], [header_row()]):
         publishing.publish_by_year(raw(rows), str(two_years))
         assert_rows(published(spark, two_years), [(2002, "C", None), (2003, "A", None)])
-    assert data_files(two_years, "data_year=2003") == untouched
+    assert data_files(two_years, "readings/data_year=2003") == untouched
 
 
 def test_a_failed_publication_leaves_the_earlier_copy(spark, raw, two_years):
@@ -48,19 +50,18 @@ def test_a_failed_publication_leaves_the_earlier_copy(spark, raw, two_years):
     assert_rows(published(spark, two_years), before)
 
 
-def test_the_newest_edition_replaces_its_file_whole(spark, raw, two_years, tmp_path):
+def test_the_newest_edition_replaces_its_file_whole(spark, raw, two_years):
     reissues = raw([row("A", dry_bulb=3), row("A", dry_bulb=4, landed_at=LATER), row("N"), row(None)])
     for _ in range(2):
-        publishing.apply_editions(reissues, str(two_years), f"{tmp_path}/quarantine")
+        publishing.apply_editions(reissues, str(two_years))
         expected = [(2002, "A", "4"), (2002, "B", None), (2002, "N", None), (2003, "A", None)]
         assert_rows(published(spark, two_years), expected)
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+    assert spark.read.parquet(f"{two_years}/quarantine").count() == 1
 
 
 def test_merging_corrections_again_changes_nothing(raw, tmp_path):
     def upsert(rows, is_reissue):
-        table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
-        return publishing.upsert_readings(raw(rows), table, quarantine, is_reissue)
+        return publishing.upsert_readings(raw(rows), str(tmp_path), is_reissue)
 
     upsert([row("A", dry_bulb=9), row("B", dry_bulb=9, landed_at=LATER)], is_reissue=False)
     for _ in range(2):
