@@ -14,19 +14,20 @@ from obsgrid.operators.manifest import file_urls
 from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import IDENTITY_CELLS
 from obsgrid.session import checkpoint
-from obsgrid.sources.archives import data_members, scan_archives
+from obsgrid.sources.archives import data_members, open_archives, scan_members
 from obsgrid.sources.station_files import FIRST_LINE, MALFORMED_LINE, READING
 
 ARCHIVE_BYTES = 128 << 20
 
 
 def last_of_each_name(files: DataFrame, archive: Sequence[str]) -> DataFrame:
-    """Of the URLs that give one `file_name` in one archive, keep the greatest."""
-    return files.groupBy(*archive, "file_name").agg(F.max("url").alias("url"))
+    """Of the files that have one `file_name` in one archive, keep that with the greatest `url`."""
+    last = files.groupBy(*archive, "file_name").agg(F.max(F.struct("url", "byte_count")).alias("last"))
+    return last.select(*archive, "file_name", "last.*")
 
 
-def assign_shards(files: DataFrame, max_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Add a `shard`, counted from 0 in each `data_year`, so that none exceeds `max_bytes`.
+def assign_shards(files: DataFrame, keys: Sequence[str], max_bytes: int = ARCHIVE_BYTES) -> DataFrame:
+    """Add a `shard`, counted from 0 for each key, so that none exceeds `max_bytes`.
 
     Files are laid end to end by their `byte_count` and cut at fixed strides. The stride leaves
     room for the small file that overhangs a cut; a larger file gets a shard to itself.
@@ -36,7 +37,7 @@ def assign_shards(files: DataFrame, max_bytes: int = ARCHIVE_BYTES) -> DataFrame
     is_small = F.col("byte_count") <= overhang
     weight = F.when(is_small, F.greatest("byte_count", F.lit(1))).otherwise(stride)
     weighed = files.withColumns({"_is_small": is_small, "_weight": weight})
-    laid = running_totals(weighed, ["data_year"], ["_is_small", "file_name"], "_weight")
+    laid = running_totals(weighed, keys, ["_is_small", "file_name"], "_weight")
     return laid.select(*files.columns, F.expr(f"int(before div {stride})").alias("shard"))
 
 
@@ -53,7 +54,7 @@ def archive_audit(archives: DataFrame) -> DataFrame:
         "locations": F.count_distinct(F.when(is_mapped(lat, lon), F.struct(lat, lon))),
     }
     readable = F.max("entries").isNotNull()
-    lines = scan_archives(archives.select("archive_path", "content"), IDENTITY_CELLS)
+    lines = scan_members(open_archives(archives.select("archive_path", "content")), IDENTITY_CELLS)
     return lines.groupBy("archive_path").agg(
         readable.alias("readable"),
         F.max("entries").alias("entries"),

@@ -29,6 +29,9 @@ from obsgrid.sources.downloads import OK, Hosts, Network, download
 from obsgrid.sources.storage import exists, make_folder, mark
 from obsgrid.sources.tables import write_table
 
+# The most that one task is given to zip for a single page.
+PAGE_BYTES = 1 << 30
+
 _OUTCOME_SCHEMA = (
     "url string, status string, byte_count long, content_md5 string, run int, attempt int"
 )
@@ -144,21 +147,17 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     listed in `<output>/rejected`. Packing a year again rewrites all of its zips; those that are no
     longer needed become empty.
     """
-    spark, folder = files.sparkSession, f"{output}/archives"
+    folder = make_folder(files.sparkSession, f"{output}/archives")
     name = url_file_name(F.col("url")).alias("file_name")
     size = F.octet_length("content").cast("long").alias("byte_count")
     listed = checkpoint(files.dropna(subset="content").select("url", "data_year", name, size))
     is_safe = is_safe_name(F.col("file_name"))
     write_table(listed.where(~is_safe), f"{output}/rejected")
 
-    winners = listed.join(last_of_each_name(listed.where(is_safe), ["data_year"]), "url", "left_semi")
+    winners = last_of_each_name(listed.where(is_safe), ["data_year"])
     target = F.format_string("data_year=%d/%06d.zip", "data_year", "shard").alias("target")
-    assigned = assign_shards(winners, max_bytes).select("url", "file_name", target)
-
-    make_folder(spark, folder)
-    earlier = with_shard(read_archives(spark, folder)).join(listed, "data_year", "left_semi")
-    earlier = earlier.where(F.col("shard").isNotNull()).select(target)
-    _pack(assigned, files, folder, also=earlier)
+    assigned = assign_shards(winners, ["data_year"], max_bytes).select("url", "file_name", target)
+    _pack(assigned, files, folder, also=_earlier_zips(folder, listed))
     return folder
 
 
@@ -168,34 +167,50 @@ def with_shard(archives: DataFrame) -> DataFrame:
     return archives.withColumn("shard", shard.try_cast("int"))
 
 
-def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: int = 8) -> str:
+def publish_years(
+    pages: DataFrame, output: str, hosts: Hosts, years_per_step: int = 8, max_bytes: int = PAGE_BYTES
+) -> str:
     """Download all files of all pages, publish a zip per page, and return the zips' folder.
 
+    A page whose files do not fit into `max_bytes` continues in numbered zips, written in parallel.
     A year is marked once all its zips are in `<output>/archives/data_year=<year>`, and is skipped
     from then on. The downloads and their failures are kept in `<output>/downloads`.
     """
-    spark, folder = pages.sparkSession, f"{output}/archives"
-    make_folder(spark, folder)
+    spark = pages.sparkSession
+    folder = make_folder(spark, f"{output}/archives")
 
     def marker(year: int) -> str:
         return f"{folder}/data_year={year}/_PUBLISHED"
 
     years = pages.where(is_published_year(F.col("data_year"))).select("data_year").distinct()
     pending = sorted(year for (year,) in years.collect() if not exists(spark, marker(year)))
-    target = F.format_string("data_year=%d/page-%s.zip", "data_year", file_stem(F.col("url")))
     for start in range(0, len(pending), years_per_step):
         step = pending[start : start + years_per_step]
-        due = pages.where(F.col("data_year").isin(step)).withColumn("target", target)
-        listed = checkpoint(file_urls(due).select("target", "url"))
-        files = download(listed, hosts, f"{output}/downloads/from_year={step[0]}")
-        files = files.where(F.col("status") == OK)
-        members = last_of_each_name(listed.join(files, "url"), ["target"])
-        _pack(members, files, folder, also=due)
+        due = pages.where(F.col("data_year").isin(step))
+        files = download(file_urls(due), hosts, f"{output}/downloads/from_year={step[0]}")
+        _pack_pages(due, files.where(F.col("status") == OK), folder, max_bytes)
         for year in step:
             mark(spark, marker(year))
     return folder
 
 
+def _pack_pages(pages: DataFrame, files: DataFrame, folder: str, max_bytes: int) -> None:
+    stem = F.format_string("data_year=%d/page-%s", "data_year", file_stem(F.col("url")))
+    pages = pages.withColumn("stem", stem)
+    members = last_of_each_name(file_urls(pages).join(files, "url"), ["stem"])
+    target = F.concat_ws(".", "stem", F.nullif("shard", F.lit(0)), F.lit("zip")).alias("target")
+    assigned = assign_shards(members, ["stem"], max_bytes).select("url", "file_name", target)
+    firsts = pages.withColumn("shard", F.lit(0)).select(target)
+    _pack(assigned, files, folder, also=firsts.union(_earlier_zips(folder, pages)))
+
+
+def _earlier_zips(folder: str, years: DataFrame) -> DataFrame:
+    """The `target` of each zip that the folder already has for a `data_year` among the rows."""
+    target = F.substring_index("archive_path", "/", -2).alias("target")
+    zips = read_archives(years.sparkSession, folder).join(years, "data_year", "left_semi")
+    return zips.select(target).where(F.col("target").rlike(r"^data_year=-?[0-9]+/([0-9]{6,}\.|page-)"))
+
+
 def _listed_links(requests: DataFrame, listings: Hosts, path: str) -> DataFrame:
     """The sorted, distinct file `links` of each `index_url` that a valid request names."""
     wanted = requests.where(F.col("objection").isNull()).select(F.col("index_url").alias("url"))

@@ -17,7 +17,7 @@ from obsgrid.plans.acquisition import publish_years
 from obsgrid.plans.intake import admitted
 from obsgrid.schema import DEFAULT_MEASURES, DEFAULT_REQUEST, LOCATION, MEASURES, Measure
 from obsgrid.session import checkpoint
-from obsgrid.sources.archives import UNREADABLE_ARCHIVE, read_archives, scan_archives
+from obsgrid.sources.archives import UNREADABLE_ARCHIVE, open_archives, read_members, scan_members
 from obsgrid.sources.downloads import Hosts
 from obsgrid.sources.station_files import read_files, scan_files
 from obsgrid.sources.tables import read_table, write_table
@@ -29,7 +29,7 @@ def analyse_archives(
     """The whole analysis, year by year: writes `readings`, `series`, `layers` and `quarantine`."""
     measures = select_measures(request)
     year, keys = ["data_year"], ["data_year", *LOCATION]
-    lines = scan_archives(read_archives(spark, path), needed_cells(measures))
+    lines = scan_members(read_members(spark, path), needed_cells(measures))
     with admitted(lines, f"{output}/quarantine") as rows:
         write_table(means.location_readings(rows, measures, year), f"{output}/readings", year)
         monthly = means.monthly_means(dated_readings(rows, measures, year), measures, keys)
@@ -54,7 +54,8 @@ def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> D
     paths = broadcast_if_small(runs.select("archive_path").distinct())
     named = archives.select("archive_path", "content").join(paths, "archive_path", "left_semi")
     keys = ["archive_path", *LOCATION]
-    with admitted(scan_archives(named, needed_cells(measures)), f"{output}/quarantine") as rows:
+    lines = scan_members(open_archives(named), needed_cells(measures))
+    with admitted(lines, f"{output}/quarantine") as rows:
         readings = with_coordinates(dated_readings(rows, measures, ["archive_path"]))
         monthly = means.monthly_means(readings, measures, keys)
         points = checkpoint(means.mean_of_months(monthly, measures, keys))
@@ -138,9 +139,9 @@ def backfill(
 ) -> DataFrame:
     """Publish every listed file of every year, then analyse the published zips into `means`."""
     measures = select_measures(request)
-    archives = read_archives(pages.sparkSession, publish_years(pages, output, hosts))
+    members = read_members(pages.sparkSession, publish_years(pages, output, hosts))
     year = ["data_year"]
-    with admitted(scan_archives(archives, needed_cells(measures)), f"{output}/quarantine") as rows:
+    with admitted(scan_members(members, needed_cells(measures)), f"{output}/quarantine") as rows:
         readings = dated_readings(rows, measures, year)
         monthly = means.monthly_field_means(readings, measures, [*year, *LOCATION])
         return write_table(means.network_means(monthly, year), f"{output}/means")

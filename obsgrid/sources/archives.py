@@ -1,13 +1,19 @@
-"""Zip archives of station files. They are opened in memory, inside tasks; nothing is extracted."""
+"""Zip archives of station files. They are opened inside tasks; nothing is extracted to disk.
+
+Opening archives gives a table of members: one row per data member, with its name in `member` and
+its bytes in `content`. Data members are the top-level '*.csv' entries; of equal names the last
+stored counts. Every row tells how many `entries` its archive has. An archive without data members
+gives one row with a null `member`. So does one with any damaged entry, along with an `error`.
+"""
 
 import io
 import lzma
 import struct
-import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsgrid.schema import CELLS
+from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.station_files import scan_files
-from obsgrid.sources.storage import write_files
+from obsgrid.sources.storage import binary_files, is_table, open_in_task, write_files
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
+# A zip file larger than this is shared between tasks, each taking about so many of its bytes.
+SPLIT_BYTES = 32 << 20
+
 # The last step of a path that looks like '2002.zip', '2002/' or 'data_year=2002/'.
 _YEAR_IN_PATH = r"^.*((?<![^/])[0-9]{4}(?=\.zip\z|/)|(?<=data_year=)-?[0-9]+(?=/))"
 
+_DATA_SUFFIX = ".csv"
 _MEMBER_DDL = "member string, content binary, entries long, error string"
 _MEMBER_SCHEMA = pa.schema(
     {"member": pa.string(), "content": pa.binary(), "entries": pa.int64(), "error": pa.string()}
@@ -31,14 +42,13 @@ _BATCH_BYTES = 16 << 20
 _LARGEST_VALUE_BYTES = (2 << 30) - 2 * _BATCH_BYTES
 
 # Everything that damaged, encrypted or exotic archives make the zip reader raise.
-_ZIP_ERRORS = (
-    zipfile.BadZipFile,
+_DAMAGE = (
+    BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
     IndexError,
-    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
@@ -47,10 +57,9 @@ _ZIP_ERRORS = (
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """`archive_path`, `data_year` and `content` of zip files, or of a Parquet table of them."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return spark.read.parquet(path).select("archive_path", "data_year", "content")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_archives(reader.load(path, pathGlobFilter="*.zip"))
+    return as_archives(binary_files(spark, path, "*.zip"))
 
 
 def as_archives(files: DataFrame) -> DataFrame:
@@ -59,32 +68,51 @@ def as_archives(files: DataFrame) -> DataFrame:
     return files.select(F.col("path").alias("archive_path"), year.alias("data_year"), "content")
 
 
-def open_archives(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
-    """One row per data member, with its name in `member` and its bytes in `content`.
+def open_archives(archives: DataFrame, suffix: str = _DATA_SUFFIX) -> DataFrame:
+    """The table of members of a table of archives, whose other columns are carried along."""
+    return _expand(archives, partial(_members_in_memory, suffix=suffix))
 
-    Data members are the top-level entries whose names end in `suffix`; of equal names the last
-    stored counts. Every row tells how many `entries` its archive has. An archive without data
-    members gives one row with a null `member`. So does one with any damaged entry, with an `error`.
-    """
-    carried = archives.drop("content").schema
-    schema = StructType(carried.fields + StructType.fromDDL(_MEMBER_DDL).fields)
-    return archives.mapInArrow(partial(_open_batches, suffix=suffix), schema)
 
+def read_members(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The table of members of what `read_archives` would read, but for zip files of any size.
 
-def data_members(archives: DataFrame, suffix: str = ".csv") -> DataFrame:
+    Each task takes the entries that start in its stretch of a large file. All stretches are
+    verified first, since one damaged entry rules the whole archive out.
+    """
+    if is_table(path):
+        return open_archives(read_archives(spark, path))
+    files = binary_files(spark, path, "*.zip")
+    small = open_archives(as_archives(files.where(F.col("length") <= split_bytes)))
+    large = files.where(F.col("length") > split_bytes)
+    if large.isEmpty():
+        return small
+
+    def spread(stretches: DataFrame, members_of: Callable[[dict], Iterable[dict]]) -> DataFrame:
+        return _expand(stretches.repartition(task_count(spark), "content"), members_of)
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    stretch = F.struct("path", "start", (F.col("start") + split_bytes).alias("end"))
+    stretches = as_archives(large.withColumn("start", starts).withColumn("content", stretch))
+    faults = spread(stretches, _damage_in_stretch)
+    damaged = checkpoint(faults.groupBy("archive_path", "data_year").agg(F.min("error").alias("error")))
+    members = spread(stretches.join(damaged, "archive_path", "left_anti"), _members_of_stretch)
+    return small.unionByName(members).unionByName(damaged, allowMissingColumns=True)
+
+
+def data_members(archives: DataFrame, suffix: str = _DATA_SUFFIX) -> DataFrame:
     """The data members of the readable archives, as a table of files."""
     return open_archives(archives, suffix).dropna(subset="member").drop("entries", "error")
 
 
-def scan_archives(archives: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
-    """`scan_files` over all data members.
+def scan_members(members: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
+    """`scan_files` over a table of members.
 
     An unreadable archive gives one row of its own kind, with the error as its `line`. A readable
     one without data members gives one row with a null `kind`.
     """
-    lines = scan_files(open_archives(archives), columns)
     kind = F.when(F.col("error").isNotNull(), UNREADABLE_ARCHIVE)
     kind = kind.when(F.col("member").isNotNull(), F.col("kind"))
+    lines = scan_files(members, columns)
     return lines.withColumns({"kind": kind, "line": F.coalesce("error", "line")}).drop("error")
 
 
@@ -98,57 +126,89 @@ def write_archives(members: DataFrame, folder: str) -> None:
 
 
 def _write_zip(file: BinaryIO, members: Iterator[tuple]) -> None:
-    with zipfile.ZipFile(file, "w") as archive:
+    with ZipFile(file, "w") as archive:
         for name, content in members:
             if name is not None:
-                entry = zipfile.ZipInfo(name)
+                entry = ZipInfo(name)
                 entry.external_attr = 0o644 << 16
-                archive.writestr(entry, content, zipfile.ZIP_DEFLATED)
+                archive.writestr(entry, content, ZIP_DEFLATED)
+
 
+def _expand(archives: DataFrame, members_of: Callable[..., Iterable[dict]]) -> DataFrame:
+    """Replace each row's `content` by its members, handing them on as soon as they fill a batch."""
 
-def _open_batches(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.RecordBatch]:
-    """Unpack archives, handing members on as soon as they fill a batch."""
-    for batch in batches:
-        carried = batch.drop_columns("content")
-        owners, members, size = [], [], 0
-        for owner, content in enumerate(batch["content"]):
-            for member in _members(content.as_py(), suffix):
-                owners.append(owner)
-                members.append(member)
-                size += len(member.get("content", b""))
-                if size >= _BATCH_BYTES:
-                    yield _beside(carried.take(owners), members)
-                    owners, members, size = [], [], 0
-        if members:
-            yield _beside(carried.take(owners), members)
+    def beside(carried: pa.RecordBatch, members: list[dict]) -> pa.RecordBatch:
+        unpacked = pa.RecordBatch.from_pylist(members, _MEMBER_SCHEMA)
+        names = carried.schema.names + unpacked.schema.names
+        return pa.RecordBatch.from_arrays(carried.columns + unpacked.columns, names)
 
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns("content")
+            owners, members, size = [], [], 0
+            for owner, content in enumerate(batch["content"]):
+                for member in members_of(content.as_py()):
+                    owners.append(owner)
+                    members.append(member)
+                    size += len(member.get("content", b""))
+                    if size >= _BATCH_BYTES:
+                        yield beside(carried.take(owners), members)
+                        owners, members, size = [], [], 0
+            if members:
+                yield beside(carried.take(owners), members)
 
-def _beside(carried: pa.RecordBatch, members: list[dict]) -> pa.RecordBatch:
-    unpacked = pa.RecordBatch.from_pylist(members, _MEMBER_SCHEMA)
-    names = carried.schema.names + unpacked.schema.names
-    return pa.RecordBatch.from_arrays(carried.columns + unpacked.columns, names)
+    fields = archives.drop("content").schema.fields + StructType.fromDDL(_MEMBER_DDL).fields
+    return archives.mapInArrow(unpack, StructType(fields))
 
 
-def _members(content: bytes, suffix: str) -> Iterator[dict]:
+def _members_in_memory(content: bytes, suffix: str) -> Iterable[dict]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = archive.infolist()
-        for entry in entries:
-            if entry.file_size > _LARGEST_VALUE_BYTES and entry.filename.endswith(suffix):
-                raise OverflowError(f"{entry.filename} is too large for a table of files")
-            # Reading an entry to its end verifies its checksum.
+        archive = ZipFile(io.BytesIO(content))
+        _verify(archive, archive.infolist())
+    except _DAMAGE as error:
+        return [{"error": repr(error)}]
+    return _members(archive, suffix, range(len(content)))
+
+
+def _damage_in_stretch(stretch: dict) -> Iterator[dict]:
+    with open_in_task(stretch["path"]) as file:
+        try:
+            archive, offsets = ZipFile(file), range(stretch["start"], stretch["end"])
+            # The remainder gives an entry that claims to lie outside the file a stretch as well.
+            _verify(archive, [e for e in archive.infolist() if e.header_offset % file.size() in offsets])
+        except _DAMAGE as error:
+            yield {"error": repr(error)}
+
+
+def _members_of_stretch(stretch: dict) -> Iterator[dict]:
+    with open_in_task(stretch["path"]) as file:
+        yield from _members(ZipFile(file), _DATA_SUFFIX, range(stretch["start"], stretch["end"]))
+
+
+def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
+    """Read each entry to its end, which checks its checksum."""
+    for entry in entries:
+        if not 0 <= entry.header_offset < archive.start_dir:
+            raise BadZipFile(f"{entry.filename} lies outside the archive")
+        if entry.file_size > _LARGEST_VALUE_BYTES and entry.filename.endswith(_DATA_SUFFIX):
+            raise OverflowError(f"{entry.filename} is too large for a table of files")
+        try:
             with archive.open(entry) as stream:
                 while stream.read(1 << 20):
                     pass
-    except _ZIP_ERRORS as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
-        return
-    latest = {
-        entry.filename: entry
-        for entry in entries
-        if entry.filename.endswith(suffix) and "/" not in entry.filename
-    }
-    if not latest:
+        except OSError as error:
+            # Only bzip2 reports damage this way. A failing file system must fail the task instead.
+            if entry.compress_type == ZIP_BZIP2:
+                raise BadZipFile(f"{entry.filename}: {error}") from error
+            raise
+
+
+def _members(archive: ZipFile, suffix: str, offsets: range) -> Iterator[dict]:
+    """The rows for the data members that start at these offsets."""
+    entries = archive.infolist()
+    latest = {e.filename: e for e in entries if e.filename.endswith(suffix) and "/" not in e.filename}
+    if not latest and offsets.start == 0:
         yield {"entries": len(entries)}
     for name, entry in latest.items():
-        yield {"member": name, "content": archive.read(entry), "entries": len(entries)}
+        if entry.header_offset in offsets:
+            yield {"member": name, "content": archive.read(entry), "entries": len(entries)}

@@ -23,7 +23,7 @@ from obsgrid.functions.lines import (
 )
 from obsgrid.functions.urls import percent_decoded
 from obsgrid.schema import CELLS, HEADER, text_schema
-from obsgrid.sources.storage import write_files
+from obsgrid.sources.storage import binary_files, is_table, write_files
 
 # What a scanned line is, in its `kind` column. A rejected file gives a single row.
 READING = "reading"
@@ -45,10 +45,9 @@ _SPLITS_IN_LARGEST_FILE = 16
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """`url` and `content` of the '*.csv' files in a folder or glob, or of a Parquet table of files."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return spark.read.parquet(path).select("url", "content")
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(path, pathGlobFilter="*.csv").select(F.col("path").alias("url"), "content")
+    return binary_files(spark, path, "*.csv").select(F.col("path").alias("url"), "content")
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """File-system access for what Spark's readers and writers do not cover.
 
 Markers and listings go through the session's Hadoop file system. Tasks, which have no session,
-write named files through Arrow's file systems.
+open named files through Arrow's file systems.
 """
 
 import posixpath
@@ -53,6 +53,22 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
 
 
+def is_table(path: str) -> bool:
+    """Whether an input path names a Parquet table of files, rather than the files themselves."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def binary_files(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """`path`, `length` and `content` of the files with such names in or below a folder or glob."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+
+
+def open_in_task(uri: str) -> BinaryIO:
+    """Open a file for random access, from inside a task."""
+    filesystem, path = _arrow_location(uri)
+    return filesystem.open_input_file(path)
+
+
 def write_files(
     rows: DataFrame,
     folder: str,

@@ -16,7 +16,7 @@ from obsgrid.operators.readings import needed_cells, typed_readings
 from obsgrid.plans.intake import admitted
 from obsgrid.plans.publishing import merge_delivery, read_monthly_means
 from obsgrid.schema import DEFAULT_REQUEST, Measure, numbers_schema
-from obsgrid.sources.archives import scan_archives
+from obsgrid.sources.archives import open_archives, scan_members
 from obsgrid.sources.station_files import scan_files
 from obsgrid.sources.tables import read_so_far, replace_partitions
 from obsgrid.streaming.landing import EVERY_MINUTE, Trigger, for_each_batch
@@ -32,7 +32,7 @@ def collect_readings(
     measures = select_measures(request)
 
     def append(batch: DataFrame, number: int) -> None:
-        lines = scan_archives(batch, needed_cells(measures))
+        lines = scan_members(open_archives(batch), needed_cells(measures))
         with admitted(lines, f"{output}/quarantine/batch={number}") as rows:
             origin = ["archive_path", "member", "line_no", "data_year", F.lit(number).alias("batch")]
             readings = typed_readings(rows, measures, origin)
@@ -57,7 +57,7 @@ def refresh_maps(
     measures = select_measures(request)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        lines = scan_archives(batch, needed_cells(measures))
+        lines = scan_members(open_archives(batch), needed_cells(measures))
         points = _points_after(lines, number, output, measures)
         replace_partitions(heatmap_scale(heatmap_points(points)), f"{output}/layers", ["field"])
 

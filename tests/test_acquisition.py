@@ -199,3 +199,13 @@ def test_a_backfill_skips_the_years_it_has_published(spark, tmp_path):
         "data_year=2002": {"a.csv": b"a"},
         "data_year=2003": {},
     }
+
+
+def test_a_page_with_too_much_data_continues_in_further_zips(spark, tmp_path):
+    files = {f"{n}.csv": bytes(10) for n in range(7)}
+    pages = spark.createDataFrame(table("index_pages", [(f"{HOST}/", 2002, listing(files))]))
+    hosts = mirror(spark, {f"{HOST}/{name}": content for name, content in files.items()})
+    acquisition.publish_years(pages, str(tmp_path), hosts, max_bytes=40)
+    zips = list(map(unzip, tmp_path.rglob("*.zip")))
+    assert sorted(map(len, zips)) == [1, 3, 3]
+    assert sorted(name for members in zips for name in members) == sorted(files)
