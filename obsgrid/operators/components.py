@@ -7,6 +7,7 @@ adds to the number of edges, and a chain of n nodes takes about log n passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.session import checkpoint
 
 
@@ -23,7 +24,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.join(roots, "node", "left").withColumn("component", F.coalesce("low", "node"))
     labelled = checkpoint(labelled.drop("low"))
     sizes = labelled.groupBy("component").agg(F.count("*").alias("members"))
-    return labelled.join(sizes, "component")
+    return labelled.join(broadcast_if_small(sizes), "component")
 
 
 def _edges(links: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def _edges(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(node, "least")
+    """Computed beforehand, which lets Spark split the edges of a hub over several tasks."""
+    return checkpoint(edges.groupBy("high").agg(F.min("low")).toDF(node, "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.operators.joins import join_on
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.means import unpivot_fields, weighted_mean
 from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
@@ -105,9 +105,10 @@ def _clip_across_tasks(counted: DataFrame, keys: Sequence[str], deviations: floa
     while passes == 0 or not state.where(F.col("removed_in") == passes).isEmpty():
         passes += 1
         means = state.groupBy(*keys).agg(weighted_mean(remaining, copies).alias("mean"))
-        centred = join_on(state, checkpoint(means), keys)
+        centred = join_on(state, broadcast_if_small(means), keys)
         limit = deviations * F.sqrt(weighted_mean(distance**2, copies)) + _CLIP_SLACK
-        limited = join_on(centred, centred.groupBy(*keys).agg(limit.alias("limit")), keys)
+        limits = centred.groupBy(*keys).agg(limit.alias("limit"))
+        limited = join_on(centred, broadcast_if_small(limits), keys)
         removed_in = F.coalesce("removed_in", F.when(distance > F.col("limit"), passes))
         state = checkpoint(limited.withColumn("removed_in", removed_in).drop("mean", "limit"))
     kept = F.sum(F.when(remaining.isNotNull(), copies))

@@ -88,7 +88,7 @@ def reconcile(pages: DataFrame, files: DataFrame, archives: DataFrame) -> DataFr
     copies = versions.groupBy(*name).agg(F.sum("count").alias("copies"))
     hosted = (
         files.select("url", "data_year", url_file_name(F.col("url")).alias("member"), digest)
-        .join(copies, name, "left")
+        .join(broadcast_if_small(copies), name, "left")
         .join(versions, [*name, "digest"], "left")
     )
     state = (

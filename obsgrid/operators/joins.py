@@ -20,8 +20,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute one side of a join, and mark it for broadcast if it proves small; else it is shuffled.
 
-    Spark learns the size of an aggregate only after it has begun to shuffle the other side too.
-    Where that side is the readings, knowing beforehand saves moving them all.
+    Spark learns the size of an aggregate only after it has begun to shuffle the other side too, and
+    it splits the other side's hot keys only if the aggregate was computed beforehand.
     """
     computed = checkpoint(side)
     (size,) = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import chord_km
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.ordering import nest, number_rows
 from obsgrid.operators.spatial import AXES, CUBE, with_cube, with_cubes_in_reach, with_position
 from obsgrid.schema import LOCATION
@@ -69,7 +70,7 @@ def _repeated_blocks(rows: DataFrame, cube: list[str], radius_km: float, block_r
     copies = with_cubes_in_reach(checkpoint(homed), radius_km, side)
     copies = copies.withColumn("home", F.col("home") == F.array(*CUBE))
     blocks = checkpoint(nest(number_rows(copies, cube, ["value"]), cube, "members", block_rows))
-    last_parts = blocks.groupBy(*cube).agg(F.max("part").alias("last"))
+    last_parts = broadcast_if_small(blocks.groupBy(*cube).agg(F.max("part").alias("last")))
     home_parts = F.explode(F.sequence(F.lit(0), "last")).alias("home_part")
     return blocks.join(last_parts, cube).select(*blocks.columns, home_parts)
 

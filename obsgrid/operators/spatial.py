@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import chord_km, distance_km, position_km
 from obsgrid.operators.components import label_components
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint
 
@@ -88,7 +89,7 @@ def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
         .where((F.col("held") > count) | (F.col("level") == 0))
     )
     bounded = (
-        placed.join(full_cubes, ["level", *CUBE])
+        placed.join(broadcast_if_small(full_cubes), ["level", *CUBE])
         .groupBy(*LOCATION, *AXES)
         .agg((F.min(_km_to_far_corner("box")) + _SLACK_KM).alias("reach"))
     )
@@ -154,7 +155,7 @@ def _as_neighbours(targets: DataFrame, keys: list[str]) -> DataFrame:
 
 def _salted_join(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
     """Join on cubes, dealing a crowded cube's targets to several tasks that all get its probes."""
-    crowds = (
+    crowds = broadcast_if_small(
         targets.groupBy(*keys)
         .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
         .where(F.col("salts") > 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import coerce_numeric, is_blank
 from obsgrid.functions.geo import is_mapped
 from obsgrid.operators.components import label_components
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.ordering import number_rows
 from obsgrid.operators.readings import drop_header_rows, on_globe, station_readings, with_coordinates
 from obsgrid.operators.series import runs
@@ -98,6 +99,6 @@ def station_lineage(rows: DataFrame) -> DataFrame:
     """
     visits = checkpoint(on_globe(station_spellings(rows.where(F.col("station").isNotNull()))))
     hosts = visits.groupBy(*LOCATION).agg(F.min("station").alias("host"))
-    links = visits.join(hosts, list(LOCATION)).select("station", "host")
+    links = visits.join(broadcast_if_small(hosts), list(LOCATION)).select("station", "host")
     labelled = label_components(visits.select(F.col("station").alias("node")).distinct(), links)
     return labelled.select("node", "component", "members").toDF("station", "lineage", "stations")

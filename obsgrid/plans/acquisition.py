@@ -204,10 +204,10 @@ def _pack_pages(pages: DataFrame, files: DataFrame, folder: str, max_bytes: int)
     _pack(assigned, files, folder, also=firsts.union(_earlier_zips(folder, pages)))
 
 
-def _earlier_zips(folder: str, years: DataFrame) -> DataFrame:
+def _earlier_zips(folder: str, rows: DataFrame) -> DataFrame:
     """The `target` of each zip that the folder already has for a `data_year` among the rows."""
     target = F.substring_index("archive_path", "/", -2).alias("target")
-    zips = read_archives(years.sparkSession, folder).join(years, "data_year", "left_semi")
+    zips = read_archives(rows.sparkSession, folder).join(rows.select("data_year").distinct(), "data_year")
     return zips.select(target).where(F.col("target").rlike(r"^data_year=-?[0-9]+/([0-9]{6,}\.|page-)"))
 
 
@@ -254,7 +254,8 @@ def _drawn(runs: DataFrame, links: DataFrame, seed: int) -> DataFrame:
 
 def _with_last_flag(runs: DataFrame, key: str, flag: str) -> DataFrame:
     last = runs.groupBy(key).agg(F.max(F.struct("requested_at", "run_id")).alias("last"))
-    return runs.join(last, key).withColumn(flag, F.col("run_id") == F.col("last.run_id")).drop("last")
+    is_last = F.col("run_id") == F.col("last.run_id")
+    return runs.join(broadcast_if_small(last), key).withColumn(flag, is_last).drop("last")
 
 
 def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame) -> None:

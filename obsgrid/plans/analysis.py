@@ -16,7 +16,7 @@ from obsgrid.operators.readings import dated_readings, needed_cells, with_coordi
 from obsgrid.plans.acquisition import publish_years
 from obsgrid.plans.intake import admitted
 from obsgrid.schema import DEFAULT_MEASURES, DEFAULT_REQUEST, LOCATION, MEASURES, Measure
-from obsgrid.session import checkpoint
+from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.archives import UNREADABLE_ARCHIVE, open_archives, read_members, scan_members
 from obsgrid.sources.downloads import Hosts
 from obsgrid.sources.station_files import read_files, scan_files
@@ -58,29 +58,16 @@ def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> D
     with admitted(lines, f"{output}/quarantine") as rows:
         readings = with_coordinates(dated_readings(rows, measures, ["archive_path"]))
         monthly = means.monthly_means(readings, measures, keys)
-        points = checkpoint(means.mean_of_months(monthly, measures, keys))
+        points = broadcast_if_small(means.mean_of_months(monthly, measures, keys))
 
     quarantine = requests.sparkSession.read.parquet(f"{output}/quarantine")
-    facts = {
-        "is_known": archives,
-        "is_unreadable": quarantine.where(F.col("reason") == UNREADABLE_ARCHIVE),
-        "has_points": points,
-    }
-    for fact, evidence in facts.items():
-        holds = evidence.select("archive_path").distinct().withColumn(fact, F.lit(True))
-        runs = runs.join(holds, "archive_path", "left")
-    status = (
-        F.when(F.col("is_known").isNull(), "no_archive")
-        .when(F.col("is_unreadable"), "unreadable")
-        .when(F.size("fields") == 0, "no_fields")
-        .when(F.col("has_points").isNull(), "no_points")
-        .otherwise("ok")
-    )
-    runs = write_table(runs.withColumn("status", status).drop(*facts), f"{output}/runs")
+    unreadable = quarantine.where(F.col("reason") == UNREADABLE_ARCHIVE)
+    runs = write_table(_with_status(runs, named, unreadable, points), f"{output}/runs")
 
+    # Spread by run, because one archive's points are repeated for every run that names it.
     is_ok = F.col("status") == "ok"
-    wanted = runs.where(is_ok).withColumn("field", F.explode("fields"))
-    layers = wanted.join(points, ["archive_path", "field"])
+    wanted = runs.where(is_ok).repartition(task_count(requests.sparkSession), "run_id")
+    layers = wanted.withColumn("field", F.explode("fields")).join(points, ["archive_path", "field"])
     layers = layers.select("run_id", "status", "field", *LOCATION, "value")
     failures = runs.where(~is_ok).select("run_id", "status")
     return write_table(layers, f"{output}/layers").unionByName(failures, allowMissingColumns=True)
@@ -145,3 +132,19 @@ def backfill(
         readings = dated_readings(rows, measures, year)
         monthly = means.monthly_field_means(readings, measures, [*year, *LOCATION])
         return write_table(means.network_means(monthly, year), f"{output}/means")
+
+
+def _with_status(runs: DataFrame, known: DataFrame, unreadable: DataFrame, points: DataFrame) -> DataFrame:
+    """Add each run's `status`, which follows from which of the three tables have its `archive_path`."""
+    facts = {"is_known": known, "is_unreadable": unreadable, "has_points": points}
+    for fact, evidence in facts.items():
+        holds = evidence.select("archive_path", F.lit(True).alias(fact)).distinct()
+        runs = runs.join(broadcast_if_small(holds), "archive_path", "left")
+    status = (
+        F.when(F.col("is_known").isNull(), "no_archive")
+        .when(F.col("is_unreadable"), "unreadable")
+        .when(F.size("fields") == 0, "no_fields")
+        .when(F.col("has_points").isNull(), "no_points")
+        .otherwise("ok")
+    )
+    return runs.withColumn("status", status).drop(*facts)

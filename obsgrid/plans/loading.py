@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric, is_blank
@@ -20,7 +20,7 @@ from obsgrid.sources import station_files
 from obsgrid.sources.archives import data_members, open_archives
 from obsgrid.sources.downloads import with_digest
 from obsgrid.sources.station_files import HEADER_ROW, MALFORMED_LINE, READING, REJECTED_FILE
-from obsgrid.sources.storage import make_folder
+from obsgrid.sources.storage import binary_files, make_folder
 from obsgrid.sources.tables import gathered, staged, write_table
 
 # About a gigabyte of CSV, and far more than a station that reports every minute sends in a year.
@@ -123,7 +123,7 @@ def export_station_files(
     readings, nameless = drop_header_rows(rows), is_blank(F.col("station"))
     write_table(readings.where(nameless), f"{output}/quarantine")
 
-    named = readings.where(~nameless)
+    named, folder = readings.where(~nameless), make_folder(rows.sparkSession, f"{output}/files")
     stem = F.concat_ws("/", "data_year", file_stem(F.col("station")))
     pieces = F.ceil(F.count("*") / rows_per_file)
     files = broadcast_if_small(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
@@ -133,27 +133,26 @@ def export_station_files(
         .join(files, FILE_KEY)
         .withColumn("target", F.concat_ws(".", "stem", piece, F.lit("csv")))
     )
-    spark, folder = rows.sparkSession, make_folder(rows.sparkSession, f"{output}/files")
-    earlier = station_files.read_files(spark, folder).join(files, _stem_of("url") == F.col("stem"))
-    earlier = earlier.select(F.substring_index("url", "/", -2).alias("target"))
+    earlier = _with_stem(binary_files(rows.sparkSession, folder, "*.csv")).join(files, "stem")
     station_files.write_station_files(targeted, folder, emptied=earlier)
+    return _measure_export(folder, files)
 
-    written = station_files.scan_trusted_files(spark, folder)
+
+def _measure_export(folder: str, files: DataFrame) -> DataFrame:
+    written = station_files.scan_trusted_files(files.sparkSession, folder)
     counts = written.groupBy("path").agg(
         F.count("*").alias("readings"),
         F.sum(filled_cells()).alias("filled_cells"),
         F.sum(cell_chars()).alias("cell_chars"),
     )
-    return (
-        counts.join(files, _stem_of("path") == F.col("stem"))
-        .groupBy("data_year", "station")
-        .agg(*(F.sum(count).alias(count) for count in counts.drop("path").columns))
-    )
+    totals = [F.sum(count).alias(count) for count in counts.drop("path").columns]
+    return _with_stem(counts).join(files, "stem").groupBy("data_year", "station").agg(*totals)
 
 
-def _stem_of(path: str) -> Column:
-    """The '<year>/<station>' in the path of an exported file."""
-    return F.substring_index(F.substring_index(path, "/", -2), ".", 1)
+def _with_stem(exported: DataFrame) -> DataFrame:
+    """Add the `target` that a file's `path` ends in, and the '<year>/<station>' `stem` of that."""
+    target = F.substring_index("path", "/", -2)
+    return exported.withColumns({"target": target, "stem": F.substring_index(target, ".", 1)})
 
 
 def _store_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -23,13 +23,17 @@ from pyspark.sql.types import StructType
 from obsgrid.schema import CELLS
 from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.station_files import scan_files
-from obsgrid.sources.storage import binary_files, is_table, open_in_task, write_files
+from obsgrid.sources.storage import (
+    SPLIT_BYTES,
+    as_stretches,
+    binary_files,
+    is_table,
+    open_in_task,
+    write_files,
+)
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
-# A zip file larger than this is shared between tasks, each taking about so many of its bytes.
-SPLIT_BYTES = 32 << 20
-
 # The last step of a path that looks like '2002.zip', '2002/' or 'data_year=2002/'.
 _YEAR_IN_PATH = r"^.*((?<![^/])[0-9]{4}(?=\.zip\z|/)|(?<=data_year=)-?[0-9]+(?=/))"
 
@@ -90,9 +94,7 @@ def read_members(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     def spread(stretches: DataFrame, members_of: Callable[[dict], Iterable[dict]]) -> DataFrame:
         return _expand(stretches.repartition(task_count(spark), "content"), members_of)
 
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    stretch = F.struct("path", "start", (F.col("start") + split_bytes).alias("end"))
-    stretches = as_archives(large.withColumn("start", starts).withColumn("content", stretch))
+    stretches = as_archives(as_stretches(large, split_bytes))
     faults = spread(stretches, _damage_in_stretch)
     damaged = checkpoint(faults.groupBy("archive_path", "data_year").agg(F.min("error").alias("error")))
     members = spread(stretches.join(damaged, "archive_path", "left_anti"), _members_of_stretch)

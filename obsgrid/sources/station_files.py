@@ -4,9 +4,12 @@ A table of files has a binary `content` column. Its other columns identify the f
 carried onto each of its lines.
 """
 
+import io
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,15 @@ from obsgrid.functions.lines import (
 )
 from obsgrid.functions.urls import percent_decoded
 from obsgrid.schema import CELLS, HEADER, text_schema
-from obsgrid.sources.storage import binary_files, is_table, write_files
+from obsgrid.session import task_count
+from obsgrid.sources.storage import (
+    SPLIT_BYTES,
+    as_stretches,
+    binary_files,
+    is_table,
+    open_in_task,
+    write_files,
+)
 
 # What a scanned line is, in its `kind` column. A rejected file gives a single row.
 READING = "reading"
@@ -43,11 +54,21 @@ _BLOCK_LINES = 2_048
 _SPLITS_IN_LARGEST_FILE = 16
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """`url` and `content` of the '*.csv' files in a folder or glob, or of a Parquet table of files."""
+def read_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """`url` and `content` of the '*.csv' files in a folder or glob, or of a Parquet table of files.
+
+    A large file on disk is cut at line ends into several, which tasks read side by side. Each later
+    one repeats the first line, and has '#<byte offset>' added to its URL.
+    """
     if is_table(path):
         return spark.read.parquet(path).select("url", "content")
-    return binary_files(spark, path, "*.csv").select(F.col("path").alias("url"), "content")
+    files = binary_files(spark, path, "*.csv")
+    small = files.where(F.col("length") <= split_bytes).select(F.col("path").alias("url"), "content")
+    large = files.where(F.col("length") > split_bytes)
+    if large.isEmpty():
+        return small
+    stretches = as_stretches(large, split_bytes).repartition(task_count(spark), "content")
+    return small.union(stretches.mapInArrow(_read_stretches, "url string, content binary"))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -132,6 +153,23 @@ def scan_trusted_files(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
 
 
+def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stretch owns the lines that start after its first byte, up to and including its end."""
+    for stretch in (stretch for batch in batches for stretch in batch["content"].to_pylist()):
+        url, start, content = stretch["path"], stretch["start"], b""
+        with io.BufferedReader(open_in_task(url)) as file:
+            for line in file:
+                content += line
+                if content.removeprefix(BOM_UTF8).strip(b"\r\n"):
+                    break
+            if start >= file.tell():
+                file.seek(start)
+                file.readline()
+            if file.tell() <= stretch["end"]:
+                content += file.read(stretch["end"] - file.tell()) + file.readline()
+        yield pa.record_batch({"url": [f"{url}#{start}" if start else url], "content": [content]})
+
+
 def _split(files: DataFrame) -> DataFrame:
     return files.withColumn("lines", text_lines(F.col("content"))).drop("content")
 

@@ -15,9 +15,13 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obsgrid.session import task_count
 
+# A file larger than this is shared between tasks, each taking about so many of its bytes.
+SPLIT_BYTES = 32 << 20
+
 # Hadoop's names for object stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -63,6 +67,13 @@ def binary_files(spark: SparkSession, path: str, names: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
 
 
+def as_stretches(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Repeat each binary file per stretch of its bytes, whose `path`, `start` and `end` replace `content`."""
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    stretch = F.struct("path", "start", (F.col("start") + split_bytes).alias("end"))
+    return files.select("path", starts.alias("start")).select("path", stretch.alias("content"))
+
+
 def open_in_task(uri: str) -> BinaryIO:
     """Open a file for random access, from inside a task."""
     filesystem, path = _arrow_location(uri)

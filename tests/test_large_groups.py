@@ -48,6 +48,18 @@ def test_a_side_is_broadcast_only_within_the_limit(values, capsys, max_bytes, is
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_beyond_the_limit_a_hot_key_is_split(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 20_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_bytes=0), "key")
+    assert joined.toArrow().num_rows == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_rows_are_numbered_across_ranges(values, skewed):
     expected = [(k, v, seq) for k, vs in groups(skewed).items() for seq, v in enumerate(vs, start=1)]
     assert_rows(ordering.number_rows(values, ["key"], ["value"]), expected)
