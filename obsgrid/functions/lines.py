@@ -67,6 +67,12 @@ def split_cells(line: Column) -> Column:
     return F.transform(written_cells(line), unquote)
 
 
+def quoted_line() -> Column:
+    """A row's 125 cells as a line in which every cell is quoted, and null is written as empty."""
+    escaped = ", ".join(f"""replace({cell}, '"', '""')""" for cell in CELLS)
+    return F.concat(F.lit('"'), F.array_join(F.expr(f"array({escaped})"), '","', ""), F.lit('"'))
+
+
 def filled_cells() -> Column:
     """How many of a row's 125 cells are neither null nor empty."""
     return F.expr(f"size(filter(array({', '.join(CELLS)}), cell -> cell != ''))")

@@ -75,23 +75,24 @@ def file_manifest(pages: DataFrame) -> DataFrame:
 
 
 def sample_files(
-    listed: DataFrame, count: int = DEFAULT_FILE_COUNT, seed: int = 0, strict: bool = False
+    pages: DataFrame, count: int = DEFAULT_FILE_COUNT, seed: int = 0, strict: bool = False
 ) -> DataFrame:
-    """Draw `count` distinct URLs of each `data_year`, uniformly and without replacement.
+    """Draw `count` of the files that the pages list for each year, uniformly and without replacement.
 
     The draw is the URLs with the lowest seeded hashes, so it depends on neither the order nor the
     layout of the input. A year with fewer files gives them all, or raises if `strict`.
     """
     if count < 0:
         raise ValueError("cannot draw a negative number of files")
-    urls = checkpoint(listed.select("data_year", "url").distinct())
-    sizes = urls.groupBy("data_year").agg(F.count("url").alias("candidates"))
-    short = sizes.where(F.col("candidates") < count).first() if strict else None
-    if short:
-        raise ValueError(f"{short.data_year} lists {short.candidates} files, fewer than {count}")
+    urls = checkpoint(file_urls(pages).select("data_year", "url").distinct())
+    sizes = urls.groupBy("data_year").agg(F.count("*").alias("candidates"))
+    if strict:
+        years = pages.select("data_year").distinct().join(sizes, "data_year", "left").fillna(0)
+        if short := years.where(F.col("candidates") < count).first():
+            raise ValueError(f"{short.data_year} lists {short.candidates} files, fewer than {count}")
 
     lot = F.sha2(F.concat_ws(":", F.lit(seed), "data_year", "url"), 256)
-    lots = urls.where(F.col("url").isNotNull()).withColumn("lot", lot)
+    lots = urls.withColumn("lot", lot)
     pushed_down = int(urls.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if count <= pushed_down:
         # Each task passes on only its own lowest lots of a year.

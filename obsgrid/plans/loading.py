@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric, is_blank
-from obsgrid.functions.lines import cell_chars, filled_cells
+from obsgrid.functions.lines import cell_chars, filled_cells, quoted_line
 from obsgrid.functions.times import parse_stamp
-from obsgrid.functions.urls import file_stem
+from obsgrid.functions.urls import file_stem, percent_decoded
 from obsgrid.operators.inventory import latest_members
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.quality import check_rules, rule_counts
@@ -128,25 +128,25 @@ def export_station_files(
     pieces = F.ceil(F.count("*") / rows_per_file)
     files = broadcast_if_small(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
     piece = F.nullif(F.pmod("lot", "pieces"), F.lit(0))
-    targeted = (
-        named.withColumn("lot", F.xxhash64("obs_date", F.spark_partition_id()))
-        .join(files, FILE_KEY)
-        .withColumn("target", F.concat_ws(".", "stem", piece, F.lit("csv")))
-    )
+    lot = F.xxhash64("obs_date", F.spark_partition_id()).alias("lot")
+    lines = named.select(*FILE_KEY, lot, quoted_line().alias("line")).join(files, FILE_KEY)
+    lines = lines.select(F.concat_ws(".", "stem", piece, F.lit("csv")).alias("target"), "line")
+
+    # Pieces that an earlier, larger export of these stations needed are left with only their header.
     earlier = _with_stem(binary_files(rows.sparkSession, folder, "*.csv")).join(files, "stem")
-    station_files.write_station_files(targeted, folder, emptied=earlier)
-    return _measure_export(folder, files)
+    lines = lines.unionByName(earlier.select("target"), allowMissingColumns=True)
+    return _measure_export(station_files.write_station_files(lines, folder), files)
 
 
-def _measure_export(folder: str, files: DataFrame) -> DataFrame:
-    written = station_files.scan_trusted_files(files.sparkSession, folder)
-    counts = written.groupBy("path").agg(
+def _measure_export(written: DataFrame, files: DataFrame) -> DataFrame:
+    counts = written.groupBy("url").agg(
         F.count("*").alias("readings"),
         F.sum(filled_cells()).alias("filled_cells"),
         F.sum(cell_chars()).alias("cell_chars"),
     )
-    totals = [F.sum(count).alias(count) for count in counts.drop("path").columns]
-    return _with_stem(counts).join(files, "stem").groupBy("data_year", "station").agg(*totals)
+    totals = [F.sum(count).alias(count) for count in counts.drop("url").columns]
+    found = _with_stem(counts.withColumn("path", percent_decoded(F.col("url"))))
+    return found.join(files, "stem").groupBy("data_year", "station").agg(*totals)
 
 
 def _with_stem(exported: DataFrame) -> DataFrame:

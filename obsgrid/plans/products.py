@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric
 from obsgrid.functions.fields import layer_title, select_measures
+from obsgrid.functions.urls import file_stem
 from obsgrid.models.kriging import fit_kriging, kriged_grid
 from obsgrid.models.patterns import anomaly_patterns
 from obsgrid.operators.heatmaps import heatmap_points, heatmap_scale
+from obsgrid.operators.joins import join_on
 from obsgrid.operators.means import monthly_means, unpivot_fields
 from obsgrid.operators.raster import marker_pixels, outline_pixels
 from obsgrid.operators.readings import dated_readings, on_globe
@@ -41,21 +43,22 @@ def draw_maps(
     scales = scales.toDF(*keys, "vmin", "vmax")
     places = F.explode(F.sequence(F.lit(0), F.lit(zoom - 1)))
     tile = ["tile_row", "tile_col"]
-    title = F.format_string("%s (%.1f to %.1f)", layer_title(F.col("field")), "vmin", "vmax")
-    target = F.format_string("%s_heatmap_%d_%d.png", F.concat_ws("/", *keys), *tile)
+    limits = F.when(F.col("vmin").isNotNull(), F.format_string("(%.1f to %.1f)", "vmin", "vmax"))
+    title = F.concat_ws(" ", layer_title(F.col("field")), limits)
+    stem = F.concat_ws("/", *(file_stem(F.col(key).cast("string")) for key in keys))
+    target = F.format_string("%s_heatmap_%d_%d.png", stem, *tile)
     images = scales.withColumn("tile_row", places).withColumn("tile_col", places)
     images = images.withColumns({"title": title, "target": target})
 
     tiled = {"tile_row": F.floor(F.col("py") / HEIGHT), "tile_col": F.floor(F.col("px") / WIDTH)}
     markers = checkpoint(marker_pixels(layers, keys, zoom).withColumns(tiled))
-    pixels = markers.withColumn("target", target)
+    pixels = join_on(markers, images, [*keys, *tile])
     if shapes is not None:
-        outlines = outline_pixels(shapes, zoom).withColumns(tiled).join(images, tile)
-        pixels = pixels.unionByName(outlines.select(*pixels.columns))
+        pixels = pixels.unionByName(outline_pixels(shapes, zoom).withColumns(tiled).join(images, tile))
     write_images(pixels, images, f"{output}/images")
 
     covered = markers.groupBy(*keys, *tile).agg(F.count("*").alias("marker_pixels"))
-    listed = images.join(covered, [*keys, *tile], "left").fillna({"marker_pixels": 0})
+    listed = join_on(images, covered, [*keys, *tile], "left").fillna({"marker_pixels": 0})
     return listed.withColumnRenamed("target", "path")
 
 

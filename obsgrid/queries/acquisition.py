@@ -90,7 +90,7 @@ FROM named GROUP BY ALL"""
 
 def sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two files of each year, drawn repeatably at random from all hosts' listings."""
-    return manifest.sample_files(manifest.file_urls(index_pages(spark, data_dir)))
+    return manifest.sample_files(index_pages(spark, data_dir))
 
 
 SAMPLE_FILES_SQL = f"""{WITH_LINKS}

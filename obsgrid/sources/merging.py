@@ -53,7 +53,9 @@ def merge(
         stored = read_table(spark, path, changes.schema).where(in_partitions_of(changes, partition))
     else:
         stored = empty_table(spark, changes.schema)
-    combine(stored, changes).write.mode("overwrite").parquet(f"{path}/_log/pending")
+    merged = combine(stored, changes)
+    _require_same_columns(spark, path, merged.columns)
+    merged.write.mode("overwrite").parquet(f"{path}/_log/pending")
     mark(spark, f"{path}/_log/pending/{_READY}{change_id}")
     finish_pending(spark, path, partition)
 
@@ -72,8 +74,21 @@ def upsert(
 
 def finish_pending(spark: SparkSession, path: str, partition: str) -> None:
     """Swap in the change that is written aside but not yet recorded, if there is one."""
-    for marker in matching_names(spark, f"{path}/_log/pending/{_READY}*"):
-        change_id = marker.removeprefix(_READY)
-        if not is_applied(spark, path, change_id):
-            replace_partitions(spark.read.parquet(f"{path}/_log/pending"), path, [partition])
-            mark(spark, f"{path}/_log/applied/{change_id}")
+    change_id = _last_change(spark, path)
+    if change_id and not is_applied(spark, path, change_id):
+        replace_partitions(spark.read.parquet(f"{path}/_log/pending"), path, [partition])
+        mark(spark, f"{path}/_log/applied/{change_id}")
+
+
+def _last_change(spark: SparkSession, path: str) -> str | None:
+    """The change whose partitions lie aside in full."""
+    markers = matching_names(spark, f"{path}/_log/pending/{_READY}*")
+    return markers[0].removeprefix(_READY) if markers else None
+
+
+def _require_same_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
+    """Keep a job that was restarted with other measures from mixing them into the table."""
+    if _last_change(spark, path):
+        differing = set(columns) ^ set(spark.read.parquet(f"{path}/_log/pending").columns)
+        if differing:
+            raise ValueError(f"{path} was built with other columns: {', '.join(sorted(differing))}")

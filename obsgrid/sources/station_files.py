@@ -24,7 +24,6 @@ from obsgrid.functions.lines import (
     text_lines,
     written_cells,
 )
-from obsgrid.functions.urls import percent_decoded
 from obsgrid.schema import CELLS, HEADER, text_schema
 from obsgrid.session import task_count
 from obsgrid.sources.storage import (
@@ -125,32 +124,30 @@ def scan_files_by_header(files: DataFrame) -> DataFrame:
     return parsed.drop("width", "places", "written", "standard_line")
 
 
-def write_station_files(rows: DataFrame, folder: str, emptied: DataFrame) -> None:
-    """Write each row's 125 cells, all quoted, to the CSV file that its `target` names.
+def write_station_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write each `line` below the header of the CSV file that its `target` names.
 
-    The targets in `emptied` are written even if they get no rows, and then hold only the header.
+    A null line only makes sure that its file is written. Returns the cells of all files in the folder
+    as Spark's CSV reader finds them, with each file's `url`.
     """
+    spark = lines.sparkSession
     header = ",".join(f'"{name}"' for name in HEADER).encode()
+    line_breaks = spark.sparkContext.accumulator(0)
 
-    def write(file: BinaryIO, lines: Iterator[tuple]) -> None:
+    def write(file: BinaryIO, rows: Iterator[tuple]) -> None:
         file.write(header + b"\n")
-        for (line,) in lines:
-            file.write(line)
-
-    escaped = ", ".join(f"""replace({cell}, '"', '""')""" for cell in CELLS)
-    line = F.concat(F.lit('"'), F.array_join(F.expr(f"array({escaped})"), '","', ""), F.lit('"\n'))
-    lines = rows.select("target", line.cast("binary").alias("line"))
-    write_files(lines.union(emptied.select("target", F.lit(b""))), folder, ["line"], write)
-
-
-def scan_trusted_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files that are known to be good, such as our own exports, with Spark's CSV reader.
-
-    Nothing is checked, and quoted cells may span lines. Each row has the `path` of its file.
-    """
-    reader = spark.read.schema(text_schema(CELLS)).options(header=True, multiLine=True, **CSV_OPTIONS)
-    rows = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return rows.withColumn("path", percent_decoded(F.col("_metadata.file_path")))
+        for (line,) in rows:
+            if line is not None:
+                file.write(line + b"\n")
+                if b"\n" in line:
+                    line_breaks.add(1)
+
+    write_files(lines.select("target", F.col("line").cast("binary")), folder, ["line"], write)
+    # Unless a cell spans lines, a large file can be split between the tasks that read it.
+    options = {**CSV_OPTIONS, "header": True, "multiLine": line_breaks.value > 0}
+    reader = spark.read.schema(text_schema(CELLS)).options(**options)
+    written = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return written.withColumn("url", F.col("_metadata.file_path"))
 
 
 def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

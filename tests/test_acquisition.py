@@ -105,14 +105,14 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tmp_path):
 @pytest.fixture
 def listed(spark):
     """Five files in each of 400 years, one of them listed many times."""
-    names = F.explode(F.lit(list("aaaaaabcde"))).alias("url")
-    return spark.range(400).select(F.col("id").cast("int").alias("data_year"), names)
+    html = listing(f"{name}.csv" for name in "aaaaaabcde")
+    return spark.createDataFrame(table("index_pages", [(f"{HOST}/{y}/", y, html) for y in range(400)]))
 
 
 def test_the_draw_is_uniform_and_repeatable(listed):
     drawn = manifest.sample_files(listed, 2, seed=7).collect()
     assert len({(pick.data_year, pick.url) for pick in drawn}) == 800
-    assert all(120 < times < 200 for times in Counter(pick.url for pick in drawn).values())
+    assert all(120 < times < 200 for times in Counter(pick.url[-5:] for pick in drawn).values())
     assert_rows(manifest.sample_files(listed.repartition(3), 2, seed=7), drawn)
     assert set(manifest.sample_files(listed, 2, seed=8).collect()) != set(drawn)
 
@@ -121,6 +121,8 @@ def test_a_year_with_too_few_files_gives_them_all_unless_strict(listed):
     assert_rows(manifest.sample_files(listed, 5_000), manifest.sample_files(listed, 5).collect())
     with pytest.raises(ValueError, match="lists 5 files, fewer than 6"):
         manifest.sample_files(listed, 6, strict=True)
+    with pytest.raises(ValueError, match="lists 0 files, fewer than 1"):
+        manifest.sample_files(listed.withColumn("html", F.lit("Not found")), 1, strict=True)
 
 
 def test_requests_draw_every_subset_equally_often(spark):

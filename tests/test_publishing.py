@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsgrid.plans import publishing
+from obsgrid.schema import DRY_BULB
 from obsgrid.session import shared_folder
 from obsgrid.sources import merging
 from tests.builders import WORKED_EXAMPLE, WORKED_MONTHLY_MEANS, header_row, row
@@ -84,6 +85,13 @@ def test_a_delivery_counts_once_and_rewrites_only_its_months(spark, raw, tmp_pat
     assert data_files(tmp_path, "month=2002-01") == january
 
 
+def test_a_table_refuses_a_delivery_of_other_measures(spark, raw, tmp_path):
+    publishing.merge_delivery(raw(WORKED_EXAMPLE), 1, str(tmp_path))
+    with pytest.raises(ValueError, match="other columns"):
+        publishing.merge_delivery(raw(WORKED_EXAMPLE), 2, str(tmp_path), [DRY_BULB])
+    assert_rows(stored_means(spark, tmp_path), WORKED_MONTHLY_MEANS)
+
+
 @pytest.mark.parametrize("replayed", [True, False])
 def test_a_merge_stopped_during_the_swap_is_finished_later(spark, raw, tmp_path, replayed):
     def lose_rows_and_stop(rows, path, partition_by):
