@@ -17,14 +17,18 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     `links` has two columns, the ends of each edge. Nodes may be of any type that can be ordered.
     `members` counts rows, so several rows may share a node.
     """
+    labelled = nodes.join(component_roots(links), "node", "left")
+    labelled = checkpoint(labelled.withColumn("component", F.coalesce("root", "node")).drop("root"))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("members"))
+    return labelled.join(broadcast_if_small(sizes), "component")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked `node` with the least node of its component, its `root`. Roots have no row."""
     edges = _edges(links.toDF("one", "other"))
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
-    roots = edges.select(F.col("high").alias("node"), "low")
-    labelled = nodes.join(roots, "node", "left").withColumn("component", F.coalesce("low", "node"))
-    labelled = checkpoint(labelled.drop("low"))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("members"))
-    return labelled.join(broadcast_if_small(sizes), "component")
+    return edges.toDF("node", "root")
 
 
 def _edges(links: DataFrame) -> DataFrame:
