@@ -21,9 +21,14 @@ def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def chord_km(surface_km: float) -> float:
+def chord_km(km: float) -> float:
     """The straight line through the Earth between places that are so far apart on its surface."""
-    return 2 * EARTH_RADIUS_KM * math.sin(surface_km / EARTH_RADIUS_KM / 2)
+    return 2 * EARTH_RADIUS_KM * math.sin(km / EARTH_RADIUS_KM / 2)
+
+
+def surface_km(chord: Column) -> Column:
+    """The reverse of `chord_km`."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
 def position_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:

@@ -1,12 +1,18 @@
 """The exact median of each location's neighbours, without a row for each pair of neighbours.
 
-Every location is copied to the few cubes within its reach, so that a cube holds all neighbours of
-the locations at home in it. A cube's locations are sorted by value and cut into blocks of bounded
-size. A first pass counts, block against block, how many neighbours a location has in each. That
-tells which block holds its middle neighbour, and a second pass looks into that block alone.
+Locations are the centres of a tile of space, and candidates of every tile within their reach.
+
+1. A crowded tile is split. Candidates that are in reach of all centres of a smaller tile share one ranked
+   list of values, from whose ends equally many can be dropped without moving any centre's median. What is
+   left is about twice as many candidates as the edge of the reach cuts through.
+2. A tile's candidates are sorted by value and cut into blocks. Counting a centre's neighbours in each block
+   tells which block holds its middle ones, and only that block is looked into.
+
+A location is among its own candidates throughout, and is taken out of the middle values at the end.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,12 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import chord_km
+from obsgrid.operators import boxes
+from obsgrid.operators.boxes import AXES, ROUNDING_KM
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.ordering import nest, number_rows
-from obsgrid.operators.spatial import AXES, CUBE, with_cube, with_cubes_in_reach, with_position
+from obsgrid.operators.spatial import CUBE, with_cube, with_cubes_in_reach, with_position
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint, task_count
 
+# The median without one value lies among so many middle values.
+_MIDDLE_VALUES = 3
+
 
 def neighbour_check(monthly: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """Compare each mapped monthly `dry_bulb` with the median of the other locations in reach."""
@@ -36,47 +47,98 @@ def neighbour_medians(
 
     `rows` has one row per mapped location and `on`.
     """
-    cube, limit = [*on, *CUBE], chord_km(radius_km) ** 2
-    blocks = _repeated_blocks(rows, cube, radius_km, block_rows)
+    tile, side = [*on, "side", *CUBE], 2.0 * radius_km
+    positioned = checkpoint(with_position(rows)).withColumn("side", F.lit(side))
+    centres = with_cube(positioned, side).withColumn("dropped", F.lit(0).cast("long"))
+    candidates = with_cubes_in_reach(positioned, radius_km, side).select(*tile, *AXES, "value")
+
+    settled = []
+    while True:
+        sizes = _block_counts(centres, candidates, tile, block_rows)
+        is_crowded = (F.least("home_parts", "parts") > 1) & (side > ROUNDING_KM)
+        crowded, sparse = sizes.where(is_crowded), sizes.where(~is_crowded)
+        settled.append((centres.join(sparse, tile), candidates.join(sparse, tile)))
+        if crowded.isEmpty():
+            break
+        side /= 4
+        centres, candidates = _split(centres.join(crowded, tile, "left_semi"), candidates, tile, side, radius_km)
+    centres, candidates = (reduce(DataFrame.unionByName, levels) for levels in zip(*settled))
+
+    middles = _middle_values(centres, candidates, tile, chord_km(radius_km) ** 2, block_rows)
+    middle, own = F.col("middle"), F.col("value")
+    others = (
+        F.when(own <= middle[0], F.slice(middle, 2, 2))
+        .when(own >= F.element_at(middle, -1), F.slice(middle, 1, F.size(middle) - 1))
+        .otherwise(F.array(middle[0], F.element_at(middle, -1)))
+    )
+    median = F.get(others, 0) / 2 + F.try_element_at(others, F.lit(-1)) / 2
+    gathered = middles.groupBy(*LOCATION, *on, "value", "neighbours")
+    gathered = gathered.agg(F.sort_array(F.collect_list("middle")).alias("middle"))
+    return gathered.withColumn("neighbour_median", median).drop("middle")
+
+
+def _block_counts(centres: DataFrame, candidates: DataFrame, tile: list[str], block_rows: int) -> DataFrame:
+    """How many blocks each tile's centres (`home_parts`) and candidates (`parts`) fill."""
+    blocks = F.ceil(F.count("*") / block_rows)
+    homes = centres.groupBy(*tile).agg(blocks.alias("home_parts"))
+    return broadcast_if_small(homes.join(candidates.groupBy(*tile).agg(blocks.alias("parts")), tile))
+
+
+def _split(
+    centres: DataFrame, candidates: DataFrame, tile: list[str], side: float, radius_km: float
+) -> tuple[DataFrame, DataFrame]:
+    """The centres in tiles of a smaller side, and the candidates that these tiles need."""
+    parent, reach = F.struct(*tile), chord_km(radius_km)
+    centres = checkpoint(with_cube(centres.withColumn("parent", parent).withColumn("side", F.lit(side)), side))
+    bounds = broadcast_if_small(centres.groupBy("parent", *tile).agg(boxes.bounding_box().alias("box")))
+    copies = candidates.select(parent.alias("parent"), *AXES, "value").join(bounds, "parent")
+    copies = copies.where(boxes.km_to_box(F.col("box")) <= reach + ROUNDING_KM)
+    is_shared = boxes.km_to_far_corner(F.col("box")) <= reach - ROUNDING_KM
+    copies = checkpoint(copies.select(*tile, *AXES, "value", is_shared.alias("is_shared")))
+
+    shared, on_edge = F.count_if("is_shared"), F.count_if(~F.col("is_shared"))
+    spare = F.greatest(F.floor((shared - on_edge - _MIDDLE_VALUES) / 2), F.lit(0))
+    cuts = broadcast_if_small(copies.groupBy(*tile).agg(spare.alias("spare"), shared.alias("shared")))
+    ranked = number_rows(copies.where("is_shared"), tile, ["value"]).join(cuts, tile)
+    inner = ranked.where(F.col("seq").between(F.col("spare") + 1, F.col("shared") - F.col("spare")))
+    needed = inner.select(copies.columns).union(copies.where(~F.col("is_shared"))).drop("is_shared")
+    centres = centres.join(cuts, tile).withColumn("dropped", F.col("dropped") + 2 * F.col("spare"))
+    return checkpoint(centres.drop("parent", "spare", "shared")), checkpoint(needed)
+
+
+def _middle_values(
+    centres: DataFrame, candidates: DataFrame, tile: list[str], limit: float, block_rows: int
+) -> DataFrame:
+    """Each centre with its count of `neighbours`, once for each `middle` value of the candidates in reach."""
+    numbered = number_rows(candidates.drop("parts"), tile, ["value"])
+    blocks = checkpoint(nest(numbered, [*tile, "home_parts"], "members", block_rows))
+    blocks = blocks.withColumn("home_part", _each("home_parts")).drop("home_parts")
 
-    own_blocks = Window.partitionBy(*cube, "centre.seq")
+    own_blocks = Window.partitionBy(*tile, "centre.lat", "centre.lon")
     total = F.sum("count").over(own_blocks)
     before = F.sum("count").over(own_blocks.orderBy("part")) - F.col("count")
-    middles = F.array(F.floor((total - 1) / 2) - before, F.floor(total / 2) - before)
+    middles = F.sequence(F.floor(total / 2) - 1 - before, F.ceil(total / 2) - before)
     located = (
-        _counts_by_block(blocks, cube, limit)
-        .withColumns({"neighbours": total, "places": middles})
+        _counts_by_block(centres, blocks, tile, limit)
+        .withColumns({"neighbours": total + F.col("centre.dropped") - 1, "places": middles})
         .withColumn("places", F.filter("places", lambda at: at.between(0, F.col("count") - 1)))
-        .where((F.size("places") > 0) | ((F.col("neighbours") == 0) & (F.col("part") == 0)))
+        .where(F.size("places") > 0)
     )
 
-    def is_neighbour(member: Column) -> Column:
+    def is_in_reach(member: Column) -> Column:
         x, y, z = (F.col(f"centre.{axis}") - member[axis] for axis in AXES)
-        return (x * x + y * y + z * z <= limit) & (member.seq != F.col("centre.seq"))
+        return x * x + y * y + z * z <= limit
 
     return (
-        _with_members(located, blocks, cube)
-        .withColumn("values", F.filter("members", is_neighbour)["value"])
-        .withColumn("place", F.explode_outer(F.col("places").cast("array<int>")))
-        .groupBy("centre.lat", "centre.lon", *on, "centre.value", "neighbours")
-        .agg(F.avg(F.get("values", "place")).alias("neighbour_median"))
+        _with_members(located, blocks, tile)
+        .withColumn("values", F.filter("members", is_in_reach)["value"])
+        .withColumn("place", F.explode(F.col("places").cast("array<int>")))
+        .select(*tile, "centre.*", "neighbours", F.get("values", "place").alias("middle"))
     )
 
 
-def _repeated_blocks(rows: DataFrame, cube: list[str], radius_km: float, block_rows: int) -> DataFrame:
-    """The `members` of each `part` of a cube, once for every `home_part` that will look at them."""
-    side = 2 * radius_km
-    homed = with_cube(with_position(rows), side).withColumn("home", F.array(*CUBE))
-    copies = with_cubes_in_reach(checkpoint(homed), radius_km, side)
-    copies = copies.withColumn("home", F.col("home") == F.array(*CUBE))
-    blocks = checkpoint(nest(number_rows(copies, cube, ["value"]), cube, "members", block_rows))
-    last_parts = broadcast_if_small(blocks.groupBy(*cube).agg(F.max("part").alias("last")))
-    home_parts = F.explode(F.sequence(F.lit(0), "last")).alias("home_part")
-    return blocks.join(last_parts, cube).select(*blocks.columns, home_parts)
-
-
-def _counts_by_block(blocks: DataFrame, cube: list[str], limit: float) -> DataFrame:
-    """For each `centre` and each `part` of its home cube, the `count` of its neighbours there."""
+def _counts_by_block(centres: DataFrame, blocks: DataFrame, tile: list[str], limit: float) -> DataFrame:
+    """For each `centre` and each `part` of its tile, the `count` of the candidates in its reach."""
 
     def count(centres: np.ndarray, members: np.ndarray) -> np.ndarray:
         x, y, z = centres.reshape(3, -1, 1) - members.reshape(3, 1, -1)
@@ -89,22 +151,21 @@ def _counts_by_block(blocks: DataFrame, cube: list[str], limit: float) -> DataFr
     def positions(block: str) -> Column:
         return F.concat(*(f"{block}.{axis}" for axis in AXES))
 
-    at_home = blocks.select(
-        *cube,
-        F.col("home_part").alias("part"),
-        F.col("part").alias("home_part"),
-        F.filter("members", lambda member: member.home).alias("centre"),
-    )
-    itself = (F.col("part") == F.col("home_part")).cast("int")
+    home_part = F.pmod(F.xxhash64(*LOCATION), "home_parts").alias("home_part")
+    centre = F.struct(*LOCATION, *AXES, "value", "dropped")
+    at_home = centres.groupBy(*tile, "parts", home_part).agg(F.collect_list(centre).alias("centre"))
     return (
-        _with_members(at_home.where(F.size("centre") > 0), blocks, cube)
+        _with_members(at_home.withColumn("part", _each("parts")), blocks, tile)
         .withColumn("count", count_each(positions("centre"), positions("members")))
-        .select(*cube, "part", "home_part", F.inline(F.arrays_zip("centre", "count")))
-        .withColumn("count", F.col("count") - itself)
+        .select(*tile, "part", "home_part", F.inline(F.arrays_zip("centre", "count")))
     )
 
 
-def _with_members(rows: DataFrame, blocks: DataFrame, cube: list[str]) -> DataFrame:
-    """Join on a pair of blocks, which spreads even a single cube evenly over the tasks."""
-    pair = [*cube, "part", "home_part"]
+def _with_members(rows: DataFrame, blocks: DataFrame, tile: list[str]) -> DataFrame:
+    """Join on a pair of blocks, which spreads even a single tile evenly over the tasks."""
+    pair = [*tile, "part", "home_part"]
     return rows.repartition(task_count(rows.sparkSession), *pair).join(blocks.hint("merge"), pair)
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

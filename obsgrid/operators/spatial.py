@@ -5,35 +5,29 @@ cubes within their reach. A straight line is never longer than the way over the
 neighbour is missed, not even across a pole or the date line.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.functions.geo import chord_km, distance_km, position_km
-from obsgrid.operators.components import label_components
-from obsgrid.operators.joins import broadcast_if_small
-from obsgrid.schema import LOCATION
-from obsgrid.session import checkpoint
+from obsgrid.functions.geo import distance_km, position_km
+from obsgrid.operators.boxes import AXES
 
-AXES = ("x_km", "y_km", "z_km")
 CUBE = ("cube_x", "cube_y", "cube_z")
 
-# The cube of level 0 holds the whole Earth. Each level halves the side, down to about a metre.
-_ROOT_SIDE_KM = 16_384.0
-_FINEST_LEVEL = 24
+# The side of a cube that holds the whole Earth.
+ROOT_SIDE_KM = 16_384.0
 
-# Covers rounding errors, and distances that tie when rounded to whole metres.
-_SLACK_KM = 0.0011
 
-_ROWS_PER_SALT = 1_000
+def km_apart(one: Column, other: Column) -> Column:
+    """The great-circle distance between two structs of `lat` and `lon`."""
+    return distance_km(one["lat"], one["lon"], other["lat"], other["lon"])
 
 
 def with_position(rows: DataFrame) -> DataFrame:
     """Add the `AXES`: each row's position, measured from a corner of the cube around the Earth."""
     position = position_km(F.col("lat"), F.col("lon"))
-    return rows.withColumns({axis: km + _ROOT_SIDE_KM / 2 for axis, km in zip(AXES, position)})
+    return rows.withColumns({axis: km + ROOT_SIDE_KM / 2 for axis, km in zip(AXES, position)})
 
 
 def with_cube(positioned: DataFrame, side_km: Column | float) -> DataFrame:
@@ -63,142 +57,7 @@ def neighbours_within(
     """
     keys, side = [*on, *CUBE], 2 * radius_km
     probes = with_cubes_in_reach(with_position(rows), radius_km, side).drop(*AXES)
-    targets = _as_neighbours(with_cube(with_position(others), side).drop(*AXES), keys)
-    pairs = probes.join(targets, keys).drop(*CUBE)
-    return pairs.withColumn("km", _km_to_neighbour()).where(F.col("km") <= radius_km)
-
-
-def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
-    """The `count` nearest others of each distinct mapped location, exactly and however far.
-
-    The smallest cube that holds a location and `count` others bounds how far these can be. The
-    search then uses cubes of about that size, so it is narrow in a crowd and wide in the open.
-    """
-    # All longitudes meet at a pole. Only the first few locations of one spot can win a tie.
-    on_spot = F.row_number().over(Window.partitionBy(*AXES).orderBy(*LOCATION))
-    positioned = checkpoint(with_position(locations))
-    contenders = positioned.withColumn("seq", on_spot).where(F.col("seq") <= count + 1).drop("seq")
-
-    levels = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
-    side = _ROOT_SIDE_KM / F.pow(F.lit(2.0), "level")
-    placed = with_cube(positioned.withColumn("level", levels), side)
-    targets = with_cube(contenders.withColumn("level", levels), side)
-    full_cubes = (
-        placed.groupBy("level", *CUBE)
-        .agg(F.count("*").alias("held"), _bounding_box().alias("box"))
-        .where((F.col("held") > count) | (F.col("level") == 0))
-    )
-    bounded = (
-        placed.join(broadcast_if_small(full_cubes), ["level", *CUBE])
-        .groupBy(*LOCATION, *AXES)
-        .agg((F.min(_km_to_far_corner("box")) + _SLACK_KM).alias("reach"))
-    )
-    level = F.greatest(F.floor(F.log2(_ROOT_SIDE_KM / F.col("reach"))), F.lit(0)).cast("int")
-    probes = with_cubes_in_reach(bounded.withColumn("level", level), F.col("reach"), side)
-    straight_km = _length([F.col(axis) - F.col(f"neighbour_{axis}") for axis in AXES])
-    candidates = (
-        _salted_join(probes, targets, ["level", *CUBE])
-        .where((straight_km <= F.col("reach")) & _is_other_location())
-        .withColumn("distance_km", _km_to_neighbour())
-        .withColumn("metres", F.floor(F.col("distance_km") * 1000 + 0.5))
-    )
-    nearest_first = Window.partitionBy(*LOCATION).orderBy("metres", "neighbour_lat", "neighbour_lon")
-    ranked = candidates.withColumn("seq", F.row_number().over(nearest_first))
-    return ranked.where(F.col("seq") <= count).select(
-        *LOCATION, "seq", "neighbour_lat", "neighbour_lon", "distance_km"
-    )
-
-
-def site_clusters(locations: DataFrame, radius_km: float = 10.0) -> DataFrame:
-    """Merge distinct mapped locations that are joined by chains of short steps into sites.
-
-    Cubes are so small that all locations in one are linked. The graph therefore has a node per
-    cube, and a crowd of any size adds only a bounded number of edges.
-    """
-    side = 0.999 * chord_km(radius_km) / math.sqrt(3)
-    placed = checkpoint(with_cube(with_position(locations), side))
-    cubes = placed.groupBy(*CUBE).agg(
-        F.min(F.struct(*LOCATION)).alias("node"), _bounding_box().alias("box")
-    )
-    cubes = checkpoint(cubes)
-    members = checkpoint(placed.join(cubes.drop("box"), list(CUBE)).drop(*CUBE))
-
-    # Each location is within the radius of its cube's node, so linked nodes are within three.
-    nodes = cubes.select("node.*", "node", "box")
-    nearby = neighbours_within(nodes, nodes, 3 * radius_km)
-    nearby = checkpoint(nearby.where(F.col("node") < F.col("neighbour_node")))
-    ends = ["node", "neighbour_node"]
-    certain = nearby.where(F.col("km") <= radius_km).select(*ends)
-    doubtful = nearby.where(F.col("km") > radius_km).select(*ends, "box", "neighbour_box")
-
-    def facing(own_end: str, other_box: str) -> DataFrame:
-        own = doubtful.join(members.withColumnRenamed("node", own_end), own_end)
-        return own.where(_km_to_box(other_box) <= radius_km).select(*ends, *LOCATION)
-
-    far_side = facing("neighbour_node", "box").toDF("one", "other", "neighbour_lat", "neighbour_lon")
-    same_cubes = (F.col("node") == F.col("one")) & (F.col("neighbour_node") == F.col("other"))
-    touching = facing("node", "neighbour_box").join(
-        far_side, same_cubes & (_km_to_neighbour() <= radius_km), "left_semi"
-    )
-    return label_components(members.drop(*AXES), certain.union(touching.select(*ends))).select(
-        *LOCATION,
-        F.col("component.lat").alias("site_lat"),
-        F.col("component.lon").alias("site_lon"),
-        F.col("members").alias("locations"),
-    )
-
-
-def _as_neighbours(targets: DataFrame, keys: list[str]) -> DataFrame:
-    others = targets.drop(*keys).columns
-    return targets.withColumnsRenamed({name: f"neighbour_{name}" for name in others})
-
-
-def _salted_join(probes: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on cubes, dealing a crowded cube's targets to several tasks that all get its probes."""
-    crowds = broadcast_if_small(
-        targets.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("salts"))
-        .where(F.col("salts") > 1)
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    dealt = targets.join(crowds, keys, "left").select(
-        *targets.columns, F.pmod(F.xxhash64(*LOCATION), salts).alias("salt")
-    )
-    repeated = probes.join(crowds, keys, "left").select(
-        *probes.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
-    return repeated.join(_as_neighbours(dealt, [*keys, "salt"]), [*keys, "salt"])
-
-
-def _km_to_neighbour() -> Column:
-    return distance_km(F.col("lat"), F.col("lon"), F.col("neighbour_lat"), F.col("neighbour_lon"))
-
-
-def _is_other_location() -> Column:
-    return (F.col("lat") != F.col("neighbour_lat")) | (F.col("lon") != F.col("neighbour_lon"))
-
-
-def _bounding_box() -> Column:
-    extents = [F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in AXES]
-    return F.struct(*(extent.alias(axis) for extent, axis in zip(extents, AXES)))
-
-
-def _overshoots(box: str) -> list[tuple[Column, Column]]:
-    """Per axis, how far the row lies below the box and how far above; negative if it does not."""
-    return [
-        (F.col(f"{box}.{axis}.low") - F.col(axis), F.col(axis) - F.col(f"{box}.{axis}.high"))
-        for axis in AXES
-    ]
-
-
-def _km_to_box(box: str) -> Column:
-    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _overshoots(box)])
-
-
-def _km_to_far_corner(box: str) -> Column:
-    return _length([F.least(below, above) for below, above in _overshoots(box)])
-
-
-def _length(vector: Sequence[Column]) -> Column:
-    x, y, z = vector
-    return F.sqrt(x * x + y * y + z * z)
+    targets = with_cube(with_position(others), side).drop(*AXES)
+    targets = targets.withColumnsRenamed({name: f"neighbour_{name}" for name in targets.drop(*keys).columns})
+    km = distance_km(F.col("lat"), F.col("lon"), F.col("neighbour_lat"), F.col("neighbour_lon"))
+    return probes.join(targets, keys).drop(*CUBE).withColumn("km", km).where(F.col("km") <= radius_km)

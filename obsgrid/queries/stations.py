@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obsgrid.operators import spatial, stations
+from obsgrid.operators import nearest, sites, stations
 from obsgrid.queries import common
 from obsgrid.queries.common import IS_MAPPED, WITH_READINGS, km_sql, number_sql
 from obsgrid.session import new_folder
@@ -79,7 +79,7 @@ FROM reach GROUP BY station"""
 
 def site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that locations form when those within 10 km of each other are joined."""
-    return spatial.site_clusters(stations.mapped_locations(common.observations(spark, data_dir)))
+    return sites.site_clusters(stations.mapped_locations(common.observations(spark, data_dir)))
 
 
 SITE_CLUSTERS_SQL = f"""{_WITH_PLACES},
@@ -96,7 +96,7 @@ FROM reach GROUP BY spot"""
 
 def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's three nearest others, as stand-ins for missing data."""
-    return spatial.nearest_locations(stations.mapped_locations(common.observations(spark, data_dir)))
+    return nearest.nearest_locations(stations.mapped_locations(common.observations(spark, data_dir)))
 
 
 NEAREST_LOCATIONS_SQL = f"""{_WITH_PLACES},

@@ -43,5 +43,8 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     frame = table.to_pandas()
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     rounded = frame.round({f.name: 7 for f in fields if pa.types.is_floating(f.type)})
-    order = rounded.sort_values([field.name for field in fields]).index
+    names = [field.name for field in fields]
+    # Values that round alike are told apart last.
+    keys = rounded[names].join(frame.select_dtypes("float").add_suffix(" unrounded"))
+    order = keys.sort_values(list(keys.columns)).index
     return frame.loc[order].reset_index(drop=True)
