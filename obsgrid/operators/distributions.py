@@ -4,10 +4,11 @@ They work on histograms, each distinct `value` with its `copies`. Instruments re
 histogram is usually far smaller than its readings, but nothing here relies on that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,10 @@ from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
 from obsgrid.session import checkpoint
 
+Summary = Callable[[DataFrame], DataFrame]
+
+VALUES_PER_TASK = 50_000
+
 # Keeps a value that lies exactly on the limit from being removed by a rounding error.
 _CLIP_SLACK = 1e-9
 
@@ -27,19 +32,18 @@ def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return present.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
 
 
-def percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def percentiles(
+    values: DataFrame, keys: Sequence[str], percents: Sequence[int], values_per_task: int = VALUES_PER_TASK
+) -> DataFrame:
     """Each group's count of `numbers` and exact percentiles `p<percent>`, linearly interpolated."""
-    ranked = running_totals(histogram(values, keys), keys, ["value"], "copies")
 
-    def value_at(place: Column) -> Column:
-        return F.max(F.when(F.col("before") <= place, F.col("value")))
+    def in_tasks(counted: DataFrame) -> DataFrame:
+        found = F.percentile("value", [percent / 100 for percent in percents], F.col("copies"))
+        named = (found[place].alias(f"p{percent}") for place, percent in enumerate(percents))
+        return counted.groupBy(*keys).agg(F.sum("copies").alias("numbers"), *named)
 
-    def percentile(percent: int) -> Column:
-        place = (F.col("total") - 1) * percent / 100
-        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
-        return (lower + (upper - lower) * F.max(place - F.floor(place))).alias(f"p{percent}")
-
-    return ranked.groupBy(*keys).agg(F.sum("copies").alias("numbers"), *map(percentile, percents))
+    across_tasks = partial(_percentiles_across_tasks, keys=keys, percents=percents)
+    return _by_group_size(values, keys, values_per_task, in_tasks, across_tasks)
 
 
 def monthly_percentiles(
@@ -51,23 +55,17 @@ def monthly_percentiles(
 
 
 def clipped_means(
-    values: DataFrame, keys: Sequence[str], deviations: float = 3.0, values_per_task: int = 50_000
+    values: DataFrame, keys: Sequence[str], deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK
 ) -> DataFrame:
     """Each group's `mean` after removing outliers again and again until none is left.
 
     An outlier lies more than `deviations` standard deviations from the mean of what remains.
-    `kept` and `removed` count values, and `rounds` the passes that removed any. A group of at most
-    `values_per_task` distinct values is finished inside one task; larger groups stay distributed
-    and take a few shuffles per pass.
+    `kept` and `removed` count values, and `rounds` the passes that removed any.
     """
-    counted = checkpoint(histogram(values, keys))
-    large = counted.groupBy(*keys).count().where(F.col("count") > values_per_task).drop("count")
-    large = checkpoint(large)
-    if large.isEmpty():
-        return _clip_in_tasks(counted, keys, deviations)
-    small_groups = _clip_in_tasks(join_on(counted, large, keys, "left_anti"), keys, deviations)
-    large_groups = _clip_across_tasks(join_on(counted, large, keys, "left_semi"), keys, deviations)
-    return small_groups.unionByName(large_groups)
+    in_tasks, across_tasks = (
+        partial(clip, keys=keys, deviations=deviations) for clip in (_clip_in_tasks, _clip_across_tasks)
+    )
+    return _by_group_size(values, keys, values_per_task, in_tasks, across_tasks)
 
 
 def clipped_monthly_means(readings: DataFrame) -> DataFrame:
@@ -76,21 +74,50 @@ def clipped_monthly_means(readings: DataFrame) -> DataFrame:
     return clipped_means(values, [*LOCATION, "month"]).withColumnRenamed("mean", "dry_bulb")
 
 
+def _by_group_size(
+    values: DataFrame, keys: Sequence[str], values_per_task: int, in_tasks: Summary, across_tasks: Summary
+) -> DataFrame:
+    """Summarise each histogram of at most `values_per_task` bars in one task, and the others in many."""
+    counted = checkpoint(histogram(values, keys))
+    large = counted.groupBy(*keys).count().where(F.col("count") > values_per_task).drop("count")
+    large = broadcast_if_small(large)
+    if large.isEmpty():
+        return in_tasks(counted)
+    small_groups, large_groups = (join_on(counted, large, keys, how) for how in ("anti", "semi"))
+    return in_tasks(small_groups).unionByName(across_tasks(large_groups))
+
+
+def _percentiles_across_tasks(counted: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    ranked = running_totals(counted, keys, ["value"], "copies")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(F.col("before") <= place, F.col("value")))
+
+    def percentile(percent: int) -> Column:
+        place = (F.col("total") - 1) * percent / 100
+        lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
+        return (lower + (upper - lower) * F.max(place - F.floor(place))).alias(f"p{percent}")
+
+    return ranked.groupBy(*keys).agg(F.sum("copies").alias("numbers"), *map(percentile, percents))
+
+
 def _clip_in_tasks(counted: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    def clip(values: np.ndarray, copies: np.ndarray) -> dict:
-        everything, passes = copies.sum(), 0
+    @F.arrow_udf("kept long, removed long, rounds int, mean double")
+    def clip_each(value_lists: pa.Array, copy_lists: pa.Array) -> pa.Array:
+        group = value_lists.value_parent_indices().to_numpy()
+        values, copies = value_lists.flatten().to_numpy(), copy_lists.flatten().to_numpy()
+        everything, passes = np.bincount(group, copies), np.zeros(len(value_lists), np.int32)
         while True:
-            kept = copies.sum()
-            mean = values @ copies / kept
-            distance = np.abs(values - mean)
-            outlying = distance > deviations * np.sqrt(distance**2 @ copies / kept) + _CLIP_SLACK
+            kept = np.bincount(group, copies, len(passes))
+            mean = np.bincount(group, values * copies, len(passes)) / kept
+            distance = np.abs(values - mean[group])
+            spread = np.sqrt(np.bincount(group, distance**2 * copies, len(passes)) / kept)
+            outlying = distance > deviations * spread[group] + _CLIP_SLACK
             if not outlying.any():
-                return {"kept": kept, "removed": everything - kept, "rounds": passes, "mean": mean}
-            values, copies, passes = values[~outlying], copies[~outlying], passes + 1
-
-    @F.pandas_udf("kept long, removed long, rounds int, mean double")
-    def clip_each(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, copies))
+                columns = [kept.astype(np.int64), (everything - kept).astype(np.int64), passes, mean]
+                return pa.StructArray.from_arrays(columns, ["kept", "removed", "rounds", "mean"])
+            passes[np.unique(group[outlying])] += 1
+            group, values, copies = group[~outlying], values[~outlying], copies[~outlying]
 
     bars = F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("bars")
     clipped = clip_each("bars.value", "bars.copies").alias("clipped")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from obsgrid.session import checkpoint
@@ -23,6 +23,7 @@ def broadcast_if_small(side: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Spark learns the size of an aggregate only after it has begun to shuffle the other side too, and
     it splits the other side's hot keys only if the aggregate was computed beforehand.
     """
-    computed = checkpoint(side)
-    (size,) = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(computed) if (size or 0) <= max_bytes else computed
+    measured = Observation()
+    size = F.sum(F.octet_length(F.to_json(F.struct(*side.columns)))).alias("size")
+    computed = checkpoint(side.observe(measured, size))
+    return F.broadcast(computed) if (measured.get.get("size") or 0) <= max_bytes else computed

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import nan_to_null
-from obsgrid.operators.ordering import ITEMS_PER_RECORD, nest, number_rows
+from obsgrid.operators.ordering import ITEMS_PER_RECORD, nest_in_order
 from obsgrid.operators.readings import key_by_location
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
 
@@ -22,10 +22,7 @@ def location_readings(
     per_record: int = ITEMS_PER_RECORD,
 ) -> DataFrame:
     """Each location's raw readings as nested records, ordered by time and then by their text."""
-    keys = [*by, *LOCATION]
-    readings = key_by_location(rows, measures, by)
-    numbered = number_rows(readings, keys, order=readings.drop(*keys).columns)
-    return nest(numbered, keys, "readings", per_record)
+    return nest_in_order(key_by_location(rows, measures, by), [*by, *LOCATION], "readings", per_record)
 
 
 def count_and_means(
@@ -48,6 +45,24 @@ def monthly_means(
     return count_and_means(readings, [*keys, "month"], measures)
 
 
+def monthly_sums(
+    readings: DataFrame,
+    measures: Sequence[Measure] = DEFAULT_MEASURES,
+    keys: Sequence[str] = LOCATION,
+) -> DataFrame:
+    """What monthly means can be put together from: `readings`, `<name>_total` and `<name>_numbers`."""
+    sums = [F.count("*").alias("readings")]
+    for name in (measure.name for measure in measures):
+        sums += [F.sum(name).alias(f"{name}_total"), F.count(name).alias(f"{name}_numbers")]
+    return readings.groupBy(*keys, "month").agg(*sums)
+
+
+def means_of_sums(measures: Sequence[Measure] = DEFAULT_MEASURES) -> list[Column]:
+    """Aggregates over rows of `monthly_sums`: the mean of each measure."""
+    names = [measure.name for measure in measures]
+    return [F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_numbers")).alias(name) for name in names]
+
+
 def monthly_series(
     monthly: DataFrame,
     measures: Sequence[Measure] = DEFAULT_MEASURES,

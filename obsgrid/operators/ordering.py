@@ -5,8 +5,12 @@ size, which cut through a large group, and only one summary row per group and ra
 carry a count from each range to the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,24 +63,75 @@ def nest(
     return numbered.groupBy(*keys, part).agg(F.sort_array(F.collect_list(item)).alias(name))
 
 
+def nest_in_order(
+    rows: DataFrame, keys: Sequence[str], name: str, per_record: int = ITEMS_PER_RECORD
+) -> DataFrame:
+    """Number each group's rows by their other columns and nest them, in a single shuffle.
+
+    Rows are gathered where the sort leaves them, so a group also continues in a further `part` where it
+    crosses from one range into the next.
+    """
+    order = rows.drop(*keys).columns
+    shape = rows.select(*keys, F.array(F.struct(*order)).alias(name)).schema.toNullable()
+    records = _ranged(rows, keys, order).mapInArrow(partial(_gather_runs, keys, name, per_record), shape)
+    records = checkpoint(records.withColumn("_place", F.monotonically_increasing_id()))
+    in_group = Window.partitionBy(*keys).orderBy("_place")
+    continued = records.withColumn("_size", F.size(name)).select(
+        "_place",
+        (F.count("*").over(in_group) - 1).alias("part"),
+        (F.sum("_size").over(in_group) - F.col("_size")).alias("_before"),
+    )
+    placed = records.join(broadcast_if_small(continued.where(F.col("part") > 0)), "_place", "left")
+
+    def numbered(item: Column, index: Column) -> Column:
+        return F.struct((F.col("_before") + index + 1).alias("seq"), *(item[c].alias(c) for c in order))
+
+    placed = placed.fillna(0, ["part", "_before"])
+    return placed.select(*keys, "part", F.transform(name, numbered).alias(name))
+
+
 def unnest(records: DataFrame, name: str) -> DataFrame:
     """One row per item of the array `name`: the reverse of `nest`."""
     return records.select(*records.drop(name, "part").columns, F.inline(name))
 
 
+def _ranged(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The input partition breaks ties, so that even identical rows can be split between ranges."""
+    dealt = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    return dealt.sortWithinPartitions(*keys, *order).drop("_origin")
+
+
 def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `_range`, and a `_place` that rises by one from row to row within it.
 
-    The input partition breaks ties, so that even identical rows can be split between ranges.
     Range borders come from a sample, so the result is checkpointed to fix them.
     """
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    return checkpoint(ranged.drop("_origin"))
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return checkpoint(_ranged(rows, keys, order).withColumns(places))
+
+
+def _gather_runs(
+    keys: Sequence[str], name: str, per_record: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Nest runs of rows with equal keys. A batch's last record waits for the rest of its run."""
+
+    def records(rows: pa.RecordBatch, borders: np.ndarray) -> pa.RecordBatch:
+        items = pa.ListArray.from_arrays(borders.astype(np.int32), rows.drop_columns(keys).to_struct_array())
+        return rows.select(keys).take(borders[:-1]).append_column(name, items)
+
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        places, changes = np.arange(len(rows)), np.zeros(len(rows), bool)
+        for key in keys:
+            codes = pc.dictionary_encode(rows[key], null_encoding="encode").indices.to_numpy()
+            changes[1:] |= codes[1:] != codes[:-1]
+        starts = np.flatnonzero((places - np.maximum.accumulate(places * changes)) % per_record == 0)
+        waiting = [rows[starts[-1] :]]
+        if len(starts) > 1:
+            yield records(rows, starts)
+    for rows in waiting:
+        yield records(rows, np.array([0, len(rows)]))
 
 
 def _total_in_earlier_ranges(keys: Sequence[str]) -> Column:

@@ -65,16 +65,24 @@ def test_rows_are_numbered_across_ranges(values, skewed):
     assert_rows(ordering.number_rows(values, ["key"], ["value"]), expected)
 
 
+def test_nested_rows_are_numbered_across_records_and_ranges(values, skewed):
+    records = ordering.nest_in_order(values, ["key"], "items", per_record=70)
+    expected = [(k, seq, v) for k, vs in groups(skewed).items() for seq, v in enumerate(vs, start=1)]
+    assert_rows(ordering.unnest(records, "items"), expected)
+    assert records.agg(F.max(F.size("items"))).first()[0] == 70
+
+
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(500).select(F.lit(None).cast("int").alias("key"), "id")
     expected = [(None, n, n * (n - 1) // 2, sum(range(500))) for n in range(500)]
     assert_rows(ordering.running_totals(rows, ["key"], ["id"], "id"), expected)
 
 
-def test_percentiles_are_exact(values, skewed):
+@pytest.mark.parametrize("values_per_task", [20, 10_000])
+def test_percentiles_are_exact(values, skewed, values_per_task):
     percents = (0, 10, 50, 90, 100)
     expected = [(key, len(vs), *np.percentile(vs, percents)) for key, vs in groups(skewed).items()]
-    assert_rows(distributions.percentiles(values, ["key"], percents), expected)
+    assert_rows(distributions.percentiles(values, ["key"], percents, values_per_task), expected)
 
 
 @pytest.mark.parametrize("values_per_task", [20, 10_000])
