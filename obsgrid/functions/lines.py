@@ -20,10 +20,10 @@ _CELL_AND_COMMA = f'(?:,|{_QUOTED},|[^",]++,)'
 CSV_OPTIONS = {"lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def text_lines(content: Column) -> Column:
-    """The non-empty lines of UTF-8 bytes, without a byte-order mark; bad bytes read as U+FFFD."""
+def text_lines(content: Column, starts_file: Column | bool = True) -> Column:
+    """The non-empty lines of UTF-8 bytes, without a file's byte-order mark; bad bytes read as U+FFFD."""
     text = F.make_valid_utf8(content.cast("string"))
-    text = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.when(text.startswith("\ufeff") & starts_file, F.substr(text, F.lit(2))).otherwise(text)
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 

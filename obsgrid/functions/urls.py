@@ -51,8 +51,8 @@ def file_url(page_url: Column, href: Column) -> Column:
 
 
 def url_scheme(url: Column) -> Column:
-    """The scheme of a URL in lower case; empty if it has none."""
-    return F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1))
+    """The scheme of a URL in lower case; empty unless it is followed by '://'."""
+    return F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1))
 
 
 def percent_decoded(text: Column) -> Column:

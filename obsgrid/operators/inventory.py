@@ -14,7 +14,8 @@ from obsgrid.operators.manifest import file_urls
 from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import IDENTITY_CELLS
 from obsgrid.session import checkpoint
-from obsgrid.sources.archives import data_members, open_archives, scan_members
+from obsgrid.sources.archives import Unpacking, data_members, open_archives, scan_members
+from obsgrid.sources.pieces import is_first_piece
 from obsgrid.sources.station_files import FIRST_LINE, MALFORMED_LINE, READING
 
 ARCHIVE_BYTES = 128 << 20
@@ -67,7 +68,7 @@ def latest_members(members: DataFrame) -> DataFrame:
 
     `members` has a `content_md5`, so only the winners' contents are moved. It is read twice.
     """
-    winners = members.groupBy("data_year", "member").agg(
+    winners = members.where(is_first_piece()).groupBy("data_year", "member").agg(
         F.max(F.struct("landed_at", "archive_path"))["archive_path"].alias("archive_path"),
         F.count("*").alias("copies"),
         F.count_distinct("byte_count", "content_md5").alias("versions"),
@@ -83,8 +84,8 @@ def reconcile(pages: DataFrame, files: DataFrame, archives: DataFrame) -> DataFr
     """
     digest = F.sha2("content", 256).alias("digest")
     name = ["data_year", "member"]
-    versions = data_members(archives.select("data_year", "content")).groupBy(*name, digest).count()
-    versions = checkpoint(versions)
+    members = data_members(open_archives(archives.select("data_year", "content"), Unpacking(digest="sha256")))
+    versions = checkpoint(members.where(is_first_piece()).groupBy(*name, "digest").count())
     copies = versions.groupBy(*name).agg(F.sum("count").alias("copies"))
     hosted = (
         files.select("url", "data_year", url_file_name(F.col("url")).alias("member"), digest)

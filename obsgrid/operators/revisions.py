@@ -33,11 +33,11 @@ def deduplicate_readings(
     readings = station_readings(reports, measures, ["landed_at", report_type.alias("report_type")])
     merit = F.array_position(F.lit(list(reversed(PREFERRED_REPORTS))), F.col("report_type"))
     numbers = [measure.name for measure in measures]
-    ranking = F.struct(F.coalesce(merit, F.lit(0)), "landed_at", *numbers, "report_type")
+    ranking = F.struct(F.coalesce(merit, F.lit(0)), "landed_at", *numbers, "report_type", *LOCATION)
     winners = readings.groupBy("station", "ts").agg(
         F.max(ranking).alias("best"), (F.count("*") - 1).alias("dropped")
     )
-    kept = [f"best.{name}" for name in ["report_type", *numbers]]
+    kept = [f"best.{name}" for name in ["report_type", *LOCATION, *numbers]]
     return winners.select("station", "ts", *kept, "dropped")
 
 
@@ -97,6 +97,7 @@ def report_versions(
         "landed_at",
         "is_reissue",
         *(measure.name for measure in measures),
+        *LOCATION,
     )
 
 

@@ -1,6 +1,6 @@
 """Acquisition: from the hosts' index pages to downloaded files and published zip archives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsgrid.functions.urls import (
@@ -8,6 +8,7 @@ from obsgrid.functions.urls import (
     confined_path,
     file_stem,
     file_url,
+    index_url,
     is_data_link,
     is_safe_name,
     url_file_name,
@@ -24,17 +25,16 @@ from obsgrid.operators.manifest import (
     year_index_urls,
 )
 from obsgrid.session import checkpoint
-from obsgrid.sources.archives import read_archives, write_archives
-from obsgrid.sources.downloads import OK, Hosts, Network, download
-from obsgrid.sources.storage import exists, make_folder, mark
+from obsgrid.sources.archives import write_archives
+from obsgrid.sources.downloads import OK, UNREACHABLE, Hosts, Network, download
+from obsgrid.sources.storage import make_folder, matching_paths
 from obsgrid.sources.tables import write_table
-
-# The most that one task is given to zip for a single page.
-PAGE_BYTES = 1 << 30
+from obsgrid.sources.versions import VersionedTable
 
 _OUTCOME_SCHEMA = (
     "url string, status string, byte_count long, content_md5 string, run int, attempt int"
 )
+_PAGE_RECORD_SCHEMA = "url string, run int, files_listed long, files_archived long, is_complete boolean"
 
 
 def acquire_year(
@@ -82,7 +82,7 @@ def acquire_requests(
     files = download(picks, hosts, f"{records}/files").where(F.col("status") == OK)
     members = checkpoint(last_of_each_name(picks.join(files, "url"), ["run_id"]))
 
-    placed = _with_last_flag(_with_last_flag(accepted, "archive_path", "published"), "place", "wins")
+    placed = _with_last_flags(accepted, published="archive_path", wins="place")
     superseded = F.format_string("_records/superseded/%d.zip", "run_id")
     target = F.when(F.col("wins"), F.col("place")).otherwise(superseded)
     placed = checkpoint(placed.select("run_id", "published", target.alias("target")))
@@ -143,11 +143,11 @@ def resume_downloads(
 def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) -> str:
     """Pack downloaded files into zips of bounded size, and return the folder that holds them.
 
-    The zips are `<output>/archives/data_year=<year>/<shard>.zip`, and files with unsafe names are
-    listed in `<output>/rejected`. Packing a year again rewrites all of its zips; those that are no
-    longer needed become empty.
+    The zips are `data_year=<year>/<shard>.zip` in the versioned folder `<output>/archives`, where the zips
+    of a year that is packed again take the place of all its earlier ones. Files with unsafe names are
+    listed in `<output>/rejected`.
     """
-    folder = make_folder(files.sparkSession, f"{output}/archives")
+    archives = VersionedTable(files.sparkSession, f"{output}/archives", "data_year")
     name = url_file_name(F.col("url")).alias("file_name")
     size = F.octet_length("content").cast("long").alias("byte_count")
     listed = checkpoint(files.dropna(subset="content").select("url", "data_year", name, size))
@@ -157,8 +157,10 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     winners = last_of_each_name(listed.where(is_safe), ["data_year"])
     target = F.format_string("data_year=%d/%06d.zip", "data_year", "shard").alias("target")
     assigned = assign_shards(winners, ["data_year"], max_bytes).select("url", "file_name", target)
-    _pack(assigned, files, folder, also=_earlier_zips(folder, listed))
-    return folder
+    folder = archives.new_write()
+    _pack(assigned, files, folder)
+    archives.replace_partitions(archives.written(folder))
+    return archives.path
 
 
 def with_shard(archives: DataFrame) -> DataFrame:
@@ -167,56 +169,90 @@ def with_shard(archives: DataFrame) -> DataFrame:
     return archives.withColumn("shard", shard.try_cast("int"))
 
 
-def publish_years(
-    pages: DataFrame, output: str, hosts: Hosts, years_per_step: int = 8, max_bytes: int = PAGE_BYTES
-) -> str:
-    """Download all files of all pages, publish a zip per page, and return the zips' folder.
+def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: int = 8) -> str:
+    """Download all files of all pages, publish one zip per page, and return the zips' folder.
 
-    A page whose files do not fit into `max_bytes` continues in numbered zips, written in parallel.
-    A year is marked once all its zips are in `<output>/archives/data_year=<year>`, and is skipped
-    from then on. The downloads and their failures are kept in `<output>/downloads`.
+    The zips are `<output>/archives/data_year=<year>/page-<url>.zip`. A page is complete, and skipped from
+    then on, once its zip is there and its host has answered for every file, if only with a refusal. A stop
+    loses at most one step. The downloads and their failures are kept in `<output>/downloads`.
     """
     spark = pages.sparkSession
-    folder = make_folder(spark, f"{output}/archives")
-
-    def marker(year: int) -> str:
-        return f"{folder}/data_year={year}/_PUBLISHED"
-
-    years = pages.where(is_published_year(F.col("data_year"))).select("data_year").distinct()
-    pending = sorted(year for (year,) in years.collect() if not exists(spark, marker(year)))
-    for start in range(0, len(pending), years_per_step):
-        step = pending[start : start + years_per_step]
-        due = pages.where(F.col("data_year").isin(step))
-        files = download(file_urls(due), hosts, f"{output}/downloads/from_year={step[0]}")
-        _pack_pages(due, files.where(F.col("status") == OK), folder, max_bytes)
-        for year in step:
-            mark(spark, marker(year))
+    folder, record = make_folder(spark, f"{output}/archives"), _page_record(spark, output)
+    complete = published_pages(spark, output).where("is_complete")
+    due = checkpoint(pages.where(is_published_year(F.col("data_year"))).join(complete, "url", "left_anti"))
+    years = sorted(year for (year,) in due.select("data_year").distinct().collect())
+    run = _next_run(spark, f"{output}/downloads")
+    for start in range(0, len(years), years_per_step):
+        step = due.where(F.col("data_year").isin(years[start : start + years_per_step]))
+        outcomes = download(file_urls(step), hosts, f"{output}/downloads/run={run}/from_year={years[start]}")
+        record.store(_pack_pages(step, outcomes, folder).withColumn("run", F.lit(run)))
     return folder
 
 
-def _pack_pages(pages: DataFrame, files: DataFrame, folder: str, max_bytes: int) -> None:
-    stem = F.format_string("data_year=%d/page-%s", "data_year", file_stem(F.col("url")))
-    pages = pages.withColumn("stem", stem)
-    members = last_of_each_name(file_urls(pages).join(files, "url"), ["stem"])
-    target = F.concat_ws(".", "stem", F.nullif("shard", F.lit(0)), F.lit("zip")).alias("target")
-    assigned = assign_shards(members, ["stem"], max_bytes).select("url", "file_name", target)
-    firsts = pages.withColumn("shard", F.lit(0)).select(target)
-    _pack(assigned, files, folder, also=firsts.union(_earlier_zips(folder, pages)))
+def publish_hosts(
+    base_urls: DataFrame, years: range, output: str, hosts: Hosts, listings: Hosts | None = None
+) -> DataFrame:
+    """Fetch the index page of each `base_url` for each year, and publish those that exist.
+
+    Returns `base_url`, `data_year` and the page's `url` for all of them. The pages and their failures are
+    kept in `<output>/pages`, and come from `listings` if given. Complete pages are not fetched again.
+    """
+    spark = base_urls.sparkSession
+    bases = base_urls.select(F.rtrim("base_url", F.lit("/")).alias("base_url")).dropna().distinct()
+    wanted = bases.withColumn("data_year", F.explode(F.expr(f"array({', '.join(map(str, years))})")))
+    wanted = checkpoint(wanted.withColumn("url", index_url(F.col("base_url"), F.col("data_year"))))
+    due = wanted.join(published_pages(spark, output).where("is_complete"), "url", "left_anti")
+    run = _next_run(spark, f"{output}/pages")
+    fetched = download(due, listings or hosts, f"{output}/pages/run={run}", safe_names_only=False)
+    pages = fetched.where(F.col("status") == OK).select("url", _html().alias("html"))
+    publish_years(pages.join(wanted.drop("base_url"), "url"), output, hosts)
+    return wanted
+
+
+def published_pages(spark: SparkSession, output: str) -> DataFrame:
+    """By `url`, each published page's `files_listed` and `files_archived`, and whether it `is_complete`."""
+    attempts = _page_record(spark, output).read(_PAGE_RECORD_SCHEMA)
+    last = F.max(F.struct(*attempts.drop("url").columns)).alias("last")
+    return attempts.groupBy("url").agg(last).select("url", "last.*")
+
+
+def page_archive() -> Column:
+    """Where the zip of the page with this `url` and `data_year` lies below the zips' folder."""
+    return F.format_string("data_year=%d/page-%s.zip", "data_year", file_stem(F.col("url")))
+
+
+def _page_record(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/published")
+
+
+def _next_run(spark: SparkSession, folder: str) -> int:
+    return 1 + max((int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{folder}/run=*")), default=0)
+
+
+def _pack_pages(pages: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:
+    """Write each page's zip, and return its record."""
+    pages = pages.withColumn("target", page_archive())
+    listed = checkpoint(file_urls(pages).select("target", "url").distinct().join(outcomes.drop("content"), "url"))
+    is_ok = F.col("status") == OK
+    _pack(last_of_each_name(listed.where(is_ok), ["target"]), outcomes.where(is_ok), folder, also=pages)
+    counts = listed.groupBy("target").agg(
+        F.count("*").alias("files_listed"),
+        F.count_distinct(F.when(is_ok, F.col("file_name"))).alias("files_archived"),
+        F.bool_and(F.col("status") != UNREACHABLE).alias("is_complete"),
+    )
+    counted = pages.select("url", "target").join(counts, "target", "left").drop("target")
+    return counted.fillna({"files_listed": 0, "files_archived": 0, "is_complete": True})
 
 
-def _earlier_zips(folder: str, rows: DataFrame) -> DataFrame:
-    """The `target` of each zip that the folder already has for a `data_year` among the rows."""
-    target = F.substring_index("archive_path", "/", -2).alias("target")
-    zips = read_archives(rows.sparkSession, folder).join(rows.select("data_year").distinct(), "data_year")
-    return zips.select(target).where(F.col("target").rlike(r"^data_year=-?[0-9]+/([0-9]{6,}\.|page-)"))
+def _html() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))
 
 
 def _listed_links(requests: DataFrame, listings: Hosts, path: str) -> DataFrame:
     """The sorted, distinct file `links` of each `index_url` that a valid request names."""
     wanted = requests.where(F.col("objection").isNull()).select(F.col("index_url").alias("url"))
     pages = download(wanted.dropna(), listings, path, safe_names_only=False)
-    html = F.make_valid_utf8(F.col("content").cast("string"))
-    links = F.sort_array(F.array_distinct(F.filter(anchor_targets(html), is_data_link)))
+    links = F.sort_array(F.array_distinct(F.filter(anchor_targets(_html()), is_data_link)))
     return checkpoint(pages.where(F.col("status") == OK).select("url", links).toDF("index_url", "links"))
 
 
@@ -252,14 +288,19 @@ def _drawn(runs: DataFrame, links: DataFrame, seed: int) -> DataFrame:
     return wanted.join(offered, ["index_url", "at"]).select("run_id", url)
 
 
-def _with_last_flag(runs: DataFrame, key: str, flag: str) -> DataFrame:
-    last = runs.groupBy(key).agg(F.max(F.struct("requested_at", "run_id")).alias("last"))
-    is_last = F.col("run_id") == F.col("last.run_id")
-    return runs.join(broadcast_if_small(last), key).withColumn(flag, is_last).drop("last")
+def _with_last_flags(runs: DataFrame, **keys: str) -> DataFrame:
+    """Add each named flag, which tells whether a run is the last one with its value of that key."""
+    labelled = [F.col(key).alias(flag) for flag, key in keys.items()]
+    claims = runs.unpivot(["requested_at", "run_id"], labelled, "flag", "key")
+    last = claims.groupBy("flag", "key").agg(F.max(F.struct("requested_at", "run_id"))["run_id"].alias("run_id"))
+    flags = last.groupBy("run_id").agg(*(F.bool_or(F.col("flag") == flag).alias(flag) for flag in keys))
+    return runs.join(flags, "run_id", "left").fillna(False, list(keys))
 
 
-def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame) -> None:
+def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame | None = None) -> None:
     """Zip the file of each member's `url` at its `target`. Targets `also` get a zip, if only empty."""
     names = broadcast_if_small(members.select("url", "target", F.col("file_name").alias("member")))
     contents = files.select("url", "content").join(names, "url")
-    write_archives(contents.unionByName(also.select("target"), allowMissingColumns=True), folder)
+    if also is not None:
+        contents = contents.unionByName(also.select("target"), allowMissingColumns=True)
+    write_archives(contents, folder)

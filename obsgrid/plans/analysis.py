@@ -13,31 +13,27 @@ from obsgrid.functions.fields import field_label, requested_headers, select_meas
 from obsgrid.operators import heatmaps, means
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.readings import dated_readings, needed_cells, with_coordinates
-from obsgrid.plans.acquisition import publish_years
+from obsgrid.plans.acquisition import page_archive, publish_hosts, publish_years, published_pages
 from obsgrid.plans.intake import admitted
 from obsgrid.schema import DEFAULT_MEASURES, DEFAULT_REQUEST, LOCATION, MEASURES, Measure
 from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.archives import UNREADABLE_ARCHIVE, open_archives, read_members, scan_members
 from obsgrid.sources.downloads import Hosts
+from obsgrid.sources.joined_files import write_json_groups
 from obsgrid.sources.station_files import read_files, scan_files
 from obsgrid.sources.tables import read_table, write_table
 
+_RUNS_PER_LOT = 32
+_POINTS_PER_SHARE = 2_000
+
 
 def analyse_archives(
     spark: SparkSession, path: str, output: str, request: str = DEFAULT_REQUEST
 ) -> DataFrame:
     """The whole analysis, year by year: writes `readings`, `series`, `layers` and `quarantine`."""
-    measures = select_measures(request)
-    year, keys = ["data_year"], ["data_year", *LOCATION]
-    lines = scan_members(read_members(spark, path), needed_cells(measures))
-    with admitted(lines, f"{output}/quarantine") as rows:
-        write_table(means.location_readings(rows, measures, year), f"{output}/readings", year)
-        monthly = means.monthly_means(dated_readings(rows, measures, year), measures, keys)
-        series = write_table(means.monthly_series(monthly, measures, keys), f"{output}/series", year)
-    points = means.mean_of_months(means.series_months(series), measures, keys)
-    layer = ["data_year", "field"]
-    scaled = heatmaps.heatmap_scale(heatmaps.heatmap_points(points), layer)
-    return write_table(scaled, f"{output}/layers", layer)
+    members = read_members(spark, path)
+    _, layers = _analyse_members(members, output, select_measures(request), by=["data_year"])
+    return layers
 
 
 def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> DataFrame:
@@ -58,16 +54,14 @@ def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> D
     with admitted(lines, f"{output}/quarantine") as rows:
         readings = with_coordinates(dated_readings(rows, measures, ["archive_path"]))
         monthly = means.monthly_means(readings, measures, keys)
-        points = broadcast_if_small(means.mean_of_months(monthly, measures, keys))
+        points = checkpoint(means.mean_of_months(monthly, measures, keys))
 
     quarantine = requests.sparkSession.read.parquet(f"{output}/quarantine")
     unreadable = quarantine.where(F.col("reason") == UNREADABLE_ARCHIVE)
     runs = write_table(_with_status(runs, named, unreadable, points), f"{output}/runs")
 
-    # Spread by run, because one archive's points are repeated for every run that names it.
     is_ok = F.col("status") == "ok"
-    wanted = runs.where(is_ok).repartition(task_count(requests.sparkSession), "run_id")
-    layers = wanted.withColumn("field", F.explode("fields")).join(points, ["archive_path", "field"])
+    layers = _points_of_runs(runs.where(is_ok).withColumn("field", F.explode("fields")), points)
     layers = layers.select("run_id", "status", "field", *LOCATION, "value")
     failures = runs.where(~is_ok).select("run_id", "status")
     return write_table(layers, f"{output}/layers").unionByName(failures, allowMissingColumns=True)
@@ -76,11 +70,11 @@ def analyse_requests(requests: DataFrame, archives: DataFrame, output: str) -> D
 def readings_from_files(
     spark: SparkSession, path: str, output: str, request: str = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Write each location's raw readings to `readings`, as one JSON line per record."""
+    """Write each location's raw readings to `readings`, as one JSON line per location."""
     measures = select_measures(request)
     lines = scan_files(read_files(spark, path), needed_cells(measures))
     with admitted(lines, f"{output}/quarantine") as rows:
-        return write_table(means.location_readings(rows, measures), f"{output}/readings", form="json")
+        return write_json_groups(means.location_readings(rows, measures), "readings", f"{output}/readings")
 
 
 def series_from_files(
@@ -134,6 +128,80 @@ def backfill(
         return write_table(means.network_means(monthly, year), f"{output}/means")
 
 
+def backfill_hosts(
+    base_urls: DataFrame,
+    years: range,
+    output: str,
+    hosts: Hosts,
+    request: str = DEFAULT_REQUEST,
+    listings: Hosts | None = None,
+) -> DataFrame:
+    """Find, publish and analyse every year that each `base_url` serves, and write a `report` on them all.
+
+    Besides what `publish_hosts` keeps, it writes the tables of `analyse_archives`, with each archive apart.
+    The report has a row per base URL and year: whether it was 'published' or had 'no_page', its files, its
+    dated `readings`, and for each measure the mean over its locations of their mean of months.
+    """
+    spark, measures = base_urls.sparkSession, select_measures(request)
+    wanted = publish_hosts(base_urls, years, output, hosts, listings)
+    members = read_members(spark, f"{output}/archives")
+    members = members.withColumn("archive_path", F.substring_index("archive_path", "/", -2))
+    series, _ = _analyse_members(members, output, measures, by=["data_year", "archive_path"])
+
+    averages = [F.avg(measure.name).alias(measure.name) for measure in measures]
+    locations = means.series_months(series).groupBy("archive_path", *LOCATION).agg(*averages)
+    histories = read_table(spark, f"{output}/readings", "archive_path string, readings array<struct<ts: timestamp_ntz>>")
+    dated = F.sum(F.size(F.array_compact("readings.ts"))).alias("readings")
+    found = wanted.withColumn("archive_path", page_archive()).join(published_pages(spark, output), "url", "left")
+    for per_archive in (histories.groupBy("archive_path").agg(dated), locations.groupBy("archive_path").agg(*averages)):
+        found = found.join(per_archive, "archive_path", "left")
+    is_published = F.col("files_listed").isNotNull()
+    report = found.select(
+        "base_url",
+        "data_year",
+        F.when(is_published, "published").otherwise("no_page").alias("status"),
+        "files_listed",
+        "files_archived",
+        F.when(is_published, F.coalesce("readings", F.lit(0))).alias("readings"),
+        *(measure.name for measure in measures),
+    )
+    return write_table(report, f"{output}/report")
+
+
+def _analyse_members(
+    members: DataFrame, output: str, measures: Sequence[Measure], by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Analyse the groups `by` apart, and return the stored series and layers. All tables go by year."""
+    year, keys = ["data_year"], [*by, *LOCATION]
+    with admitted(scan_members(members, needed_cells(measures)), f"{output}/quarantine") as rows:
+        write_table(means.location_readings(rows, measures, by), f"{output}/readings", year)
+        monthly = means.monthly_means(dated_readings(rows, measures, by), measures, keys)
+        series = write_table(means.monthly_series(monthly, measures, keys), f"{output}/series", year)
+    points = means.mean_of_months(means.series_months(series), measures, keys)
+    scaled = heatmaps.heatmap_scale(heatmaps.heatmap_points(points), [*year, "field"])
+    return series, write_table(scaled, f"{output}/layers", [*year, "field"])
+
+
+def _points_of_runs(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Repeat each layer's points for every run that asks for it.
+
+    A much wanted layer's runs are dealt into small lots, and a large layer's points into shares, so that
+    every pair of a lot and a share can go to a task of its own.
+    """
+    layer, tasks = ["archive_path", "field"], task_count(runs.sparkSession)
+    lots = runs.groupBy(*layer).agg(F.ceil(F.count("*") / _RUNS_PER_LOT).alias("lots"))
+    shares = points.groupBy(*layer).agg(F.ceil(F.count("*") / _POINTS_PER_SHARE).alias("shares"))
+    grid = broadcast_if_small(lots.join(shares, layer))
+
+    def dealt(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
+        placed = rows.join(grid, layer).withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return repeated.drop("lots", "shares").repartition(tasks, *layer, "lot", "share")
+
+    sides = dealt(points, LOCATION, "share", "lot"), dealt(runs, ["run_id"], "lot", "share")
+    return sides[0].join(sides[1].hint("shuffle_hash"), [*layer, "lot", "share"])
+
+
 def _with_status(runs: DataFrame, known: DataFrame, unreadable: DataFrame, points: DataFrame) -> DataFrame:
     """Add each run's `status`, which follows from which of the three tables have its `archive_path`."""
     facts = {"is_known": known, "is_unreadable": unreadable, "has_points": points}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric, is_blank
@@ -17,14 +17,13 @@ from obsgrid.operators.revisions import FILE_KEY
 from obsgrid.plans.intake import rejection_reason
 from obsgrid.schema import CELLS, DEFAULT_MEASURES, LOCATION, Measure, require_columns
 from obsgrid.sources import station_files
-from obsgrid.sources.archives import data_members, open_archives
-from obsgrid.sources.downloads import with_digest
+from obsgrid.sources.archives import Unpacking, data_members, open_archives
 from obsgrid.sources.station_files import HEADER_ROW, MALFORMED_LINE, READING, REJECTED_FILE
-from obsgrid.sources.storage import binary_files, make_folder
 from obsgrid.sources.tables import gathered, staged, write_table
+from obsgrid.sources.versions import VersionedTable
 
-# About a gigabyte of CSV, and far more than a station that reports every minute sends in a year.
-ROWS_PER_FILE = 2_000_000
+# A few hundred megabytes of CSV: as much as one task is given to sort and write.
+ROWS_PER_TASK = 500_000
 
 
 def load_files(files: DataFrame, output: str) -> DataFrame:
@@ -72,8 +71,9 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
 
 
 def store_latest_members(archives: DataFrame, output: str) -> DataFrame:
-    """Store the newest copy of each station file in `<output>/files`, by year."""
-    with staged(with_digest(data_members(archives))) as members:
+    """Store the newest copy of each station file in `<output>/files`, a table of files by year."""
+    unpacked = data_members(open_archives(archives, Unpacking(digest="md5")))
+    with staged(unpacked.withColumnRenamed("digest", "content_md5")) as members:
         return write_table(latest_members(members), f"{output}/files", ["data_year"])
 
 
@@ -111,31 +111,35 @@ def validate_readings(rows: DataFrame, output: str) -> DataFrame:
     return rule_counts(write_table(sorted_out, f"{output}/readings", ["part"]))
 
 
-def export_station_files(
-    rows: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Write `<output>/files/<year>/<station>.csv`, and report each file as it reads back.
+def export_station_files(rows: DataFrame, output: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Write one `data_year=<year>/<station>.csv` per year and station, and report each as it reads back.
 
-    A station with more than `rows_per_file` readings in a year continues in `<station>.1.csv` and
-    so on, which are written in parallel. Readings without a station go to `<output>/quarantine`.
+    The files are a version of `exported_files`, which takes the place of the whole earlier export. Readings
+    without a station go to `<output>/quarantine`.
     """
     require_columns(rows, [*CELLS, "data_year"])
     readings, nameless = drop_header_rows(rows), is_blank(F.col("station"))
     write_table(readings.where(nameless), f"{output}/quarantine")
 
-    named, folder = readings.where(~nameless), make_folder(rows.sparkSession, f"{output}/files")
-    stem = F.concat_ws("/", "data_year", file_stem(F.col("station")))
-    pieces = F.ceil(F.count("*") / rows_per_file)
-    files = broadcast_if_small(named.groupBy(*FILE_KEY).agg(stem.alias("stem"), pieces.alias("pieces")))
-    piece = F.nullif(F.pmod("lot", "pieces"), F.lit(0))
+    export = exported_files(rows.sparkSession, output)
+    named, folder = readings.where(~nameless), export.new_write()
+    target = F.format_string("data_year=%d/%s.csv", "data_year", file_stem(F.col("station"))).alias("target")
+    files = named.groupBy(*FILE_KEY).agg(target, F.ceil(F.count("*") / rows_per_task).alias("parts"))
+    files = broadcast_if_small(files)
     lot = F.xxhash64("obs_date", F.spark_partition_id()).alias("lot")
     lines = named.select(*FILE_KEY, lot, quoted_line().alias("line")).join(files, FILE_KEY)
-    lines = lines.select(F.concat_ws(".", "stem", piece, F.lit("csv")).alias("target"), "line")
+    is_large = F.col("parts") > 1
+    spanning = station_files.write_station_files(lines.where(~is_large), folder)
+    if not files.where(is_large).isEmpty():
+        in_parts = lines.where(is_large).withColumn("part", F.pmod("lot", "parts"))
+        spanning |= station_files.write_large_station_files(in_parts, folder)
+    export.commit(export.written(folder), export.folders())
+    return _measure_export(station_files.read_written_files(rows.sparkSession, folder, spanning), files)
+
 
-    # Pieces that an earlier, larger export of these stations needed are left with only their header.
-    earlier = _with_stem(binary_files(rows.sparkSession, folder, "*.csv")).join(files, "stem")
-    lines = lines.unionByName(earlier.select("target"), allowMissingColumns=True)
-    return _measure_export(station_files.write_station_files(lines, folder), files)
+def exported_files(spark: SparkSession, output: str) -> VersionedTable:
+    """The versioned folder `<output>/files` of `export_station_files`."""
+    return VersionedTable(spark, f"{output}/files", "data_year")
 
 
 def _measure_export(written: DataFrame, files: DataFrame) -> DataFrame:
@@ -144,15 +148,8 @@ def _measure_export(written: DataFrame, files: DataFrame) -> DataFrame:
         F.sum(filled_cells()).alias("filled_cells"),
         F.sum(cell_chars()).alias("cell_chars"),
     )
-    totals = [F.sum(count).alias(count) for count in counts.drop("url").columns]
-    found = _with_stem(counts.withColumn("path", percent_decoded(F.col("url"))))
-    return found.join(files, "stem").groupBy("data_year", "station").agg(*totals)
-
-
-def _with_stem(exported: DataFrame) -> DataFrame:
-    """Add the `target` that a file's `path` ends in, and the '<year>/<station>' `stem` of that."""
-    target = F.substring_index("path", "/", -2)
-    return exported.withColumns({"target": target, "stem": F.substring_index(target, ".", 1)})
+    found = counts.withColumn("target", F.substring_index(percent_decoded(F.col("url")), "/", -2))
+    return found.join(files, "target", "left").select("data_year", "station", *counts.drop("url").columns)
 
 
 def _store_lines(lines: DataFrame, output: str) -> DataFrame:

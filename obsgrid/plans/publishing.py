@@ -5,14 +5,13 @@ Every job can be repeated, or run again after a stop, and leaves the same table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsgrid.functions.times import parse_stamp
 from obsgrid.operators import revisions
-from obsgrid.operators.joins import broadcast_if_small, join_on
+from obsgrid.operators.means import means_of_sums, monthly_sums
 from obsgrid.operators.readings import dated_readings, drop_header_rows
-from obsgrid.operators.revisions import REPORT_KEY
 from obsgrid.schema import (
     CELLS,
     DEFAULT_MEASURES,
@@ -23,59 +22,69 @@ from obsgrid.schema import (
     require_columns,
 )
 from obsgrid.session import checkpoint
-from obsgrid.sources.merging import finish_pending, is_applied, merge
-from obsgrid.sources.tables import gathered, read_so_far, replace_partitions, write_table
+from obsgrid.sources.merging import MergedTable
+from obsgrid.sources.tables import gathered, write_table
+from obsgrid.sources.versions import VersionedTable
 
+# A reissued file costs the rewriting of its bucket, so choose as many as keep one to a few gigabytes.
+BUCKETS_PER_YEAR = 8
 
-def publish_by_year(rows: DataFrame, output: str) -> None:
-    """Publish raw readings to `<output>/readings`, replacing their years whole and no other."""
-    table = f"{output}/readings"
-    finish_pending(rows.sparkSession, table, "data_year")
-    replace_partitions(_published_columns(drop_header_rows(rows)), table, ["data_year"])
+
+def published_table(spark: SparkSession, output: str, buckets: int = BUCKETS_PER_YEAR) -> VersionedTable:
+    """The table `<output>/readings`, by year and bucket of stations.
+
+    The name of the bucket column holds their number, so a job that assumes another is refused.
+    """
+    return VersionedTable(spark, f"{output}/readings", "data_year", f"bucket_of_{buckets}")
+
+
+def publish_by_year(rows: DataFrame, output: str, buckets: int = BUCKETS_PER_YEAR) -> None:
+    """Publish raw readings, replacing their years whole and no other, all in one step."""
+    table, readings = published_table(rows.sparkSession, output, buckets), _in_buckets(rows, buckets)
+    table.replace_partitions(table.write(readings), readings.columns)
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
     """The table that `publish_by_year` writes."""
-    return read_so_far(spark, f"{output}/readings", OBSERVATION_SCHEMA)
+    return published_table(spark, output).read(OBSERVATION_SCHEMA)
 
 
-def apply_editions(reissues: DataFrame, output: str) -> None:
-    """Replace published files by their newest editions, rewriting only their years.
+def apply_editions(reissues: DataFrame, output: str, buckets: int = BUCKETS_PER_YEAR) -> None:
+    """Replace published files by their newest editions, rewriting only their buckets.
 
     Reissued readings without a station go to `<output>/quarantine`.
     """
     write_table(drop_header_rows(reissues).where(F.col("station").isNull()), f"{output}/quarantine")
-    editions = _published_columns(revisions.latest_editions(reissues))
-    merge(reissues.sparkSession, editions, f"{output}/readings", "data_year", revisions.replace_files)
+    table = published_table(reissues.sparkSession, output, buckets)
+    editions = _in_buckets(revisions.latest_editions(reissues), buckets)
+    touched = table.folders(touched_by=editions)
+    table.store(revisions.replace_files(table.read(editions.schema, touched), editions), instead_of=touched)
+
+
+def report_table(
+    spark: SparkSession, output: str, measures: Sequence[Measure] = DEFAULT_MEASURES
+) -> MergedTable:
+    """The table `<output>/reports`, by month, which reads as the current version of each report."""
+    ddl = (
+        "station string, ts timestamp_ntz, report_type string, month string, has_original boolean, "
+        f"landed_at timestamp_ntz, is_reissue boolean, {numbers_schema(measures)}, lat double, lon double"
+    )
+    return MergedTable(VersionedTable(spark, f"{output}/reports", "month"), ddl, revisions.current_versions)
 
 
 def upsert_readings(
     rows: DataFrame, output: str, is_reissue: bool, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> DataFrame:
-    """Merge raw rows into `<output>/reports`, which holds one version of each report.
+    """Merge raw rows into the `report_table`, writing no more than these rows, and return it.
 
     Readings without station or time go to `<output>/quarantine`.
     """
     keyless = F.col("station").isNull() | parse_stamp(F.col("obs_date")).isNull()
     origin = "reissues" if is_reissue else "observations"
     write_table(drop_header_rows(rows).where(keyless), f"{output}/quarantine/origin={origin}")
-    return merge_versions(revisions.report_versions(rows, is_reissue, measures), f"{output}/reports")
-
-
-def merge_versions(versions: DataFrame, table: str, change_id: str | None = None) -> DataFrame:
-    """Merge versions of reports into a table of current ones, by month, and return that table."""
-
-    def keep_current(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        if stored.isEmpty():
-            return gathered(revisions.current_versions(newer), "month")
-        # Stored reports that get no new version are copied without being shuffled.
-        keys = broadcast_if_small(newer.select(*REPORT_KEY).distinct())
-        contested, settled = (join_on(stored, keys, REPORT_KEY, how) for how in ("semi", "anti"))
-        winners = revisions.current_versions(contested.unionByName(newer))
-        return settled.unionByName(gathered(winners, "month"))
-
-    merge(versions.sparkSession, versions, table, "month", keep_current, change_id)
-    return read_so_far(versions.sparkSession, table, versions.schema)
+    reports = report_table(rows.sparkSession, output, measures)
+    reports.merge(revisions.current_versions(revisions.report_versions(rows, is_reissue, measures)))
+    return reports.read()
 
 
 def merge_delivery(
@@ -83,29 +92,21 @@ def merge_delivery(
 ) -> None:
     """Add one delivery of raw rows to stored monthly means, unless it is already in them.
 
-    The table keeps each mean's total and count, so no earlier delivery is read again.
+    The table keeps each mean's total and count, so no earlier delivery is read again. Only the months
+    that the delivery touches are rewritten.
     """
-    change_id = f"delivery-{number}"
-    if is_applied(rows.sparkSession, table, change_id):
+    monthly, change = VersionedTable(rows.sparkSession, table, "month"), f"delivery-{number}"
+    if monthly.has(change):
         return
     keys = [*LOCATION, "month"]
-    sums = [F.count("*").alias("readings"), F.lit(1).alias("deliveries")]
-    means: dict[str, Column] = {}
-    for measure in measures:
-        total, numbers = f"{measure.name}_total", f"{measure.name}_numbers"
-        sums += [F.sum(measure.name).alias(total), F.count(measure.name).alias(numbers)]
-        means[measure.name] = F.try_divide(total, numbers)
-    delivery = dated_readings(rows, measures).groupBy(*keys).agg(*sums)
-    additive = delivery.drop(*keys).schema
-
-    def add_up(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        added = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in additive]
-        latest = F.max("last_delivery").alias("last_delivery")
-        merged = stored.unionByName(newer).groupBy(*keys).agg(*added, latest)
-        return gathered(merged.withColumns(means), "month")
-
-    numbered = checkpoint(delivery.withColumn("last_delivery", F.lit(number)))
-    merge(rows.sparkSession, numbered, table, "month", add_up, change_id)
+    delivery = monthly_sums(dated_readings(rows, measures), measures).withColumn("deliveries", F.lit(1))
+    added = [F.sum(part.name).cast(part.dataType).alias(part.name) for part in delivery.drop(*keys).schema]
+    delivery = checkpoint(delivery.withColumn("last_delivery", F.lit(number)))
+    touched = monthly.folders(touched_by=delivery)
+    both = monthly.read(delivery.schema, touched).unionByName(delivery)
+    last = F.max("last_delivery").alias("last_delivery")
+    merged = both.groupBy(*keys).agg(*added, last, *means_of_sums(measures))
+    monthly.store(gathered(merged, "month"), touched, change)
 
 
 def merge_yearly_deliveries(
@@ -123,10 +124,10 @@ def read_monthly_means(
 ) -> DataFrame:
     """The monthly means that `merge_delivery` keeps; empty before the first delivery."""
     ddl = f"lat double, lon double, month string, readings long, {numbers_schema(measures)}"
-    return read_so_far(spark, table, f"{ddl}, deliveries int, last_delivery int")
+    return VersionedTable(spark, table, "month").read(f"{ddl}, deliveries int, last_delivery int")
 
 
-def _published_columns(rows: DataFrame) -> DataFrame:
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     columns = [*CELLS, "data_year", "landed_at"]
     require_columns(rows, columns)
-    return rows.selectExpr(*columns)
+    return drop_header_rows(rows).selectExpr(*columns, f"pmod(hash(station), {buckets}) as bucket_of_{buckets}")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from obsgrid.functions import urls
 from obsgrid.operators import inventory, manifest
 from obsgrid.plans import acquisition
-from obsgrid.queries.common import index_pages, mirrored_hosts
+from obsgrid.queries.common import index_pages, mirrored_hosts, mirrored_listings
 from obsgrid.session import new_folder
-from obsgrid.sources.archives import data_members, read_archives
-from obsgrid.sources.downloads import Mirror, download, with_digest
+from obsgrid.sources.archives import Unpacking, data_members, open_listed_archives
+from obsgrid.sources.downloads import download
+from obsgrid.sources.listing import list_files
+from obsgrid.sources.pieces import is_first_piece
 from obsgrid.sources.tables import load_table, write_table
 
 FILE_NAME = """url_decode(regexp_replace(regexp_replace(replace(regexp_extract(url, '[^/]*$'),
@@ -120,12 +122,11 @@ LEFT JOIN station_files f ON n.url = f.url"""
 
 def acquire_year_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acquisition job for every request: list, draw, download, zip and publish."""
-    pages = index_pages(spark, data_dir).withColumn("content", F.col("html").cast("binary"))
     return acquisition.acquire_requests(
         load_table(spark, data_dir, "fetch_runs"),
         new_folder(spark, "acquisition"),
         hosts=mirrored_hosts(spark, data_dir),
-        listings=Mirror(pages),
+        listings=mirrored_listings(spark, data_dir),
     )
 
 
@@ -133,8 +134,9 @@ def archive_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each year's files into zips of bounded size, and list what the zips then hold."""
     files = load_table(spark, data_dir, "station_files")
     folder = acquisition.pack_years(files, new_folder(spark, "packed"))
-    entries = data_members(acquisition.with_shard(read_archives(spark, folder)), suffix="")
-    return with_digest(entries).select("data_year", "member", "shard", "byte_count", "content_md5")
+    entries = open_listed_archives(list_files(spark, folder, ".zip"), Unpacking(suffix="", digest="md5"))
+    entries = acquisition.with_shard(data_members(entries).where(is_first_piece()))
+    return entries.select("data_year", "member", "shard", "byte_count", F.col("digest").alias("content_md5"))
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

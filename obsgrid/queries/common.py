@@ -20,6 +20,11 @@ def mirrored_hosts(spark: SparkSession, data_dir: str) -> Mirror:
     return Mirror(load_table(spark, data_dir, "station_files"))
 
 
+def mirrored_listings(spark: SparkSession, data_dir: str) -> Mirror:
+    """The index pages that the hosts serve."""
+    return Mirror(index_pages(spark, data_dir).selectExpr("url", "binary(html) as content"))
+
+
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of all stations."""
     return load_table(spark, data_dir, "observations")

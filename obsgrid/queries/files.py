@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsgrid.operators import inventory
+from obsgrid.operators.manifest import FIRST_YEAR, LAST_YEAR
 from obsgrid.operators.means import series_months
 from obsgrid.operators.ordering import unnest
 from obsgrid.plans import analysis, loading
-from obsgrid.queries.common import index_pages, mirrored_hosts
+from obsgrid.queries.common import index_pages, mirrored_hosts, mirrored_listings
 from obsgrid.session import new_folder
+from obsgrid.sources.pieces import is_first_piece
 from obsgrid.sources.station_files import read_files
 from obsgrid.sources.tables import load_table, table_path
 
@@ -38,7 +40,8 @@ def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve overlapping archives: store the newest copy of each station file."""
     archives = load_table(spark, data_dir, "year_archives")
-    return loading.store_latest_members(archives, new_folder(spark, "latest")).select(
+    stored = loading.store_latest_members(archives, new_folder(spark, "latest"))
+    return stored.where(is_first_piece()).select(
         "data_year", "member", "archive_path", "byte_count", "content_md5", "copies", "versions"
     )
 
@@ -72,3 +75,14 @@ def acquire_and_analyse_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from end to end: download and publish everything, then average over the network."""
     pages, hosts = index_pages(spark, data_dir), mirrored_hosts(spark, data_dir)
     return analysis.backfill(pages, new_folder(spark, "backfill"), hosts)
+
+
+def backfill_from_base_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every year that the requested hosts serve, publish and analyse it, and account for all years."""
+    return analysis.backfill_hosts(
+        load_table(spark, data_dir, "fetch_runs"),
+        range(FIRST_YEAR, LAST_YEAR + 1),
+        new_folder(spark, "backfill"),
+        mirrored_hosts(spark, data_dir),
+        listings=mirrored_listings(spark, data_dir),
+    )

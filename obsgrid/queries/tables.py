@@ -11,7 +11,7 @@ from obsgrid.operators.revisions import FILE_KEY, REPORT_KEY
 from obsgrid.plans import loading, publishing
 from obsgrid.queries import common
 from obsgrid.queries.common import THREE_MEANS, WITH_READINGS, long_sql, readings_sql
-from obsgrid.schema import CELLS
+from obsgrid.schema import CELLS, LOCATION
 from obsgrid.session import checkpoint, new_folder
 from obsgrid.sources.tables import load_table, write_table
 
@@ -138,7 +138,7 @@ FROM dated GROUP BY ALL"""
 def deduplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one report per station and time, so that repeats no longer weigh on the means."""
     survivors = revisions.deduplicate_readings(common.observations(spark, data_dir))
-    return write_table(survivors, new_folder(spark, "deduplicated"))
+    return write_table(survivors, new_folder(spark, "deduplicated")).drop(*LOCATION)
 
 
 DEDUPLICATE_READINGS_SQL = f"""{WITH_READINGS},

@@ -134,6 +134,11 @@ def numbers_schema(measures: Iterable[Measure]) -> str:
 OBSERVATION_SCHEMA = f"{text_schema(CELLS)}, data_year int, landed_at timestamp_ntz"
 
 
+def quoted(name: str) -> str:
+    """A column's name such that Spark reads no dot or other sign in it as syntax."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     """Raise ValueError, naming all that are missing, unless the frame has these columns."""
     present = set(frame.columns)

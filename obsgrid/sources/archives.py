@@ -1,18 +1,21 @@
 """Zip archives of station files. They are opened inside tasks; nothing is extracted to disk.
 
-Opening archives gives a table of members: one row per data member, with its name in `member` and
-its bytes in `content`. Data members are the top-level '*.csv' entries; of equal names the last
-stored counts. Every row tells how many `entries` its archive has. An archive without data members
-gives one row with a null `member`. So does one with any damaged entry, along with an `error`.
+Opening archives gives a table of members: a table of files with the name of each data member in
+`member`. A long member comes in pieces, so its size does not matter. Data members are the top-level
+'*.csv' entries; of equal names the last stored counts. Every row tells how many `entries` its archive
+has. An archive without data members gives one row with a null `member`. So does one with any damaged
+entry, along with an `error`.
 """
 
+import hashlib
 import io
 import lzma
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from zipfile import ZIP_BZIP2, ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -21,29 +24,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsgrid.schema import CELLS
-from obsgrid.session import checkpoint, task_count
+from obsgrid.session import checkpoint
+from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
+from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter
 from obsgrid.sources.station_files import scan_files
-from obsgrid.sources.storage import (
-    SPLIT_BYTES,
-    as_stretches,
-    binary_files,
-    is_table,
-    open_in_task,
-    write_files,
-)
+from obsgrid.sources.storage import is_table, open_in_task, write_files
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
 # The last step of a path that looks like '2002.zip', '2002/' or 'data_year=2002/'.
 _YEAR_IN_PATH = r"^.*((?<![^/])[0-9]{4}(?=\.zip\z|/)|(?<=data_year=)-?[0-9]+(?=/))"
 
-_DATA_SUFFIX = ".csv"
-_MEMBER_DDL = "member string, content binary, entries long, error string"
+_MEMBER_DDL = (
+    f"member string, content binary, piece {PIECE_DDL}, byte_count long, digest string, "
+    "entries long, error string"
+)
 _MEMBER_SCHEMA = pa.schema(
-    {"member": pa.string(), "content": pa.binary(), "entries": pa.int64(), "error": pa.string()}
+    {
+        "member": pa.string(),
+        "content": pa.binary(),
+        "piece": PIECE_TYPE,
+        "byte_count": pa.int64(),
+        "digest": pa.string(),
+        "entries": pa.int64(),
+        "error": pa.string(),
+    }
 )
-_BATCH_BYTES = 16 << 20
-_LARGEST_VALUE_BYTES = (2 << 30) - 2 * _BATCH_BYTES
 
 # Everything that damaged, encrypted or exotic archives make the zip reader raise.
 _DAMAGE = (
@@ -59,51 +65,63 @@ _DAMAGE = (
 )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """`archive_path`, `data_year` and `content` of zip files, or of a Parquet table of them."""
-    if is_table(path):
-        return spark.read.parquet(path).select("archive_path", "data_year", "content")
-    return as_archives(binary_files(spark, path, "*.zip"))
+class Unpacking(NamedTuple):
+    """Which entries are data members, and in what pieces they come.
 
+    With the name of a `hashlib` algorithm, each row also has the `byte_count` and `digest` of its whole
+    member.
+    """
 
-def as_archives(files: DataFrame) -> DataFrame:
-    """Binary files as archives. The year is null if the path does not tell it."""
-    year = F.regexp_extract("path", _YEAR_IN_PATH, 1).try_cast("int")
-    return files.select(F.col("path").alias("archive_path"), year.alias("data_year"), "content")
+    suffix: str = ".csv"
+    digest: str | None = None
+    piece_bytes: int = PIECE_BYTES
 
 
-def open_archives(archives: DataFrame, suffix: str = _DATA_SUFFIX) -> DataFrame:
+def open_archives(archives: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
     """The table of members of a table of archives, whose other columns are carried along."""
-    return _expand(archives, partial(_members_in_memory, suffix=suffix))
+    return _expand(archives, "content", partial(_members_in_memory, how), how)
 
 
 def read_members(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The table of members of what `read_archives` would read, but for zip files of any size.
+    """The table of members of the zip files in a folder or glob, or of a Parquet table of them.
 
-    Each task takes the entries that start in its stretch of a large file. All stretches are
-    verified first, since one damaged entry rules the whole archive out.
+    It has each archive's `archive_path` and `data_year`.
     """
     if is_table(path):
-        return open_archives(read_archives(spark, path))
-    files = binary_files(spark, path, "*.zip")
-    small = open_archives(as_archives(files.where(F.col("length") <= split_bytes)))
-    large = files.where(F.col("length") > split_bytes)
-    if large.isEmpty():
-        return small
+        return open_archives(spark.read.parquet(path).select("archive_path", "data_year", "content"))
+    return open_listed_archives(list_files(spark, path, ".zip"), split_bytes=split_bytes)
+
+
+def open_listed_archives(
+    listing: DataFrame, how: Unpacking = Unpacking(), split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The table of members of listed zip files of any size. The year is null unless the name tells it.
 
-    def spread(stretches: DataFrame, members_of: Callable[[dict], Iterable[dict]]) -> DataFrame:
-        return _expand(stretches.repartition(task_count(spark), "content"), members_of)
+    Each task takes the entries that start in its stretch of a large file. All stretches are verified
+    first, since one damaged entry rules the whole archive out. A file that has gone is unreadable.
+    """
+
+    def stretches(files: DataFrame) -> DataFrame:
+        year = F.regexp_extract("name", _YEAR_IN_PATH, 1).try_cast("int").alias("data_year")
+        return as_stretches(files, split_bytes).select(F.col("name").alias("archive_path"), year, "stretch")
 
-    stretches = as_archives(as_stretches(large, split_bytes))
-    faults = spread(stretches, _damage_in_stretch)
+    def spread(jobs: DataFrame, verify: bool, extract: bool) -> DataFrame:
+        return _expand(dealt_out(jobs), "stretch", partial(_members_on_disk, how, verify, extract), how)
+
+    is_large = F.col("length") > split_bytes
+    small = spread(stretches(listing.where(~is_large)), verify=True, extract=True)
+    if listing.where(is_large).isEmpty():
+        return small
+    large = stretches(listing.where(is_large))
+    faults = spread(large, verify=True, extract=False)
     damaged = checkpoint(faults.groupBy("archive_path", "data_year").agg(F.min("error").alias("error")))
-    members = spread(stretches.join(damaged, "archive_path", "left_anti"), _members_of_stretch)
+    members = spread(large.join(damaged, "archive_path", "left_anti"), verify=False, extract=True)
     return small.unionByName(members).unionByName(damaged, allowMissingColumns=True)
 
 
-def data_members(archives: DataFrame, suffix: str = _DATA_SUFFIX) -> DataFrame:
-    """The data members of the readable archives, as a table of files."""
-    return open_archives(archives, suffix).dropna(subset="member").drop("entries", "error")
+def data_members(members: DataFrame) -> DataFrame:
+    """A table of members without the rows that only stand for their archives."""
+    return members.dropna(subset="member").drop("entries", "error")
 
 
 def scan_members(members: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
@@ -136,8 +154,10 @@ def _write_zip(file: BinaryIO, members: Iterator[tuple]) -> None:
                 archive.writestr(entry, content, ZIP_DEFLATED)
 
 
-def _expand(archives: DataFrame, members_of: Callable[..., Iterable[dict]]) -> DataFrame:
-    """Replace each row's `content` by its members, handing them on as soon as they fill a batch."""
+def _expand(
+    archives: DataFrame, source: str, members_of: Callable[..., Iterable[dict]], how: Unpacking
+) -> DataFrame:
+    """Replace each row's `source` column by its members, handing them on as soon as they fill a batch."""
 
     def beside(carried: pa.RecordBatch, members: list[dict]) -> pa.RecordBatch:
         unpacked = pa.RecordBatch.from_pylist(members, _MEMBER_SCHEMA)
@@ -146,45 +166,49 @@ def _expand(archives: DataFrame, members_of: Callable[..., Iterable[dict]]) -> D
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried = batch.drop_columns("content")
+            carried = batch.drop_columns(source)
             owners, members, size = [], [], 0
-            for owner, content in enumerate(batch["content"]):
-                for member in members_of(content.as_py()):
+            for owner, archive in enumerate(batch[source]):
+                for member in members_of(archive.as_py()):
                     owners.append(owner)
                     members.append(member)
                     size += len(member.get("content", b""))
-                    if size >= _BATCH_BYTES:
+                    if size >= PIECE_BYTES:
                         yield beside(carried.take(owners), members)
                         owners, members, size = [], [], 0
             if members:
                 yield beside(carried.take(owners), members)
 
-    fields = archives.drop("content").schema.fields + StructType.fromDDL(_MEMBER_DDL).fields
-    return archives.mapInArrow(unpack, StructType(fields))
+    fields = archives.drop(source).schema.fields + StructType.fromDDL(_MEMBER_DDL).fields
+    members = archives.mapInArrow(unpack, StructType(fields))
+    return members if how.digest else members.drop("byte_count", "digest")
 
 
-def _members_in_memory(content: bytes, suffix: str) -> Iterable[dict]:
+def _members_in_memory(how: Unpacking, content: bytes) -> Iterable[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
         _verify(archive, archive.infolist())
     except _DAMAGE as error:
         return [{"error": repr(error)}]
-    return _members(archive, suffix, range(len(content)))
+    return _members(archive, how, range(len(content)))
 
 
-def _damage_in_stretch(stretch: dict) -> Iterator[dict]:
-    with open_in_task(stretch["path"]) as file:
+def _members_on_disk(how: Unpacking, verify: bool, extract: bool, stretch: dict) -> Iterator[dict]:
+    offsets = range(stretch["start"], stretch["stop"])
+    with ExitStack() as stack:
         try:
-            archive, offsets = ZipFile(file), range(stretch["start"], stretch["end"])
-            # The remainder gives an entry that claims to lie outside the file a stretch as well.
-            _verify(archive, [e for e in archive.infolist() if e.header_offset % file.size() in offsets])
-        except _DAMAGE as error:
+            file = stack.enter_context(open_in_task(stretch["path"]))
+            # A small file is fetched in one request instead of several for each entry.
+            archive = ZipFile(io.BytesIO(file.read()) if file.size() <= SPLIT_BYTES else file)
+            if verify:
+                # The remainder gives an entry that claims to lie outside the file a stretch as well.
+                length = max(1, stretch["length"])
+                _verify(archive, [e for e in archive.infolist() if e.header_offset % length in offsets])
+        except (FileNotFoundError, *_DAMAGE) as error:
             yield {"error": repr(error)}
-
-
-def _members_of_stretch(stretch: dict) -> Iterator[dict]:
-    with open_in_task(stretch["path"]) as file:
-        yield from _members(ZipFile(file), _DATA_SUFFIX, range(stretch["start"], stretch["end"]))
+            return
+        if extract:
+            yield from _members(archive, how, offsets)
 
 
 def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
@@ -192,8 +216,6 @@ def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
     for entry in entries:
         if not 0 <= entry.header_offset < archive.start_dir:
             raise BadZipFile(f"{entry.filename} lies outside the archive")
-        if entry.file_size > _LARGEST_VALUE_BYTES and entry.filename.endswith(_DATA_SUFFIX):
-            raise OverflowError(f"{entry.filename} is too large for a table of files")
         try:
             with archive.open(entry) as stream:
                 while stream.read(1 << 20):
@@ -205,12 +227,19 @@ def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
             raise
 
 
-def _members(archive: ZipFile, suffix: str, offsets: range) -> Iterator[dict]:
+def _members(archive: ZipFile, how: Unpacking, offsets: range) -> Iterator[dict]:
     """The rows for the data members that start at these offsets."""
     entries = archive.infolist()
-    latest = {e.filename: e for e in entries if e.filename.endswith(suffix) and "/" not in e.filename}
+    latest = {e.filename: e for e in entries if e.filename.endswith(how.suffix) and "/" not in e.filename}
     if not latest and offsets.start == 0:
         yield {"entries": len(entries)}
     for name, entry in latest.items():
-        if entry.header_offset in offsets:
-            yield {"member": name, "content": archive.read(entry), "entries": len(entries)}
+        if entry.header_offset not in offsets:
+            continue
+        member = {"member": name, "entries": len(entries), "byte_count": entry.file_size}
+        if how.digest:
+            with archive.open(entry) as stream:
+                member["digest"] = hashlib.file_digest(stream, how.digest).hexdigest()
+        with io.BufferedReader(archive.open(entry), 1 << 16) as stream:
+            for piece in Cutter().pieces(stream, entry.file_size, range(entry.file_size), how.piece_bytes):
+                yield member | piece

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from string import punctuation
 from typing import Protocol
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ class Network:
     schemes: tuple[str, ...] = WEB_SCHEMES
 
     def request(self, urls: DataFrame) -> DataFrame:
-        fetch = partial(_fetch_batches, timeout=self.timeout_seconds)
+        fetch = partial(_fetch_batches, timeout=self.timeout_seconds, schemes=self.schemes)
         return urls.repartition(self.connections, "url").mapInArrow(fetch, _RESPONSE_DDL)
 
 
@@ -97,13 +97,25 @@ def download(urls: DataFrame, hosts: Hosts, path: str, safe_names_only: bool = T
     return first.where(~failed).unionByName(second)
 
 
-def fetch(url: str, timeout: float) -> dict:
+class CheckedRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows a redirect only to one of the allowed URL schemes; any other counts as a refusal."""
+
+    def __init__(self, schemes: tuple[str, ...]) -> None:
+        self.schemes = schemes
+
+    def redirect_request(self, request, body, code, message, headers, target):
+        if urlsplit(target).scheme not in self.schemes:
+            raise urllib.error.HTTPError(request.full_url, code, f"redirected to {target}", headers, body)
+        return super().redirect_request(request, body, code, message, headers, target)
+
+
+def fetch(opener: urllib.request.OpenerDirector, url: str, timeout: float) -> dict:
     """One request's `status`, with its `content` or its `error`."""
     if url.startswith("file:") and url.endswith("/"):
         # A mounted copy of a host keeps each listing where a web server would look for it.
         url += "index.html"
     try:
-        with urllib.request.urlopen(quote(url, safe=punctuation), timeout=timeout) as response:
+        with opener.open(quote(url, safe=punctuation), timeout=timeout) as response:
             return {"status": OK, "content": response.read()}
     except urllib.error.HTTPError as error:
         return {"status": NOT_FOUND if error.code in (404, 410) else REFUSED, "error": str(error)}
@@ -112,19 +124,21 @@ def fetch(url: str, timeout: float) -> dict:
         return {"status": NOT_FOUND if missing else UNREACHABLE, "error": str(error)}
 
 
-def with_digest(files: DataFrame) -> DataFrame:
-    """Add `byte_count` and `content_md5`, by which contents can be compared without moving them."""
-    return files.withColumns(
-        {"byte_count": F.octet_length("content").cast("long"), "content_md5": F.md5("content")}
-    )
-
-
 def _described(outcomes: DataFrame) -> DataFrame:
-    return with_digest(outcomes.withColumn("file_name", url_file_name(F.col("url"))))
+    return outcomes.withColumns(
+        {
+            "file_name": url_file_name(F.col("url")),
+            "byte_count": F.octet_length("content").cast("long"),
+            "content_md5": F.md5("content"),
+        }
+    )
 
 
-def _fetch_batches(batches: Iterator[pa.RecordBatch], timeout: float) -> Iterator[pa.RecordBatch]:
+def _fetch_batches(
+    batches: Iterator[pa.RecordBatch], timeout: float, schemes: tuple[str, ...]
+) -> Iterator[pa.RecordBatch]:
+    opener = urllib.request.build_opener(CheckedRedirects(schemes))
     for batch in batches:
         for url in batch["url"].to_pylist():
-            response = {"url": url, **fetch(url, timeout)}
+            response = {"url": url, **fetch(opener, url, timeout)}
             yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)

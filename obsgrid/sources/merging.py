@@ -1,94 +1,73 @@
-"""Merging changes into a partitioned Parquet table, exactly once.
+"""Tables into which changes are merged at the cost of the changes alone.
 
-Plain Parquet has no transactions, and a merge reads the very partitions it replaces. So their new
-content is first written aside, below the table's hidden `_log` folder, and only then swapped in.
-A merge that was stopped during the swap is finished from that copy by the next one. A table must
-have one writer at a time.
+A change is appended as a delta, and readers fold a partition's deltas into its current rows. Once a partition
+has many, its smaller ones are folded into one. A large folder is rewritten only when the others have grown to
+its size, so a row is written a few times in all, however many changes follow.
 """
 
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from obsgrid.operators.joins import join_on
-from obsgrid.session import checkpoint
-from obsgrid.sources.storage import exists, mark, matching_names
-from obsgrid.sources.tables import empty_table, gathered, read_table, replace_partitions
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-_READY = "_ready-"
-
-
-def is_applied(spark: SparkSession, path: str, change_id: str) -> bool:
-    """Whether the table has recorded that change as merged."""
-    return exists(spark, f"{path}/_log/applied/{change_id}")
-
-
-def in_partitions_of(rows: DataFrame, partition: str) -> Column:
-    """A filter for the partitions that the rows fall into, with which Spark skips all others."""
-    return F.col(partition).isin([value for (value,) in rows.select(partition).distinct().collect()])
-
-
-def merge(
-    spark: SparkSession,
-    changes: DataFrame,
-    path: str,
-    partition: str,
-    combine: Combine,
-    change_id: str | None = None,
-) -> None:
-    """Replace each partition that `changes` touch by `combine(stored rows, changes)`.
-
-    `changes` has the table's columns and is read twice. `partition` is a column with few values
-    and no nulls, such as a month. Under a `change_id` that the table has seen, nothing is done.
-    """
-    change_id = change_id or uuid.uuid4().hex
-    finish_pending(spark, path, partition)
-    if is_applied(spark, path, change_id):
-        return
-    if exists(spark, path):
-        stored = read_table(spark, path, changes.schema).where(in_partitions_of(changes, partition))
-    else:
-        stored = empty_table(spark, changes.schema)
-    merged = combine(stored, changes)
-    _require_same_columns(spark, path, merged.columns)
-    merged.write.mode("overwrite").parquet(f"{path}/_log/pending")
-    mark(spark, f"{path}/_log/pending/{_READY}{change_id}")
-    finish_pending(spark, path, partition)
-
-
-def upsert(
-    spark: SparkSession, changes: DataFrame, path: str, partition: str, keys: Sequence[str]
-) -> None:
-    """Insert rows, replacing stored rows of the same key. The key must decide the partition."""
-
-    def overlay(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = join_on(stored, newer.select(*keys), keys, "left_anti")
-        return gathered(kept.unionByName(newer), partition)
-
-    merge(spark, checkpoint(changes), path, partition, overlay)
-
-
-def finish_pending(spark: SparkSession, path: str, partition: str) -> None:
-    """Swap in the change that is written aside but not yet recorded, if there is one."""
-    change_id = _last_change(spark, path)
-    if change_id and not is_applied(spark, path, change_id):
-        replace_partitions(spark.read.parquet(f"{path}/_log/pending"), path, [partition])
-        mark(spark, f"{path}/_log/applied/{change_id}")
-
-
-def _last_change(spark: SparkSession, path: str) -> str | None:
-    """The change whose partitions lie aside in full."""
-    markers = matching_names(spark, f"{path}/_log/pending/{_READY}*")
-    return markers[0].removeprefix(_READY) if markers else None
-
-
-def _require_same_columns(spark: SparkSession, path: str, columns: list[str]) -> None:
-    """Keep a job that was restarted with other measures from mixing them into the table."""
-    if _last_change(spark, path):
-        differing = set(columns) ^ set(spark.read.parquet(f"{path}/_log/pending").columns)
-        if differing:
-            raise ValueError(f"{path} was built with other columns: {', '.join(sorted(differing))}")
+from pyspark.sql.types import StructType
+
+from obsgrid.sources.tables import empty_table, gathered
+from obsgrid.sources.versions import Folder, VersionedTable
+
+# Reduces rows to what they amount to. Folding some of them beforehand, or their order, must not matter.
+Fold = Callable[[DataFrame], DataFrame]
+
+MAX_DELTAS = 12
+
+
+def newest(keys: Sequence[str]) -> Fold:
+    """The fold that keeps each key's row of the greatest `batch`."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("batch", *rows.drop("batch", *keys).columns)).alias("last")
+        return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
+
+    return fold
+
+
+class MergedTable:
+    """Rows of `schema` that are stored in `deltas` and amount to what `fold` makes of them."""
+
+    def __init__(self, deltas: VersionedTable, schema: StructType | str, fold: Fold) -> None:
+        self.deltas, self.schema, self.fold = deltas, schema, fold
+
+    def merge(self, folded: DataFrame, change: str | None = None) -> None:
+        """Add rows that are already folded among themselves, unless the table has a change of that name."""
+        if not (change and self.deltas.has(change)):
+            # A stream's batch belongs to a session without adaptive execution, which `gathered` needs.
+            own = empty_table(self.deltas.spark, folded.schema).union(folded)
+            self.deltas.store(gathered(own, *self.deltas.partition_by), change=change)
+        self.compact(MAX_DELTAS)
+
+    def read(self) -> DataFrame:
+        """The current rows. Partitions that are in one folder are read without a shuffle."""
+        partitions = self._by_partition()
+        whole = self.deltas.read(self.schema, [folders[0] for folders in partitions if len(folders) == 1])
+        divided = [folder for folders in partitions if len(folders) > 1 for folder in folders]
+        return whole.unionByName(self.fold(self.deltas.read(self.schema, divided))) if divided else whole
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Fold the smaller deltas of each partition that has more than so many folders."""
+        chosen = []
+        for folders in self._by_partition():
+            if len(folders) > max_folders:
+                rest = sorted(folders, key=lambda folder: folder.size)
+                for _ in range(max_folders - 1):
+                    if 2 * rest[-1].size > sum(folder.size for folder in rest):
+                        rest.pop()
+                chosen += rest
+        if chosen:
+            folded = self.fold(self.deltas.read(self.schema, chosen))
+            self.deltas.store(gathered(folded, *self.deltas.partition_by), instead_of=chosen)
+
+    def _by_partition(self) -> list[list[Folder]]:
+        partitions = defaultdict(list)
+        for folder in self.deltas.folders():
+            partitions[folder.partition].append(folder)
+        return list(partitions.values())

@@ -1,16 +1,17 @@
 """Station CSV files: reading them line by line with an account of every line, and writing them.
 
-A table of files has a binary `content` column. Its other columns identify the file and are
-carried onto each of its lines.
+A table of files has a binary `content` column, and a `piece` column if long files take several rows.
+Its other columns identify the file and are carried onto each of its lines.
 """
 
 import io
-from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import evaluated_once
@@ -25,15 +26,11 @@ from obsgrid.functions.lines import (
     written_cells,
 )
 from obsgrid.schema import CELLS, HEADER, text_schema
-from obsgrid.session import task_count
-from obsgrid.sources.storage import (
-    SPLIT_BYTES,
-    as_stretches,
-    binary_files,
-    is_table,
-    open_in_task,
-    write_files,
-)
+from obsgrid.session import checkpoint
+from obsgrid.sources.joined_files import write_in_parts
+from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
+from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, is_first_piece
+from obsgrid.sources.storage import is_table, open_in_task, write_files
 
 # What a scanned line is, in its `kind` column. A rejected file gives a single row.
 READING = "reading"
@@ -49,25 +46,38 @@ REJECTED_FILE = (NO_CONTENT, EMPTY, BAD_HEADER)
 ESSENTIAL_HEADERS = ("DATE", "LATITUDE", "LONGITUDE")
 
 _BLOCK_LINES = 2_048
-# A file is at most 2 GiB, which is this many of the usual input splits.
-_SPLITS_IN_LARGEST_FILE = 16
+# A row is at most 2 GiB, which is this many of the usual input splits.
+_SPLITS_IN_LARGEST_ROW = 16
 
+_HEADER_LINE = ",".join(f'"{name}"' for name in HEADER).encode() + b"\n"
+_FILE_SCHEMA = pa.schema({"url": pa.string(), "content": pa.binary(), "piece": PIECE_TYPE})
 
-def read_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """`url` and `content` of the '*.csv' files in a folder or glob, or of a Parquet table of files.
 
-    A large file on disk is cut at line ends into several, which tasks read side by side. Each later
-    one repeats the first line, and has '#<byte offset>' added to its URL.
-    """
+def read_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The table of the '*.csv' files in a folder or glob, or a Parquet table of files, by `url`."""
     if is_table(path):
         return spark.read.parquet(path).select("url", "content")
-    files = binary_files(spark, path, "*.csv")
-    small = files.where(F.col("length") <= split_bytes).select(F.col("path").alias("url"), "content")
-    large = files.where(F.col("length") > split_bytes)
-    if large.isEmpty():
-        return small
-    stretches = as_stretches(large, split_bytes).repartition(task_count(spark), "content")
-    return small.union(stretches.mapInArrow(_read_stretches, "url string, content binary"))
+    return read_listed_files(list_files(spark, path, ".csv"), split_bytes)
+
+
+def read_listed_files(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The table of the files of a listing. A file that has gone since has null `content`.
+
+    Tasks read the stretches of a large file side by side, after a pass that counts their lines.
+    """
+    is_large = F.col("length") > split_bytes
+    before = {"lines": F.lit(0).cast("long"), "first_line": F.lit(None).cast("binary")}
+    stretches = as_stretches(listing.where(~is_large), split_bytes).withColumns(before)
+    if not listing.where(is_large).isEmpty():
+        large = dealt_out(as_stretches(listing.where(is_large), split_bytes))
+        earlier = Window.partitionBy("name").orderBy("stretch.start").rowsBetween(Window.unboundedPreceding, -1)
+        before = {
+            "lines": F.coalesce(F.sum("lines").over(earlier), F.lit(0)),
+            "first_line": F.first("first_line", ignorenulls=True).over(earlier),
+        }
+        counted = large.mapInArrow(_count_lines, stretches.schema.toNullable())
+        stretches = stretches.union(checkpoint(counted.withColumns(before)))
+    return dealt_out(stretches).mapInArrow(_read_stretches, f"url string, content binary, piece {PIECE_DDL}")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -124,61 +134,93 @@ def scan_files_by_header(files: DataFrame) -> DataFrame:
     return parsed.drop("width", "places", "written", "standard_line")
 
 
-def write_station_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each `line` below the header of the CSV file that its `target` names.
+def write_station_files(lines: DataFrame, folder: str) -> bool:
+    """Write each `line` below the header of the CSV file that its `target` names, one task to a file.
 
-    A null line only makes sure that its file is written. Returns the cells of all files in the folder
-    as Spark's CSV reader finds them, with each file's `url`.
+    Tells whether any cell holds a line break.
     """
-    spark = lines.sparkSession
-    header = ",".join(f'"{name}"' for name in HEADER).encode()
-    line_breaks = spark.sparkContext.accumulator(0)
-
-    def write(file: BinaryIO, rows: Iterator[tuple]) -> None:
-        file.write(header + b"\n")
-        for (line,) in rows:
-            if line is not None:
-                file.write(line + b"\n")
-                if b"\n" in line:
-                    line_breaks.add(1)
-
+    line_breaks = lines.sparkSession.sparkContext.accumulator(0)
+    write = partial(_write_lines, _HEADER_LINE, line_breaks)
     write_files(lines.select("target", F.col("line").cast("binary")), folder, ["line"], write)
-    # Unless a cell spans lines, a large file can be split between the tasks that read it.
-    options = {**CSV_OPTIONS, "header": True, "multiLine": line_breaks.value > 0}
+    return line_breaks.value > 0
+
+
+def write_large_station_files(lines: DataFrame, folder: str) -> bool:
+    """Like `write_station_files`, with one task to each `part` of a file."""
+    line_breaks = lines.sparkSession.sparkContext.accumulator(0)
+    rows = lines.select("target", "part", F.col("line").cast("binary").alias("data"))
+    write_in_parts(rows, folder, partial(_write_lines, b"", line_breaks), head=_HEADER_LINE)
+    return line_breaks.value > 0
+
+
+def read_written_files(spark: SparkSession, folder: str, cells_span_lines: bool) -> DataFrame:
+    """The cells of written files as Spark's CSV reader finds them, with each file's `url`.
+
+    Unless cells span lines, a large file can be split between the tasks that read it.
+    """
+    options = {**CSV_OPTIONS, "header": True, "multiLine": cells_span_lines}
     reader = spark.read.schema(text_schema(CELLS)).options(**options)
     written = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return written.withColumn("url", F.col("_metadata.file_path"))
 
 
+def _write_lines(head: bytes, line_breaks: Accumulator, file: BinaryIO, rows: Iterator[tuple]) -> None:
+    file.write(head)
+    for (line,) in rows:
+        file.write(line + b"\n")
+        if b"\n" in line:
+            line_breaks.add(1)
+
+
+def _cut_stretch(cutter: Cutter, stretch: dict) -> Iterator[dict]:
+    starts = range(stretch["start"], stretch["stop"])
+    try:
+        opened = open_in_task(stretch["path"])
+    except FileNotFoundError:
+        if not starts.start:
+            yield {"content": None}
+        return
+    with io.BufferedReader(opened, 1 << 16) as file:
+        yield from cutter.pieces(file, stretch["length"], starts, PIECE_BYTES)
+
+
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cutters = [Cutter() for _ in range(len(batch))]
+        for cutter, stretch in zip(cutters, batch["stretch"].to_pylist()):
+            for _ in _cut_stretch(cutter, stretch):
+                pass
+        counted = batch.append_column("lines", pa.array([cutter.lines for cutter in cutters], pa.int64()))
+        yield counted.append_column("first_line", pa.array([c.first_line for c in cutters], pa.binary()))
+
+
 def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stretch owns the lines that start after its first byte, up to and including its end."""
-    for stretch in (stretch for batch in batches for stretch in batch["content"].to_pylist()):
-        url, start, content = stretch["path"], stretch["start"], b""
-        with io.BufferedReader(open_in_task(url)) as file:
-            for line in file:
-                content += line
-                if content.removeprefix(BOM_UTF8).strip(b"\r\n"):
-                    break
-            if start >= file.tell():
-                file.seek(start)
-                file.readline()
-            if file.tell() <= stretch["end"]:
-                content += file.read(stretch["end"] - file.tell()) + file.readline()
-        yield pa.record_batch({"url": [f"{url}#{start}" if start else url], "content": [content]})
+    rows, size = [], 0
+    for job in (job for batch in batches for job in batch.to_pylist()):
+        for piece in _cut_stretch(Cutter(job["lines"], job["first_line"]), job["stretch"]):
+            rows.append({"url": job["name"], **piece})
+            size += len(piece["content"] or b"")
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _FILE_SCHEMA)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, _FILE_SCHEMA)
 
 
 def _split(files: DataFrame) -> DataFrame:
-    return files.withColumn("lines", text_lines(F.col("content"))).drop("content")
+    if "piece" not in files.columns:
+        files = files.withColumn("piece", F.lit(None).cast(PIECE_DDL))
+    return files.withColumn("lines", text_lines(F.col("content"), is_first_piece())).drop("content")
 
 
 def _first_line() -> Column:
-    return F.get("lines", 0)
+    return F.coalesce(F.make_valid_utf8(F.col("piece.first_line").cast("string")), F.get("lines", 0))
 
 
 def _fault(header_is_usable: Column) -> Column:
     return (
         F.when(F.col("lines").isNull(), NO_CONTENT)
-        .when(F.size("lines") == 0, EMPTY)
+        .when(_first_line().isNull(), EMPTY)
         .when(~header_is_usable, BAD_HEADER)
     )
 
@@ -203,16 +245,21 @@ def _explode_lines(files: DataFrame) -> DataFrame:
     Where one file could be more than a core's share of the input, blocks of lines are dealt out to
     all cores before they are parsed. Larger inputs are not shuffled.
     """
-    carried = files.drop("lines").columns
-    wanted = F.greatest(F.when(F.col("fault").isNull(), F.size("lines")), F.lit(1))
-    blocks = F.transform(
-        F.sequence(F.lit(1), wanted, F.lit(_BLOCK_LINES)),
-        lambda start: F.slice("lines", start, F.least(wanted, F.lit(_BLOCK_LINES))),
-    )
-    blocked = files.select(*carried, F.posexplode(blocks).alias("block", "lines"))
+    carried = files.drop("lines", "piece").columns
+    is_sound, has_lines = F.col("fault").isNull(), F.size("lines") > 0
+    # A file's fault is reported by the piece that holds its first line, or else by its last piece.
+    may_report = F.col("piece.first_line").isNull() & (has_lines | F.coalesce("piece.is_last", F.lit(True)))
+    wanted = F.when(is_sound & has_lines, F.size("lines")).when(may_report, 1)
+
+    def block_from(start: Column) -> Column:
+        first_no = F.coalesce("piece.lines_before", F.lit(0)) + start
+        taken = F.slice("lines", start, F.least(wanted, F.lit(_BLOCK_LINES)))
+        return F.struct(first_no.alias("first_no"), taken.alias("lines"))
+
+    blocks = F.transform(F.sequence(F.lit(1), wanted, F.lit(_BLOCK_LINES)), block_from)
+    blocked = files.select(*carried, F.inline(blocks))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.select(F.lit(1)).rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores:
-        blocked = blocked.repartition(cores, *carried, "block")
-    lines = blocked.select(*carried, "block", F.posexplode_outer("lines").alias("at", "line"))
-    line_no = F.col("block").cast("long") * _BLOCK_LINES + F.col("at") + 1
-    return lines.select(*carried, line_no.alias("line_no"), "line")
+    if files.select(F.lit(1)).rdd.getNumPartitions() < _SPLITS_IN_LARGEST_ROW * cores:
+        blocked = blocked.repartition(cores, *carried, "first_no")
+    lines = blocked.select(*carried, "first_no", F.posexplode_outer("lines").alias("at", "line"))
+    return lines.select(*carried, (F.col("first_no") + F.col("at")).alias("line_no"), "line")

@@ -1,13 +1,13 @@
 """File-system access for what Spark's readers and writers do not cover.
 
-Markers and listings go through the session's Hadoop file system. Tasks, which have no session,
+Markers and globs go through the session's Hadoop file system. Tasks, which have no session,
 open named files through Arrow's file systems.
 """
 
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
@@ -15,20 +15,20 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from obsgrid.session import task_count
+from obsgrid.session import new_folder, task_count
 
-# A file larger than this is shared between tasks, each taking about so many of its bytes.
-SPLIT_BYTES = 32 << 20
+Writer = Callable[[BinaryIO, Iterator[tuple]], None]
 
 # Hadoop's names for object stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Connecting to a store is slow, so a task keeps each one that it has opened, with its root.
+_OPENED: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,41 +51,79 @@ def mark(spark: SparkSession, path: str) -> None:
     filesystem.create(location, True).close()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the few files or folders that match a glob."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths of the files and folders that match a glob."""
     filesystem, location = hadoop_path(spark, pattern)
-    return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def is_table(path: str) -> bool:
-    """Whether an input path names a Parquet table of files, rather than the files themselves."""
-    return path.rstrip("/").endswith(".parquet")
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size of each file in a folder."""
+    filesystem, location = hadoop_path(spark, folder)
+    return [status.getLen() for status in filesystem.listStatus(location)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
-def binary_files(spark: SparkSession, path: str, names: str) -> DataFrame:
-    """`path`, `length` and `content` of the files with such names in or below a folder or glob."""
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless there is one already; tells which."""
+    filesystem, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft, False)) as file:
+        file.write(text.encode())
+    if not exists(spark, path) and filesystem.rename(draft, hadoop_path(spark, path)[1]):
+        return True
+    filesystem.delete(draft, False)
+    if not exists(spark, path):
+        raise OSError(f"cannot create {path}")
+    return False
 
 
-def as_stretches(files: DataFrame, split_bytes: int) -> DataFrame:
-    """Repeat each binary file per stretch of its bytes, whose `path`, `start` and `end` replace `content`."""
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    stretch = F.struct("path", "start", (F.col("start") + split_bytes).alias("end"))
-    return files.select("path", starts.alias("start")).select("path", stretch.alias("content"))
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that all executors share, for the length of the block."""
+    scratch = make_folder(spark, new_folder(spark, purpose))
+    try:
+        yield scratch
+    finally:
+        filesystem, location = hadoop_path(spark, scratch)
+        filesystem.delete(location, True)
+
+
+def is_table(path: str) -> bool:
+    """Whether an input path names a Parquet table of files, rather than the files themselves."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def open_in_task(uri: str) -> BinaryIO:
     """Open a file for random access, from inside a task."""
-    filesystem, path = _arrow_location(uri)
+    filesystem, path = arrow_location(uri)
     return filesystem.open_input_file(path)
 
 
-def write_files(
-    rows: DataFrame,
-    folder: str,
-    order: Sequence[str],
-    write: Callable[[BinaryIO, Iterator[tuple]], None],
-) -> None:
+def write_bytes(file: BinaryIO, rows: Iterator[tuple]) -> None:
+    """The writer for rows of one binary column, which it puts one after another."""
+    for (data,) in rows:
+        file.write(data)
+
+
+def write_files(rows: DataFrame, folder: str, order: Sequence[str], write: Writer) -> None:
     """Write one file per value of the `target` column, a path below `folder`, in parallel.
 
     `write` gets the open file and the other columns of the target's rows, sorted by `order`. Rows
@@ -96,7 +134,7 @@ def write_files(
     root = make_folder(spark, folder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _arrow_location(root)
+        filesystem, base = arrow_location(root)
         records = (
             record
             for batch in batches
@@ -118,13 +156,16 @@ def write_files(
     )
 
 
-def _arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The Arrow file system of a qualified path, and the path as it knows it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     authority, _, path = rest.removeprefix("//").partition("/")
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if store not in _OPENED:
+        _OPENED[store] = arrow_fs.FileSystem.from_uri(store)
+    filesystem, root = _OPENED[store]
     return filesystem, posixpath.join(root or "/", path)
 
 

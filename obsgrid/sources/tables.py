@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from obsgrid.session import new_folder
-from obsgrid.sources.storage import exists, hadoop_path
+from obsgrid.schema import quoted
+from obsgrid.sources.storage import exists, hadoop_path, scratch_folder
 
 # What an unfinished write leaves in a table's folder: shards, partitions and Spark's own files.
 _TABLE_ENTRY = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging-")
@@ -34,7 +34,7 @@ def read_table(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     reader = spark.read.format(form).schema(schema).options(**_READ_OPTIONS[form])
-    return reader.load(path).selectExpr(*(f"`{name}`" for name in schema.names))
+    return reader.load(path).selectExpr(*map(quoted, schema.names))
 
 
 def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -65,8 +65,8 @@ def write_table(
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows, and touch no others.
 
-    Spark swaps the partitions in only once every task has succeeded, so a failed write leaves
-    the earlier copy readable.
+    Spark swaps the partitions in one by one, so this is for results that the job's next attempt makes
+    again. Data that must outlive a stop belongs in a `VersionedTable`.
     """
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", list(partition_by))
@@ -83,13 +83,8 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows that several outputs need in a scratch table, for the length of the block."""
-    spark = rows.sparkSession
-    scratch = new_folder(spark, "staged")
-    try:
+    with scratch_folder(rows.sparkSession, "staged") as scratch:
         yield write_table(rows, scratch)
-    finally:
-        filesystem, location = hadoop_path(spark, scratch)
-        filesystem.delete(location, True)
 
 
 def _is_vacant_or_table(spark: SparkSession, path: str) -> bool:

@@ -1,6 +1,8 @@
-"""Jobs on streams of archives and station files.
+"""Jobs on archives and station files that land once and stay as they are.
 
-What cannot be read goes to `<output>/quarantine/batch=<number>` and never stops the stream.
+What cannot be read goes to `<output>/quarantine/batch=<number>` and never stops the stream. A file that
+takes the place of an earlier one is not read again, but `landing.read_arrivals` reports it; `cycle` is the
+job that follows such changes.
 """
 
 from collections.abc import Sequence
@@ -16,14 +18,14 @@ from obsgrid.operators.readings import needed_cells, typed_readings
 from obsgrid.plans.intake import admitted
 from obsgrid.plans.publishing import merge_delivery, read_monthly_means
 from obsgrid.schema import DEFAULT_REQUEST, Measure, numbers_schema
-from obsgrid.sources.archives import open_archives, scan_members
-from obsgrid.sources.station_files import scan_files
+from obsgrid.sources.archives import open_listed_archives, scan_members
+from obsgrid.sources.station_files import read_listed_files, scan_files
 from obsgrid.sources.tables import read_so_far, replace_partitions
-from obsgrid.streaming.landing import EVERY_MINUTE, Trigger, for_each_batch
+from obsgrid.streaming.landing import EVERY_MINUTE, Landing, Trigger, for_each_arrival
 
 
 def collect_readings(
-    archives: DataFrame, output: str, request: str = DEFAULT_REQUEST, trigger: Trigger = EVERY_MINUTE
+    archives: Landing, output: str, request: str = DEFAULT_REQUEST, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
     """Append the readings of arriving archives to `<output>/readings`, by year, each exactly once.
 
@@ -32,13 +34,13 @@ def collect_readings(
     measures = select_measures(request)
 
     def append(batch: DataFrame, number: int) -> None:
-        lines = scan_members(open_archives(batch), needed_cells(measures))
+        lines = scan_members(open_listed_archives(_first_arrivals(batch)), needed_cells(measures))
         with admitted(lines, f"{output}/quarantine/batch={number}") as rows:
             origin = ["archive_path", "member", "line_no", "data_year", F.lit(number).alias("batch")]
             readings = typed_readings(rows, measures, origin)
             replace_partitions(readings, f"{output}/readings", ["data_year", "batch"])
 
-    return for_each_batch(archives, output, append, trigger)
+    return for_each_arrival(archives, output, append, trigger)
 
 
 def read_collected(spark: SparkSession, output: str, request: str = DEFAULT_REQUEST) -> DataFrame:
@@ -51,17 +53,17 @@ def read_collected(spark: SparkSession, output: str, request: str = DEFAULT_REQU
 
 
 def refresh_maps(
-    archives: DataFrame, output: str, request: str = DEFAULT_REQUEST, trigger: Trigger = EVERY_MINUTE
+    archives: Landing, output: str, request: str = DEFAULT_REQUEST, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
     """Keep `<output>/monthly` and the scaled map `<output>/layers` current as archives arrive."""
     measures = select_measures(request)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        lines = scan_members(open_archives(batch), needed_cells(measures))
+        lines = scan_members(open_listed_archives(_first_arrivals(batch)), needed_cells(measures))
         points = _points_after(lines, number, output, measures)
         replace_partitions(heatmap_scale(heatmap_points(points)), f"{output}/layers", ["field"])
 
-    return for_each_batch(archives, output, refresh, trigger)
+    return for_each_arrival(archives, output, refresh, trigger)
 
 
 def read_maps(spark: SparkSession, output: str) -> DataFrame:
@@ -71,7 +73,7 @@ def read_maps(spark: SparkSession, output: str) -> DataFrame:
 
 
 def refresh_grid(
-    files: DataFrame,
+    files: Landing,
     output: str,
     request: str = DEFAULT_REQUEST,
     degrees: float = GRID_DEGREES,
@@ -81,10 +83,11 @@ def refresh_grid(
     measures = select_measures(request)
 
     def refresh(batch: DataFrame, number: int) -> None:
-        points = _points_after(scan_files(batch, needed_cells(measures)), number, output, measures)
+        lines = scan_files(read_listed_files(_first_arrivals(batch)), needed_cells(measures))
+        points = _points_after(lines, number, output, measures)
         replace_partitions(heatmap_grid(points, degrees), f"{output}/grid", ["field"])
 
-    return for_each_batch(files, output, refresh, trigger)
+    return for_each_arrival(files, output, refresh, trigger)
 
 
 def read_grid(spark: SparkSession, output: str) -> DataFrame:
@@ -93,6 +96,10 @@ def read_grid(spark: SparkSession, output: str) -> DataFrame:
     return read_so_far(spark, f"{output}/grid", ddl)
 
 
+def _first_arrivals(listing: DataFrame) -> DataFrame:
+    return listing.where(F.col("earlier_batch").isNull())
+
+
 def _points_after(
     lines: DataFrame, number: int, output: str, measures: Sequence[Measure]
 ) -> DataFrame:

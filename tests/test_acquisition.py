@@ -3,17 +3,20 @@
 import random
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.error import HTTPError
+from urllib.request import Request
 
 import pytest
 from pyspark.sql import functions as F
 
 from obsgrid.operators import manifest
-from obsgrid.plans import acquisition
-from obsgrid.sources.downloads import WEB_SCHEMES, Mirror, Network, download, fetch
+from obsgrid.plans import acquisition, analysis
+from obsgrid.sources.downloads import WEB_SCHEMES, CheckedRedirects, Mirror, Network, download, fetch
+from obsgrid.sources.listing import list_files
 from obsgrid.sources.storage import write_files
-from tests.builders import table, unzip
+from tests.builders import WORKED_EXAMPLE, station_csv, table, unzip
 from tests.compare import assert_rows
 
 HOST = "https://host.example"
@@ -33,6 +36,13 @@ class Recording:
         return mirror(urls.sparkSession, files).request(urls)
 
 
+class Outage(Recording):
+    """Hosts that time out on whatever they do not serve."""
+
+    def request(self, urls):
+        return super().request(urls).replace("not_found", "unreachable", "status")
+
+
 def mirror(spark, files: dict[str, bytes]) -> Mirror:
     return Mirror(spark.createDataFrame(list(files.items()), "url string, content binary"))
 
@@ -70,11 +80,19 @@ def test_network_downloads_report_each_failure(spark, tmp_path):
         (TimeoutError("timed out"), "unreachable"),
     ],
 )
-def test_http_failures_become_statuses(monkeypatch, failure, status):
-    urlopen = Mock(side_effect=failure)
-    monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    assert fetch(f"{HOST}/a b%2B.csv", timeout=5) == {"status": status, "error": str(failure)}
-    urlopen.assert_called_once_with(f"{HOST}/a%20b%2B.csv", timeout=5)
+def test_http_failures_become_statuses(failure, status):
+    opener = Mock(**{"open.side_effect": failure})
+    assert fetch(opener, f"{HOST}/a b%2B.csv", timeout=5) == {"status": status, "error": str(failure)}
+    opener.open.assert_called_once_with(f"{HOST}/a%20b%2B.csv", timeout=5)
+
+
+def test_a_redirect_is_followed_only_to_an_allowed_scheme():
+    def follow(target):
+        return CheckedRedirects(WEB_SCHEMES).redirect_request(Request(HOST), None, 302, "Found", {}, target)
+
+    assert follow("http://other.example/a.csv").full_url == "http://other.example/a.csv"
+    with pytest.raises(HTTPError, match="redirected to ftp"):
+        follow("ftp://other.example/a.csv")
 
 
 def test_local_files_are_not_fetched_unless_allowed(spark, tmp_path):
@@ -168,11 +186,13 @@ def test_a_failed_write_leaves_the_earlier_file_and_nothing_else(spark, tmp_path
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"a.zip": b"earlier"}
 
 
-def test_zips_are_bounded_and_packing_again_leaves_no_stale_member(spark, tmp_path):
+def test_zips_are_bounded_and_packing_again_leaves_no_stale_one(spark, tmp_path):
     def pack(contents: dict[tuple, bytes]) -> dict[int, list[dict]]:
         rows = [(f"{HOST}/{y}/{name}", y, None, body) for (y, name), body in contents.items()]
-        acquisition.pack_years(spark.createDataFrame(table("station_files", rows)), str(tmp_path), 1000)
-        return {y: list(map(unzip, tmp_path.glob(f"archives/*={y}/*.zip"))) for y in (2002, 2003)}
+        files = spark.createDataFrame(table("station_files", rows))
+        listed = list_files(spark, acquisition.pack_years(files, str(tmp_path), 1000), ".zip").collect()
+        paths = [Path(entry.path.removeprefix("file:")) for entry in listed]
+        return {y: [unzip(p) for p in paths if p.parent.name == f"data_year={y}"] for y in (2002, 2003)}
 
     chance = random.Random(4)
     sizes = [0, 250, 251, 1000, 5000, *(chance.randrange(400) for _ in range(60))]
@@ -184,7 +204,7 @@ def test_zips_are_bounded_and_packing_again_leaves_no_stale_member(spark, tmp_pa
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected").select("file_name"), [("../up.csv",)])
 
     zips = pack({(2002, "new.csv"): b"2"})
-    assert list(filter(None, zips[2002])) == [{"new.csv": b"2"}]
+    assert zips[2002] == [{"new.csv": b"2"}]
     assert zips[2003] == [{"other.csv": b"3"}]
 
 
@@ -203,11 +223,19 @@ def test_a_backfill_skips_the_years_it_has_published(spark, tmp_path):
     }
 
 
-def test_a_page_with_too_much_data_continues_in_further_zips(spark, tmp_path):
-    files = {f"{n}.csv": bytes(10) for n in range(7)}
-    pages = spark.createDataFrame(table("index_pages", [(f"{HOST}/", 2002, listing(files))]))
-    hosts = mirror(spark, {f"{HOST}/{name}": content for name, content in files.items()})
-    acquisition.publish_years(pages, str(tmp_path), hosts, max_bytes=40)
-    zips = list(map(unzip, tmp_path.rglob("*.zip")))
-    assert sorted(map(len, zips)) == [1, 3, 3]
-    assert sorted(name for members in zips for name in members) == sorted(files)
+def test_a_restart_after_an_outage_completes_only_the_unfinished_years(spark, tmp_path):
+    def backfill(hosts):
+        base_urls = spark.createDataFrame([(HOST,), (f"{HOST}//",), (None,)], "base_url string")
+        report = analysis.backfill_hosts(base_urls, range(2001, 2004), str(tmp_path), hosts, "WindSpeed")
+        return report.drop("base_url")
+
+    pages = {f"{HOST}/{year}/": listing(["a.csv"]).encode() for year in (2001, 2002, 2003)}
+    served = pages | {f"{url}a.csv": station_csv(WORKED_EXAMPLE[:7]) for url in pages}
+    reached = {url: served[url] for url in (f"{HOST}/2001/", f"{HOST}/2001/a.csv", f"{HOST}/2002/")}
+    whole = ("published", 1, 1, 7, 8)
+    expected = [(2001, *whole), (2002, "published", 1, 0, 0, None), (2003, "no_page", *[None] * 4)]
+    assert_rows(backfill(Outage(reached)), expected)
+
+    assert_rows(backfill(hosts := Recording(served)), [(year, *whole) for year in (2001, 2002, 2003)])
+    assert set().union(*hosts.asked) == {url for url in served if "2001" not in url}
+    assert [list(unzip(path)) for path in tmp_path.rglob("*.zip")] == [["a.csv"]] * 3

@@ -1,7 +1,9 @@
 """Stored tables end up the same when a job is repeated, fails or is stopped halfway."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from obsgrid.plans import publishing
 from obsgrid.schema import DRY_BULB
 from obsgrid.session import shared_folder
-from obsgrid.sources import merging
+from obsgrid.sources import merging, storage
+from obsgrid.sources.versions import VersionedTable
 from tests.builders import WORKED_EXAMPLE, WORKED_MONTHLY_MEANS, header_row, row
 from tests.compare import assert_rows
 
@@ -17,11 +20,24 @@ LATER = datetime(2004, 1, 1)
 
 
 def data_files(folder, partition):
-    files = set(folder.glob(f"{partition}/*.parquet"))
+    files = set(folder.glob(f"**/{partition}/**/*.parquet"))
     assert files
     return files
 
 
+@contextmanager
+def stopped_at_the_commit(just_after: bool = False):
+    create_once = storage.create_once
+
+    def stop(*arguments):
+        if just_after:
+            create_once(*arguments)
+        raise KeyboardInterrupt
+
+    with patch.object(storage, "create_once", stop), pytest.raises(KeyboardInterrupt):
+        yield
+
+
 def published(spark, folder):
     table = publishing.read_published(spark, str(folder))
     return table.select("data_year", "station", "hourlydrybulbtemperature")
@@ -35,11 +51,11 @@ def two_years(raw, tmp_path):
 
 
 def test_publishing_a_year_again_touches_no_other(spark, raw, two_years):
-    untouched = data_files(two_years, "readings/data_year=2003")
+    untouched = data_files(two_years, "data_year=2003")
     for rows in ([row("C")], [row("C")], [header_row()]):
         publishing.publish_by_year(raw(rows), str(two_years))
         assert_rows(published(spark, two_years), [(2002, "C", None), (2003, "A", None)])
-    assert data_files(two_years, "readings/data_year=2003") == untouched
+    assert data_files(two_years, "data_year=2003") == untouched
 
 
 def test_a_failed_publication_leaves_the_earlier_copy(spark, raw, two_years):
@@ -48,6 +64,8 @@ def test_a_failed_publication_leaves_the_earlier_copy(spark, raw, two_years):
     failing = raw([row("C"), row("D")]).repartition(2).withColumn("rem", remark)
     with pytest.raises(Exception, match="lost input"):
         publishing.publish_by_year(failing, str(two_years))
+    with stopped_at_the_commit():
+        publishing.publish_by_year(raw([row("C")]), str(two_years))
     assert_rows(published(spark, two_years), before)
 
 
@@ -60,15 +78,45 @@ def test_the_newest_edition_replaces_its_file_whole(spark, raw, two_years):
     assert spark.read.parquet(f"{two_years}/quarantine").count() == 1
 
 
+def test_a_reissued_station_leaves_the_other_buckets_untouched(spark, raw, tmp_path):
+    publishing.publish_by_year(raw([row(f"S{n}") for n in range(20)]).coalesce(1), str(tmp_path))
+    table = publishing.published_table(spark, str(tmp_path))
+    before = set(table.folders())
+    publishing.apply_editions(raw([row("S3", dry_bulb=1)]), str(tmp_path))
+    (replaced,), (added,) = before - set(table.folders()), set(table.folders()) - before
+    assert len(before) > 4 and replaced.partition == added.partition
+    assert table.superseded() == table.locations([replaced])
+    with pytest.raises(ValueError, match="bucket_of_3"):
+        publishing.apply_editions(raw([row("S3")]), str(tmp_path), buckets=3)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.commit([], [replaced])
+
+
+def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_DELTAS", 3)
+    deltas = VersionedTable(spark, str(tmp_path))
+    table = merging.MergedTable(deltas, "id long, batch int", merging.newest(["id"]))
+    table.merge(spark.range(50_000).withColumn("batch", F.lit(0)))
+    (large,) = deltas.folders()
+    for batch in range(1, 6):
+        table.merge(spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
+    assert large in deltas.folders() and len(deltas.folders()) <= 3
+    expected = [(0, 49_994), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
+    assert_rows(table.read().groupBy("batch").count(), expected)
+    table.compact()
+    assert len(deltas.folders()) == 1
+    assert_rows(table.read().groupBy("batch").count(), expected)
+
+
 def test_merging_corrections_again_changes_nothing(raw, tmp_path):
     def upsert(rows, is_reissue):
         return publishing.upsert_readings(raw(rows), str(tmp_path), is_reissue)
 
     upsert([row("A", dry_bulb=9), row("B", dry_bulb=9, landed_at=LATER)], is_reissue=False)
     for _ in range(2):
-        current = upsert([row("A"), row("B", dry_bulb=1), row("C", dry_bulb=1)], is_reissue=True)
-        expected = [("A", None, True), ("B", 9, True), ("C", 1, False)]
-        assert_rows(current.select("station", "dry_bulb", "has_original"), expected)
+        current = upsert([row("A", lat=1), row("B", lat=2, dry_bulb=1), row("C", dry_bulb=1)], is_reissue=True)
+        expected = [("A", 1, None, True), ("B", 40.5, 9, True), ("C", 40.5, 1, False)]
+        assert_rows(current.select("station", "lat", "dry_bulb", "has_original"), expected)
 
 
 def stored_means(spark, folder):
@@ -92,19 +140,13 @@ def test_a_table_refuses_a_delivery_of_other_measures(spark, raw, tmp_path):
     assert_rows(stored_means(spark, tmp_path), WORKED_MONTHLY_MEANS)
 
 
-@pytest.mark.parametrize("replayed", [True, False])
-def test_a_merge_stopped_during_the_swap_is_finished_later(spark, raw, tmp_path, replayed):
-    def lose_rows_and_stop(rows, path, partition_by):
-        replace_partitions(rows.withColumn("readings", F.lit(0).cast("long")), path, partition_by)
-        raise KeyboardInterrupt
-
-    replace_partitions = merging.replace_partitions
+@pytest.mark.parametrize("just_after", [True, False])
+def test_a_merge_stopped_at_its_commit_counts_once_when_replayed(spark, raw, tmp_path, just_after):
     publishing.merge_delivery(raw(WORKED_EXAMPLE[:6]), 1, str(tmp_path))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(merging, "replace_partitions", lose_rows_and_stop)
-        publishing.merge_delivery(raw(WORKED_EXAMPLE[6:8]), 2, str(tmp_path))
-    if replayed:
+    with stopped_at_the_commit(just_after):
         publishing.merge_delivery(raw(WORKED_EXAMPLE[6:8]), 2, str(tmp_path))
+    assert stored_means(spark, tmp_path).agg(F.sum("readings")).first()[0] == (8 if just_after else 6)
+    publishing.merge_delivery(raw(WORKED_EXAMPLE[6:8]), 2, str(tmp_path))
     publishing.merge_delivery(raw(WORKED_EXAMPLE[8:]), 3, str(tmp_path))
     assert_rows(stored_means(spark, tmp_path), WORKED_MONTHLY_MEANS)
 

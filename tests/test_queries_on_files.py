@@ -216,3 +216,21 @@ def test_acquire_and_analyse_years(spark, data_dir):
             count = len(brute.numbers(readings, measure))
             expected.append((*key, measure.field, count, len(means), brute.mean(means)))
     assert_rows(files.acquire_and_analyse_years(spark, data_dir), expected)
+
+
+def test_backfill_from_base_urls(spark, data_dir):
+    hosted, pages = hosted_contents(data_dir), {page["url"]: page for page in brute.load(data_dir, "index_pages")}
+
+    def account(page):
+        if page is None or page["html"] is None:
+            return "no_page", *[None] * 6
+        entries = brute.archivable(brute.file_urls(page), hosted)
+        members = [content for name, content in entries.items() if name.endswith(".csv")]
+        readings = list(filter(brute.time_of, brute.readings_of(*members)))
+        places = (brute.monthly_means(readings, measure).values() for measure in DEFAULT_MEASURES)
+        means = (brute.mean(brute.mean(months.values()) for months in series) for series in places)
+        return "published", len(brute.file_urls(page)), len(entries), len(readings), *means
+
+    bases = {url.rstrip("/") for url in brute.present(r["base_url"] for r in brute.load(data_dir, "fetch_runs"))}
+    expected = [(base, y, *account(pages.get(f"{base}/{y}/"))) for base in bases for y in range(1901, 2025)]
+    assert_rows(files.backfill_from_base_urls(spark, data_dir), expected)
