@@ -8,9 +8,10 @@ neighbours. Nothing is shuffled.
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain, count
+from itertools import count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,7 +28,8 @@ from obsgrid.llm.frames import valid_text, with_helper, with_results
 # How the common 50,000-token vocabularies cut a text into words, which no merge crosses.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REPLAY_BYTES = 4 << 20
+_REPLAY_BYTES = 10 << 20
+_INDEXED_AT_ONCE = 1 << 18
 _DECODE_TOKENS = 1 << 20
 
 
@@ -93,12 +95,19 @@ def decoded_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each text of a column."""
-    split = regex.compile(vocabulary.pattern).findall
-    number_of = defaultdict(count().__next__)
-    numbered = [list(map(number_of.__getitem__, split(text))) for text in texts.to_pylist()]
-    uses = np.fromiter(chain.from_iterable(numbered), np.int32)
-    ids, offsets = arrays.flat_lists(_replay_merges(pa.array(list(number_of), pa.binary()), vocabulary).take(uses))
-    return arrays.list_column(ids, offsets[arrays.offsets_of(np.array([len(words) for words in numbered]))])
+    words, uses, text_offsets = _distinct_words(texts, vocabulary.pattern)
+    spelled = _replay_merges(words, vocabulary).take(uses)
+    return arrays.list_column(spelled.values, spelled.offsets.to_numpy()[text_offsets])
+
+
+def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words; which of them each word of the texts is; and the texts' offsets among those."""
+    split, number_of = regex.compile(pattern).findall, defaultdict(count().__next__)
+    uses, offsets = array("i"), [0]
+    for text in texts:
+        uses.fromlist(list(map(number_of.__getitem__, split(text.as_py(), concurrent=False))))
+        offsets.append(len(uses))
+    return pa.array(list(number_of), pa.binary()), np.asarray(uses), np.array(offsets)
 
 
 class _PairIndex:
@@ -106,22 +115,28 @@ class _PairIndex:
 
     def __init__(self, tokens: np.ndarray, following: np.ndarray, vocabulary: Vocabulary) -> None:
         self._tokens, self._following, self._vocabulary = tokens, following, vocabulary
+        self._merged = np.append(vocabulary.merged, np.int32(-1))
         self._rank_at = np.full(len(tokens), -1, np.int32)
         self._places: dict[int, list[np.ndarray]] = {}
         self.pending: list[int] = []
 
+    def forget(self, places: np.ndarray) -> None:
+        """Drop the pairs that start at these places."""
+        self._rank_at[places] = -1
+
     def update(self, places: np.ndarray) -> None:
         """Index the pairs that now start at these places, instead of those that did."""
-        self._rank_at[places] = -1
-        places = places[self._following[places] >= 0]
-        left, right = self._tokens[places].astype(np.int64), self._tokens[self._following[places]]
-        found = arrays.find(self._vocabulary.pairs, left * len(self._vocabulary.tokens) + right)
-        places, ranks = places[found >= 0], self._vocabulary.merged[found[found >= 0]]
-        self._rank_at[places] = ranks
-        order = np.argsort(ranks)
-        places, ranks = places[order], ranks[order]
-        borders = arrays.runs(ranks).tolist()
-        for rank, start, stop in zip(ranks[borders[:-1]].tolist(), borders, borders[1:], strict=False):
+        left, right = self._tokens.take(places), self._tokens.take(self._following.take(places))
+        pairs = left.astype(np.int64) * len(self._vocabulary.tokens) + right
+        order = pairs.argsort()
+        places, pairs = places.take(order), pairs.take(order)
+        borders = arrays.runs(pairs)
+        found = arrays.find(self._vocabulary.pairs, pairs.take(borders[:-1]))
+        ranks = self._merged.take(found)
+        self._rank_at[places] = ranks.repeat(borders[1:] - borders[:-1])
+        for rank, (start, stop) in zip(ranks.tolist(), pairwise(borders.tolist()), strict=True):
+            if rank < 0:
+                continue
             if rank not in self._places:
                 self._places[rank] = []
                 heapq.heappush(self.pending, rank)
@@ -131,7 +146,9 @@ class _PairIndex:
         """The lowest pending rank, and the places that still hold its pair, from left to right."""
         rank = heapq.heappop(self.pending)
         places = np.concatenate(self._places.pop(rank))
-        return rank, np.sort(places[self._rank_at[places] == rank])
+        places = np.sort(places[self._rank_at.take(places) == rank])
+        self.forget(places)
+        return rank, places
 
 
 def _replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -148,25 +165,26 @@ def _replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     tokens[offsets[:-1][whole >= 0]] = whole[whole >= 0]
 
     index = _PairIndex(tokens, following, vocabulary)
-    for start in range(0, len(data), 1 << 18):
-        index.update(np.arange(start, min(start + (1 << 18), len(data)), dtype=np.int32))
+    for start in range(0, len(data), _INDEXED_AT_ONCE):
+        index.update(start + np.flatnonzero(following[start : start + _INDEXED_AT_ONCE] >= 0).astype(np.int32))
     while index.pending:
         rank, places = index.pop()
         if not len(places):
             continue
-        if (overlaps := following[places[:-1]] == places[1:]).any():
+        absorbed = following.take(places)
+        if (overlaps := absorbed[:-1] == places[1:]).any():
             # In a run like "aaaa", every second pair from the left is merged.
             steps = np.arange(len(places))
             run_starts = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, steps))
-            places = places[(steps - run_starts) % 2 == 0]
-        absorbed = following[places]
-        beyond = following[absorbed]
-        tokens[places], following[places] = rank, beyond
-        tokens[absorbed] = following[absorbed] = -1
-        previous[beyond[beyond >= 0]] = places[beyond >= 0]
-        before = previous[places]
+            places, absorbed = (ends[(steps - run_starts) % 2 == 0] for ends in (places, absorbed))
+        beyond = following.take(absorbed)
+        tokens[places], following[places], tokens[absorbed] = rank, beyond, -1
+        continued = places[beyond >= 0]
+        previous[beyond[beyond >= 0]] = continued
+        before = previous.take(places)
         before[1:][before[1:] == places[:-1]] = -1
-        index.update(np.concatenate([absorbed, places, before[before >= 0]]))
+        index.forget(absorbed)
+        index.update(np.concatenate([continued, before[before >= 0]]))
     standing = np.flatnonzero(tokens >= 0)
     return arrays.list_column(tokens[standing], np.searchsorted(standing, offsets))
 
