@@ -63,7 +63,8 @@ def build_vocabulary(tokens: Sequence[bytes | None], pattern: str = SPLIT_PATTER
     )
     pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
     byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    return Vocabulary(pattern, pa.array(tokens, pa.binary()), byte_ranks, pairs.copy(), merged.astype(np.int32))
+    column = pa.array(tokens, pa.binary())
+    return Vocabulary(pattern, column, byte_ranks, pairs.copy(), merged.astype(np.int32))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -166,7 +167,8 @@ def _replay_merges(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
     index = _PairIndex(tokens, following, vocabulary)
     for start in range(0, len(data), _INDEXED_AT_ONCE):
-        index.update(start + np.flatnonzero(following[start : start + _INDEXED_AT_ONCE] >= 0).astype(np.int32))
+        has_next = following[start : start + _INDEXED_AT_ONCE] >= 0
+        index.update(start + np.flatnonzero(has_next).astype(np.int32))
     while index.pending:
         rank, places = index.pop()
         if not len(places):

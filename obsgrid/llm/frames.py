@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsgrid.schema import quoted
 from obsgrid.session import checkpoint
 
 DOC_KEY = "doc_key struct<doc_id: long, text_hash: long>"
@@ -45,8 +46,7 @@ def with_helper(rows: DataFrame, value: Column) -> tuple[DataFrame, Column]:
 def with_results(rows: DataFrame, source: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Cut `rows` back to the columns of `source`, and add the results in place of their namesakes."""
     kept = [name for name in source.columns if name.lower() not in results]
-    quoted = ["`" + name.replace("`", "``") + "`" for name in kept]
-    return rows.select(*quoted, *(value.alias(name) for name, value in results.items()))
+    return rows.select(*map(quoted, kept), *(value.alias(name) for name, value in results.items()))
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, Column]:

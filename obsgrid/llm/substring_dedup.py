@@ -52,7 +52,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 200, array_segm
     `array_segments` is about how many segments share a suffix array; it does not affect the result.
     """
     spans = repeated_spans(docs, min_bytes, array_segments)
-    listed = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+    listed = spans.groupBy("doc_key").agg(in_order.alias("spans"))
     rows, found = attach(docs, doc_key(), listed.hint("shuffle_hash"))
     rows, data = with_helper(rows, whole_text().cast("binary"))
     cuts = F.coalesce(found["spans"], F.array())
@@ -126,8 +127,8 @@ def _merged(spans: DataFrame) -> DataFrame:
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = spans.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
     numbered = opening.withColumn("span", F.count_if("opens").over(in_order))
-    merged = numbered.groupBy("doc_key", "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return merged.drop("span")
+    ends = F.min("start").alias("start"), F.max("stop").alias("stop")
+    return numbered.groupBy("doc_key", "span").agg(*ends).drop("span")
 
 
 def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,8 @@ def library_encode(vocabulary):
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.text("ab 0.=\n's天\u2003", max_size=60)))
 def test_the_replay_gives_the_ids_of_tiktoken(vocabulary, library_encode, texts):
-    assert bpe.encode_texts(pa.array(texts, pa.string()), vocabulary).to_pylist() == list(map(library_encode, texts))
+    encoded = bpe.encode_texts(pa.array(texts, pa.string()), vocabulary)
+    assert encoded.to_pylist() == list(map(library_encode, texts))
 
 
 def test_merges_apply_by_rank_and_from_the_left():
@@ -48,7 +49,8 @@ def test_odd_rows_make_the_round_trip(spark, chance, vocabulary, library_encode)
 
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
-    ids = spark.createDataFrame([([0, 1],), ([],), (None,), ([0, None],), ([-1],), ([50_256],)], "ids array<int>")
+    lists = [0, 1], [], None, [0, None], [-1], [50_256]
+    ids = spark.createDataFrame([(one,) for one in lists], "ids array<int>")
     decoded = ids.coalesce(1).select(bpe.decoded_bytes(F.col("ids"), vocabulary))
     assert [found for (found,) in decoded.collect()] == [b'!"', b"", None, None, None, None]
 
@@ -62,5 +64,8 @@ def test_the_query_digests_ids_and_bytes(spark, sample_dir, library_encode):
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = ((doc, library_encode(doc["text"])) for doc in load(sample_dir, "documents"))
-    expected = [(doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(doc["text"])) for doc, ids in encoded]
+    expected = [
+        (doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(doc["text"]))
+        for doc, ids in encoded
+    ]
     assert_rows(queries.bpe_round_trip(spark, sample_dir), expected)

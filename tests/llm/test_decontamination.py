@@ -48,8 +48,9 @@ def test_reordered_and_partial_items_are_found_and_clean_texts_left(spark, chanc
     ] * 2
     benchmark = benchmark_of(spark, [(8, item), (7, item), (7, item), (9, None), (None, ""), (10, "x")])
     docs = with_clashes(documents(spark, [case[:2] for case in cases]), "coverage")
-    flagged = rows_of(flag_contaminated(docs, benchmark), "doc_id", "contaminated", "coverage", "item_id", "n_items")
-    assert flagged == in_order((n, True, share, 7, 2) if share else (n, False, 0.0, None, 0) for n, _, share in cases)
+    columns = "doc_id", "contaminated", "coverage", "item_id", "n_items"
+    expected = ((n, True, share, 7, 2) if share else (n, False, 0.0, None, 0) for n, _, share in cases)
+    assert rows_of(flag_contaminated(docs, benchmark), *columns) == in_order(expected)
 
 
 def test_a_benchmark_in_parts_matches_brute_force(spark, chance):
@@ -58,14 +59,16 @@ def test_a_benchmark_in_parts_matches_brute_force(spark, chance):
 
     docs, items = texts(40, 30), texts(12, 15)
     shares = (
-        (doc_id, item_id, sum(tile[2] for tile in plain_tiles(item.split(), doc.split(), 4)) / len(item.split()))
+        (doc_id, item_id, sum(n for *_, n in plain_tiles(item.split(), doc.split(), 4)) / len(item.split()))
         for doc_id, doc in docs
         for item_id, item in items
     )
     found = find_overlaps(documents(spark, docs), benchmark_of(spark, items), part_bytes=150)
-    assert_rows(found.select("doc_key.doc_id", "item_id", "coverage"), [row for row in shares if row[2] >= 0.5])
+    expected = [row for row in shares if row[2] >= 0.5]
+    assert_rows(found.select("doc_key.doc_id", "item_id", "coverage"), expected)
 
 
 def test_empty_tables(spark, no_docs):
     assert flag_contaminated(no_docs, benchmark_of(spark, [(1, "a b c d")])).collect() == []
-    assert not flag_contaminated(documents(spark, [(1, "a b c d")]), benchmark_of(spark, [])).first().contaminated
+    docs = documents(spark, [(1, "a b c d")])
+    assert not flag_contaminated(docs, benchmark_of(spark, [])).first().contaminated

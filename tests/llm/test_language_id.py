@@ -35,7 +35,8 @@ def test_odd_rows_get_a_defined_language(spark, chance):
     assert automata.keys() == SYLLABLES.keys()
 
     rows = [(1, prose(chance, 12, lang).upper(), lang) for lang in SYLLABLES] * 2
-    rows += [(None, prose(chance, 200, "ru") * 3_000, "ru"), (2, None, "und"), (3, "", "und"), (4, "1 — 2", "und")]
+    rows += [(None, prose(chance, 200, "ru") * 3_000, "ru")]
+    rows += [(2, None, "und"), (3, "", "und"), (4, "1 — 2", "und")]
     docs = with_clashes(documents(spark, rows, "truth"), "score")
     found = rows_of(identify_languages(docs, automata).drop("text"), "doc_id", "truth", "lang_pred", "score")
     assert [row[:3] for row in found] == in_order((doc_id, lang, lang) for doc_id, _, lang in rows)

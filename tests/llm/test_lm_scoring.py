@@ -48,7 +48,7 @@ def brute_force(rows, size):
     [(["target", "other", None], 10_000, 1 << 22), (["target", "other"], 30, 3_000), ([None], 30, 1 << 22)],
 )
 def test_scores_match_brute_force(spark, chance, roles, size, block_bytes):
-    texts = [prose(chance, words, lang) + ", so." for words in (3, 40, 300, 5_000) for lang in ("en", "de", "en")]
+    texts = [prose(chance, n, lang) + ", so." for n in (3, 40, 300, 5_000) for lang in ("en", "de", "en")]
     rows = [(*row, roles[place % len(roles)]) for place, row in enumerate(odd_rows(texts))]
     docs = with_clashes(documents(spark, rows, "role"), "score", "in_target")
     scored = cross_entropy_difference(docs, F.col("role") == "target", size, block_bytes=block_bytes)

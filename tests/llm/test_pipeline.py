@@ -26,7 +26,8 @@ def data_folder(spark, tmp_path):
 
 
 def test_every_stage_takes_effect(spark, chance, data_folder):
-    texts, long_text, german = [prose(chance, 60) for _ in range(5)], prose(chance, 30_000), prose(chance, 40, "de")
+    texts = [prose(chance, 60) for _ in range(5)]
+    long_text, german = prose(chance, 30_000), prose(chance, 40, "de")
     rows = [
         *((n, f"{texts[n]}\n{FOOTER}", "en") for n in (0, 1, 2, 2)),
         *((3, text, "en") for text in (None, "", "1234 !")),
@@ -37,12 +38,20 @@ def test_every_stage_takes_effect(spark, chance, data_folder):
         (None, texts[4], None),
     ]
     encoded = corpus_pipeline.run(spark, data_folder(rows))
-    decoded = encoded.withColumn("text", decoded_bytes(F.col("token_ids"), default_vocabulary()).cast("string"))
+    decoding = decoded_bytes(F.col("token_ids"), default_vocabulary())
+    decoded = encoded.withColumn("text", decoding.cast("string"))
     kept = [(0, texts[0]), (1, texts[1]), (2, rows[2][1]), (4, long_text), (7, german), (None, texts[4])]
     expected = [(n, text, len(text), "de" if n == 7 else "en", "score", "coverage") for n, text in kept]
     assert rows_of(decoded, "doc_id", "text", "n_chars", "lang", "score", "coverage") == in_order(expected)
 
 
+def test_a_text_in_an_unlearned_script_is_rejected(spark, chance):
+    rows = [(n, prose(chance, 20_000, lang), lang) for n, lang in enumerate(["en", "de", "ru"])]
+    docs = documents(spark, [*rows, (3, "天気予報 " * 20, None)], "lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(kept.select("doc_id").collect()) == [(0,), (1,), (2,)]
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, data_folder):
     folder = data_folder([])
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -21,11 +21,13 @@ def labels_of(spark, rows):
 def examples(spark, chance):
     rows = [(n, prose(chance, 40) if n % 2 else spam(chance, 40)) for n in range(80)]
     labels = [(n, n % 2) for n in range(82)] + [(None, 1), (3, None), (5, 7), (1, 1)]
-    return with_clashes(documents(spark, [*rows, rows[0], (80, None), (None, "x")]), "label"), labels_of(spark, labels)
+    docs = documents(spark, [*rows, rows[0], (80, None), (None, "x")])
+    return with_clashes(docs, "label"), labels_of(spark, labels)
 
 
 def test_ratios_compare_the_smoothed_shares():
-    ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([1])], np.array([True, True, False]), 3)
+    features = [np.array([0, 1]), np.array([0]), np.array([1])]
+    ratios = log_count_ratios(features, np.array([True, True, False]), 3)
     assert ratios == pytest.approx([np.log((3 / 5) / (1 / 3)), np.log((2 / 5) / (2 / 3)), 0])
 
 
@@ -48,17 +50,20 @@ def test_new_and_odd_texts_are_scored(spark, chance, examples, no_docs):
 
 def test_the_sample_is_bounded_and_free_of_the_partitioning(examples):
     docs, labels = examples
-    one, other = (fit_quality(docs.repartition(n), labels, sample_rows=30, sample_features=500) for n in (1, 5))
+    bounds = {"sample_rows": 30, "sample_features": 500}
+    one, other = (fit_quality(docs.repartition(n), labels, **bounds) for n in (1, 5))
     assert np.array_equal(one.weights, other.weights) and 0 < np.count_nonzero(one.ratios) <= 500
 
 
 @pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([(1, 0)], 0, 0.2)])
 def test_too_few_classes(spark, labels, low, high):
     docs = documents(spark, [(1, "some text"), (2, "other words")])
-    assert all(low <= row.score <= high for row in score_quality(docs, fit_quality(docs, labels_of(spark, labels))).collect())
+    scored = score_quality(docs, fit_quality(docs, labels_of(spark, labels)))
+    assert all(low <= row.score <= high for row in scored.collect())
 
 
 def test_held_out_labels_of_both_classes_are_predicted(spark, sample_dir):
-    found = queries.quality_classifier(spark, sample_dir).join(load_table(spark, sample_dir, "labels"), "doc_id")
+    labels = load_table(spark, sample_dir, "labels")
+    found = queries.quality_classifier(spark, sample_dir).join(labels, "doc_id")
     shares = dict(found.where("held_out").groupBy("quality").agg(F.avg("predicted")).collect())
     assert shares[0] < 0.1 and shares[1] > 0.97

@@ -23,7 +23,7 @@ def brute_force(rows, queries, k):
     def score(asked, words):
         damping = 1.2 * (0.25 + 0.75 * words.total() / mean_length)
         shared = ((holders[word], words[word]) for word in asked.keys() & words.keys())
-        parts = (math.log1p((len(docs) - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + damping) for df, tf in shared)
+        parts = (math.log((len(docs) + 1) / (df + 0.5)) * tf * 2.2 / (tf + damping) for df, tf in shared)
         return math.fsum(parts)
 
     for query_id, text in set(queries):
@@ -42,13 +42,15 @@ def test_results_match_brute_force(spark, chance, k, size, block_docs):
     rows = odd_rows([*texts, *texts[5:7] * 15, prose(chance, 20_000)])
     queries = rows[:12] + rows[-14:] + [(500, "th"), (501, "unheard")]
     index = build_index(with_clashes(documents(spark, rows), "terms"), size, block_docs)
-    found = search(index, with_clashes(as_queries(documents(spark, queries)), "rank"), k, batch_bytes=4 * size)
+    asking = with_clashes(as_queries(documents(spark, queries)), "rank")
+    found = search(index, asking, k, batch_bytes=4 * size)
     assert_rows(found, brute_force(rows, queries, k), tolerance=1e-5)
 
 
 def test_blocks_that_cannot_beat_the_threshold_are_not_scored():
     def block(first_id, impact):
-        return Block(np.arange(8) + first_id, np.array([0]), np.array([0, 8]), np.arange(8), np.full(8, impact))
+        places = np.arange(8)
+        return Block(places + first_id, np.array([0]), np.array([0, 8]), places, np.full(8, impact))
 
     hits = top_hits([block(50, 9.0), block(20, 8.0), block(30, 9.0)], np.array([0]), np.array([0, 1]), k=2)
     assert hits.doc_ids.tolist() == [[30, 31]] and hits.fully_scored == 16

@@ -60,7 +60,8 @@ def test_no_link_is_lost_in_a_crowd(spark, chance, radius, crowd_size):
     prints = {vary(centre, range(64), flips) for centre in centres for flips in (0, 1, 4, 5)}
     prints |= {vary(centres[0], range(40, 64), chance.randrange(12)) for _ in range(400)}
     table = spark.createDataFrame([(one,) for one in prints], "fingerprint long")
-    assert classes(prints, link_fingerprints(table, radius, crowd_size).collect()) == brute_classes(prints, radius)
+    links = link_fingerprints(table, radius, crowd_size).collect()
+    assert classes(prints, links) == brute_classes(prints, radius)
 
 
 def test_components_match_brute_force_and_one_row_of_each_stays(spark, rows):

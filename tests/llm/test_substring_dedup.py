@@ -27,7 +27,7 @@ def test_suffixes_come_out_sorted(strings):
 
 def brute_force(rows, width):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    uses = Counter(data[start : start + width] for _, data in encoded for start in range(len(data) - width + 1))
+    uses = Counter(data[at : at + width] for _, data in encoded for at in range(len(data) - width + 1))
     for doc_id, data in encoded:
         removed = [False] * len(data)
         for start in range(len(data) - width + 1):
@@ -51,7 +51,8 @@ def test_removed_bytes_match_brute_force(spark, chance, min_bytes, array_segment
     texts += [border[600:750], border[750:900], border[600:900], prose(chance, 100 * min_bytes, "de")]
     rows = odd_rows(texts)
     cut = remove_repeated_substrings(with_clashes(documents(spark, rows), "spans"), min_bytes, array_segments)
-    assert rows_of(cut, "doc_id", "n_bytes", "n_removed", "spans", "kept") == in_order(brute_force(rows, min_bytes))
+    found = rows_of(cut, "doc_id", "n_bytes", "n_removed", "spans", "kept")
+    assert found == in_order(brute_force(rows, min_bytes))
 
 
 def test_an_empty_table_stays_empty(no_docs):
