@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.llm.bpe import encode_documents
 from obsgrid.llm.decontamination import flag_contaminated
-from obsgrid.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from obsgrid.llm.language_id import fit_languages, identify_languages
 from obsgrid.llm.line_dedup import drop_common_lines
 from obsgrid.llm.queries import default_vocabulary
 from obsgrid.llm.simhash import drop_near_duplicates
@@ -19,13 +19,12 @@ from obsgrid.sources.tables import load_table, write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the documents that are in none of them.
+    """Learn the languages from the labelled documents, and drop those whose language cannot be told.
 
-    Those are the texts that are null or have no letter, or all if no document has a `lang`. A null `lang`
-    is filled with the prediction. Repeated rows stay.
+    A document stays if one language is likelier than all others together. A text that is null or has no
+    letter goes, and so do all if none has a `lang`. A null `lang` is filled in. Repeated rows stay.
     """
-    identified = identify_languages(_boxed(docs), fit_languages(docs))
-    kept = identified.where(F.col("lang_pred") != UNDETERMINED)
+    kept = identify_languages(_boxed(docs), fit_languages(docs)).where(F.col("score") > 0.5)
     return _unboxed(kept, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
