@@ -4,6 +4,10 @@ Nearby stations share their weather, so the difference between two of them is st
 moved or gets a new instrument. A step that shows against most neighbours is the station's own.
 This is pairwise comparison as in Menne and Williams, "Homogenization of Temperature Series via
 Pairwise Comparisons" (2009), with a moving two-sample test to find the steps.
+
+A witness is a panel of the stations of one site. While a site has few stations, each is a panel of its
+own. In a crowd they are dealt into a fixed number of panels that speak by their daily composites, so
+every neighbour counts, and yet a station's witnesses are bounded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import is_mapped
 from obsgrid.functions.times import day_of, month_key, month_number
+from obsgrid.operators.ordering import number_rows
 from obsgrid.operators.spatial import CUBE, neighbours_within, with_cube, with_position
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint
@@ -22,7 +27,9 @@ _FEWEST_MONTHS = 3
 # A day's difference is never truer than this, in degrees, however steady a few months look.
 _DAILY_NOISE = 0.5
 _FEWEST_WITNESSES = 2
-_SITES_PER_RADIUS = 5
+_SITES_PER_RADIUS = 4
+_PANELS_PER_SITE = 6
+_LEVELLING_PASSES = 3
 
 
 def homogenized_series(
@@ -31,16 +38,20 @@ def homogenized_series(
     """Each station's monthly `dry_bulb` with its `adjusted` value, on the level of its latest years.
 
     `shift` is the size of the step in the month where one begins, `adjustment` the sum of all later
-    steps, and `witnesses` the number of neighbours against which the month could be tested. A step
-    counts against a neighbour if it is `threshold` standard errors high.
+    steps, and `witnesses` the number of panels against which the month could be tested. A step
+    counts against a panel if it is `threshold` standard errors high.
     """
     stays = checkpoint(
         readings.groupBy("station", day_of(F.col("ts")).alias("day"), *LOCATION).agg(
             F.sum("dry_bulb").alias("total"), F.count("dry_bulb").alias("numbers")
         )
     ).where(F.col("numbers") > 0)
-    series = checkpoint(_monthly_series(stays))
-    evidence = _evidence(_differences(series, _witnesses(stays, radius_km)), threshold)
+    total, numbers = F.sum("total").alias("total"), F.sum("numbers").alias("numbers")
+    days = stays.groupBy("station", "day").agg(total, numbers, (total / numbers).alias("value"))
+    series = days.groupBy("station", _month()).agg((total / numbers).alias("dry_bulb"))
+    members = _panel_members(stays, radius_km)
+    differences = _differences(_levelled(days, members), _witnesses(members, radius_km))
+    evidence = _evidence(differences, threshold)
 
     in_time = Window.partitionBy("station").orderBy(month_number(F.col("month")))
     claim = F.when(F.col("strength").isNotNull(), F.struct("strength", "month"))
@@ -53,56 +64,79 @@ def homogenized_series(
         .withColumn("adjustment", F.coalesce(later_steps, F.lit(0.0)))
         .withColumn("adjusted", F.col("dry_bulb") + F.col("adjustment"))
         .fillna({"witnesses": 0})
-        .drop("days", "strength")
+        .drop("strength")
     )
 
 
-def _monthly_series(stays: DataFrame) -> DataFrame:
-    """Per station and month, the mean `dry_bulb`, and `days`, which maps each day to its mean."""
-    total, numbers = F.sum("total").alias("total"), F.sum("numbers").alias("numbers")
-    days = stays.groupBy("station", "day").agg(total, numbers)
-    day_mean = F.struct(F.day("day"), F.col("total") / F.col("numbers"))
-    return days.groupBy("station", month_key(F.col("day")).alias("month")).agg(
-        (total / numbers).alias("dry_bulb"), F.map_from_entries(F.collect_list(day_mean)).alias("days")
-    )
-
+def _month() -> Column:
+    return month_key(F.col("day")).alias("month")
 
-def _witnesses(stays: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each `station` with a `witness` from every site in reach.
 
-    Stations of one site tend to be changed together, so the site speaks with one voice, that of its
-    longest record. Sites are small near the station and larger further off. That bounds a station's
-    witnesses to about 200, however crowded the sites are.
-    """
+def _panel_members(stays: DataFrame, radius_km: float) -> DataFrame:
+    """Each station that is on the globe, with its latest location, its `days` of record and its `panel`."""
     homes = (
         stays.where(is_mapped(F.col("lat"), F.col("lon")))
         .groupBy("station")
         .agg(F.count("*").alias("days"), F.max(F.struct("day", *LOCATION)).alias("home"))
+        .select("station", "days", "home.lat", "home.lon")
     )
-    homes = checkpoint(homes.select("station", "days", "home.lat", "home.lon"))
+    placed = with_cube(with_position(homes), radius_km / _SITES_PER_RADIUS)
+    panel = F.struct(*CUBE, (F.col("seq") % _PANELS_PER_SITE).alias("number")).alias("panel")
+    return checkpoint(number_rows(placed, CUBE, ["days", "station"]).select(*homes.columns, panel))
 
-    def from_sites_within(reach_km: float) -> DataFrame:
-        sites = with_cube(with_position(homes), reach_km / _SITES_PER_RADIUS).groupBy(*CUBE)
-        longest = sites.agg(F.max(F.struct("days", "station", *LOCATION)).alias("longest"))
-        pairs = neighbours_within(homes, longest.select("longest.*"), reach_km)
-        return pairs.select("station", F.col("neighbour_station").alias("witness"))
 
-    near, far = from_sites_within(radius_km / _SITES_PER_RADIUS), from_sites_within(radius_km)
-    return near.union(far).where(F.col("station") != F.col("witness")).distinct()
+def _levelled(days: DataFrame, members: DataFrame) -> DataFrame:
+    """The members' daily `value`s, each station's shifted by a constant to the level of its panel.
 
+    A composite would otherwise jump whenever a warmer or colder member starts or stops reporting.
+    """
+    values = checkpoint(days.join(members, "station").select("station", "panel", "day", "value"))
+    for _ in range(_LEVELLING_PASSES):
+        composites = values.groupBy("panel", "day").agg(
+            F.avg("value").alias("composite"), F.count("*").alias("voices")
+        )
+        shared = checkpoint(composites.where(F.col("voices") > 1))
+        if shared.isEmpty():
+            break
+        excess = F.avg(F.col("value") - F.col("composite")).alias("excess")
+        excesses = checkpoint(values.join(shared, ["panel", "day"]).groupBy("station").agg(excess))
+        levelled = F.col("value") - F.coalesce("excess", F.lit(0.0))
+        shifted = values.join(excesses, "station", "left").withColumn("value", levelled)
+        values = checkpoint(shifted.drop("excess"))
+    return values
 
-def _differences(series: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """Per pair and month, the mean `difference` over the `days` on which both reported.
 
-    Means of different days would differ by the weather as well.
+def _witnesses(members: DataFrame, radius_km: float) -> DataFrame:
+    """Pair each `station` with every `witness` in reach: a panel, placed where its longest record is."""
+    panels = members.groupBy("panel").agg(F.max(F.struct("days", *LOCATION)).alias("longest"))
+    pairs = neighbours_within(members, panels.select("panel", "longest.*"), radius_km)
+    return pairs.select("station", F.col("neighbour_panel").alias("witness"))
+
+
+def _differences(values: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """Per station, witness and month, the mean `difference` over the `days` on which both reported.
+
+    Means of different days would differ by the weather as well. A station is left out of its own panel.
     """
-    theirs = series.select(F.col("station").alias("witness"), "month", F.col("days").alias("theirs"))
-    daily = F.map_zip_with("days", "theirs", lambda _day, own, other: own - other)
-    total = F.aggregate("daily", F.lit(0.0), lambda so_far, difference: so_far + difference)
+
+    def by_day(value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(F.day("day"), value)))
+
+    def difference(_day: Column, own: Column, theirs: Column) -> Column:
+        itself = (F.col("panel") == F.col("witness")).cast("int")
+        return own - F.try_divide(theirs["total"] - itself * own, theirs["voices"] - itself)
+
+    series = values.groupBy("station", "panel", _month()).agg(by_day(F.col("value")).alias("own"))
+    sums = values.groupBy(F.col("panel").alias("witness"), "day").agg(
+        F.struct(F.sum("value").alias("total"), F.count("*").alias("voices")).alias("sum")
+    )
+    composites = checkpoint(sums.groupBy("witness", _month()).agg(by_day(F.col("sum")).alias("theirs")))
+    daily = F.array_compact(F.map_values(F.map_zip_with("own", "theirs", difference)))
+    total = F.aggregate("daily", F.lit(0.0), lambda so_far, one: so_far + one)
     return (
         series.join(witnesses, "station")
-        .join(theirs, ["witness", "month"])
-        .select("station", "witness", "month", F.array_compact(F.map_values(daily)).alias("daily"))
+        .join(composites, ["witness", "month"])
+        .select("station", "witness", "month", daily.alias("daily"))
         .withColumns({"days": F.size("daily"), "difference": F.try_divide(total, F.size("daily"))})
         .where(F.col("days") > 0)
     )

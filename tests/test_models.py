@@ -156,6 +156,22 @@ def test_a_stations_own_jumps_are_removed_and_a_shared_one_is_not(raw):
     assert (series[series.station == "LONELY"].witnesses == 0).all()
 
 
+def test_a_jump_is_found_although_the_longest_neighbour_does_not_overlap_it(raw):
+    chance = np.random.default_rng(3)
+    months = pd.date_range("1980-01-01", periods=240, freq="MS")
+    weather = chance.normal(50, 5, 240)
+
+    def record(station, first, last, level):
+        values = weather + level + chance.normal(0, 0.3, 240)
+        return [row(station, months[at], 45, 7, dry_bulb=values[at]) for at in range(first, last)]
+
+    rows = record("OLD", 0, 180, 0) + record("MOVED", 190, 240, 4.0 * (np.arange(240) >= 215))
+    rows += [one for n in range(20) for one in record(f"N{n}", 190 + n, 240 - n // 2, 2 * n)]
+    series = homogenization.homogenized_series(station_readings(raw(rows)))
+    found = series.dropna(subset="shift").select("station", "month", "shift")
+    assert_rows(found, [("MOVED", f"{months[215]:%Y-%m}", 4)], tolerance=0.4)
+
+
 def test_homogenizing_keeps_every_station_month(spark, data_dir):
     sql = f"""{WITH_READINGS} SELECT station, month, avg(dry_bulb) AS dry_bulb
         FROM stationed WHERE dry_bulb IS NOT NULL GROUP BY ALL"""
