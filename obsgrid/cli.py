@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from obsgrid.functions.fields import select_measures
-from obsgrid.operators.manifest import DEFAULT_FILE_COUNT, DEFAULT_YEAR
-from obsgrid.plans import acquisition, analysis, products
+from obsgrid.operators.manifest import DEFAULT_FILE_COUNT, DEFAULT_YEAR, FIRST_YEAR, LAST_YEAR
+from obsgrid.plans import acquisition, analysis, cleaning, compaction, products
 from obsgrid.schema import DEFAULT_REQUEST
 from obsgrid.session import build_session
 from obsgrid.sources.downloads import OK, WEB_SCHEMES, Network
-from obsgrid.streaming import arrivals, landing
+from obsgrid.streaming import cycle, landing
 
 _ANALYSES = {
     "analyse": (analysis.analyse_archives, "zip archives to readings, series and map layers"),
@@ -30,14 +30,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _acquire(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    hosts = Network(arguments.connections, schemes=(*WEB_SCHEMES, *arguments.allow_scheme))
     report = acquisition.acquire_year(
         spark,
         arguments.base_url,
         arguments.output,
         arguments.year,
         arguments.num_files,
-        hosts,
+        _network(arguments),
         arguments.seed,
     ).first()
     if report.status != OK:
@@ -47,6 +46,28 @@ def _acquire(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    base_urls = spark.createDataFrame([(url,) for url in arguments.base_url], "base_url string")
+    years = range(arguments.first_year, arguments.last_year + 1)
+    hosts = _network(arguments)
+    report = analysis.backfill_hosts(base_urls, years, arguments.output, hosts, arguments.fields)
+    published = report.where("status = 'published'").count()
+    print(f"{arguments.output}: {published} of {report.count()} years published")
+    return 0 if published else 1
+
+
+def _clean(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    report = cleaning.clean_temperatures(spark.read.parquet(arguments.input), arguments.output)
+    print(f"{arguments.output}: {report.count()} location-months")
+    return 0
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for year in compaction.compact_readings(spark, arguments.table).collect():
+        print(f"{year.data_year}: {year.files_before} files, now {year.files_after}")
+    return 0
+
+
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job, _ = _ANALYSES[arguments.job]
     result = job(spark, arguments.input, arguments.output, arguments.fields)
@@ -65,10 +86,14 @@ def _draw(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     archives = landing.watch_archives(spark, arguments.input)
     trigger = landing.UNTIL_DRAINED if arguments.once else landing.EVERY_MINUTE
-    arrivals.refresh_maps(archives, arguments.output, arguments.fields, trigger).awaitTermination()
+    cycle.analyse_arrivals(archives, arguments.output, arguments.fields, trigger).awaitTermination()
     return 0
 
 
+def _network(arguments: argparse.Namespace) -> Network:
+    return Network(arguments.connections, schemes=(*WEB_SCHEMES, *arguments.allow_scheme))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -88,16 +113,35 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    acquire = jobs.add_parser("acquire", help="draw files of a year and publish them as a zip")
+    online = argparse.ArgumentParser(add_help=False)
+    online.add_argument("--connections", type=int, default=Network.connections)
+    online.add_argument("--allow-scheme", action="append", default=[], help="besides http(s)")
+
+    acquire = jobs.add_parser("acquire", parents=[online], help="draw files of a year and publish a zip")
     acquire.add_argument("base_url", help="the folder above the years on the host")
     acquire.add_argument("output")
     acquire.add_argument("--year", type=int, default=DEFAULT_YEAR)
     acquire.add_argument("--num-files", type=int, default=DEFAULT_FILE_COUNT)
     acquire.add_argument("--seed", type=int, default=0)
-    acquire.add_argument("--connections", type=int, default=Network.connections)
-    acquire.add_argument("--allow-scheme", action="append", default=[], help="besides http(s)")
     acquire.set_defaults(run=_acquire)
 
+    backfill = jobs.add_parser("backfill", parents=[online], help="publish and analyse all years of hosts")
+    backfill.add_argument("base_url", nargs="+", help="the folder above the years on each host")
+    backfill.add_argument("output")
+    backfill.add_argument("--first-year", type=int, default=FIRST_YEAR)
+    backfill.add_argument("--last-year", type=int, default=LAST_YEAR)
+    backfill.add_argument("--fields", type=_field_request, default=DEFAULT_REQUEST)
+    backfill.set_defaults(run=_backfill)
+
+    clean = jobs.add_parser("clean", help="raw rows to checked temperatures, series and a map")
+    clean.add_argument("input", help="a Parquet table of raw rows")
+    clean.add_argument("output")
+    clean.set_defaults(run=_clean)
+
+    compact = jobs.add_parser("compact", help="turn a table's many small files into few")
+    compact.add_argument("table", help="a table that deliveries were appended to")
+    compact.set_defaults(run=_compact)
+
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("input")
     shared.add_argument("output")
@@ -112,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     draw.add_argument("--zoom", type=int, default=1, help="images along each side of the world")
     draw.set_defaults(run=_draw)
 
-    watch = jobs.add_parser("watch", parents=[shared], help="keep maps current as archives land")
+    watch = jobs.add_parser("watch", parents=[shared], help="analyse archives as they land or change")
     watch.add_argument("--once", action="store_true", help="stop when nothing is left to read")
     watch.set_defaults(run=_watch)
     return parser

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from obsgrid.functions.geo import EARTH_RADIUS_KM, surface_km
 from obsgrid.operators import boxes
 from obsgrid.operators.boxes import AXES, ROUNDING_KM
-from obsgrid.operators.spatial import CUBE, ROOT_SIDE_KM, km_apart, with_cube, with_cubes_in_reach, with_position
+from obsgrid.operators.spatial import (
+    CUBE,
+    ROOT_SIDE_KM,
+    km_apart,
+    with_cube,
+    with_cubes_in_reach,
+    with_position,
+)
 from obsgrid.schema import LOCATION
 from obsgrid.session import checkpoint
 

@@ -61,7 +61,7 @@ def neighbour_medians(
         if crowded.isEmpty():
             break
         side /= 4
-        centres, candidates = _split(centres.join(crowded, tile, "left_semi"), candidates, tile, side, radius_km)
+        centres, candidates = _split(centres.join(crowded, tile, "semi"), candidates, tile, side, radius_km)
     centres, candidates = (reduce(DataFrame.unionByName, levels) for levels in zip(*settled))
 
     middles = _middle_values(centres, candidates, tile, chord_km(radius_km) ** 2, block_rows)
@@ -89,7 +89,7 @@ def _split(
 ) -> tuple[DataFrame, DataFrame]:
     """The centres in tiles of a smaller side, and the candidates that these tiles need."""
     parent, reach = F.struct(*tile), chord_km(radius_km)
-    centres = checkpoint(with_cube(centres.withColumn("parent", parent).withColumn("side", F.lit(side)), side))
+    centres = checkpoint(with_cube(centres.withColumns({"parent": parent, "side": F.lit(side)}), side))
     bounds = broadcast_if_small(centres.groupBy("parent", *tile).agg(boxes.bounding_box().alias("box")))
     copies = candidates.select(parent.alias("parent"), *AXES, "value").join(bounds, "parent")
     copies = copies.where(boxes.km_to_box(F.col("box")) <= reach + ROUNDING_KM)

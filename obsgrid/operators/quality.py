@@ -1,12 +1,13 @@
 """Quality control: what is missing, impossible, jumpy or frozen in a station's record."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.cells import coerce_numeric
-from obsgrid.functions.times import DAY, HOUR, day_of, month_key, month_start, seconds_between
+from obsgrid.functions.times import DAY, HOUR, clock_seconds, day_of, month_key, month_start, seconds_between
 from obsgrid.operators.means import aggregate_fields
 from obsgrid.operators.readings import drop_header_rows, station_readings, where_parsed
 from obsgrid.operators.series import runs, with_adjacent
@@ -15,12 +16,14 @@ from obsgrid.schema import (
     DEW_POINT,
     DRY_BULB,
     HUMIDITY,
+    LOCATION,
     WET_BULB,
     WIND_DIRECTION,
     WIND_GUST,
     WIND_SPEED,
     Measure,
 )
+from obsgrid.session import checkpoint
 
 # The physical rules by name, each as the case that breaks it.
 PHYSICAL_RULES = {
@@ -33,6 +36,11 @@ PHYSICAL_RULES = {
 }
 _RULE_MEASURES = (DEW_POINT, DRY_BULB, WET_BULB, HUMIDITY, WIND_DIRECTION, WIND_SPEED, WIND_GUST)
 
+# What can be wrong with a temperature, in the order in which it is tested.
+DUPLICATE, IMPOSSIBLE, SPIKE, STUCK = "duplicate", "impossible", "spike", "stuck"
+# A little beyond the coldest and the hottest air ever measured, in degrees Fahrenheit.
+_POSSIBLE_TEMPERATURES = (-130, 135)
+
 
 def check_rules(rows: DataFrame) -> DataFrame:
     """The raw readings with a verdict per rule, and the comma-separated `broken_rules`.
@@ -122,9 +130,7 @@ def temperature_spikes(
     readings: DataFrame, jump: float = 20.0, reach_seconds: int = 3 * HOUR
 ) -> DataFrame:
     """Temperatures more than `jump` degrees above, or below, both of their close neighbours."""
-    points = with_adjacent(temperature_points(readings), ["station"], "dry_bulb", reach_seconds)
-    rise, fall = (F.col("dry_bulb") - F.col(f"{side}.value") for side in ("previous", "next"))
-    return points.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump))).select(
+    return _spikes(temperature_points(readings), jump, reach_seconds).select(
         "station",
         "ts",
         "dry_bulb",
@@ -139,6 +145,37 @@ def stuck_sensor_runs(readings: DataFrame, min_points: int = 8) -> DataFrame:
     return found.select("station", "first_ts", "last_ts", "points", "dry_bulb")
 
 
+def temperature_faults(
+    readings: DataFrame, jump: float = 20.0, reach_seconds: int = 3 * HOUR, min_stuck: int = 8
+) -> DataFrame:
+    """The `row_id` and first `fault` of each reading that has one. All have a station, time and temperature.
+
+    Of the readings of one station and time, all but the latest delivery are duplicates. A temperature is
+    impossible beyond the records, or below the wet bulb or dew point. Spikes and stuck sensors are then both
+    looked for in the series of the remaining ones.
+    """
+    moment, dry_bulb = ["station", "ts"], F.col("dry_bulb")
+    ranking = F.struct("landed_at", "dry_bulb", "wet_bulb", "dew_point", *LOCATION, "row_id")
+    firsts = readings.groupBy(*moment).agg(F.max(ranking).alias("first"), F.count("*").alias("copies"))
+    is_warmest = dry_bulb == F.greatest(dry_bulb, "wet_bulb", "dew_point")
+    is_possible = dry_bulb.between(*_POSSIBLE_TEMPERATURES) & is_warmest
+    firsts = firsts.select(*moment, "copies", "first.*").withColumn("is_possible", is_possible)
+    firsts = checkpoint(firsts.select(*moment, "copies", "dry_bulb", "row_id", "is_possible"))
+
+    contested = firsts.where(F.col("copies") > 1).select(*moment, F.col("row_id").alias("winner"))
+    duplicates = readings.join(contested, moment).where(F.col("row_id") != F.col("winner"))
+    points = firsts.where("is_possible")
+    found = {
+        DUPLICATE: duplicates,
+        IMPOSSIBLE: firsts.where(~F.col("is_possible")),
+        SPIKE: _spikes(points, jump, reach_seconds),
+        # A spike differs from both its neighbours, so it is never stuck as well.
+        STUCK: _within(points, runs(points, ["station"], ["dry_bulb"], DAY, min_stuck)),
+    }
+    labelled = (rows.select("row_id", F.lit(name).alias("fault")) for name, rows in found.items())
+    return reduce(DataFrame.union, labelled)
+
+
 def daily_summary_reconciliation(rows: DataFrame) -> DataFrame:
     """Whether the extremes that a station reports for a day enclose its own hourly readings."""
     reported = [
@@ -164,5 +201,22 @@ def daily_summary_reconciliation(rows: DataFrame) -> DataFrame:
     return days.where(anything).withColumn("verdict", verdict)
 
 
+def _spikes(points: DataFrame, jump: float, reach_seconds: int) -> DataFrame:
+    flanked = with_adjacent(points, ["station"], "dry_bulb", reach_seconds)
+    rise, fall = (F.col("dry_bulb") - F.col(f"{side}.value") for side in ("previous", "next"))
+    return flanked.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
+
+
+def _within(points: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The points inside a stretch of their station. They meet by the hour, which few stretches share."""
+
+    def hour(ts: str) -> Column:
+        return F.floor(clock_seconds(F.col(ts)) / HOUR)
+
+    hourly = stretches.withColumn("hour", F.explode(F.sequence(hour("first_ts"), hour("last_ts"))))
+    met = points.withColumn("hour", hour("ts")).join(hourly, ["station", "dry_bulb", "hour"])
+    return met.where(F.col("ts").between(F.col("first_ts"), F.col("last_ts")))
+
+
 def _months_apart(earlier: str, later: str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -70,22 +70,28 @@ def _links(pairs: DataFrame, members: DataFrame, side: float, radius_km: float)
         smaller = checkpoint(_summaries(members, "parent").drop("cube"))
         pairs = crowded
         for end in ("one", "other"):
-            spread = pairs.withColumn("parent", F.col(end)["cube"]).repartition(task_count(pairs.sparkSession))
+            spread = _spread(pairs).withColumn("parent", F.col(end)["cube"])
             pairs = spread.join(smaller, "parent").withColumn(end, F.col("summary")).drop("parent", "summary")
 
 
 def _compared(pairs: DataFrame, members: DataFrame, radius_km: float) -> DataFrame:
-    spread = pairs.repartition(task_count(pairs.sparkSession))
-    near_side = spread.withColumn("cube", F.col("one.cube")).join(members, "cube")
+    near_side = _spread(pairs).withColumn("cube", F.col("one.cube")).join(members, "cube")
     far_side = members.select(F.col("cube").alias("far_cube"), F.struct(*LOCATION).alias("far"))
-    touching = (F.col("other.cube") == F.col("far_cube")) & (km_apart(F.struct(*LOCATION), F.col("far")) <= radius_km)
+    is_close = km_apart(F.struct(*LOCATION), F.col("far")) <= radius_km
+    touching = (F.col("other.cube") == F.col("far_cube")) & is_close
     return near_side.join(far_side, touching, "left_semi").select(*_ENDS)
 
 
+def _spread(pairs: DataFrame) -> DataFrame:
+    """The pairs are few, but each is about to become many rows."""
+    return pairs.repartition(task_count(pairs.sparkSession))
+
+
 def _in_cubes(positioned: DataFrame, side: float) -> DataFrame:
     return with_cube(positioned, side).withColumn("cube", F.struct(*CUBE)).drop(*CUBE)
 
 
 def _summaries(members: DataFrame, *also_by: str) -> DataFrame:
-    parts = F.count("*").alias("held"), F.min(F.struct(*LOCATION)).alias("least"), boxes.bounding_box().alias("box")
+    least, box = F.min(F.struct(*LOCATION)), boxes.bounding_box()
+    parts = F.count("*").alias("held"), least.alias("least"), box.alias("box")
     return members.groupBy("cube", *also_by).agg(F.struct("cube", *parts).alias("summary"))

@@ -226,13 +226,15 @@ def _page_record(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def _next_run(spark: SparkSession, folder: str) -> int:
-    return 1 + max((int(path.rpartition("=")[2]) for path in matching_paths(spark, f"{folder}/run=*")), default=0)
+    earlier = matching_paths(spark, f"{folder}/run=*")
+    return 1 + max((int(path.rpartition("=")[2]) for path in earlier), default=0)
 
 
 def _pack_pages(pages: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:
     """Write each page's zip, and return its record."""
     pages = pages.withColumn("target", page_archive())
-    listed = checkpoint(file_urls(pages).select("target", "url").distinct().join(outcomes.drop("content"), "url"))
+    urls = file_urls(pages).select("target", "url").distinct()
+    listed = checkpoint(urls.join(outcomes.drop("content"), "url"))
     is_ok = F.col("status") == OK
     _pack(last_of_each_name(listed.where(is_ok), ["target"]), outcomes.where(is_ok), folder, also=pages)
     counts = listed.groupBy("target").agg(
@@ -292,7 +294,8 @@ def _with_last_flags(runs: DataFrame, **keys: str) -> DataFrame:
     """Add each named flag, which tells whether a run is the last one with its value of that key."""
     labelled = [F.col(key).alias(flag) for flag, key in keys.items()]
     claims = runs.unpivot(["requested_at", "run_id"], labelled, "flag", "key")
-    last = claims.groupBy("flag", "key").agg(F.max(F.struct("requested_at", "run_id"))["run_id"].alias("run_id"))
+    latest = F.max(F.struct("requested_at", "run_id"))
+    last = claims.groupBy("flag", "key").agg(latest["run_id"].alias("run_id"))
     flags = last.groupBy("run_id").agg(*(F.bool_or(F.col("flag") == flag).alias(flag) for flag in keys))
     return runs.join(flags, "run_id", "left").fillna(False, list(keys))
 

@@ -150,11 +150,13 @@ def backfill_hosts(
 
     averages = [F.avg(measure.name).alias(measure.name) for measure in measures]
     locations = means.series_months(series).groupBy("archive_path", *LOCATION).agg(*averages)
-    histories = read_table(spark, f"{output}/readings", "archive_path string, readings array<struct<ts: timestamp_ntz>>")
+    times_only = "archive_path string, readings array<struct<ts: timestamp_ntz>>"
+    histories = read_table(spark, f"{output}/readings", times_only)
     dated = F.sum(F.size(F.array_compact("readings.ts"))).alias("readings")
-    found = wanted.withColumn("archive_path", page_archive()).join(published_pages(spark, output), "url", "left")
-    for per_archive in (histories.groupBy("archive_path").agg(dated), locations.groupBy("archive_path").agg(*averages)):
-        found = found.join(per_archive, "archive_path", "left")
+    found = wanted.join(published_pages(spark, output), "url", "left")
+    found = found.withColumn("archive_path", page_archive())
+    for rows, figures in ((histories, [dated]), (locations, averages)):
+        found = found.join(rows.groupBy("archive_path").agg(*figures), "archive_path", "left")
     is_published = F.col("files_listed").isNotNull()
     report = found.select(
         "base_url",

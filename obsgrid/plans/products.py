@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import coerce_numeric
 from obsgrid.functions.fields import layer_title, select_measures
 from obsgrid.functions.urls import file_stem
+from obsgrid.models.donors import fill_days
 from obsgrid.models.kriging import fit_kriging, kriged_grid
 from obsgrid.models.patterns import anomaly_patterns
 from obsgrid.operators.heatmaps import heatmap_points, heatmap_scale
@@ -62,6 +63,12 @@ def draw_maps(
     return listed.withColumnRenamed("target", "path")
 
 
+def store_filled_days(rows: DataFrame, output: str) -> DataFrame:
+    """Write each location's daily temperatures to `days`; one that `is_filled` comes from its neighbours."""
+    days = fill_days(on_globe(dated_readings(rows, [DRY_BULB])))
+    return write_table(days.withColumn("is_filled", F.col("donors") > 0), f"{output}/days")
+
+
 def store_anomaly_patterns(rows: DataFrame, output: str) -> DataFrame:
     """Write the leading anomaly patterns to `loadings`, and a map layer of each to `scores`."""
     patterns = anomaly_patterns(monthly_means(on_globe(dated_readings(rows, [DRY_BULB])), [DRY_BULB]))

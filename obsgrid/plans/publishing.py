@@ -130,4 +130,5 @@ def read_monthly_means(
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     columns = [*CELLS, "data_year", "landed_at"]
     require_columns(rows, columns)
-    return drop_header_rows(rows).selectExpr(*columns, f"pmod(hash(station), {buckets}) as bucket_of_{buckets}")
+    bucket = f"pmod(hash(station), {buckets}) as bucket_of_{buckets}"
+    return drop_header_rows(rows).selectExpr(*columns, bucket)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsgrid.operators import climate, distributions, series
+from obsgrid.plans import products
 from obsgrid.queries import common
-from obsgrid.queries.common import THREE_MEANS, WITH_MEANS, WITH_READINGS
+from obsgrid.queries.common import IS_MAPPED, THREE_MEANS, WITH_MEANS, WITH_READINGS, km_sql
+from obsgrid.session import new_folder
 
 _WITH_DAYS = f"""{WITH_READINGS},
 days AS (
@@ -157,3 +159,31 @@ frost AS (
 SELECT station, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INT) AS days,
        min(low) AS min_value
 FROM frost GROUP BY station, spell HAVING count(*) >= 3"""
+
+
+def fill_days_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each location's daily temperatures, with missing days estimated from nearby locations."""
+    rows = common.observations(spark, data_dir)
+    return products.store_filled_days(rows, new_folder(spark, "filled")).drop("is_filled")
+
+
+FILL_DAYS_FROM_NEIGHBOURS_SQL = f"""{WITH_READINGS},
+observed AS (
+    SELECT lat, lon, CAST(ts AS DATE) AS day, avg(dry_bulb) AS dry_bulb
+    FROM dated WHERE {IS_MAPPED} AND dry_bulb IS NOT NULL GROUP BY ALL),
+spans AS (SELECT lat, lon, min(day) AS first_day, max(day) AS last_day FROM observed GROUP BY ALL),
+near AS (
+    SELECT a.*, b.lat AS donor_lat, b.lon AS donor_lon, {km_sql("a", "b")} AS km
+    FROM spans a, spans b WHERE km <= 250 AND (a.lat, a.lon) <> (b.lat, b.lon)),
+offsets AS (
+    SELECT near.*, avg(own.dry_bulb - donor.dry_bulb) AS shift
+    FROM near JOIN observed own ON (own.lat, own.lon) = (near.lat, near.lon)
+    JOIN observed donor ON (donor.lat, donor.lon, donor.day) = (donor_lat, donor_lon, own.day)
+    GROUP BY ALL HAVING count(*) >= 3),
+offers AS (
+    SELECT offsets.lat, offsets.lon, day, dry_bulb + shift AS estimate, pow(greatest(km, 1), -2) AS weight
+    FROM offsets JOIN observed donor ON (donor.lat, donor.lon) = (donor_lat, donor_lon)
+    WHERE day BETWEEN first_day AND last_day)
+SELECT lat, lon, day, sum(estimate * weight) / sum(weight) AS dry_bulb, count(*) AS donors
+FROM offers ANTI JOIN observed USING (lat, lon, day) GROUP BY ALL
+UNION ALL SELECT *, 0 FROM observed"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsgrid.operators import neighbour_medians, quality
 from obsgrid.operators.readings import on_globe
-from obsgrid.plans import loading
+from obsgrid.plans import cleaning, loading
 from obsgrid.queries import common
 from obsgrid.queries.common import IS_MAPPED, WITH_MEANS, WITH_READINGS, km_sql, long_sql, number_sql
 from obsgrid.session import new_folder
@@ -126,3 +126,41 @@ SELECT *, CASE WHEN hourly_max IS NULL THEN 'no_hourly'
                WHEN hourly_max > reported_max OR hourly_min < reported_min THEN 'conflict'
                ELSE 'consistent' END AS verdict
 FROM days WHERE coalesce(hourly_max, reported_max, reported_min) IS NOT NULL"""
+
+
+def clean_and_publish_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every temperature, publish series and a map from the good ones, and count the verdicts."""
+    return cleaning.clean_temperatures(common.observations(spark, data_dir), new_folder(spark, "cleaned"))
+
+
+CLEAN_AND_PUBLISH_TEMPERATURES_SQL = f"""{WITH_READINGS},
+used AS (
+    SELECT station, ts, month, lat, lon, landed_at, dry_bulb, wet_bulb,
+           {number_sql("hourlydewpointtemperature")} AS dew_point
+    FROM stationed WHERE {IS_MAPPED} AND dry_bulb IS NOT NULL),
+screened AS (
+    SELECT *, CASE
+        WHEN row_number() OVER (PARTITION BY station, ts ORDER BY landed_at DESC, dry_bulb DESC,
+            wet_bulb DESC NULLS LAST, dew_point DESC NULLS LAST, lat DESC, lon DESC) > 1 THEN 'duplicate'
+        WHEN dry_bulb NOT BETWEEN -130 AND 135 OR dry_bulb < wet_bulb OR dry_bulb < dew_point
+            THEN 'impossible' END AS verdict
+    FROM used),
+steps AS (
+    SELECT *, dry_bulb - lag(dry_bulb) OVER in_time AS rise, dry_bulb - lead(dry_bulb) OVER in_time AS fall,
+           epoch(ts - lag(ts) OVER in_time) AS since, epoch(lead(ts) OVER in_time - ts) AS ahead
+    FROM screened WHERE verdict IS NULL {_IN_TIME}),
+stretches AS (
+    SELECT *, count(*) FILTER (rise <> 0 OR since > 86400) OVER in_time AS stretch FROM steps {_IN_TIME}),
+judged AS (
+    SELECT lat, lon, month, dry_bulb, verdict FROM screened WHERE verdict IS NOT NULL
+    UNION ALL
+    SELECT lat, lon, month, dry_bulb, CASE
+        WHEN since <= 10800 AND ahead <= 10800 AND (least(rise, fall) > 20 OR greatest(rise, fall) < -20)
+            THEN 'spike'
+        WHEN count(*) OVER (PARTITION BY station, stretch) >= 8 THEN 'stuck' ELSE 'kept' END
+    FROM stretches)
+SELECT lat, lon, month, count(*) FILTER (verdict = 'duplicate') AS duplicates,
+       count(*) FILTER (verdict = 'impossible') AS impossible, count(*) FILTER (verdict = 'spike') AS spikes,
+       count(*) FILTER (verdict = 'stuck') AS stuck, count(*) FILTER (verdict = 'kept') AS kept,
+       avg(dry_bulb) AS raw_mean, avg(dry_bulb) FILTER (verdict = 'kept') AS clean_mean
+FROM judged GROUP BY ALL"""

@@ -70,7 +70,8 @@ def read_listed_files(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> Dat
     stretches = as_stretches(listing.where(~is_large), split_bytes).withColumns(before)
     if not listing.where(is_large).isEmpty():
         large = dealt_out(as_stretches(listing.where(is_large), split_bytes))
-        earlier = Window.partitionBy("name").orderBy("stretch.start").rowsBetween(Window.unboundedPreceding, -1)
+        in_file = Window.partitionBy("name").orderBy("stretch.start")
+        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
         before = {
             "lines": F.coalesce(F.sum("lines").over(earlier), F.lit(0)),
             "first_line": F.first("first_line", ignorenulls=True).over(earlier),

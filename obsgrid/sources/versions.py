@@ -62,7 +62,7 @@ class VersionedTable:
         return [f"{self.path}/versions/{folder.path}" for folder in folders]
 
     def read(self, schema: StructType | str, folders: Sequence[Folder] | None = None) -> DataFrame:
-        """These columns of the current rows, or of the rows in some folders; empty before the first commit."""
+        """These columns of the current rows, or of those in some folders; empty before the first commit."""
         folders = self.folders() if folders is None else folders
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not folders:

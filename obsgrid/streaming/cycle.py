@@ -53,7 +53,7 @@ def analyse_arrivals(
         lines = scan_members(open_listed_archives(listing), needed_cells(measures))
         with admitted(lines, quarantine) as rows:
             taken = _readable_copies(listing, quarantine, copies.read().where(F.col("batch") < number))
-            outdated = taken.dropna(subset="replaced").select("archive_path", F.col("replaced").alias("batch"))
+            outdated = taken.dropna(subset="replaced").selectExpr("archive_path", "replaced as batch")
             added = means.monthly_sums(dated_readings(rows, measures, by), measures, [*by, *LOCATION])
             added = checkpoint(added)
             # The series go first, while the sums still tell which locations the outdated copies had.

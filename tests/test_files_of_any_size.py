@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from obsgrid.plans import loading
 from obsgrid.schema import HEADER
 from obsgrid.sources import pieces
-from obsgrid.sources.archives import Unpacking, open_archives, open_listed_archives, read_members, scan_members
+from obsgrid.sources.archives import (
+    Unpacking,
+    open_archives,
+    open_listed_archives,
+    read_members,
+    scan_members,
+)
 from obsgrid.sources.listing import list_files
 from obsgrid.sources.pieces import Cutter
 from obsgrid.sources.station_files import read_files, read_listed_files
@@ -55,7 +61,8 @@ def test_pieces_add_up_to_the_file_and_know_their_place(content, split_bytes, pi
 def test_an_endless_line_is_cut_and_keeps_its_number(monkeypatch):
     monkeypatch.setattr(pieces, "LONGEST_LINE_BYTES", 3)
     rows = Cutter().pieces(io.BytesIO(b"h\n12345678\nz"), 12, range(12), 2)
-    assert [(r["content"], r["piece"][1]) for r in rows] == [(b"h\n", 0), (b"12345", 1), (b"678\n", 1), (b"z", 2)]
+    expected = [(b"h\n", 0), (b"12345", 1), (b"678\n", 1), (b"z", 2)]
+    assert [(row["content"], row["piece"][1]) for row in rows] == expected
 
 
 @pytest.mark.parametrize(("job", "split_bytes"), [(loading.load_files, 177), (loading.recover_files, 4_000)])
@@ -64,12 +71,14 @@ def test_a_folder_gives_what_the_same_files_give_in_a_table(spark, tmp_path, job
     for path, content in paths.items():
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-    table = spark.createDataFrame([(f"file:{path}", body) for path, body in paths.items()], "url string, content binary")
+    rows = [(f"file:{path}", content) for path, content in paths.items()]
+    table = spark.createDataFrame(rows, "url string, content binary")
+    columns = ["url", "line_no", "part", "reason", "line", "obs_date"]
     expected = job(table, f"{tmp_path}/table").collect()
     assert len(expected) == len(FILES)
     assert_rows(job(read_files(spark, f"{tmp_path}/files", split_bytes), f"{tmp_path}/folder"), expected)
     from_folder, from_table = (
-        spark.read.parquet(f"{tmp_path}/{source}/lines").select("url", "line_no", "part", "reason", "line", "obs_date")
+        spark.read.parquet(f"{tmp_path}/{source}/lines").select(columns)
         for source in ("folder", "table")
     )
     assert_rows(from_folder, from_table.collect())
@@ -102,7 +111,8 @@ def test_a_member_beyond_two_gibibytes_gives_all_its_lines(spark, tmp_path):
             for _ in range(lines):
                 member.write(line)
     last_line = F.col("piece.lines_before") + F.length("content") / len(line)
-    sizes = read_members(spark, str(tmp_path)).groupBy("member").agg(F.sum(F.length("content")), F.max(last_line))
+    members = read_members(spark, str(tmp_path))
+    sizes = members.groupBy("member").agg(F.sum(F.length("content")), F.max(last_line))
     assert_rows(sizes, [("small.csv", 8, None), ("large.csv", lines * len(line), lines)])
 
 
@@ -114,6 +124,7 @@ def test_an_archive_beyond_two_gibibytes_does_not_stop_the_stream(spark, tmp_pat
         file.seek(2_200 << 20)
         file.write(zip_of(("x.csv", GOOD_FILE)))
     output = f"{tmp_path}/output"
-    arrivals.collect_readings(watch_archives(spark, str(landing)), output, trigger=UNTIL_DRAINED).awaitTermination()
+    archives = watch_archives(spark, str(landing))
+    arrivals.collect_readings(archives, output, trigger=UNTIL_DRAINED).awaitTermination()
     stored = arrivals.read_collected(spark, output).groupBy("archive_path").count()
     assert_rows(stored, [("small.zip", 9), ("large.zip", 9)])

@@ -114,7 +114,8 @@ def test_merging_corrections_again_changes_nothing(raw, tmp_path):
 
     upsert([row("A", dry_bulb=9), row("B", dry_bulb=9, landed_at=LATER)], is_reissue=False)
     for _ in range(2):
-        current = upsert([row("A", lat=1), row("B", lat=2, dry_bulb=1), row("C", dry_bulb=1)], is_reissue=True)
+        corrections = [row("A", lat=1), row("B", lat=2, dry_bulb=1), row("C", dry_bulb=1)]
+        current = upsert(corrections, is_reissue=True)
         expected = [("A", 1, None, True), ("B", 40.5, 9, True), ("C", 40.5, 1, False)]
         assert_rows(current.select("station", "lat", "dry_bulb", "has_original"), expected)
 

@@ -219,7 +219,8 @@ def test_acquire_and_analyse_years(spark, data_dir):
 
 
 def test_backfill_from_base_urls(spark, data_dir):
-    hosted, pages = hosted_contents(data_dir), {page["url"]: page for page in brute.load(data_dir, "index_pages")}
+    hosted = hosted_contents(data_dir)
+    pages = {page["url"]: page for page in brute.load(data_dir, "index_pages")}
 
     def account(page):
         if page is None or page["html"] is None:
@@ -231,6 +232,7 @@ def test_backfill_from_base_urls(spark, data_dir):
         means = (brute.mean(brute.mean(months.values()) for months in series) for series in places)
         return "published", len(brute.file_urls(page)), len(entries), len(readings), *means
 
-    bases = {url.rstrip("/") for url in brute.present(r["base_url"] for r in brute.load(data_dir, "fetch_runs"))}
+    requested = brute.present(run["base_url"] for run in brute.load(data_dir, "fetch_runs"))
+    bases = {url.rstrip("/") for url in requested}
     expected = [(base, y, *account(pages.get(f"{base}/{y}/"))) for base in bases for y in range(1901, 2025)]
     assert_rows(files.backfill_from_base_urls(spark, data_dir), expected)

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from obsgrid.operators import spatial
-from obsgrid.queries import maps, quality, stations
+from obsgrid.operators.nearest import nearest_locations
+from obsgrid.queries import climate, maps, quality, stations
 from tests import awkward
 from tests.builders import row, write_data_dir
 from tests.compare import assert_matches_sql, assert_rows
@@ -22,6 +22,10 @@ def crowded_dir(tmp_path_factory):
         *around(48, 11, 0.01, 900),
         *around(48, 11, 0.4, 500),
         *around(-30, 20, 0.000002, 40),
+        *around(-35, 25, 0.000004, 400),
+        # Three crowded rows a little more than 10 km apart. One location brings the first two within reach.
+        *((lat, 40 + step / 10_000) for lat in (20, 20.0901, 20.1802) for step in range(300)),
+        (20.0002, 40.02),
         *((lat, (lon + 180) % 360 - 180) for lat, lon in around(5, 180, 0.2, 80)),
         *((chance.uniform(89.7, 90), chance.uniform(-180, 180)) for _ in range(60)),
         *((90, lon) for lon in range(-180, 181, 30)),
@@ -47,8 +51,21 @@ def test_crowds_poles_and_the_date_line(spark, crowded_dir, query, sql):
     assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir)
 
 
+def test_days_are_filled_in_a_crowd_across_the_date_line(spark, tmp_path):
+    chance = random.Random(7)
+    places = [(chance.gauss(60, 1), (chance.gauss(0, 2) + 360) % 360 - 180) for _ in range(200)]
+    rows = [
+        row("A", f"2002-01-{day}T00:00:00", *place, dry_bulb=chance.randrange(90))
+        for place in places
+        for day in chance.sample(range(1, 13), chance.randint(1, 8))
+    ]
+    folder = write_data_dir(tmp_path, observations=rows)
+    filled = climate.fill_days_from_neighbours(spark, folder)
+    assert_matches_sql(filled, climate.FILL_DAYS_FROM_NEIGHBOURS_SQL, folder)
+
+
 def test_antipodes_are_each_others_only_neighbour(spark):
     poles = spark.createDataFrame([(90.0, 0.0), (-90.0, 0.0)], "lat double, lon double")
-    nearest = spatial.nearest_locations(poles).select("lat", "seq", "neighbour_lat")
+    nearest = nearest_locations(poles).select("lat", "seq", "neighbour_lat")
     assert_rows(nearest, [(90, 1, -90), (-90, 1, 90)])
-    assert spatial.nearest_locations(poles.limit(1)).isEmpty()
+    assert nearest_locations(poles.limit(1)).isEmpty()
