@@ -52,11 +52,11 @@ class TopHits:
         """Take in a table of full scores, with a row per query and a column per document."""
         self.fully_scored += scores.size
         k, least = self.scores.shape[1], self.thresholds(queries)
-        entering = (scores >= least[:, None]).sum(axis=1)
-        if (crowded := entering > k).any():
-            least[crowded] = np.partition(scores[crowded], -k)[:, -k]
-        queries, scores, least = queries[entering > 0], scores[entering > 0], least[entering > 0]
-        rows, columns = np.nonzero(scores >= least[:, None])
+        entering = np.flatnonzero(scores.max(axis=1, initial=0) >= least)
+        queries, scores, least = queries[entering], scores[entering], least[entering]
+        if scores.shape[1] > k:
+            least = np.maximum(least, np.partition(scores, -k)[:, -k])
+        rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), len(doc_ids))
         all_scores = np.append(self.scores[queries], scores[rows, columns])
         all_ids = np.append(self.doc_ids[queries], doc_ids[columns])
         all_rows = np.append(np.repeat(np.arange(len(queries)), k), rows)
@@ -71,56 +71,57 @@ def top_hits(blocks: Iterable[Block], terms: np.ndarray, offsets: np.ndarray, k:
     n_terms, query_sizes = int(terms.max(initial=0)) + 1, np.diff(offsets)
     for block in blocks:
         lists = _Lists(block, n_terms)
-        bounds = arrays.row_sums(lists.maxima[terms], offsets)
+        term_lists = lists.of_term.take(terms)
+        bounds = arrays.row_sums(lists.maxima.take(term_lists), offsets)
         live = np.flatnonzero(bounds >= hits.thresholds(slice(None)))
         weights = np.maximum(query_sizes[live], _TERMS_AT_ONCE // _QUERIES_AT_ONCE)
         for some in arrays.slices(weights, _TERMS_AT_ONCE):
-            queries = live[some]
-            asked = terms[arrays.ranges(offsets[queries], query_sizes[queries])]
-            askers = np.repeat(np.arange(len(queries)), query_sizes[queries])
-            scores = lists.read_short(askers, asked, len(queries))
-            wanted = lists.long_wanted(askers, asked, len(queries))
+            queries, sizes = live[some], query_sizes[live[some]]
+            asked = term_lists.take(arrays.ranges(offsets[queries], sizes))
+            scores, wanted = lists.read_short(asked, sizes), lists.long_wanted(asked, sizes)
             pivots = scores >= (hits.thresholds(queries) - wanted @ lists.long_maxima)[:, None]
             rows, columns = _where(pivots.any(axis=1)), _where(pivots.any(axis=0))
-            scores = scores[rows][:, columns] + wanted[rows] @ lists.long_impacts[:, columns]
-            hits.offer(queries[rows], block.doc_ids[columns], scores)
+            full = wanted[rows] @ lists.long_impacts[:, columns]
+            full += scores[rows][:, columns]
+            hits.offer(queries[rows], block.doc_ids[columns], full)
     return hits
 
 
 class _Lists:
-    """A block's lists by term: the short ones as postings, the long ones as rows of a table."""
+    """A block's lists: the short ones as postings, the long ones as rows of a table.
+
+    List 0 is empty and stands for every term that the block lacks; row 0 does so for the short lists.
+    """
 
     def __init__(self, block: Block, n_terms: int) -> None:
         self._block = block
-        starts, sizes = block.offsets[:-1], np.diff(block.offsets)
+        self.of_term = np.zeros(n_terms, np.int64)
+        self.of_term[block.terms] = np.arange(1, len(block.terms) + 1)
+        self.maxima = np.append(0, np.maximum.reduceat(block.impacts, block.offsets[:-1]))
+        self._starts, sizes = np.append(0, block.offsets[:-1]), np.diff(block.offsets, prepend=0)
         is_long = sizes >= max(4, _LONG_SHARE * len(block.doc_ids))
-        n_long = int(is_long.sum())
-        self.maxima = np.zeros(n_terms)
-        self.maxima[block.terms] = np.maximum.reduceat(block.impacts, starts)
-        self._starts, self._short_sizes, self._long_rows = np.zeros((3, n_terms), np.int32)
-        self._starts[block.terms], self._short_sizes[block.terms] = starts, np.where(is_long, 0, sizes)
-        # Row 0 stays empty, for the terms without a long list.
-        self._long_rows[block.terms[is_long]] = np.arange(1, n_long + 1)
-        postings = arrays.ranges(starts[is_long], sizes[is_long])
-        rows = np.repeat(np.arange(1, n_long + 1), sizes[is_long])
-        self.long_impacts = np.zeros((n_long + 1, len(block.doc_ids)))
+        self._short_sizes, self._long_rows = sizes * ~is_long, np.cumsum(is_long) * is_long
+        self.long_maxima = np.append(0, self.maxima[is_long])
+        postings = arrays.ranges(self._starts[is_long], sizes[is_long])
+        rows = np.repeat(self._long_rows[is_long], sizes[is_long])
+        self.long_impacts = np.zeros((len(self.long_maxima), len(block.doc_ids)))
         self.long_impacts[rows, block.places[postings]] = block.impacts[postings]
-        self.long_maxima = np.append(0, self.maxima[block.terms[is_long]])
-
-    def read_short(self, askers: np.ndarray, asked: np.ndarray, n_queries: int) -> np.ndarray:
-        """What the short lists give each document, with a row per query."""
-        sizes, n_docs = self._short_sizes[asked], len(self._block.doc_ids)
-        found = np.flatnonzero(sizes)
-        sizes = sizes[found].astype(np.int64)
-        postings = arrays.ranges(self._starts[asked[found]], sizes)
-        cells = np.repeat(askers[found] * n_docs, sizes)
-        cells += self._block.places[postings]
-        return np.bincount(cells, self._block.impacts[postings], n_queries * n_docs).reshape(-1, n_docs)
-
-    def long_wanted(self, askers: np.ndarray, asked: np.ndarray, n_queries: int) -> np.ndarray:
-        """A row per query, with 1 for each long list of its terms."""
-        wanted = np.zeros((n_queries, len(self.long_maxima)))
-        wanted.reshape(-1)[askers * len(self.long_maxima) + self._long_rows[asked]] = 1
+
+    def read_short(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
+        """What the short ones among each query's lists give each document, with a row per query."""
+        shape = len(query_sizes), len(self._block.doc_ids)
+        sizes = self._short_sizes.take(asked)
+        cells = np.repeat(np.arange(shape[0]) * shape[1], arrays.row_sums(sizes, arrays.offsets_of(query_sizes)))
+        postings = arrays.ranges(self._starts.take(asked), sizes)
+        cells += self._block.places.take(postings)
+        return np.bincount(cells, self._block.impacts.take(postings), shape[0] * shape[1]).reshape(shape)
+
+    def long_wanted(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
+        """A row per query, with 1 for each long one among its lists."""
+        wanted = np.zeros((len(query_sizes), len(self.long_maxima)))
+        cells = np.repeat(np.arange(len(query_sizes)) * len(self.long_maxima), query_sizes)
+        cells += self._long_rows.take(asked)
+        wanted.reshape(-1)[cells] = 1
         return wanted
 
 

@@ -23,7 +23,7 @@ from obsgrid.llm.frames import settle, valid_text
 from obsgrid.llm.tokens import hashed_tokens
 
 _SPLIT_BYTES = 2 << 20
-_BLOCK_WORDS = 1 << 19
+_BLOCK_WORDS = 1 << 20
 _IMPACT_UNIT = 2.0**-30
 
 # A block's packed `lists` are the steps between their terms' places in the shard's `terms`.
@@ -41,7 +41,7 @@ class _Scoring(NamedTuple):
     mean_length: float
 
 
-def build_index(docs: DataFrame, shard_bytes: int = 32 << 20, block_docs: int = 512) -> DataFrame:
+def build_index(docs: DataFrame, shard_bytes: int = 32 << 20, block_docs: int = 1024) -> DataFrame:
     """The inverted index of `text`, with one row for each shard of about `shard_bytes` of it.
 
     It is an ordinary table that can be stored and read back, and the union of two indexes is the index of
@@ -134,6 +134,8 @@ class _Postings(NamedTuple):
 
 def _postings(texts: pa.Array) -> _Postings:
     words, offsets = hashed_tokens(texts, marks=False)
+    # Arrow would keep what it used for the tokens, where the sorts below cannot reuse it.
+    pa.default_memory_pool().release_unused()
     terms, numbers = np.unique(words.view(np.int64), return_inverse=True)
     keys, counts = np.unique(numbers * len(texts) + arrays.owners(offsets), return_counts=True)
     lists, places = np.divmod(keys, len(texts))
