@@ -28,7 +28,8 @@ _IMPACT_UNIT = 2.0**-30
 
 # A block's packed `lists` are the steps between their terms' places in the shard's `terms`.
 _SHARD = """n_docs long, n_words long, terms array<long>, doc_counts array<int>, blocks array<struct<
-    doc_ids: array<long>, lengths: array<long>, lists: binary, sizes: binary, places: binary, counts: binary>>"""
+    doc_ids: array<long>, lengths: array<long>, lists: binary, sizes: binary, places: binary, counts: binary
+>>"""
 _QUERY = "struct<query_id: long, text_hash: long>"
 _BATCH = f"queries array<{_QUERY}>, query_terms array<long>, asked array<binary>"
 
@@ -96,7 +97,8 @@ def _query_batches(queries: DataFrame, batch_bytes: int) -> DataFrame:
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_batches(batches, 2 * batch_bytes):
-            parts = [_postings(batch["text"][some]) for some in arrays.text_slices(batch["text"], _SPLIT_BYTES)]
+            texts = batch["text"]
+            parts = [_postings(texts[some]) for some in arrays.text_slices(texts, _SPLIT_BYTES)]
             terms = np.unique(np.concatenate([part.terms for part in parts]))
             asked = []
             for part in parts:
