@@ -5,8 +5,10 @@ among the unmarked words, and so on. Tiles may stand in any order, so an item is
 were shuffled or other text was put between them. Words are compared without case and punctuation.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,9 @@ _OVERLAP = (
     "tiles array<struct<item_start: long, doc_start: long, words: long>>"
 )
 
+# Where a tile starts in the item and in the document, and its length, all in words.
+Tile = tuple[int, int, int]
+
 
 class _Items(NamedTuple):
     """Benchmark items as hashed words, and for each distinct seed the items of its occurrences."""
@@ -95,15 +100,15 @@ def find_overlaps(
     return reduce(DataFrame.union, map(overlaps_with, range(n_parts)))
 
 
-def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
-    """Start in the item, start in the document and length of each tile, longest first.
+def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[Tile]:
+    """The tiles of an item and a document, longest first.
 
     Of equally long matches the first in the item wins, and then the first in the document. The longest
     length that still has a match is found by bisection, with one Karp-Rabin pass for each length tried.
     """
     item_marked, doc_marked = np.zeros(len(item), bool), np.zeros(len(doc), bool)
 
-    def first_match(length: int) -> tuple[int, int, int] | None:
+    def first_match(length: int) -> Tile | None:
         item_starts, item_hashes = _unmarked_windows(item, item_marked, length)
         doc_starts, doc_hashes = _unmarked_windows(doc, doc_marked, length)
         shared = arrays.find(np.sort(doc_hashes), item_hashes) >= 0
@@ -175,6 +180,24 @@ def _candidates(
         yield from zip(doc[enough].tolist(), item[enough].tolist(), strict=True)
 
 
+def _tiler(doc: np.ndarray, min_tile: int) -> Callable[[np.ndarray], list[Tile]]:
+    """Tiles items against only those stretches of a document that their seeds hit, however long it is."""
+    hashes = arrays.rolling_hashes(doc, min_tile)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+
+    def tile(item: np.ndarray) -> list[Tile]:
+        seeds = np.unique(arrays.rolling_hashes(item, min_tile))
+        first, stop = (np.searchsorted(hashes, seeds, side) for side in ("left", "right"))
+        places = np.unique(order[arrays.ranges(first, stop - first), None] + np.arange(min_tile))
+        # A 0, which stands for no word, keeps tiles from running across a gap.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        excerpt, places = np.insert(doc[places], gaps, 0), np.insert(places, gaps, 0)
+        return [(start, int(places[at]), n) for start, at, n in greedy_tiles(item, excerpt, min_tile)]
+
+    return tile
+
+
 def _overlaps(
     items: _Items, min_tile: int, min_coverage: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -182,11 +205,13 @@ def _overlaps(
     for batch in arrays.text_batches(batches, _BATCH_BYTES):
         words, offsets = hashed_tokens(batch["text"], marks=False)
         found = []
-        for doc, item in _candidates(words, offsets, items, min_tile, min_coverage):
-            item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
-            tiles = greedy_tiles(item_words, words[offsets[doc] : offsets[doc + 1]], min_tile)
-            if (coverage := sum(length for *_, length in tiles) / len(item_words)) >= min_coverage:
-                found.append((doc, item, coverage, tiles))
+        for doc, pairs in groupby(_candidates(words, offsets, items, min_tile, min_coverage), itemgetter(0)):
+            tile = _tiler(words[offsets[doc] : offsets[doc + 1]], min_tile)
+            for _, item in pairs:
+                item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
+                tiles = tile(item_words)
+                if (coverage := sum(length for *_, length in tiles) / len(item_words)) >= min_coverage:
+                    found.append((doc, item, coverage, tiles))
         if found:
             docs, matched, coverages, tilings = map(list, zip(*found, strict=True))
             yield pa.record_batch({

@@ -134,10 +134,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_batches(batches, _BATCH_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
-        scanned = [
-            _anchor_runs(data, offsets[rows.start : rows.stop + 1], min_bytes)
-            for rows in arrays.text_slices(batch["text"], _SCAN_BYTES)
-        ]
+        scanned = [_anchor_runs(data, stretch, min_bytes) for stretch in _stretches(offsets, min_bytes)]
         starts, windows, anchors = map(np.concatenate, zip(*scanned, strict=True))
         _, same, uses = np.unique(anchors, return_inverse=True, return_counts=True)
         docs = np.searchsorted(offsets, starts, "right") - 1
@@ -157,6 +154,17 @@ def _cut_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         })
 
 
+def _stretches(offsets: np.ndarray, min_bytes: int) -> Iterator[np.ndarray]:
+    """The offsets of a few texts at a time. A long text comes in parts, each window in exactly one."""
+    for rows in arrays.slices(np.diff(offsets), _SCAN_BYTES):
+        first, last = offsets[rows.start], offsets[rows.stop]
+        if last - first <= _SCAN_BYTES:
+            yield offsets[rows.start : rows.stop + 1]
+        else:
+            for start in range(first, last, _SCAN_BYTES):
+                yield np.array([start, min(start + _SCAN_BYTES + min_bytes - 1, last)])
+
+
 def _anchor_runs(
     data: np.ndarray, offsets: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,7 +3,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from obsgrid.llm.decontamination import find_overlaps, flag_contaminated, greedy_tiles
-from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashes
 
 
@@ -58,14 +57,15 @@ def test_a_benchmark_in_parts_matches_brute_force(spark, chance):
         return [(n, " ".join(chance.choices("abc", k=chance.randrange(1, length)))) for n in range(count)]
 
     docs, items = texts(40, 30), texts(12, 15)
-    shares = (
-        (doc_id, item_id, sum(n for *_, n in plain_tiles(item.split(), doc.split(), 4)) / len(item.split()))
+    tilings = (
+        (doc_id, item_id, plain_tiles(item.split(), doc.split(), 4), len(item.split()))
         for doc_id, doc in docs
         for item_id, item in items
     )
+    expected = [(*ids, tiles, sum(n for *_, n in tiles) / length) for *ids, tiles, length in tilings]
     found = find_overlaps(documents(spark, docs), benchmark_of(spark, items), part_bytes=150)
-    expected = [row for row in shares if row[2] >= 0.5]
-    assert_rows(found.select("doc_key.doc_id", "item_id", "coverage"), expected)
+    found = found.select("doc_key.doc_id", "item_id", "tiles", "coverage")
+    assert sorted(found.collect()) == [row for row in expected if row[-1] >= 0.5]
 
 
 def test_empty_tables(spark, no_docs):

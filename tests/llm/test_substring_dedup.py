@@ -40,7 +40,9 @@ def brute_force(rows, width):
 
 
 @pytest.mark.parametrize(("min_bytes", "array_segments"), [(200, 8), (21, 2), (3, 1_000)])
-def test_removed_bytes_match_brute_force(spark, chance, min_bytes, array_segments):
+def test_removed_bytes_match_brute_force(spark, chance, monkeypatch, min_bytes, array_segments):
+    monkeypatch.setattr("obsgrid.llm.substring_dedup._SCAN_BYTES", 900)
+
     def between_others(passage, lang="en"):
         return prose(chance, chance.randrange(60), lang) + passage + prose(chance, chance.randrange(60), lang)
 
