@@ -87,7 +87,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         parts = arrays.text_slices(texts, _BATCH_BYTES)
         return pa.array(np.concatenate([_margins(texts[part], model) for part in parts]))
 
-    rows, score = with_helper(docs, 1 / (1 + F.exp(-_LOG_ODDS_AT_MARGIN * margins(valid_text()))))
+    # Marked so that a filter on the score does not make Spark compute it a second time.
+    margin = margins.asNondeterministic()(valid_text())
+    rows, score = with_helper(docs, 1 / (1 + F.exp(-_LOG_ODDS_AT_MARGIN * margin)))
     return with_results(rows, docs, {"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
