@@ -110,7 +110,8 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> Da
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "entropy": F.lit(None).cast("double")}
     if not names:
         return with_results(docs, docs, unknown)
-    judged, verdict = with_helper(docs, judge(valid_text()))
+    # Marked so that a filter on the verdict does not make Spark compute it a second time.
+    judged, verdict = with_helper(docs, judge.asNondeterministic()(valid_text()))
     found = {
         "lang_pred": F.lit(names)[verdict["winner"]],
         "score": verdict["score"],

@@ -45,11 +45,13 @@ def test_every_stage_takes_effect(spark, chance, data_folder):
     assert rows_of(decoded, "doc_id", "text", "n_chars", "lang", "score", "coverage") == in_order(expected)
 
 
-def test_a_text_in_an_unlearned_script_is_rejected(spark, chance):
+def test_a_text_in_an_unlearned_script_is_rejected_in_one_pass(spark, chance, capsys):
     rows = [(n, prose(chance, 20_000, lang), lang) for n, lang in enumerate(["en", "de", "ru"])]
     docs = documents(spark, [*rows, (3, "天気予報 " * 20, None)], "lang")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(kept.select("doc_id").collect()) == [(0,), (1,), (2,)]
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_stages_keep_the_columns_of_an_empty_table(spark, data_folder):
