@@ -17,6 +17,8 @@ from obsgrid.llm.simhash import drop_near_duplicates
 from obsgrid.session import new_folder
 from obsgrid.sources.tables import load_table, write_table
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose language cannot be told.
@@ -24,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document stays if one language is likelier than all others together. A text that is null or has no
     letter goes, and so do all if none has a `lang`. A null `lang` is filled in. Repeated rows stay.
     """
+    _keep_batches_small(spark)
     kept = identify_languages(_boxed(docs), fit_languages(docs)).where(F.col("score") > 0.5)
     return _unboxed(kept, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
@@ -42,17 +45,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are such a group, and so are all texts without words.
     """
+    _keep_batches_small(spark)
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reproduce an item of the table `benchmark`. Null and empty texts stay."""
+    _keep_batches_small(spark)
     flagged = flag_contaminated(_boxed(docs), load_table(spark, sf_dir, "benchmark"))
     return _unboxed(flagged.where(~F.col("contaminated")), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's `text` by its `token_ids` and `n_tokens`. A null or empty text has no tokens."""
+    _keep_batches_small(spark)
     return encode_documents(docs, default_vocabulary()).drop("text")
 
 
@@ -74,6 +80,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Executors hold each batch for Python several times over, much of it outside their heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole `row`, whose columns no result of an operator can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
