@@ -46,18 +46,16 @@ def fit_languages(
 ) -> dict[str, Automaton]:
     """Learn an automaton for each value of `lang` from the column `text`.
 
-    Each language is fitted on at most `sample_rows` distinct texts, drawn by their hash. Their distinct
+    Each language is fitted on about `sample_rows` distinct texts, drawn by their hash. Their distinct
     lines, again in hash order, fill a specimen of at most `specimen_bytes`. Rows with a null language
     or without a letter teach nothing, and copies count once. Raises if the specimens could together
     exceed `MAX_SPECIMEN_TOTAL`, which bounds what is sent to the tasks.
     """
     usable = labelled.select(F.col("lang").cast("string"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("place", place)
-    drawn = drawn.where(F.col("place") <= sample_rows)
-    cutoffs = checkpoint(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")))
+    usable = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    cutoff = F.greatest(sample_rows / F.count("*"), F.min("draw")).alias("cutoff")
+    cutoffs = checkpoint(usable.select("lang", "draw").distinct().groupBy("lang").agg(cutoff))
     if (languages := cutoffs.count()) * specimen_bytes > MAX_SPECIMEN_TOTAL:
         raise ValueError(f"specimens of {specimen_bytes} bytes are too long for {languages} languages")
 
