@@ -20,9 +20,12 @@ import numpy as np
 
 from obsgrid.llm import arrays
 
-# A list is long if it names at least this share of a block's documents.
-_LONG_SHARE = 1 / 12
-_TERMS_AT_ONCE = 1 << 16
+# A list is long if it joins this share of all pairs of a block's documents and the queries that look at it.
+# From there on it is cheaper to read for all of them at once, as a row of a matrix product.
+_LONG_SHARE = 1 / 500
+# It must also name one in so many documents, which bounds the matrix by the size of the block.
+_SPARSEST_ROW = 32
+_TERMS_AT_ONCE = 1 << 17
 _QUERIES_AT_ONCE = 512
 
 
@@ -44,7 +47,7 @@ class TopHits:
         self.doc_ids = np.zeros((n_queries, k), np.int64)
         self.fully_scored = 0
 
-    def thresholds(self, queries: np.ndarray | slice) -> np.ndarray:
+    def thresholds(self, queries: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The least score that can still enter; a tie does so with a smaller id."""
         return np.maximum(self.scores[queries, -1], 1)
 
@@ -68,12 +71,15 @@ class TopHits:
 def top_hits(blocks: Iterable[Block], terms: np.ndarray, offsets: np.ndarray, k: int) -> TopHits:
     """The best documents of each query, whose distinct terms are numbered as in the blocks."""
     hits = TopHits(len(offsets) - 1, k)
-    n_terms, query_sizes = int(terms.max(initial=0)) + 1, np.diff(offsets)
+    askers, query_sizes = np.bincount(terms), np.diff(offsets)
     for block in blocks:
-        lists = _Lists(block, n_terms)
-        term_lists = lists.of_term.take(terms)
-        bounds = arrays.row_sums(lists.maxima.take(term_lists), offsets)
-        live = np.flatnonzero(bounds >= hits.thresholds(slice(None)))
+        # List 0 is empty, and stands for every term that the block lacks.
+        list_of = np.zeros(len(askers), np.int64)
+        list_of[block.terms] = np.arange(1, len(block.terms) + 1)
+        term_lists = list_of.take(terms)
+        maxima = np.append(0, np.maximum.reduceat(block.impacts, block.offsets[:-1]))
+        live = np.flatnonzero(arrays.row_sums(maxima.take(term_lists), offsets) >= hits.thresholds())
+        lists = _Lists(block, maxima, askers[block.terms] / max(1, len(live)))
         weights = np.maximum(query_sizes[live], _TERMS_AT_ONCE // _QUERIES_AT_ONCE)
         for some in arrays.slices(weights, _TERMS_AT_ONCE):
             queries, sizes = live[some], query_sizes[live[some]]
@@ -88,20 +94,15 @@ def top_hits(blocks: Iterable[Block], terms: np.ndarray, offsets: np.ndarray, k:
 
 
 class _Lists:
-    """A block's lists: the short ones as postings, the long ones as rows of a table.
+    """A block's lists: the short ones as postings, the long ones as rows of a table whose row 0 is empty."""
 
-    List 0 is empty and stands for every term that the block lacks; row 0 does so for the short lists.
-    """
-
-    def __init__(self, block: Block, n_terms: int) -> None:
-        self._block = block
-        self.of_term = np.zeros(n_terms, np.int64)
-        self.of_term[block.terms] = np.arange(1, len(block.terms) + 1)
-        self.maxima = np.append(0, np.maximum.reduceat(block.impacts, block.offsets[:-1]))
+    def __init__(self, block: Block, maxima: np.ndarray, demand: np.ndarray) -> None:
+        self._block, self._places = block, block.places.astype(np.min_scalar_type(len(block.doc_ids)))
         self._starts, sizes = np.append(0, block.offsets[:-1]), np.diff(block.offsets, prepend=0)
-        is_long = sizes >= max(4, _LONG_SHARE * len(block.doc_ids))
+        pairs = sizes * np.append(0, demand) / len(block.doc_ids)
+        is_long = (pairs >= _LONG_SHARE) & (sizes >= len(block.doc_ids) / _SPARSEST_ROW)
         self._short_sizes, self._long_rows = sizes * ~is_long, np.cumsum(is_long) * is_long
-        self.long_maxima = np.append(0, self.maxima[is_long])
+        self.long_maxima = np.append(0, maxima[is_long])
         postings = arrays.ranges(self._starts[is_long], sizes[is_long])
         rows = np.repeat(self._long_rows[is_long], sizes[is_long])
         self.long_impacts = np.zeros((len(self.long_maxima), len(block.doc_ids)))
@@ -109,12 +110,14 @@ class _Lists:
 
     def read_short(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
         """What the short ones among each query's lists give each document, with a row per query."""
-        shape = len(query_sizes), len(self._block.doc_ids)
-        sizes = self._short_sizes.take(asked)
-        cells = np.repeat(np.arange(shape[0]) * shape[1], arrays.row_sums(sizes, arrays.offsets_of(query_sizes)))
-        postings = arrays.ranges(self._starts.take(asked), sizes)
-        cells += self._block.places.take(postings)
-        return np.bincount(cells, self._block.impacts.take(postings), shape[0] * shape[1]).reshape(shape)
+        n_queries, n_docs = len(query_sizes), len(self._block.doc_ids)
+        sizes = self._short_sizes[asked]
+        totals = arrays.row_sums(sizes, arrays.offsets_of(query_sizes))
+        short = np.flatnonzero(sizes > 0)
+        postings = arrays.ranges(self._starts[asked[short]], sizes[short])
+        cells = np.repeat(np.arange(n_queries) * n_docs, totals)
+        cells += self._places[postings]
+        return np.bincount(cells, self._block.impacts[postings], n_queries * n_docs).reshape(-1, n_docs)
 
     def long_wanted(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
         """A row per query, with 1 for each long one among its lists."""
