@@ -76,8 +76,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = arrays.text_slices(texts, _REPLAY_BYTES)
-        return pa.concat_arrays([encode_texts(texts[part], vocabulary) for part in parts])
+        return _encode_in_parts(texts, vocabulary)
 
     rows, ids = with_helper(docs, encode(valid_text()))
     return with_results(rows, docs, {"token_ids": ids, "n_tokens": F.size(ids).cast("long")})
@@ -88,12 +87,29 @@ def decoded_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        parts = arrays.slices(pc.list_value_length(ids).fill_null(0).to_numpy(), _DECODE_TOKENS)
-        return pa.concat_arrays([_decode(ids[part], vocabulary.tokens) for part in parts])
+        return _decode_in_parts(ids, vocabulary)
 
     return decode(token_ids)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the columns of `encode_documents`, and the bytes that the ids are `decoded` to.
+
+    A null text decodes to no bytes. Selecting both the ids and their `decoded_bytes` gives the same, but
+    Spark then runs the encoder once for each.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode_in_parts(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decode_in_parts(ids, vocabulary)], ["ids", "decoded"])
+
+    rows, trip = with_helper(docs, there_and_back(valid_text()))
+    ids = trip["ids"]
+    results = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": trip["decoded"]}
+    return with_results(rows, docs, results)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each text of a column."""
     words, uses, text_offsets = _distinct_words(texts, vocabulary.pattern)
@@ -101,6 +117,16 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return arrays.list_column(spelled.values, spelled.offsets.to_numpy()[text_offsets])
 
 
+def _encode_in_parts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    parts = arrays.text_slices(texts, _REPLAY_BYTES)
+    return pa.concat_arrays([encode_texts(texts[part], vocabulary) for part in parts])
+
+
+def _decode_in_parts(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    parts = arrays.slices(pc.list_value_length(ids).fill_null(0).to_numpy(), _DECODE_TOKENS)
+    return pa.concat_arrays([_decode(ids[part], vocabulary.tokens) for part in parts])
+
+
 def _distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words; which of them each word of the texts is; and the texts' offsets among those."""
     split, number_of = regex.compile(pattern).findall, defaultdict(count().__next__)

@@ -82,11 +82,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, and digests of their ids and of the bytes that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode_documents(_documents(spark, data_dir), vocabulary)
+    encoded = bpe.round_trip(_documents(spark, data_dir), default_vocabulary())
     spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    decoded = bpe.decoded_bytes(F.col("token_ids"), vocabulary)
-    digests = F.sha2(spelled, 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256")
+    digests = F.sha2(spelled, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests)
 
 

@@ -48,6 +48,15 @@ def test_odd_rows_make_the_round_trip(spark, chance, vocabulary, library_encode)
     assert rows_of(decoded, "doc_id", "bytes", "token_ids", "n_tokens") == in_order(expected)
 
 
+def test_the_round_trip_runs_the_encoder_once(spark, chance, vocabulary, library_encode, capsys):
+    rows = odd_rows([prose(chance, 50, lang) for lang in SYLLABLES])
+    trip = bpe.round_trip(with_clashes(documents(spark, rows), "decoded"), vocabulary)
+    expected = [(n, (text or "").encode(), ids := library_encode(text or ""), len(ids)) for n, text in rows]
+    trip.explain()
+    assert capsys.readouterr().out.count("there_and_back(") == 1
+    assert rows_of(trip, "doc_id", "decoded", "token_ids", "n_tokens") == in_order(expected)
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = [0, 1], [], None, [0, None], [-1], [50_256]
     ids = spark.createDataFrame([(one,) for one in lists], "ids array<int>")
@@ -57,6 +66,7 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 
 def test_an_empty_table_stays_empty(no_docs, vocabulary):
     assert bpe.encode_documents(no_docs, vocabulary).collect() == []
+    assert bpe.round_trip(no_docs, vocabulary).collect() == []
 
 
 def test_the_query_digests_ids_and_bytes(spark, sample_dir, library_encode):
