@@ -1,17 +1,21 @@
 """The nearest other locations of each location, exactly and however far.
 
 A location's neighbours along a space-filling curve bound how far its nearest ones can be. The search looks
-into cubes of about that size, so it is narrow in a crowd and wide in the open. A crowded cube offers only its
-first few locations by the order of ties. It is split, and looked into again, only for those locations to
-which it might still give something better.
+into cubes of about that size, so it is narrow in a crowd and wide in the open. A cube that few locations
+look into is simply joined with them, at a cost in proportion to its size. A crowded cube that many look
+into offers only its first few locations by the order of ties. It is split, and looked into again, only for
+those locations to which it might still give something better.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.functions.geo import EARTH_RADIUS_KM, surface_km
 from obsgrid.operators import boxes
 from obsgrid.operators.boxes import AXES, ROUNDING_KM
+from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.spatial import (
     CUBE,
     ROOT_SIDE_KM,
@@ -30,8 +34,11 @@ _TIE_KM = 0.0011
 _CROWD, _INNER_CROWD = 256, 16
 
 
-def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
-    """The `count` nearest others of each distinct mapped location, by whole metres, then by location."""
+def nearest_locations(locations: DataFrame, count: int = 3, few_probes: int = 512) -> DataFrame:
+    """The `count` nearest others of each distinct mapped location, by whole metres, then by location.
+
+    A cube is joined as it is if at most `few_probes` locations look into it. That does not affect the result.
+    """
     reaching = checkpoint(_with_reach(checkpoint(with_position(locations)), count))
     levels = [level for (level,) in reaching.select("level").distinct().collect()]
     probes = _with_cell(with_cubes_in_reach(reaching, F.col("reach"), _side()))
@@ -39,18 +46,24 @@ def nearest_locations(locations: DataFrame, count: int = 3) -> DataFrame:
     members = reaching.select(*LOCATION, *AXES, F.explode(F.lit(levels or [0])).alias("level"))
     members = _with_cell(with_cube(members, _side())).withColumn("parent", F.col("cell"))
 
-    found, crowd = None, _CROWD
+    offers, crowd = [], _CROWD
     while True:
+        busy = checkpoint(probes.groupBy("parent").count().where(F.col("count") > few_probes).drop("count"))
+        offers.append(_offers(_with_members(probes.join(busy, "parent", "left_anti"), members)))
+        if busy.isEmpty():
+            break
+        members = members.join(broadcast_if_small(busy), "parent", "left_semi")
         cells = checkpoint(_summaries(members, count, max(crowd, count + 1)))
         met = probes.join(cells, "parent").withColumn("best_case", _best_case())
         met = met.where(F.col("best_case") <= F.col("limit"))
-        offers = _offers(met)
-        found = checkpoint(_best(offers if found is None else offers.union(found.drop("seq")), count))
-        if cells.where(_holds_more()).isEmpty() or (probes := _undecided(met, found, count)).isEmpty():
+        offers.append(_offers(met.withColumn("other", F.explode("offered"))))
+        found = checkpoint(_best(offers, count))
+        offers = [found.drop("seq")]
+        if (probes := _undecided(met, found, count)).isEmpty():
             break
         members, crowd = _split(members, cells, probes), _INNER_CROWD
     neighbour = (F.col("rank")[name].alias(f"neighbour_{name}") for name in LOCATION)
-    return found.select(*LOCATION, "seq", *neighbour, "distance_km")
+    return _best(offers, count).select(*LOCATION, "seq", *neighbour, "distance_km")
 
 
 def _with_reach(positioned: DataFrame, count: int) -> DataFrame:
@@ -89,16 +102,25 @@ def _summaries(members: DataFrame, count: int, crowd: int) -> DataFrame:
     return sized.join(listed, cell).withColumn("offered", offered)
 
 
+def _with_members(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each probe with every `other` location in its cell that a straight line within its limit reaches."""
+    others = members.select("parent", F.struct(*LOCATION).alias("other"), F.struct(*AXES).alias("at"))
+    x, y, z = (F.col(axis) - F.col("at")[axis] for axis in AXES)
+    in_reach = F.sqrt(x * x + y * y + z * z) <= F.col("limit.metres") / 1000 + _TIE_KM
+    return others.join(broadcast_if_small(probes), "parent").where(in_reach)
+
+
 def _offers(met: DataFrame) -> DataFrame:
     own, other = F.struct(*LOCATION), F.col("other")
-    pairs = met.select(*LOCATION, "limit", F.explode("offered").alias("other")).where(own != other)
+    pairs = met.select(*LOCATION, "limit", "other").where(own != other)
     pairs = pairs.withColumn("distance_km", km_apart(own, other))
     ranked = pairs.withColumn("rank", _rank(F.col("distance_km"), other))
     return ranked.where(F.col("rank") <= F.col("limit")).select(*LOCATION, "rank", "distance_km")
 
 
-def _best(offers: DataFrame, count: int) -> DataFrame:
-    ranked = offers.withColumn("seq", F.dense_rank().over(Window.partitionBy(*LOCATION).orderBy("rank")))
+def _best(offers: list[DataFrame], count: int) -> DataFrame:
+    seq = F.dense_rank().over(Window.partitionBy(*LOCATION).orderBy("rank"))
+    ranked = reduce(DataFrame.union, offers).withColumn("seq", seq)
     return ranked.where(F.col("seq") <= count).distinct()
 
 

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from obsgrid.operators.nearest import nearest_locations
-from obsgrid.queries import climate, maps, quality, stations
+from obsgrid.operators.stations import mapped_locations
+from obsgrid.queries import climate, common, maps, quality, stations
 from tests import awkward
 from tests.builders import row, write_data_dir
 from tests.compare import assert_matches_sql, assert_rows
@@ -51,6 +52,13 @@ def test_crowds_poles_and_the_date_line(spark, crowded_dir, query, sql):
     assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir)
 
 
+@pytest.mark.parametrize("few_probes", [0, 40])
+def test_splitting_cubes_finds_the_same_nearest_locations(spark, crowded_dir, few_probes):
+    locations = mapped_locations(common.observations(spark, crowded_dir))
+    nearest = nearest_locations(locations, few_probes=few_probes)
+    assert_matches_sql(nearest, stations.NEAREST_LOCATIONS_SQL, crowded_dir)
+
+
 def test_days_are_filled_in_a_crowd_across_the_date_line(spark, tmp_path):
     chance = random.Random(7)
     places = [(chance.gauss(60, 1), (chance.gauss(0, 2) + 360) % 360 - 180) for _ in range(200)]
