@@ -49,7 +49,7 @@ def test_odd_rows_make_the_round_trip(spark, chance, vocabulary, library_encode)
 
 
 def test_the_round_trip_runs_the_encoder_once(spark, chance, vocabulary, library_encode, capsys):
-    rows = odd_rows([prose(chance, 50, lang) for lang in SYLLABLES])
+    rows = odd_rows([prose(chance, words, lang) for lang in SYLLABLES for words in (1, 50)])
     trip = bpe.round_trip(with_clashes(documents(spark, rows), "decoded"), vocabulary)
     expected = [(n, (text or "").encode(), ids := library_encode(text or ""), len(ids)) for n, text in rows]
     trip.explain()
