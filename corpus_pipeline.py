@@ -81,9 +81,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _keep_batches_small(spark: SparkSession) -> None:
-    """Executors hold each batch for Python several times over, much of it outside their heap."""
+    """Executors hold each batch for Python several times over, much of it outside their heap.
+
+    Their buffers grow by doubling and a batch ends one row past its limit, so that stays short of 4 MB.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+        spark.conf.set(_BATCH_SETTING, "3m")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

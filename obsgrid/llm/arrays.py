@@ -152,6 +152,12 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES, max_bytes)
 
 
+def release_memory() -> None:
+    """Return what Arrow and NumPy have freed to the system. Spark reuses workers, which else keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `max_bytes`, going by their column `text`."""
     held, size = [], 0

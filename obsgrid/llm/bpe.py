@@ -113,13 +113,16 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The ids of each text of a column."""
     words, uses, text_offsets = _distinct_words(texts, vocabulary.pattern)
+    arrays.release_memory()
     spelled = _replay_merges(words, vocabulary).take(uses)
     return arrays.list_column(spelled.values, spelled.offsets.to_numpy()[text_offsets])
 
 
 def _encode_in_parts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     parts = arrays.text_slices(texts, _REPLAY_BYTES)
-    return pa.concat_arrays([encode_texts(texts[part], vocabulary) for part in parts])
+    ids = pa.concat_arrays([encode_texts(texts[part], vocabulary) for part in parts])
+    arrays.release_memory()
+    return ids
 
 
 def _decode_in_parts(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
