@@ -6,28 +6,29 @@ were shuffled or other text was put between them. Words are compared without cas
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.llm import arrays
-from obsgrid.llm.frames import DOC_KEY, attach, doc_key, valid_text, with_results
+from obsgrid.llm.frames import attach, doc_key, valid_text, with_helper, with_results
 from obsgrid.llm.tokens import hashed_tokens
 from obsgrid.session import checkpoint
 
 _BATCH_BYTES = 2 << 20
+_PART_BYTES = 16 << 20
 _JOINED_AT_ONCE = 1 << 21
 _SIEVE_BITS = 22
 _TILE_FIELDS = ("item_start", "doc_start", "words")
-_OVERLAP = (
-    f"{DOC_KEY}, item_id long, coverage double, "
-    "tiles array<struct<item_start: long, doc_start: long, words: long>>"
+_OVERLAPS = (
+    "array<struct<item_id: long, coverage: double, "
+    "tiles: array<struct<item_start: long, doc_start: long, words: long>>>>"
 )
 
 # Where a tile starts in the item and in the document, and its length, all in words.
@@ -46,24 +47,38 @@ class _Items(NamedTuple):
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_tile: int = 4, min_coverage: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_tile: int = 4,
+    min_coverage: float = 0.5,
+    part_bytes: int = _PART_BYTES,
 ) -> DataFrame:
     """Add whether a document is `contaminated`, by how many items (`n_items`), and by which most.
 
     `item_id` and `coverage` are those of the best covered item, and of tied ones the least; they are null
     and 0 for a clean document. A null or empty text is clean, as is any text if the benchmark is empty.
     Repeated rows get equal results, and ids may be null. See `find_overlaps` for the rest.
+
+    The rows meet the benchmark's first part where they are. Only the findings of further parts are joined.
     """
-    overlaps = find_overlaps(docs, benchmark, min_tile, min_coverage)
-    best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage"))
-    per_item = overlaps.groupBy("doc_key", "item_id").agg(F.max("coverage").alias("coverage"))
-    summary = per_item.groupBy("doc_key").agg(best.alias("best"), F.count("*").alias("items"))
-    rows, found = attach(docs, doc_key(), summary.hint("shuffle_hash"))
+
+    def ranked(overlap: Column) -> Column:
+        return F.struct((-overlap["coverage"]).alias("lack"), overlap["item_id"].alias("item_id"))
+
+    first, *others = _parts(benchmark, part_bytes)
+    rows, overlaps = with_helper(docs, _overlaps(first, min_tile, min_coverage))
+    found = F.transform(overlaps, ranked)
+    if others:
+        listed = _list_overlaps(docs, others, min_tile, min_coverage)
+        further = listed.groupBy("doc_key").agg(F.collect_set(ranked(F.col("overlap"))).alias("found"))
+        rows, joined = attach(rows, doc_key(), further.hint("shuffle_hash"))
+        found = F.concat(found, F.coalesce(joined["found"], F.array()))
+    best = F.array_min(found)
     results = {
-        "contaminated": found.isNotNull(),
-        "coverage": F.coalesce(found["best"]["coverage"], F.lit(0.0)),
-        "item_id": found["best"]["item_id"],
-        "n_items": F.coalesce(found["items"], F.lit(0)),
+        "contaminated": F.size(found) > 0,
+        "coverage": F.coalesce(-best["lack"], F.lit(0.0)),
+        "item_id": best["item_id"],
+        "n_items": F.size(F.array_distinct(found["item_id"])).cast("long"),
     }
     return with_results(rows, docs, results)
 
@@ -73,7 +88,7 @@ def find_overlaps(
     benchmark: DataFrame,
     min_tile: int = 4,
     min_coverage: float = 0.5,
-    part_bytes: int = 16 << 20,
+    part_bytes: int = _PART_BYTES,
 ) -> DataFrame:
     """`doc_key`, `item_id`, `coverage` and `tiles` of each document row and item that it reproduces.
 
@@ -85,19 +100,8 @@ def find_overlaps(
     documents', so the corpus is not shuffled. A benchmark of more than `part_bytes` is dealt into parts of
     that size, each with its own pass over the corpus.
     """
-    if min_tile < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1")
-    items = checkpoint(benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct())
-    (size,) = items.agg(F.sum(F.octet_length("text") + 16)).first()
-    n_parts = 1 + (size or 0) // part_bytes
-    texts = docs.select(doc_key(), valid_text())
-
-    def overlaps_with(part: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        indexed = _index_items(chosen.toArrow(), min_tile)
-        return checkpoint(texts.mapInArrow(partial(_overlaps, indexed, min_tile, min_coverage), _OVERLAP))
-
-    return reduce(DataFrame.union, map(overlaps_with, range(n_parts)))
+    listed = _list_overlaps(docs, _parts(benchmark, part_bytes), min_tile, min_coverage)
+    return listed.select("doc_key", "overlap.*")
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[Tile]:
@@ -198,25 +202,58 @@ def _tiler(doc: np.ndarray, min_tile: int) -> Callable[[np.ndarray], list[Tile]]
     return tile
 
 
-def _overlaps(
-    items: _Items, min_tile: int, min_coverage: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    tile_lists = pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int64())))
-    for batch in arrays.text_batches(batches, _BATCH_BYTES):
-        words, offsets = hashed_tokens(batch["text"], marks=False)
-        found = []
-        for doc, pairs in groupby(_candidates(words, offsets, items, min_tile, min_coverage), itemgetter(0)):
-            tile = _tiler(words[offsets[doc] : offsets[doc + 1]], min_tile)
-            for _, item in pairs:
-                item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
-                tiles = tile(item_words)
-                if (coverage := sum(length for *_, length in tiles) / len(item_words)) >= min_coverage:
-                    found.append((doc, item, coverage, tiles))
-        if found:
-            docs, matched, coverages, tilings = map(list, zip(*found, strict=True))
-            yield pa.record_batch({
-                "doc_key": batch["doc_key"].take(docs),
-                "item_id": items.ids.take(matched),
-                "coverage": coverages,
-                "tiles": pa.array(tilings, tile_lists),
-            })
+def _tile_texts(texts: pa.Array, items: _Items, min_tile: int, min_coverage: float) -> pa.Array:
+    """For each text, the list of its overlaps."""
+    words, offsets = hashed_tokens(texts, marks=False)
+    counts, matched, coverages, tilings = np.zeros(len(texts), np.int64), [], [], []
+    for doc, pairs in groupby(_candidates(words, offsets, items, min_tile, min_coverage), itemgetter(0)):
+        tile = _tiler(words[offsets[doc] : offsets[doc + 1]], min_tile)
+        for _, item in pairs:
+            item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
+            tiles = tile(item_words)
+            if (coverage := sum(length for *_, length in tiles) / len(item_words)) >= min_coverage:
+                counts[doc] += 1
+                matched.append(item)
+                coverages.append(coverage)
+                tilings.append(tiles)
+    fields = [
+        items.ids.take(pa.array(matched, pa.int64())),
+        pa.array(coverages, pa.float64()),
+        pa.array(tilings, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int64())))),
+    ]
+    overlaps = pa.StructArray.from_arrays(fields, ["item_id", "coverage", "tiles"])
+    return arrays.list_column(overlaps, arrays.offsets_of(counts))
+
+
+def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt into one or more parts of about that size."""
+    items = checkpoint(benchmark.select(F.col("item_id").cast("long"), valid_text()).distinct())
+    (size,) = items.agg(F.sum(F.octet_length("text") + 16)).first()
+    n_parts = 1 + (size or 0) // part_bytes
+    dealt_to = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    return [items.where(dealt_to == part) for part in range(n_parts)]
+
+
+def _overlaps(part: DataFrame, min_tile: int, min_coverage: float) -> Column:
+    """The overlaps of a row's `text` with the items of one part."""
+    if min_tile < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1")
+    items = _index_items(part.toArrow(), min_tile)
+
+    @F.arrow_udf(_OVERLAPS)
+    def overlaps(texts: pa.Array) -> pa.Array:
+        slices = arrays.text_slices(texts, _BATCH_BYTES)
+        return pa.concat_arrays([_tile_texts(texts[some], items, min_tile, min_coverage) for some in slices])
+
+    # Marked so that a filter on the result does not make Spark compute it a second time.
+    return overlaps.asNondeterministic()(valid_text())
+
+
+def _list_overlaps(docs: DataFrame, parts: list[DataFrame], min_tile: int, min_coverage: float) -> DataFrame:
+    """Each `doc_key` and `overlap`, computed part by part so that one index is in memory at a time."""
+
+    def overlaps_with(part: DataFrame) -> DataFrame:
+        tiled = docs.select(doc_key(), _overlaps(part, min_tile, min_coverage).alias("overlaps"))
+        return checkpoint(tiled.select("doc_key", F.explode("overlaps").alias("overlap")))
+
+    return reduce(DataFrame.union, map(overlaps_with, parts))

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,7 +34,8 @@ def test_tiles_are_those_of_trying_all_matches(item, doc, min_tile):
     assert tiles == plain_tiles(item, doc, min_tile)
 
 
-def test_reordered_and_partial_items_are_found_and_clean_texts_left(spark, chance):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 100])
+def test_reordered_and_partial_items_are_found_and_clean_texts_left(spark, chance, part_bytes):
     words = [f"word{n}" for n in range(20)]
     item, pieces = " ".join(words), [" ".join(words[start : start + 5]) for start in range(0, 20, 5)]
     cases = [
@@ -49,7 +51,17 @@ def test_reordered_and_partial_items_are_found_and_clean_texts_left(spark, chanc
     docs = with_clashes(documents(spark, [case[:2] for case in cases]), "coverage")
     columns = "doc_id", "contaminated", "coverage", "item_id", "n_items"
     expected = ((n, True, share, 7, 2) if share else (n, False, 0.0, None, 0) for n, _, share in cases)
-    assert rows_of(flag_contaminated(docs, benchmark), *columns) == in_order(expected)
+    assert rows_of(flag_contaminated(docs, benchmark, part_bytes=part_bytes), *columns) == in_order(expected)
+
+
+def test_clean_documents_are_kept_in_one_pass_without_a_shuffle(spark, tmp_path, capsys):
+    documents(spark, [(1, "a b c d"), (2, "e f g h")]).write.parquet(path := f"{tmp_path}/documents")
+    flagged = flag_contaminated(spark.read.parquet(path), benchmark_of(spark, [(1, "a b c d")]))
+    clean = flagged.where("not contaminated")
+    assert clean.select("doc_id").collect() == [(2,)]
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_a_benchmark_in_parts_matches_brute_force(spark, chance):
