@@ -4,10 +4,11 @@ Two bigram models are counted: one over the target documents, which show what is
 documents. They are matched in vocabulary, order and smoothing, so that the difference of their losses
 measures how much a document is like the target, and not how easy it is to predict.
 
-The bigram counts grow with the corpus and are never gathered in one place. Documents are stored as blocks
-of token ids. Each block sends its distinct bigrams, with their counts in the block, to the shards that own
-them; a shard adds up what it gets and answers each block with the totals. A frequent bigram thus costs one
-entry per block.
+The vocabulary and the counts grow with the corpus and are never gathered in one place. Documents are stored
+as blocks, each with a list of its own words. Each block sends these, with their counts in the block, to the
+shards that own them; a shard adds up what it gets and answers each block with the words' ids and totals.
+The bigrams of these ids are then counted in the same way. A frequent word or bigram thus costs one entry per
+block.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from obsgrid.llm import arrays
@@ -25,32 +27,40 @@ from obsgrid.llm.frames import settle, valid_text
 from obsgrid.llm.tokens import split_tokens
 from obsgrid.session import task_count
 
-# The ids below those of the words: one token that ends each text and precedes its first word, and one that
-# stands for every word outside the vocabulary.
-_BORDER, _UNKNOWN, _FIRST_WORD = range(3)
-
-_BLOCK = "doc_ids array<long>, in_target array<boolean>, sizes array<long>, tokens binary"
-_REQUEST = "block long, shard long, bigrams binary, target binary, background binary"
-_ANSWER = "block long, shard long, target binary, background binary"
+# The word that ends each text and precedes its first word. No text can hold it, and it is always known.
+_BORDER = b""
+# The id that stands for every word outside the vocabulary.
+_UNKNOWN = 0
+_MODELS = ("target", "background")
+
+_WORDS = "words binary, lengths binary"
+_DOCUMENTS = "doc_ids array<long>, in_target array<boolean>, sizes array<long>"
+_BLOCK = f"{_DOCUMENTS}, tokens binary, places binary, {_WORDS}"
+_COUNTS = "block long, shard long, target binary, background binary"
+_WORD_REQUEST = f"{_COUNTS}, {_WORDS}"
+_SUMS = ("known", "target_tokens", "target_unknown", "background_tokens", "background_unknown")
+_WORD_ANSWER = ", ".join([_COUNTS, "ids binary", *(f"{name} long" for name in _SUMS)])
+_BIGRAM_REQUEST = f"{_COUNTS}, firsts binary, seconds binary"
 _SCORE = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
 
 
 class _Block(NamedTuple):
-    """Per token: its id, its predecessor's, whether it is of the target, and which bigram it ends."""
+    """Per token: which of the block's words it is, whether it is of the target, and which bigram it ends."""
 
     tokens: np.ndarray
-    contexts: np.ndarray
     in_target: np.ndarray
     bigram_of: np.ndarray
-    # The distinct bigrams, ordered by their shards.
-    bigrams: np.ndarray
+    # The id of each of the block's words.
+    ids: np.ndarray
+    # The two ids of the distinct bigrams, ordered by their shards.
+    firsts: np.ndarray
+    seconds: np.ndarray
     shards: np.ndarray
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: Column,
-    vocabulary_size: int = 1 << 18,
     min_count: int = 2,
     bigram_weight: float = 0.5,
     block_bytes: int = 4 << 20,
@@ -59,7 +69,8 @@ def cross_entropy_difference(
 
     `target_entropy` and `background_entropy` are mean losses in bits per token. `score` is the first less
     the second: the lower, the more like the target. Tokens are lower-case words, runs of punctuation and
-    one end of text; see `shared_vocabulary` for those that read as unknown.
+    one end of text. Both models know every token that the target's texts hold at least `min_count` times,
+    however many these are; all others are counted as one unknown token.
 
     Each model gives `bigram_weight` to the bigram's relative frequency and the rest to the add-one unigram
     probability, or all to the latter after an unseen context. The token being scored is left out of the
@@ -71,131 +82,192 @@ def cross_entropy_difference(
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), flag, valid_text())
-    vocabulary = shared_vocabulary(rows.where("in_target"), vocabulary_size, min_count)
-    n_ids = _FIRST_WORD + len(vocabulary)
-    blocks = rows.mapInArrow(partial(_encode_blocks, vocabulary, block_bytes), _BLOCK)
+    blocks = rows.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCK)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    unigrams = _count_unigrams(blocks, n_ids)
-    n_shards = 1 + int(unigrams[1].sum()) * 3 // block_bytes
-    tasks = task_count(docs.sparkSession)
-    requests = blocks.mapInArrow(partial(_request_totals, n_ids, n_shards), _REQUEST)
-    answers = requests.repartition(tasks, "shard").groupBy("shard").applyInArrow(_add_up_shard, _ANSWER)
+    words, sums = _count_words(blocks, min_count, block_bytes)
+    n_shards = 1 + sums["background_tokens"] * 3 // block_bytes
+
+    def request(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _request_bigrams(stored.to_batches()[0], answers, n_shards)
 
-    def score(stored: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score_block(stored.to_batches()[0], totals, unigrams, n_shards, bigram_weight)
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(stored.to_batches()[0], answers, sums, n_shards, bigram_weight)
 
-    blocks, answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
-    scored = blocks.cogroup(answers).applyInArrow(score, _SCORE)
+    blocks = _grouped(blocks.drop("words", "lengths"), "block")
+    ids = _grouped(words.select("block", "shard", "ids"), "block")
+    requests = blocks.cogroup(ids).applyInArrow(request, _BIGRAM_REQUEST)
+    bigrams = _grouped(requests, "shard").applyInArrow(_add_up_bigrams, _COUNTS)
+    totals = words.unionByName(bigrams, allowMissingColumns=True)
+    scored = blocks.cogroup(_grouped(totals, "block")).applyInArrow(score, _SCORE)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def shared_vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
-    """The tokens that both models know, most frequent first; all others are counted as one unknown token.
+def _grouped(rows: DataFrame, key: str) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
 
-    They are those that the target's texts hold at least `min_count` times. If these are more than `size`,
-    the least count rises until they fit.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_batches(batches, 4 << 20):
-            found = split_tokens(batch["text"], marks=True)[0].value_counts()
-            yield pa.record_batch(found.flatten(), ["token", "uses"])
-
-    partial_counts = target.select(valid_text()).mapInArrow(count, "token binary, uses long")
-    counts = partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))
-    counts = settle(counts.where(F.col("uses") >= min_count))
-    levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(size).toArrow()
-    fitting = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= size]
-    if not len(fitting):
-        return pa.array([], pa.binary())
-    known = counts.where(F.col("uses") >= int(fitting[-1])).toArrow()
-    return known.sort_by([("uses", "descending"), ("token", "ascending")])["token"].combine_chunks()
-
-
-def _encode_blocks(
-    vocabulary: pa.Array, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words are listed in the order of their hashes, and so of their shards, whatever their number.
+
+    A token is its word's rank by frequency, which packs small; `places` tells where each rank is listed.
+    """
     for batch in arrays.text_batches(batches, block_bytes):
-        words, offsets = split_tokens(batch["text"], marks=True)
-        ids = pc.add(pc.index_in(words, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+        found, offsets = split_tokens(batch["text"], marks=True)
+        coded = found.dictionary_encode()
+        words = pa.concat_arrays([coded.dictionary, pa.array([_BORDER])])
+        tokens = np.insert(coded.indices.to_numpy(), offsets[1:], len(words) - 1)
+        by_hash, by_uses = np.argsort(_hashes(words)), np.argsort(-np.bincount(tokens))
         yield pa.record_batch({
             "doc_ids": arrays.list_column(batch["doc_id"]),
             "in_target": arrays.list_column(batch["in_target"]),
             "sizes": arrays.list_column(np.diff(offsets) + 1),
-            "tokens": arrays.pack(np.insert(ids, offsets[1:], _BORDER)),
+            "tokens": arrays.pack(_new_places(by_uses)[tokens]),
+            "places": arrays.pack(_new_places(by_hash)[by_uses]),
+            **_pack_words(words.take(by_hash), np.array([0, len(words)])),
         })
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A number of 32 bits for each word."""
+    return np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64)
+
+
+def _new_places(order: np.ndarray) -> np.ndarray:
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _pack_words(words: pa.Array, offsets: np.ndarray) -> dict[str, pa.Array]:
+    data, starts = arrays.flat_bytes(words)
+    lengths = arrays.pack(np.diff(starts), offsets)
+    return {"words": arrays.binary_column(data, starts[offsets]), "lengths": lengths}
+
+
+def _unpack_words(rows: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    lengths, offsets = arrays.unpack(rows["lengths"])
+    return arrays.binary_column(arrays.flat_bytes(rows["words"])[0], arrays.offsets_of(lengths)), offsets
+
+
 def _tokens_of(stored: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     flags, sizes = (arrays.flat_lists(stored[name])[0] for name in ("in_target", "sizes"))
-    return arrays.unpack(stored["tokens"])[0], np.repeat(flags, sizes)
+    places, ranks = (arrays.unpack(stored[name])[0] for name in ("places", "tokens"))
+    return places[ranks], np.repeat(flags, sizes)
 
 
-def _open_block(stored: pa.RecordBatch, n_ids: int, n_shards: int) -> _Block:
-    tokens, in_target = _tokens_of(stored)
-    contexts = np.roll(tokens, 1)
-    bigrams, bigram_of = np.unique(contexts * n_ids + tokens, return_inverse=True)
-    shards = arrays.scrambled(bigrams, 40) % n_shards
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-    new_place = np.empty_like(order)
-    new_place[order] = np.arange(len(order))
-    return _Block(tokens, contexts, in_target, new_place[bigram_of], bigrams[order], shards[order])
+def _counts_by_shard(
+    stored: pa.RecordBatch, uses: np.ndarray, in_target: np.ndarray, shards: np.ndarray
+) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """How often a block uses each of the entries that go to `shards`, as a row per shard, and its offsets."""
+    offsets = arrays.runs(shards)
+    columns = {
+        "block": pa.repeat(stored["block"][0], len(offsets) - 1),
+        "shard": pa.array(shards[offsets[:-1]]),
+        "target": arrays.pack(np.bincount(uses[in_target], minlength=len(shards)), offsets),
+        "background": arrays.pack(np.bincount(uses), offsets),
+    }
+    return columns, offsets
 
 
-def _count_unigrams(blocks: DataFrame, n_ids: int) -> np.ndarray:
-    """How often each id occurs: in the target (row 0) and in all documents (row 1)."""
+def _count_words(blocks: DataFrame, min_count: int, block_bytes: int) -> tuple[DataFrame, dict[str, int]]:
+    """The shards' answers, and the numbers of `known` words and of each model's tokens and unknown ones."""
+    n_shards = 1 + (blocks.agg(F.sum(F.length("words"))).first()[0] or 0) // block_bytes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, n_ids), np.int64)
-        for stored in arrays.single_rows(batches):
-            tokens, in_target = _tokens_of(stored)
-            sums += [np.bincount(tokens[in_target], minlength=n_ids), np.bincount(tokens, minlength=n_ids)]
-        seen = np.flatnonzero(sums[1])
-        yield pa.record_batch([seen, sums[0, seen], sums[1, seen]], ["token", "target", "background"])
+    def add_up(requests: pa.Table) -> pa.Table:
+        return _add_up_words(requests, min_count, n_shards)
 
-    counted = blocks.mapInArrow(count, "token long, target long, background long")
-    ids, *totals = counted.groupBy("token").sum("target", "background").toArrow().columns
-    unigrams = np.zeros((2, n_ids), np.int64)
-    unigrams[:, ids.to_numpy()] = [total.to_numpy() for total in totals]
-    return unigrams
+    requests = blocks.mapInArrow(partial(_request_words, n_shards), _WORD_REQUEST)
+    answers = settle(_grouped(requests, "shard").applyInArrow(add_up, _WORD_ANSWER))
+    sums = answers.agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return answers.drop(*_SUMS), sums.fillna(0).first().asDict()
 
 
-def _request_totals(n_ids: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_words(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stored in arrays.single_rows(batches):
-        block = _open_block(stored, n_ids, n_shards)
-        offsets = arrays.runs(block.shards)
-        in_target = np.bincount(block.bigram_of[block.in_target], minlength=len(block.bigrams))
-        yield pa.record_batch({
-            "block": pa.repeat(stored["block"][0], len(offsets) - 1),
-            "shard": block.shards[offsets[:-1]],
-            "bigrams": arrays.pack(block.bigrams, offsets),
-            "target": arrays.pack(in_target, offsets),
-            "background": arrays.pack(np.bincount(block.bigram_of), offsets),
-        })
+        words = _unpack_words(stored)[0]
+        counts, offsets = _counts_by_shard(stored, *_tokens_of(stored), _hashes(words) * n_shards >> 32)
+        yield pa.record_batch(counts | _pack_words(words, offsets))
+
+
+def _total(requests: pa.Table, model: str, same: np.ndarray) -> np.ndarray:
+    return np.bincount(same, arrays.unpack(requests[model].combine_chunks())[0]).astype(np.int64)
+
+
+def _add_up_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table:
+    """The id and, if it is known, the totals of each word. The first answer also has the shard's sums."""
+    asked, offsets = _unpack_words(pa.concat_batches(requests.to_batches()))
+    coded = asked.dictionary_encode()
+    words, same = coded.dictionary, coded.indices.to_numpy()
+    totals = {model: _total(requests, model, same) for model in _MODELS}
+    is_border = pc.equal(words, _BORDER).to_numpy(zero_copy_only=False)
+    known = (totals["target"] >= max(min_count, 1)) | is_border
+
+    # Frequent words get small ids. Ties go by spelling, so that the order of the requests does not matter.
+    ranked = pa.table({"rarity": -totals["background"], "word": words}).filter(known)
+    order = pc.sort_indices(ranked, [("rarity", "ascending"), ("word", "ascending")])
+    ids = np.full(len(words), _UNKNOWN)
+    ranks = _new_places(order.to_numpy().astype(np.int64))
+    ids[known] = _UNKNOWN + 1 + ranks * n_shards + requests["shard"][0].as_py()
+
+    answers, sums = requests.select(["block", "shard"]), {"known": len(ranks)}
+    for model, total in totals.items():
+        answers = answers.append_column(model, arrays.pack((total * known)[same], offsets))
+        sums |= {f"{model}_tokens": total.sum(), f"{model}_unknown": total[~known].sum()}
+    answers = answers.append_column("ids", arrays.pack(ids[same], offsets))
+    for name in _SUMS:
+        answers = answers.append_column(name, pa.array(np.pad([sums[name]], (0, len(answers) - 1))))
+    return answers
+
+
+def _answered(answers: pa.Table, name: str) -> np.ndarray:
+    """The numbers that the shards gave one block, in the order in which it asked."""
+    return arrays.unpack(answers[name].take(pc.sort_indices(answers["shard"])).combine_chunks())[0]
+
+
+def _open_block(stored: pa.RecordBatch, words: pa.Table, n_shards: int) -> _Block:
+    (tokens, in_target), ids = _tokens_of(stored), _answered(words, "ids")
+    distinct, place_of = np.unique(ids, return_inverse=True)
+    places = place_of[tokens]
+    bigrams, bigram_of = np.unique(np.roll(places, 1) * len(distinct) + places, return_inverse=True)
+    firsts, seconds = (distinct[side] for side in np.divmod(bigrams, len(distinct)))
+    shards = arrays.scrambled(arrays.scrambled(firsts, 40) + seconds, 40) % n_shards
+    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    bigram_of = _new_places(order)[bigram_of]
+    return _Block(tokens, in_target, bigram_of, ids, firsts[order], seconds[order], shards[order])
+
+
+def _request_bigrams(stored: pa.RecordBatch, words: pa.Table, n_shards: int) -> pa.Table:
+    block = _open_block(stored, words, n_shards)
+    counts, offsets = _counts_by_shard(stored, block.bigram_of, block.in_target, block.shards)
+    firsts, seconds = (arrays.pack(side, offsets) for side in (block.firsts, block.seconds))
+    return pa.table(counts | {"firsts": firsts, "seconds": seconds})
 
 
-def _add_up_shard(requests: pa.Table) -> pa.Table:
-    bigrams, offsets = arrays.unpack(requests["bigrams"].combine_chunks())
-    _, same = np.unique(bigrams, return_inverse=True)
+def _add_up_bigrams(requests: pa.Table) -> pa.Table:
+    firsts, offsets = arrays.unpack(requests["firsts"].combine_chunks())
+    seconds = arrays.unpack(requests["seconds"].combine_chunks())[0]
+    # Numbered within the shard, so that a pair fits 64 bits where the square of the vocabulary would not.
+    firsts = pa.array(firsts).dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, same = np.unique(firsts * (seconds.max() + 1) + seconds, return_inverse=True)
     answers = requests.select(["block", "shard"])
-    for model in ("target", "background"):
-        totals = np.bincount(same, arrays.unpack(requests[model].combine_chunks())[0]).astype(np.int64)
-        answers = answers.append_column(model, arrays.pack(totals[same], offsets))
+    for model in _MODELS:
+        answers = answers.append_column(model, arrays.pack(_total(requests, model, same)[same], offsets))
     return answers
 
 
 def _score_block(
-    stored: pa.RecordBatch, totals: pa.Table, unigrams: np.ndarray, n_shards: int, bigram_weight: float
+    stored: pa.RecordBatch, answers: pa.Table, sums: dict[str, int], n_shards: int, bigram_weight: float
 ) -> pa.Table:
-    block = _open_block(stored, unigrams.shape[1], n_shards)
+    words, bigrams = answers.filter(answers["ids"].is_valid()), answers.filter(answers["ids"].is_null())
+    block = _open_block(stored, words, n_shards)
     sizes = arrays.flat_lists(stored["sizes"])[0]
-    totals = totals.sort_by("shard")
 
-    def entropies(model: str, counts: np.ndarray, own: np.ndarray | int) -> np.ndarray:
-        together = arrays.unpack(totals[model].combine_chunks())[0][block.bigram_of] - own
-        context = counts[block.contexts] - own
-        alone = (counts[block.tokens] - own + 1) / (counts.sum() - own + len(counts))
+    def entropies(model: str, own: np.ndarray | int) -> np.ndarray:
+        counts = np.where(block.ids == _UNKNOWN, sums[f"{model}_unknown"], _answered(words, model))
+        together = _answered(bigrams, model)[block.bigram_of] - own
+        context = counts[np.roll(block.tokens, 1)] - own
+        alone = (counts[block.tokens] - own + 1) / (sums[f"{model}_tokens"] - own + sums["known"] + 1)
         mixed = bigram_weight * together / np.maximum(context, 1) + (1 - bigram_weight) * alone
         losses = -np.log2(np.where(context > 0, mixed, alone))
         return arrays.row_sums(losses, arrays.offsets_of(sizes)) / sizes
@@ -204,6 +276,6 @@ def _score_block(
         "doc_id": stored["doc_ids"].flatten(),
         "in_target": stored["in_target"].flatten(),
         "n_tokens": sizes,
-        "target_entropy": entropies("target", unigrams[0], block.in_target),
-        "background_entropy": entropies("background", unigrams[1], 1),
+        "target_entropy": entropies("target", block.in_target),
+        "background_entropy": entropies("background", 1),
     })

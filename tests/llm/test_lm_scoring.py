@@ -12,13 +12,12 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
 
-def brute_force(rows, size):
+def brute_force(rows, min_count=2):
     def tokens(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s\x1c-\x1f]+", (text or "").lower())
 
     uses = Counter(token for _, text, role in rows if role == "target" for token in tokens(text))
-    least = next(n for n in range(2, 10**6) if sum(count >= n for count in uses.values()) <= size)
-    known = {token for token, count in uses.items() if count >= least}
+    known = {token for token, count in uses.items() if count >= min_count}
 
     def bigrams(text):
         ids = ["<end>", *(token if token in known else "<unknown>" for token in tokens(text)), "<end>"]
@@ -44,15 +43,37 @@ def brute_force(rows, size):
 
 
 @pytest.mark.parametrize(
-    ("roles", "size", "block_bytes"),
-    [(["target", "other", None], 10_000, 1 << 22), (["target", "other"], 30, 3_000), ([None], 30, 1 << 22)],
+    ("roles", "min_count", "block_bytes"),
+    [
+        (["target", "other", None], 2, 1 << 22),
+        (["target", "other"], 2, 3_000),
+        (["target", "other"], 40, 3_000),
+        ([None], 2, 1 << 22),
+    ],
 )
-def test_scores_match_brute_force(spark, chance, roles, size, block_bytes):
+def test_scores_match_brute_force(spark, chance, roles, min_count, block_bytes):
     texts = [prose(chance, n, lang) + ", so." for n in (3, 40, 300, 5_000) for lang in ("en", "de", "en")]
     rows = [(*row, roles[place % len(roles)]) for place, row in enumerate(odd_rows(texts))]
     docs = with_clashes(documents(spark, rows, "role"), "score", "in_target")
-    scored = cross_entropy_difference(docs, F.col("role") == "target", size, block_bytes=block_bytes)
-    assert_rows(scored, brute_force(rows, size))
+    scored = cross_entropy_difference(docs, F.col("role") == "target", min_count, block_bytes=block_bytes)
+    assert_rows(scored, brute_force(rows, min_count))
+
+
+def test_every_repeated_word_is_known_however_many_there_are(spark):
+    # Words made up for the test: 270,000 that the target holds twice, and two that it lacks.
+    texts = [" ".join(f"w{n}" for n in range(start, start + 9_000)) for start in range(0, 270_000, 9_000)]
+    rows = [(n, text, "target") for n, text in enumerate(texts * 2)]
+    rows += [(-1, "w7 w8", "other"), (-2, "x7 x8", "other")]
+    scored = cross_entropy_difference(documents(spark, rows, "role"), F.col("role") == "target")
+    losses = dict(scored.select("doc_id", "target_entropy").collect())
+    assert losses[-1] < losses[-2]
+    assert_rows(scored, brute_force(rows))
+
+
+def test_texts_without_any_word_are_scored_by_their_ends(spark):
+    rows = [(1, None, "target"), (2, "", "other"), (3, " \n", None)]
+    scored = cross_entropy_difference(documents(spark, rows, "role"), F.col("role") == "target")
+    assert_rows(scored, brute_force(rows))
 
 
 def test_an_empty_table_stays_empty(no_docs):
