@@ -8,7 +8,7 @@ they were given, further ones included, and an empty table stays empty.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsgrid.llm.bpe import encode_documents
+from obsgrid.llm.bpe import round_trip
 from obsgrid.llm.decontamination import flag_contaminated
 from obsgrid.llm.language_id import fit_languages, identify_languages
 from obsgrid.llm.line_dedup import drop_common_lines
@@ -57,9 +57,17 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's `text` by its `token_ids` and `n_tokens`. A null or empty text has no tokens."""
+    """Replace each row's `text` by its `token_ids` and `n_tokens`, and decode the ids again.
+
+    `decoded_sha256` is the digest of the decoded bytes. A null or empty text has no tokens and no bytes.
+    """
     _keep_batches_small(spark)
-    return encode_documents(docs, default_vocabulary()).drop("text")
+    coded = round_trip(_boxed(docs), default_vocabulary())
+    ids = {name: F.col(name) for name in ("token_ids", "n_tokens")}
+    results = {**ids, "decoded_sha256": F.sha2("decoded", 256)}
+    kept = [name for name in docs.drop("text").columns if name.lower() not in results]
+    columns = {name: F.col("row")[name] for name in kept} | results
+    return coded.select(*(value.alias(name) for name, value in columns.items()))
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The corpus pipeline on a small corpus in which each stage has something to remove."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,18 @@ def test_a_text_in_an_unlearned_script_is_rejected_in_one_pass(spark, chance, ca
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_the_last_stage_decodes_what_it_encodes_in_one_pass(spark, chance, capsys):
+    texts = [prose(chance, 200), prose(chance, 50, "ru"), "天気予報\r\n\t🌦 ", "", None]
+    docs = with_clashes(documents(spark, list(enumerate(texts))), "decoded")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, "")
+    encoded.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("there_and_back(") == 1
+    expected = [(n, sha256((text or "").encode()).hexdigest(), "decoded") for n, text in enumerate(texts)]
+    assert encoded.columns == [*docs.drop("text").columns, "token_ids", "n_tokens", "decoded_sha256"]
+    assert rows_of(encoded, "doc_id", "decoded_sha256", "decoded") == in_order(expected)
+
+
 def test_stages_keep_the_columns_of_an_empty_table(spark, data_folder):
     folder = data_folder([])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
