@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from obsgrid.functions.times import parse_stamp
 from obsgrid.schema import CELLS
 from obsgrid.sources.archives import UNREADABLE_ARCHIVE
-from obsgrid.sources.station_files import MALFORMED_LINE, READING, REJECTED_FILE
+from obsgrid.sources.station_files import MALFORMED_LINE, READING, REJECTED_FILE, is_overlong
 from obsgrid.sources.tables import staged, write_table
 
 BAD_DATE = "bad_date"
+OVERLONG_LINE = "overlong_line"
 
 
 def rejection_reason() -> Column:
     """Why a scanned line, or the file or archive it stands for, cannot be used; else null."""
     kind = F.col("kind")
-    return F.when(kind.isin(UNREADABLE_ARCHIVE, *REJECTED_FILE, MALFORMED_LINE), kind)
+    is_rejected = kind.isin(UNREADABLE_ARCHIVE, *REJECTED_FILE, MALFORMED_LINE)
+    return F.when((kind == MALFORMED_LINE) & is_overlong(), OVERLONG_LINE).when(is_rejected, kind)
 
 
 @contextmanager

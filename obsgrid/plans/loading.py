@@ -14,7 +14,7 @@ from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.quality import check_rules, rule_counts
 from obsgrid.operators.readings import dated_readings, drop_header_rows, needed_cells
 from obsgrid.operators.revisions import FILE_KEY
-from obsgrid.plans.intake import rejection_reason
+from obsgrid.plans.intake import OVERLONG_LINE, rejection_reason
 from obsgrid.schema import CELLS, DEFAULT_MEASURES, LOCATION, Measure, require_columns
 from obsgrid.sources import station_files
 from obsgrid.sources.archives import Unpacking, data_members, open_archives
@@ -57,13 +57,15 @@ def recover_files(
     )
 
 
-def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
+def unpack_archives(archives: DataFrame, output: str, how: Unpacking = Unpacking()) -> DataFrame:
     """Store the lines of all data members in `<output>/lines`, and return them.
 
-    `part=text` holds the lines, and `part=quarantine` each unreadable archive with its `error`.
+    `part=text` holds the lines, each whole in one row. `part=quarantine` has a row with an `error` for each
+    unreadable archive, and for each line that is too long for any row.
     """
-    members = open_archives(archives.select("archive_path", "content")).drop("entries")
-    lines = station_files.file_lines(members)
+    members = open_archives(archives.select("archive_path", "content"), how).drop("entries")
+    error = F.coalesce("error", F.when(station_files.is_overlong(), OVERLONG_LINE))
+    lines = station_files.file_lines(members).withColumn("error", error)
     part = F.when(F.col("error").isNotNull(), "quarantine").when(F.col("line").isNotNull(), "text")
     sorted_out = lines.withColumn("part", part).dropna(subset="part")
     stored = write_table(sorted_out, f"{output}/lines", ["part"])

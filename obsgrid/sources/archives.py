@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from obsgrid.schema import CELLS
 from obsgrid.session import checkpoint
 from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
-from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter
+from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, Cutting
 from obsgrid.sources.station_files import scan_files
 from obsgrid.sources.storage import is_table, open_in_task, write_files
 
@@ -74,7 +74,7 @@ class Unpacking(NamedTuple):
 
     suffix: str = ".csv"
     digest: str | None = None
-    piece_bytes: int = PIECE_BYTES
+    cutting: Cutting = Cutting()
 
 
 def open_archives(archives: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
@@ -241,5 +241,5 @@ def _members(archive: ZipFile, how: Unpacking, offsets: range) -> Iterator[dict]
             with archive.open(entry) as stream:
                 member["digest"] = hashlib.file_digest(stream, how.digest).hexdigest()
         with io.BufferedReader(archive.open(entry), 1 << 16) as stream:
-            for piece in Cutter().pieces(stream, entry.file_size, range(entry.file_size), how.piece_bytes):
+            for piece in Cutter(how.cutting).pieces(stream, entry.file_size, range(entry.file_size)):
                 yield member | piece

@@ -1,16 +1,17 @@
-"""Cutting a text file of any size into rows of bounded size.
+"""Cutting a text file of any size into rows that Spark can hold.
 
 In a table of files, a long file takes several rows, whose `content` adds up to its bytes. They are cut at
-line ends, and each has a `piece` that lets it be read without the others: its byte `offset`, the number of
-non-empty `lines_before` it, the file's `first_line` if an earlier piece holds that, and whether it `is_last`.
-A file in one row has a null `piece`.
+line ends only, so a piece grows to hold a line that is longer than itself. Each has a `piece` that lets it be
+read without the others: its byte `offset`, the number of non-empty `lines_before` it, the file's `first_line`
+if an earlier piece holds that, and whether it `is_last`. A file in one row has a null `piece`.
 
-Only a line of more than `LONGEST_LINE_BYTES` is cut in the middle. Its parts all bear its number.
+A line that no row could hold is overlong. Its bytes are kept in pieces of their own, which name the offset at
+which it starts in `overlong_at`. Readers count it as one line and report it once.
 """
 
-from codecs import BOM_UTF8
+from codecs import BOM_UTF8, iterdecode
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 8 << 20
-LONGEST_LINE_BYTES = 64 << 20
+# A Spark row ends at 2 GiB, and that of a reading holds its line twice: as text and as cells.
+LONGEST_LINE_BYTES = 1_000 << 20
 
-PIECE_DDL = "struct<offset: long, lines_before: long, first_line: binary, is_last: boolean>"
+PIECE_DDL = (
+    "struct<offset: long, lines_before: long, first_line: binary, is_last: boolean, overlong_at: long>"
+)
 PIECE_TYPE = pa.struct(
-    {"offset": pa.int64(), "lines_before": pa.int64(), "first_line": pa.binary(), "is_last": pa.bool_()}
+    {
+        "offset": pa.int64(),
+        "lines_before": pa.int64(),
+        "first_line": pa.binary(),
+        "is_last": pa.bool_(),
+        "overlong_at": pa.int64(),
+    }
 )
 
 
+class Cutting(NamedTuple):
+    """The usual size of a piece, and the size as UTF-8 text beyond which a line that outruns it is overlong.
+
+    A task needs heap for several copies of a line, so small executors may want a lower `longest_line`.
+    """
+
+    piece_bytes: int = PIECE_BYTES
+    longest_line: int = LONGEST_LINE_BYTES
+
+
 def is_first_piece() -> Column:
     """Whether a row of a table of files starts its file, and so can stand for it."""
     return F.coalesce("piece.offset", F.lit(0)) == 0
@@ -34,10 +54,10 @@ def is_first_piece() -> Column:
 class Cutter:
     """Cuts a file, and keeps count of the `lines` that have ended so far and of the `first_line`."""
 
-    def __init__(self, lines: int = 0, first_line: bytes | None = None) -> None:
-        self.lines, self.first_line = lines, first_line
+    def __init__(self, how: Cutting = Cutting(), lines: int = 0, first_line: bytes | None = None) -> None:
+        self.how, self.lines, self.first_line = how, lines, first_line
 
-    def pieces(self, file: BinaryIO, length: int, starts: range, piece_bytes: int) -> Iterator[dict]:
+    def pieces(self, file: BinaryIO, length: int, starts: range) -> Iterator[dict]:
         """`content` and `piece` for the lines that start at these offsets of a file of that length."""
         offset = starts.start
         if offset:
@@ -47,23 +67,53 @@ class Cutter:
                 return
             offset += len(skipped) - 1
         while True:
-            content = file.read(max(0, min(piece_bytes, starts.stop - offset)))
-            if not content.endswith(b"\n"):
-                content += file.readline(LONGEST_LINE_BYTES)
-            is_last = offset + len(content) >= length or not content
-            piece = (offset, self.lines, self.first_line, is_last) if offset or not is_last else None
-            yield {"content": content, "piece": piece}
-            if is_last:
-                return
-            self._count(content if offset else content.removeprefix(BOM_UTF8))
-            offset += len(content)
-            if offset >= starts.stop and content.endswith(b"\n"):
+            for content, overlong_at in self._whole_lines(file, offset, starts.stop):
+                is_last = offset + len(content) >= length or not content
+                is_whole_file = is_last and not offset and overlong_at is None
+                piece = (offset, self.lines, self.first_line, is_last, overlong_at)
+                yield {"content": content, "piece": None if is_whole_file else piece}
+                if is_last:
+                    return
+                if overlong_at is None:
+                    self._count(content if offset else content.removeprefix(BOM_UTF8))
+                elif overlong_at == offset:
+                    self.lines, self.first_line = self.lines + 1, self.first_line or b""
+                offset += len(content)
+            if offset >= starts.stop:
                 return
 
+    def _whole_lines(self, file: BinaryIO, offset: int, stop: int) -> Iterator[tuple[bytes, int | None]]:
+        """A piece's worth of bytes and the rest of its last line, which comes in parts if it is overlong."""
+        piece_bytes, longest_line = self.how
+        content = file.read(max(0, min(piece_bytes, stop - offset)))
+        if content.endswith(b"\n"):
+            yield content, None
+            return
+        ended = content[: content.rfind(b"\n") + 1]
+        line = content[len(ended) :] + file.readline(longest_line + 1)
+        if _fits(line, longest_line):
+            yield ended + line, None
+            return
+        if ended:
+            yield ended, None
+        while line:
+            for start in range(0, len(line), piece_bytes):
+                yield line[start : start + piece_bytes], offset + len(ended)
+            line = b"" if line.endswith(b"\n") else file.readline(piece_bytes)
+
     def _count(self, content: bytes) -> None:
         text = content.replace(b"\r\n", b"\n").lstrip(b"\n")
         ends = np.frombuffer(text, np.uint8) == ord("\n")
         self.lines += int(np.count_nonzero(ends[1:] > ends[:-1]))
         if text and self.first_line is None:
-            # A line that had to be cut is no header, and need not travel with every piece.
-            self.first_line = text[: max(0, text.find(b"\n"))]
+            line = text[: text.find(b"\n")]
+            # Every usable header names the latitude. Another long line need not travel with each piece.
+            self.first_line = line if len(line) <= PIECE_BYTES or b"LATITUDE" in line else b""
+
+
+def _fits(line: bytes, limit: int) -> bool:
+    """Whether a line stays within the limit as text, in which a bad byte takes three."""
+    if not limit // 3 < len(line) <= limit:
+        return len(line) <= limit
+    parts = (line[start : start + PIECE_BYTES] for start in range(0, len(line), PIECE_BYTES))
+    return sum(len(text.encode()) for text in iterdecode(parts, "utf-8", "replace")) <= limit

@@ -29,7 +29,7 @@ from obsgrid.schema import CELLS, HEADER, text_schema
 from obsgrid.session import checkpoint
 from obsgrid.sources.joined_files import write_in_parts
 from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
-from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, is_first_piece
+from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, Cutting, is_first_piece
 from obsgrid.sources.storage import is_table, open_in_task, write_files
 
 # What a scanned line is, in its `kind` column. A rejected file gives a single row.
@@ -53,17 +53,22 @@ _HEADER_LINE = ",".join(f'"{name}"' for name in HEADER).encode() + b"\n"
 _FILE_SCHEMA = pa.schema({"url": pa.string(), "content": pa.binary(), "piece": PIECE_TYPE})
 
 
-def read_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, how: Cutting = Cutting()
+) -> DataFrame:
     """The table of the '*.csv' files in a folder or glob, or a Parquet table of files, by `url`."""
     if is_table(path):
         return spark.read.parquet(path).select("url", "content")
-    return read_listed_files(list_files(spark, path, ".csv"), split_bytes)
+    return read_listed_files(list_files(spark, path, ".csv"), split_bytes, how)
 
 
-def read_listed_files(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_listed_files(
+    listing: DataFrame, split_bytes: int = SPLIT_BYTES, how: Cutting = Cutting()
+) -> DataFrame:
     """The table of the files of a listing. A file that has gone since has null `content`.
 
-    Tasks read the stretches of a large file side by side, after a pass that counts their lines.
+    Tasks read the stretches of a large file side by side, after a pass that counts their lines. A line
+    belongs to the stretch in which it starts, however many more it runs through.
     """
     is_large = F.col("length") > split_bytes
     before = {"lines": F.lit(0).cast("long"), "first_line": F.lit(None).cast("binary")}
@@ -76,9 +81,10 @@ def read_listed_files(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> Dat
             "lines": F.coalesce(F.sum("lines").over(earlier), F.lit(0)),
             "first_line": F.first("first_line", ignorenulls=True).over(earlier),
         }
-        counted = large.mapInArrow(_count_lines, stretches.schema.toNullable())
+        counted = large.mapInArrow(partial(_count_lines, how), stretches.schema.toNullable())
         stretches = stretches.union(checkpoint(counted.withColumns(before)))
-    return dealt_out(stretches).mapInArrow(_read_stretches, f"url string, content binary, piece {PIECE_DDL}")
+    ddl = f"url string, content binary, piece {PIECE_DDL}"
+    return dealt_out(stretches).mapInArrow(partial(_read_stretches, how), ddl)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -86,11 +92,16 @@ def file_lines(files: DataFrame) -> DataFrame:
     return _explode_lines(_split(files).withColumn("fault", F.lit(None).cast("string"))).drop("fault")
 
 
+def is_overlong() -> Column:
+    """Whether a `line` is too long for any row. It is then left empty, as no other line is."""
+    return F.col("line") == ""
+
+
 def scan_files(files: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
     """Read files under the fixed 125-column layout, checking each header.
 
     Gives `line_no`, `line`, `kind` and the wanted cell `columns`, which are null unless the line
-    is a reading.
+    is a reading. An overlong line is malformed, or a bad header if it comes first.
     """
     split = _split(files)
     lines = _explode_lines(split.withColumn("fault", _fault(is_standard_header(_first_line()))))
@@ -182,12 +193,12 @@ def _cut_stretch(cutter: Cutter, stretch: dict) -> Iterator[dict]:
             yield {"content": None}
         return
     with io.BufferedReader(opened, 1 << 16) as file:
-        yield from cutter.pieces(file, stretch["length"], starts, PIECE_BYTES)
+        yield from cutter.pieces(file, stretch["length"], starts)
 
 
-def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_lines(how: Cutting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cutters = [Cutter() for _ in range(len(batch))]
+        cutters = [Cutter(how) for _ in range(len(batch))]
         for cutter, stretch in zip(cutters, batch["stretch"].to_pylist()):
             for _ in _cut_stretch(cutter, stretch):
                 pass
@@ -195,10 +206,10 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted.append_column("first_line", pa.array([c.first_line for c in cutters], pa.binary()))
 
 
-def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_stretches(how: Cutting, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for job in (job for batch in batches for job in batch.to_pylist()):
-        for piece in _cut_stretch(Cutter(job["lines"], job["first_line"]), job["stretch"]):
+        for piece in _cut_stretch(Cutter(how, job["lines"], job["first_line"]), job["stretch"]):
             rows.append({"url": job["name"], **piece})
             size += len(piece["content"] or b"")
             if size >= PIECE_BYTES:
@@ -211,7 +222,10 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _split(files: DataFrame) -> DataFrame:
     if "piece" not in files.columns:
         files = files.withColumn("piece", F.lit(None).cast(PIECE_DDL))
-    return files.withColumn("lines", text_lines(F.col("content"), is_first_piece())).drop("content")
+    overlong_at = F.col("piece.overlong_at")
+    stand_in = F.array_repeat(F.lit(""), (overlong_at == F.col("piece.offset")).cast("int"))
+    lines = F.when(overlong_at.isNull(), text_lines(F.col("content"), is_first_piece())).otherwise(stand_in)
+    return files.withColumn("lines", lines).drop("content")
 
 
 def _first_line() -> Column:

@@ -4,14 +4,16 @@ import hashlib
 import io
 import zipfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from obsgrid.operators.inventory import archive_audit
 from obsgrid.plans import loading
 from obsgrid.schema import HEADER
-from obsgrid.sources import pieces
 from obsgrid.sources.archives import (
     Unpacking,
     open_archives,
@@ -20,12 +22,12 @@ from obsgrid.sources.archives import (
     scan_members,
 )
 from obsgrid.sources.listing import list_files
-from obsgrid.sources.pieces import Cutter
-from obsgrid.sources.station_files import read_files, read_listed_files
+from obsgrid.sources.pieces import Cutter, Cutting
+from obsgrid.sources.station_files import read_files, read_listed_files, scan_files
 from obsgrid.streaming import arrivals
 from obsgrid.streaming.landing import UNTIL_DRAINED, watch_archives
 from tests import brute_force as brute
-from tests.builders import WORKED_EXAMPLE, header_row, station_csv, zip_of
+from tests.builders import WORKED_EXAMPLE, header_row, row, station_csv, zip_of
 from tests.compare import assert_rows
 
 GOOD_FILE = station_csv([*WORKED_EXAMPLE, header_row()]) + b"\n\xef\xbb\xbfcut,line\r\nlast"
@@ -46,23 +48,82 @@ FILES = {
     st.integers(1, 9),
 )
 def test_pieces_add_up_to_the_file_and_know_their_place(content, split_bytes, piece_bytes):
-    cutter, so_far = Cutter(), b""
+    so_far = b""
+    for piece in cut_up(content, split_bytes, Cutting(piece_bytes)):
+        offset, lines_before, first_line, is_last, _ = piece["piece"] or (0, 0, None, True, None)
+        assert (offset, lines_before) == (len(so_far), len(brute.lines(so_far)))
+        assert brute.lines(so_far)[:1] == ([first_line.decode(errors="replace")] if first_line else [])
+        so_far += piece["content"]
+        assert is_last == (so_far == content)
+        assert is_last or so_far.endswith(b"\n")
+    assert so_far == content
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([b"a", b"x" * 40, b"x" * 25])), st.integers(1, 50), st.integers(1, 6))
+def test_only_overlong_lines_come_in_parts_and_no_byte_is_lost(lines, split_bytes, piece_bytes):
+    content, found, overlong = b"\n".join(lines), b"", []
+    for piece in cut_up(content, split_bytes, Cutting(piece_bytes, longest_line=20)):
+        offset, lines_before, _, _, overlong_at = piece["piece"] or (0, 0, None, True, None)
+        overlong += [lines_before] * (overlong_at == offset)
+        assert (overlong_at is None) <= (b"x" not in piece["content"])
+        found += piece["content"]
+    assert found == content
+    assert overlong == [place for place, line in enumerate(lines) if len(line) > 20]
+
+
+def cut_up(content: bytes, split_bytes: int, how: Cutting):
+    cutter = Cutter(how)
     for start in range(0, max(1, len(content)), split_bytes):
         starts = range(start, min(start + split_bytes, len(content)))
-        for row in cutter.pieces(io.BytesIO(content), len(content), starts, piece_bytes):
-            offset, lines_before, first_line, is_last = row["piece"] or (0, 0, None, True)
-            assert (offset, lines_before) == (len(so_far), len(brute.lines(so_far)))
-            assert brute.lines(so_far)[:1] == ([first_line.decode(errors="replace")] if first_line else [])
-            so_far += row["content"]
-            assert is_last == (so_far == content)
-    assert so_far == content
+        yield from cutter.pieces(io.BytesIO(content), len(content), starts)
+
+
+def archive_of(spark, **members: bytes):
+    content = zip_of(*((f"{name}.csv", member) for name, member in members.items()))
+    return spark.createDataFrame([("a.zip", content)], "archive_path string, content binary")
+
+
+def test_a_line_of_eighty_mebibytes_is_one_row(spark, tmp_path):
+    long_line, last_line = b"x" * (80 << 20), station_csv([row()]).splitlines()[1]
+    content = station_csv([]) + long_line + b"\n" + last_line
+    archives = archive_of(spark, long=content)
+    unpacked = loading.unpack_archives(archives, f"{tmp_path}/unpacked")
+    expected = [(line_no, *brute.digest(line)) for line_no, line in enumerate(content.splitlines(), 1)]
+    assert_rows(unpacked.select("line_no", F.octet_length("line"), F.md5("line")), expected)
+    assert_rows(archive_audit(archives).select("readings", "malformed_lines"), [(1, 1)])
+
+    (tmp_path / "long.csv").write_bytes(content)
+    pq.write_table(pa.table({"url": ["long.csv"], "content": [content]}), tmp_path / "long.parquet")
+    for source in ("long.csv", "long.parquet"):
+        report = loading.load_files(read_files(spark, f"{tmp_path}/{source}"), f"{tmp_path}/loaded")
+        assert_rows(report.select("status", "readings", "malformed_lines"), [("good", 1, 1)])
+
+
+def test_a_reading_that_spans_several_tasks_keeps_its_cells(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(station_csv([row(rem="r" * (70 << 20)), row("B")]))
+    lines = scan_files(read_files(spark, str(tmp_path))).where("kind = 'reading'")
+    assert_rows(lines.select("line_no", "station", F.length("rem")), [(2, "A", 70 << 20), (3, "B", None)])
+
 
+def test_a_line_that_no_row_can_hold_is_quarantined_once(spark, tmp_path):
+    how, (header, reading) = Cutting(500, longest_line=5_000), station_csv([row()]).splitlines(True)
+    # The second line is short enough as bytes, but not once they have become replacement characters.
+    files = {"inner": header + b"x" * 20_000 + b"\n" + b"\xff" * 2_000 + b"\n" + reading + b"y" * 6_000}
+    files["first"] = b"x" * 20_000 + b"\n" + header + reading
+    unpacked = loading.unpack_archives(archive_of(spark, **files), str(tmp_path), Unpacking(cutting=how))
+    kept = [("inner.csv", 1), ("inner.csv", 4), ("first.csv", 2), ("first.csv", 3)]
+    assert_rows(unpacked.select("member", "line_no"), kept)
+    set_aside = spark.read.parquet(f"{tmp_path}/lines/part=quarantine").where("error = 'overlong_line'")
+    assert_rows(set_aside.select("line_no"), [(1,), (2,), (3,), (5,)])
 
-def test_an_endless_line_is_cut_and_keeps_its_number(monkeypatch):
-    monkeypatch.setattr(pieces, "LONGEST_LINE_BYTES", 3)
-    rows = Cutter().pieces(io.BytesIO(b"h\n12345678\nz"), 12, range(12), 2)
-    expected = [(b"h\n", 0), (b"12345", 1), (b"678\n", 1), (b"z", 2)]
-    assert [(row["content"], row["piece"][1]) for row in rows] == expected
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+    report = loading.load_files(read_files(spark, f"{tmp_path}/*.csv", 3_000, how), str(tmp_path))
+    counts = report.select("status", "readings", "malformed_lines")
+    assert_rows(counts, [("good", 1, 3), ("bad_header", 0, 0)])
+    set_aside = spark.read.parquet(f"{tmp_path}/lines/part=quarantine").select("line_no", "reason")
+    assert_rows(set_aside, [(1, "bad_header"), *((line_no, "overlong_line") for line_no in (2, 3, 5))])
 
 
 @pytest.mark.parametrize(("job", "split_bytes"), [(loading.load_files, 177), (loading.recover_files, 4_000)])
@@ -87,11 +148,11 @@ def test_a_folder_gives_what_the_same_files_give_in_a_table(spark, tmp_path, job
 def test_members_in_pieces_give_the_same_lines_and_digest(spark):
     archives = spark.createDataFrame([(zip_of(*FILES.items()),)], "content binary")
     cut, whole = (
-        scan_members(open_archives(archives, Unpacking(digest="md5", piece_bytes=size)), ["station"])
+        scan_members(open_archives(archives, Unpacking(digest="md5", cutting=Cutting(size))), ["station"])
         for size in (100, 1 << 20)
     )
     expected = whole.collect()
-    assert all(row.digest == hashlib.md5(FILES[row.member]).hexdigest() for row in expected)
+    assert all(line.digest == hashlib.md5(FILES[line.member]).hexdigest() for line in expected)
     assert_rows(cut, expected)
 
 
