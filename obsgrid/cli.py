@@ -12,7 +12,7 @@ from obsgrid.plans import acquisition, analysis, cleaning, compaction, products
 from obsgrid.schema import DEFAULT_REQUEST
 from obsgrid.session import build_session
 from obsgrid.sources.downloads import OK, WEB_SCHEMES, Network
-from obsgrid.streaming import cycle, landing
+from obsgrid.streaming import cycle, landing, upkeep
 
 _ANALYSES = {
     "analyse": (analysis.analyse_archives, "zip archives to readings, series and map layers"),
@@ -68,6 +68,12 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _fold(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    for table, batches in upkeep.compact_results(spark, arguments.output).items():
+        print(f"{table}: {batches} batches folded")
+    return 0
+
+
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job, _ = _ANALYSES[arguments.job]
     result = job(spark, arguments.input, arguments.output, arguments.fields)
@@ -142,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("table", help="a table that deliveries were appended to")
     compact.set_defaults(run=_compact)
 
+    fold = jobs.add_parser("fold", help="compact the batches that a standing job has stored")
+    fold.add_argument("output", help="the output folder of that job")
+    fold.set_defaults(run=_fold)
+
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("input")
     shared.add_argument("output")

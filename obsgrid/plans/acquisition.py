@@ -26,6 +26,7 @@ from obsgrid.operators.manifest import (
 )
 from obsgrid.session import checkpoint
 from obsgrid.sources.archives import write_archives
+from obsgrid.sources.batches import append_batch, newest, read_batches
 from obsgrid.sources.downloads import OK, UNREACHABLE, Hosts, Network, download
 from obsgrid.sources.storage import make_folder, matching_paths
 from obsgrid.sources.tables import write_table
@@ -177,7 +178,7 @@ def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: i
     loses at most one step. The downloads and their failures are kept in `<output>/downloads`.
     """
     spark = pages.sparkSession
-    folder, record = make_folder(spark, f"{output}/archives"), _page_record(spark, output)
+    folder = make_folder(spark, f"{output}/archives")
     complete = published_pages(spark, output).where("is_complete")
     due = checkpoint(pages.where(is_published_year(F.col("data_year"))).join(complete, "url", "left_anti"))
     years = sorted(year for (year,) in due.select("data_year").distinct().collect())
@@ -185,7 +186,7 @@ def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: i
     for start in range(0, len(years), years_per_step):
         step = due.where(F.col("data_year").isin(years[start : start + years_per_step]))
         outcomes = download(file_urls(step), hosts, f"{output}/downloads/run={run}/from_year={years[start]}")
-        record.store(_pack_pages(step, outcomes, folder).withColumn("run", F.lit(run)))
+        append_batch(_pack_pages(step, outcomes, folder).withColumn("run", F.lit(run)), f"{output}/published")
     return folder
 
 
@@ -211,9 +212,7 @@ def publish_hosts(
 
 def published_pages(spark: SparkSession, output: str) -> DataFrame:
     """By `url`, each published page's `files_listed` and `files_archived`, and whether it `is_complete`."""
-    attempts = _page_record(spark, output).read(_PAGE_RECORD_SCHEMA)
-    last = F.max(F.struct(*attempts.drop("url").columns)).alias("last")
-    return attempts.groupBy("url").agg(last).select("url", "last.*")
+    return newest(["url"])(read_batches(spark, f"{output}/published", _PAGE_RECORD_SCHEMA))
 
 
 def page_archive() -> Column:
@@ -221,10 +220,6 @@ def page_archive() -> Column:
     return F.format_string("data_year=%d/page-%s.zip", "data_year", file_stem(F.col("url")))
 
 
-def _page_record(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/published")
-
-
 def _next_run(spark: SparkSession, folder: str) -> int:
     earlier = matching_paths(spark, f"{folder}/run=*")
     return 1 + max((int(path.rpartition("=")[2]) for path in earlier), default=0)

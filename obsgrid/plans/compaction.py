@@ -1,7 +1,13 @@
-"""A table of raw readings that deliveries are appended to, and turning its many small files into few."""
+"""A table of raw readings that deliveries are appended to, and turning its many small files into few.
+
+A delivery is plain Parquet in `<path>/deliveries/delivery=<name>`, by year. Compaction alone writes to
+`<path>/compacted`, and notes there which years of which deliveries it has taken in. Readers take its files
+and all other deliveries, so appending and compacting never wait for each other.
+"""
 
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,45 +15,53 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators.readings import drop_header_rows
 from obsgrid.schema import CELLS, OBSERVATION_SCHEMA
-from obsgrid.sources.storage import file_sizes
-from obsgrid.sources.versions import Folder, VersionedTable
+from obsgrid.sources.storage import exists, file_sizes, matching_paths
+from obsgrid.sources.tables import read_folders, write_table
+from obsgrid.sources.versions import VersionedTable, partition_of
 
 TARGET_BYTES = 128 << 20
 
 _FIGURES = ("files_before", "bytes_before", "files_after", "bytes_after")
 _RECORD = pa.schema({"data_year": pa.int32(), **dict.fromkeys(_FIGURES, pa.int64())})
-_MAX_ATTEMPTS = 4
-
-
-def delivered_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table of raw readings at a path, by year."""
-    return VersionedTable(spark, path, "data_year")
 
 
 def append_readings(rows: DataFrame, path: str, delivery: str) -> None:
     """Add the readings among raw rows in files of their own, unless the table has a delivery of that name."""
-    table = delivered_table(rows.sparkSession, path)
-    if not table.has(delivery):
-        table.store(drop_header_rows(rows).selectExpr(*CELLS, "data_year", "landed_at"), change=delivery)
+    folder = f"{path}/deliveries/delivery={quote(delivery, safe='')}"
+    if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        readings = drop_header_rows(rows).selectExpr(*CELLS, "data_year", "landed_at")
+        write_table(readings, folder, ["data_year"])
+
 
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Every appended reading, once, whether or not it has been compacted."""
+    table = _compacted(spark, path)
+    return _rows(table, path, *_current(table, path))
 
-def compact_readings(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+
+def compact_readings(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES, attempts: int = 4
+) -> DataFrame:
     """Rewrite each year that is not compact into files of about `target_bytes`.
 
     A year is compact if no file has more than twice that size, and if its files but one have on average a
-    quarter of it. New files take over, a year at a time, only once they are found to hold the same rows.
-    Deliveries may be appended meanwhile. Returns each year's files and bytes before and after, and adds
-    those of the rewritten years to `<path>/compactions`.
+    quarter of it. New files take over, a year at a time, only once they are found to be compact and to hold
+    the same rows. If so many `attempts` give no such files, the job raises and leaves that year as it was.
+    Returns each year's files and bytes before and after, and adds those of the rewritten years to
+    `<path>/compactions`.
     """
-    table, years, figures = delivered_table(spark, path), defaultdict(list), []
-    for folder in table.folders():
-        years[int(folder.partition[0])].append(folder)
-    for year, folders in sorted(years.items()):
-        before = after = _sizes(table, folders)
+    table, years, figures = _compacted(spark, path), defaultdict(lambda: ([], [])), []
+    for kind, folders in enumerate(_current(table, path)):
+        for folder in folders:
+            years[int(partition_of(folder)[0])][kind].append(folder)
+    for year, (compacted, delivered) in sorted(years.items()):
+        locations = [*table.locations(compacted), *(f"{path}/deliveries/{folder}" for folder in delivered)]
+        before = after = _sizes(spark, locations)
         if not _is_compact(before, target_bytes):
-            rewritten = _rewrite(table, folders, target_bytes)
-            table.commit(rewritten, folders)
-            after = _sizes(table, rewritten)
+            rows = _rows(table, path, compacted, delivered)
+            rewritten = _rewrite(table, rows, -(-sum(before) // target_bytes), target_bytes, attempts)
+            table.commit(rewritten, compacted, applied=delivered)
+            after = _sizes(spark, table.locations(rewritten))
         figures.append(dict(zip(_RECORD.names, (year, len(before), sum(before), len(after), sum(after)))))
         if after is not before:
             record = spark.createDataFrame(pa.Table.from_pylist(figures[-1:], _RECORD))
@@ -55,23 +69,43 @@ def compact_readings(spark: SparkSession, path: str, target_bytes: int = TARGET_
     return spark.createDataFrame(pa.Table.from_pylist(figures, _RECORD))
 
 
-def _rewrite(table: VersionedTable, folders: Sequence[Folder], target_bytes: int) -> list[Folder]:
+def _compacted(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{path}/compacted", "data_year")
+
+
+def _current(table: VersionedTable, path: str) -> tuple[list[str], list[str]]:
+    """The compacted folders, and the year folders of finished deliveries that they do not hold."""
+
+    def found(name: str) -> list[list[str]]:
+        return [match.split("/")[-2:] for match in matching_paths(table.spark, f"{path}/deliveries/*/{name}")]
+
+    state, finished = table.state(), {delivery for delivery, _ in found("_SUCCESS")}
+    delivered = {f"{delivery}/{year}" for delivery, year in found("data_year=*") if delivery in finished}
+    return state["folders"], sorted(delivered.difference(state["applied"]))
+
+
+def _rows(table: VersionedTable, path: str, compacted: Sequence[str], delivered: Sequence[str]) -> DataFrame:
+    loose = read_folders(table.spark, f"{path}/deliveries", delivered, OBSERVATION_SCHEMA)
+    return table.read(OBSERVATION_SCHEMA, compacted).union(loose)
+
+
+def _rewrite(
+    table: VersionedTable, rows: DataFrame, files: int, target_bytes: int, attempts: int
+) -> list[str]:
     """Small files compress worse than large ones, so the first guess at their number may need correcting."""
-    rows = table.read(OBSERVATION_SCHEMA, folders)
-    n_files = -(-sum(folder.size for folder in folders) // target_bytes)
-    for _ in range(_MAX_ATTEMPTS):
-        rewritten = table.write(rows.repartition(n_files))
-        sizes = _sizes(table, rewritten)
+    for _ in range(attempts):
+        rewritten = table.write(rows.repartition(files))
+        sizes = _sizes(table.spark, table.locations(rewritten))
         if _is_compact(sizes, target_bytes):
-            break
-        n_files = -(-max(sizes) * len(sizes) // target_bytes)
-    if _fingerprint(table.read(OBSERVATION_SCHEMA, rewritten)) != _fingerprint(rows):
-        raise RuntimeError(f"the compacted copy of {folders[0].partition[0]} differs, and is not used")
-    return rewritten
+            if _fingerprint(table.read(OBSERVATION_SCHEMA, rewritten)) != _fingerprint(rows):
+                raise RuntimeError(f"the compacted copy {rewritten[0]} differs, and is not used")
+            return rewritten
+        files = -(-max(sizes) * len(sizes) // target_bytes)
+    raise RuntimeError(f"{attempts} attempts gave no files of about {target_bytes} bytes in {table.path}")
 
 
-def _sizes(table: VersionedTable, folders: Sequence[Folder]) -> list[int]:
-    return [size for location in table.locations(folders) for size in file_sizes(table.spark, location)]
+def _sizes(spark: SparkSession, locations: Sequence[str]) -> list[int]:
+    return [size for location in locations for size in file_sizes(spark, location)]
 
 
 def _is_compact(sizes: list[int], target_bytes: int) -> bool:

@@ -16,13 +16,15 @@ from obsgrid.schema import (
     CELLS,
     DEFAULT_MEASURES,
     LOCATION,
+    MEASURES,
     OBSERVATION_SCHEMA,
     Measure,
     numbers_schema,
     require_columns,
 )
 from obsgrid.session import checkpoint
-from obsgrid.sources.merging import MergedTable
+from obsgrid.sources.batches import append_batch, read_batches
+from obsgrid.sources.storage import matching_paths
 from obsgrid.sources.tables import gathered, write_table
 from obsgrid.sources.versions import VersionedTable
 
@@ -41,7 +43,7 @@ def published_table(spark: SparkSession, output: str, buckets: int = BUCKETS_PER
 def publish_by_year(rows: DataFrame, output: str, buckets: int = BUCKETS_PER_YEAR) -> None:
     """Publish raw readings, replacing their years whole and no other, all in one step."""
     table, readings = published_table(rows.sparkSession, output, buckets), _in_buckets(rows, buckets)
-    table.replace_partitions(table.write(readings), readings.columns)
+    table.replace_partitions(table.write(readings))
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
@@ -58,33 +60,41 @@ def apply_editions(reissues: DataFrame, output: str, buckets: int = BUCKETS_PER_
     table = published_table(reissues.sparkSession, output, buckets)
     editions = _in_buckets(revisions.latest_editions(reissues), buckets)
     touched = table.folders(touched_by=editions)
-    table.store(revisions.replace_files(table.read(editions.schema, touched), editions), instead_of=touched)
+    revised = revisions.replace_files(table.read(editions.schema, touched), editions)
+    table.commit(table.write(revised), touched)
 
 
-def report_table(
+def stored_reports(
     spark: SparkSession, output: str, measures: Sequence[Measure] = DEFAULT_MEASURES
-) -> MergedTable:
-    """The table `<output>/reports`, by month, which reads as the current version of each report."""
+) -> DataFrame:
+    """The versions of reports in the batches of `<output>/reports`, which are laid out by month."""
     ddl = (
         "station string, ts timestamp_ntz, report_type string, month string, has_original boolean, "
         f"landed_at timestamp_ntz, is_reissue boolean, {numbers_schema(measures)}, lat double, lon double"
     )
-    return MergedTable(VersionedTable(spark, f"{output}/reports", "month"), ddl, revisions.current_versions)
+    return read_batches(spark, f"{output}/reports", ddl)
+
+
+def current_reports(versions: DataFrame) -> DataFrame:
+    """The fold of `<output>/reports`: the winning version of each report, whichever batch brought it."""
+    return revisions.current_versions(versions.drop("batch"))
 
 
 def upsert_readings(
     rows: DataFrame, output: str, is_reissue: bool, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> DataFrame:
-    """Merge raw rows into the `report_table`, writing no more than these rows, and return it.
+    """Merge raw rows into `<output>/reports` as a batch of their own, and return the current reports.
 
     Readings without station or time go to `<output>/quarantine`.
     """
+    spark = rows.sparkSession
+    _require_same_measures(spark, matching_paths(spark, f"{output}/reports/batch=*/month=*"), measures)
     keyless = F.col("station").isNull() | parse_stamp(F.col("obs_date")).isNull()
     origin = "reissues" if is_reissue else "observations"
     write_table(drop_header_rows(rows).where(keyless), f"{output}/quarantine/origin={origin}")
-    reports = report_table(rows.sparkSession, output, measures)
-    reports.merge(revisions.current_versions(revisions.report_versions(rows, is_reissue, measures)))
-    return reports.read()
+    versions = revisions.report_versions(rows, is_reissue, measures)
+    append_batch(current_reports(versions), f"{output}/reports", ["month"])
+    return current_reports(stored_reports(spark, output, measures))
 
 
 def merge_delivery(
@@ -102,11 +112,12 @@ def merge_delivery(
     delivery = monthly_sums(dated_readings(rows, measures), measures).withColumn("deliveries", F.lit(1))
     added = [F.sum(part.name).cast(part.dataType).alias(part.name) for part in delivery.drop(*keys).schema]
     delivery = checkpoint(delivery.withColumn("last_delivery", F.lit(number)))
+    _require_same_measures(rows.sparkSession, monthly.locations(monthly.folders()), measures)
     touched = monthly.folders(touched_by=delivery)
     both = monthly.read(delivery.schema, touched).unionByName(delivery)
     last = F.max("last_delivery").alias("last_delivery")
     merged = both.groupBy(*keys).agg(*added, last, *means_of_sums(measures))
-    monthly.store(gathered(merged, "month"), touched, change)
+    monthly.commit(monthly.write(gathered(merged, "month")), touched, [change])
 
 
 def merge_yearly_deliveries(
@@ -127,6 +138,14 @@ def read_monthly_means(
     return VersionedTable(spark, table, "month").read(f"{ddl}, deliveries int, last_delivery int")
 
 
+def _require_same_measures(spark: SparkSession, folders: Sequence[str], measures: Sequence[Measure]) -> None:
+    """Raise if a table, judged by the first of its folders, holds other measures than these."""
+    for folder in folders[:1]:
+        stored = {measure.name for measure in MEASURES}.intersection(spark.read.parquet(folder).columns)
+        if differing := stored ^ {measure.name for measure in measures}:
+            raise ValueError(f"{folder} was built with other columns: {', '.join(sorted(differing))}")
+
+
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     columns = [*CELLS, "data_year", "landed_at"]
     require_columns(rows, columns)

@@ -22,6 +22,8 @@ Writer = Callable[[BinaryIO, Iterator[tuple]], None]
 
 # Hadoop's names for object stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Here Arrow would remove a file before renaming another to its name, which Hadoop can do at once.
+_HDFS_SCHEMES = ("hdfs", "viewfs")
 # Connecting to a store is slow, so a task keeps each one that it has opened, with its root.
 _OPENED: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 
@@ -45,12 +47,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    filesystem, location = hadoop_path(spark, path)
-    filesystem.create(location, True).close()
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out."""
     filesystem, location = hadoop_path(spark, path)
@@ -63,12 +59,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files in a folder."""
-    filesystem, location = hadoop_path(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:
     """The size of each file in a folder."""
     filesystem, location = hadoop_path(spark, folder)
@@ -82,17 +72,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(file.readAllBytes()).decode()
 
 
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small file appear whole, unless there is one already; tells which."""
-    filesystem, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small file in the place of its earlier copy in one step."""
+    filesystem, target = hadoop_path(spark, path)
+    if filesystem.getScheme() not in _HDFS_SCHEMES:
+        with replacing(*arrow_location(qualified(spark, path))) as file:
+            file.write(text.encode())
+        return
+    _, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
     with closing(filesystem.create(draft, False)) as file:
         file.write(text.encode())
-    if not exists(spark, path) and filesystem.rename(draft, hadoop_path(spark, path)[1]):
-        return True
-    filesystem.delete(draft, False)
-    if not exists(spark, path):
-        raise OSError(f"cannot create {path}")
-    return False
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, target, options)
 
 
 @contextmanager
@@ -141,7 +135,7 @@ def write_files(rows: DataFrame, folder: str, order: Sequence[str], write: Write
             for record in zip(*(column.to_pylist() for column in batch.columns))
         )
         for target, group in groupby(records, key=itemgetter(0)):
-            with _replacing(filesystem, f"{base}/{target}") as file:
+            with replacing(filesystem, f"{base}/{target}") as file:
                 write(file, (record[1:] for record in group))
         return iter(())
 
@@ -170,7 +164,7 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 @contextmanager
-def _replacing(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[BinaryIO]:
+def replacing(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name, and give the file its real name only when it is complete."""
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"

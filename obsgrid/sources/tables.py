@@ -37,6 +37,17 @@ def read_table(
     return reader.load(path).selectExpr(*map(quoted, schema.names))
 
 
+def read_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """Some of the folders of a partitioned Parquet table, given by their paths below its root."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not folders:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*(f"{root}/{folder}" for folder in folders)).selectExpr(*map(quoted, schema.names))
+
+
 def read_so_far(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that grows from run to run, and is empty before the first."""
     return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)

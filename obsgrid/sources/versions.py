@@ -1,151 +1,93 @@
-"""Tables and folders of files whose changes take effect at once or not at all.
+"""Folders whose content is replaced in one step, by one writer at a time.
 
 Every write goes to a new folder, `<table>/versions/write=<id>/<partition>=<value>`, which no reader knows of
-yet. A commit then puts a small numbered file into `<table>/commits` that lists the current folders. So data
-is written once, a stop at any moment leaves the earlier state readable, and a reader keeps the state that it
-started with. Nothing is ever deleted; `superseded` tells which folders may go.
+yet. The small file `<table>/current.json`, which lists the folders that count, is then replaced. So a stop at
+any moment leaves the earlier state readable. Nothing is ever deleted; `superseded` tells what may go.
 """
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from obsgrid.schema import quoted
 from obsgrid.sources import storage
-from obsgrid.sources.tables import empty_table
+from obsgrid.sources.tables import read_folders
 
 
-class Folder(NamedTuple):
-    """What one write put into one partition: its `path` below `versions`, and its `size` in bytes."""
-
-    path: str
-    size: int
-
-    @property
-    def partition(self) -> tuple[str, ...]:
-        """The values of the partition columns, as text."""
-        return tuple(unquote(step.partition("=")[2]) for step in self.path.split("/")[1:])
+def partition_of(folder: str) -> tuple[str, ...]:
+    """The values of the partition columns in a folder of a versioned table, as text."""
+    return tuple(unquote(step.partition("=")[2]) for step in folder.split("/")[1:])
 
 
 class VersionedTable:
-    """A table at `path`, laid out by partition columns that have few values and no nulls."""
+    """A table at `path`, laid out by partition columns without nulls. Folders are paths below `versions`."""
 
     def __init__(self, spark: SparkSession, path: str, *partition_by: str) -> None:
         self.spark, self.path, self.partition_by = spark, storage.qualified(spark, path), partition_by
+        self._root, self._pointer = f"{self.path}/versions", f"{self.path}/current.json"
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return storage.exists(self.spark, self._commit_path(1))
+        return storage.exists(self.spark, self._pointer)
+
+    def state(self) -> dict[str, list[str]]:
+        """The current `folders`, and the names of the inputs that have been `applied` to them."""
+        if self.exists():
+            return json.loads(storage.read_text(self.spark, self._pointer))
+        return {"folders": [], "applied": []}
 
-    def has(self, change: str) -> bool:
-        """Whether a commit has gone by that name."""
-        return self._state()["change"] == change or storage.exists(self.spark, self._marker(change))
+    def has(self, name: str) -> bool:
+        """Whether the input of that name has been applied."""
+        return name in self.state()["applied"]
 
-    def folders(self, touched_by: DataFrame | None = None) -> list[Folder]:
+    def folders(self, touched_by: DataFrame | None = None) -> list[str]:
         """The current folders, or only those of the partitions that some rows fall into."""
-        current = [Folder(*entry) for entry in self._state()["folders"]]
+        current = self.state()["folders"]
         if touched_by is None or not current:
             return current
         values = touched_by.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct()
         touched = set(map(tuple, values.collect()))
-        return [folder for folder in current if folder.partition in touched]
+        return [folder for folder in current if partition_of(folder) in touched]
 
-    def locations(self, folders: Iterable[Folder]) -> list[str]:
+    def locations(self, folders: Iterable[str]) -> list[str]:
         """The full paths of folders."""
-        return [f"{self.path}/versions/{folder.path}" for folder in folders]
+        return [f"{self._root}/{folder}" for folder in folders]
 
-    def read(self, schema: StructType | str, folders: Sequence[Folder] | None = None) -> DataFrame:
+    def read(self, schema: StructType | str, folders: Sequence[str] | None = None) -> DataFrame:
         """These columns of the current rows, or of those in some folders; empty before the first commit."""
-        folders = self.folders() if folders is None else folders
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/versions")
-        return reader.parquet(*self.locations(folders)).selectExpr(*map(quoted, schema.names))
+        return read_folders(self.spark, self._root, self.folders() if folders is None else folders, schema)
 
     def new_write(self) -> str:
         """A fresh place for the folders of a write."""
-        return f"{self.path}/versions/write=w{uuid.uuid4().hex}"
+        return f"{self._root}/write=w{uuid.uuid4().hex}"
 
-    def written(self, place: str) -> list[Folder]:
+    def written(self, place: str) -> list[str]:
         """The folders that have been filled at such a place."""
         pattern = "/".join([place, *(f"{name}=*" for name in self.partition_by)])
-        return [
-            Folder(path.removeprefix(f"{self.path}/versions/"), storage.total_bytes(self.spark, path))
-            for path in storage.matching_paths(self.spark, pattern)
-        ]
+        return [path.removeprefix(f"{self._root}/") for path in storage.matching_paths(self.spark, pattern)]
 
-    def write(self, rows: DataFrame) -> list[Folder]:
+    def write(self, rows: DataFrame, **options: object) -> list[str]:
         """Store rows as Parquet in new folders, which count only once they are committed."""
-        columns = self._state()["columns"]
-        if differing := set(rows.columns) ^ set(columns or rows.columns):
-            raise ValueError(f"{self.path} was built with other columns: {', '.join(sorted(differing))}")
         place = self.new_write()
-        rows.write.parquet(place, partitionBy=list(self.partition_by))
+        rows.write.options(**options).parquet(place, partitionBy=list(self.partition_by))
         return self.written(place)
 
-    def store(self, rows: DataFrame, instead_of: Sequence[Folder] = (), change: str | None = None) -> None:
-        """Write and commit rows, in place of some folders or in addition to all."""
-        self.commit(self.write(rows), instead_of, change, rows.columns)
-
-    def replace_partitions(self, added: Sequence[Folder], columns: Sequence[str] = ()) -> None:
+    def replace_partitions(self, added: Sequence[str]) -> None:
         """Commit folders in place of all that have the same value of the first partition column."""
-        values = {folder.partition[0] for folder in added}
-        self.commit(added, [old for old in self.folders() if old.partition[0] in values], None, columns)
-
-    def commit(
-        self,
-        added: Sequence[Folder],
-        removed: Sequence[Folder] = (),
-        change: str | None = None,
-        columns: Sequence[str] = (),
-    ) -> None:
-        """Make folders current and others not, keeping whatever else was committed meanwhile.
-
-        Raises if another writer has already taken out one of the `removed`. Two writers that commit in the
-        same instant are kept apart only by a file system that refuses to rename onto a file, as HDFS does.
-        """
-        while True:
-            state = self._state()
-            current = [Folder(*entry) for entry in state["folders"]]
-            gone = set(removed)
-            if not gone.issubset(current):
-                raise RuntimeError(f"another job has changed the same partitions of {self.path}")
-            if state["change"]:
-                storage.mark(self.spark, self._marker(state["change"]))
-            following = {
-                "number": state["number"] + 1,
-                "change": change,
-                "columns": list(columns) or state["columns"],
-                "folders": [*(folder for folder in current if folder not in gone), *added],
-            }
-            if storage.create_once(self.spark, self._commit_path(following["number"]), json.dumps(following)):
-                return
+        values = {partition_of(folder)[0] for folder in added}
+        self.commit(added, [old for old in self.folders() if partition_of(old)[0] in values])
+
+    def commit(self, added: Sequence[str], removed: Sequence[str] = (), applied: Sequence[str] = ()) -> None:
+        """Make some folders current and others not, and note the names of the inputs that this takes in."""
+        state, gone = self.state(), set(removed)
+        folders = [*(folder for folder in state["folders"] if folder not in gone), *added]
+        following = {"folders": folders, "applied": [*state["applied"], *applied]}
+        storage.replace_text(self.spark, self._pointer, json.dumps(following))
 
     def superseded(self) -> list[str]:
         """The folders that are not current. They can be deleted while no job is using the table."""
-        return self.locations(set(self.written(f"{self.path}/versions/write=*")) - set(self.folders()))
-
-    def _state(self) -> dict:
-        def is_free(number: int) -> bool:
-            return not storage.exists(self.spark, self._commit_path(number))
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        if last := bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1:
-            return json.loads(storage.read_text(self.spark, self._commit_path(last)))
-        return {"number": 0, "change": None, "columns": [], "folders": []}
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/commits/{number:010}.json"
-
-    def _marker(self, change: str) -> str:
-        return f"{self.path}/commits/named/{change}"
+        return self.locations(set(self.written(f"{self._root}/write=*")) - set(self.folders()))

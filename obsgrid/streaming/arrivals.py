@@ -13,15 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from obsgrid.functions.fields import select_measures
 from obsgrid.operators.heatmaps import GRID_DEGREES, heatmap_grid, heatmap_points, heatmap_scale
-from obsgrid.operators.means import mean_of_months
-from obsgrid.operators.readings import needed_cells, typed_readings
+from obsgrid.operators.joins import broadcast_if_small, join_on
+from obsgrid.operators.means import mean_of_months, means_of_sums, monthly_sums
+from obsgrid.operators.readings import dated_readings, needed_cells, typed_readings
 from obsgrid.plans.intake import admitted
-from obsgrid.plans.publishing import merge_delivery, read_monthly_means
-from obsgrid.schema import DEFAULT_REQUEST, Measure, numbers_schema
+from obsgrid.schema import DEFAULT_REQUEST, LOCATION, Measure, numbers_schema
+from obsgrid.session import checkpoint
 from obsgrid.sources.archives import open_listed_archives, scan_members
+from obsgrid.sources.batches import has_batch, read_batches, write_batch
 from obsgrid.sources.station_files import read_listed_files, scan_files
 from obsgrid.sources.tables import read_so_far, replace_partitions
 from obsgrid.streaming.landing import EVERY_MINUTE, Landing, Trigger, for_each_arrival
+from obsgrid.streaming.summaries import current_months
 
 
 def collect_readings(
@@ -97,14 +100,19 @@ def read_grid(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _first_arrivals(listing: DataFrame) -> DataFrame:
-    return listing.where(F.col("earlier_batch").isNull())
+    return listing.where(F.col("copy") == 1)
 
 
-def _points_after(
-    lines: DataFrame, number: int, output: str, measures: Sequence[Measure]
-) -> DataFrame:
-    """Merge a batch into the stored monthly means, and give the map points that follow from them."""
-    with admitted(lines, f"{output}/quarantine/batch={number}") as rows:
-        merge_delivery(rows, number, f"{output}/monthly", measures)
-    monthly = read_monthly_means(lines.sparkSession, f"{output}/monthly", measures)
-    return mean_of_months(monthly, measures)
+def _points_after(lines: DataFrame, number: int, output: str, measures: Sequence[Measure]) -> DataFrame:
+    """Store new totals and means for the months that a batch touches, and give all map points."""
+    spark, table, keys = lines.sparkSession, f"{output}/monthly", [*LOCATION, "month"]
+    if not has_batch(spark, table, number):
+        with admitted(lines, f"{output}/quarantine/batch={number}") as rows:
+            added = checkpoint(monthly_sums(dated_readings(rows, measures), measures))
+        stored = read_batches(spark, table, added.schema.toNullable().toDDL())
+        earlier = current_months(join_on(stored, broadcast_if_small(added.select(*keys)), keys, "semi"))
+        totals = [F.sum(name).alias(name) for name in added.drop(*keys).columns]
+        changed = added.unionByName(earlier).groupBy(*keys).agg(*totals, *means_of_sums(measures))
+        write_batch(spark, changed, table, number)
+    monthly = read_batches(spark, table, f"lat double, lon double, month string, {numbers_schema(measures)}")
+    return mean_of_months(current_months(monthly), measures)

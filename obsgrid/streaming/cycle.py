@@ -9,8 +9,8 @@ Of each path, only the last readable copy counts. Below `output` the job keeps:
 - `copies`: each copy that was taken in, with the batch of the one that it `replaced`;
 - `quarantine/batch=<number>`: what could not be read, and bad dates.
 
-The first two are laid out by batch and by a bucket of paths, so taking a copy out rewrites only the few
-archives that were stored with it.
+The first two are versioned, so that a copy goes out in the same step as its successor comes in. They are laid
+out by batch and by a bucket of paths, so that step rewrites only the few archives that were stored with it.
 """
 
 from collections.abc import Sequence
@@ -28,11 +28,14 @@ from obsgrid.plans.intake import admitted
 from obsgrid.schema import DEFAULT_REQUEST, LOCATION, Measure
 from obsgrid.session import checkpoint
 from obsgrid.sources.archives import UNREADABLE_ARCHIVE, open_listed_archives, scan_members
-from obsgrid.sources.merging import MergedTable, newest
+from obsgrid.sources.batches import has_batch, newest, read_batches, write_batch
 from obsgrid.sources.tables import gathered, read_table, write_table
 from obsgrid.sources.versions import VersionedTable
 from obsgrid.streaming.landing import EVERY_MINUTE, Landing, Trigger, for_each_arrival
 
+# The fold of `series`. A null series says that the location has lost all its readings.
+current_series = newest(LOCATION)
+
 _BUCKETS = 8
 _LAYOUT = ("batch", "bucket")
 
@@ -45,22 +48,22 @@ def analyse_arrivals(
     Each table takes a batch once, so a batch that was stopped midway is completed by its replay.
     """
     spark, measures = archives.spark, select_measures(request)
-    copies, series = _copies(spark, output), _series(spark, output, measures)
     readings, sums = (VersionedTable(spark, f"{output}/{name}", *_LAYOUT) for name in ("readings", "sums"))
 
     def analyse(listing: DataFrame, number: int) -> None:
         quarantine, by = f"{output}/quarantine/batch={number}", ["archive_path"]
         lines = scan_members(open_listed_archives(listing), needed_cells(measures))
         with admitted(lines, quarantine) as rows:
-            taken = _readable_copies(listing, quarantine, copies.read().where(F.col("batch") < number))
+            earlier = read_copies(spark, output).where(F.col("batch") < number)
+            taken = _readable_copies(listing, quarantine, earlier)
             outdated = taken.dropna(subset="replaced").selectExpr("archive_path", "replaced as batch")
             added = means.monthly_sums(dated_readings(rows, measures, by), measures, [*by, *LOCATION])
             added = checkpoint(added)
             # The series go first, while the sums still tell which locations the outdated copies had.
-            _refresh_series(series, sums, added, outdated, number, measures)
+            _refresh_series(f"{output}/series", sums, added, outdated, number, measures)
             _exchange(sums, added, outdated, number)
             _exchange(readings, means.location_readings(rows, measures, by), outdated, number)
-        copies.merge(taken, f"batch-{number}")
+        write_batch(spark, taken, f"{output}/copies", number)
         points = means.mean_of_months(means.series_months(read_series(spark, output, request)), measures)
         write_table(heatmap_scale(heatmap_points(points)), f"{output}/layers", ["field"])
 
@@ -77,36 +80,27 @@ def read_readings(spark: SparkSession, output: str, request: str = DEFAULT_REQUE
 
 def read_series(spark: SparkSession, output: str, request: str = DEFAULT_REQUEST) -> DataFrame:
     """The nested monthly `series` of each location that has a dated reading."""
-    return _series(spark, output, select_measures(request)).read().dropna(subset="series").drop("batch")
+    numbers = ", ".join(f"{measure.name}: double" for measure in select_measures(request))
+    ddl = f"lat double, lon double, series array<struct<month: string, {numbers}>>"
+    return current_series(read_batches(spark, f"{output}/series", ddl)).dropna(subset="series")
 
 
 def read_copies(spark: SparkSession, output: str) -> DataFrame:
     """The `archive_path` and `batch` of each readable copy, and the batch of the copy that it `replaced`."""
-    return _copies(spark, output).read()
-
-
-def _copies(spark: SparkSession, output: str) -> MergedTable:
-    ddl = "archive_path string, batch long, replaced long"
-    return MergedTable(VersionedTable(spark, f"{output}/copies"), ddl, lambda entries: entries)
-
-
-def _series(spark: SparkSession, output: str, measures: Sequence[Measure]) -> MergedTable:
-    """A null series says that the location has lost all its readings."""
-    numbers = ", ".join(f"{measure.name}: double" for measure in measures)
-    ddl = f"lat double, lon double, batch long, series array<struct<month: string, {numbers}>>"
-    return MergedTable(VersionedTable(spark, f"{output}/series"), ddl, newest(LOCATION))
+    copies = read_batches(spark, f"{output}/copies", "archive_path string, replaced long")
+    return copies.select("archive_path", "batch", "replaced")
 
 
 def _readable_copies(listing: DataFrame, quarantine: str, earlier: DataFrame) -> DataFrame:
     faults = read_table(listing.sparkSession, quarantine, "archive_path string, reason string")
-    arrived = listing.select(F.col("name").alias("archive_path"), "batch")
+    arrived = listing.select(F.col("name").alias("archive_path"))
     readable = arrived.join(faults.where(F.col("reason") == UNREADABLE_ARCHIVE), "archive_path", "left_anti")
     current = earlier.groupBy("archive_path").agg(F.max("batch").alias("replaced"))
     return checkpoint(readable.join(current, "archive_path", "left"))
 
 
 def _refresh_series(
-    series: MergedTable,
+    series: str,
     sums: VersionedTable,
     added: DataFrame,
     outdated: DataFrame,
@@ -114,7 +108,7 @@ def _refresh_series(
     measures: Sequence[Measure],
 ) -> None:
     """Store a new series for each location that gains or loses readings."""
-    if series.deltas.has(f"batch-{number}"):
+    if has_batch(sums.spark, series, number):
         return
     stored, paths = sums.read(added.schema), broadcast_if_small(outdated.select("archive_path"))
     lost, kept = (stored.join(paths, "archive_path", how) for how in ("semi", "anti"))
@@ -122,7 +116,7 @@ def _refresh_series(
     current = join_on(kept, touched, LOCATION, "semi").unionByName(added)
     monthly = current.groupBy(*LOCATION, "month").agg(*means.means_of_sums(measures))
     fresh = join_on(touched, means.monthly_series(monthly, measures), LOCATION, "left")
-    series.merge(fresh.withColumn("batch", F.lit(number).cast("long")), f"batch-{number}")
+    write_batch(sums.spark, fresh, series, number)
 
 
 def _exchange(table: VersionedTable, added: DataFrame, outdated: DataFrame, number: int) -> None:
@@ -133,4 +127,4 @@ def _exchange(table: VersionedTable, added: DataFrame, outdated: DataFrame, numb
     added = added.withColumns({"batch": F.lit(number).cast("long"), "bucket": bucket})
     touched = table.folders(touched_by=outdated.withColumn("bucket", bucket))
     staying = table.read(added.schema, touched).join(outdated, ["archive_path", "batch"], "left_anti")
-    table.store(gathered(added.unionByName(staying), *_LAYOUT), touched, f"batch-{number}")
+    table.commit(table.write(gathered(added.unionByName(staying), *_LAYOUT)), touched, [f"batch-{number}"])

@@ -1,6 +1,7 @@
 """Compaction changes a table's files and never its rows."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,14 +24,14 @@ def path(raw, tmp_path):
 
 
 def remarks(spark, path):
-    return compaction.delivered_table(spark, path).read("data_year int, rem string")
+    return compaction.read_delivered(spark, path).select("data_year", "rem")
 
 
 def test_a_delivery_that_lands_meanwhile_stays_and_compact_years_are_left(spark, raw, path, monkeypatch):
-    def deliver_and_commit(*arguments):
+    def deliver_and_commit(*arguments, **named):
         monkeypatch.undo()
         compaction.append_readings(raw([row(rem="late")]), path, "third")
-        VersionedTable.commit(*arguments)
+        VersionedTable.commit(*arguments, **named)
 
     monkeypatch.setattr(VersionedTable, "commit", deliver_and_commit)
     report = compaction.compact_readings(spark, path)
@@ -59,3 +60,17 @@ def test_an_oversized_file_is_split(spark, raw, tmp_path):
     year = compaction.compact_readings(spark, str(tmp_path), target_bytes=400_000).first()
     assert (year.files_before, year.files_after) == (1, 4)
     assert remarks(spark, str(tmp_path)).agg(F.count_distinct("rem")).first()[0] == 300
+
+
+def test_a_layout_that_breaks_the_size_bounds_never_takes_over(spark, path):
+    files = set(remarks(spark, path).inputFiles())
+    with pytest.raises(RuntimeError, match="no files of about 10000 bytes"):
+        compaction.compact_readings(spark, path, target_bytes=10_000, attempts=2)
+    assert set(remarks(spark, path).inputFiles()) == files
+
+
+def test_an_unfinished_delivery_counts_only_when_it_has_come_again(spark, raw, path):
+    Path(path, "deliveries/delivery=second/_SUCCESS").unlink()
+    assert_rows(remarks(spark, path), [(2002, None), (2003, "alone")])
+    compaction.append_readings(raw([row(), row(rem="")]), path, "second")
+    assert_rows(remarks(spark, path), STORED)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from obsgrid.plans import publishing
 from obsgrid.schema import DRY_BULB
 from obsgrid.session import shared_folder
-from obsgrid.sources import merging, storage
-from obsgrid.sources.versions import VersionedTable
+from obsgrid.sources import storage
+from obsgrid.sources.versions import partition_of
 from tests.builders import WORKED_EXAMPLE, WORKED_MONTHLY_MEANS, header_row, row
 from tests.compare import assert_rows
 
@@ -27,14 +27,14 @@ def data_files(folder, partition):
 
 @contextmanager
 def stopped_at_the_commit(just_after: bool = False):
-    create_once = storage.create_once
+    replace_text = storage.replace_text
 
     def stop(*arguments):
         if just_after:
-            create_once(*arguments)
+            replace_text(*arguments)
         raise KeyboardInterrupt
 
-    with patch.object(storage, "create_once", stop), pytest.raises(KeyboardInterrupt):
+    with patch.object(storage, "replace_text", stop), pytest.raises(KeyboardInterrupt):
         yield
 
 
@@ -84,28 +84,17 @@ def test_a_reissued_station_leaves_the_other_buckets_untouched(spark, raw, tmp_p
     before = set(table.folders())
     publishing.apply_editions(raw([row("S3", dry_bulb=1)]), str(tmp_path))
     (replaced,), (added,) = before - set(table.folders()), set(table.folders()) - before
-    assert len(before) > 4 and replaced.partition == added.partition
+    assert len(before) > 4 and partition_of(replaced) == partition_of(added)
     assert table.superseded() == table.locations([replaced])
-    with pytest.raises(ValueError, match="bucket_of_3"):
-        publishing.apply_editions(raw([row("S3")]), str(tmp_path), buckets=3)
-    with pytest.raises(RuntimeError, match="another job"):
-        table.commit([], [replaced])
-
-
-def test_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merging, "MAX_DELTAS", 3)
-    deltas = VersionedTable(spark, str(tmp_path))
-    table = merging.MergedTable(deltas, "id long, batch int", merging.newest(["id"]))
-    table.merge(spark.range(50_000).withColumn("batch", F.lit(0)))
-    (large,) = deltas.folders()
-    for batch in range(1, 6):
-        table.merge(spark.range(batch, batch + 2).withColumn("batch", F.lit(batch)))
-    assert large in deltas.folders() and len(deltas.folders()) <= 3
-    expected = [(0, 49_994), (1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
-    assert_rows(table.read().groupBy("batch").count(), expected)
-    table.compact()
-    assert len(deltas.folders()) == 1
-    assert_rows(table.read().groupBy("batch").count(), expected)
+
+
+@pytest.mark.parametrize("renamed_by_hadoop", [(), ("file",)])
+def test_a_pointer_takes_the_place_of_the_last(spark, tmp_path, monkeypatch, renamed_by_hadoop):
+    monkeypatch.setattr(storage, "_HDFS_SCHEMES", renamed_by_hadoop)
+    for text in ("first", "second"):
+        storage.replace_text(spark, f"{tmp_path}/pointer", text)
+        assert storage.read_text(spark, f"{tmp_path}/pointer") == text
+    assert [path.name for path in tmp_path.iterdir() if path.suffix != ".crc"] == ["pointer"]
 
 
 def test_merging_corrections_again_changes_nothing(raw, tmp_path):
