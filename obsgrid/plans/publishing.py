@@ -3,7 +3,9 @@
 Every job can be repeated, or run again after a stop, and leaves the same table.
 """
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,24 +28,38 @@ from obsgrid.session import checkpoint
 from obsgrid.sources.batches import append_batch, read_batches
 from obsgrid.sources.storage import matching_paths
 from obsgrid.sources.tables import gathered, write_table
-from obsgrid.sources.versions import VersionedTable
+from obsgrid.sources.versions import VersionedTable, partition_of
 
-# A reissued file costs the rewriting of its bucket, so choose as many as keep one to a few gigabytes.
-BUCKETS_PER_YEAR = 8
+_PARTITIONS = ("data_year", "buckets", "bucket")
 
 
-def published_table(spark: SparkSession, output: str, buckets: int = BUCKETS_PER_YEAR) -> VersionedTable:
-    """The table `<output>/readings`, by year and bucket of stations.
+class Layout(NamedTuple):
+    """How published readings are laid out within a year.
 
-    The name of the bucket column holds their number, so a job that assumes another is refused.
+    A reissued file costs the rewriting of its bucket of stations, which holds about `bucket_bytes` of CSV
+    text. Reading a station costs about one row group in each file of its bucket, beyond its own rows.
     """
-    return VersionedTable(spark, f"{output}/readings", "data_year", f"bucket_of_{buckets}")
 
+    bucket_bytes: int = 2 << 30
+    row_group_bytes: int = 8 << 20
 
-def publish_by_year(rows: DataFrame, output: str, buckets: int = BUCKETS_PER_YEAR) -> None:
-    """Publish raw readings, replacing their years whole and no other, all in one step."""
-    table, readings = published_table(rows.sparkSession, output, buckets), _in_buckets(rows, buckets)
-    table.replace_partitions(table.write(readings))
+
+def published_table(spark: SparkSession, output: str) -> VersionedTable:
+    """The table `<output>/readings`, in folders `data_year=<year>/buckets=<count>/bucket=<number>`.
+
+    A station's bucket is the CRC-32 of its id modulo the year's count. Files are sorted by station and date.
+    """
+    return VersionedTable(spark, f"{output}/readings", *_PARTITIONS)
+
+
+def publish_by_year(rows: DataFrame, output: str, layout: Layout = Layout()) -> None:
+    """Publish raw readings, replacing their years whole and no other, all in one step.
+
+    Each year is measured first, and gets as many buckets as its bytes need.
+    """
+    table, readings = published_table(rows.sparkSession, output), _raw_readings(rows)
+    bucketed = _in_buckets(readings, _needed_buckets(readings, layout))
+    table.replace_partitions(_write_sorted(table, bucketed, layout))
 
 
 def read_published(spark: SparkSession, output: str) -> DataFrame:
@@ -51,17 +67,33 @@ def read_published(spark: SparkSession, output: str) -> DataFrame:
     return published_table(spark, output).read(OBSERVATION_SCHEMA)
 
 
-def apply_editions(reissues: DataFrame, output: str, buckets: int = BUCKETS_PER_YEAR) -> None:
+def read_station(spark: SparkSession, output: str, station: str) -> DataFrame:
+    """A station's published readings, from one bucket a year and only the row groups that can hold it."""
+    table, checksum = published_table(spark, output), zlib.crc32(station.encode())
+
+    def is_own(folder: str) -> bool:
+        _, buckets, bucket = map(int, partition_of(folder))
+        return checksum % buckets == bucket
+
+    folders = list(filter(is_own, table.folders()))
+    return table.read(OBSERVATION_SCHEMA, folders).where(F.col("station") == station)
+
+
+def apply_editions(reissues: DataFrame, output: str, layout: Layout = Layout()) -> None:
     """Replace published files by their newest editions, rewriting only their buckets.
 
-    Reissued readings without a station go to `<output>/quarantine`.
+    A published year keeps its count of buckets. Reissued readings without a station go to
+    `<output>/quarantine`.
     """
     write_table(drop_header_rows(reissues).where(F.col("station").isNull()), f"{output}/quarantine")
-    table = published_table(reissues.sparkSession, output, buckets)
-    editions = _in_buckets(revisions.latest_editions(reissues), buckets)
+    table = published_table(reissues.sparkSession, output)
+    editions = _raw_readings(revisions.latest_editions(reissues))
+    known = {int(year): int(buckets) for year, buckets, _ in map(partition_of, table.folders())}
+    new_years = editions.where(~F.col("data_year").isin(list(known)))
+    editions = _in_buckets(editions, known | _needed_buckets(new_years, layout))
     touched = table.folders(touched_by=editions)
     revised = revisions.replace_files(table.read(editions.schema, touched), editions)
-    table.commit(table.write(revised), touched)
+    table.commit(_write_sorted(table, revised, layout), touched)
 
 
 def stored_reports(
@@ -146,8 +178,26 @@ def _require_same_measures(spark: SparkSession, folders: Sequence[str], measures
             raise ValueError(f"{folder} was built with other columns: {', '.join(sorted(differing))}")
 
 
-def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+def _raw_readings(rows: DataFrame) -> DataFrame:
     columns = [*CELLS, "data_year", "landed_at"]
     require_columns(rows, columns)
-    bucket = f"pmod(hash(station), {buckets}) as bucket_of_{buckets}"
-    return drop_header_rows(rows).selectExpr(*columns, bucket)
+    return drop_header_rows(rows).selectExpr(*columns)
+
+
+def _needed_buckets(readings: DataFrame, layout: Layout) -> dict[int, int]:
+    line_bytes = F.expr(f"octet_length(concat_ws('', {', '.join(CELLS)}))") + len(CELLS)
+    sizes = readings.groupBy("data_year").agg(F.sum(line_bytes)).collect()
+    return {year: -(-size // layout.bucket_bytes) for year, size in sizes}
+
+
+def _in_buckets(readings: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    by_year = F.expr(f"map({', '.join(f'{year}, {count}' for year, count in counts.items())})")
+    buckets = by_year.cast("map<int, int>")[F.col("data_year")]
+    bucket = (F.crc32(F.ifnull("station", F.lit(""))) % buckets).cast("int")
+    return readings.withColumns({"buckets": buckets, "bucket": bucket})
+
+
+def _write_sorted(table: VersionedTable, bucketed: DataFrame, layout: Layout) -> list[str]:
+    """A small bucket becomes one file. A large one is split by its bytes, even within one station."""
+    ordered = gathered(bucketed, *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "station", "obs_date")
+    return table.write(ordered, **{"parquet.block.size": layout.row_group_bytes})

@@ -1,10 +1,12 @@
 """Stored tables end up the same when a job is repeated, fails or is stopped halfway."""
 
+import random
 from contextlib import contextmanager
 from datetime import datetime
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from obsgrid.schema import DRY_BULB
 from obsgrid.session import shared_folder
 from obsgrid.sources import storage
 from obsgrid.sources.versions import partition_of
-from tests.builders import WORKED_EXAMPLE, WORKED_MONTHLY_MEANS, header_row, row
+from tests.builders import WORKED_EXAMPLE, WORKED_MONTHLY_MEANS, header_row, raw_table, row
 from tests.compare import assert_rows
 
 LATER = datetime(2004, 1, 1)
@@ -79,7 +81,8 @@ def test_the_newest_edition_replaces_its_file_whole(spark, raw, two_years):
 
 
 def test_a_reissued_station_leaves_the_other_buckets_untouched(spark, raw, tmp_path):
-    publishing.publish_by_year(raw([row(f"S{n}") for n in range(20)]).coalesce(1), str(tmp_path))
+    rows = raw([row(f"S{n}") for n in range(20)])
+    publishing.publish_by_year(rows, str(tmp_path), publishing.Layout(bucket_bytes=400))
     table = publishing.published_table(spark, str(tmp_path))
     before = set(table.folders())
     publishing.apply_editions(raw([row("S3", dry_bulb=1)]), str(tmp_path))
@@ -88,6 +91,40 @@ def test_a_reissued_station_leaves_the_other_buckets_untouched(spark, raw, tmp_p
     assert table.superseded() == table.locations([replaced])
 
 
+def test_files_follow_the_bytes_of_a_year_and_not_the_input_tasks(spark, raw, tmp_path):
+    # A line has 157 bytes, so the first year needs four buckets and the second one.
+    rows = raw([row(f"S{n:03}", data_year=2002 + (n >= 200)) for n in range(220)])
+    for tasks in (1, 16):
+        publishing.publish_by_year(rows.repartition(tasks), str(tmp_path), publishing.Layout(9_000))
+        files = publishing.read_published(spark, str(tmp_path)).inputFiles()
+        layout = sorted(file.split("/")[-4:-2] for file in files)
+        assert layout == [["data_year=2002", "buckets=4"]] * 4 + [["data_year=2003", "buckets=1"]]
+    publishing.apply_editions(raw([row("S007", data_year=year) for year in (2002, 2004)]), str(tmp_path))
+    assert_rows(publishing.read_station(spark, str(tmp_path), "S007").select("data_year"), [(2002,), (2004,)])
+
+
+def test_reading_a_station_skips_other_buckets_and_row_groups(spark, raw, tmp_path, capsys):
+    chance = random.Random(3)
+    rows = raw([row(f"S{n % 60:02}", rem=chance.randbytes(100).hex()) for n in range(6_000)])
+    publishing.publish_by_year(rows, str(tmp_path), publishing.Layout(1_200_000, row_group_bytes=50_000))
+    station = publishing.read_station(spark, str(tmp_path), "S17").select("station", "rem")
+    (file,) = station.inputFiles()
+    footer = pq.read_metadata(file)
+    spans = [footer.row_group(number).column(0).statistics for number in range(footer.num_row_groups)]
+    assert len(spans) > 8 and sum(span.min <= "S17" <= span.max for span in spans) <= 2
+    station.explain("formatted")
+    assert "EqualTo(station,S17)" in capsys.readouterr().out and station.count() == 100
+
+
+def test_a_hot_station_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    rows = session.createDataFrame(raw_table([row(rem=n) for n in range(2_000)])).repartition(4)
+    publishing.publish_by_year(rows, str(tmp_path))
+    stored = publishing.read_station(spark, str(tmp_path), "A")
+    assert len(stored.inputFiles()) == 4 and stored.count() == 2_000
+
+
 @pytest.mark.parametrize("renamed_by_hadoop", [(), ("file",)])
 def test_a_pointer_takes_the_place_of_the_last(spark, tmp_path, monkeypatch, renamed_by_hadoop):
     monkeypatch.setattr(storage, "_HDFS_SCHEMES", renamed_by_hadoop)
