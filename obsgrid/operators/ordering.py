@@ -5,20 +5,22 @@ size, which cut through a large group, and only one summary row per group and ra
 carry a count from each range to the next.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+import json
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from obsgrid.operators.joins import broadcast_if_small, join_on
-from obsgrid.session import checkpoint
+from obsgrid.session import checkpoint, task_count
 
 ITEMS_PER_RECORD = 100_000
 
+# The sample from which the borders of ranges are taken, and how much of a text a border keeps.
+_SAMPLE_PER_RANGE = 50
+_BORDER_CHARS = 200
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `seq`, which numbers each group's rows from 1, ascending by `order` with nulls first."""
@@ -66,28 +68,27 @@ def nest(
 def nest_in_order(
     rows: DataFrame, keys: Sequence[str], name: str, per_record: int = ITEMS_PER_RECORD
 ) -> DataFrame:
-    """Number each group's rows by their other columns and nest them, in a single shuffle.
+    """Number each group's rows by their other columns and nest them, shuffling them once and without Python.
 
-    Rows are gathered where the sort leaves them, so a group also continues in a further `part` where it
-    crosses from one range into the next.
+    Rows are numbered and nested within their range. A group that is larger than a range goes on in a further
+    `part` in the next, whose numbers are then shifted by the sizes of the records before it.
     """
-    order = rows.drop(*keys).columns
-    shape = rows.select(*keys, F.array(F.struct(*order)).alias(name)).schema.toNullable()
-    records = _ranged(rows, keys, order).mapInArrow(partial(_gather_runs, keys, name, per_record), shape)
-    records = checkpoint(records.withColumn("_place", F.monotonically_increasing_id()))
-    in_group = Window.partitionBy(*keys).orderBy("_place")
+    order, in_range = rows.drop(*keys).columns, ["_range", *keys]
+    seq = F.row_number().over(Window.partitionBy(*in_range).orderBy(*order)).cast("long")
+    numbered = _by_range(rows, keys, order, least_rows=-(-per_record // 4)).withColumn("seq", seq)
+    records = nest(numbered, in_range, name, per_record)
+    records = checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
+
+    in_group = Window.partitionBy(*keys).orderBy("_range")
     continued = records.withColumn("_size", F.size(name)).select(
-        "_place",
-        (F.count("*").over(in_group) - 1).alias("part"),
-        (F.sum("_size").over(in_group) - F.col("_size")).alias("_before"),
+        "_record",
+        (F.rank().over(in_group) - 1).alias("_parts"),
+        F.sum("_size").over(in_group.rangeBetween(Window.unboundedPreceding, -1)).alias("_items"),
     )
-    placed = records.join(broadcast_if_small(continued.where(F.col("part") > 0)), "_place", "left")
-
-    def numbered(item: Column, index: Column) -> Column:
-        return F.struct((F.col("_before") + index + 1).alias("seq"), *(item[c].alias(c) for c in order))
-
-    placed = placed.fillna(0, ["part", "_before"])
-    return placed.select(*keys, "part", F.transform(name, numbered).alias(name))
+    placed = records.join(broadcast_if_small(continued.where(F.col("_parts") > 0)), "_record", "left")
+    shifted = F.transform(name, lambda item: item.withField("seq", item["seq"] + F.col("_items")))
+    items = F.when(F.col("_items").isNull(), F.col(name)).otherwise(shifted)
+    return placed.select(*keys, F.expr("part + ifnull(_parts, 0) as part"), items.alias(name))
 
 
 def unnest(records: DataFrame, name: str) -> DataFrame:
@@ -95,43 +96,48 @@ def unnest(records: DataFrame, name: str) -> DataFrame:
     return records.select(*records.drop(name, "part").columns, F.inline(name))
 
 
-def _ranged(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The input partition breaks ties, so that even identical rows can be split between ranges."""
-    dealt = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
-    return dealt.sortWithinPartitions(*keys, *order).drop("_origin")
-
-
 def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `_range`, and a `_place` that rises by one from row to row within it.
 
-    Range borders come from a sample, so the result is checkpointed to fix them.
+    The input partition breaks ties, so that even identical rows can be split between ranges. Range borders
+    come from a sample, so the result is checkpointed to fix them.
     """
+    dealt = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return checkpoint(_ranged(rows, keys, order).withColumns(places))
-
-
-def _gather_runs(
-    keys: Sequence[str], name: str, per_record: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Nest runs of rows with equal keys. A batch's last record waits for the rest of its run."""
-
-    def records(rows: pa.RecordBatch, borders: np.ndarray) -> pa.RecordBatch:
-        items = pa.ListArray.from_arrays(borders.astype(np.int32), rows.drop_columns(keys).to_struct_array())
-        return rows.select(keys).take(borders[:-1]).append_column(name, items)
-
-    waiting = []
-    for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        places, changes = np.arange(len(rows)), np.zeros(len(rows), bool)
-        for key in keys:
-            codes = pc.dictionary_encode(rows[key], null_encoding="encode").indices.to_numpy()
-            changes[1:] |= codes[1:] != codes[:-1]
-        starts = np.flatnonzero((places - np.maximum.accumulate(places * changes)) % per_record == 0)
-        waiting = [rows[starts[-1] :]]
-        if len(starts) > 1:
-            yield records(rows, starts)
-    for rows in waiting:
-        yield records(rows, np.array([0, len(rows)]))
+    return checkpoint(dealt.sortWithinPartitions(*keys, *order).drop("_origin").withColumns(places))
+
+
+def _by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int) -> DataFrame:
+    """The rows partitioned by `_range`, which counts the sampled quantiles that they reach.
+
+    Being a column before the shuffle, it lets windows and groupings on it follow without another. There are
+    fewer quantiles than tasks, and they decide only how evenly the work is spread.
+    """
+    size = rows.count()
+    ranges = max(1, min(task_count(rows.sparkSession), size // least_rows))
+    texts = {column: F.left(column, F.lit(_BORDER_CHARS)) for column, kind in rows.dtypes if kind == "string"}
+    place = F.struct(*keys, *order, F.spark_partition_id().alias("_origin")).alias("_place")
+    placed = rows.select("*", place, F.lit(0).alias("_range"))
+    if ranges > 1:
+        sample = rows.sample(min(1.0, _SAMPLE_PER_RANGE * ranges / size), seed=0).withColumns(texts)
+        quantiles = _quantiles(sample.select(place), keys, ranges)
+        borders = F.from_json(F.lit(json.dumps(quantiles)), ArrayType(placed.schema["_place"].dataType))
+        for bit in reversed(range(len(quantiles).bit_length())):
+            further = F.col("_range") + (1 << bit)
+            reached = F.get(borders, further - 1) <= F.col("_place")
+            placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    return placed.drop("_place").repartitionById(ranges, "_range")
+
+
+def _quantiles(sample: DataFrame, keys: Sequence[str], ranges: int) -> list[dict]:
+    """A group's first quantile is moved to its start, so only groups of more than a range are cut."""
+    places = F.col("places")
+    steps = F.sequence(F.lit(1), F.lit(ranges - 1))
+    picked = F.transform(steps, lambda step: F.get(places, (step / ranges * F.size(places)).cast("int")))
+    ordered = sample.agg(F.sort_array(F.collect_list("_place")).alias("places"))
+    quantiles = json.loads(ordered.select(F.to_json(F.array_compact(picked))).first()[0])
+    groups = [{key: quantile.get(key) for key in keys} for quantile in quantiles]
+    return [q if group == last else group for q, group, last in zip(quantiles, groups, [None, *groups])]
 
 
 def _total_in_earlier_ranges(keys: Sequence[str]) -> Column:

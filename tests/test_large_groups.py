@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from obsgrid.operators import distributions, ordering, series
 from obsgrid.operators.components import label_components
 from obsgrid.operators.joins import broadcast_if_small
+from obsgrid.session import checkpoint
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
@@ -72,6 +73,22 @@ def test_nested_rows_are_numbered_across_records_and_ranges(values, skewed):
     assert records.agg(F.max(F.size("items"))).first()[0] == 70
 
 
+def test_nesting_shuffles_rows_once_without_python_and_cuts_only_large_groups(values, monkeypatch, capsys):
+    def explained(records):
+        records.explain()
+        return checkpoint(records)
+
+    monkeypatch.setattr(ordering, "checkpoint", explained)
+    records = ordering.nest_in_order(values, ["key"], "items", per_record=600).collect()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+    parts = brute.group(records, lambda record: record.key)
+    hot = sorted(parts.pop("hot"), key=lambda record: record.items[0].seq)
+    assert [record.part for record in hot] == list(range(len(hot)))
+    assert len(hot) >= 4 and max(len(record.items) for record in hot) < 400
+    assert all([record.part for record in found] == [0] for found in parts.values())
+
+
 def test_running_totals_carry_across_ranges(spark):
     rows = spark.range(500).select(F.lit(None).cast("int").alias("key"), "id")
     expected = [(None, n, n * (n - 1) // 2, sum(range(500))) for n in range(500)]
