@@ -1,7 +1,9 @@
 """From raw rows of text cells to typed readings. All of it works on streams as well."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,33 @@ def key_by_location(
 
 
 def dated_readings(
-    rows: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES, keep: Kept = ()
+    rows: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES, keep: Kept = (), strict: bool = False
 ) -> DataFrame:
-    """The typed readings that have a time, with their `month` added."""
-    readings = where_parsed(typed_readings(rows, measures, keep), F.col("ts").isNotNull())
+    """The typed readings that have a time, with their `month` added.
+
+    If `strict`, a reading without one is not dropped but fails the job or stream that meets it, naming its
+    station and cell. The check is part of the plan, so it costs no pass of its own.
+    """
+    is_dated = F.col("ts").isNotNull()
+    if strict:
+        complaint = F.format_string("station %s reports the bad date '%s'", "station", "_date_cell")
+        is_dated = F.when(is_dated, True).otherwise(F.raise_error(complaint))
+        keep = [*keep, F.col("obs_date").alias("_date_cell")]
+    readings = where_parsed(typed_readings(rows, measures, keep), is_dated).drop("_date_cell")
     return readings.withColumn("month", month_key(F.col("ts")))
 
 
+@contextmanager
+def raising_bad_dates() -> Iterator[None]:
+    """Turn the failure of a strict plan inside the block into a ValueError with just its complaint."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise ValueError(error.getMessageParameters()["errorMessage"]) from error
+
+
 def station_readings(
     rows: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES, keep: Kept = ()
 ) -> DataFrame:

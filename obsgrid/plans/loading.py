@@ -12,7 +12,7 @@ from obsgrid.functions.urls import file_stem, percent_decoded
 from obsgrid.operators.inventory import latest_members
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.quality import check_rules, rule_counts
-from obsgrid.operators.readings import dated_readings, drop_header_rows, needed_cells
+from obsgrid.operators.readings import dated_readings, drop_header_rows, needed_cells, raising_bad_dates
 from obsgrid.operators.revisions import FILE_KEY
 from obsgrid.plans.intake import OVERLONG_LINE, rejection_reason
 from obsgrid.schema import CELLS, DEFAULT_MEASURES, LOCATION, Measure, require_columns
@@ -87,19 +87,18 @@ def load_typed_readings(
 ) -> DataFrame:
     """Store typed readings in `<output>/readings`, by month.
 
-    Readings with a bad date go to `<output>/quarantine` as they are, or, if `strict`, make the job
-    fail before it has written anything.
+    Readings with a bad date go to `<output>/quarantine` as they are. If `strict`, the input is read only
+    once, and the first bad date raises ValueError while the earlier table is still in place.
     """
     require_columns(rows, [*needed_cells(measures), "report_type"])
-    undated = drop_header_rows(rows).where(parse_stamp(F.col("obs_date")).isNull())
-    example = undated.select("station", "obs_date").first() if strict else None
-    if example is not None:
-        raise ValueError(f"station {example.station} reports the bad date {example.obs_date!r}")
-    write_table(undated, f"{output}/quarantine")
-    typed = dated_readings(rows, measures, ["report_type"]).select(
+    typed = dated_readings(rows, measures, ["report_type"], strict).select(
         "station", "report_type", "ts", "month", *LOCATION, *(m.name for m in measures)
     )
-    return write_table(gathered(typed, "month"), f"{output}/readings", ["month"])
+    with raising_bad_dates():
+        stored = write_table(gathered(typed, "month"), f"{output}/readings", ["month"])
+    undated = drop_header_rows(rows).where(parse_stamp(F.col("obs_date")).isNull())
+    write_table(undated.limit(0) if strict else undated, f"{output}/quarantine")
+    return stored
 
 
 def validate_readings(rows: DataFrame, output: str) -> DataFrame:
