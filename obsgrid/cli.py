@@ -76,7 +76,12 @@ def _fold(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> int:
     job, _ = _ANALYSES[arguments.job]
-    result = job(spark, arguments.input, arguments.output, arguments.fields)
+    options = {"strict": arguments.strict} if "strict" in arguments else {}
+    try:
+        result = job(spark, arguments.input, arguments.output, arguments.fields, **options)
+    except ValueError as error:
+        print(error, file=sys.stderr)
+        return 1
     print(f"{arguments.output}: {result.count()} rows")
     return 0
 
@@ -158,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--fields", type=_field_request, default=DEFAULT_REQUEST)
     for name, (_, purpose) in _ANALYSES.items():
         jobs.add_parser(name, parents=[shared], help=purpose).set_defaults(run=_analyse)
+    jobs.choices["series"].add_argument("--strict", action="store_true", help="fail on a bad date")
 
     draw = jobs.add_parser("draw", help="the layers of 'analyse' or 'watch' to PNG images")
     draw.add_argument("layers")

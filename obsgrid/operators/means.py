@@ -25,6 +25,12 @@ def location_readings(
     return nest_in_order(key_by_location(rows, measures, by), [*by, *LOCATION], "readings", per_record)
 
 
+def histories_schema(measures: Sequence[Measure] = DEFAULT_MEASURES) -> str:
+    """DDL for the location and the nested `readings` that `location_readings` gives."""
+    texts = ", ".join(f"{measure.name}_text: string" for measure in measures)
+    return f"lat double, lon double, readings array<struct<seq: long, ts: timestamp_ntz, {texts}>>"
+
+
 def count_and_means(
     readings: DataFrame,
     keys: Sequence[str | Column],

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from obsgrid.functions.fields import field_label, requested_headers, select_measures
 from obsgrid.operators import heatmaps, means
 from obsgrid.operators.joins import broadcast_if_small
-from obsgrid.operators.readings import dated_readings, needed_cells, with_coordinates
+from obsgrid.operators.readings import dated_readings, needed_cells, raising_bad_dates, with_coordinates
 from obsgrid.plans.acquisition import page_archive, publish_hosts, publish_years, published_pages
 from obsgrid.plans.intake import admitted
 from obsgrid.schema import DEFAULT_MEASURES, DEFAULT_REQUEST, LOCATION, MEASURES, Measure
 from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.archives import UNREADABLE_ARCHIVE, open_archives, read_members, scan_members
 from obsgrid.sources.downloads import Hosts
-from obsgrid.sources.joined_files import write_json_groups
+from obsgrid.sources.json_groups import read_json_groups, write_json_groups
 from obsgrid.sources.station_files import read_files, scan_files
 from obsgrid.sources.tables import read_table, write_table
 
+# A megabyte or two of JSON: as much of a line as a task parses at once.
+READINGS_PER_RANGE = 10_000
+
 _RUNS_PER_LOT = 32
 _POINTS_PER_SHARE = 2_000
 
@@ -71,20 +74,35 @@ def readings_from_files(
     spark: SparkSession, path: str, output: str, request: str = DEFAULT_REQUEST
 ) -> DataFrame:
     """Write each location's raw readings to `readings`, as one JSON line per location."""
-    measures = select_measures(request)
-    lines = scan_files(read_files(spark, path), needed_cells(measures))
+    lines = scan_files(read_files(spark, path), needed_cells(select_measures(request)))
     with admitted(lines, f"{output}/quarantine") as rows:
-        return write_json_groups(means.location_readings(rows, measures), "readings", f"{output}/readings")
+        return store_histories(rows, output, request)
+
+
+def store_histories(
+    rows: DataFrame, output: str, request: str = DEFAULT_REQUEST, per_range: int = READINGS_PER_RANGE
+) -> DataFrame:
+    """Write the readings among raw rows to `readings`, as one JSON line per location, and read them back."""
+    records = means.location_readings(rows, select_measures(request), per_record=per_range)
+    return write_json_groups(records, "readings", f"{output}/readings")
+
+
+def read_histories(spark: SparkSession, output: str, request: str = DEFAULT_REQUEST) -> DataFrame:
+    """The nested `readings` per location that `store_histories` wrote; a long one takes several rows."""
+    return read_json_groups(spark, f"{output}/readings", means.histories_schema(select_measures(request)))
 
 
 def series_from_files(
-    spark: SparkSession, path: str, output: str, request: str = DEFAULT_REQUEST
+    spark: SparkSession, path: str, output: str, request: str = DEFAULT_REQUEST, strict: bool = False
 ) -> DataFrame:
-    """Write each location's monthly means to `series`, as one JSON line per location."""
+    """Write each location's monthly means to `series`, as one JSON line per location.
+
+    If `strict`, a bad date raises ValueError and leaves the earlier series in place.
+    """
     measures = select_measures(request)
     lines = scan_files(read_files(spark, path), needed_cells(measures))
-    with admitted(lines, f"{output}/quarantine") as rows:
-        monthly = means.monthly_means(dated_readings(rows, measures), measures)
+    with admitted(lines, f"{output}/quarantine") as rows, raising_bad_dates():
+        monthly = means.monthly_means(dated_readings(rows, measures, strict=strict), measures)
         return write_table(means.monthly_series(monthly, measures), f"{output}/series", form="json")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators import means, readings
 from obsgrid.operators.ordering import unnest
+from obsgrid.plans import analysis
 from obsgrid.queries import common
 from obsgrid.queries.common import THREE_TEXTS, WITH_MEANS, WITH_READINGS, long_sql
 from obsgrid.schema import LOCATION, MEASURES
@@ -111,6 +112,15 @@ def result_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 RESULT_SCAN_SQL = MONTHLY_SERIES_SQL
 
 
+def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each location's whole history as one JSON line, however long, and read it back flat."""
+    stored = analysis.store_histories(common.observations(spark, data_dir), new_folder(spark, "histories"))
+    return unnest(stored, "readings")
+
+
+HISTORY_SCAN_SQL = LOCATION_READINGS_SQL
+
+
 def unpivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly means with one labelled row per measure, missing ones included."""
     return means.unpivot_fields(common.monthly(spark, data_dir), [*LOCATION, "month"])

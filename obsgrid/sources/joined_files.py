@@ -7,13 +7,8 @@ from typing import BinaryIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.operators.joins import broadcast_if_small, join_on
-from obsgrid.session import checkpoint
 from obsgrid.sources.listing import list_files
 from obsgrid.sources.storage import Writer, open_in_task, scratch_folder, write_bytes, write_files
-from obsgrid.sources.tables import write_table
-
-_JSON = {"ignoreNullFields": "false"}
 
 
 def write_in_parts(
@@ -37,25 +32,3 @@ def write_in_parts(
         target = F.regexp_extract(F.substr("path", F.lit(len(scratch) + 2)), "^(.*)/", 1).alias("target")
         parts = list_files(rows.sparkSession, scratch, ".part").select(target, "path")
         write_files(parts, folder, ["path"], join_parts)
-
-
-def write_json_groups(records: DataFrame, name: str, path: str) -> DataFrame:
-    """Store nested records as sharded JSON with one line per group, however many parts a group has.
-
-    `records` has the group's keys, `part` and the array `name`. Returns them as stored; as a line can be
-    longer than Spark could read, groups of several parts come from the records that were joined.
-    """
-    keys = records.drop("part", name).columns
-    records = checkpoint(records)
-    long_groups = broadcast_if_small(records.where(F.col("part") == 1).select(*keys))
-    short, long = (join_on(records, long_groups, keys, how) for how in ("anti", "semi"))
-    stored = write_table(short.drop("part"), path, form="json")
-    if long_groups.isEmpty():
-        return stored
-
-    key, items = F.to_json(F.struct(*keys), _JSON), F.btrim(F.to_json(name, _JSON), F.lit("[]"))
-    opening = F.concat(F.left(key, F.length(key) - 1), F.lit(f',"{name}":['))
-    data = F.concat(F.when(F.col("part") == 0, opening).otherwise(","), items).cast("binary")
-    target = F.format_string("part-%s.json", F.sha2(key, 256))
-    write_in_parts(long.select(target.alias("target"), "part", data.alias("data")), path, tail=b"]}\n")
-    return stored.unionByName(long.drop("part"))

@@ -72,9 +72,7 @@ def analyse_arrivals(
 
 def read_readings(spark: SparkSession, output: str, request: str = DEFAULT_REQUEST) -> DataFrame:
     """The nested raw `readings` of the current copies, by archive and location."""
-    texts = ", ".join(f"{measure.name}_text: string" for measure in select_measures(request))
-    item = f"struct<seq: long, ts: timestamp_ntz, {texts}>"
-    ddl = f"archive_path string, lat double, lon double, part long, readings array<{item}>"
+    ddl = f"archive_path string, part long, {means.histories_schema(select_measures(request))}"
     return VersionedTable(spark, f"{output}/readings", *_LAYOUT).read(ddl)
 
 
