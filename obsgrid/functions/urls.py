@@ -55,6 +55,11 @@ def url_scheme(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.-]*)://", 1))
 
 
+def url_host(url: Column) -> Column:
+    """The machine that a URL names, in lower case and without user or port."""
+    return F.lower(F.regexp_extract(url, r"://(?:[^/?#]*@)?(\[[^\]]*\]|[^:/?#]*)", 1))
+
+
 def percent_decoded(text: Column) -> Column:
     """Text with its percent escapes decoded as UTF-8. A '+' and a stray '%' stay as they are."""
     text = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
@@ -83,14 +88,13 @@ def file_stem(text: Column) -> Column:
 def confined_path(folder: Column, file_name: Column) -> Column:
     """The path of a file in an untrusted folder, such that it stays below the folder it is put in.
 
-    A leading '/' is dropped. Steps that would climb out, be hidden from Spark, be taken for an
-    archive or upset a file system are escaped.
+    Steps that would climb out, be hidden from Spark, be taken for an archive or upset a file system are
+    escaped, and an empty one becomes '%'. Different folders give different paths.
     """
 
     def confine(step: Column) -> Column:
         plain = is_safe_name(step) & ~step.rlike(r"^[._]|[%:]|\.zip\z")
         short = F.octet_length(step) <= _LONGEST_STEM
-        return F.when(plain & short, step).otherwise(file_stem(step))
+        return F.when(plain & short, step).when(step == "", "%").otherwise(file_stem(step))
 
-    steps = F.filter(F.split(folder, "/"), lambda step: ~step.isin("", "."))
-    return F.concat_ws("/", F.transform(steps, confine), file_name)
+    return F.concat_ws("/", F.transform(F.split(folder, "/"), confine), file_name)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from obsgrid.functions.urls import (
     anchor_targets,
@@ -27,14 +28,15 @@ from obsgrid.operators.manifest import (
 from obsgrid.session import checkpoint
 from obsgrid.sources.archives import write_archives
 from obsgrid.sources.batches import append_batch, newest, read_batches
-from obsgrid.sources.downloads import OK, UNREACHABLE, Hosts, Network, download
-from obsgrid.sources.storage import make_folder, matching_paths
+from obsgrid.sources.downloads import OK, UNREACHABLE, Hosts, Network, download, download_pages
+from obsgrid.sources.storage import make_folder, next_run
 from obsgrid.sources.tables import write_table
 from obsgrid.sources.versions import VersionedTable
 
 _OUTCOME_SCHEMA = (
     "url string, status string, byte_count long, content_md5 string, run int, attempt int"
 )
+_PACKED_SCHEMA = "url string, data_year int, content binary, stored_at string, byte_count long"
 _PAGE_RECORD_SCHEMA = "url string, run int, files_listed long, files_archived long, is_complete boolean"
 
 
@@ -83,10 +85,7 @@ def acquire_requests(
     files = download(picks, hosts, f"{records}/files").where(F.col("status") == OK)
     members = checkpoint(last_of_each_name(picks.join(files, "url"), ["run_id"]))
 
-    placed = _with_last_flags(accepted, published="archive_path", wins="place")
-    superseded = F.format_string("_records/superseded/%d.zip", "run_id")
-    target = F.when(F.col("wins"), F.col("place")).otherwise(superseded)
-    placed = checkpoint(placed.select("run_id", "published", target.alias("target")))
+    placed = checkpoint(_with_targets(accepted))
     _pack(members.join(placed, "run_id"), files, output, also=placed)
 
     archived = members.groupBy("run_id").agg(F.count("*").alias("files_archived"))
@@ -109,9 +108,9 @@ def resume_downloads(
 ) -> DataFrame:
     """Run a bulk download, or continue it: only what `store` does not hold yet is asked for.
 
-    Files are committed to `<store>/files` in steps, so a stop loses at most one step. Returns
-    `<store>/record`, which has a row per URL: its latest `status`, the run that got it, and how
-    many runs tried.
+    Files are committed to `<store>/files` in steps, so a stop loses at most one step, and large ones go on
+    from what `<store>/bodies` holds of them. Returns `<store>/record`, which has a row per URL: its latest
+    `status`, the run that got it, and how many runs tried.
     """
     spark = urls.sparkSession
     make_folder(spark, f"{store}/files")
@@ -125,7 +124,8 @@ def resume_downloads(
     steps = -(-missing.count() // urls_per_step)
     for step in range(steps):
         share = missing.where(F.pmod(F.xxhash64("url"), F.lit(steps)) == step)
-        download(share, hosts, f"{store}/files/run={run}/step={step}", safe_names_only=False)
+        outcomes_at = f"{store}/files/run={run}/step={step}"
+        download(share, hosts, outcomes_at, safe_names_only=False, spool=f"{store}/bodies")
 
     record = (
         outcomes()
@@ -150,8 +150,9 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     """
     archives = VersionedTable(files.sparkSession, f"{output}/archives", "data_year")
     name = url_file_name(F.col("url")).alias("file_name")
-    size = F.octet_length("content").cast("long").alias("byte_count")
-    listed = checkpoint(files.dropna(subset="content").select("url", "data_year", name, size))
+    bodies = files.to(StructType.fromDDL(_PACKED_SCHEMA))
+    bodies = bodies.withColumn("byte_count", F.coalesce("byte_count", F.octet_length("content")))
+    listed = checkpoint(bodies.dropna(subset="byte_count").select("url", "data_year", name, "byte_count"))
     is_safe = is_safe_name(F.col("file_name"))
     write_table(listed.where(~is_safe), f"{output}/rejected")
 
@@ -159,7 +160,7 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     target = F.format_string("data_year=%d/%06d.zip", "data_year", "shard").alias("target")
     assigned = assign_shards(winners, ["data_year"], max_bytes).select("url", "file_name", target)
     folder = archives.new_write()
-    _pack(assigned, files, folder)
+    _pack(assigned, bodies, folder)
     archives.replace_partitions(archives.written(folder))
     return archives.path
 
@@ -182,10 +183,11 @@ def publish_years(pages: DataFrame, output: str, hosts: Hosts, years_per_step: i
     complete = published_pages(spark, output).where("is_complete")
     due = checkpoint(pages.where(is_published_year(F.col("data_year"))).join(complete, "url", "left_anti"))
     years = sorted(year for (year,) in due.select("data_year").distinct().collect())
-    run = _next_run(spark, f"{output}/downloads")
+    run = next_run(spark, f"{output}/downloads")
     for start in range(0, len(years), years_per_step):
         step = due.where(F.col("data_year").isin(years[start : start + years_per_step]))
-        outcomes = download(file_urls(step), hosts, f"{output}/downloads/run={run}/from_year={years[start]}")
+        outcomes_at = f"{output}/downloads/run={run}/from_year={years[start]}"
+        outcomes = download(file_urls(step), hosts, outcomes_at, spool=f"{output}/downloads/_bodies")
         append_batch(_pack_pages(step, outcomes, folder).withColumn("run", F.lit(run)), f"{output}/published")
     return folder
 
@@ -203,8 +205,8 @@ def publish_hosts(
     wanted = bases.withColumn("data_year", F.explode(F.expr(f"array({', '.join(map(str, years))})")))
     wanted = checkpoint(wanted.withColumn("url", index_url(F.col("base_url"), F.col("data_year"))))
     due = wanted.join(published_pages(spark, output).where("is_complete"), "url", "left_anti")
-    run = _next_run(spark, f"{output}/pages")
-    fetched = download(due, listings or hosts, f"{output}/pages/run={run}", safe_names_only=False)
+    run = next_run(spark, f"{output}/pages")
+    fetched = download_pages(due, listings or hosts, f"{output}/pages/run={run}")
     pages = fetched.where(F.col("status") == OK).select("url", _html().alias("html"))
     publish_years(pages.join(wanted.drop("base_url"), "url"), output, hosts)
     return wanted
@@ -220,11 +222,6 @@ def page_archive() -> Column:
     return F.format_string("data_year=%d/page-%s.zip", "data_year", file_stem(F.col("url")))
 
 
-def _next_run(spark: SparkSession, folder: str) -> int:
-    earlier = matching_paths(spark, f"{folder}/run=*")
-    return 1 + max((int(path.rpartition("=")[2]) for path in earlier), default=0)
-
-
 def _pack_pages(pages: DataFrame, outcomes: DataFrame, folder: str) -> DataFrame:
     """Write each page's zip, and return its record."""
     pages = pages.withColumn("target", page_archive())
@@ -248,7 +245,7 @@ def _html() -> Column:
 def _listed_links(requests: DataFrame, listings: Hosts, path: str) -> DataFrame:
     """The sorted, distinct file `links` of each `index_url` that a valid request names."""
     wanted = requests.where(F.col("objection").isNull()).select(F.col("index_url").alias("url"))
-    pages = download(wanted.dropna(), listings, path, safe_names_only=False)
+    pages = download_pages(wanted.dropna(), listings, path)
     links = F.sort_array(F.array_distinct(F.filter(anchor_targets(_html()), is_data_link)))
     return checkpoint(pages.where(F.col("status") == OK).select("url", links).toDF("index_url", "links"))
 
@@ -285,20 +282,19 @@ def _drawn(runs: DataFrame, links: DataFrame, seed: int) -> DataFrame:
     return wanted.join(offered, ["index_url", "at"]).select("run_id", url)
 
 
-def _with_last_flags(runs: DataFrame, **keys: str) -> DataFrame:
-    """Add each named flag, which tells whether a run is the last one with its value of that key."""
-    labelled = [F.col(key).alias(flag) for flag, key in keys.items()]
-    claims = runs.unpivot(["requested_at", "run_id"], labelled, "flag", "key")
-    latest = F.max(F.struct("requested_at", "run_id"))
-    last = claims.groupBy("flag", "key").agg(latest["run_id"].alias("run_id"))
-    flags = last.groupBy("run_id").agg(*(F.bool_or(F.col("flag") == flag).alias(flag) for flag in keys))
-    return runs.join(flags, "run_id", "left").fillna(False, list(keys))
+def _with_targets(runs: DataFrame) -> DataFrame:
+    """Whether each run is the last for its `archive_path`, and so `published`, and its zip's `target`."""
+    latest = F.max(F.struct("requested_at", "run_id"))["run_id"].alias("run_id")
+    last = runs.groupBy("archive_path").agg(latest).select("run_id", F.lit(True).alias("published"))
+    superseded = F.format_string("_records/superseded/%d.zip", "run_id")
+    target = F.when(F.col("published"), F.col("place")).otherwise(superseded).alias("target")
+    return runs.join(last, "run_id", "left").select("run_id", "published", target)
 
 
 def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame | None = None) -> None:
     """Zip the file of each member's `url` at its `target`. Targets `also` get a zip, if only empty."""
     names = broadcast_if_small(members.select("url", "target", F.col("file_name").alias("member")))
-    contents = files.select("url", "content").join(names, "url")
+    contents = files.select("url", "content", "stored_at", "byte_count").join(names, "url")
     if also is not None:
         contents = contents.unionByName(also.select("target"), allowMissingColumns=True)
     write_archives(contents, folder)

@@ -112,10 +112,11 @@ def fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FETCH_MANIFEST_SQL = f"""{WITH_LINKS}
 SELECT n.url, file_name,
-       CASE WHEN NOT is_safe THEN 'unsafe_name' WHEN f.url IS NULL THEN 'not_found'
-            WHEN content IS NULL THEN 'refused' ELSE 'ok' END AS status,
-       if(is_safe, octet_length(content), NULL) AS byte_count,
-       if(is_safe, md5(content), NULL) AS content_md5
+       CASE WHEN NOT is_safe THEN 'unsafe_name'
+            WHEN NOT regexp_matches(n.url, '^[Hh][Tt][Tt][Pp][Ss]?://') THEN 'bad_scheme'
+            WHEN f.url IS NULL THEN 'not_found' WHEN content IS NULL THEN 'refused' ELSE 'ok' END AS status,
+       if(status = 'ok', octet_length(content), NULL) AS byte_count,
+       if(status = 'ok', md5(content), NULL) AS content_md5
 FROM (SELECT DISTINCT url, file_name, is_safe FROM named) n
 LEFT JOIN station_files f ON n.url = f.url"""
 

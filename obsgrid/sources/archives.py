@@ -29,6 +29,7 @@ from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_f
 from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, Cutting
 from obsgrid.sources.station_files import scan_files
 from obsgrid.sources.storage import is_table, open_in_task, write_files
+from obsgrid.sources.transfers import body_blocks
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
@@ -37,7 +38,7 @@ _YEAR_IN_PATH = r"^.*((?<![^/])[0-9]{4}(?=\.zip\z|/)|(?<=data_year=)-?[0-9]+(?=/
 
 _MEMBER_DDL = (
     f"member string, content binary, piece {PIECE_DDL}, byte_count long, digest string, "
-    "entries long, error string"
+    "entries long, error string, entry_no long"
 )
 _MEMBER_SCHEMA = pa.schema(
     {
@@ -48,11 +49,12 @@ _MEMBER_SCHEMA = pa.schema(
         "digest": pa.string(),
         "entries": pa.int64(),
         "error": pa.string(),
+        "entry_no": pa.int64(),
     }
 )
 
 # Everything that damaged, encrypted or exotic archives make the zip reader raise.
-_DAMAGE = (
+DAMAGE = (
     BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -69,12 +71,12 @@ class Unpacking(NamedTuple):
     """Which entries are data members, and in what pieces they come.
 
     With the name of a `hashlib` algorithm, each row also has the `byte_count` and `digest` of its whole
-    member.
+    member. Without a `cutting`, a member is one row without content, which has its `entry_no` instead.
     """
 
     suffix: str = ".csv"
     digest: str | None = None
-    cutting: Cutting = Cutting()
+    cutting: Cutting | None = Cutting()
 
 
 def open_archives(archives: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
@@ -119,6 +121,12 @@ def open_listed_archives(
     return small.unionByName(members).unionByName(damaged, allowMissingColumns=True)
 
 
+def list_members(listing: DataFrame) -> DataFrame:
+    """The table of members of listed zip files, with each one's `content_md5` in place of its content."""
+    members = open_listed_archives(listing, Unpacking(digest="md5", cutting=None))
+    return members.withColumnRenamed("digest", "content_md5").drop("entries")
+
+
 def data_members(members: DataFrame) -> DataFrame:
     """A table of members without the rows that only stand for their archives."""
     return members.dropna(subset="member").drop("entries", "error")
@@ -137,21 +145,24 @@ def scan_members(members: DataFrame, columns: Sequence[str] = CELLS) -> DataFram
 
 
 def write_archives(members: DataFrame, folder: str) -> None:
-    """Pack rows of `target`, `member` and `content` into one zip per target below the folder.
+    """Pack rows of `target`, `member` and a downloaded body into one zip per target below the folder.
 
-    A row with a null `member` only makes sure that its archive exists. The same members always
-    give the same bytes.
+    A body that is `stored_at` a folder is streamed from there. A row with a null `member` only makes sure
+    that its archive exists. The same members always give the same bytes.
     """
-    write_files(members.select("target", "member", "content"), folder, ["member"], _write_zip)
+    rows = members.select("target", "member", "content", "stored_at", "byte_count")
+    write_files(rows, folder, ["member"], _write_zip)
 
 
 def _write_zip(file: BinaryIO, members: Iterator[tuple]) -> None:
     with ZipFile(file, "w") as archive:
-        for name, content in members:
+        for name, content, stored_at, byte_count in members:
             if name is not None:
                 entry = ZipInfo(name)
+                entry.file_size, entry.compress_type = byte_count, ZIP_DEFLATED
                 entry.external_attr = 0o644 << 16
-                archive.writestr(entry, content, ZIP_DEFLATED)
+                with archive.open(entry, "w") as member:
+                    member.writelines(body_blocks(content, stored_at, byte_count))
 
 
 def _expand(
@@ -181,6 +192,7 @@ def _expand(
 
     fields = archives.drop(source).schema.fields + StructType.fromDDL(_MEMBER_DDL).fields
     members = archives.mapInArrow(unpack, StructType(fields))
+    members = members.drop("entry_no") if how.cutting else members.drop("content", "piece")
     return members if how.digest else members.drop("byte_count", "digest")
 
 
@@ -188,7 +200,7 @@ def _members_in_memory(how: Unpacking, content: bytes) -> Iterable[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
         _verify(archive, archive.infolist())
-    except _DAMAGE as error:
+    except DAMAGE as error:
         return [{"error": repr(error)}]
     return _members(archive, how, range(len(content)))
 
@@ -204,7 +216,7 @@ def _members_on_disk(how: Unpacking, verify: bool, extract: bool, stretch: dict)
                 # The remainder gives an entry that claims to lie outside the file a stretch as well.
                 length = max(1, stretch["length"])
                 _verify(archive, [e for e in archive.infolist() if e.header_offset % length in offsets])
-        except (FileNotFoundError, *_DAMAGE) as error:
+        except (FileNotFoundError, *DAMAGE) as error:
             yield {"error": repr(error)}
             return
         if extract:
@@ -230,16 +242,21 @@ def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
 def _members(archive: ZipFile, how: Unpacking, offsets: range) -> Iterator[dict]:
     """The rows for the data members that start at these offsets."""
     entries = archive.infolist()
-    latest = {e.filename: e for e in entries if e.filename.endswith(how.suffix) and "/" not in e.filename}
+    names = enumerate(archive.namelist())
+    latest = {name: entry_no for entry_no, name in names if name.endswith(how.suffix) and "/" not in name}
     if not latest and offsets.start == 0:
         yield {"entries": len(entries)}
-    for name, entry in latest.items():
+    for name, entry_no in latest.items():
+        entry = entries[entry_no]
         if entry.header_offset not in offsets:
             continue
         member = {"member": name, "entries": len(entries), "byte_count": entry.file_size}
         if how.digest:
             with archive.open(entry) as stream:
                 member["digest"] = hashlib.file_digest(stream, how.digest).hexdigest()
+        if not how.cutting:
+            yield member | {"entry_no": entry_no}
+            continue
         with io.BufferedReader(archive.open(entry), 1 << 16) as stream:
             for piece in Cutter(how.cutting).pieces(stream, entry.file_size, range(entry.file_size)):
                 yield member | piece

@@ -1,9 +1,14 @@
-"""Downloading a table of URLs in parallel, from the network or from a mirror of it."""
+"""Downloading a table of URLs in parallel, from the network or from a mirror of it.
 
-import http.client
+An outcome has its body in `content`, or in the folder `stored_at` if it is large. `transfers.body_blocks`
+reads either kind inside a task.
+"""
+
+import base64
+import re
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from string import punctuation
@@ -11,12 +16,14 @@ from typing import Protocol
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.functions.urls import is_safe_name, url_file_name, url_scheme
+from obsgrid.functions.urls import is_safe_name, url_file_name, url_host, url_scheme
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.session import checkpoint
+from obsgrid.sources import transfers
+from obsgrid.sources.storage import qualified
 from obsgrid.sources.tables import write_table
 
 # The outcome of a download, in its `status` column. The last two are never requested.
@@ -29,10 +36,24 @@ BAD_SCHEME = "bad_scheme"
 
 WEB_SCHEMES = ("https", "http")
 
-_RESPONSE_DDL = "url string, status string, error string, content binary"
+_RESPONSE_DDL = (
+    "url string, start long, status string, error string, content binary, stored_at string, "
+    "byte_count long, content_md5 string"
+)
 _RESPONSE_SCHEMA = pa.schema(
-    {"url": pa.string(), "status": pa.string(), "error": pa.string(), "content": pa.binary()}
+    {
+        "url": pa.string(),
+        "start": pa.int64(),
+        "status": pa.string(),
+        "error": pa.string(),
+        "content": pa.binary(),
+        "stored_at": pa.string(),
+        "byte_count": pa.int64(),
+        "content_md5": pa.string(),
+    }
 )
+_DESCRIPTION = ["url", "status", "error", "byte_count", "content_md5"]
+_MD5_IN_BASE64 = re.compile(r"[A-Za-z0-9+/]{22}==")
 
 
 class Hosts(Protocol):
@@ -40,21 +61,51 @@ class Hosts(Protocol):
 
     schemes: tuple[str, ...]
 
-    def request(self, urls: DataFrame) -> DataFrame:
-        """Ask once for each distinct `url`, giving `url`, `status`, `error` and `content`."""
+    def request(self, wanted: DataFrame, spool: str | None) -> DataFrame:
+        """Ask once for the bytes of each `url` from `start` on; large bodies go below `spool`, if given.
+
+        Adds `status`, `error`, `content`, `stored_at`, `byte_count` and `content_md5`.
+        """
+
+    def describe(self, urls: DataFrame) -> DataFrame:
+        """The `status` and `error`, or the `byte_count` and `content_md5`, of each distinct `url`."""
 
 
 @dataclass(frozen=True)
 class Network:
-    """The real hosts. `connections` bounds the load that the whole cluster puts on them."""
+    """The real hosts. The whole cluster keeps at most `connections` open, and `per_host` to any one host.
+
+    `opener` makes the `urllib` opener of a task, for proxies or credentials.
+    """
 
     connections: int = 32
+    per_host: int = 4
     timeout_seconds: float = 60.0
     schemes: tuple[str, ...] = WEB_SCHEMES
+    segment_bytes: int = transfers.SEGMENT_BYTES
+    opener: Callable[[], urllib.request.OpenerDirector] | None = None
 
-    def request(self, urls: DataFrame) -> DataFrame:
-        fetch = partial(_fetch_batches, timeout=self.timeout_seconds, schemes=self.schemes)
-        return urls.repartition(self.connections, "url").mapInArrow(fetch, _RESPONSE_DDL)
+    def request(self, wanted: DataFrame, spool: str | None) -> DataFrame:
+        fetch = partial(transfers.transfer, spool=spool, segment_bytes=self.segment_bytes)
+        return self._in_lanes(wanted.select("url", "start"), fetch)
+
+    def describe(self, urls: DataFrame) -> DataFrame:
+        """A host that sends no `Content-MD5` header has its file read through, and nothing of it is kept."""
+        return self._in_lanes(urls.select("url"), _description).select(*_DESCRIPTION)
+
+    def _in_lanes(self, requests: DataFrame, ask: Callable[..., dict]) -> DataFrame:
+        """A task makes one request at a time, and a host's URLs go to only `per_host` of the tasks."""
+
+        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            opener = (self.opener or partial(urllib.request.build_opener, CheckedRedirects(self.schemes)))()
+            open_url = partial(opener.open, timeout=self.timeout_seconds)
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                response = request | outcome_of(partial(ask, open_url), **request)
+                yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)
+
+        lane = F.hash(url_host(F.col("url"))) + F.pmod(F.xxhash64("url"), F.lit(self.per_host))
+        dealt = requests.repartitionById(self.connections, F.pmod(lane, F.lit(self.connections)).cast("int"))
+        return dealt.mapInArrow(ask_all, _RESPONSE_DDL)
 
 
 @dataclass(frozen=True)
@@ -64,37 +115,57 @@ class Mirror:
     files: DataFrame
     schemes: tuple[str, ...] = WEB_SCHEMES
 
-    def request(self, urls: DataFrame) -> DataFrame:
+    def request(self, wanted: DataFrame, spool: str | None) -> DataFrame:
         # An outer join would move every mirrored byte, however few files are wanted.
-        held = self.files.select("url", "content").join(broadcast_if_small(urls), "url", "left_semi")
+        held = self.files.select("url", "content").join(broadcast_if_small(wanted), "url")
         held = held.withColumn("status", F.when(F.col("content").isNull(), REFUSED).otherwise(OK))
-        absent = urls.join(self.files, "url", "left_anti").withColumn("status", F.lit(NOT_FOUND))
+        absent = wanted.join(self.files, "url", "left_anti").withColumn("status", F.lit(NOT_FOUND))
         error = F.when(F.col("status") == REFUSED, "the mirror has no content for this URL")
         error = error.when(F.col("status") == NOT_FOUND, "the mirror does not know this URL")
+        content = F.substr("content", (F.col("start") + 1).cast("int"))
+        described = {
+            "error": error,
+            "content": content,
+            "stored_at": F.lit(None).cast("string"),
+            "byte_count": F.octet_length(content).cast("long"),
+            "content_md5": F.md5(content),
+        }
         responses = held.unionByName(absent, allowMissingColumns=True)
-        return responses.select("url", "status", error.alias("error"), "content")
+        return responses.withColumns(described).select(*_RESPONSE_SCHEMA.names)
+
+    def describe(self, urls: DataFrame) -> DataFrame:
+        return self.request(urls.select("url", F.lit(0).alias("start")), None).select(*_DESCRIPTION)
 
 
-def download(urls: DataFrame, hosts: Hosts, path: str, safe_names_only: bool = True) -> DataFrame:
-    """Download each distinct `url`, try failures once more, and store the outcomes at `path`.
+def download(
+    urls: DataFrame,
+    hosts: Hosts,
+    path: str,
+    safe_names_only: bool = True,
+    spool: str | None = None,
+    start: Column | int = 0,
+) -> DataFrame:
+    """Download each distinct `url` from the offset `start`, try failures once more, and store the outcomes.
 
-    Returns the stored table, so that reusing it never downloads again. It has one row per URL:
-    `url`, `file_name`, `status`, `error`, `content`, `byte_count` and `content_md5`.
+    Returns the table stored at `path`, so that reusing it never downloads again. It has a row per URL and
+    offset, with the `file_name` and what `Hosts.request` adds. Large bodies go to `<path>/_bodies`, or to a
+    `spool` folder that several runs share; each then continues the broken transfers of the others.
     """
-    url = F.col("url")
-    objection = F.when(F.lit(safe_names_only) & ~is_safe_name(url_file_name(url)), UNSAFE_NAME)
-    objection = objection.when(~url_scheme(url).isin(*hosts.schemes), BAD_SCHEME)
-    screened = checkpoint(urls.select("url").distinct().withColumn("status", objection))
-    accepted = F.col("status").isNull()
+    wanted = urls.select("url", F.lit(start).cast("long").alias("start"))
+    unsafe = F.lit(safe_names_only) & ~is_safe_name(url_file_name(F.col("url")))
+    return _download(wanted, unsafe, hosts, path, qualified(urls.sparkSession, spool or f"{path}/_bodies"))
 
-    outcomes = hosts.request(screened.where(accepted).select("url"))
-    outcomes = outcomes.unionByName(screened.where(~accepted), allowMissingColumns=True)
-    first = write_table(_described(outcomes), f"{path}/attempt=1")
 
-    failed = F.col("status").isin(NOT_FOUND, REFUSED, UNREACHABLE)
-    retried = hosts.request(first.where(failed).select("url"))
-    second = write_table(_described(retried), f"{path}/attempt=2")
-    return first.where(~failed).unionByName(second)
+def download_pages(urls: DataFrame, hosts: Hosts, path: str) -> DataFrame:
+    """Like `download`, for index pages. Their links are found in one piece, so all come as `content`."""
+    wanted = urls.select("url", F.lit(0).cast("long").alias("start"))
+    return _download(wanted, F.lit(False), hosts, path, spool=None)
+
+
+def describe(urls: DataFrame, hosts: Hosts, path: str) -> DataFrame:
+    """Ask for the length and checksum of each distinct `url` of an allowed scheme, and store the answers."""
+    allowed = urls.select("url").where(url_scheme(F.col("url")).isin(*hosts.schemes))
+    return write_table(hosts.describe(allowed.distinct()), path)
 
 
 class CheckedRedirects(urllib.request.HTTPRedirectHandler):
@@ -109,36 +180,36 @@ class CheckedRedirects(urllib.request.HTTPRedirectHandler):
         return super().redirect_request(request, body, code, message, headers, target)
 
 
-def fetch(opener: urllib.request.OpenerDirector, url: str, timeout: float) -> dict:
-    """One request's `status`, with its `content` or its `error`."""
+def outcome_of(ask: Callable[..., dict], url: str, **arguments: int) -> dict:
+    """The `status` of asking for a URL, with the answer or the `error`."""
     if url.startswith("file:") and url.endswith("/"):
         # A mounted copy of a host keeps each listing where a web server would look for it.
         url += "index.html"
     try:
-        with opener.open(quote(url, safe=punctuation), timeout=timeout) as response:
-            return {"status": OK, "content": response.read()}
-    except urllib.error.HTTPError as error:
-        return {"status": NOT_FOUND if error.code in (404, 410) else REFUSED, "error": str(error)}
-    except (OSError, ValueError, http.client.HTTPException) as error:
-        missing = isinstance(getattr(error, "reason", None), FileNotFoundError)
-        return {"status": NOT_FOUND if missing else UNREACHABLE, "error": str(error)}
-
-
-def _described(outcomes: DataFrame) -> DataFrame:
-    return outcomes.withColumns(
-        {
-            "file_name": url_file_name(F.col("url")),
-            "byte_count": F.octet_length("content").cast("long"),
-            "content_md5": F.md5("content"),
-        }
-    )
+        return {"status": OK, **ask(quote(url, safe=punctuation), **arguments)}
+    except transfers.TransferError as error:
+        statuses = {None: UNREACHABLE, 404: NOT_FOUND, 410: NOT_FOUND}
+        return {"status": statuses.get(transfers.http_code(error), REFUSED), "error": str(error)}
+
+
+def _download(wanted: DataFrame, is_unsafe: Column, hosts: Hosts, path: str, spool: str | None) -> DataFrame:
+    def stored(outcomes: DataFrame, attempt: int) -> DataFrame:
+        return write_table(outcomes.withColumn("file_name", url_file_name(url)), f"{path}/attempt={attempt}")
+
+    url, accepted = F.col("url"), F.col("status").isNull()
+    objection = F.when(is_unsafe, UNSAFE_NAME).when(~url_scheme(url).isin(*hosts.schemes), BAD_SCHEME)
+    screened = checkpoint(wanted.distinct().withColumn("status", objection))
+    outcomes = hosts.request(screened.where(accepted).drop("status"), spool)
+    first = stored(outcomes.unionByName(screened.where(~accepted), allowMissingColumns=True), 1)
+
+    failed = F.col("status").isin(NOT_FOUND, REFUSED, UNREACHABLE)
+    second = stored(hosts.request(first.where(failed).select("url", "start"), spool), 2)
+    return first.where(~failed).unionByName(second)
 
 
-def _fetch_batches(
-    batches: Iterator[pa.RecordBatch], timeout: float, schemes: tuple[str, ...]
-) -> Iterator[pa.RecordBatch]:
-    opener = urllib.request.build_opener(CheckedRedirects(schemes))
-    for batch in batches:
-        for url in batch["url"].to_pylist():
-            response = {"url": url, **fetch(opener, url, timeout)}
-            yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)
+def _description(open_url: transfers.Open, url: str) -> dict:
+    with transfers.open_or_fail(open_url, url, method="HEAD") as response:
+        length, checksum = (response.headers.get(name, "") for name in ("Content-Length", "Content-MD5"))
+    if length.isdecimal() and _MD5_IN_BASE64.fullmatch(checksum):
+        return {"byte_count": int(length), "content_md5": base64.b64decode(checksum).hex()}
+    return transfers.measure(open_url, url)

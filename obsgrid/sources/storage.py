@@ -59,6 +59,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def next_run(spark: SparkSession, folder: str) -> int:
+    """The number after that of the last `<folder>/run=<number>`, from 1."""
+    earlier = matching_paths(spark, f"{folder}/run=*")
+    return 1 + max((int(path.rpartition("=")[2]) for path in earlier), default=0)
+
+
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:
     """The size of each file in a folder."""
     filesystem, location = hadoop_path(spark, folder)

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import Mock
 from urllib.error import HTTPError
 from urllib.request import Request
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators import manifest
 from obsgrid.plans import acquisition, analysis
-from obsgrid.sources.downloads import WEB_SCHEMES, CheckedRedirects, Mirror, Network, download, fetch
+from obsgrid.sources.downloads import WEB_SCHEMES, CheckedRedirects, Mirror, Network, download
 from obsgrid.sources.listing import list_files
 from obsgrid.sources.storage import write_files
 from tests.builders import WORKED_EXAMPLE, station_csv, table, unzip
@@ -30,17 +29,17 @@ class Recording:
     def __init__(self, *served: dict[str, bytes]):
         self.served, self.asked = served, []
 
-    def request(self, urls):
+    def request(self, urls, spool):
         files = self.served[min(len(self.asked), len(self.served) - 1)]
-        self.asked.append({url for (url,) in urls.collect()})
-        return mirror(urls.sparkSession, files).request(urls)
+        self.asked.append({wanted.url for wanted in urls.collect()})
+        return mirror(urls.sparkSession, files).request(urls, spool)
 
 
 class Outage(Recording):
     """Hosts that time out on whatever they do not serve."""
 
-    def request(self, urls):
-        return super().request(urls).replace("not_found", "unreachable", "status")
+    def request(self, urls, spool):
+        return super().request(urls, spool).replace("not_found", "unreachable", "status")
 
 
 def mirror(spark, files: dict[str, bytes]) -> Mirror:
@@ -72,20 +71,6 @@ def test_network_downloads_report_each_failure(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(
-    ("failure", "status"),
-    [
-        (HTTPError(HOST, 404, "Not Found", {}, None), "not_found"),
-        (HTTPError(HOST, 403, "Forbidden", {}, None), "refused"),
-        (TimeoutError("timed out"), "unreachable"),
-    ],
-)
-def test_http_failures_become_statuses(failure, status):
-    opener = Mock(**{"open.side_effect": failure})
-    assert fetch(opener, f"{HOST}/a b%2B.csv", timeout=5) == {"status": status, "error": str(failure)}
-    opener.open.assert_called_once_with(f"{HOST}/a%20b%2B.csv", timeout=5)
-
-
 def test_a_redirect_is_followed_only_to_an_allowed_scheme():
     def follow(target):
         return CheckedRedirects(WEB_SCHEMES).redirect_request(Request(HOST), None, 302, "Found", {}, target)

@@ -151,11 +151,12 @@ def test_safe_names(spark):
 def test_untrusted_folders_stay_below_the_output_folder(spark):
     cases = {
         "team b/x": "team b/x/f",
-        "/abs//./x/": "abs/x/f",
+        "/abs//./x/": "%/abs/%/%2E/x/%/f",
         "../x": "%2E%2E/x/f",
         "%2E%2E": "%252E%252E/f",
         "_records/2002.zip": "%5Frecords/2002%2Ezip/f",
-        "": "f",
+        "": "%/f",
+        "%": "%25/f",
     }
     check(spark, lambda folder: urls.confined_path(folder, F.lit("f")), cases)
 
