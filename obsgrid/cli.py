@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from obsgrid.functions.fields import select_measures
 from obsgrid.operators.manifest import DEFAULT_FILE_COUNT, DEFAULT_YEAR, FIRST_YEAR, LAST_YEAR
-from obsgrid.plans import acquisition, analysis, cleaning, compaction, products
+from obsgrid.plans import acquisition, analysis, cleaning, compaction, products, repair
 from obsgrid.schema import DEFAULT_REQUEST
 from obsgrid.session import build_session
 from obsgrid.sources.downloads import OK, WEB_SCHEMES, Network
@@ -56,6 +56,15 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0 if published else 1
 
 
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    hosted = spark.read.parquet(arguments.manifest)
+    report = repair.repair_archives(arguments.archives, hosted, _network(arguments), arguments.records)
+    outcomes = dict(report.groupBy("outcome").count().collect())
+    for outcome, members in sorted(outcomes.items()):
+        print(f"{outcome}: {members} members")
+    return int(repair.FAILED in outcomes)
+
+
 def _clean(spark: SparkSession, arguments: argparse.Namespace) -> int:
     report = cleaning.clean_temperatures(spark.read.parquet(arguments.input), arguments.output)
     print(f"{arguments.output}: {report.count()} location-months")
@@ -102,7 +111,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _network(arguments: argparse.Namespace) -> Network:
-    return Network(arguments.connections, schemes=(*WEB_SCHEMES, *arguments.allow_scheme))
+    return Network(arguments.connections, arguments.per_host, schemes=(*WEB_SCHEMES, *arguments.allow_scheme))
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -126,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     online = argparse.ArgumentParser(add_help=False)
     online.add_argument("--connections", type=int, default=Network.connections)
+    online.add_argument("--per-host", type=int, default=Network.per_host, help="connections to any one host")
     online.add_argument("--allow-scheme", action="append", default=[], help="besides http(s)")
 
     acquire = jobs.add_parser("acquire", parents=[online], help="draw files of a year and publish a zip")
@@ -144,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--fields", type=_field_request, default=DEFAULT_REQUEST)
     backfill.set_defaults(run=_backfill)
 
+    mend = jobs.add_parser("repair", parents=[online], help="bring landed zips up to date from the hosts")
+    mend.add_argument("archives", help="the folder of the zips, which are replaced in place")
+    mend.add_argument("manifest", help="a Parquet table with the url and data_year of the hosts' files")
+    mend.add_argument("records", help="the folder for downloads and reports")
+    mend.set_defaults(run=_repair)
+
     clean = jobs.add_parser("clean", help="raw rows to checked temperatures, series and a map")
     clean.add_argument("input", help="a Parquet table of raw rows")
     clean.add_argument("output")
