@@ -1,16 +1,19 @@
 """DataFrame steps that the text operators share."""
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.schema import quoted
 from obsgrid.session import checkpoint
+from obsgrid.sources.tables import read_table
 
 DOC_KEY = "doc_key struct<doc_id: long, text_hash: long>"
 
+_ROW_GROUP_BYTES = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -59,12 +62,25 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, and let Spark free the shuffles that produced them."""
+    with _freeing_shuffles(rows) as freeing:
+        return checkpoint(freeing)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Like `settle`, as a Parquet table at a new path: smaller, and read column by column."""
+    with _freeing_shuffles(rows) as freeing:
+        freeing.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+@contextmanager
+def _freeing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         # A frame reads the setting when it is made.
-        return checkpoint(rows.select("*"))
+        yield rows.select("*")
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

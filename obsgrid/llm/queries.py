@@ -1,7 +1,8 @@
 """The text operators with their production settings, as functions of a session and a data folder.
 
-The folder holds `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`) and `benchmark`
-(`item_id`, `text`). Where plain SQL can say what a query returns, a constant beside it does so.
+The folder holds `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_id`, `quality`), `benchmark`
+(`item_id`, `text`), `pages` (`page_id`, `url`, `html`) and `embeddings` (`vec_id`, `embedding`, `label`).
+Where plain SQL can say what a query returns, a constant beside it does so.
 """
 
 import os
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 
 from obsgrid.llm import bpe, search
 from obsgrid.llm.decontamination import flag_contaminated
+from obsgrid.llm.html_extraction import extract_main_text
 from obsgrid.llm.language_id import fit_languages, identify_languages
 from obsgrid.llm.line_dedup import drop_common_lines
 from obsgrid.llm.lm_scoring import cross_entropy_difference
 from obsgrid.llm.quality_classifier import fit_quality, score_quality
 from obsgrid.llm.simhash import group_near_duplicates
+from obsgrid.llm.source_divergence import audit_sources
 from obsgrid.llm.substring_dedup import remove_repeated_substrings
-from obsgrid.operators.joins import broadcast_if_small
+from obsgrid.llm.vector_codes import encode_vectors, fit_codebooks
+from obsgrid.operators.joins import broadcast_if_small, join_on
+from obsgrid.session import checkpoint
 from obsgrid.sources.tables import load_table
 
 
@@ -102,6 +107,97 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(3, 1), "score", "predicted")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, found where most pages of its host have theirs."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with its error and that of all embeddings of its label."""
+    vectors = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = fit_codebooks(vectors)
+    coded = checkpoint(encode_vectors(vectors, books).drop("embedding"))
+    by_label = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(books.sha256()).alias("codebooks_sha256")
+    return join_on(coded, by_label, ["label"]).select("vec_id", code, "error", "label_error", digest)
+
+
+def _assigned_sql(step: int) -> str:
+    return f"""assigned{step} AS (
+    SELECT line, part, any_value(piece) AS piece, min({{
+        'error': list_sum([(piece[i] - entry[i]) * (piece[i] - entry[i]) FOR i IN range(1, len(piece) + 1)]),
+        'code': code}}) AS best
+    FROM pieces JOIN book{step} USING (part) GROUP BY line, part)"""
+
+
+def _moved_sql(step: int) -> str:
+    return f"""book{step + 1} AS (
+    SELECT part, code, coalesce(list(mean ORDER BY place) FILTER (place > 0), any_value(entry)) AS entry
+    FROM book{step} LEFT JOIN (
+        SELECT part, code, place, CAST(floor(sum(component) / count(*)) AS BIGINT) AS mean
+        FROM (SELECT part, best.code, unnest(piece) AS component, generate_subscripts(piece, 1) AS place
+              FROM assigned{step})
+        GROUP BY ALL) USING (part, code)
+    GROUP BY part, code)"""
+
+
+VECTOR_COMPRESSION_SQL = f"""
+WITH kept AS MATERIALIZED (
+    SELECT vec_id, label, row_number() OVER (ORDER BY vec_id, embedding) - 1 AS line,
+           [CAST(floor(256 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS whole,
+           len(embedding) // 16 AS width
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+pieces AS (
+    SELECT line, part, whole[part * width + 1 : (part + 1) * width] AS piece
+    FROM kept, range(16) parts(part)),
+book0 AS (SELECT part, line AS code, piece AS entry FROM pieces WHERE line < 64),
+{_assigned_sql(0)}, {_moved_sql(0)}, {_assigned_sql(1)}, {_moved_sql(1)}, {_assigned_sql(2)},
+coded AS (
+    SELECT line, string_agg(printf('%02x', best.code), '' ORDER BY part) AS code,
+           CAST(sum(best.error) AS BIGINT) AS error
+    FROM assigned2 GROUP BY line)
+SELECT vec_id, code, error, CAST(sum(error) OVER (PARTITION BY label) AS BIGINT) AS label_error,
+       (SELECT sha256(string_agg(array_to_string(entry, ','), ',' ORDER BY part, code)) FROM book2)
+           AS codebooks_sha256
+FROM kept JOIN coded USING (line)"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its top 50."""
+    return audit_sources(load_table(spark, data_dir, "documents"))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+found AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (SELECT lang, term, count(*) AS m FROM found GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, m, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN found USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+           1 + 1000000000 * (m + 5) // sum(m + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+items AS (
+    SELECT lang, source, 'term' AS part, term AS item, p - q AS value FROM shares WHERE n > 0 AND p > q
+    UNION ALL
+    SELECT one.lang, one.source, 'pair', other.source, coalesce(sum(abs(a.p - b.p)), 0)
+    FROM sources one JOIN sources other ON one.lang = other.lang AND one.source <> other.source
+    LEFT JOIN shares a ON (a.lang, a.source) = (one.lang, one.source)
+    LEFT JOIN shares b ON b.lang = a.lang AND b.source = other.source AND b.term = a.term
+    GROUP BY ALL)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INT) AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50"""
+
+
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     """The byte-level vocabulary of 50,000 tokens in a folder, by default that of `TOKENIZER_DIR`."""
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
