@@ -3,11 +3,13 @@
 Each language has a specimen of labelled text and the suffix automaton of that specimen. A text is cut
 greedily into the longest phrases that occur in the specimen; the fewer it needs, the more alike the
 two are. Phrase counts are normalised by the bits that it takes to point into the specimen, so that a
-long specimen has no edge over a short one.
+long specimen has no edge over a short one. A tiny specimen would then explain everything cheaply, so that
+cost has a floor, and a byte that a specimen lacks costs every language the same.
 
 Only letters count: texts are lower-cased, and whatever lies between letters reads as one space.
 """
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -22,41 +24,49 @@ from obsgrid.llm.tokens import LETTER, classified_bytes
 from obsgrid.session import checkpoint
 
 UNDETERMINED = "und"
-MAX_SPECIMEN_TOTAL = 32 << 20
 
-_AUTOMATON = "lang string, size long, sources array<int>, labels binary, targets array<int>"
+_AUTOMATON = "lang string, size long, sources array<int>, labels binary, targets array<int>, noise double"
+# A phrase costs at least a byte, and at most this much less than one of the longest specimen.
+_LEAST_PHRASE_BITS, _GREATEST_DISCOUNT_BITS = 8, 2
+_ESCAPE_BITS = 24
 _BATCH_BYTES = 4 << 20
 _STRIP_BYTES = 512
 _RUN_UP_BYTES = 64
+_FEW_STRIPS = 16
 # No UTF-8 text holds this byte.
 _FILLER = 0xFF
 
 
 class Automaton(NamedTuple):
-    """The edges of the suffix automaton of a specimen of `size` bytes. State 0 is the start."""
+    """The edges of the suffix automaton of a specimen of `size` bytes. State 0 is the start.
+
+    `noise` is the phrases per byte that it needs for the specimen's own bytes in random order.
+    """
 
     size: int
     sources: np.ndarray
     labels: np.ndarray
     targets: np.ndarray
+    noise: float = math.inf
 
 
 def fit_languages(
-    labelled: DataFrame, sample_rows: int = 500, specimen_bytes: int = 1 << 16
+    labelled: DataFrame, sample_rows: int = 500, specimen_bytes: int = 1 << 16, total_bytes: int = 32 << 20
 ) -> dict[str, Automaton]:
     """Learn an automaton for each value of `lang` from the column `text`.
 
     Each language is fitted on about `sample_rows` distinct texts, drawn by their hash. Their distinct
     lines, again in hash order, fill a specimen of at most `specimen_bytes`. Rows with a null language
     or without a letter teach nothing, and copies count once. Raises if the specimens could together
-    exceed `MAX_SPECIMEN_TOTAL`, which bounds what is sent to the tasks.
+    exceed `total_bytes`, which bounds what is sent to the tasks. The defaults allow 512 languages; for
+    more, raise it or shorten the specimens.
     """
     usable = labelled.select(F.col("lang").cast("string"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     cutoff = F.greatest(sample_rows / F.count("*"), F.min("draw")).alias("cutoff")
     cutoffs = checkpoint(usable.select("lang", "draw").distinct().groupBy("lang").agg(cutoff))
-    if (languages := cutoffs.count()) * specimen_bytes > MAX_SPECIMEN_TOTAL:
+    if (languages := cutoffs.count()) * specimen_bytes > total_bytes:
         raise ValueError(f"specimens of {specimen_bytes} bytes are too long for {languages} languages")
 
     sample = usable.join(F.broadcast(cutoffs), "lang").where(F.col("draw") <= F.col("cutoff"))
@@ -68,13 +78,17 @@ def fit_languages(
 
     def build(group: pa.Table) -> pa.Table:
         text = " ".join(group.sort_by("start")["line"].to_pylist())
-        automaton = suffix_automaton(_letters(pa.array([text]))[0][:specimen_bytes].tobytes())
+        specimen = _letters(pa.array([text]))[0][:specimen_bytes]
+        automaton = suffix_automaton(specimen.tobytes())
+        shuffled = np.random.default_rng(0).permutation(specimen)
+        phrases = count_phrases(shuffled, np.array([0, len(shuffled)]), [automaton])[0]
         return pa.table({
             "lang": group["lang"][:1],
             "size": [automaton.size],
             "sources": arrays.list_column(automaton.sources),
             "labels": [automaton.labels.tobytes()],
             "targets": arrays.list_column(automaton.targets),
+            "noise": phrases / max(1, len(shuffled)),
         })
 
     built = lines.groupBy("lang").applyInArrow(build, _AUTOMATON).toArrow()
@@ -84,28 +98,33 @@ def fit_languages(
             sources.values.to_numpy(),
             np.frombuffer(labels.as_py(), np.uint8),
             targets.values.to_numpy(),
+            noise.as_py(),
         )
-        for lang, size, sources, labels, targets in zip(*built.columns, strict=True)
+        for lang, size, sources, labels, targets, noise in zip(*built.columns, strict=True)
     }
 
 
 def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> DataFrame:
-    """Add `lang_pred`, its `score` and its cross `entropy` in bits per byte, from `text` alone.
+    """Add `lang_pred`, its `score`, its cross `entropy` in bits per byte and `is_known`, from `text` alone.
 
     The score is the winner's share of the odds, which halve with each further phrase that a language
-    needs. Ties go to the first language by name. A text that is null or has no letter, and any text if
-    no language was learned, is `und` with score 0 and null entropy. Repeated rows get equal results.
+    needs. It only compares the learned languages. A text is known if the winner explains it better than
+    it explains noise, which gibberish and unlearned scripts are not.
+
+    Ties go to the first language by name. A text that is null or has no letter, and any text if no language
+    was learned, is `und` and not known, with score 0 and null entropy. Repeated rows get equal results.
     Nothing is shuffled.
     """
     names = sorted(automata)
     models = [automata[name] for name in names]
 
-    @F.arrow_udf("winner int, score double, entropy double")
+    @F.arrow_udf("winner int, score double, entropy double, is_known boolean")
     def judge(texts: pa.Array) -> pa.Array:
         parts = arrays.text_slices(texts, _BATCH_BYTES)
         return pa.concat_arrays([_judge(texts[part], models) for part in parts])
 
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "entropy": F.lit(None).cast("double")}
+    unknown["is_known"] = F.lit(False)
     if not names:
         return with_results(docs, docs, unknown)
     # Marked so that a filter on the verdict does not make Spark compute it a second time.
@@ -114,6 +133,7 @@ def identify_languages(docs: DataFrame, automata: Mapping[str, Automaton]) -> Da
         "lang_pred": F.lit(names)[verdict["winner"]],
         "score": verdict["score"],
         "entropy": verdict["entropy"],
+        "is_known": verdict["is_known"],
     }
     has_letter = F.col("text").rlike(r"\p{L}")
     results = {name: F.when(has_letter, found[name]).otherwise(unknown[name]) for name in found}
@@ -202,6 +222,16 @@ def _move_table(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
 
 def _parse(moves: np.ndarray, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     phrases = np.zeros(len(states), np.int32)
+    if len(states) <= _FEW_STRIPS:
+        # Periodic text is corrected one strip at a time, for which whole-array steps are far too slow.
+        table, ends = memoryview(moves), states.copy()
+        for strip, state in enumerate(states.tolist()):
+            begun = 0
+            for symbol in symbols[:, strip].tolist():
+                move = table[state + symbol]
+                state, begun = move >> 1, begun + (move & 1)
+            ends[strip], phrases[strip] = state, begun
+        return ends, phrases
     for step in symbols:
         move = moves.take(states + step)
         phrases += move & 1
@@ -221,9 +251,20 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _judge(texts: pa.Array, automata: list[Automaton]) -> pa.Array:
     data, offsets = _letters(texts)
-    phrase_bits = np.log2([[max(automaton.size, 2)] for automaton in automata])
-    bits = count_phrases(data, offsets, automata) * phrase_bits
-    least = bits.min(axis=0)
+    phrase_bits = np.log2([max(automaton.size, 1) for automaton in automata])
+    phrase_bits = phrase_bits.clip(max(_LEAST_PHRASE_BITS, phrase_bits.max() - _GREATEST_DISCOUNT_BITS))
+    escapes = _count_escapes(data, offsets, automata)
+    bits = (count_phrases(data, offsets, automata) - escapes) * phrase_bits[:, None] + escapes * _ESCAPE_BITS
+    winner, least = bits.argmin(axis=0).astype(np.int32), bits.min(axis=0)
     score = 1 / np.exp2((least - bits) / phrase_bits.mean()).sum(axis=0)
-    columns = [bits.argmin(axis=0).astype(np.int32), score, least / np.maximum(np.diff(offsets), 1)]
-    return pa.StructArray.from_arrays(columns, ["winner", "score", "entropy"])
+    entropy, noise = least / np.maximum(np.diff(offsets), 1), [automaton.noise for automaton in automata]
+    columns = [winner, score, entropy, entropy < (noise * phrase_bits)[winner]]
+    return pa.StructArray.from_arrays(columns, ["winner", "score", "entropy", "is_known"])
+
+
+def _count_escapes(data: np.ndarray, offsets: np.ndarray, automata: list[Automaton]) -> np.ndarray:
+    """How many of each text's bytes a specimen lacks, with a row per automaton."""
+    lacking = np.array([np.bincount(automaton.labels, minlength=256) == 0 for automaton in automata])
+    places = np.flatnonzero(lacking.any(axis=0).take(data))
+    rare, rare_offsets = data[places], np.searchsorted(places, offsets)
+    return np.array([arrays.row_sums(lacks.astype(np.int64).take(rare), rare_offsets) for lacks in lacking])

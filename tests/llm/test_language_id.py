@@ -1,12 +1,17 @@
+import math
+import zlib
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from obsgrid.llm import queries
 from obsgrid.llm.arrays import flat_bytes
 from obsgrid.llm.language_id import count_phrases, fit_languages, identify_languages, suffix_automaton
 from obsgrid.sources.tables import load_table
+from tests.compare import assert_rows
 from tests.llm.corpus import SYLLABLES, documents, in_order, prose, rows_of, with_clashes
 
 
@@ -28,6 +33,31 @@ def test_phrase_counts_are_those_of_a_greedy_parse_of_the_whole_text(chance):
     assert counted.tolist() == [[greedy_phrases(text, specimen) for text in texts] for specimen in specimens]
 
 
+def test_winner_score_and_entropy_match_a_plain_version(spark, chance):
+    def letters(text: str) -> bytes:
+        return regex.sub(r"[^\p{L}\p{M}]+", " ", text.lower()).lstrip().encode()
+
+    lessons = {lang: prose(chance, words, lang) for lang, words in zip(SYLLABLES, (3_000, 900, 40))}
+    lessons["it"] = "Ciao"
+    specimens = {lang: letters(lessons[lang]) for lang in sorted(lessons)}
+    floor = math.log2(max(map(len, specimens.values()))) - 2
+    costs = {lang: max(math.log2(len(specimen)), floor) for lang, specimen in specimens.items()}
+    texts = [prose(chance, words, lang) for words in (1, 2, 150) for lang in SYLLABLES] + ["Ciao!", "天気 er"]
+
+    def verdict(text: bytes) -> tuple:
+        bits = {}
+        for lang, specimen in specimens.items():
+            lacking = sum(byte not in specimen for byte in text)
+            bits[lang] = (greedy_phrases(text, specimen) - lacking) * costs[lang] + 24 * lacking
+        winner = min(bits, key=bits.get)
+        odds = sum(2 ** ((bits[winner] - own) / np.mean(list(costs.values()))) for own in bits.values())
+        return winner, 1 / odds, bits[winner] / len(text)
+
+    automata = fit_languages(documents(spark, [(1, text, lang) for lang, text in lessons.items()], "lang"))
+    found = identify_languages(documents(spark, enumerate(texts)), automata).drop("text", "is_known")
+    assert_rows(found, [(n, *verdict(letters(text))) for n, text in enumerate(texts)])
+
+
 def test_odd_rows_get_a_defined_language(spark, chance):
     labelled = [(n, prose(chance, 80, lang), lang) for n in range(9) for lang in SYLLABLES]
     labelled += [(None, None, "xx"), (1, "123", "yy"), (2, prose(chance, 50, "de"), None), *labelled[:1] * 50]
@@ -52,14 +82,25 @@ def test_a_tie_goes_to_the_first_language_and_the_specimen_is_bounded(spark, cha
     assert identify_languages(docs.limit(0), automata).isEmpty()
     with pytest.raises(ValueError, match="too long for 2 languages"):
         fit_languages(docs, specimen_bytes=1 << 25)
+    assert len(fit_languages(docs, specimen_bytes=1 << 25, total_bytes=1 << 26)) == 2
 
 
 def test_without_labels_every_language_is_undetermined(spark, no_docs):
     identified = identify_languages(documents(spark, [(1, "text")]), fit_languages(no_docs))
-    assert identified.collect() == [(1, "text", "und", 0.0, None)]
+    assert identified.collect() == [(1, "text", "und", 0.0, None, False)]
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
     found = queries.language_id(spark, sample_dir).join(load_table(spark, sample_dir, "documents"), "doc_id")
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     assert found.where("held_out").agg(F.avg(right)).first()[0] > 0.98
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in found.collect())
+
+
+def test_a_rare_or_mislabelled_language_takes_nothing_from_the_others(spark, sample_dir):
+    docs = load_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    english = docs.where("lang = 'en' and doc_id % 5 > 0 and length(text) between 3000 and 5000").first().text
+    strays = documents(spark, [(None, "Ciao", "it"), (None, english, "xx")], "lang")
+    found = identify_languages(docs, fit_languages(docs.where("doc_id % 5 > 0").union(strays)))
+    right = (F.col("lang_pred") == F.col("lang")).cast("int")
+    assert found.where("doc_id % 5 = 0").agg(F.avg(right)).first()[0] > 0.98
