@@ -25,7 +25,8 @@ _BATCH_BYTES = 2 << 20
 _PART_BYTES = 16 << 20
 _JOINED_AT_ONCE = 1 << 21
 _SIEVE_BITS = 22
-_TILE_FIELDS = ("item_start", "doc_start", "words")
+_TILE_TYPE = pa.struct(dict.fromkeys(["item_start", "doc_start", "words"], pa.int64()))
+_OVERLAP_TYPE = pa.struct({"item_id": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE_TYPE)})
 _OVERLAPS = (
     "array<struct<item_id: long, coverage: double, "
     "tiles: array<struct<item_start: long, doc_start: long, words: long>>>>"
@@ -35,9 +36,17 @@ _OVERLAPS = (
 Tile = tuple[int, int, int]
 
 
+class _Demands(NamedTuple):
+    min_tile: int
+    min_coverage: float
+    min_words: int
+    shortest_item: int
+
+
 class _Items(NamedTuple):
-    """Benchmark items as hashed words, and for each distinct seed the items of its occurrences."""
+    """Benchmark items as hashed words, and for each distinct seed of `tile` words the items that hold it."""
 
+    tile: int
     ids: pa.Array
     words: np.ndarray
     offsets: np.ndarray
@@ -52,6 +61,8 @@ def flag_contaminated(
     min_tile: int = 4,
     min_coverage: float = 0.5,
     part_bytes: int = _PART_BYTES,
+    min_words: int = 8,
+    shortest_item: int = 3,
 ) -> DataFrame:
     """Add whether a document is `contaminated`, by how many items (`n_items`), and by which most.
 
@@ -65,11 +76,12 @@ def flag_contaminated(
     def ranked(overlap: Column) -> Column:
         return F.struct((-overlap["coverage"]).alias("lack"), overlap["item_id"].alias("item_id"))
 
+    demands = _Demands(min_tile, min_coverage, min_words, shortest_item)
     first, *others = _parts(benchmark, part_bytes)
-    rows, overlaps = with_helper(docs, _overlaps(first, min_tile, min_coverage))
+    rows, overlaps = with_helper(docs, _overlaps(first, demands))
     found = F.transform(overlaps, ranked)
     if others:
-        listed = _list_overlaps(docs, others, min_tile, min_coverage)
+        listed = _list_overlaps(docs, others, demands)
         further = listed.groupBy("doc_key").agg(F.collect_set(ranked(F.col("overlap"))).alias("found"))
         rows, joined = attach(rows, doc_key(), further.hint("shuffle_hash"))
         found = F.concat(found, F.coalesce(joined["found"], F.array()))
@@ -89,18 +101,23 @@ def find_overlaps(
     min_tile: int = 4,
     min_coverage: float = 0.5,
     part_bytes: int = _PART_BYTES,
+    min_words: int = 8,
+    shortest_item: int = 3,
 ) -> DataFrame:
     """`doc_key`, `item_id`, `coverage` and `tiles` of each document row and item that it reproduces.
 
     `benchmark` has an integer `item_id` and a `text`. Coverage is the share of the item's words in tiles
-    of at least `min_tile` words, and must reach `min_coverage`. Items with fewer words than a tile, null
-    ones included, match nothing; repeated items count once.
+    of at least `min_tile` words, and must reach `min_coverage`. The tiles must also hold `min_words` words,
+    or all of a shorter item, so that a common opening is not enough. An item that is shorter than a tile must
+    occur whole. Items of fewer than `shortest_item` words, null ones included, match nothing; repeated items
+    count once.
 
     Every run of `min_tile` words is a seed. The items' seeds are sent to the tasks and joined there with the
     documents', so the corpus is not shuffled. A benchmark of more than `part_bytes` is dealt into parts of
     that size, each with its own pass over the corpus.
     """
-    listed = _list_overlaps(docs, _parts(benchmark, part_bytes), min_tile, min_coverage)
+    demands = _Demands(min_tile, min_coverage, min_words, shortest_item)
+    listed = _list_overlaps(docs, _parts(benchmark, part_bytes), demands)
     return listed.select("doc_key", "overlap.*")
 
 
@@ -152,13 +169,18 @@ def _within_texts(starts: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     return starts[inside], rows[inside]
 
 
-def _index_items(items: pa.Table, min_tile: int) -> _Items:
+def _index_items(items: pa.Table, demands: _Demands) -> list[_Items]:
+    """An index for each length of seed: the least tile, and the lengths of the items that are shorter."""
     words, offsets = hashed_tokens(items["text"].combine_chunks(), marks=False)
-    hashes = arrays.rolling_hashes(words, min_tile)
-    starts, holders = _within_texts(np.argsort(hashes), offsets, min_tile)
-    borders = arrays.runs(hashes[starts])
-    seeds = hashes[starts[borders[:-1]]]
-    return _Items(items["item_id"].combine_chunks(), words, offsets, seeds, holders, borders)
+    lengths, ids, indexes = np.diff(offsets), items["item_id"].combine_chunks(), []
+    tiles = np.minimum(lengths, demands.min_tile) * (lengths >= demands.shortest_item)
+    for tile in np.unique(tiles[tiles > 0]).tolist():
+        hashes = arrays.rolling_hashes(words, tile)
+        starts, holders = _within_texts(np.argsort(hashes), offsets, tile)
+        starts, holders = starts[tiles[holders] == tile], holders[tiles[holders] == tile]
+        borders = arrays.runs(hashes[starts])
+        indexes.append(_Items(tile, ids, words, offsets, hashes[starts[borders[:-1]]], holders, borders))
+    return indexes
 
 
 def _candidates(
@@ -202,27 +224,21 @@ def _tiler(doc: np.ndarray, min_tile: int) -> Callable[[np.ndarray], list[Tile]]
     return tile
 
 
-def _tile_texts(texts: pa.Array, items: _Items, min_tile: int, min_coverage: float) -> pa.Array:
+def _tile_texts(texts: pa.Array, indexes: list[_Items], demands: _Demands) -> pa.Array:
     """For each text, the list of its overlaps."""
     words, offsets = hashed_tokens(texts, marks=False)
-    counts, matched, coverages, tilings = np.zeros(len(texts), np.int64), [], [], []
-    for doc, pairs in groupby(_candidates(words, offsets, items, min_tile, min_coverage), itemgetter(0)):
-        tile = _tiler(words[offsets[doc] : offsets[doc + 1]], min_tile)
-        for _, item in pairs:
-            item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
-            tiles = tile(item_words)
-            if (coverage := sum(length for *_, length in tiles) / len(item_words)) >= min_coverage:
-                counts[doc] += 1
-                matched.append(item)
-                coverages.append(coverage)
-                tilings.append(tiles)
-    fields = [
-        items.ids.take(pa.array(matched, pa.int64())),
-        pa.array(coverages, pa.float64()),
-        pa.array(tilings, pa.list_(pa.struct(dict.fromkeys(_TILE_FIELDS, pa.int64())))),
-    ]
-    overlaps = pa.StructArray.from_arrays(fields, ["item_id", "coverage", "tiles"])
-    return arrays.list_column(overlaps, arrays.offsets_of(counts))
+    overlaps = [[] for _ in range(len(texts))]
+    for items in indexes:
+        candidates = _candidates(words, offsets, items, items.tile, demands.min_coverage)
+        for doc, pairs in groupby(candidates, itemgetter(0)):
+            tile = _tiler(words[offsets[doc] : offsets[doc + 1]], items.tile)
+            for _, item in pairs:
+                item_words = items.words[items.offsets[item] : items.offsets[item + 1]]
+                tiles, length = tile(item_words), len(item_words)
+                covered = sum(size for *_, size in tiles)
+                if covered / length >= demands.min_coverage and covered >= min(demands.min_words, length):
+                    overlaps[doc].append((items.ids[item].as_py(), covered / length, tiles))
+    return pa.array(overlaps, pa.list_(_OVERLAP_TYPE))
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -234,26 +250,26 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     return [items.where(dealt_to == part) for part in range(n_parts)]
 
 
-def _overlaps(part: DataFrame, min_tile: int, min_coverage: float) -> Column:
+def _overlaps(part: DataFrame, demands: _Demands) -> Column:
     """The overlaps of a row's `text` with the items of one part."""
-    if min_tile < 1 or not 0 < min_coverage <= 1:
+    if demands.min_tile < 1 or not 0 < demands.min_coverage <= 1:
         raise ValueError("min_tile must be positive, and min_coverage above 0 and at most 1")
-    items = _index_items(part.toArrow(), min_tile)
+    indexes = _index_items(part.toArrow(), demands)
 
     @F.arrow_udf(_OVERLAPS)
     def overlaps(texts: pa.Array) -> pa.Array:
         slices = arrays.text_slices(texts, _BATCH_BYTES)
-        return pa.concat_arrays([_tile_texts(texts[some], items, min_tile, min_coverage) for some in slices])
+        return pa.concat_arrays([_tile_texts(texts[some], indexes, demands) for some in slices])
 
     # Marked so that a filter on the result does not make Spark compute it a second time.
     return overlaps.asNondeterministic()(valid_text())
 
 
-def _list_overlaps(docs: DataFrame, parts: list[DataFrame], min_tile: int, min_coverage: float) -> DataFrame:
+def _list_overlaps(docs: DataFrame, parts: list[DataFrame], demands: _Demands) -> DataFrame:
     """Each `doc_key` and `overlap`, computed part by part so that one index is in memory at a time."""
 
     def overlaps_with(part: DataFrame) -> DataFrame:
-        tiled = docs.select(doc_key(), _overlaps(part, min_tile, min_coverage).alias("overlaps"))
+        tiled = docs.select(doc_key(), _overlaps(part, demands).alias("overlaps"))
         return checkpoint(tiled.select("doc_key", F.explode("overlaps").alias("overlap")))
 
     return reduce(DataFrame.union, map(overlaps_with, parts))

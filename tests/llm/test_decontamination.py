@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from obsgrid.llm import queries
 from obsgrid.llm.decontamination import find_overlaps, flag_contaminated, greedy_tiles
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, with_clashes
 
@@ -68,13 +69,14 @@ def test_a_benchmark_in_parts_matches_brute_force(spark, chance):
     def texts(count, length):
         return [(n, " ".join(chance.choices("abc", k=chance.randrange(1, length)))) for n in range(count)]
 
-    docs, items = texts(40, 30), texts(12, 15)
+    docs, items = texts(40, 30), texts(24, 20)
     tilings = (
-        (doc_id, item_id, plain_tiles(item.split(), doc.split(), 4), len(item.split()))
+        (doc_id, item_id, plain_tiles(words, doc.split(), min(4, len(words))), len(words))
         for doc_id, doc in docs
-        for item_id, item in items
+        for item_id, words in ((item_id, item.split()) for item_id, item in items)
     )
-    expected = [(*ids, tiles, sum(n for *_, n in tiles) / length) for *ids, tiles, length in tilings]
+    covering = ((*found, length, sum(n for *_, n in found[-1])) for *found, length in tilings)
+    expected = [(*found, n / length) for *found, length, n in covering if n >= max(3, min(8, length))]
     found = find_overlaps(documents(spark, docs), benchmark_of(spark, items), part_bytes=150)
     found = found.select("doc_key.doc_id", "item_id", "tiles", "coverage")
     assert sorted(found.collect()) == [row for row in expected if row[-1] >= 0.5]
@@ -84,3 +86,17 @@ def test_empty_tables(spark, no_docs):
     assert flag_contaminated(no_docs, benchmark_of(spark, [(1, "a b c d")])).collect() == []
     docs = documents(spark, [(1, "a b c d")])
     assert not flag_contaminated(docs, benchmark_of(spark, [])).first().contaminated
+
+
+def test_the_query_finds_short_items_whole_and_is_not_fooled_by_a_common_opening(spark, tmp_path):
+    items = ["Who wrote Hamlet?", "What is the capital of France?", "Yes", "the capital"]
+    cases = {
+        "So, who wrote HAMLET then?": 0,
+        "who wrote this hamlet": None,
+        "what is the capital gains tax rate? yes": None,
+        "Tell me what is the capital of France": 1,
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark_of(spark, enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = queries.decontamination(spark, str(tmp_path)).select("doc_id", "item_id", "contaminated")
+    assert sorted(found.collect()) == [(n, item, item is not None) for n, item in enumerate(cases.values())]
