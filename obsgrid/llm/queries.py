@@ -20,11 +20,19 @@ from obsgrid.llm.quality_classifier import fit_quality, score_quality
 from obsgrid.llm.simhash import group_near_duplicates
 from obsgrid.llm.source_divergence import audit_sources
 from obsgrid.llm.substring_dedup import remove_repeated_substrings
+from obsgrid.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from obsgrid.llm.vector_codes import encode_vectors, fit_codebooks
 from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.session import checkpoint
 from obsgrid.sources.tables import load_table
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from four fifths of them; the rest is `held_out`."""
@@ -85,6 +93,26 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def url_filter(spark: SparkSession, data_dir: str, blocked: DataFrame) -> DataFrame:
+    """Every page's verdict by four host rules, and else by a table that lists each blocked `url`."""
+    pages = load_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, blocked, URL_RULES).drop("url")
+
+
+# States what `url_filter` returns for the pages that its list does not hold.
+URL_RULES_SQL = f"""
+WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+parts AS (
+    SELECT page_id,
+           translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict, false AS listed
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, and digests of their ids and of the bytes that they decode to."""
     encoded = bpe.round_trip(_documents(spark, data_dir), default_vocabulary())

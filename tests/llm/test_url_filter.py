@@ -1,9 +1,15 @@
 """The URL filter. All addresses are made up for the tests."""
 
+from itertools import product
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from obsgrid.llm import queries
 from obsgrid.llm.url_filter import Rule, build_filter, canonical_url, judge_urls, probe_filter
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import in_order, rows_of, with_clashes
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("allow", "org", "/fr/")]
@@ -67,3 +73,28 @@ def test_empty_tables_and_bad_rules(spark):
     assert judge_urls(none, some).collect() == []
     with pytest.raises(ValueError, match="a rule needs"):
         judge_urls(some, none, [Rule("deny", "net")])
+
+
+def test_the_query_follows_all_four_rules_and_a_list_in_other_spellings(spark, tmp_path):
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    hosts = [f"{name}{end}" for name in ("", "x", "example.", "a.Example.") for end in ("net", "com", "org")]
+    places = list(product(hosts, ["", "/x", "/en/1", "/de/1", "/de", "/fr/1", "/x/fr/1"]))
+    urls = [f"https://{host}{path}?b=2&a=1" for host, path in places]
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    listed = [f"http://www.{host.upper()}:80{path}/?a=1&utm_x=y&b=2#z" for host, path in places[::3]]
+    listed += [f"https://{host}{path}?a=1" for host, path in places]
+
+    expected = []
+    for page_id, (host, path) in enumerate((host.lower(), path) for host, path in places):
+        domains = [host.split(".", cuts)[-1] for cuts in range(3)]
+        fitting = [rule for rule in rules if any((domain + path).startswith(rule) for domain in domains)]
+        rule, is_listed = max(fitting, key=len, default=None), page_id % 3 == 0
+        verdict = rules.get(rule, "block" if is_listed else "allow")
+        expected.append((page_id, host, path, rule, verdict, is_listed))
+    assert {row[3] for row in expected} == {*rules, None}
+    assert_rows(queries.url_filter(spark, str(tmp_path), url_table(spark, listed)), expected)
+
+
+def test_the_rules_match_their_sql(spark, sample_dir):
+    judged = queries.url_filter(spark, sample_dir, numbered_urls(spark, 100))
+    assert_matches_sql(judged, queries.URL_RULES_SQL, sample_dir)
