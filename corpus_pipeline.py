@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `docs` has the
 columns `doc_id`, `text`, `lang`, `source` and `n_chars`. All stages but the last return the columns that
-they were given, further ones included, and an empty table stays empty.
+they were given, further ones included, and an empty table stays empty. Every stage reads a text whole,
+however long it is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +24,20 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose language cannot be told.
 
-    A document stays if one language is likelier than all others together. A text that is null or has no
-    letter goes, and so do all if none has a `lang`. A null `lang` is filled in. Repeated rows stay.
+    A document stays if one language is likelier than all others together and explains it better than noise.
+    So a tie goes, as do gibberish, unlearned scripts, a text that is null or has no letter, and all if none
+    has a `lang`. A null `lang` is filled in. Long texts are judged whole, and repeated rows stay.
     """
     _keep_batches_small(spark)
-    kept = identify_languages(_boxed(docs), fit_languages(docs)).where(F.col("score") > 0.5)
+    kept = identify_languages(_boxed(docs), fit_languages(docs)).where("is_known and score > 0.5")
     return _unboxed(kept, docs, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that three or more documents share out of `text`, and count `n_chars` anew.
 
-    Every row stays, even if nothing is left of its text. A null text becomes empty.
+    Every row stays, even if nothing is left of its text. A null text becomes empty. Repeated rows count as
+    one document and are cut alike. A text may have any number of lines, of any length.
     """
     cleaned = drop_common_lines(_boxed(docs))
     return _unboxed(cleaned, docs, text=F.col("kept_text"), n_chars=F.length("kept_text").cast("long"))
@@ -43,14 +46,19 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group of documents with like SimHash fingerprints.
 
-    Repeated rows are such a group, and so are all texts without words.
+    Repeated rows are such a group, and so are all texts without words, null and empty ones included. Every
+    word of a long text counts for its fingerprint.
     """
     _keep_batches_small(spark)
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reproduce an item of the table `benchmark`. Null and empty texts stay."""
+    """Drop the documents that reproduce an item of the table `benchmark`.
+
+    An item is found however far apart its parts stand in a long text. Null and empty texts stay, and repeated
+    rows stay or go together.
+    """
     _keep_batches_small(spark)
     flagged = flag_contaminated(_boxed(docs), load_table(spark, sf_dir, "benchmark"))
     return _unboxed(flagged.where(~F.col("contaminated")), docs)
@@ -60,6 +68,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each row's `text` by its `token_ids` and `n_tokens`, and decode the ids again.
 
     `decoded_sha256` is the digest of the decoded bytes. A null or empty text has no tokens and no bytes.
+    A long text gives one row with all its ids, and repeated rows stay and get equal ids.
     """
     _keep_batches_small(spark)
     coded = round_trip(_boxed(docs), default_vocabulary())
@@ -83,8 +92,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the table `documents` through all stages, storing each one's result in the shared folder."""
     folder = new_folder(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    try:
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
     return docs
 
 
