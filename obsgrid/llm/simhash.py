@@ -45,7 +45,11 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, crowd_size: int = 1000
 ) -> DataFrame:
-    """Keep exactly one row of each component of `group_near_duplicates`: one with its least id."""
+    """Keep exactly one row of each component of `group_near_duplicates`: one with its least id.
+
+    Of different texts under that id, the one with the least hash stays, and of repeated rows one. Null and
+    empty texts form one component with all others that have no words. Long texts are read whole.
+    """
     _, firsts = _components(docs, shingle_words, radius, crowd_size)
     rows, key = with_helper(docs, doc_key())
     kept = rows.join(firsts.hint("shuffle_hash"), key == firsts["first"], "left_semi")

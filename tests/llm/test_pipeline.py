@@ -39,7 +39,10 @@ def test_every_stage_takes_effect(spark, chance, data_folder):
         (7, german, "de"),
         (None, texts[4], None),
     ]
-    encoded = corpus_pipeline.run(spark, data_folder(rows))
+    session = spark.newSession()
+    settings = session.conf.getAll
+    encoded = corpus_pipeline.run(session, data_folder(rows))
+    assert session.conf.getAll == settings
     decoding = decoded_bytes(F.col("token_ids"), default_vocabulary())
     decoded = encoded.withColumn("text", decoding.cast("string"))
     kept = [(0, texts[0]), (1, texts[1]), (2, rows[2][1]), (4, long_text), (7, german), (None, texts[4])]
@@ -56,6 +59,27 @@ def test_a_text_in_an_unlearned_script_is_rejected_in_one_pass(spark, chance, ca
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_long_foreign_texts_and_noise_are_rejected_under_unequal_specimens(spark, chance):
+    rows = [(0, prose(chance, 20_000), "en"), (1, prose(chance, 300, "de"), "de"), (2, "Ciao", "it")]
+    rows += [(3, prose(chance, 200, "de"), None), (4, prose(chance, 2_000, "ru"), None)]
+    rows += [(5, "".join(chance.choices("asdfghjkl qwertzuiop", k=9_000)), None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows, "lang"), "")
+    assert sorted(kept.select("doc_id", "lang").collect()) == [(0, "en"), (1, "de"), (2, "it"), (3, "de")]
+
+
+def test_the_middle_stages_take_null_empty_and_repeated_rows(spark, data_folder):
+    rows = [(1, None), (2, ""), (3, FOOTER), (3, FOOTER), (4, ITEM), (4, ITEM), (None, "no id")]
+    folder = data_folder([(*row, None) for row in rows])
+    outcomes = {
+        corpus_pipeline.remove_common_lines: [(1, ""), *rows[1:]],
+        corpus_pipeline.remove_near_duplicates: rows[::2],
+        corpus_pipeline.remove_contaminated: [*rows[:4], rows[-1]],
+    }
+    for stage, kept in outcomes.items():
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        assert rows_of(stage(spark, docs, folder), "doc_id", "text") == in_order(kept)
+
+
 def test_the_last_stage_decodes_what_it_encodes_in_one_pass(spark, chance, capsys):
     texts = [prose(chance, 200), prose(chance, 50, "ru"), "天気予報\r\n\t🌦 ", "", None]
     docs = with_clashes(documents(spark, list(enumerate(texts))), "decoded")

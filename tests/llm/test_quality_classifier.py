@@ -1,3 +1,6 @@
+import zlib
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +41,41 @@ def test_the_descent_reaches_the_known_optimum(cost, weight):
     assert [*weights, bias] == pytest.approx([weight, -weight, 0], abs=1e-6)
 
 
+def dense_solution(indicators: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+    """Each row's margin, by projected gradient ascent on the whole dual; the first rows are labelled."""
+    known = indicators[: len(is_good)]
+    indicators, known = indicators[:, known.any(axis=0)], known[:, known.any(axis=0)]
+    good, bad = (1 + known[chosen].sum(axis=0) for chosen in (is_good, ~is_good))
+    rows = indicators * np.log(good / good.sum() / (bad / bad.sum()))
+    rows = np.column_stack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.ones(len(rows))])
+    signed = rows[: len(is_good)] * np.where(is_good, 1, -1)[:, None]
+    products, duals = signed @ signed.T, np.zeros(len(is_good))
+    step = 1 / np.linalg.norm(products, 2)
+    for _ in range(20_000):
+        duals = (duals + step * (1 - products @ duals)).clip(0, 1)
+    return rows @ (duals @ signed)
+
+
+def test_margins_are_those_of_a_dense_solver(spark, chance):
+    # The classes overlap, so that some examples lie inside the margin and some beyond it.
+    words = [[f"w{chance.randrange(6) + 2 * (n % 2)}" for _ in range(5)] for n in range(90)]
+    features = [{*own, *pairwise(own)} for own in words]
+    indicators = np.array([[feature in own for feature in set().union(*features)] for own in features])
+    expected = dense_solution(indicators, np.arange(70) % 2 == 1)
+
+    slots, is_good = list(map(np.flatnonzero, indicators[:70])), np.arange(70) % 2 == 1
+    ratios = log_count_ratios(slots, is_good, indicators.shape[1])
+    weights, bias = fit_hinge(slots, is_good, ratios, 1.0, tolerance=1e-9, max_passes=5_000)
+    rows = indicators * ratios
+    assert rows @ weights / np.linalg.norm(rows, axis=1) + bias == pytest.approx(expected, abs=1e-3)
+
+    docs = documents(spark, enumerate(map(" ".join, words)))
+    model = fit_quality(docs, labels_of(spark, [(n, n % 2) for n in range(70)]))
+    scores = np.array([row.score for row in score_quality(docs, model).orderBy("doc_id").collect()])
+    # In production the descent stops once no margin is off by more than a tenth.
+    assert np.log(scores / (1 - scores)) / np.log(19) == pytest.approx(expected, abs=0.15)
+
+
 def test_new_and_odd_texts_are_scored(spark, chance, examples, no_docs):
     model = fit_quality(*examples)
     rows = [(1, prose(chance, 30)), (1, prose(chance, 500) * 900), (0, spam(chance, 30))]
@@ -67,3 +105,4 @@ def test_held_out_labels_of_both_classes_are_predicted(spark, sample_dir):
     found = queries.quality_classifier(spark, sample_dir).join(labels, "doc_id")
     shares = dict(found.where("held_out").groupBy("quality").agg(F.avg("predicted")).collect())
     assert shares[0] < 0.1 and shares[1] > 0.97
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found.collect())
