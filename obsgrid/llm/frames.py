@@ -69,20 +69,23 @@ def settle(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Like `settle`, as a Parquet table at a new path: smaller, and read column by column."""
     with _freeing_shuffles(rows) as freeing:
-        freeing.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+        freeing.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 @contextmanager
 def _freeing_shuffles(rows: DataFrame) -> Iterator[DataFrame]:
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    before = settings.get(_SHUFFLE_CLEANUP, None)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         # A frame reads the setting when it is made.
         yield rows.select("*")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP)
+        else:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def _unused_name(rows: DataFrame) -> str:

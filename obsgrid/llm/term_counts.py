@@ -4,8 +4,8 @@ Splitting at white space is cheap, and most of the chunks that it gives are repe
 document first, the pattern of a term runs once over each distinct chunk of the whole corpus, and the terms
 are joined back to the counts.
 
-Documents go in blocks, each of one group and of bounded size. A chunk takes one row per block, which lists
-its documents there. So a group or a word that is very common is spread over as many rows as it has blocks.
+Documents go in blocks, each of one group and of bounded size, and a chunk has one slot in each block that
+holds it. So a group or a word that is very common is spread over as many rows as it has blocks.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from obsgrid.llm import arrays
 from obsgrid.llm.frames import store, valid_text
-from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.session import new_folder
 from obsgrid.sources.storage import scratch_folder
 from obsgrid.sources.tables import gathered
@@ -30,6 +29,11 @@ from obsgrid.sources.tables import gathered
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 16 << 20
 
+# A row has consecutive slots of a block. `holders` numbers the documents of each chunk, as steps from the one
+# before. It and the counts per chunk are packed.
+_SLOTS = "block long, first_slot long, chunks array<string>, holders binary, documents binary, uses binary"
+_SLOTS_PER_ROW = 4_096
+
 
 def count_terms(docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The `documents` and `occurrences` of each `term` in each block of a `group`; blocks add up exactly.
@@ -38,20 +42,20 @@ def count_terms(docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYT
     of `docs` is a document, repeated or not, and one whose text is null or has no term gives nothing. A block
     grows to hold a long text whole. The result is stored in the shared folder.
     """
-    spark, labels = docs.sparkSession, list(map(group_label, by))
-    labelled = docs.select(F.to_json(F.struct(*labels)).alias("group"), valid_text())
+    spark = docs.sparkSession
+    labelled = docs.select(F.struct(*map(group_label, by)).alias("group"), valid_text())
+    group = labelled.select("group").schema.toNullable().toDDL()
     in_groups = gathered(labelled, "group").sortWithinPartitions("group")
-    ddl = "block long, group string, chunk string, holders binary, occurrences long"
     with scratch_folder(spark, "chunks") as scratch:
-        chunks = store(in_groups.mapInArrow(partial(_count_chunks, block_bytes), ddl), f"{scratch}/counts")
-        terms = F.explode(F.regexp_extract_all("chunk", F.lit(TERM), 0)).alias("term")
-        spelled = store(chunks.select("chunk").distinct().select("chunk", terms), f"{scratch}/terms")
-        joined = chunks.drop("group").join(spelled.hint("merge"), "chunk").drop("chunk")
-        ddl = "block long, term string, documents long, occurrences long"
-        counted = store(joined.groupBy("block").applyInArrow(_count_terms, ddl), new_folder(spark, "terms"))
-        group = F.from_json("group", docs.select(*labels).schema).alias("group")
-        groups = broadcast_if_small(chunks.select("block", "group").distinct().select("block", group))
-    return counted.join(groups, "block").select("group", "term", "documents", "occurrences")
+        counts = in_groups.mapInArrow(partial(_count_chunks, block_bytes), f"{group}, {_SLOTS}")
+        counts = store(counts, f"{scratch}/counts")
+        slots = counts.select("block", "first_slot", F.posexplode("chunks").alias("at", "chunk"))
+        slots = slots.selectExpr("chunk", "block as of_block", "int(first_slot + at) as slot")
+        spelled = store(_spelled(slots.select("chunk").distinct()), f"{scratch}/terms")
+        terms = slots.join(spelled.hint("merge"), "chunk").drop("chunk")
+        ddl = f"{group}, term string, documents long, occurrences long"
+        counted = counts.groupBy("block").cogroup(terms.groupBy("of_block")).applyInArrow(_count_terms, ddl)
+        return store(counted, new_folder(spark, "terms"))
 
 
 def group_label(name: str) -> Column:
@@ -59,10 +63,16 @@ def group_label(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
 
 
+def _spelled(chunks: DataFrame) -> DataFrame:
+    """A row per `term` of each `chunk`, or a null one. Most chunks prove to be their term, and need none."""
+    terms = chunks.withColumn("term", F.explode_outer(F.regexp_extract_all("chunk", F.lit(TERM), 0)))
+    return terms.where(~F.col("term").eqNullSafe(F.col("chunk")))
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
-        borders = arrays.runs(batch["group"].dictionary_encode().indices.to_numpy())
+        borders = arrays.runs(*(label.dictionary_encode().indices.to_numpy() for label in batch[0].flatten()))
         for run in (batch[start:stop] for start, stop in pairwise(borders)):
             for piece in (run[rows] for rows in arrays.text_slices(run["text"], block_bytes // 8)):
                 if held and (size >= block_bytes or piece["group"][0] != held[0]["group"][0]):
@@ -75,42 +85,50 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _count_chunks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """`holders` has the numbers of a chunk's documents in the block, each as the step from the one before."""
     for number, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
         split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"]))
         coded = split.flatten().dictionary_encode()
         pairs = coded.indices.to_numpy().astype(np.int64) << 32 | pc.list_parent_indices(split).to_numpy()
         pairs.sort()
         in_document = arrays.runs(pairs)
-        chunk, document = np.divmod(pairs[in_document[:-1]], 1 << 32)
-        offsets = arrays.runs(chunk)
+        pairs = pairs[in_document[:-1]]
+        offsets, document = arrays.runs(pairs >> 32), pairs & 0xFFFFFFFF
         steps = np.diff(document, prepend=0)
         steps[offsets[:-1]] = document[offsets[:-1]]
+        rows = np.append(np.arange(0, len(coded.dictionary), _SLOTS_PER_ROW), len(coded.dictionary))
         counts = {
-            "block": np.full(len(coded.dictionary), number),
-            "group": pa.repeat(block["group"][0], len(coded.dictionary)),
-            "chunk": coded.dictionary,
-            "holders": arrays.pack(steps, offsets),
-            "occurrences": arrays.row_sums(np.diff(in_document), offsets),
+            "group": pa.repeat(block["group"][0], len(rows) - 1),
+            "block": np.full(len(rows) - 1, number),
+            "first_slot": rows[:-1],
+            "chunks": arrays.list_column(coded.dictionary, rows),
+            "holders": arrays.pack(steps, offsets[rows]),
+            "documents": arrays.pack(np.diff(offsets), rows),
+            "uses": arrays.pack(arrays.row_sums(np.diff(in_document), offsets), rows),
         }
-        yield from pa.table(counts).to_batches(1 << 15)
+        yield pa.record_batch(counts)
     arrays.release_memory()
 
 
-def _count_terms(block: pa.Table) -> pa.Table:
+def _count_terms(counts: pa.Table, spelled: pa.Table) -> pa.Table:
     """A document counts once for a term, however many of its chunks spell it."""
-    coded = block["term"].combine_chunks().dictionary_encode()
+    counts = counts.sort_by("first_slot")
+    chunks = counts["chunks"].combine_chunks().flatten()
+    steps, sizes, uses = (arrays.unpack(column.combine_chunks())[0] for column in counts.columns[-3:])
+    offsets, reached = arrays.offsets_of(sizes), arrays.offsets_of(steps)
+    holders = reached[1:] - np.repeat(reached[offsets[:-1]], sizes)
+
+    whole, parts = np.delete(np.arange(len(chunks)), spelled["slot"].to_numpy()), spelled.drop_null()
+    slots = np.append(whole, parts["slot"].to_numpy())
+    coded = pa.concat_arrays([chunks.take(whole), *parts["term"].chunks]).dictionary_encode()
     term, size = coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
-    steps, offsets = arrays.unpack(block["holders"].combine_chunks())
-    reached = arrays.offsets_of(steps)
-    pairs = reached[1:] + np.repeat((term << 32) - reached[offsets[:-1]], np.diff(offsets))
+    pairs = np.repeat(term << 32, sizes[slots]) | holders[arrays.ranges(offsets[slots], sizes[slots])]
     pairs.sort()
     occurrences = np.zeros(size, np.int64)
-    np.add.at(occurrences, term, block["occurrences"].to_numpy())
-    counts = {
-        "block": pa.repeat(block["block"][0], size),
+    np.add.at(occurrences, term, uses[slots])
+    totals = {
+        "group": pa.repeat(counts["group"][0], size),
         "term": coded.dictionary,
         "documents": np.bincount(pairs[arrays.runs(pairs)[:-1]] >> 32, minlength=size),
         "occurrences": occurrences,
     }
-    return pa.table(counts)
+    return pa.table(totals)
