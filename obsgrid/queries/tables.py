@@ -1,5 +1,7 @@
 """Stored tables of readings: loading, publishing, correcting and exporting them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from obsgrid.operators.joins import join_on
 from obsgrid.operators.means import count_and_means
 from obsgrid.operators.readings import drop_header_rows, typed_readings
 from obsgrid.operators.revisions import FILE_KEY, REPORT_KEY
-from obsgrid.plans import loading, publishing
+from obsgrid.plans import loading, publishing, release
 from obsgrid.queries import common
 from obsgrid.queries.common import THREE_MEANS, WITH_READINGS, long_sql, readings_sql
 from obsgrid.schema import CELLS, LOCATION
@@ -164,3 +166,27 @@ line AS (
 SELECT data_year, station, count(*) AS readings, CAST(sum(len(sizes)) AS BIGINT) AS filled_cells,
        CAST(sum(list_sum(sizes)) AS BIGINT) AS cell_chars
 FROM line GROUP BY ALL"""
+
+
+def release_plain_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the readings, apply the reissues and release again; then sum up what any reader finds."""
+    published, folder = new_folder(spark, "published"), new_folder(spark, "release")
+    publishing.publish_by_year(common.observations(spark, data_dir), published)
+    release.release(spark, published, folder)
+    publishing.apply_editions(load_table(spark, data_dir, "reissues"), published)
+    release.release(spark, published, folder)
+
+    found = {name: spark.read.parquet(f"{folder}/{name}") for name in release.DATASETS}
+    found["readings"] = typed_readings(found["readings"])
+    sums = (count_and_means(rows, [F.lit(name).alias("dataset"), *LOCATION]) for name, rows in found.items())
+    return reduce(DataFrame.union, sums).withColumnRenamed("readings", "records")
+
+
+RELEASE_PLAIN_DATASET_SQL = f"""{_WITH_EDITIONS},
+monthly AS (SELECT lat, lon, month, {THREE_MEANS} FROM revised WHERE ts IS NOT NULL GROUP BY ALL),
+point AS (SELECT lat, lon, {THREE_MEANS} FROM monthly WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL)
+SELECT dataset, lat, lon, count(*) AS records, {THREE_MEANS}
+FROM (SELECT 'readings' AS dataset, lat, lon, dry_bulb, wet_bulb, wind_speed FROM revised
+      UNION ALL BY NAME SELECT 'monthly_means' AS dataset, * FROM monthly
+      UNION ALL BY NAME SELECT 'map_points' AS dataset, * FROM point)
+GROUP BY ALL"""
