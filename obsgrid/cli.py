@@ -8,7 +8,17 @@ from pyspark.sql import SparkSession
 
 from obsgrid.functions.fields import select_measures
 from obsgrid.operators.manifest import DEFAULT_FILE_COUNT, DEFAULT_YEAR, FIRST_YEAR, LAST_YEAR
-from obsgrid.plans import acquisition, analysis, cleaning, compaction, products, repair
+from obsgrid.plans import (
+    acquisition,
+    analysis,
+    cleaning,
+    compaction,
+    products,
+    publishing,
+    release,
+    repair,
+    tiles,
+)
 from obsgrid.schema import DEFAULT_REQUEST
 from obsgrid.session import build_session
 from obsgrid.sources.downloads import OK, WEB_SCHEMES, Network
@@ -103,6 +113,38 @@ def _draw(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    job = publishing.apply_editions if arguments.reissues else publishing.publish_by_year
+    job(spark.read.parquet(arguments.input), arguments.output)
+    return 0
+
+
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    manifest = release.release(spark, arguments.input, arguments.output, arguments.fields)
+    print(f"{arguments.output}: {manifest.count()} files")
+    return 0
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    problems = release.verify_release(spark, arguments.release)
+    for file, problem in problems.toLocalIterator():
+        print(f"{problem}: {file}")
+    return int(not problems.isEmpty())
+
+
+def _tiles(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    rows, zooms = spark.read.parquet(arguments.input), range(arguments.min_zoom, arguments.max_zoom + 1)
+    print(tiles.publish_tiles(rows, arguments.output, arguments.fields, zooms))
+    return 0
+
+
+def _trends(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    rows = spark.read.parquet(arguments.input)
+    trends = products.store_trend_maps(rows, arguments.output, arguments.fields)
+    print(f"{arguments.output}: {trends.count()} trends")
+    return 0
+
+
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     archives = landing.watch_archives(spark, arguments.input)
     trigger = landing.UNTIL_DRAINED if arguments.once else landing.EVERY_MINUTE
@@ -188,6 +230,27 @@ def _parser() -> argparse.ArgumentParser:
     draw.add_argument("--zoom", type=int, default=1, help="images along each side of the world")
     draw.set_defaults(run=_draw)
 
+    tile = jobs.add_parser("tiles", parents=[shared], help="a table of raw rows to tiles for a web map")
+    tile.add_argument("--min-zoom", type=int, default=tiles.ZOOMS[0])
+    tile.add_argument("--max-zoom", type=int, default=tiles.ZOOMS[-1])
+    tile.set_defaults(run=_tiles)
+
+    trends = jobs.add_parser("trends", parents=[shared], help="a table of raw rows to maps of yearly trends")
+    trends.set_defaults(run=_trends)
+
+    publish = jobs.add_parser("publish", help="store raw rows by year, in place of their earlier years")
+    publish.add_argument("input", help="a Parquet table of raw rows")
+    publish.add_argument("output")
+    publish.add_argument("--reissues", action="store_true", help="replace only the rows' station-years")
+    publish.set_defaults(run=_publish)
+
+    hand_out = jobs.add_parser("release", parents=[shared], help="the output of 'publish' to plain files")
+    hand_out.set_defaults(run=_release)
+
+    verify = jobs.add_parser("verify", help="check a release against its manifest")
+    verify.add_argument("release")
+    verify.set_defaults(run=_verify)
+
     watch = jobs.add_parser("watch", parents=[shared], help="analyse archives as they land or change")
     watch.add_argument("--once", action="store_true", help="stop when nothing is left to read")
     watch.set_defaults(run=_watch)

@@ -11,9 +11,10 @@ from obsgrid.models.kriging import fit_kriging, kriged_grid
 from obsgrid.models.patterns import anomaly_patterns
 from obsgrid.operators.heatmaps import heatmap_points, heatmap_scale
 from obsgrid.operators.joins import join_on
-from obsgrid.operators.means import monthly_means, unpivot_fields
+from obsgrid.operators.means import monthly_field_means, monthly_means, unpivot_fields
 from obsgrid.operators.raster import marker_pixels, outline_pixels
 from obsgrid.operators.readings import dated_readings, on_globe
+from obsgrid.operators.trends import seasonal_trends
 from obsgrid.schema import DEFAULT_REQUEST, DRY_BULB, LOCATION
 from obsgrid.session import checkpoint
 from obsgrid.sources.images import HEIGHT, WIDTH, write_images
@@ -31,6 +32,13 @@ def store_monthly_frames(rows: DataFrame, output: str, request: str = DEFAULT_RE
     return write_table(gathered(frames, "field", "month"), f"{output}/frames", ["field", "month"])
 
 
+def store_trend_maps(rows: DataFrame, output: str, request: str = DEFAULT_REQUEST) -> DataFrame:
+    """Write how fast and how clearly each measure changes at each location to `trends`, a layer per field."""
+    measures = select_measures(request)
+    trends = seasonal_trends(monthly_field_means(on_globe(dated_readings(rows, measures)), measures))
+    return write_table(trends, f"{output}/trends", ["field"])
+
+
 def draw_maps(
     layers: DataFrame, output: str, shapes: DataFrame | None = None, zoom: int = 1
 ) -> DataFrame:

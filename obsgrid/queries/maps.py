@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsgrid.operators import heatmaps, land
-from obsgrid.plans import analysis, products
+from obsgrid.plans import analysis, products, tiles
 from obsgrid.queries import common
 from obsgrid.queries.common import IS_MAPPED, WITH_MEANS, cell_sql, km_sql
 from obsgrid.session import new_folder
@@ -198,3 +198,51 @@ SELECT month, field, extreme,
        lat, lon, numbers, value
 FROM field_means, (VALUES ('highest', -1), ('lowest', 1)) extremes(extreme, direction)
 WHERE {IS_MAPPED} AND value IS NOT NULL QUALIFY seq <= 10"""
+
+
+def trend_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each measure rises or falls over the years at each location, and how clearly."""
+    return products.store_trend_maps(common.observations(spark, data_dir), new_folder(spark, "trends"))
+
+
+TREND_MAPS_SQL = f"""{WITH_MEANS},
+mean AS (
+    SELECT field, lat, lon, CAST(month[:4] AS INT) AS year, month[6:] AS season, value
+    FROM field_means WHERE {IS_MAPPED} AND value IS NOT NULL),
+slopes AS (
+    SELECT field, lat, lon, (b.value - a.value) / (b.year - a.year) AS slope
+    FROM mean a JOIN mean b USING (field, lat, lon, season) WHERE a.year < b.year),
+spread AS (
+    SELECT field, lat, lon, sqrt(sum(n * (n - 1) * (2 * n + 5) / 18)) AS deviation
+    FROM (SELECT field, lat, lon, season, count(*) AS n FROM mean GROUP BY ALL) GROUP BY ALL)
+SELECT field, lat, lon, count(*) AS pairs, median(slope) AS trend_per_year,
+       count(*) FILTER (slope > 1e-9) AS rising, count(*) FILTER (slope < -1e-9) AS falling,
+       (rising - falling) / any_value(deviation) AS z_score
+FROM slopes JOIN spread USING (field, lat, lon) GROUP BY field, lat, lon"""
+
+
+def publish_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each measure as image tiles at seven zoom levels, and measure each tile from its file."""
+    output = new_folder(spark, "tiles")
+    tiles.publish_tiles(common.observations(spark, data_dir), output)
+    return tiles.read_tiles(spark, output)
+
+
+PUBLISH_MAP_TILES_SQL = f"""{WITH_MEANS},
+levelled AS (
+    SELECT *, min(value) OVER layer AS lowest, nullif(max(value) OVER layer - lowest, 0) AS span,
+           CAST(least(coalesce(floor(256 * (value - lowest) / span + 1e-6), 0), 255) AS INT) AS level
+    FROM points WHERE {IS_MAPPED} AND value IS NOT NULL WINDOW layer AS (PARTITION BY field)),
+centre AS (
+    SELECT field, level, zoom, 256 << zoom AS h,
+           CAST(least(floor(h * (lon + 180) / 180), 2 * h - 1) AS INT) AS px,
+           CAST(least(floor(h * (90 - lat) / 180), h - 1) AS INT) AS py
+    FROM levelled, range(7) zooms(zoom)),
+pixel AS (
+    SELECT field, zoom, (px + dx + 2 * h) % (2 * h) AS x, py + dy AS y, max(level) AS level
+    FROM centre, range(-8, 9) across(dx), range(-8, 9) down(dy)
+    WHERE dx * dx + dy * dy <= 72.25 AND py + dy BETWEEN 0 AND h - 1 GROUP BY ALL)
+SELECT field, CAST(zoom AS INT) AS zoom, CAST(x // 256 AS INT) AS tile_x, CAST(y // 256 AS INT) AS tile_y,
+       CAST(count(*) AS INT) AS painted,
+       CAST(sum((level + 1) * (256 * (y % 256) + x % 256 + 1)) AS BIGINT) AS pixel_sum
+FROM pixel GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Writing pixels as PNG images of a fixed size and palette."""
+"""Pixels as PNG images: whole maps of a fixed size and palette, and tiles with transparency."""
 
 import struct
 import zlib
@@ -20,6 +20,7 @@ OUTLINE, BACKGROUND = 254, 255
 # Evenly spaced stops of the viridis colour scale, from dark violet to yellow.
 _COLOUR_STOPS = ((68, 1, 84), (59, 82, 139), (33, 145, 140), (94, 201, 98), (253, 231, 37))
 _BLACK, _WHITE = (0, 0, 0), (255, 255, 255)
+_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
 def write_images(pixels: DataFrame, titles: DataFrame, folder: str) -> None:
@@ -34,6 +35,33 @@ def write_images(pixels: DataFrame, titles: DataFrame, folder: str) -> None:
     write_files(rows, folder, [], _write_png)
 
 
+def colour_scale(shades: int) -> np.ndarray:
+    """So many colours from low to high, as rows of red, green and blue."""
+    places = np.linspace(0, len(_COLOUR_STOPS) - 1, shades)
+    scale = [np.interp(places, range(len(channel)), channel) for channel in zip(*_COLOUR_STOPS)]
+    return np.column_stack(scale).round().astype(np.uint8)
+
+
+def write_rgba(file: BinaryIO, pixels: np.ndarray) -> None:
+    """Write a matrix of four-byte pixels: red, green, blue and opacity."""
+    height, width = pixels.shape
+    scanlines = np.pad(pixels.view(np.uint8), ((0, 0), (1, 0)))
+    header = struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0)
+    _write_chunks(file, {b"IHDR": header, b"IDAT": zlib.compress(scanlines), b"IEND": b""})
+
+
+def read_rgba(file: BinaryIO) -> np.ndarray:
+    """The pixels of an image that `write_rgba` wrote."""
+    chunks = {}
+    file.read(len(_SIGNATURE))
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack(">I4s", file.read(8))
+        chunks[kind] = file.read(length + 4)[:length]
+    _, height = struct.unpack_from(">II", chunks[b"IHDR"])
+    scanlines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+    return scanlines[:, 1:].copy().view(np.uint32)
+
+
 def _write_png(file: BinaryIO, rows: Iterator[tuple]) -> None:
     canvas, caption = bytearray([BACKGROUND]) * (WIDTH * HEIGHT), ""
     for offset, shade, title in rows:
@@ -45,17 +73,15 @@ def _write_png(file: BinaryIO, rows: Iterator[tuple]) -> None:
     chunks = {
         # Eight bits per pixel, as an index into the palette.
         b"IHDR": struct.pack(">IIBBBBB", WIDTH, HEIGHT, 8, 3, 0, 0, 0),
-        b"PLTE": _palette(),
+        b"PLTE": colour_scale(SHADES).tobytes() + bytes(_BLACK + _WHITE),
         b"tEXt": b"Title\0" + caption.encode("latin-1", "replace"),
         b"IDAT": zlib.compress(scanlines),
         b"IEND": b"",
     }
-    file.write(b"\x89PNG\r\n\x1a\n")
-    for kind, body in chunks.items():
-        file.write(struct.pack(f">I4s{len(body)}sI", len(body), kind, body, zlib.crc32(kind + body)))
+    _write_chunks(file, chunks)
 
 
-def _palette() -> bytes:
-    places = np.linspace(0, len(_COLOUR_STOPS) - 1, SHADES)
-    scale = [np.interp(places, range(len(channel)), channel) for channel in zip(*_COLOUR_STOPS)]
-    return np.vstack([np.transpose(scale).round(), _BLACK, _WHITE]).astype(np.uint8).tobytes()
+def _write_chunks(file: BinaryIO, chunks: dict[bytes, bytes]) -> None:
+    file.write(_SIGNATURE)
+    for kind, body in chunks.items():
+        file.write(struct.pack(f">I4s{len(body)}sI", len(body), kind, body, zlib.crc32(kind + body)))
