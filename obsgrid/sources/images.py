@@ -36,10 +36,13 @@ def write_images(pixels: DataFrame, titles: DataFrame, folder: str) -> None:
 
 
 def colour_scale(shades: int) -> np.ndarray:
-    """So many colours from low to high, as rows of red, green and blue."""
+    """So many different colours from low to high, as rows of red, green and blue."""
     places = np.linspace(0, len(_COLOUR_STOPS) - 1, shades)
     scale = [np.interp(places, range(len(channel)), channel) for channel in zip(*_COLOUR_STOPS)]
-    return np.column_stack(scale).round().astype(np.uint8)
+    colours = np.column_stack(scale).round().astype(np.uint8)
+    # Where the scale changes slowest, rounding makes two neighbours equal.
+    colours[1:, 2] += (colours[1:] == colours[:-1]).all(axis=1)
+    return colours
 
 
 def write_rgba(file: BinaryIO, pixels: np.ndarray) -> None:
