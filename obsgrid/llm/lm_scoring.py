@@ -8,7 +8,7 @@ The vocabulary and the counts grow with the corpus and are never gathered in one
 as blocks, each with a list of its own words. Each block sends these, with their counts in the block, to the
 shards that own them; a shard adds up what it gets and answers each block with the words' ids and totals.
 The bigrams of these ids are then counted in the same way. A frequent word or bigram thus costs one entry per
-block.
+block, and where blocks are many, `relays` add these up on the way.
 """
 
 from collections.abc import Iterator
@@ -22,10 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from obsgrid.llm import arrays
+from obsgrid.llm import arrays, relays
 from obsgrid.llm.frames import settle, valid_text
 from obsgrid.llm.tokens import split_tokens
-from obsgrid.session import task_count
 
 # The word that ends each text and precedes its first word. No text can hold it, and it is always known.
 _BORDER = b""
@@ -64,6 +63,7 @@ def cross_entropy_difference(
     min_count: int = 2,
     bigram_weight: float = 0.5,
     block_bytes: int = 4 << 20,
+    max_fan: int = 1_024,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `in_target`, `n_tokens`, both entropies and their difference.
 
@@ -78,35 +78,39 @@ def cross_entropy_difference(
 
     A null or empty text is just its end. Null `in_target` is false. Without target rows, every word is
     unknown and the target model is uniform. Repeated rows count as often as they occur, ids may be null,
-    and other columns are ignored. `block_bytes` sizes the tasks' work and does not affect the result.
+    and other columns are ignored. Neither `block_bytes`, which sizes the tasks' work, nor `max_fan`, about
+    the most rows that meet in one group, affects the result.
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), flag, valid_text())
     blocks = rows.mapInArrow(partial(_encode_blocks, block_bytes), _BLOCK)
     blocks = settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    words, sums = _count_words(blocks, min_count, block_bytes)
+    n_blocks, word_bytes = blocks.agg(F.count("*"), F.sum(F.length("words"))).first()
+    word_shards = 1 + (word_bytes or 0) // block_bytes
+    word_route = relays.plan_route(n_blocks, word_shards, max_fan)
+    words, sums = _count_words(blocks, min_count, word_shards, word_route)
     n_shards = 1 + sums["background_tokens"] * 3 // block_bytes
+    route = relays.plan_route(n_blocks, n_shards, max_fan)
+
+    def add_up(shards: GroupedData) -> DataFrame:
+        return shards.applyInArrow(lambda requests: _add_up_bigrams(requests, n_shards), _COUNTS)
 
     def request(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        return _request_bigrams(stored.to_batches()[0], answers, n_shards)
+        return _request_bigrams(stored.to_batches()[0], answers, n_shards, route.span)
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(stored.to_batches()[0], answers, sums, n_shards, bigram_weight)
 
-    blocks = _grouped(blocks.drop("words", "lengths"), "block")
-    ids = _grouped(words.select("block", "shard", "ids"), "block")
+    blocks = relays.grouped(blocks.drop("words", "lengths"), "block")
+    ids = relays.grouped(words.select("block", "shard", "ids"), "block")
     requests = blocks.cogroup(ids).applyInArrow(request, _BIGRAM_REQUEST)
-    bigrams = _grouped(requests, "shard").applyInArrow(_add_up_bigrams, _COUNTS)
+    bigrams = relays.relayed(requests, _MODELS, partial(_bigram_keys, n_shards), route, add_up)
     totals = words.unionByName(bigrams, allowMissingColumns=True)
-    scored = blocks.cogroup(_grouped(totals, "block")).applyInArrow(score, _SCORE)
+    scored = blocks.cogroup(relays.grouped(totals, "block")).applyInArrow(score, _SCORE)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _grouped(rows: DataFrame, key: str) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
-
-
 def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words are listed in the order of their hashes, and so of their shards, whatever their number.
 
@@ -170,28 +174,40 @@ def _counts_by_shard(
     return columns, offsets
 
 
-def _count_words(blocks: DataFrame, min_count: int, block_bytes: int) -> tuple[DataFrame, dict[str, int]]:
+def _count_words(
+    blocks: DataFrame, min_count: int, n_shards: int, route: relays.Route
+) -> tuple[DataFrame, dict[str, int]]:
     """The shards' answers, and the numbers of `known` words and of each model's tokens and unknown ones."""
-    n_shards = 1 + (blocks.agg(F.sum(F.length("words"))).first()[0] or 0) // block_bytes
+    sums = {}
 
-    def add_up(requests: pa.Table) -> pa.Table:
-        return _add_up_words(requests, min_count, n_shards)
+    def add_up(shards: GroupedData) -> DataFrame:
+        answers = shards.applyInArrow(lambda asked: _add_up_words(asked, min_count, n_shards), _WORD_ANSWER)
+        answers = settle(answers)
+        sums.update(answers.agg(*(F.sum(name).alias(name) for name in _SUMS)).fillna(0).first().asDict())
+        return answers.drop(*_SUMS)
 
-    requests = blocks.mapInArrow(partial(_request_words, n_shards), _WORD_REQUEST)
-    answers = settle(_grouped(requests, "shard").applyInArrow(add_up, _WORD_ANSWER))
-    sums = answers.agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return answers.drop(*_SUMS), sums.fillna(0).first().asDict()
+    requests = blocks.mapInArrow(partial(_request_words, n_shards, route.span), _WORD_REQUEST)
+    return relays.relayed(requests, _MODELS, partial(_word_keys, n_shards), route, add_up), sums
 
 
-def _request_words(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_words(n_shards: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stored in arrays.single_rows(batches):
         words = _unpack_words(stored)[0]
-        counts, offsets = _counts_by_shard(stored, *_tokens_of(stored), _hashes(words) * n_shards >> 32)
+        counts, offsets = _counts_by_shard(stored, *_tokens_of(stored), _word_shards(words, n_shards) // span)
         yield pa.record_batch(counts | _pack_words(words, offsets))
 
 
-def _total(requests: pa.Table, model: str, same: np.ndarray) -> np.ndarray:
-    return np.bincount(same, arrays.unpack(requests[model].combine_chunks())[0]).astype(np.int64)
+def _word_shards(words: pa.Array, n_shards: int) -> np.ndarray:
+    return _hashes(words) * n_shards >> 32
+
+
+def _word_keys(n_shards: int, requests: pa.Table) -> relays.Keys:
+    coded = _unpack_words(pa.concat_batches(requests.to_batches()))[0].dictionary_encode()
+
+    def pack(order: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+        return _pack_words(coded.dictionary.take(order), offsets)
+
+    return relays.Keys(coded.indices.to_numpy(), _word_shards(coded.dictionary, n_shards), pack)
 
 
 def _add_up_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table:
@@ -199,7 +215,7 @@ def _add_up_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table
     asked, offsets = _unpack_words(pa.concat_batches(requests.to_batches()))
     coded = asked.dictionary_encode()
     words, same = coded.dictionary, coded.indices.to_numpy()
-    totals = {model: _total(requests, model, same) for model in _MODELS}
+    totals = {model: relays.total(requests, model, same) for model in _MODELS}
     is_border = pc.equal(words, _BORDER).to_numpy(zero_copy_only=False)
     known = (totals["target"] >= max(min_count, 1)) | is_border
 
@@ -220,40 +236,47 @@ def _add_up_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table
     return answers
 
 
-def _answered(answers: pa.Table, name: str) -> np.ndarray:
-    """The numbers that the shards gave one block, in the order in which it asked."""
-    return arrays.unpack(answers[name].take(pc.sort_indices(answers["shard"])).combine_chunks())[0]
-
-
 def _open_block(stored: pa.RecordBatch, words: pa.Table, n_shards: int) -> _Block:
-    (tokens, in_target), ids = _tokens_of(stored), _answered(words, "ids")
+    (tokens, in_target), ids = _tokens_of(stored), relays.answered(words, "ids")
     distinct, place_of = np.unique(ids, return_inverse=True)
     places = place_of[tokens]
     bigrams, bigram_of = np.unique(np.roll(places, 1) * len(distinct) + places, return_inverse=True)
     firsts, seconds = (distinct[side] for side in np.divmod(bigrams, len(distinct)))
-    shards = arrays.scrambled(arrays.scrambled(firsts, 40) + seconds, 40) % n_shards
+    shards = _bigram_shards(firsts, seconds, n_shards)
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     bigram_of = _new_places(order)[bigram_of]
     return _Block(tokens, in_target, bigram_of, ids, firsts[order], seconds[order], shards[order])
 
 
-def _request_bigrams(stored: pa.RecordBatch, words: pa.Table, n_shards: int) -> pa.Table:
+def _request_bigrams(stored: pa.RecordBatch, words: pa.Table, n_shards: int, span: int) -> pa.Table:
     block = _open_block(stored, words, n_shards)
-    counts, offsets = _counts_by_shard(stored, block.bigram_of, block.in_target, block.shards)
+    counts, offsets = _counts_by_shard(stored, block.bigram_of, block.in_target, block.shards // span)
     firsts, seconds = (arrays.pack(side, offsets) for side in (block.firsts, block.seconds))
     return pa.table(counts | {"firsts": firsts, "seconds": seconds})
 
 
-def _add_up_bigrams(requests: pa.Table) -> pa.Table:
-    firsts, offsets = arrays.unpack(requests["firsts"].combine_chunks())
-    seconds = arrays.unpack(requests["seconds"].combine_chunks())[0]
+def _bigram_shards(firsts: np.ndarray, seconds: np.ndarray, n_shards: int) -> np.ndarray:
+    return arrays.scrambled(arrays.scrambled(firsts, 40) + seconds, 40) % n_shards
+
+
+def _bigram_keys(n_shards: int, requests: pa.Table) -> relays.Keys:
+    firsts, seconds = (arrays.unpack(requests[name].combine_chunks())[0] for name in ("firsts", "seconds"))
     # Numbered within the shard, so that a pair fits 64 bits where the square of the vocabulary would not.
-    firsts = pa.array(firsts).dictionary_encode().indices.to_numpy().astype(np.int64)
-    _, same = np.unique(firsts * (seconds.max() + 1) + seconds, return_inverse=True)
-    answers = requests.select(["block", "shard"])
-    for model in _MODELS:
-        answers = answers.append_column(model, arrays.pack(_total(requests, model, same)[same], offsets))
-    return answers
+    coded, base = pa.array(firsts).dictionary_encode(), seconds.max() + 1
+    pairs, same = np.unique(coded.indices.to_numpy().astype(np.int64) * base + seconds, return_inverse=True)
+    sides = {"firsts": coded.dictionary.to_numpy()[pairs // base], "seconds": pairs % base}
+
+    def pack(order: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+        return {name: arrays.pack(ids[order], offsets) for name, ids in sides.items()}
+
+    return relays.Keys(same, _bigram_shards(*sides.values(), n_shards), pack)
+
+
+def _add_up_bigrams(requests: pa.Table, n_shards: int) -> pa.Table:
+    same = _bigram_keys(n_shards, requests).same
+    offsets = arrays.unpack(requests["target"].combine_chunks())[1]
+    totals = {model: arrays.pack(relays.total(requests, model, same)[same], offsets) for model in _MODELS}
+    return pa.table({"block": requests["block"], "shard": requests["shard"], **totals})
 
 
 def _score_block(
@@ -264,8 +287,8 @@ def _score_block(
     sizes = arrays.flat_lists(stored["sizes"])[0]
 
     def entropies(model: str, own: np.ndarray | int) -> np.ndarray:
-        counts = np.where(block.ids == _UNKNOWN, sums[f"{model}_unknown"], _answered(words, model))
-        together = _answered(bigrams, model)[block.bigram_of] - own
+        counts = np.where(block.ids == _UNKNOWN, sums[f"{model}_unknown"], relays.answered(words, model))
+        together = relays.answered(bigrams, model)[block.bigram_of] - own
         context = counts[np.roll(block.tokens, 1)] - own
         alone = (counts[block.tokens] - own + 1) / (sums[f"{model}_tokens"] - own + sums["known"] + 1)
         mixed = bigram_weight * together / np.maximum(context, 1) + (1 - bigram_weight) * alone

@@ -1,8 +1,10 @@
 import math
 from collections import Counter
+from functools import reduce
 
 import pytest
 import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.llm import queries
@@ -59,6 +61,23 @@ def test_scores_match_brute_force(spark, chance, roles, min_count, block_bytes):
     assert_rows(scored, brute_force(rows, min_count))
 
 
+def test_relays_bound_every_group_and_change_no_score(spark, chance, monkeypatch):
+    rows = [(n, f"the {prose(chance, 150)}", ["target", "other"][n % 2]) for n in range(100)]
+    docs, exchanges = documents(spark, rows, "role"), []
+    repartition = type(docs).repartition
+
+    def noted(exchanged, tasks, *keys):
+        exchanges.append(exchanged.groupBy(*keys).count().agg(F.max("count"), F.sum("count")))
+        return repartition(exchanged, tasks, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", noted)
+    # Each text is a block of its own, and the hundred take three steps with a fan of five.
+    scored = cross_entropy_difference(docs, F.col("role") == "target", block_bytes=700, max_fan=5)
+    assert_rows(scored, brute_force(rows))
+    sizes = reduce(DataFrame.union, exchanges).collect()
+    assert len(sizes) == 13 and all(largest <= 12 and total <= 1_000 for largest, total in sizes)
+
+
 def test_every_repeated_word_is_known_however_many_there_are(spark):
     # Words made up for the test: 270,000 that the target holds twice, and two that it lacks.
     texts = [" ".join(f"w{n}" for n in range(start, start + 9_000)) for start in range(0, 270_000, 9_000)]
