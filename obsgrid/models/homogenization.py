@@ -3,7 +3,8 @@
 Nearby stations share their weather, so the difference between two of them is steady until one is
 moved or gets a new instrument. A step that shows against most neighbours is the station's own.
 This is pairwise comparison as in Menne and Williams, "Homogenization of Temperature Series via
-Pairwise Comparisons" (2009), with a moving two-sample test to find the steps.
+Pairwise Comparisons" (2009), with a moving two-sample test to find the steps. A slow drift or unlike
+seasons can pass that test too, so a step must also show between the few days just before and after it.
 
 A witness is a panel of the stations of one site. While a site has few stations, each is a panel of its
 own. In a crowd they are dealt into a fixed number of panels that speak by their daily composites, so
@@ -23,7 +24,11 @@ from obsgrid.session import checkpoint
 # Shared months on either side of a step: as many as are compared, and the fewest that will do.
 _WINDOW_MONTHS = 12
 _FEWEST_MONTHS = 3
+# Shared days on either side that must confirm it.
+_NEAR_DAYS = 20
 
+# Spikes and stuck sensors count for at most this many degrees beyond their month's median difference.
+_OUTLIER = 6.0
 # A day's difference is never truer than this, in degrees, however steady a few months look.
 _DAILY_NOISE = 0.5
 _FEWEST_WITNESSES = 2
@@ -39,7 +44,7 @@ def homogenized_series(
 
     `shift` is the size of the step in the month where one begins, `adjustment` the sum of all later
     steps, and `witnesses` the number of panels against which the month could be tested. A step
-    counts against a panel if it is `threshold` standard errors high.
+    counts against a panel if it is `threshold` standard errors high, both over months and over days.
     """
     stays = checkpoint(
         readings.groupBy("station", day_of(F.col("ts")).alias("day"), *LOCATION).agg(
@@ -114,13 +119,14 @@ def _witnesses(members: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _differences(values: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """Per station, witness and month, the mean `difference` over the `days` on which both reported.
+    """Per station, witness and month, the `daily` differences in order, their count of `days` and their mean.
 
-    Means of different days would differ by the weather as well. A station is left out of its own panel.
+    Only days on which both reported count, as others would differ by the weather as well. A station is left
+    out of its own panel.
     """
 
     def by_day(value: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct(F.day("day"), value)))
+        return F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.day("day"), value))))
 
     def difference(_day: Column, own: Column, theirs: Column) -> Column:
         itself = (F.col("panel") == F.col("witness")).cast("int")
@@ -132,20 +138,28 @@ def _differences(values: DataFrame, witnesses: DataFrame) -> DataFrame:
     )
     composites = checkpoint(sums.groupBy("witness", _month()).agg(by_day(F.col("sum")).alias("theirs")))
     daily = F.array_compact(F.map_values(F.map_zip_with("own", "theirs", difference)))
-    total = F.aggregate("daily", F.lit(0.0), lambda so_far, one: so_far + one)
+    median = F.col("median")
+    tamed = F.transform("daily", lambda one: F.least(F.greatest(one, median - _OUTLIER), median + _OUTLIER))
     return (
         series.join(witnesses, "station")
         .join(composites, ["witness", "month"])
         .select("station", "witness", "month", daily.alias("daily"))
-        .withColumns({"days": F.size("daily"), "difference": F.try_divide(total, F.size("daily"))})
-        .where(F.col("days") > 0)
+        .where(F.size("daily") > 0)
+        .withColumn("median", F.get(F.sort_array("daily"), (F.size("daily") / 2).cast("int")))
+        .withColumns({"daily": tamed, "days": F.size("daily")})
+        .withColumn("difference", _sum_of_powers(F.col("daily"), 1) / F.col("days"))
     )
 
 
+def _sum_of_powers(values: Column, power: int) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, one: so_far + one**power)
+
+
 def _evidence(differences: DataFrame, threshold: float) -> DataFrame:
     """Per station and month: the median `shift` that begins there, and its `strength` if most agree.
 
-    Each pair's months before are tested against its months after, weighted by their days.
+    Each pair's months before are tested against its months after, weighted by their days, and so are its
+    nearest days on either side.
     """
     pair = Window.partitionBy("station", "witness").orderBy("month")
     days, difference = F.col("days"), F.col("difference")
@@ -160,20 +174,35 @@ def _evidence(differences: DataFrame, threshold: float) -> DataFrame:
             (F.sum(days * difference**2).over(frame) - total**2 / weight).alias("squares"),
         )
 
-    sides = {"before": summary(-_WINDOW_MONTHS, -1), "after": summary(0, _WINDOW_MONTHS - 1)}
-    before, after = F.col("before"), F.col("after")
-    variance = (before.squares + after.squares) / (before.months + after.months - 2)
-    shift = after.mean - before.mean
-    score = shift / F.sqrt(F.greatest(variance, F.lit(_DAILY_NOISE**2)) * (1 / before.days + 1 / after.days))
-    agreeing = F.greatest(F.count_if(score >= threshold), F.count_if(score <= -threshold))
+    def near(name: str) -> Column:
+        size, total, squares = F.size(name), *(_sum_of_powers(F.col(name), power) for power in (1, 2))
+        mean, spread = (total / size).alias("mean"), (squares - total**2 / size).alias("squares")
+        return F.struct(size.alias("days"), mean, spread)
+
+    def standard_errors(before: Column, after: Column, variance: Column) -> Column:
+        return (after.mean - before.mean) / F.sqrt(variance * (1 / before.days + 1 / after.days))
+
+    frames = {"before": (-_WINDOW_MONTHS, -1), "after": (0, _WINDOW_MONTHS - 1)}
+    earlier, later = (F.flatten(F.collect_list("daily").over(pair.rowsBetween(*f))) for f in frames.values())
+    sides = {name: summary(*frame) for name, frame in frames.items()}
+    sides |= {"last": F.slice(F.reverse(earlier), 1, _NEAR_DAYS), "next": F.slice(later, 1, _NEAR_DAYS)}
+    before, after, last, following = map(F.col, sides)
+    noise = (last.squares + following.squares) / (last.days + following.days - 2)
+    noise = F.greatest(noise, F.lit(_DAILY_NOISE**2))
+    variance = F.greatest((before.squares + after.squares) / (before.months + after.months - 2), noise)
+    scores = standard_errors(before, after, variance), standard_errors(last, following, noise)
+    rises, falls = F.count_if(F.least(*scores) >= threshold), F.count_if(F.greatest(*scores) <= -threshold)
+    agreeing = F.greatest(rises, falls)
     convincing = (agreeing >= _FEWEST_WITNESSES) & (2 * agreeing > F.count("*"))
+    strength = F.abs(F.sum(sum(scores))) / F.sqrt(F.count("*"))
     return (
         differences.withColumns(sides)
         .where(F.least(before.months, after.months) >= _FEWEST_MONTHS)
+        .withColumns({name: near(name) for name in ("last", "next")})
         .groupBy("station", "month")
         .agg(
             F.count("*").cast("int").alias("witnesses"),
-            F.median(shift).alias("shift"),
-            F.when(convincing, F.round(F.abs(F.median(score)), 6)).alias("strength"),
+            F.median(after.mean - before.mean).alias("shift"),
+            F.when(convincing, F.round(strength, 6)).alias("strength"),
         )
     )

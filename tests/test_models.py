@@ -172,6 +172,20 @@ def test_a_jump_is_found_although_the_longest_neighbour_does_not_overlap_it(raw)
     assert_rows(found, [("MOVED", f"{months[215]:%Y-%m}", 4)], tolerance=0.4)
 
 
+def test_a_step_is_told_from_a_drift_and_is_not_hidden_by_spikes(raw):
+    chance = np.random.default_rng(5)
+    days, steps = pd.date_range("2001-01-01", "2001-12-31"), np.arange(365)
+    weather = chance.normal(50, 8, 365)
+    faults = {"DRIFT": steps / 90, "MOVED": 5 * (days.month >= 6) + 150 * np.isin(steps, [40, 41, 100])}
+    rows = []
+    for station in [*faults, "A", "B", "C"]:
+        values = weather + chance.normal(0, 1, 365) + faults.get(station, 0)
+        rows += [row(station, day, 45, 7, dry_bulb=value) for day, value in zip(days, values)]
+    series = homogenization.homogenized_series(station_readings(raw(rows)))
+    found = series.dropna(subset="shift").select("station", "month", "shift")
+    assert_rows(found, [("MOVED", "2001-06", 5)], tolerance=0.5)
+
+
 def test_homogenizing_keeps_every_station_month(spark, data_dir):
     sql = f"""{WITH_READINGS} SELECT station, month, avg(dry_bulb) AS dry_bulb
         FROM stationed WHERE dry_bulb IS NOT NULL GROUP BY ALL"""
