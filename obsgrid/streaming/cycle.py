@@ -6,7 +6,7 @@ Of each path, only the last readable copy counts. Below `output` the job keeps:
 - `sums`: each copy's monthly totals per location;
 - `series`: one nested monthly series per location, over all copies;
 - `layers`: a scaled map layer per field;
-- `copies`: each copy that was taken in, with the batch of the one that it `replaced`;
+- `copies`: each readable copy, with the batch it was `taken_in` and that of the one it `replaced`;
 - `quarantine/batch=<number>`: what could not be read, and bad dates.
 
 The first two are versioned, so that a copy goes out in the same step as its successor comes in. They are laid
@@ -63,7 +63,7 @@ def analyse_arrivals(
             _refresh_series(f"{output}/series", sums, added, outdated, number, measures)
             _exchange(sums, added, outdated, number)
             _exchange(readings, means.location_readings(rows, measures, by), outdated, number)
-        write_batch(spark, taken, f"{output}/copies", number)
+        write_batch(spark, taken.selectExpr("*", f"{number}L as taken_in"), f"{output}/copies", number)
         points = means.mean_of_months(means.series_months(read_series(spark, output, request)), measures)
         write_table(heatmap_scale(heatmap_points(points)), f"{output}/layers", ["field"])
 
@@ -85,8 +85,8 @@ def read_series(spark: SparkSession, output: str, request: str = DEFAULT_REQUEST
 
 def read_copies(spark: SparkSession, output: str) -> DataFrame:
     """The `archive_path` and `batch` of each readable copy, and the batch of the copy that it `replaced`."""
-    copies = read_batches(spark, f"{output}/copies", "archive_path string, replaced long")
-    return copies.select("archive_path", "batch", "replaced")
+    copies = read_batches(spark, f"{output}/copies", "archive_path string, taken_in long, replaced long")
+    return copies.drop("batch").withColumnRenamed("taken_in", "batch")
 
 
 def _readable_copies(listing: DataFrame, quarantine: str, earlier: DataFrame) -> DataFrame:

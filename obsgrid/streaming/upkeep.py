@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from obsgrid.plans.publishing import current_reports
-from obsgrid.sources.batches import compact_batches
+from obsgrid.sources.batches import compact_batches, newest
 from obsgrid.streaming import cycle, summaries
 
 # Each table that grows by batches, with its fold and the partitions inside a batch.
@@ -15,6 +15,7 @@ _TABLES = {
     "sessions": (summaries.current_sessions, ()),
     "reports": (current_reports, ["month"]),
     "series": (cycle.current_series, ()),
+    "copies": (newest(["archive_path", "taken_in"]), ()),
 }
 
 
