@@ -16,6 +16,8 @@ from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.session import checkpoint, task_count
 
 ITEMS_PER_RECORD = 100_000
+# Fewer rows are not worth a task of their own.
+LEAST_RANGE_ROWS = 25_000
 
 # The sample from which the borders of ranges are taken, and how much of a text a border keeps.
 _SAMPLE_PER_RANGE = 50
@@ -66,7 +68,11 @@ def nest(
 
 
 def nest_in_order(
-    rows: DataFrame, keys: Sequence[str], name: str, per_record: int = ITEMS_PER_RECORD
+    rows: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    per_record: int = ITEMS_PER_RECORD,
+    least_range: int = LEAST_RANGE_ROWS,
 ) -> DataFrame:
     """Number each group's rows by their other columns and nest them, shuffling them once and without Python.
 
@@ -75,7 +81,7 @@ def nest_in_order(
     """
     order, in_range = rows.drop(*keys).columns, ["_range", *keys]
     seq = F.row_number().over(Window.partitionBy(*in_range).orderBy(*order)).cast("long")
-    numbered = _by_range(rows, keys, order, least_rows=-(-per_record // 4)).withColumn("seq", seq)
+    numbered = _by_range(rows, keys, order, least_range).withColumn("seq", seq)
     records = nest(numbered, in_range, name, per_record)
     records = checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
 

@@ -67,7 +67,7 @@ def test_rows_are_numbered_across_ranges(values, skewed):
 
 
 def test_nested_rows_are_numbered_across_records_and_ranges(values, skewed):
-    records = ordering.nest_in_order(values, ["key"], "items", per_record=70)
+    records = ordering.nest_in_order(values, ["key"], "items", per_record=70, least_range=10)
     expected = [(k, seq, v) for k, vs in groups(skewed).items() for seq, v in enumerate(vs, start=1)]
     assert_rows(ordering.unnest(records, "items"), expected)
     assert records.agg(F.max(F.size("items"))).first()[0] == 70
@@ -79,7 +79,7 @@ def test_nesting_shuffles_rows_once_without_python_and_cuts_only_large_groups(va
         return checkpoint(records)
 
     monkeypatch.setattr(ordering, "checkpoint", explained)
-    records = ordering.nest_in_order(values, ["key"], "items", per_record=600).collect()
+    records = ordering.nest_in_order(values, ["key"], "items", per_record=600, least_range=10).collect()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
     parts = brute.group(records, lambda record: record.key)
