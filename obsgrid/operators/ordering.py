@@ -81,10 +81,12 @@ def nest_in_order(
     """
     order, in_range = rows.drop(*keys).columns, ["_range", *keys]
     seq = F.row_number().over(Window.partitionBy(*in_range).orderBy(*order)).cast("long")
-    numbered = _by_range(rows, keys, order, least_range).withColumn("seq", seq)
-    records = nest(numbered, in_range, name, per_record)
-    records = checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
+    borders = _borders(rows, keys, least_range)
+    records = nest(_by_range(rows, keys, borders).withColumn("seq", seq), in_range, name, per_record)
+    if all(border.keys() <= set(keys) for border in borders):
+        return records.drop("_range")
 
+    records = checkpoint(records.withColumn("_record", F.monotonically_increasing_id()))
     in_group = Window.partitionBy(*keys).orderBy("_range")
     continued = records.withColumn("_size", F.size(name)).select(
         "_record",
@@ -113,38 +115,42 @@ def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return checkpoint(dealt.sortWithinPartitions(*keys, *order).drop("_origin").withColumns(places))
 
 
-def _by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int) -> DataFrame:
-    """The rows partitioned by `_range`, which counts the sampled quantiles that they reach.
+def _place(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """What rows are ranged by. The input partition comes last, so that identical rows can be split."""
+    return F.struct(*keys, *rows.drop(*keys).columns, F.spark_partition_id().alias("_origin")).alias("_place")
+
+
+def _borders(rows: DataFrame, keys: Sequence[str], least_range: int) -> list[dict]:
+    """Sampled quantiles of the rows' places, fewer than there are tasks. They only spread the work.
 
-    Being a column before the shuffle, it lets windows and groupings on it follow without another. There are
-    fewer quantiles than tasks, and they decide only how evenly the work is spread.
+    A group's first is cut back to its keys, and so to its start. Only groups of more than a range are split.
     """
     size = rows.count()
-    ranges = max(1, min(task_count(rows.sparkSession), size // least_rows))
+    if (ranges := min(task_count(rows.sparkSession), size // least_range)) < 2:
+        return []
     texts = {column: F.left(column, F.lit(_BORDER_CHARS)) for column, kind in rows.dtypes if kind == "string"}
-    place = F.struct(*keys, *order, F.spark_partition_id().alias("_origin")).alias("_place")
-    placed = rows.select("*", place, F.lit(0).alias("_range"))
-    if ranges > 1:
-        sample = rows.sample(min(1.0, _SAMPLE_PER_RANGE * ranges / size), seed=0).withColumns(texts)
-        quantiles = _quantiles(sample.select(place), keys, ranges)
-        borders = F.from_json(F.lit(json.dumps(quantiles)), ArrayType(placed.schema["_place"].dataType))
-        for bit in reversed(range(len(quantiles).bit_length())):
-            further = F.col("_range") + (1 << bit)
-            reached = F.get(borders, further - 1) <= F.col("_place")
-            placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-    return placed.drop("_place").repartitionById(ranges, "_range")
-
-
-def _quantiles(sample: DataFrame, keys: Sequence[str], ranges: int) -> list[dict]:
-    """A group's first quantile is moved to its start, so only groups of more than a range are cut."""
-    places = F.col("places")
+    sample = rows.sample(min(1.0, _SAMPLE_PER_RANGE * ranges / size), seed=0).withColumns(texts)
+    ordered = sample.select(_place(rows, keys)).agg(F.sort_array(F.collect_list("_place")).alias("places"))
     steps = F.sequence(F.lit(1), F.lit(ranges - 1))
-    picked = F.transform(steps, lambda step: F.get(places, (step / ranges * F.size(places)).cast("int")))
-    ordered = sample.agg(F.sort_array(F.collect_list("_place")).alias("places"))
+    picked = F.transform(steps, lambda step: F.get("places", (step / ranges * F.size("places")).cast("int")))
     quantiles = json.loads(ordered.select(F.to_json(F.array_compact(picked))).first()[0])
     groups = [{key: quantile.get(key) for key in keys} for quantile in quantiles]
     return [q if group == last else group for q, group, last in zip(quantiles, groups, [None, *groups])]
 
 
+def _by_range(rows: DataFrame, keys: Sequence[str], borders: list[dict]) -> DataFrame:
+    """The rows partitioned by `_range`, the count of the borders that they reach, found by bisection.
+
+    Being a column before the shuffle, it lets windows and groupings on it follow without another.
+    """
+    placed = rows.select("*", _place(rows, keys), F.lit(0).alias("_range"))
+    places = F.from_json(F.lit(json.dumps(borders)), ArrayType(placed.schema["_place"].dataType))
+    for bit in reversed(range(len(borders).bit_length())):
+        further = F.col("_range") + (1 << bit)
+        reached = F.get(places, further - 1) <= F.col("_place")
+        placed = placed.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
+    return placed.drop("_place").repartitionById(len(borders) + 1, "_range")
+
+
 def _total_in_earlier_ranges(keys: Sequence[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_size")
