@@ -5,6 +5,8 @@ Every job can be repeated, or run again after a stop, and leaves the same table.
 
 import zlib
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +38,19 @@ _PARTITIONS = ("data_year", "buckets", "bucket")
 class Layout(NamedTuple):
     """How published readings are laid out within a year.
 
-    A reissued file costs the rewriting of its bucket of stations, which holds about `bucket_bytes` of CSV
-    text. Reading a station costs about one row group in each file of its bucket, beyond its own rows.
+    A reissued file costs the rewriting of its bucket of stations, which holds up to about `bucket_bytes` of
+    CSV text. A smaller year still gets up to `few_buckets`, as far as it has a row group's worth for each.
+    Reading a station costs about one row group in each file of its bucket, beyond its own rows.
     """
 
     bucket_bytes: int = 2 << 30
     row_group_bytes: int = 8 << 20
+    few_buckets: int = 8
+
+    def buckets(self, year_bytes: int) -> int:
+        """How many buckets a year of that size gets."""
+        needed = -(-year_bytes // self.bucket_bytes)
+        return max(needed, min(self.few_buckets, year_bytes // self.row_group_bytes))
 
 
 def published_table(spark: SparkSession, output: str) -> VersionedTable:
@@ -185,9 +194,13 @@ def _raw_readings(rows: DataFrame) -> DataFrame:
 
 
 def _needed_buckets(readings: DataFrame, layout: Layout) -> dict[int, int]:
-    line_bytes = F.expr(f"octet_length(concat_ws('', {', '.join(CELLS)}))") + len(CELLS)
-    sizes = readings.groupBy("data_year").agg(F.sum(line_bytes)).collect()
-    return {year: -(-size // layout.bucket_bytes) for year, size in sizes}
+    """The cells are measured a few at a time, since Spark compiles no scan of over a hundred columns."""
+    measured = (
+        readings.selectExpr("data_year", f"octet_length(concat_ws('', {', '.join(cells)})) + {len(cells)} n")
+        for cells in batched(CELLS, 32)
+    )
+    sizes = reduce(DataFrame.union, measured).groupBy("data_year").sum("n").collect()
+    return {year: layout.buckets(size) for year, size in sizes}
 
 
 def _in_buckets(readings: DataFrame, counts: Mapping[int, int]) -> DataFrame:

@@ -106,7 +106,7 @@ def test_files_follow_the_bytes_of_a_year_and_not_the_input_tasks(spark, raw, tm
 def test_reading_a_station_skips_other_buckets_and_row_groups(spark, raw, tmp_path, capsys):
     chance = random.Random(3)
     rows = raw([row(f"S{n % 60:02}", rem=chance.randbytes(100).hex()) for n in range(6_000)])
-    publishing.publish_by_year(rows, str(tmp_path), publishing.Layout(1_200_000, row_group_bytes=50_000))
+    publishing.publish_by_year(rows, str(tmp_path), publishing.Layout(row_group_bytes=50_000, few_buckets=2))
     station = publishing.read_station(spark, str(tmp_path), "S17").select("station", "rem")
     (file,) = station.inputFiles()
     footer = pq.read_metadata(file)
