@@ -151,13 +151,13 @@ def _text_at(page: Outline, place: int) -> str:
         if other in inside:
             texts.append(text)
         elif not texts and not chosen.has_headline:
-            headline = [text] if box.tag == "h1" and _container(page, box) == chosen.parent else []
+            headline = [text] if box.tag == "h1" and _stands_beside(page, box, chosen) else []
     return "\n".join(headline + texts) if texts else ""
 
 
-def _container(page: Outline, box: Box) -> int:
-    around = page.boxes[box.parent]
-    return around.parent if around.tag in ("header", "hgroup") else box.parent
+def _stands_beside(page: Outline, headline: Box, container: Box) -> bool:
+    """A headline may have a box of its own, except directly in the body, where it names the site."""
+    return container.parent in (headline.parent, page.boxes[headline.parent].parent or None)
 
 
 def _host() -> Column:

@@ -11,9 +11,10 @@ from html import unescape
 
 # Elements that can hold a whole article, and the others that begin a new block of text.
 CONTAINERS = {"article", "body", "center", "div", "form", "main", "section", "td"}
-_BLOCKS = CONTAINERS | set(
-    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 h2 h3 h4 "
-    "h5 h6 header hgroup li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = CONTAINERS | _HEADINGS | set(
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header "
+    "hgroup li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _BREAKS = {"br", "hr"}
 _IGNORED = set("area base body col embed head html img input link meta param source track wbr".split())
@@ -27,10 +28,10 @@ _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # A class like 'has-sidebar' or 'tag-social' does not say what its element is.
@@ -108,14 +109,14 @@ class Outline:
                 self._close(inner)
         _, place, is_muted = self._open[-1]
         around = self.boxes[place]
-        names, words, is_hidden = _described(attributes)
+        names, words, is_hidden = _described(tag, attributes)
         marks = _FURNITURE_WORDS & words | _FURNITURE_TAGS & {tag}
-        if around.in_article or around.sounds_like_content:
+        in_article = around.in_article or around.tag == "article"
+        if in_article or around.sounds_like_content:
             # Here a header holds the article's own title.
             marks.discard("header")
         if tag in _BLOCKS:
             is_content = tag in _CONTENT_WORDS or not words.isdisjoint(_CONTENT_WORDS)
-            in_article = around.in_article or around.tag == "article"
             is_headline = tag in ("h1", "main")
             self.boxes.append(Box(tag, place, names, bool(marks), is_content, in_article, is_headline))
             place = len(self.boxes) - 1
@@ -139,31 +140,42 @@ class Outline:
                 break
 
     def _settle_furniture(self) -> None:
-        """Lists of bare links are menus too. What wraps most of the page is none, whatever it is called."""
-        for box in self.boxes[:0:-1]:
-            around = self.boxes[box.parent]
+        """Lists of bare links are menus too. A box with most of the text can be a wrapper, despite its name.
+
+        It is one if it holds the headline, is a form around nearly everything, or sounds like content on a
+        page that would else have none.
+        """
+        marked_chars = [0] * len(self.boxes)
+        for place in range(len(self.boxes) - 1, 0, -1):
+            around = self.boxes[(box := self.boxes[place]).parent]
             around.plain_chars += box.plain_chars
             around.has_headline |= box.has_headline
+            marked_chars[box.parent] += box.plain_chars if box.is_furniture else marked_chars[place]
             if not box.is_furniture:
                 around.link_chars += box.link_chars
                 around.links += box.links
+        is_all_marked = marked_chars[0] == self.boxes[0].plain_chars
         for box in self.boxes[1:]:
             share = box.plain_chars / max(1, self.boxes[0].plain_chars)
-            is_wrapper = (box.has_headline and share > 0.5) or (box.tag == "form" and share > 0.9)
+            is_wrapper = share > 0.5 and (box.has_headline or (box.sounds_like_content and is_all_marked))
+            is_wrapper |= share > 0.9 and box.tag == "form"
             is_menu = box.links >= 3 and box.link_chars > 9 * max(0, box.plain_chars - 3 * box.links)
-            is_menu &= not box.has_headline and box.tag != "p"
-            inherited = self.boxes[box.parent].is_furniture
-            box.is_furniture = inherited or is_menu or (box.is_furniture and not is_wrapper)
+            is_own = (is_menu and not box.has_headline) or (box.is_furniture and not is_wrapper)
+            box.is_furniture = is_own or self.boxes[box.parent].is_furniture
 
 
-def _described(attributes: str) -> tuple[tuple[str, ...], set[str], bool]:
+def _described(tag: str, attributes: str) -> tuple[tuple[str, ...], set[str], bool]:
     """An element's classes or else its id, the words that say what it is, and whether it is hidden."""
     if not attributes:
         return (), set(), False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if tag in _HEADINGS:
+        # A heading's id is made from its own words.
+        values.pop("id", None)
     labels = " ".join(values.get(name, "") for name in ("class", "id", "itemprop", "role")).split()
     words = _WORD.findall(" ".join(label for label in labels if not label.startswith(_MODIFIERS)))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden |= bool(_INVISIBLE.search(values.get("style", "")))
     names = values.get("class", "").split() or values.get("id", "").split()
     return tuple(names), set(map(str.lower, words)), is_hidden
 

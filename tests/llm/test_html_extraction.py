@@ -25,6 +25,10 @@ TEMPLATES = {
         <form><p>{noise}</p></form></div></div><div class="right-sidebar"><p>{noise}</p></div></div>""",
     "tables": """<FORM><TABLE><TR><TD><UL>{menu}</UL><TD class="c{n}"><H1>{title}</H1>{body}
         <TR><TD class=footer>{noise}</TABLE></FORM>""",
+    "opaque": """<div><h1>The site</h1></div><div class="w"><div class="h"><h1 id="social">{title}</h1></div>
+        <div class="b">{body}<div aria-hidden="true">{noise}</div></div></div><div>{noise}</div>""",
+    "misnamed": """<div class="content-sidebar-wrap"><article class="post comments-open"><h2>{title}</h2>
+        {body}<ins class="adsbygoogle">{noise}</ins></article><ol class="commentlist"><li>{noise}</ol>""",
     "unclosed": """<div class="menu"><ul>{menu}</ul><div id="story"><h1>{title}</h1>{body}<script>a = "<p>""",
 }
 
