@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from obsgrid.llm import arrays
+from obsgrid.llm.frames import settle
 from obsgrid.session import task_count
 
 
@@ -103,4 +104,4 @@ def relayed(
     answers = relayed(in_relays.applyInArrow(pass_on, requests.schema), counts, keys_of, onward, answer)
     packed = answers.drop("block", "shard").columns
     by_relay = grouped(answers.withColumn("range", F.expr(f"shard div {route.fan}")), "block", "range")
-    return in_relays.cogroup(by_relay).applyInArrow(pass_back, answers.schema)
+    return settle(in_relays.cogroup(by_relay).applyInArrow(pass_back, answers.schema))
