@@ -2,8 +2,11 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from obsgrid import cli
 from obsgrid.plans.repair import repair_archives
 from obsgrid.sources.downloads import Network
 from obsgrid.sources.repacking import repack
@@ -87,6 +90,17 @@ def test_a_source_that_is_down_or_has_a_wrong_checksum_stops_no_other(host, repa
     assert brute.entries((tmp_path / "landing/only/2002.zip").read_bytes()) == entries
 
 
+def test_the_command_repairs_from_a_mounted_host_without_ranges_or_checksums(spark, tmp_path, capsys):
+    source, content = tmp_path / "a.csv", random.Random(2).randbytes(20 << 20)
+    source.write_bytes(content)
+    (tmp_path / "2002.zip").write_bytes(zip_of(("a.csv", content[:1_000])))
+    pq.write_table(pa.table({"url": [source.as_uri()], "data_year": [2002]}), tmp_path / "manifest")
+    folders = [f"{tmp_path}/{name}" for name in ("*.zip", "manifest", "records")]
+    assert cli.main(["repair", *folders, "--allow-scheme", "file", "--connections", "1"]) == 0
+    assert capsys.readouterr().out == "completed: 1 members\n"
+    assert brute.entries((tmp_path / "2002.zip").read_bytes()) == [("a.csv", content)]
+
+
 def test_a_patch_can_be_repeated_but_never_spoils_a_zip_that_has_changed(spark, tmp_path):
     zips = {"cut": ("a.csv", b"head"), "other": ("a.csv", b"HEAD"), "renamed": ("b.csv", b"head")}
     for name, entry in zips.items():
