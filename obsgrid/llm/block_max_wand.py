@@ -1,16 +1,18 @@
 """Block-max WAND (Ding and Suel, 2011) over one shard, for a batch of queries at once.
 
-Each query keeps its best documents so far, and the score of the last of them is its threshold. Posting lists
-are cut into blocks at the same documents, and the cursors of all queries move through them together:
+Each query keeps its best documents so far. Its threshold is the score of the last of them, or a floor that
+other shards have already reached. Posting lists are cut into blocks at the same documents, and the cursors of
+all queries move through them together:
 
 1. A query skips a block if the block maxima of its terms add up to less than its threshold.
 2. Otherwise it reads its short lists. A document is a pivot if what they give it, plus the block maxima of
    the long lists, reaches the threshold.
-3. Long lists are read only for queries and documents with a pivot. What still reaches the threshold enters
-   the best documents, and raises it.
+3. Only queries with a pivot read the long lists, in single precision and with a margin for its rounding.
+4. Documents that may still reach the threshold are scored exactly. Those that do so enter the best documents,
+   and raise it.
 
-Impacts are whole numbers held in doubles, so sums are exact in any order: no bound fails by rounding, and
-equal documents tie in every shard.
+Impacts are whole numbers held in doubles, so exact sums are the same in any order: no bound fails by rounding,
+and equal documents tie in every shard.
 """
 
 from collections.abc import Iterable
@@ -25,8 +27,8 @@ from obsgrid.llm import arrays
 _LONG_SHARE = 1 / 500
 # It must also name one in so many documents, which bounds the matrix by the size of the block.
 _SPARSEST_ROW = 32
-_TERMS_AT_ONCE = 1 << 17
-_QUERIES_AT_ONCE = 512
+_TERMS_AT_ONCE = 1 << 16
+_QUERIES_AT_ONCE = 256
 
 
 class Block(NamedTuple):
@@ -42,14 +44,15 @@ class Block(NamedTuple):
 class TopHits:
     """The `k` best `scores` and `doc_ids` of each query. A score of 0 marks a free place."""
 
-    def __init__(self, n_queries: int, k: int) -> None:
-        self.scores = np.zeros((n_queries, k))
-        self.doc_ids = np.zeros((n_queries, k), np.int64)
-        self.fully_scored = 0
+    def __init__(self, floors: np.ndarray, k: int) -> None:
+        self._floors = np.maximum(floors, 1)
+        self.scores = np.zeros((len(floors), k))
+        self.doc_ids = np.zeros((len(floors), k), np.int64)
+        self.roughly_scored = self.fully_scored = 0
 
     def thresholds(self, queries: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The least score that can still enter; a tie does so with a smaller id."""
-        return np.maximum(self.scores[queries, -1], 1)
+        return np.maximum(self.scores[queries, -1], self._floors[queries])
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in a table of full scores, with a row per query and a column per document."""
@@ -68,66 +71,90 @@ class TopHits:
         self.scores[queries], self.doc_ids[queries] = all_scores[best], all_ids[best]
 
 
-def top_hits(blocks: Iterable[Block], terms: np.ndarray, offsets: np.ndarray, k: int) -> TopHits:
-    """The best documents of each query, whose distinct terms are numbered as in the blocks."""
-    hits = TopHits(len(offsets) - 1, k)
+def top_hits(
+    blocks: Iterable[Block], terms: np.ndarray, offsets: np.ndarray, k: int, floors: np.ndarray | None = None
+) -> TopHits:
+    """The best documents that reach each query's floor. Its distinct terms are numbered as in the blocks."""
+    hits = TopHits(np.zeros(len(offsets) - 1) if floors is None else floors, k)
     askers, query_sizes = np.bincount(terms), np.diff(offsets)
     for block in blocks:
         # List 0 is empty, and stands for every term that the block lacks.
         list_of = np.zeros(len(askers), np.int64)
         list_of[block.terms] = np.arange(1, len(block.terms) + 1)
-        term_lists = list_of.take(terms)
+        asked = list_of[terms]
         maxima = np.append(0, np.maximum.reduceat(block.impacts, block.offsets[:-1]))
-        live = np.flatnonzero(arrays.row_sums(maxima.take(term_lists), offsets) >= hits.thresholds())
+        is_live = arrays.row_sums(maxima[asked], offsets) >= hits.thresholds()
+        live, asked = np.flatnonzero(is_live), asked[np.repeat(is_live, query_sizes)]
+        sizes, borders = query_sizes[live], arrays.offsets_of(query_sizes[live])
         lists = _Lists(block, maxima, askers[block.terms] / max(1, len(live)))
-        weights = np.maximum(query_sizes[live], _TERMS_AT_ONCE // _QUERIES_AT_ONCE)
-        for some in arrays.slices(weights, _TERMS_AT_ONCE):
-            queries, sizes = live[some], query_sizes[live[some]]
-            asked = term_lists.take(arrays.ranges(offsets[queries], sizes))
-            scores, wanted = lists.read_short(asked, sizes), lists.long_wanted(asked, sizes)
-            pivots = scores >= (hits.thresholds(queries) - wanted @ lists.long_maxima)[:, None]
-            rows, columns = _where(pivots.any(axis=1)), _where(pivots.any(axis=0))
-            full = wanted[rows] @ lists.long_impacts[:, columns]
-            full += scores[rows][:, columns]
-            hits.offer(queries[rows], block.doc_ids[columns], full)
+        for some in arrays.slices(np.maximum(sizes, _TERMS_AT_ONCE // _QUERIES_AT_ONCE), _TERMS_AT_ONCE):
+            theirs = asked[borders[some.start] : borders[some.stop]]
+            _search_block(hits, live[some], lists, theirs, sizes[some])
     return hits
 
 
+def _search_block(
+    hits: TopHits, queries: np.ndarray, lists: "_Lists", asked: np.ndarray, query_sizes: np.ndarray
+) -> None:
+    """Steps 2 to 4 for some queries, which have `asked` for these of a block's lists."""
+    k, least = hits.scores.shape[1], hits.thresholds(queries)
+    partial = lists.read_short(asked, query_sizes)
+    headroom = arrays.row_sums(lists.long_maxima[asked], arrays.offsets_of(query_sizes))
+    has_pivot = partial.max(axis=1) + headroom >= least
+    rows = np.flatnonzero(has_pivot)
+    wanted = lists.long_wanted(asked[np.repeat(has_pivot, query_sizes)], query_sizes[rows])
+    rough = wanted @ lists.rough_impacts
+    rough += partial[rows].astype(np.float32)
+    hits.roughly_scored += rough.size
+
+    close = np.flatnonzero(rough.max(axis=1) >= least[rows] * lists.margin)
+    if not len(close):
+        return
+    rows, wanted, rough = rows[close], wanted[close], rough[close]
+    least = least[rows]
+    if rough.shape[1] > k:
+        least = np.maximum(least, np.partition(rough, -k)[:, -k].astype(np.float64) * lists.margin)
+    columns = np.flatnonzero((rough >= (least * lists.margin)[:, None]).any(axis=0))
+    full = wanted @ lists.long_impacts[columns].T + partial[np.ix_(rows, columns)]
+    hits.offer(queries[rows], lists.doc_ids[columns], full)
+
+
 class _Lists:
-    """A block's lists: the short ones as postings, the long ones as rows of a table whose row 0 is empty."""
+    """A block's lists: the short ones as postings, the long ones in a table in which number 0 is empty.
+
+    Of a rough score and the exact one, each is at least `margin` times the other.
+    """
 
     def __init__(self, block: Block, maxima: np.ndarray, demand: np.ndarray) -> None:
-        self._block, self._places = block, block.places.astype(np.min_scalar_type(len(block.doc_ids)))
+        self.doc_ids, self._impacts = block.doc_ids, block.impacts
+        self._places = block.places.astype(np.min_scalar_type(len(block.doc_ids)))
         self._starts, sizes = np.append(0, block.offsets[:-1]), np.diff(block.offsets, prepend=0)
         pairs = sizes * np.append(0, demand) / len(block.doc_ids)
         is_long = (pairs >= _LONG_SHARE) & (sizes >= len(block.doc_ids) / _SPARSEST_ROW)
-        self._short_sizes, self._long_rows = sizes * ~is_long, np.cumsum(is_long) * is_long
-        self.long_maxima = np.append(0, maxima[is_long])
+        self._short_sizes, self._long_numbers = sizes * ~is_long, np.cumsum(is_long) * is_long
+        self.long_maxima = maxima * is_long
         postings = arrays.ranges(self._starts[is_long], sizes[is_long])
-        rows = np.repeat(self._long_rows[is_long], sizes[is_long])
-        self.long_impacts = np.zeros((len(self.long_maxima), len(block.doc_ids)))
-        self.long_impacts[rows, block.places[postings]] = block.impacts[postings]
+        numbers = np.repeat(self._long_numbers[is_long], sizes[is_long])
+        self.long_impacts = np.zeros((len(block.doc_ids), 1 + np.count_nonzero(is_long)))
+        self.long_impacts[block.places[postings], numbers] = block.impacts[postings]
+        self.rough_impacts = self.long_impacts.astype(np.float32).T
+        self.margin = max(0.0, 1 - (len(self.rough_impacts) + 2) * float(np.finfo(np.float32).eps))
 
     def read_short(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
         """What the short ones among each query's lists give each document, with a row per query."""
-        n_queries, n_docs = len(query_sizes), len(self._block.doc_ids)
+        n_queries, n_docs = len(query_sizes), len(self.doc_ids)
         sizes = self._short_sizes[asked]
         totals = arrays.row_sums(sizes, arrays.offsets_of(query_sizes))
         short = np.flatnonzero(sizes > 0)
         postings = arrays.ranges(self._starts[asked[short]], sizes[short])
         cells = np.repeat(np.arange(n_queries) * n_docs, totals)
         cells += self._places[postings]
-        return np.bincount(cells, self._block.impacts[postings], n_queries * n_docs).reshape(-1, n_docs)
+        return np.bincount(cells, self._impacts[postings], n_queries * n_docs).reshape(-1, n_docs)
 
     def long_wanted(self, asked: np.ndarray, query_sizes: np.ndarray) -> np.ndarray:
         """A row per query, with 1 for each long one among its lists."""
-        wanted = np.zeros((len(query_sizes), len(self.long_maxima)))
-        cells = np.repeat(np.arange(len(query_sizes)) * len(self.long_maxima), query_sizes)
-        cells += self._long_rows.take(asked)
+        wanted = np.zeros((len(query_sizes), len(self.rough_impacts)), np.float32)
+        cells = np.repeat(np.arange(len(query_sizes)) * len(self.rough_impacts), query_sizes)
+        cells += self._long_numbers[asked]
         wanted.reshape(-1)[cells] = 1
         return wanted
-
-
-def _where(chosen: np.ndarray) -> np.ndarray | slice:
-    """An index for the chosen places, which copies nothing if all are."""
-    return slice(None) if chosen.all() else np.flatnonzero(chosen)

@@ -5,24 +5,29 @@ into batches, and each batch is run against each shard by block-max WAND. All sh
 count, mean length and document frequencies of the whole corpus, so the best of their results are exactly the
 best of the corpus.
 
+A few pilot shards are searched first. The k-th score that a query reaches there is the floor from which all
+other shards start, so they skip more and return only the documents that can still make the list.
+
 Terms are lower-case words, told apart by a 64-bit hash.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsgrid.llm import arrays
 from obsgrid.llm.block_max_wand import Block, top_hits
 from obsgrid.llm.frames import settle, valid_text
-from obsgrid.llm.tokens import hashed_tokens
+from obsgrid.llm.tokens import split_tokens
 
-_SPLIT_BYTES = 2 << 20
+_SPLIT_BYTES = 1 << 20
 _BLOCK_WORDS = 1 << 20
 _IMPACT_UNIT = 2.0**-30
 
@@ -30,8 +35,8 @@ _IMPACT_UNIT = 2.0**-30
 _SHARD = """n_docs long, n_words long, terms array<long>, doc_counts array<int>, blocks array<struct<
     doc_ids: array<long>, lengths: array<long>, lists: binary, sizes: binary, places: binary, counts: binary
 >>"""
-_QUERY = "struct<query_id: long, text_hash: long>"
-_BATCH = f"queries array<{_QUERY}>, query_terms array<long>, asked array<binary>"
+_BATCH = "queries array<long>, query_terms array<long>, asked array<binary>"
+_HIT = "batch long, slot int, query_id long, doc_id long, score double"
 
 
 class _Scoring(NamedTuple):
@@ -78,16 +83,34 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    n_shards, n_docs, n_words = index.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).first()
     scoring = _Scoring(k, k1, b, n_docs or 0, n_words / n_docs if n_words else 1.0)
     batches = _with_doc_counts(_query_batches(queries, batch_bytes), index)
-
+    n_batches = max(1, batches.count())
+
+    # With the root of all shards as pilots, they return about as many hits as the others do.
+    n_pilots = max(1, math.isqrt(n_shards))
+    is_pilot = F.xxhash64("n_words", F.col("blocks")[0]["doc_ids"]) % n_pilots == 0
+    pilots = settle(index.where(is_pilot).repartition(n_pilots))
+    unbounded = batches.withColumn("floors", F.lit(None).cast("array<struct<slot: int, score: double>>"))
+    first_hits = settle(_ranked(_hits(pilots, unbounded, scoring), k))
+    floors = F.collect_list(F.struct("slot", "score")).alias("floors")
+    reached = first_hits.where(F.col("rank") == k).groupBy("batch").agg(floors)
+    bounded = settle(batches.join(reached, "batch", "left").repartition(n_batches))
+    hits = first_hits.drop("rank").union(_hits(index.where(~is_pilot), bounded, scoring))
+    return _ranked(hits, k).select("query_id", "rank", "doc_id", "score")
+
+
+def _hits(shards: DataFrame, batches: DataFrame, scoring: _Scoring) -> DataFrame:
+    """Each shard's best documents for each query, which goes by its `batch` and its `slot` in that."""
     # One task per pair of partitions reads both from storage, so neither side is copied or broadcast.
-    pairs = index.select("terms", "blocks").hint("shuffle_replicate_nl").join(batches)
-    hits = pairs.mapInArrow(partial(_search_shards, scoring), f"query {_QUERY}, doc_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    ranked = hits.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("query.query_id", "rank", "doc_id", "score")
+    pairs = shards.select("terms", "blocks").hint("shuffle_replicate_nl").join(batches)
+    return pairs.mapInArrow(partial(_search_shards, scoring), _HIT)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("batch", "slot").orderBy(F.desc("score"), "doc_id"))
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _query_batches(queries: DataFrame, batch_bytes: int) -> DataFrame:
@@ -99,17 +122,16 @@ def _query_batches(queries: DataFrame, batch_bytes: int) -> DataFrame:
         for batch in arrays.text_batches(batches, 2 * batch_bytes):
             texts = batch["text"]
             parts = [_postings(texts[some]) for some in arrays.text_slices(texts, _SPLIT_BYTES)]
-            terms = np.unique(np.concatenate([part.terms for part in parts]))
+            terms = _all_terms(parts)
             asked = []
             for part in parts:
                 numbers = np.repeat(np.searchsorted(terms, part.terms), part.sizes)
                 offsets = arrays.offsets_of(np.bincount(part.places, minlength=len(part.lengths)))
                 asked.append(arrays.pack(numbers[np.argsort(part.places, kind="stable")], offsets))
-            columns = [batch["query"], terms, pa.concat_arrays(asked)]
+            columns = [batch["query_id"], terms, pa.concat_arrays(asked)]
             yield pa.record_batch(list(map(arrays.list_column, columns)), ["queries", "query_terms", "asked"])
 
-    keyed = rows.select(F.struct("query_id", F.xxhash64("text").alias("text_hash")).alias("query"), "text")
-    bundled = keyed.repartition(1 + (size or 0) // batch_bytes).mapInArrow(bundle, _BATCH)
+    bundled = rows.repartition(1 + (size or 0) // batch_bytes).mapInArrow(bundle, _BATCH)
     return settle(bundled.withColumn("batch", F.monotonically_increasing_id()))
 
 
@@ -121,7 +143,7 @@ def _with_doc_counts(batches: DataFrame, index: DataFrame) -> DataFrame:
     counted = asked.join(totals.hint("shuffle_hash"), "term", "left").fillna(0, "docs")
     in_order = F.sort_array(F.collect_list(F.struct("term", "docs")))["docs"]
     listed = counted.groupBy("batch").agg(in_order.alias("query_doc_counts"))
-    return settle(batches.join(listed, "batch").drop("batch").repartition(max(1, batches.count())))
+    return settle(batches.join(listed, "batch").repartition(max(1, batches.count())))
 
 
 class _Postings(NamedTuple):
@@ -135,61 +157,79 @@ class _Postings(NamedTuple):
 
 
 def _postings(texts: pa.Array) -> _Postings:
-    words, offsets = hashed_tokens(texts, marks=False)
-    # Arrow would keep what it used for the tokens, where the sorts below cannot reuse it.
-    pa.default_memory_pool().release_unused()
-    terms, numbers = np.unique(words.view(np.int64), return_inverse=True)
-    keys, counts = np.unique(numbers * len(texts) + arrays.owners(offsets), return_counts=True)
+    words, offsets = split_tokens(texts, marks=False)
+    words = words.dictionary_encode()
+    spellings = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+    keys = numbers[words.indices.to_numpy()] * len(texts) + arrays.owners(offsets)
+    keys, counts = np.unique(keys, return_counts=True)
     lists, places = np.divmod(keys, len(texts))
+    places, counts = places.astype(np.int32), counts.astype(np.int32)
     return _Postings(terms, np.bincount(lists), places, counts, np.diff(offsets))
 
 
-def _arrange_blocks(texts: pa.Array, block_docs: int) -> list[np.ndarray]:
+def _commonest_words(found: _Postings) -> np.ndarray:
+    """A tag of 20 bits for the commonest word of each text."""
+    commonest = np.zeros(len(found.lengths), np.int64)
+    tagged = found.counts.astype(np.int64) << 20 | np.repeat(arrays.scrambled(found.terms, 20), found.sizes)
+    np.maximum.at(commonest, found.places, tagged)
+    return commonest & (1 << 20) - 1
+
+
+def _arrange_blocks(lengths: np.ndarray, commonest: np.ndarray, block_docs: int) -> list[np.ndarray]:
     """The rows of each block, in the order in which the blocks are searched.
 
     Texts with the same commonest word and a like length share a block, which keeps its maxima low. Blocks
     of long texts come first, since they match the most words and so raise the thresholds early.
     """
-    lengths, commonest = np.zeros((2, len(texts)), np.int64)
-    for some in arrays.text_slices(texts, _SPLIT_BYTES):
-        found = _postings(texts[some])
-        lengths[some] = found.lengths
-        tagged = found.counts << 20 | np.repeat(arrays.scrambled(found.terms, 20), found.sizes)
-        np.maximum.at(commonest[some], found.places, tagged)
-    _, kinds, kind_sizes = np.unique(commonest & (1 << 20) - 1, return_inverse=True, return_counts=True)
+    _, kinds, kind_sizes = np.unique(commonest, return_inverse=True, return_counts=True)
     order = np.lexsort([-lengths, kinds, -kind_sizes[kinds]])
     weights = np.maximum(lengths[order], _BLOCK_WORDS // block_docs)
     blocks = [order[some] for some in arrays.slices(weights, _BLOCK_WORDS)]
     return sorted(blocks, key=lambda rows: -lengths[rows].mean())
 
 
+def _all_terms(parts: list[_Postings]) -> np.ndarray:
+    terms = np.sort(np.concatenate([part.terms for part in parts]))
+    return terms[arrays.runs(terms)[:-1]]
+
+
 def _index_shard(batch: pa.RecordBatch, block_docs: int) -> pa.RecordBatch:
-    blocks, block_terms, block_sizes, n_words = [], [], [], 0
-    for rows in _arrange_blocks(batch["text"], block_docs):
-        found = _postings(batch["text"].take(rows))
-        n_words += int(found.lengths.sum())
-        block_terms.append(found.terms)
-        block_sizes.append(found.sizes.astype(np.int32))
+    """Tokenise the texts once, a slice at a time, and deal their postings out to blocks."""
+    slices = list(arrays.text_slices(batch["text"], _SPLIT_BYTES))
+    parts = [_postings(batch["text"][some]) for some in slices]
+    arrays.release_memory()
+    terms, lengths = _all_terms(parts), np.concatenate([part.lengths for part in parts])
+    layout = _arrange_blocks(lengths, np.concatenate(list(map(_commonest_words, parts))), block_docs)
+    numbers = [np.repeat(np.searchsorted(terms, part.terms).astype(np.int32), part.sizes) for part in parts]
+    numbers, counts = np.concatenate(numbers), np.concatenate([part.counts for part in parts])
+    holders = np.concatenate([part.places + some.start for part, some in zip(parts, slices, strict=True)])
+    del parts
+
+    block_of, place_of = np.zeros(len(batch), np.min_scalar_type(len(layout))), np.zeros(len(batch), np.int64)
+    for number, rows in enumerate(layout):
+        block_of[rows], place_of[rows] = number, np.arange(len(rows))
+    homes = block_of[holders]
+    ends = np.bincount(homes, minlength=len(layout)).cumsum()
+    dealt = np.split(np.argsort(homes, kind="stable"), ends[:-1])
+    blocks = []
+    for rows, own in zip(layout, dealt, strict=True):
+        own = own[np.argsort(numbers[own], kind="stable")]
+        offsets = arrays.runs(numbers[own])
         blocks.append({
             "doc_ids": arrays.list_column(batch["doc_id"].take(rows)),
-            "lengths": arrays.list_column(found.lengths),
-            "lists": None,
-            "sizes": arrays.pack(found.sizes),
-            "places": arrays.pack(found.places),
-            "counts": arrays.pack(found.counts),
+            "lengths": arrays.list_column(lengths[rows]),
+            "lists": arrays.pack(np.diff(numbers[own[offsets[:-1]]], prepend=0)),
+            "sizes": arrays.pack(np.diff(offsets)),
+            "places": arrays.pack(place_of[holders[own]]),
+            "counts": arrays.pack(counts[own]),
         })
-    terms = np.sort(np.concatenate(block_terms))
-    terms = terms[arrays.runs(terms)[:-1]]
-    doc_counts = np.zeros(len(terms), np.int32)
-    for block, own_terms, sizes in zip(blocks, block_terms, block_sizes, strict=True):
-        numbers = np.searchsorted(terms, own_terms)
-        doc_counts[numbers] += sizes
-        block["lists"] = arrays.pack(np.diff(numbers, prepend=0))
     return pa.record_batch({
         "n_docs": [len(batch)],
-        "n_words": [n_words],
+        "n_words": [int(lengths.sum())],
         "terms": arrays.list_column(terms),
-        "doc_counts": arrays.list_column(doc_counts),
+        "doc_counts": arrays.list_column(np.bincount(numbers).astype(np.int32)),
         "blocks": arrays.list_column(pa.concat_batches(map(pa.record_batch, blocks)).to_struct_array()),
     })
 
@@ -217,10 +257,17 @@ def _scored_blocks(pair: pa.RecordBatch, scoring: _Scoring) -> Iterator[Block]:
 
 def _search_shards(scoring: _Scoring, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pair in arrays.single_rows(pairs):
-        hits = top_hits(_scored_blocks(pair, scoring), *arrays.unpack(pair["asked"].flatten()), scoring.k)
+        queries, reached = pair["queries"].flatten(), pair["floors"].flatten()
+        floors = np.zeros(len(queries))
+        floors[reached.field("slot").to_numpy()] = reached.field("score").to_numpy() / _IMPACT_UNIT
+        asked = arrays.unpack(pair["asked"].flatten())
+        hits = top_hits(_scored_blocks(pair, scoring), *asked, scoring.k, floors)
         found = hits.scores > 0
+        slots = np.nonzero(found)[0].astype(np.int32)
         yield pa.record_batch({
-            "query": pair["queries"].flatten().take(np.nonzero(found)[0]),
+            "batch": pa.repeat(pair["batch"][0], len(slots)),
+            "slot": slots,
+            "query_id": queries.take(slots),
             "doc_id": hits.doc_ids[found],
             "score": hits.scores[found] * _IMPACT_UNIT,
         })

@@ -56,7 +56,35 @@ def test_blocks_that_cannot_beat_the_threshold_are_not_scored():
     assert hits.doc_ids.tolist() == [[30, 31]] and hits.fully_scored == 16
 
 
+def test_a_floor_from_other_shards_skips_blocks_but_keeps_ties():
+    term, places = np.array([0]), np.arange(4)
+    weak, tied = (Block(places + n, term, np.array([0, 4]), places, places + float(n)) for n in (1, 6))
+    hits = top_hits([weak, tied], term, np.array([0, 1]), k=3, floors=np.array([9.0]))
+    assert hits.doc_ids[hits.scores > 0].tolist() == [9]
+    assert (hits.roughly_scored, hits.fully_scored) == (4, 1)
+
+
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    n_terms, n_docs = 300, 64
+    impacts = 2.0**33 + np.random.default_rng(4).integers(0, 2000, (3, n_terms, n_docs))
+    terms, places = np.arange(n_terms), np.tile(np.arange(n_docs), n_terms)
+    doc_ids, offsets = np.arange(n_docs), np.arange(n_terms + 1) * n_docs
+    blocks = [Block(doc_ids + n * n_docs, terms, offsets, places, impacts[n].ravel()) for n in range(3)]
+    scores = impacts.sum(axis=1).ravel()
+    best = np.argsort(-scores, kind="stable")[:5]
+    for floor in (0, scores[best[-1]]):
+        hits = top_hits(blocks, terms, np.array([0, n_terms]), k=5, floors=np.array([floor]))
+        assert hits.doc_ids[0].tolist() == best.tolist() and hits.scores[0].tolist() == scores[best].tolist()
+
+
 def test_nothing_is_found_without_documents_or_queries(spark, no_docs):
     some = documents(spark, [(1, "word")])
     assert search(build_index(no_docs), as_queries(some)).collect() == []
     assert search(build_index(some), as_queries(no_docs)).collect() == []
+
+
+def test_shards_without_any_word_are_indexed_and_match_nothing(spark):
+    wordless = documents(spark, [(1, None), (2, ""), (3, "?!")])
+    index = build_index(wordless)
+    assert index.groupBy().sum("n_docs", "n_words").first() == (3, 0)
+    assert search(index, as_queries(documents(spark, [(1, "word"), (2, None)]))).collect() == []
