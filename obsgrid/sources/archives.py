@@ -5,6 +5,9 @@ Opening archives gives a table of members: a table of files with the name of eac
 '*.csv' entries; of equal names the last stored counts. Every row tells how many `entries` its archive
 has. An archive without data members gives one row with a null `member`. So does one with any damaged
 entry, along with an `error`.
+
+So an archive is verified before any member is handed on. What that inflates is kept for the members, up to a
+budget of memory; only the members beyond it are inflated a second time.
 """
 
 import hashlib
@@ -12,7 +15,7 @@ import io
 import lzma
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import BinaryIO, NamedTuple
@@ -72,11 +75,13 @@ class Unpacking(NamedTuple):
 
     With the name of a `hashlib` algorithm, each row also has the `byte_count` and `digest` of its whole
     member. Without a `cutting`, a member is one row without content, which has its `entry_no` instead.
+    A task keeps at most `held_bytes` of an archive's verified members; the rows do not depend on that.
     """
 
     suffix: str = ".csv"
     digest: str | None = None
     cutting: Cutting | None = Cutting()
+    held_bytes: int = 64 << 20
 
 
 def open_archives(archives: DataFrame, how: Unpacking = Unpacking()) -> DataFrame:
@@ -199,14 +204,14 @@ def _expand(
 def _members_in_memory(how: Unpacking, content: bytes) -> Iterable[dict]:
     try:
         archive = ZipFile(io.BytesIO(content))
-        _verify(archive, archive.infolist())
+        held = _verify(archive, archive.infolist(), how)
     except DAMAGE as error:
         return [{"error": repr(error)}]
-    return _members(archive, how, range(len(content)))
+    return _members(archive, how, range(len(content)), held)
 
 
 def _members_on_disk(how: Unpacking, verify: bool, extract: bool, stretch: dict) -> Iterator[dict]:
-    offsets = range(stretch["start"], stretch["stop"])
+    offsets, held = range(stretch["start"], stretch["stop"]), {}
     with ExitStack() as stack:
         try:
             file = stack.enter_context(open_in_task(stretch["path"]))
@@ -215,48 +220,65 @@ def _members_on_disk(how: Unpacking, verify: bool, extract: bool, stretch: dict)
             if verify:
                 # The remainder gives an entry that claims to lie outside the file a stretch as well.
                 length = max(1, stretch["length"])
-                _verify(archive, [e for e in archive.infolist() if e.header_offset % length in offsets])
+                own = [entry for entry in archive.infolist() if entry.header_offset % length in offsets]
+                held = _verify(archive, own, how if extract else how._replace(held_bytes=0))
         except (FileNotFoundError, *DAMAGE) as error:
             yield {"error": repr(error)}
             return
         if extract:
-            yield from _members(archive, how, offsets)
+            yield from _members(archive, how, offsets, held)
+
+
+def _data_entries(archive: ZipFile, suffix: str) -> dict[ZipInfo, int]:
+    """The entry of each data member, with its number among all entries."""
+    entries, names = archive.infolist(), enumerate(archive.namelist())
+    latest = {name: entry_no for entry_no, name in names if name.endswith(suffix) and "/" not in name}
+    return {entries[entry_no]: entry_no for entry_no in latest.values()}
 
 
-def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
-    """Read each entry to its end, which checks its checksum."""
+def _verify(archive: ZipFile, entries: list[ZipInfo], how: Unpacking) -> dict[ZipInfo, bytes]:
+    """Read each entry to its end, which checks its checksum. Return the data members that fit the budget."""
+    wanted, held, room = _data_entries(archive, how.suffix), {}, how.held_bytes
     for entry in entries:
         if not 0 <= entry.header_offset < archive.start_dir:
             raise BadZipFile(f"{entry.filename} lies outside the archive")
         try:
             with archive.open(entry) as stream:
-                while stream.read(1 << 20):
+                # The reader stops at the size that an entry claims, so a false one cannot break the budget.
+                blocks = iter(partial(stream.read, 1 << 20), b"")
+                if entry in wanted and entry.file_size <= room:
+                    held[entry], room = b"".join(blocks), room - entry.file_size
+                for _ in blocks:
                     pass
         except OSError as error:
             # Only bzip2 reports damage this way. A failing file system must fail the task instead.
             if entry.compress_type == ZIP_BZIP2:
                 raise BadZipFile(f"{entry.filename}: {error}") from error
             raise
+    return held
 
 
-def _members(archive: ZipFile, how: Unpacking, offsets: range) -> Iterator[dict]:
-    """The rows for the data members that start at these offsets."""
-    entries = archive.infolist()
-    names = enumerate(archive.namelist())
-    latest = {name: entry_no for entry_no, name in names if name.endswith(how.suffix) and "/" not in name}
-    if not latest and offsets.start == 0:
-        yield {"entries": len(entries)}
-    for name, entry_no in latest.items():
-        entry = entries[entry_no]
+def _members(
+    archive: ZipFile, how: Unpacking, offsets: range, held: Mapping[ZipInfo, bytes]
+) -> Iterator[dict]:
+    """The rows for the data members that start at these offsets, of which some are `held` inflated."""
+
+    def opened(entry: ZipInfo) -> BinaryIO:
+        return io.BytesIO(held[entry]) if entry in held else io.BufferedReader(archive.open(entry), 1 << 16)
+
+    n_entries, data_entries = len(archive.infolist()), _data_entries(archive, how.suffix)
+    if not data_entries and offsets.start == 0:
+        yield {"entries": n_entries}
+    for entry, entry_no in data_entries.items():
         if entry.header_offset not in offsets:
             continue
-        member = {"member": name, "entries": len(entries), "byte_count": entry.file_size}
+        member = {"member": entry.filename, "entries": n_entries, "byte_count": entry.file_size}
         if how.digest:
-            with archive.open(entry) as stream:
+            with opened(entry) as stream:
                 member["digest"] = hashlib.file_digest(stream, how.digest).hexdigest()
         if not how.cutting:
             yield member | {"entry_no": entry_no}
             continue
-        with io.BufferedReader(archive.open(entry), 1 << 16) as stream:
+        with opened(entry) as stream:
             for piece in Cutter(how.cutting).pieces(stream, entry.file_size, range(entry.file_size)):
                 yield member | piece
