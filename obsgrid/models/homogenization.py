@@ -6,6 +6,11 @@ This is pairwise comparison as in Menne and Williams, "Homogenization of Tempera
 Pairwise Comparisons" (2009), with a moving two-sample test to find the steps. A slow drift or unlike
 seasons can pass that test too, so a step must also show between the few days just before and after it.
 
+Records have gaps, so the month in which a step first shows need not be the one in which it began. It is dated
+by least squares on the days shared with all witnesses, also those too short for the test. A step that fits
+about as well elsewhere is left in the series, since removing it would spoil the months in between. So is one
+that those days do not bear out, which is the echo of a few witnesses' own jumps.
+
 A witness is a panel of the stations of one site. While a site has few stations, each is a panel of its
 own. In a crowd they are dealt into a fixed number of panels that speak by their daily composites, so
 every neighbour counts, and yet a station's witnesses are bounded.
@@ -26,6 +31,12 @@ _WINDOW_MONTHS = 12
 _FEWEST_MONTHS = 3
 # Shared days on either side that must confirm it.
 _NEAR_DAYS = 20
+# A date must beat all that are further away than these months, by this many daily variances: the 95 % point
+# of the likelihood ratio in Hansen, "Sample Splitting and Threshold Estimation" (2000).
+_DATING_MONTHS = 1
+_DATING_MARGIN = 7.35
+# The share of its witnesses, weighted by their days, that must see at least half of a step at its date.
+_SUPPORT = 0.6
 
 # Spikes and stuck sensors count for at most this many degrees beyond their month's median difference.
 _OUTLIER = 6.0
@@ -45,6 +56,7 @@ def homogenized_series(
     `shift` is the size of the step in the month where one begins, `adjustment` the sum of all later
     steps, and `witnesses` the number of panels against which the month could be tested. A step
     counts against a panel if it is `threshold` standard errors high, both over months and over days.
+    It is removed only if it can be dated to within a month.
     """
     stays = checkpoint(
         readings.groupBy("station", day_of(F.col("ts")).alias("day"), *LOCATION).agg(
@@ -56,20 +68,18 @@ def homogenized_series(
     series = days.groupBy("station", _month()).agg((total / numbers).alias("dry_bulb"))
     members = _panel_members(stays, radius_km)
     differences = _differences(_levelled(days, members), _witnesses(members, radius_km))
-    evidence = _evidence(differences, threshold)
+    cuts = checkpoint(_cuts(differences))
+    evidence = checkpoint(_evidence(cuts, threshold))
+    steps = _dated(_claims(evidence), cuts, series)
 
-    in_time = Window.partitionBy("station").orderBy(month_number(F.col("month")))
-    claim = F.when(F.col("strength").isNotNull(), F.struct("strength", "month"))
-    is_step = claim == F.max(claim).over(in_time.rangeBetween(-_WINDOW_MONTHS, _WINDOW_MONTHS))
     backwards = Window.partitionBy("station").orderBy(F.desc("month"))
     later_steps = F.sum("shift").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        series.join(evidence, ["station", "month"], "left")
-        .withColumn("shift", F.when(is_step, F.col("shift")))
+        series.join(evidence.select("station", "month", "witnesses"), ["station", "month"], "left")
+        .join(steps, ["station", "month"], "left")
         .withColumn("adjustment", F.coalesce(later_steps, F.lit(0.0)))
         .withColumn("adjusted", F.col("dry_bulb") + F.col("adjustment"))
         .fillna({"witnesses": 0})
-        .drop("strength")
     )
 
 
@@ -155,11 +165,12 @@ def _sum_of_powers(values: Column, power: int) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, one: so_far + one**power)
 
 
-def _evidence(differences: DataFrame, threshold: float) -> DataFrame:
-    """Per station and month: the median `shift` that begins there, and its `strength` if most agree.
+def _cuts(differences: DataFrame) -> DataFrame:
+    """Per station and witness, the `step` between each shared `month` and the one numbered `since`.
 
-    Each pair's months before are tested against its months after, weighted by their days, and so are its
-    nearest days on either side.
+    Its `weight` is the inverse of its variance, in units of a day's `noise`. If there are enough months on
+    both sides, `over_months` tests those before against those after, weighted by their days, and `over_days`
+    does so for the nearest days. Both are in standard errors.
     """
     pair = Window.partitionBy("station", "witness").orderBy("month")
     days, difference = F.col("days"), F.col("difference")
@@ -187,22 +198,80 @@ def _evidence(differences: DataFrame, threshold: float) -> DataFrame:
     sides = {name: summary(*frame) for name, frame in frames.items()}
     sides |= {"last": F.slice(F.reverse(earlier), 1, _NEAR_DAYS), "next": F.slice(later, 1, _NEAR_DAYS)}
     before, after, last, following = map(F.col, sides)
-    noise = (last.squares + following.squares) / (last.days + following.days - 2)
+    noise = F.try_divide(last.squares + following.squares, last.days + following.days - 2)
     noise = F.greatest(noise, F.lit(_DAILY_NOISE**2))
-    variance = F.greatest((before.squares + after.squares) / (before.months + after.months - 2), noise)
-    scores = standard_errors(before, after, variance), standard_errors(last, following, noise)
+    scatter = F.try_divide(before.squares + after.squares, before.months + after.months - 2)
+    testable = F.least(before.months, after.months) >= _FEWEST_MONTHS
+    return (
+        differences.withColumns({**sides, "since": F.lag(month_number(F.col("month"))).over(pair)})
+        .dropna(subset="since")
+        .withColumns({name: near(name) for name in ("last", "next")})
+        .select(
+            "station",
+            "month",
+            "since",
+            (after.mean - before.mean).alias("step"),
+            (before.days * after.days / (before.days + after.days)).alias("weight"),
+            noise.alias("noise"),
+            F.when(testable, standard_errors(before, after, F.greatest(scatter, noise))).alias("over_months"),
+            F.when(testable, standard_errors(last, following, noise)).alias("over_days"),
+        )
+    )
+
+
+def _evidence(cuts: DataFrame, threshold: float) -> DataFrame:
+    """Per station and month: its `witnesses`, their steps' median `size`, and a `strength` if most agree."""
+    scores = F.col("over_months"), F.col("over_days")
     rises, falls = F.count_if(F.least(*scores) >= threshold), F.count_if(F.greatest(*scores) <= -threshold)
     agreeing = F.greatest(rises, falls)
     convincing = (agreeing >= _FEWEST_WITNESSES) & (2 * agreeing > F.count("*"))
     strength = F.abs(F.sum(sum(scores))) / F.sqrt(F.count("*"))
+    tested = cuts.dropna(subset="over_months")
+    return tested.groupBy("station", "month").agg(
+        F.count("*").cast("int").alias("witnesses"),
+        F.median("step").alias("size"),
+        F.median("noise").alias("noise"),
+        F.when(convincing, F.round(strength, 6)).alias("strength"),
+    )
+
+
+def _claims(evidence: DataFrame) -> DataFrame:
+    """The steps that are the strongest of their station around the month in which they are `seen`."""
+    seen = month_number(F.col("month"))
+    around = Window.partitionBy("station").orderBy(seen).rangeBetween(-_WINDOW_MONTHS, _WINDOW_MONTHS)
+    claim = F.struct("strength", "month")
+    ranked = evidence.dropna(subset="strength").withColumn("strongest", claim == F.max(claim).over(around))
+    return ranked.where("strongest").select("station", seen.alias("seen"), "size", "noise")
+
+
+def _dated(claims: DataFrame, cuts: DataFrame, series: DataFrame) -> DataFrame:
+    """The `month` of the series in which each claimed step clearly fits best, and its `shift` there.
+
+    A cut speaks for every month of the gap that it spans. The square of a month's `fit` is how much a common
+    step there lowers the squared daily differences.
+    """
+    number, weight, step, size = month_number(F.col("month")), *map(F.col, ("weight", "step", "size"))
+    spans = (
+        cuts.drop("noise")
+        .join(claims, "station")
+        .withColumn("number", F.explode(F.sequence(F.col("since") + 1, number)))
+        .where(F.abs(F.col("number") - F.col("seen")) <= _WINDOW_MONTHS)
+    )
+    supporting = F.when(2 * F.signum(size) * step > F.abs(size), weight).otherwise(0.0)
+    fits = spans.groupBy(*claims.columns, "number").agg(
+        (F.signum(size) * F.sum(weight * step) / F.sqrt(F.sum(weight))).alias("fit"),
+        (F.sum(supporting) / F.sum(weight)).alias("support"),
+        F.percentile(step, 0.5, F.ceil(weight)).alias("shift"),
+    )
+    claim, gain, best = Window.partitionBy("station", "seen"), F.col("gain"), F.col("best")
+    elsewhere = F.when(F.abs(F.col("number") - best) > _DATING_MONTHS, gain).otherwise(0.0)
     return (
-        differences.withColumns(sides)
-        .where(F.least(before.months, after.months) >= _FEWEST_MONTHS)
-        .withColumns({name: near(name) for name in ("last", "next")})
-        .groupBy("station", "month")
-        .agg(
-            F.count("*").cast("int").alias("witnesses"),
-            F.median(after.mean - before.mean).alias("shift"),
-            F.when(convincing, F.round(strength, 6)).alias("strength"),
-        )
+        fits.join(series.select("station", "month", number.alias("number")), ["station", "number"])
+        .withColumn("gain", F.round(F.greatest("fit", F.lit(0.0)) ** 2, 6))
+        .withColumn("best", F.max(F.struct("gain", "number")).over(claim)["number"])
+        .withColumn("lead", gain - F.max(elsewhere).over(claim))
+        .where((F.col("number") == best) & (F.col("lead") >= _DATING_MARGIN * F.col("noise")))
+        .where(F.round("support", 6) >= _SUPPORT)
+        .select("station", "month", "shift")
+        .distinct()
     )

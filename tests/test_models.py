@@ -186,6 +186,25 @@ def test_a_step_is_told_from_a_drift_and_is_not_hidden_by_spikes(raw):
     assert_rows(found, [("MOVED", "2001-06", 5)], tolerance=0.5)
 
 
+def test_a_step_in_its_witnesses_gap_is_dated_by_a_short_record_or_else_left_alone(raw):
+    chance = np.random.default_rng(6)
+    days = pd.date_range("2001-01-01", "2002-06-30", freq="3D")
+    weather, number = chance.normal(50, 8, len(days)), (days.year - 2001) * 12 + days.month
+
+    def record(station, lon, months, fault=0):
+        values, kept = weather + chance.normal(0, 1, len(days)) + fault, np.isin(number, months)
+        return [row(station, day, 45, lon, dry_bulb=value) for day, value in zip(days[kept], values[kept])]
+
+    # Both stations jump in August, while their witnesses are silent from July to November.
+    rows = record("SHORT", 7, [7, 8, 9, 10])
+    for station, lon in {"DATED": 7, "UNDATED": 100}.items():
+        rows += record(station, lon, range(1, 19), 6 * (number >= 8))
+        rows += [one for n in range(3) for one in record(f"{lon}-{n}", lon, [*range(1, 7), *range(12, 19)])]
+    series = homogenization.homogenized_series(station_readings(raw(rows)))
+    found = series.dropna(subset="shift").select("station", "month", "shift")
+    assert_rows(found, [("DATED", "2001-08", 6)], tolerance=0.5)
+
+
 def test_homogenizing_keeps_every_station_month(spark, data_dir):
     sql = f"""{WITH_READINGS} SELECT station, month, avg(dry_bulb) AS dry_bulb
         FROM stationed WHERE dry_bulb IS NOT NULL GROUP BY ALL"""
