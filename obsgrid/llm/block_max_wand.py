@@ -11,8 +11,8 @@ all queries move through them together:
 4. Documents that may still reach the threshold are scored exactly. Those that do so enter the best documents,
    and raise it.
 
-Impacts are whole numbers held in doubles, so exact sums are the same in any order: no bound fails by rounding,
-and equal documents tie in every shard.
+Impacts are whole numbers held in doubles, so exact sums are the same in any order: no bound fails by
+rounding, and equal documents tie in every shard.
 """
 
 from collections.abc import Iterable
