@@ -25,8 +25,8 @@ from obsgrid.operators.manifest import (
     is_published_year,
     year_index_urls,
 )
-from obsgrid.session import checkpoint
-from obsgrid.sources.archives import write_archives
+from obsgrid.session import checkpoint, task_count
+from obsgrid.sources import packing
 from obsgrid.sources.batches import append_batch, newest, read_batches
 from obsgrid.sources.downloads import OK, UNREACHABLE, Hosts, Network, download, download_pages
 from obsgrid.sources.storage import make_folder, next_run
@@ -292,9 +292,19 @@ def _with_targets(runs: DataFrame) -> DataFrame:
 
 
 def _pack(members: DataFrame, files: DataFrame, folder: str, also: DataFrame | None = None) -> None:
-    """Zip the file of each member's `url` at its `target`. Targets `also` get a zip, if only empty."""
-    names = broadcast_if_small(members.select("url", "target", F.col("file_name").alias("member")))
-    contents = files.select("url", "content", "stored_at", "byte_count").join(names, "url")
+    """Zip the file of each member's `url` at its `target`. Targets `also` get a zip, if only empty.
+
+    A zip with more bytes than one task should compress is shared between tasks.
+    """
+    names = broadcast_if_small(members.selectExpr("url", "target", "file_name as member", "byte_count"))
+    contents = files.select("url", "content", "stored_at").join(names, "url")
     if also is not None:
         contents = contents.unionByName(also.select("target"), allowMissingColumns=True)
-    write_archives(contents, folder)
+    sizes = names.groupBy("target").agg(F.sum("byte_count").alias("size"))
+    large = sizes.where(F.col("size") > packing.TASK_BYTES)
+    if large_bytes := large.agg(F.sum("size")).first()[0]:
+        large = broadcast_if_small(large)
+        tasks = max(task_count(files.sparkSession), large_bytes // packing.TASK_BYTES)
+        packing.write_large_archives(contents.join(large, "target", "left_semi"), folder, tasks)
+        contents = contents.join(large, "target", "left_anti")
+    packing.write_archives(contents, folder)

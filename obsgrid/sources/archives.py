@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import BinaryIO, NamedTuple
-from zipfile import ZIP_BZIP2, ZIP_DEFLATED, BadZipFile, ZipFile, ZipInfo
+from zipfile import ZIP_BZIP2, BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,7 @@ from obsgrid.session import checkpoint
 from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
 from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, Cutting
 from obsgrid.sources.station_files import scan_files
-from obsgrid.sources.storage import is_table, open_in_task, write_files
-from obsgrid.sources.transfers import body_blocks
+from obsgrid.sources.storage import is_table, open_in_task
 
 UNREADABLE_ARCHIVE = "unreadable_archive"
 
@@ -149,27 +148,6 @@ def scan_members(members: DataFrame, columns: Sequence[str] = CELLS) -> DataFram
     return lines.withColumns({"kind": kind, "line": F.coalesce("error", "line")}).drop("error")
 
 
-def write_archives(members: DataFrame, folder: str) -> None:
-    """Pack rows of `target`, `member` and a downloaded body into one zip per target below the folder.
-
-    A body that is `stored_at` a folder is streamed from there. A row with a null `member` only makes sure
-    that its archive exists. The same members always give the same bytes.
-    """
-    rows = members.select("target", "member", "content", "stored_at", "byte_count")
-    write_files(rows, folder, ["member"], _write_zip)
-
-
-def _write_zip(file: BinaryIO, members: Iterator[tuple]) -> None:
-    with ZipFile(file, "w") as archive:
-        for name, content, stored_at, byte_count in members:
-            if name is not None:
-                entry = ZipInfo(name)
-                entry.file_size, entry.compress_type = byte_count, ZIP_DEFLATED
-                entry.external_attr = 0o644 << 16
-                with archive.open(entry, "w") as member:
-                    member.writelines(body_blocks(content, stored_at, byte_count))
-
-
 def _expand(
     archives: DataFrame, source: str, members_of: Callable[..., Iterable[dict]], how: Unpacking
 ) -> DataFrame:

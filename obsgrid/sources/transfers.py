@@ -87,6 +87,17 @@ def body_blocks(content: bytes | None, stored_at: str | None, byte_count: int) -
         raise OSError(f"{stored_at} holds {size} bytes instead of {byte_count}")
 
 
+def segment_files(stored_at: str, byte_count: int) -> Iterator[tuple[int, str]]:
+    """The offset and path of each segment of a stored body, for tasks that share it. None is read."""
+    offset = 0
+    while offset != byte_count:
+        filesystem, path = arrow_location(segment := f"{stored_at}/{offset:016}")
+        if not (size := filesystem.get_file_info(path).size):
+            raise OSError(f"{stored_at} holds {offset} bytes instead of {byte_count}")
+        yield offset, segment
+        offset += size
+
+
 def measure(open_url: Open, url: str) -> dict:
     """The `byte_count` and `content_md5` of a hosted file, found by reading it through."""
     response, first, edition = _connect(open_url, url, 0)
