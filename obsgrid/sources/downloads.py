@@ -23,6 +23,7 @@ from obsgrid.functions.urls import is_safe_name, url_file_name, url_host, url_sc
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.session import checkpoint
 from obsgrid.sources import transfers
+from obsgrid.sources.overload import PatientOpen
 from obsgrid.sources.storage import qualified
 from obsgrid.sources.tables import write_table
 
@@ -52,6 +53,9 @@ _RESPONSE_SCHEMA = pa.schema(
         "content_md5": pa.string(),
     }
 )
+# HTTP statuses that say nothing about the file: a timeout, an overload, or a fault of server or gateway.
+_PASSING_FAULTS = (408, 425, 429, 500, 502, 503, 504)
+_STATUS_OF_CODE = {404: NOT_FOUND, 410: NOT_FOUND} | dict.fromkeys((None, *_PASSING_FAULTS), UNREACHABLE)
 _DESCRIPTION = ["url", "status", "error", "byte_count", "content_md5"]
 _MD5_IN_BASE64 = re.compile(r"[A-Za-z0-9+/]{22}==")
 
@@ -75,7 +79,8 @@ class Hosts(Protocol):
 class Network:
     """The real hosts. The whole cluster keeps at most `connections` open, and `per_host` to any one host.
 
-    `opener` makes the `urllib` opener of a task, for proxies or credentials.
+    A request waits up to `patience_seconds` for a host that says it is overloaded. `opener` makes the
+    `urllib` opener of a task, for proxies or credentials.
     """
 
     connections: int = 32
@@ -84,6 +89,7 @@ class Network:
     schemes: tuple[str, ...] = WEB_SCHEMES
     segment_bytes: int = transfers.SEGMENT_BYTES
     opener: Callable[[], urllib.request.OpenerDirector] | None = None
+    patience_seconds: float = 60.0
 
     def request(self, wanted: DataFrame, spool: str | None) -> DataFrame:
         fetch = partial(transfers.transfer, spool=spool, segment_bytes=self.segment_bytes)
@@ -98,7 +104,7 @@ class Network:
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opener = (self.opener or partial(urllib.request.build_opener, CheckedRedirects(self.schemes)))()
-            open_url = partial(opener.open, timeout=self.timeout_seconds)
+            open_url = PatientOpen(partial(opener.open, timeout=self.timeout_seconds), self.patience_seconds)
             for request in (request for batch in batches for request in batch.to_pylist()):
                 response = request | outcome_of(partial(ask, open_url), **request)
                 yield pa.RecordBatch.from_pylist([response], _RESPONSE_SCHEMA)
@@ -188,8 +194,7 @@ def outcome_of(ask: Callable[..., dict], url: str, **arguments: int) -> dict:
     try:
         return {"status": OK, **ask(quote(url, safe=punctuation), **arguments)}
     except transfers.TransferError as error:
-        statuses = {None: UNREACHABLE, 404: NOT_FOUND, 410: NOT_FOUND}
-        return {"status": statuses.get(transfers.http_code(error), REFUSED), "error": str(error)}
+        return {"status": _STATUS_OF_CODE.get(transfers.http_code(error), REFUSED), "error": str(error)}
 
 
 def _download(wanted: DataFrame, is_unsafe: Column, hosts: Hosts, path: str, spool: str | None) -> DataFrame:

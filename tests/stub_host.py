@@ -23,7 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class StubHost:
     """Serves `files` by URL, and notes each request in the folder `log`, which tasks share with the test.
 
-    A connection ends after `breaks_after` bytes, and nothing from the offset `dies_at` on is ever sent.
+    A connection ends after `breaks_after` bytes, and nothing from the offset `dies_at` on is ever sent. The
+    first requests get the HTTP statuses in `faults`.
     """
 
     files: dict[str, bytes]
@@ -35,6 +36,7 @@ class StubHost:
     withheld_headers: tuple[str, ...] = ()
     claimed: dict[str, bytes] = field(default_factory=dict)
     down: tuple[str, ...] = ()
+    faults: tuple[int, ...] = ()
     seconds: float = 0.0
 
     def __call__(self) -> "StubHost":
@@ -49,6 +51,8 @@ class StubHost:
         (self.log / uuid.uuid4().hex).write_text(json.dumps(note))
         if url in self.down:
             raise TimeoutError("timed out")
+        if self.faults and (count := len(list(self.log.iterdir()))) <= len(self.faults):
+            raise HTTPError(url, self.faults[count - 1], "Try again", Message(), None)
         if url not in self.files:
             raise HTTPError(url, 404, "Not Found", Message(), None)
         content = self.files[url]

@@ -52,6 +52,7 @@ def offsets(host: StubHost) -> list[int]:
     [
         (HTTPError(URL, 404, "Not Found", {}, None), "not_found"),
         (HTTPError(URL, 403, "Forbidden", {}, None), "refused"),
+        (HTTPError(URL, 503, "Service Unavailable", {}, None), "unreachable"),
         (TimeoutError("timed out"), "unreachable"),
     ],
 )
