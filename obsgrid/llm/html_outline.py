@@ -25,7 +25,8 @@ _ENDS |= dict.fromkeys(["dd", "dt"], {"dd", "dt"}) | dict.fromkeys(["td", "th"],
 
 # What marks furniture: its tag, or a word in its class, id or role.
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+    "aside audio button canvas datalist dialog footer form header menu nav object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist "
@@ -38,13 +39,15 @@ _CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 _MARKUP = re.compile(
-    r"<!--(?:-?>|.*?(?:-->|\Z))"
-    r"|<(iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>])"
+    r"""(?:(?:[^<>]*[\s"'])?/>|.*?(?:</\1(?![^\s/>])[^>]*+>?|\Z))"""
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"|<[!?/][^>]*+>?"
     r"|(<?[^<]++|<)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_ANCHOR = re.compile(r"<(/?)a[\s/>]", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -61,6 +64,7 @@ class Box:
     sounds_like_content: bool = False
     in_article: bool = False
     has_headline: bool = False
+    has_unlinked_paragraph: bool = False
     plain_chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -74,32 +78,50 @@ class Outline:
         # Each open element with the box that holds its text, and whether that text is dropped.
         self._open, self._depths = [("body", 0, False)], Counter()
         self._pieces, self._link_chars = [], 0
-        for token in _MARKUP.finditer(html):
+        self._in_link = self._link_has_end = False
+        for token in _MARKUP.finditer(html.removeprefix("\ufeff")):
             _, slash, tag, attributes, text = token.groups()
             if text:
                 self._add_text(text)
             elif tag and (tag := tag.lower()) not in _IGNORED:
-                if tag in _BREAKS:
+                if tag == "a":
+                    self._meet_anchor(token)
+                elif tag in _BREAKS:
                     self._end_block()
                 elif slash:
                     self._close(tag)
-                elif tag in _BLOCKS or tag == "a" or not attributes.endswith("/"):
+                elif tag in _BLOCKS or not attributes.endswith("/"):
                     self._start(tag, attributes)
         self._end_block()
         self._settle_furniture()
 
+    def _meet_anchor(self, token: re.Match) -> None:
+        """Anchors do not nest, and a link that lacks its end tag ends with its block."""
+        _, slash, _, attributes, _ = token.groups()
+        self._close("a")
+        self._in_link = not slash and "href" in attributes.lower()
+        if self._in_link:
+            following = _ANCHOR.search(token.string, token.end())
+            self._link_has_end = bool(following and following[1])
+            self.boxes[self._open[-1][1]].links += 1
+        if not slash:
+            self._start("a", attributes)
+
     def _add_text(self, text: str) -> None:
         if not self._open[-1][2]:
             self._pieces.append(text := _decoded(text))
-            self._link_chars += len(text) if self._depths["a"] else 0
+            self._link_chars += len(text) if self._in_link else 0
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             place, plain = self._open[-1][1], max(0, len(text) - self._link_chars)
             self.blocks.append((place, text, plain))
-            self.boxes[place].plain_chars += plain
-            self.boxes[place].link_chars += len(text) - plain
+            box = self.boxes[place]
+            box.plain_chars += plain
+            box.link_chars += len(text) - plain
+            box.has_unlinked_paragraph |= box.tag == "p" and not self._link_chars
         self._pieces, self._link_chars = [], 0
+        self._in_link &= self._link_has_end
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -121,7 +143,6 @@ class Outline:
             self.boxes.append(Box(tag, place, names, bool(marks), is_content, in_article, is_headline))
             place = len(self.boxes) - 1
         else:
-            around.links += tag == "a"
             is_muted |= bool(marks) and not (self._depths["pre"] or self._depths["code"])
         self._open.append((tag, place, is_muted or is_hidden))
         self._depths[tag] += 1
@@ -154,13 +175,15 @@ class Outline:
             if not box.is_furniture:
                 around.link_chars += box.link_chars
                 around.links += box.links
+                around.has_unlinked_paragraph |= box.has_unlinked_paragraph
         is_all_marked = marked_chars[0] == self.boxes[0].plain_chars
         for box in self.boxes[1:]:
             share = box.plain_chars / max(1, self.boxes[0].plain_chars)
             is_wrapper = share > 0.5 and (box.has_headline or (box.sounds_like_content and is_all_marked))
             is_wrapper |= share > 0.9 and box.tag == "form"
             is_menu = box.links >= 3 and box.link_chars > 9 * max(0, box.plain_chars - 3 * box.links)
-            is_own = (is_menu and not box.has_headline) or (box.is_furniture and not is_wrapper)
+            is_menu &= not (box.has_headline or box.has_unlinked_paragraph)
+            is_own = is_menu or (box.is_furniture and not is_wrapper)
             box.is_furniture = is_own or self.boxes[box.parent].is_furniture
 
 

@@ -57,13 +57,27 @@ def test_an_article_comes_out_of_its_template(chance, template):
         ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<div class=part>a first half</div><div>ad</div><div class=part>end</div>", "a first half\nend"),
         (f"<title>t</title><nav>n</nav><ul>{MENU}</ul><footer>f</footer>", ""),
+        ("\ufeff<p>a<noembed>b</noembed><noframes>c</noframes><datalist><option>d</datalist>", "a"),
+        ("<p>a<script>b = '</scripts>' + c</SCRIPT\n>d<!-- e --!>f<script src=g/>h</script>", "adf"),
+        ("<p>a<svg><title/><style /></svg>b<script src='c'/>d", "abd"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html)[0] == text
 
 
+@pytest.mark.parametrize("before", ["<a name=top>", "<a href=/>Logo", "<a href=1>One<a href=2>Two</a>"])
+def test_an_anchor_that_is_never_closed_does_not_make_a_link_of_the_article(chance, before):
+    text = prose(chance, 40)
+    assert main_text(f"{before}<div><p>{text} <a href=3>Source</a></div>")[0] == f"{text} Source"
+
+
+def test_links_around_whole_boxes_are_still_a_menu(chance):
+    cards = "".join(f"<a href={n}><div><h3>Teaser</h3><p>{prose(chance, 40)}</div></a>" for n in range(3))
+    assert main_text(f"<div><p>Brief.<div>{cards}</div></div>")[0] == "Brief."
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> </ul> <article> <br> x y".split())))
 def test_no_tangle_of_tags_loses_or_reorders_text(tokens):
