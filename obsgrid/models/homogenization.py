@@ -24,7 +24,7 @@ from obsgrid.functions.times import day_of, month_key, month_number
 from obsgrid.operators.ordering import number_rows
 from obsgrid.operators.spatial import CUBE, neighbours_within, with_cube, with_position
 from obsgrid.schema import LOCATION
-from obsgrid.session import checkpoint
+from obsgrid.session import carry_over, checkpoint
 
 # Shared months on either side of a step: as many as are compared, and the fewest that will do.
 _WINDOW_MONTHS = 12
@@ -117,7 +117,7 @@ def _levelled(days: DataFrame, members: DataFrame) -> DataFrame:
         excesses = checkpoint(values.join(shared, ["panel", "day"]).groupBy("station").agg(excess))
         levelled = F.col("value") - F.coalesce("excess", F.lit(0.0))
         shifted = values.join(excesses, "station", "left").withColumn("value", levelled)
-        values = checkpoint(shifted.drop("excess"))
+        values = carry_over(shifted.drop("excess"))
     return values
 
 

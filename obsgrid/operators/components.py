@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsgrid.operators.joins import broadcast_if_small
-from obsgrid.session import checkpoint
+from obsgrid.session import carry_over, checkpoint
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -25,15 +25,15 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked `node` with the least node of its component, its `root`. Roots have no row."""
-    edges = _edges(links.toDF("one", "other"))
+    edges = checkpoint(_edges(links.toDF("one", "other")))
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = carry_over(_small_star(checkpoint(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
 def _edges(links: DataFrame) -> DataFrame:
     ends = [F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")]
-    return checkpoint(links.where(F.col("one") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

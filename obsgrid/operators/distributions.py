@@ -16,7 +16,7 @@ from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.means import unpivot_fields, weighted_mean
 from obsgrid.operators.ordering import running_totals
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
-from obsgrid.session import checkpoint
+from obsgrid.session import carry_over, checkpoint
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -137,7 +137,7 @@ def _clip_across_tasks(counted: DataFrame, keys: Sequence[str], deviations: floa
         limits = centred.groupBy(*keys).agg(limit.alias("limit"))
         limited = join_on(centred, broadcast_if_small(limits), keys)
         removed_in = F.coalesce("removed_in", F.when(distance > F.col("limit"), passes))
-        state = checkpoint(limited.withColumn("removed_in", removed_in).drop("mean", "limit"))
+        state = carry_over(limited.withColumn("removed_in", removed_in).drop("mean", "limit"))
     kept = F.sum(F.when(remaining.isNotNull(), copies))
     return state.groupBy(*keys).agg(
         kept.alias("kept"),

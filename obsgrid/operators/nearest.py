@@ -25,7 +25,7 @@ from obsgrid.operators.spatial import (
     with_position,
 )
 from obsgrid.schema import LOCATION
-from obsgrid.session import checkpoint
+from obsgrid.session import carry_over, checkpoint
 
 _CURVE_BITS = 30
 # Covers the distances that tie when rounded to whole metres.
@@ -133,7 +133,7 @@ def _undecided(met: DataFrame, found: DataFrame, count: int) -> DataFrame:
     limited = met.where(_holds_more() & uneven).join(last, list(LOCATION), "left")
     limited = limited.withColumn("limit", F.coalesce("rank", "limit"))
     hopeful = limited.where(F.col("best_case") <= F.col("limit"))
-    return checkpoint(hopeful.select(*LOCATION, *AXES, "limit", F.col("cell").alias("parent")))
+    return carry_over(hopeful.select(*LOCATION, *AXES, "limit", F.col("cell").alias("parent")))
 
 
 def _split(members: DataFrame, cells: DataFrame, probes: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def _split(members: DataFrame, cells: DataFrame, probes: DataFrame) -> DataFrame
     # A cell may have been reached from several parents.
     chosen = checkpoint(probed.groupBy("cell", finer).agg(F.min("parent").alias("parent")))
     inside = members.join(chosen, ["parent", "cell"]).withColumn("parent", F.col("cell"))
-    return checkpoint(_with_cell(with_cube(inside, _side())))
+    return carry_over(_with_cell(with_cube(inside, _side())))
 
 
 def _with_cell(cubed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.ordering import nest, number_rows
 from obsgrid.operators.spatial import CUBE, with_cube, with_cubes_in_reach, with_position
 from obsgrid.schema import LOCATION
-from obsgrid.session import checkpoint, task_count
+from obsgrid.session import carry_over, checkpoint, task_count
 
 # The median without one value lies among so many middle values.
 _MIDDLE_VALUES = 3
@@ -103,7 +103,7 @@ def _split(
     inner = ranked.where(F.col("seq").between(F.col("spare") + 1, F.col("shared") - F.col("spare")))
     needed = inner.select(copies.columns).union(copies.where(~F.col("is_shared"))).drop("is_shared")
     centres = centres.join(cuts, tile).withColumn("dropped", F.col("dropped") + 2 * F.col("spare"))
-    return checkpoint(centres.drop("parent", "spare", "shared")), checkpoint(needed)
+    return carry_over(centres.drop("parent", "spare", "shared")), carry_over(needed)
 
 
 def _middle_values(

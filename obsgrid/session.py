@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder in which jobs cut their lineage."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -64,16 +63,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def carry_over(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as a Parquet table, for the state that one pass of a loop hands to the next.
+
+    A checkpoint inherits the estimate of its size, which every join multiplies. In a loop that number soon
+    has millions of digits, and planning stalls. A table is taken to be as large as its files.
+    """
     spark = frame.sparkSession
-    shared_folder(spark)
-    stored = frame.checkpoint()
-    # A checkpoint inherits the estimate of its size, which every join multiplies. In a loop that number
-    # soon has millions of digits, and planning stalls. One that means nothing any more is dropped.
-    execution = stored._jdf.queryExecution()
-    if int(str(execution.analyzed().stats().sizeInBytes())) <= sys.maxsize:
-        return stored
-    unsized = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
-    return DataFrame(unsized, spark)
+    frame.write.parquet(path := new_folder(spark, "pass"))
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:

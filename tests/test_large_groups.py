@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from obsgrid.operators import distributions, ordering, series
 from obsgrid.operators.components import label_components
 from obsgrid.operators.joins import broadcast_if_small
-from obsgrid.session import checkpoint
+from obsgrid.session import carry_over, checkpoint
 from tests import brute_force as brute
 from tests.compare import assert_rows
 
@@ -163,3 +163,12 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark):
     labelled = label_components(spark.range(401).toDF("node"), spark.createDataFrame(links))
     expected = [(node, node // 200 * 200, 200 if node < 400 else 1) for node in range(401)]
     assert_rows(labelled.select("node", "component", "members"), expected)
+
+
+def test_the_state_of_a_loop_keeps_its_true_size_through_joins(spark, capsys):
+    state = spark.range(1_000)
+    for _ in range(4):
+        state = carry_over(state.join(state.select("id"), "id"))
+    state.explain("cost")
+    assert " KiB" in capsys.readouterr().out and state.count() == 1_000
+    assert carry_over(state.where("id < 0")).collect() == []
