@@ -157,8 +157,8 @@ def pack_years(files: DataFrame, output: str, max_bytes: int = ARCHIVE_BYTES) ->
     write_table(listed.where(~is_safe), f"{output}/rejected")
 
     winners = last_of_each_name(listed.where(is_safe), ["data_year"])
-    target = F.format_string("data_year=%d/%06d.zip", "data_year", "shard").alias("target")
-    assigned = assign_shards(winners, ["data_year"], max_bytes).select("url", "file_name", target)
+    target = F.format_string("data_year=%d/%06d.zip", "data_year", "shard")
+    assigned = assign_shards(winners, ["data_year"], max_bytes).withColumn("target", target)
     folder = archives.new_write()
     _pack(assigned, bodies, folder)
     archives.replace_partitions(archives.written(folder))
