@@ -5,19 +5,30 @@ cubes within their reach. A straight line is never longer than the way over the
 neighbour is missed, not even across a pole or the date line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.functions.geo import distance_km, position_km
+from obsgrid.functions.geo import EARTH_RADIUS_KM, distance_km, position_km
 from obsgrid.operators.boxes import AXES
+from obsgrid.operators.joins import broadcast_if_small
+from obsgrid.session import task_count
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
 # The side of a cube that holds the whole Earth.
 ROOT_SIDE_KM = 16_384.0
 
+# Gets a block of rows and, a batch at a time, the others around them.
+Meeting = Callable[[pa.StructArray, Iterator[pa.StructArray]], pa.RecordBatch]
+
+_BLOCK = (*CUBE, "block")
+
 
 def km_apart(one: Column, other: Column) -> Column:
     """The great-circle distance between two structs of `lat` and `lon`."""
@@ -61,3 +72,55 @@ def neighbours_within(
     targets = targets.withColumnsRenamed({name: f"neighbour_{name}" for name in targets.drop(*keys).columns})
     km = distance_km(F.col("lat"), F.col("lon"), F.col("neighbour_lat"), F.col("neighbour_lon"))
     return probes.join(targets, keys).drop(*CUBE).withColumn("km", km).where(F.col("km") <= radius_km)
+
+
+def map_neighbourhoods(
+    rows: DataFrame, others: DataFrame, radius_km: float, block_rows: int, meet: Meeting, schema: str
+) -> DataFrame:
+    """What `meet` makes of each block of nearby rows and all `others` that may be within `radius_km` of them.
+
+    Both sides have the `AXES`. No row is made for a pair: each of `rows` is shuffled once, and each of
+    `others` once for every block in reach. A cube is dealt into blocks of up to about `block_rows`, so a
+    crowd is shared between tasks. A block with no others around gives nothing.
+    """
+    side, tasks = 2 * radius_km, task_count(rows.sparkSession)
+    placed = with_cube(rows, side)
+    cubes = broadcast_if_small(placed.groupBy(*CUBE).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    own_block = F.pmod(F.xxhash64(*rows.columns), "blocks").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    inside = placed.join(cubes, list(CUBE)).select(*CUBE, own_block, F.struct(*rows.columns).alias("row"))
+    around = with_cubes_in_reach(others, radius_km, side).join(cubes, list(CUBE))
+    around = around.select(*CUBE, every_block, F.struct(*others.columns).alias("other"))
+
+    def meet_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(chain.from_iterable(map(_pieces, batches)), itemgetter(0)):
+            block = None
+            for is_other, group in groupby(pieces, itemgetter(1)):
+                arrays = map(itemgetter(2), group)
+                if not is_other:
+                    block = pa.concat_arrays(list(arrays))
+                elif block is not None:
+                    yield meet(block, arrays)
+
+    return (
+        inside.unionByName(around, allowMissingColumns=True)
+        .withColumn("is_other", F.col("row").isNull().cast("long"))
+        .repartitionById(tasks, F.pmod(F.hash(*CUBE) + F.col("block"), F.lit(tasks)).cast("int"))
+        .sortWithinPartitions(*_BLOCK, "is_other")
+        .mapInArrow(meet_blocks, schema)
+    )
+
+
+def km_between(rows: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+    """The great-circle distance of each row from each of the others, by their `AXES`."""
+    squares = sum((rows.field(a).to_numpy()[:, None] - others.field(a).to_numpy()) ** 2 for a in AXES)
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(squares) / (2 * EARTH_RADIUS_KM), 1))
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[list[int], int, pa.StructArray]]:
+    """A sorted batch, cut wherever its block or its side changes."""
+    keys = np.column_stack([batch[name].to_numpy() for name in (*_BLOCK, "is_other")])
+    changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+    for start, stop in pairwise([0, *changes, len(batch)]):
+        *block, is_other = keys[start].tolist()
+        yield block, is_other, batch["other" if is_other else "row"][start:stop]

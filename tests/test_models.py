@@ -11,6 +11,7 @@ from obsgrid.operators.readings import on_globe, station_readings
 from obsgrid.plans import products
 from obsgrid.queries import common, maps, models
 from obsgrid.queries.common import IS_MAPPED, WITH_MEANS, WITH_READINGS, number_sql
+from obsgrid.session import checkpoint
 from tests.builders import row
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
@@ -205,6 +206,24 @@ def test_a_step_in_its_witnesses_gap_is_dated_by_a_short_record_or_else_left_alo
     assert_rows(found, [("DATED", "2001-08", 6)], tolerance=0.5)
 
 
+def test_homogenizing_stores_no_row_per_station_and_witness(raw, monkeypatch):
+    months, stored = pd.date_range("2001-01-01", periods=8, freq="MS"), []
+    rows = [
+        row(f"S{n}", month, 45 + n % 3, 7 + n % 4, dry_bulb=n + 6 * (n == 0 and month.month > 4))
+        for n in range(24)
+        for month in months
+    ]
+
+    def counted(frame):
+        stored.append((kept := checkpoint(frame)).count())
+        return kept
+
+    monkeypatch.setattr(homogenization, "checkpoint", counted)
+    series = homogenization.homogenized_series(station_readings(raw(rows)))
+    assert_rows(series.dropna(subset="shift").select("station", "month", "shift"), [("S0", "2001-05", 6)])
+    assert max(stored) <= len(rows)
+
+
 def test_homogenizing_keeps_every_station_month(spark, data_dir):
     sql = f"""{WITH_READINGS} SELECT station, month, avg(dry_bulb) AS dry_bulb
         FROM stationed WHERE dry_bulb IS NOT NULL GROUP BY ALL"""
