@@ -5,6 +5,7 @@ A delivery is plain Parquet in `<path>/deliveries/delivery=<name>`, by year. Com
 and all other deliveries, so appending and compacting never wait for each other.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import quote
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from obsgrid.operators.readings import drop_header_rows
 from obsgrid.schema import CELLS, OBSERVATION_SCHEMA
+from obsgrid.session import setting
 from obsgrid.sources.storage import exists, file_sizes, matching_paths
-from obsgrid.sources.tables import read_folders, write_table
+from obsgrid.sources.tables import read_folders, write_table, writing_unsorted
 from obsgrid.sources.versions import VersionedTable, partition_of
 
 TARGET_BYTES = 128 << 20
+# Tasks get uneven shares. A file may be this much above the mean before the rest goes into another.
+_FILE_SLACK = 1.25
 
 _FIGURES = ("files_before", "bytes_before", "files_after", "bytes_after")
 _RECORD = pa.schema({"data_year": pa.int32(), **dict.fromkeys(_FIGURES, pa.int64())})
@@ -30,7 +34,8 @@ def append_readings(rows: DataFrame, path: str, delivery: str) -> None:
     folder = f"{path}/deliveries/delivery={quote(delivery, safe='')}"
     if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
         readings = drop_header_rows(rows).selectExpr(*CELLS, "data_year", "landed_at")
-        write_table(readings, folder, ["data_year"])
+        with writing_unsorted(rows.sparkSession):
+            write_table(readings, folder, ["data_year"])
 
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:
@@ -92,15 +97,22 @@ def _rows(table: VersionedTable, path: str, compacted: Sequence[str], delivered:
 def _rewrite(
     table: VersionedTable, rows: DataFrame, files: int, target_bytes: int, attempts: int
 ) -> list[str]:
-    """Small files compress worse than large ones, so the first guess at their number may need correcting."""
+    """Each task copies its share of the old files straight into new ones, without a shuffle or a sort.
+
+    Small files compress worse than large ones, so the first guess at their number may need correcting.
+    """
+    spark, expected = table.spark, _fingerprint(rows)
     for _ in range(attempts):
-        rewritten = table.write(rows.repartition(files))
-        sizes = _sizes(table.spark, table.locations(rewritten))
+        most_rows = math.ceil(_FILE_SLACK * expected[0] / files)
+        with writing_unsorted(spark), setting(spark, "spark.sql.files.maxRecordsPerFile", most_rows):
+            rewritten = table.write(rows.coalesce(files))
+        sizes = _sizes(spark, table.locations(rewritten))
         if _is_compact(sizes, target_bytes):
-            if _fingerprint(table.read(OBSERVATION_SCHEMA, rewritten)) != _fingerprint(rows):
+            if _fingerprint(table.read(OBSERVATION_SCHEMA, rewritten)) != expected:
                 raise RuntimeError(f"the compacted copy {rewritten[0]} differs, and is not used")
             return rewritten
-        files = -(-max(sizes) * len(sizes) // target_bytes)
+        needed = max(sizes) * files if max(sizes) > 2 * target_bytes else sum(sizes)
+        files = -(-needed // target_bytes)
     raise RuntimeError(f"{attempts} attempts gave no files of about {target_bytes} bytes in {table.path}")
 
 

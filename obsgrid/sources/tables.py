@@ -2,17 +2,21 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from obsgrid.schema import quoted
+from obsgrid.session import setting
 from obsgrid.sources.storage import exists, hadoop_path, scratch_folder
 
 # What an unfinished write leaves in a table's folder: shards, partitions and Spark's own files.
 _TABLE_ENTRY = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging-")
 
+# Each open file has buffers for all its columns.
+_OPEN_FILES = 16
+
 _WRITE_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
@@ -58,6 +62,15 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task writes to the files of several partitions side by side.
+
+    Spark would otherwise sort all its rows by partition first, and spill several times what they take as
+    Parquet. A task that meets more partitions than it may keep open sorts only the rest of its rows.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+
+
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), form: str = "parquet"
 ) -> DataFrame:

@@ -53,6 +53,21 @@ def test_a_copy_that_differs_never_takes_over(spark, path, monkeypatch):
     assert_rows(remarks(spark, path), STORED)
 
 
+def test_readings_are_compacted_without_a_shuffle_or_a_sort(spark, path, monkeypatch, capsys):
+    write, open_files = VersionedTable.write, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def explain_and_write(table, rows):
+        rows.explain()
+        assert int(spark.conf.get(open_files)) > 1
+        return write(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "write", explain_and_write)
+    compaction.compact_readings(spark, path)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan and spark.conf.get(open_files) == "0"
+    assert_rows(remarks(spark, path), STORED)
+
+
 def test_an_oversized_file_is_split(spark, raw, tmp_path):
     chance = random.Random(6)
     rows = raw([row(rem=chance.randbytes(2_000).hex()) for _ in range(300)]).coalesce(1)
