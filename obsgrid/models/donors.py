@@ -1,8 +1,8 @@
 """Filling the missing days of a location's temperatures from nearby locations.
 
 Each donor is corrected by its usual difference from the location, so the work grows with the number of
-locations in reach of one another. No row is made for a pair, though: blocks of locations meet blocks of
-donors, and a few matrix products give what the one block adds to each gap of the other.
+locations in reach of one another. No row is made for a pair, though: a block of locations stays in its task
+while the donors around it stream past, and a few matrix products add what each batch gives to its gaps.
 """
 
 from collections.abc import Iterator
@@ -13,25 +13,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.functions.geo import EARTH_RADIUS_KM
 from obsgrid.functions.times import day_of
-from obsgrid.operators.boxes import AXES
-from obsgrid.operators.joins import broadcast_if_small
-from obsgrid.operators.spatial import CUBE, with_cube, with_cubes_in_reach, with_position
+from obsgrid.operators.spatial import km_between, map_neighbourhoods, with_position
 from obsgrid.schema import LOCATION
-from obsgrid.session import checkpoint, task_count
+from obsgrid.session import checkpoint
 
-_SHARE = "lat double, lon double, day int, total double, weight double, donors long"
+_FILLED = "lat double, lon double, day date, dry_bulb double, donors long"
+# A block has up to about so many locations times days, and a task holds a few numbers for each.
+_BLOCK_CELLS = 2_000_000
+_MOST_BLOCK_LOCATIONS = 4_096
+_DONORS_AT_ONCE = 256
 
 
 def fill_days(
-    readings: DataFrame, radius_km: float = 250.0, min_shared_days: int = 3, block_locations: int = 64
+    readings: DataFrame, radius_km: float = 250.0, min_shared_days: int = 3, block_locations: int = 0
 ) -> DataFrame:
     """The mean `dry_bulb` of each mapped location and day, with the days between filled where possible.
 
     A donor is another location within the radius that shares `min_shared_days`. A filled value is the mean
     of the donors' values that day, each shifted by the pair's mean difference and weighted by the inverse
     square of its distance, or of 1 km if that is more. `donors` counts them, and is 0 on observed days.
+    A task fills about `block_locations` at a time; by default as many as the length of the calendar allows.
     """
     day = day_of(F.col("ts")).alias("day")
     observed = readings.groupBy(*LOCATION, day).agg(F.avg("dry_bulb").alias("dry_bulb"))
@@ -42,61 +44,40 @@ def fill_days(
         (F.max(number) - F.min(number) >= F.count("*")).alias("has_gaps"),
     )
     records = checkpoint(with_position(records.where(F.size("days") >= min_shared_days)))
-    takers = with_cube(records.where("has_gaps"), 2 * radius_km)
-    givers = with_cubes_in_reach(records, radius_km, 2 * radius_km)
-
-    pairs = _block_pairs(takers, givers, block_locations)
-    shares = pairs.mapInArrow(partial(_shares, radius_km, min_shared_days), _SHARE)
-    filled = shares.groupBy(*LOCATION, F.date_from_unix_date("day").alias("day")).agg(
-        (F.sum("total") / F.sum("weight")).alias("dry_bulb"), F.sum("donors").alias("donors")
-    )
+    days = np.sort(observed.select(number).distinct().toArrow()[0].to_numpy())
+    block = block_locations or min(_BLOCK_CELLS // max(len(days), 1) + 1, _MOST_BLOCK_LOCATIONS)
+    fill = partial(_filled, radius_km, min_shared_days, days)
+    filled = map_neighbourhoods(records.where("has_gaps"), records, radius_km, block, fill, _FILLED)
     return observed.withColumn("donors", F.lit(0).cast("long")).unionByName(filled)
 
 
-def _block_pairs(takers: DataFrame, givers: DataFrame, block_locations: int) -> DataFrame:
-    """A row for each block of `takers` and block of `givers` of one cube, spread over the tasks."""
-    sides = {"takers": takers, "givers": givers}
-    needed = F.ceil(F.count("*") / block_locations)
-    counts = [rows.groupBy(*CUBE).agg(needed.alias(f"{name}_blocks")) for name, rows in sides.items()]
-    grid = broadcast_if_small(counts[0].join(counts[1], list(CUBE)))
-    pair = [*CUBE, "takers_block", "givers_block"]
-
-    def blocks(own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*LOCATION), f"{own}_blocks").alias(f"{own}_block")
-        listed = F.collect_list(F.struct(*LOCATION, *AXES, "days")).alias(own)
-        gathered = sides[own].join(grid, list(CUBE)).groupBy(*CUBE, block, f"{other}_blocks").agg(listed)
-        others = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return gathered.withColumn(f"{other}_block", others).repartition(task_count(grid.sparkSession), *pair)
-
-    return blocks("takers", "givers").join(blocks("givers", "takers").hint("merge"), pair).select(*sides)
-
-
-def _shares(
-    radius_km: float, min_shared_days: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for takers, givers in zip(batch["takers"], batch["givers"]):
-            yield _share(takers.values, givers.values, radius_km, min_shared_days)
-
-
-def _share(takers: pa.Array, givers: pa.Array, radius_km: float, min_shared: int) -> pa.RecordBatch:
+def _filled(
+    radius_km: float,
+    min_shared: int,
+    days: np.ndarray,
+    takers: pa.StructArray,
+    around: Iterator[pa.StructArray],
+) -> pa.RecordBatch:
     """A location may meet itself, but has nothing to give on the days that it lacks."""
-    days = np.unique(givers.field("days").flatten().field("day").to_numpy())
-    (own, has_own, spans), (given, has_given, _) = _calendar(takers, days), _calendar(givers, days)
-    squares = sum((takers.field(a).to_numpy()[:, None] - givers.field(a).to_numpy()) ** 2 for a in AXES)
-    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(squares) / (2 * EARTH_RADIUS_KM), 1))
-    shared = has_own @ has_given.T
-    offsets = (own @ has_given.T - has_own @ given.T) / np.maximum(shared, 1)
-    is_donor = (km <= radius_km) & (shared >= min_shared)
-    weights = is_donor / np.maximum(km, 1) ** 2
-    donors = is_donor @ has_given
+    own, has_own, spans = _calendar(takers, days)
+    total, weight, donors = np.zeros((3, *own.shape))
+    at_once = min(_DONORS_AT_ONCE, _BLOCK_CELLS // len(days) + 1)
+    for givers in (batch[at : at + at_once] for batch in around for at in range(0, len(batch), at_once)):
+        given, has_given, _ = _calendar(givers, days)
+        km = km_between(takers, givers)
+        shared = has_own @ has_given.T
+        offsets = (own @ has_given.T - has_own @ given.T) / np.maximum(shared, 1)
+        is_donor = (km <= radius_km) & (shared >= min_shared)
+        weights = is_donor / np.maximum(km, 1) ** 2
+        total += weights @ given + (weights * offsets) @ has_given
+        weight += weights @ has_given
+        donors += is_donor @ has_given
     rows, columns = gaps = np.nonzero(spans & (has_own == 0) & (donors > 0))
     return pa.record_batch(
         {
             **{name: takers.field(name).take(rows) for name in LOCATION},
-            "day": days[columns],
-            "total": (weights @ given + (weights * offsets) @ has_given)[gaps],
-            "weight": (weights @ has_given)[gaps],
+            "day": pa.array(days[columns], pa.date32()),
+            "dry_bulb": total[gaps] / weight[gaps],
             "donors": donors[gaps].astype(np.int64),
         }
     )

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from obsgrid.models.donors import fill_days
 from obsgrid.operators.nearest import nearest_locations
 from obsgrid.operators.stations import mapped_locations
 from obsgrid.queries import climate, common, maps, quality, stations
@@ -72,6 +73,21 @@ def test_days_are_filled_in_a_crowd_across_the_date_line(spark, tmp_path):
     assert_matches_sql(filled, climate.FILL_DAYS_FROM_NEIGHBOURS_SQL, folder)
 
 
+def test_a_gap_leaves_its_task_complete_however_its_donors_are_batched(spark, tmp_path, capsys):
+    chance, session = random.Random(8), spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rows = [
+        row("A", f"2002-01-{day}T00:00:00", 48 + n / 20, 11, dry_bulb=chance.randrange(90))
+        for n in range(60)
+        for day in chance.sample(range(1, 13), 7)
+    ]
+    folder = write_data_dir(tmp_path, observations=rows)
+    filled = fill_days(common.dated(session, folder), block_locations=8)
+    filled.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("MapInArrow")[0]
+    assert_matches_sql(filled, climate.FILL_DAYS_FROM_NEIGHBOURS_SQL, folder)
+
+
 def test_antipodes_are_each_others_only_neighbour(spark):
     poles = spark.createDataFrame([(90.0, 0.0), (-90.0, 0.0)], "lat double, lon double")
     nearest = nearest_locations(poles).select("lat", "seq", "neighbour_lat")
