@@ -79,13 +79,23 @@ def write_table(
     Returns the stored copy, so that later steps do not compute the rows again. Refuses a path that
     holds anything but an earlier table.
     """
-    if not _is_vacant_or_table(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds other files than a table's, and is left as it is")
+    _require_vacant_or_table(rows.sparkSession, path)
     options = {"partitionOverwriteMode": "static", **_WRITE_OPTIONS[form]}
     rows.write.save(path, form, "overwrite", list(partition_by), **options)
     return read_table(rows.sparkSession, path, rows.schema, form)
 
 
+def write_in_turns(shares: Sequence[DataFrame], path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `write_table`, with a job for each share of the rows. Only the last marks the table as whole."""
+    spark = shares[0].sparkSession
+    _require_vacant_or_table(spark, path)
+    for turn, rows in enumerate(shares, 1):
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", turn == len(shares))
+        writer.parquet(path, "overwrite" if turn == 1 else "append", list(partition_by))
+    return read_table(spark, path, shares[0].schema)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which there are rows, and touch no others.
 
@@ -105,10 +115,19 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows that several outputs need in a scratch table, for the length of the block."""
+def staged(rows: DataFrame, file_rows: int = 0) -> Iterator[DataFrame]:
+    """Hold rows that several outputs need in a scratch table, for the length of the block.
+
+    A file has at most `file_rows`, if that is given.
+    """
     with scratch_folder(rows.sparkSession, "staged") as scratch:
-        yield write_table(rows, scratch)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(scratch, "append")
+        yield read_table(rows.sparkSession, scratch, rows.schema)
+
+
+def _require_vacant_or_table(spark: SparkSession, path: str) -> None:
+    if not _is_vacant_or_table(spark, path):
+        raise FileExistsError(f"{path} holds other files than a table's, and is left as it is")
 
 
 def _is_vacant_or_table(spark: SparkSession, path: str) -> bool:
