@@ -19,7 +19,7 @@ from obsgrid.schema import CELLS, DEFAULT_MEASURES, LOCATION, Measure, require_c
 from obsgrid.sources import station_files
 from obsgrid.sources.archives import Unpacking, data_members, open_archives
 from obsgrid.sources.station_files import HEADER_ROW, MALFORMED_LINE, READING, REJECTED_FILE
-from obsgrid.sources.tables import gathered, staged, write_table
+from obsgrid.sources.tables import gathered, staged, write_table, writing_unsorted
 from obsgrid.sources.versions import VersionedTable
 
 # A few hundred megabytes of CSV: as much as one task is given to sort and write.
@@ -68,7 +68,8 @@ def unpack_archives(archives: DataFrame, output: str, how: Unpacking = Unpacking
     lines = station_files.file_lines(members).withColumn("error", error)
     part = F.when(F.col("error").isNotNull(), "quarantine").when(F.col("line").isNotNull(), "text")
     sorted_out = lines.withColumn("part", part).dropna(subset="part")
-    stored = write_table(sorted_out, f"{output}/lines", ["part"])
+    with writing_unsorted(archives.sparkSession):
+        stored = write_table(sorted_out, f"{output}/lines", ["part"])
     return stored.where(F.col("part") == "text").drop("part", "error")
 
 
@@ -109,7 +110,8 @@ def validate_readings(rows: DataFrame, output: str) -> DataFrame:
     """
     part = F.when(F.col("broken_rules") == "", "checked").otherwise("quarantine")
     sorted_out = check_rules(rows).withColumn("part", part)
-    return rule_counts(write_table(sorted_out, f"{output}/readings", ["part"]))
+    with writing_unsorted(rows.sparkSession):
+        return rule_counts(write_table(sorted_out, f"{output}/readings", ["part"]))
 
 
 def export_station_files(rows: DataFrame, output: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -163,4 +165,5 @@ def _store_lines(lines: DataFrame, output: str) -> DataFrame:
             "line": F.when(rejected, F.col("line")),
         }
     )
-    return write_table(sorted_out, f"{output}/lines", ["part"])
+    with writing_unsorted(lines.sparkSession):
+        return write_table(sorted_out, f"{output}/lines", ["part"])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from obsgrid.plans import cleaning
+from obsgrid.plans import cleaning, loading
 from obsgrid.sources.tables import write_in_turns
 from tests.builders import row
 from tests.compare import assert_rows
@@ -31,3 +31,17 @@ def test_a_table_is_whole_only_after_its_last_turn_and_a_rerun_doubles_nothing(s
     assert not (tmp_path / "_SUCCESS").exists()
     assert_rows(write_in_turns([spark.range(2), spark.range(2, 3)], str(tmp_path)), [(0,), (1,), (2,)])
     assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_readings_are_sorted_out_by_open_files_and_not_by_a_sort(spark, raw, tmp_path, monkeypatch):
+    open_files, write_table = "spark.sql.maxConcurrentOutputFileWriters", loading.write_table
+
+    def check_and_write(*arguments):
+        assert int(spark.conf.get(open_files)) > 2
+        return write_table(*arguments)
+
+    monkeypatch.setattr(loading, "write_table", check_and_write)
+    loading.validate_readings(raw([row(wind_speed=n) for n in (1, -1, 2, -2)]).coalesce(1), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/readings").select("part", "hourlywindspeed")
+    assert_rows(stored, [("checked", "1"), ("checked", "2"), ("quarantine", "-1"), ("quarantine", "-2")])
+    assert spark.conf.get(open_files) == "0"
