@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsgrid.operators.joins import broadcast_if_small
+from obsgrid.operators.joins import broadcast_if_small, join_on
 from obsgrid.operators.means import aggregate_fields
 from obsgrid.operators.readings import dated_readings, drop_header_rows, station_readings
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
@@ -50,8 +50,13 @@ def latest_editions(reissues: DataFrame) -> DataFrame:
 
 def replace_files(stored: DataFrame, editions: DataFrame) -> DataFrame:
     """Readings in which each edition has taken the place of its file, withdrawn rows and all."""
-    replaced = broadcast_if_small(editions.select(*FILE_KEY).distinct())
-    return editions.unionByName(stored.join(replaced, FILE_KEY, "left_anti"))
+    return editions.unionByName(without_files(stored, editions))
+
+
+def without_files(stored: DataFrame, editions: DataFrame) -> DataFrame:
+    """The readings of the files that have no edition."""
+    replaced = broadcast_if_small(editions.select(*FILE_KEY).dropna().distinct())
+    return join_on(stored, replaced, FILE_KEY, "left_anti")
 
 
 def reissue_monthly_changes(

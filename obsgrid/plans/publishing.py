@@ -26,7 +26,7 @@ from obsgrid.schema import (
     numbers_schema,
     require_columns,
 )
-from obsgrid.session import checkpoint
+from obsgrid.session import checkpoint, setting
 from obsgrid.sources.batches import append_batch, read_batches
 from obsgrid.sources.storage import matching_paths
 from obsgrid.sources.tables import gathered, write_table
@@ -41,11 +41,13 @@ class Layout(NamedTuple):
     A reissued file costs the rewriting of its bucket of stations, which holds up to about `bucket_bytes` of
     CSV text. A smaller year still gets up to `few_buckets`, as far as it has a row group's worth for each.
     Reading a station costs about one row group in each file of its bucket, beyond its own rows.
+    Files below `small_file_bytes` are merged when their bucket is rewritten.
     """
 
     bucket_bytes: int = 2 << 30
     row_group_bytes: int = 8 << 20
     few_buckets: int = 8
+    small_file_bytes: int = 512 << 10
 
     def buckets(self, year_bytes: int) -> int:
         """How many buckets a year of that size gets."""
@@ -91,8 +93,9 @@ def read_station(spark: SparkSession, output: str, station: str) -> DataFrame:
 def apply_editions(reissues: DataFrame, output: str, layout: Layout = Layout()) -> None:
     """Replace published files by their newest editions, rewriting only their buckets.
 
-    A published year keeps its count of buckets. Reissued readings without a station go to
-    `<output>/quarantine`.
+    A published year keeps its count of buckets. Its large files are copied one by one without the replaced
+    rows, so only the editions and the small files, which they are merged with, are shuffled. Reissued
+    readings without a station go to `<output>/quarantine`.
     """
     write_table(drop_header_rows(reissues).where(F.col("station").isNull()), f"{output}/quarantine")
     table = published_table(reissues.sparkSession, output)
@@ -101,8 +104,16 @@ def apply_editions(reissues: DataFrame, output: str, layout: Layout = Layout())
     new_years = editions.where(~F.col("data_year").isin(list(known)))
     editions = _in_buckets(editions, known | _needed_buckets(new_years, layout))
     touched = table.folders(touched_by=editions)
-    revised = revisions.replace_files(table.read(editions.schema, touched), editions)
-    table.commit(_write_sorted(table, revised, layout), touched)
+    sizes = table.files(touched)
+    large = {file for file, size in sizes.items() if size >= layout.small_file_bytes}
+    merged = revisions.replace_files(table.read(editions.schema, sorted(sizes.keys() - large)), editions)
+    written = _write_sorted(table, merged, layout)
+    if large:
+        kept = revisions.without_files(table.read(editions.schema, sorted(large)), editions)
+        # At this cost of opening a file, no task takes a second one, and so none sorts more than a file.
+        with setting(table.spark, "spark.sql.files.openCostInBytes", 1 << 40):
+            written += _write_in_order(table, kept, layout)
+    table.commit(written, touched)
 
 
 def stored_reports(
@@ -212,5 +223,9 @@ def _in_buckets(readings: DataFrame, counts: Mapping[int, int]) -> DataFrame:
 
 def _write_sorted(table: VersionedTable, bucketed: DataFrame, layout: Layout) -> list[str]:
     """A small bucket becomes one file. A large one is split by its bytes, even within one station."""
-    ordered = gathered(bucketed, *_PARTITIONS).sortWithinPartitions(*_PARTITIONS, "station", "obs_date")
+    return _write_in_order(table, gathered(bucketed, *_PARTITIONS), layout)
+
+
+def _write_in_order(table: VersionedTable, bucketed: DataFrame, layout: Layout) -> list[str]:
+    ordered = bucketed.sortWithinPartitions(*_PARTITIONS, "station", "obs_date")
     return table.write(ordered, **{"parquet.block.size": layout.row_group_bytes})

@@ -71,6 +71,13 @@ def file_sizes(spark: SparkSession, folder: str) -> list[int]:
     return [status.getLen() for status in filesystem.listStatus(location)]
 
 
+def parquet_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each Parquet file in a folder, by name."""
+    filesystem, location = hadoop_path(spark, folder)
+    sizes = {status.getPath().getName(): status.getLen() for status in filesystem.listStatus(location)}
+    return {name: size for name, size in sizes.items() if name.endswith(".parquet")}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     filesystem, location = hadoop_path(spark, path)

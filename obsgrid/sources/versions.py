@@ -57,6 +57,14 @@ class VersionedTable:
         """The full paths of folders."""
         return [f"{self._root}/{folder}" for folder in folders]
 
+    def files(self, folders: Sequence[str]) -> dict[str, int]:
+        """The size of each Parquet file in the folders, by a path that can be read like a folder."""
+        return {
+            f"{folder}/{name}": size
+            for folder, location in zip(folders, self.locations(folders))
+            for name, size in storage.parquet_files(self.spark, location).items()
+        }
+
     def read(self, schema: StructType | str, folders: Sequence[str] | None = None) -> DataFrame:
         """These columns of the current rows, or of those in some folders; empty before the first commit."""
         return read_folders(self.spark, self._root, self.folders() if folders is None else folders, schema)

@@ -91,6 +91,21 @@ def test_a_reissued_station_leaves_the_other_buckets_untouched(spark, raw, tmp_p
     assert table.superseded() == table.locations([replaced])
 
 
+def test_only_editions_and_small_files_are_shuffled(spark, raw, tmp_path):
+    chance, layout = random.Random(4), publishing.Layout(small_file_bytes=100_000)
+    rows = raw([row(f"S{n:02}", rem=chance.randbytes(2_000).hex()) for n in range(60)])
+    publishing.publish_by_year(rows, str(tmp_path), layout)
+    for count, station in enumerate(("S03", "S40"), 1):
+        with patch.object(publishing, "gathered", wraps=publishing.gathered) as shuffle:
+            publishing.apply_editions(raw([row(station, dry_bulb=1)]), str(tmp_path), layout)
+        assert [call.args[0].count() for call in shuffle.call_args_list] == [count]
+    stored = published(spark, tmp_path)
+    assert_rows(stored, [(2002, f"S{n:02}", "1" if n in (3, 40) else None) for n in range(60)])
+    files = [pq.ParquetFile(file).read(["station"])[0].to_pylist() for file in stored.inputFiles()]
+    assert len(files) == 2 and all(stations == sorted(stations) for stations in files)
+    assert publishing.read_station(spark, str(tmp_path), "S03").count() == 1
+
+
 def test_files_follow_the_bytes_of_a_year_and_not_the_input_tasks(spark, raw, tmp_path):
     # A line has 157 bytes, so the first year needs four buckets and the second one.
     rows = raw([row(f"S{n:03}", data_year=2002 + (n >= 200)) for n in range(220)])
