@@ -7,6 +7,7 @@ and `release.json` says whether the release is complete.
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 from obsgrid.functions.fields import select_measures
 from obsgrid.operators.means import monthly_means
 from obsgrid.operators.readings import dated_readings, with_coordinates
-from obsgrid.plans.publishing import published_table, read_published
-from obsgrid.schema import DEFAULT_REQUEST, LOCATION
+from obsgrid.plans.publishing import published_table
+from obsgrid.schema import CELLS, DEFAULT_REQUEST, LOCATION, OBSERVATION_SCHEMA
 from obsgrid.session import checkpoint, task_count
 from obsgrid.sources import storage
 from obsgrid.sources.listing import list_files
 from obsgrid.sources.tables import read_table, write_table
+from obsgrid.sources.versions import VersionedTable, partition_of
 
 DATASETS = ("readings", "monthly_means", "map_points")
 
+_ROW_GROUP_ROWS = 100_000
 _MANIFEST_DDL = "file string, records long, bytes long, sha256 string"
 _MANIFEST = pa.schema({"file": pa.utf8(), "records": pa.int64(), "bytes": pa.int64(), "sha256": pa.utf8()})
 # What describes the release, and the markers and checksums that Spark leaves beside its shards.
@@ -38,11 +41,12 @@ def release(spark: SparkSession, published: str, folder: str, request: str = DEF
     `published` is the output folder of `publish_by_year`. The release counts as incomplete from before its
     first file until after its manifest, which is returned. After a stop, running it again is all it takes.
     """
-    if not published_table(spark, published).exists():
+    table = published_table(spark, published)
+    if not table.exists():
         raise FileNotFoundError(f"nothing has been published in {published}")
-    measures, current = select_measures(request), read_published(spark, published)
+    measures = select_measures(request)
     storage.replace_text(spark, f"{folder}/release.json", json.dumps({"complete": False}))
-    readings = write_table(current, f"{folder}/readings")
+    readings = _copy_readings(table, f"{folder}/readings")
     monthly = monthly_means(dated_readings(readings, measures), measures)
     monthly = write_table(monthly, f"{folder}/monthly_means")
     points = monthly.groupBy(*LOCATION).agg(*(F.avg(m.name).alias(m.name) for m in measures))
@@ -77,6 +81,37 @@ def verify_release(spark: SparkSession, folder: str) -> DataFrame:
     return checkpoint(both.select("file", problem.alias("problem")).dropna())
 
 
+def _copy_readings(table: VersionedTable, path: str) -> DataFrame:
+    """Make each current file a shard. Tasks copy it by columns, several times faster than by rows.
+
+    They do so inside a write of no rows, which replaces the earlier table and marks this one as whole.
+    """
+    spark, files = table.spark, list(table.files(table.folders()))
+    root, run = storage.qualified(spark, path), uuid.uuid4().hex
+    sources = list(zip(table.locations(files), (int(partition_of(file)[0]) for file in files)))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            _copy_file(*sources[number], f"{root}/part-{number:05}-{run}.parquet")
+        return iter(())
+
+    numbers = spark.range(len(sources), numPartitions=task_count(spark))
+    return write_table(numbers.mapInArrow(copy, OBSERVATION_SCHEMA), path)
+
+
+def _copy_file(source: str, year: int, target: str) -> None:
+    """The year, which only the folder of a published file tells, becomes a column."""
+    columns = {**dict.fromkeys(CELLS, pa.utf8()), "data_year": pa.int32(), "landed_at": pa.timestamp("us")}
+    with (
+        storage.open_in_task(source) as original,
+        storage.replacing(*storage.arrow_location(target)) as shard,
+        pq.ParquetWriter(shard, schema := pa.schema(columns), store_schema=False) as writer,
+    ):
+        for batch in pq.ParquetFile(original).iter_batches(_ROW_GROUP_ROWS, use_threads=False):
+            dated = batch.append_column("data_year", pa.repeat(pa.scalar(year, pa.int32()), len(batch)))
+            writer.write_batch(dated.select(schema.names).cast(schema))
+
+
 def _measured(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file in the folder, read in tasks. One that is not Parquet has null `records`."""
     root = storage.qualified(spark, folder)

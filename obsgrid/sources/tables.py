@@ -11,8 +11,8 @@ from obsgrid.schema import quoted
 from obsgrid.session import setting
 from obsgrid.sources.storage import exists, hadoop_path, scratch_folder
 
-# What an unfinished write leaves in a table's folder: shards, partitions and Spark's own files.
-_TABLE_ENTRY = re.compile(r"\.?part-|\w+=|_temporary|\.spark-staging-")
+# What an unfinished write leaves in a table's folder: shards, drafts, partitions and Spark's own files.
+_TABLE_ENTRY = re.compile(r"\.?part-|\.[0-9a-f]{32}\.draft|\w+=|_temporary|\.spark-staging-")
 
 # Each open file has buffers for all its columns.
 _OPEN_FILES = 16

@@ -4,11 +4,12 @@ import hashlib
 from unittest.mock import patch
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from obsgrid import cli
 from obsgrid.plans import publishing, release
-from tests.builders import WORKED_EXAMPLE, row
+from tests.builders import WORKED_EXAMPLE, raw_table, row
 from tests.compare import assert_rows
 
 
@@ -52,3 +53,14 @@ def test_the_check_finds_missing_altered_and_extra_files(spark, folders, tmp_pat
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         release.release(spark, f"{tmp_path}/mistyped", folder)
     assert release.is_complete(spark, folder)
+
+
+def test_each_published_file_is_copied_to_a_shard_with_all_its_columns(spark, tmp_path):
+    published, folder = f"{tmp_path}/published", f"{tmp_path}/release"
+    rows = [row(data_year=year, rem=text) for year in range(1980, 2010) for text in (None, "", '"é",\n')]
+    pq.write_table(raw_table(rows), given := f"{tmp_path}/given.parquet")
+    publishing.publish_by_year(spark.read.parquet(given), published)
+    shards = release.release(spark, published, folder).where("file like 'readings/%' and records > 0")
+    assert_rows(shards.select("records"), [(3,)] * 30)
+    order = [("data_year", "ascending"), ("rem", "ascending")]
+    assert pq.read_table(f"{folder}/readings").sort_by(order).equals(raw_table(rows).sort_by(order))
