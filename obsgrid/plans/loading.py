@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import coerce_numeric, is_blank
 from obsgrid.functions.lines import cell_chars, filled_cells, quoted_line
 from obsgrid.functions.times import parse_stamp
-from obsgrid.functions.urls import file_stem, percent_decoded
+from obsgrid.functions.urls import file_stem
 from obsgrid.operators.inventory import latest_members
 from obsgrid.operators.joins import broadcast_if_small
 from obsgrid.operators.quality import check_rules, rule_counts
@@ -129,15 +129,14 @@ def export_station_files(rows: DataFrame, output: str, rows_per_task: int = ROWS
     target = F.format_string("data_year=%d/%s.csv", "data_year", file_stem(F.col("station"))).alias("target")
     files = named.groupBy(*FILE_KEY).agg(target, F.ceil(F.count("*") / rows_per_task).alias("parts"))
     files = broadcast_if_small(files)
-    lot = F.xxhash64("obs_date", F.spark_partition_id()).alias("lot")
-    lines = named.select(*FILE_KEY, lot, quoted_line().alias("line")).join(files, FILE_KEY)
-    is_large = F.col("parts") > 1
-    spanning = station_files.write_station_files(lines.where(~is_large), folder)
+    placed, is_large, line = named.join(files, FILE_KEY), F.col("parts") > 1, quoted_line().alias("line")
+    spanning = station_files.write_station_files(placed.where(~is_large).select("target", line), folder)
     if not files.where(is_large).isEmpty():
-        in_parts = lines.where(is_large).withColumn("part", F.pmod("lot", "parts"))
+        part = F.pmod(F.xxhash64("obs_date", F.spark_partition_id()), "parts").alias("part")
+        in_parts = placed.where(is_large).select("target", part, line)
         spanning |= station_files.write_large_station_files(in_parts, folder)
     export.commit(export.written(folder), export.folders())
-    return _measure_export(station_files.read_written_files(rows.sparkSession, folder, spanning), files)
+    return _measure_export(station_files.measure_written_files(rows.sparkSession, folder, spanning), files)
 
 
 def exported_files(spark: SparkSession, output: str) -> VersionedTable:
@@ -145,14 +144,9 @@ def exported_files(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/files", "data_year")
 
 
-def _measure_export(written: DataFrame, files: DataFrame) -> DataFrame:
-    counts = written.groupBy("url").agg(
-        F.count("*").alias("readings"),
-        F.sum(filled_cells()).alias("filled_cells"),
-        F.sum(cell_chars()).alias("cell_chars"),
-    )
-    found = counts.withColumn("target", F.substring_index(percent_decoded(F.col("url")), "/", -2))
-    return found.join(files, "target", "left").select("data_year", "station", *counts.drop("url").columns)
+def _measure_export(counts: DataFrame, files: DataFrame) -> DataFrame:
+    found = counts.withColumn("target", F.substring_index("path", "/", -2))
+    return found.join(files, "target", "left").select("data_year", "station", *counts.drop("path").columns)
 
 
 def _store_lines(lines: DataFrame, output: str) -> DataFrame:

@@ -9,7 +9,10 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from obsgrid.functions.cells import evaluated_once
 from obsgrid.functions.lines import (
     CSV_OPTIONS,
+    cell_chars,
+    filled_cells,
     is_header_row,
     is_standard_header,
     is_well_formed,
@@ -25,8 +30,9 @@ from obsgrid.functions.lines import (
     text_lines,
     written_cells,
 )
+from obsgrid.functions.urls import percent_decoded
 from obsgrid.schema import CELLS, HEADER, text_schema
-from obsgrid.session import checkpoint
+from obsgrid.session import checkpoint, task_count
 from obsgrid.sources.joined_files import write_in_parts
 from obsgrid.sources.listing import SPLIT_BYTES, as_stretches, dealt_out, list_files
 from obsgrid.sources.pieces import PIECE_BYTES, PIECE_DDL, PIECE_TYPE, Cutter, Cutting, is_first_piece
@@ -50,6 +56,7 @@ _BLOCK_LINES = 2_048
 _SPLITS_IN_LARGEST_ROW = 16
 
 _HEADER_LINE = ",".join(f'"{name}"' for name in HEADER).encode() + b"\n"
+_MEASURED_DDL = "path string, readings long, filled_cells long, cell_chars long"
 _FILE_SCHEMA = pa.schema({"url": pa.string(), "content": pa.binary(), "piece": PIECE_TYPE})
 
 
@@ -165,15 +172,43 @@ def write_large_station_files(lines: DataFrame, folder: str) -> bool:
     return line_breaks.value > 0
 
 
-def read_written_files(spark: SparkSession, folder: str, cells_span_lines: bool) -> DataFrame:
-    """The cells of written files as Spark's CSV reader finds them, with each file's `url`.
+def measure_written_files(
+    spark: SparkSession, folder: str, cells_span_lines: bool, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The `readings`, `filled_cells` and `cell_chars` that a CSV parser finds in each file, by `path`.
 
-    Unless cells span lines, a large file can be split between the tasks that read it.
+    Small files are parsed by columns, inside the tasks. Large ones go to Spark's CSV reader, which costs far
+    more for each file and row, but can split a file between tasks unless cells span lines.
     """
+    listing, is_large = list_files(spark, folder, ".csv"), F.col("length") > split_bytes
+    small = listing.where(~is_large).select("path").repartition(task_count(spark), "path")
+    measured = small.mapInArrow(_measure_small_files, _MEASURED_DDL)
+    if not (large := [path for (path,) in listing.where(is_large).select("path").collect()]):
+        return measured
     options = {**CSV_OPTIONS, "header": True, "multiLine": cells_span_lines}
-    reader = spark.read.schema(text_schema(CELLS)).options(**options)
-    written = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return written.withColumn("url", F.col("_metadata.file_path"))
+    rows = spark.read.schema(text_schema(CELLS)).options(**options).csv(large)
+    counts = rows.groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.count("*"), F.sum(filled_cells()), F.sum(cell_chars())
+    )
+    return measured.union(counts.withColumn("path", percent_decoded(F.col("path"))))
+
+
+def _measure_small_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parsing = csv.ParseOptions(newlines_in_values=True)
+    as_text = csv.ConvertOptions(column_types=dict.fromkeys(HEADER, pa.string()), check_utf8=False)
+
+    def measure(path: str) -> dict:
+        with open_in_task(path) as file:
+            content = file.read_buffer()
+        whole = csv.ReadOptions(use_threads=False, block_size=content.size + 1)
+        rows = csv.read_csv(pa.BufferReader(content), whole, parsing, as_text)
+        cells = pa.concat_arrays([chunk for column in rows.columns for chunk in column.chunks])
+        lengths = pc.utf8_length(cells).to_numpy()
+        counts = {"filled_cells": int(np.count_nonzero(lengths)), "cell_chars": int(lengths.sum())}
+        return {"path": path, "readings": len(rows), **counts}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([measure(path) for path in batch["path"].to_pylist()])
 
 
 def _write_lines(head: bytes, line_breaks: Accumulator, file: BinaryIO, rows: Iterator[tuple]) -> None:
