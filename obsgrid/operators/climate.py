@@ -22,6 +22,7 @@ from obsgrid.operators.means import aggregate_fields, count_and_means
 from obsgrid.operators.readings import where_parsed
 from obsgrid.operators.series import with_adjacent
 from obsgrid.schema import DEFAULT_MEASURES, LOCATION, Measure
+from obsgrid.session import tasks_for
 
 # Degrees Fahrenheit.
 DEGREE_DAY_BASE = 65.0
@@ -76,8 +77,12 @@ def hourly_resample(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
 def day_weighted_monthly_means(
     readings: DataFrame, measures: Sequence[Measure] = DEFAULT_MEASURES
 ) -> DataFrame:
-    """Monthly means as the mean of days of the mean of hours, beside the plain `reading_mean`."""
+    """Monthly means as the mean of days of the mean of hours, beside the plain `reading_mean`.
+
+    There are nearly as many hours as readings, so they are formed only after whole days are dealt out.
+    """
     clocked = readings.withColumns({"day": day_of(F.col("ts")), "hour": F.hour("ts")})
+    clocked = clocked.repartition(tasks_for(readings), *LOCATION, "day")
     hours = aggregate_fields(
         clocked, [*LOCATION, "day", "hour"], measures, numbers=F.count, total=F.sum
     ).where(F.col("numbers") > 0)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+GROUPED_ROWS_PER_TASK = 500_000
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results depend on none of these, so the library also runs in a session built elsewhere.
@@ -96,3 +98,11 @@ def carry_over(frame: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost does not show in its input's size."""
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks it takes for each to group or sort its share of these narrow rows in little memory.
+
+    Spark sizes a scan's tasks by compressed bytes, and adds no shuffle partitions as the rows grow.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // GROUPED_ROWS_PER_TASK))
