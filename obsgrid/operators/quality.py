@@ -23,7 +23,7 @@ from obsgrid.schema import (
     WIND_SPEED,
     Measure,
 )
-from obsgrid.session import checkpoint
+from obsgrid.session import checkpoint, tasks_for
 
 # The physical rules by name, each as the case that breaks it.
 PHYSICAL_RULES = {
@@ -120,17 +120,22 @@ def reporting_gaps(readings: DataFrame, measures: Sequence[Measure] = DEFAULT_ME
     return silences.where(F.col("gap_seconds") > DAY)
 
 
-def temperature_points(readings: DataFrame) -> DataFrame:
-    """Each station's temperature series: the highest `dry_bulb` reported for each time."""
+def temperature_points(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Each station's temperature series: the highest `dry_bulb` reported for each time.
+
+    There are nearly as many points as readings, so they are formed only after these are dealt to the `tasks`.
+    """
     measured = where_parsed(readings, F.col("dry_bulb").isNotNull())
-    return measured.groupBy("station", "ts").agg(F.max("dry_bulb").alias("dry_bulb"))
+    dealt = measured.repartition(tasks or tasks_for(readings), "station", "ts")
+    return dealt.groupBy("station", "ts").agg(F.max("dry_bulb").alias("dry_bulb"))
 
 
 def temperature_spikes(
     readings: DataFrame, jump: float = 20.0, reach_seconds: int = 3 * HOUR
 ) -> DataFrame:
     """Temperatures more than `jump` degrees above, or below, both of their close neighbours."""
-    return _spikes(temperature_points(readings), jump, reach_seconds).select(
+    tasks = tasks_for(readings)
+    return _spikes(temperature_points(readings, tasks), jump, reach_seconds, tasks).select(
         "station",
         "ts",
         "dry_bulb",
@@ -141,7 +146,8 @@ def temperature_spikes(
 
 def stuck_sensor_runs(readings: DataFrame, min_points: int = 8) -> DataFrame:
     """Stretches of one unchanging temperature, with at most a day from each report to the next."""
-    found = runs(temperature_points(readings), ["station"], ["dry_bulb"], DAY, min_points)
+    tasks = tasks_for(readings)
+    found = runs(temperature_points(readings, tasks), ["station"], ["dry_bulb"], DAY, min_points, tasks)
     return found.select("station", "first_ts", "last_ts", "points", "dry_bulb")
 
 
@@ -154,7 +160,7 @@ def temperature_faults(
     impossible beyond the records, or below the wet bulb or dew point. Spikes and stuck sensors are then both
     looked for in the series of the remaining ones.
     """
-    moment, dry_bulb = ["station", "ts"], F.col("dry_bulb")
+    moment, dry_bulb, tasks = ["station", "ts"], F.col("dry_bulb"), tasks_for(readings)
     ranking = F.struct("landed_at", "dry_bulb", "wet_bulb", "dew_point", *LOCATION, "row_id")
     firsts = readings.groupBy(*moment).agg(F.max(ranking).alias("first"), F.count("*").alias("copies"))
     is_warmest = dry_bulb == F.greatest(dry_bulb, "wet_bulb", "dew_point")
@@ -168,9 +174,9 @@ def temperature_faults(
     found = {
         DUPLICATE: duplicates,
         IMPOSSIBLE: firsts.where(~F.col("is_possible")),
-        SPIKE: _spikes(points, jump, reach_seconds),
+        SPIKE: _spikes(points, jump, reach_seconds, tasks),
         # A spike differs from both its neighbours, so it is never stuck as well.
-        STUCK: _within(points, runs(points, ["station"], ["dry_bulb"], DAY, min_stuck)),
+        STUCK: _within(points, runs(points, ["station"], ["dry_bulb"], DAY, min_stuck, tasks)),
     }
     labelled = (rows.select("row_id", F.lit(name).alias("fault")) for name, rows in found.items())
     return reduce(DataFrame.union, labelled)
@@ -201,8 +207,8 @@ def daily_summary_reconciliation(rows: DataFrame) -> DataFrame:
     return days.where(anything).withColumn("verdict", verdict)
 
 
-def _spikes(points: DataFrame, jump: float, reach_seconds: int) -> DataFrame:
-    flanked = with_adjacent(points, ["station"], "dry_bulb", reach_seconds)
+def _spikes(points: DataFrame, jump: float, reach_seconds: int, tasks: int) -> DataFrame:
+    flanked = with_adjacent(points, ["station"], "dry_bulb", reach_seconds, tasks)
     rise, fall = (F.col("dry_bulb") - F.col(f"{side}.value") for side in ("previous", "next"))
     return flanked.where(((rise > jump) & (fall > jump)) | ((rise < -jump) & (fall < -jump)))
 

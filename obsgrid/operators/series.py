@@ -2,7 +2,8 @@
 
 The functions take `points`: at most one row per key and `ts`. Times have whole seconds, so a block
 of time bounds the number of points, and windows run per key and block. What a block needs from
-the next is copied over or stitched on afterwards.
+the next is copied over or stitched on afterwards. The blocks are dealt to so many `tasks`, or
+else to the session's shuffle partitions.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ _BLOCK_SECONDS = 7 * DAY
 
 
 def with_adjacent(
-    points: DataFrame, keys: Sequence[str], value: str, reach_seconds: int
+    points: DataFrame, keys: Sequence[str], value: str, reach_seconds: int, tasks: int | None = None
 ) -> DataFrame:
     """Add `previous` and `next`: the adjacent points' `ts` and `value`, if they are in reach."""
     second = clock_seconds(F.col("ts"))
@@ -29,7 +30,7 @@ def with_adjacent(
         return F.when(apart <= reach_seconds, F.col(name))
 
     return (
-        points.withColumn("_block", F.explode(blocks))
+        _in_blocks(points, keys, F.explode(blocks), tasks)
         .withColumns({"previous": F.lag(point).over(in_block), "next": F.lead(point).over(in_block)})
         .where(F.col("_block") == _block(second))
         .withColumns({name: if_in_reach(name) for name in ("previous", "next")})
@@ -43,6 +44,7 @@ def runs(
     values: Sequence[str],
     max_gap_seconds: int | None = None,
     min_points: int = 1,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The longest stretches of consecutive points with equal, non-null `values`.
 
@@ -57,7 +59,7 @@ def runs(
 
     in_block = Window.partitionBy(*keys, "_block").orderBy("ts")
     pieces = (
-        points.withColumn("_block", _block(clock_seconds(F.col("ts"))))
+        _in_blocks(points, keys, _block(clock_seconds(F.col("ts"))), tasks)
         .withColumns(
             {"_starts": ~continues(in_block, "ts", "ts"), "_next": F.lead("ts").over(in_block)}
         )
@@ -76,9 +78,10 @@ def runs(
     opens_block = F.col("_piece") == 1
     at_border = opens_block | F.col("_next").isNull()
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("first_ts")
+    lanes = pieces.where(at_border | (F.col("points") >= min_points))
+    lanes = lanes.withColumn("_lane", F.when(~at_border, F.col("_block")))
     return (
-        pieces.where(at_border | (F.col("points") >= min_points))
-        .withColumn("_lane", F.when(~at_border, F.col("_block")))
+        (lanes.repartition(tasks, *keys, "_lane") if tasks else lanes)
         .withColumns(
             {
                 "_starts": ~(opens_block & continues(in_lane, "first_ts", "last_ts")),
@@ -163,5 +166,10 @@ def join_periods(periods: DataFrame, keys: Sequence[str], max_gap_seconds: int)
     )
 
 
+def _in_blocks(points: DataFrame, keys: Sequence[str], block: Column, tasks: int | None) -> DataFrame:
+    blocked = points.withColumn("_block", block)
+    return blocked.repartition(tasks, *keys, "_block") if tasks else blocked
+
+
 def _block(second: Column) -> Column:
     return F.floor(second / _BLOCK_SECONDS)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from obsgrid import session
-from obsgrid.operators import climate
+from obsgrid.operators import climate, quality
 from obsgrid.operators.readings import station_readings
 from tests.builders import row
 from tests.compare import assert_rows
@@ -32,3 +32,11 @@ def test_hours_are_formed_only_after_the_readings_are_dealt_out(raw, tasks, caps
     plan = capsys.readouterr().out
     assert shuffle_sizes(plan)[:-1] == [tasks] and "Aggregate" not in plan.rpartition("Exchange")[2]
     assert_rows(means.select("hours", "days", "value"), [(HOURS, 16, 30)])
+
+
+def test_every_step_towards_stuck_runs_gets_tasks_by_the_readings(raw, tasks, capsys):
+    found = quality.stuck_sensor_runs(station_readings(raw(ROWS)))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert set(shuffle_sizes(plan)) == {tasks} and "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_rows(found, [("A", START, START + timedelta(hours=HOURS - 1), HOURS, 30)])
