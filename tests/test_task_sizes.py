@@ -2,12 +2,15 @@
 
 import re
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 
 from obsgrid import session
 from obsgrid.operators import climate, quality
 from obsgrid.operators.readings import station_readings
+from obsgrid.streaming import summaries
+from obsgrid.streaming.landing import UNTIL_DRAINED, watch_rows
 from tests.builders import row
 from tests.compare import assert_rows
 
@@ -40,3 +43,19 @@ def test_every_step_towards_stuck_runs_gets_tasks_by_the_readings(raw, tasks, ca
     plan = capsys.readouterr().out
     assert set(shuffle_sizes(plan)) == {tasks} and "Aggregate" not in plan.rpartition("Exchange")[2]
     assert_rows(found, [("A", START, START + timedelta(hours=HOURS - 1), HOURS, 30)])
+
+
+def test_streamed_versions_are_dealt_out_before_their_winners_are_chosen(spark, raw, tasks, tmp_path):
+    fold, partitions = summaries.current_reports, []
+
+    def count_and_fold(versions):
+        partitions.append(versions.rdd.getNumPartitions())
+        return fold(versions)
+
+    raw(ROWS).write.parquet(f"{tmp_path}/observations")
+    streams = [watch_rows(spark, f"{tmp_path}/{name}") for name in ("observations", "reissues")]
+    with patch.object(summaries, "current_reports", count_and_fold):
+        summaries.refresh_corrected_means(*streams, str(tmp_path), trigger=UNTIL_DRAINED).awaitTermination()
+    assert partitions == [tasks, tasks]
+    means = summaries.read_corrected_means(spark, str(tmp_path))
+    assert_rows(means, [("A", "2002-01", HOURS, 30, None, None)])
